@@ -1,0 +1,60 @@
+"""The losses of the linear classifiers, as functions of a row's signed margin ``y * margin``.
+
+Each is given for NumPy arrays and for columns, and returns the loss together with its slope.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reeltone.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class Loss:
+    """A smooth convex loss, its curvature at margin 0, and how closely it is minimized by default."""
+
+    of_array: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    of_column: Callable[[Column], tuple[Column, Column]]
+    curvature: float
+    penalizes_intercept: bool
+    tolerance: float
+
+
+def _logistic_of_array(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    loss = np.logaddexp(0, -signed)
+    return loss, np.expm1(-loss)
+
+
+def _logistic_of_column(signed: Column) -> tuple[Column, Column]:
+    loss = F.greatest(-signed, F.lit(0.0)) + F.log1p(F.exp(-F.abs(signed)))
+    return loss, F.expm1(-loss)
+
+
+def _squared_hinge_of_array(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shortfall = np.maximum(1 - signed, 0)
+    return shortfall * shortfall, -2 * shortfall
+
+
+def _squared_hinge_of_column(signed: Column) -> tuple[Column, Column]:
+    shortfall = F.greatest(1 - signed, F.lit(0.0))
+    return shortfall * shortfall, -2 * shortfall
+
+
+LOGISTIC = Loss(
+    _logistic_of_array, _logistic_of_column, curvature=0.25, penalizes_intercept=False, tolerance=1e-6
+)
+SQUARED_HINGE = Loss(
+    _squared_hinge_of_array,
+    _squared_hinge_of_column,
+    curvature=2.0,
+    penalizes_intercept=True,
+    tolerance=1e-3,
+)

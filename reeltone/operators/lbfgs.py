@@ -1,0 +1,75 @@
+"""Limited-memory BFGS, which decides where the next Spark pass evaluates the training objective.
+
+See Nocedal and Wright, "Numerical Optimization" (2006), section 7.2.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections import deque
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from reeltone.operators.objectives import Evaluation, Objective
+
+logger = logging.getLogger(__name__)
+
+REMEMBERED_MOVES = 10
+
+# A step is accepted once it achieves this share of the decrease that the slope promises.
+SUFFICIENT_DECREASE = 1e-4
+
+
+class _Move(NamedTuple):
+    step: np.ndarray
+    gradient_change: np.ndarray
+    curvature: float
+
+
+def minimize(objective: Objective, tolerance: float, max_passes: int) -> np.ndarray:
+    """Return a point whose value is within the share ``tolerance`` of the minimum.
+
+    The L2 penalty bounds the remaining decrease by the gradient, so the test needs no further pass.
+    After ``max_passes`` the best point so far is returned, with a warning.
+    """
+    point = np.zeros(objective.dimension)
+    here = objective.evaluate(point)
+    moves: deque[_Move] = deque(maxlen=REMEMBERED_MOVES)
+    step = None
+    passes = 1
+    while here.excess > tolerance * (here.value - here.excess):
+        if passes >= max_passes:
+            logger.warning("The fit stopped after %d passes without converging.", passes)
+            return point
+        if step is None:
+            step = _quasi_newton_step(objective, here, moves)
+        there = objective.evaluate(point + step)
+        passes += 1
+        promised, achieved = objective.dot(step, here.gradient), there.value - here.value
+        if achieved > SUFFICIENT_DECREASE * promised:
+            step = step * np.clip(promised / (2 * (promised - achieved)), 0.1, 0.5)
+            continue
+        gradient_change = there.gradient - here.gradient
+        if (curvature := objective.dot(step, gradient_change)) > 0:
+            moves.append(_Move(step, gradient_change, curvature))
+        point, here, step = point + step, there, None
+    logger.info("The fit converged after %d passes, at an objective of %.6g.", passes, here.value)
+    return point
+
+
+def _quasi_newton_step(objective: Objective, here: Evaluation, moves: Sequence[_Move]) -> np.ndarray:
+    """Apply the two-loop recursion. The first step goes no further than to a predicted value of 0."""
+    step = -here.gradient
+    if not moves:
+        return step * min(1.0, here.value / objective.dot(step, step))
+    shares = []
+    for move in reversed(moves):
+        shares.append(objective.dot(move.step, step) / move.curvature)
+        step -= shares[-1] * move.gradient_change
+    latest = moves[-1]
+    step *= latest.curvature / objective.dot(latest.gradient_change, latest.gradient_change)
+    for move, share in zip(moves, reversed(shares)):
+        step += (share - objective.dot(move.gradient_change, step) / move.curvature) * move.step
+    return step

@@ -1,0 +1,280 @@
+"""The training objective of a linear classifier, evaluated by Spark over all rows.
+
+The objective is half the squared length of the coefficients plus the summed loss. MLlib has no
+squared hinge loss, so its value and gradient are computed here, in one of two ways:
+
+* :class:`BroadcastObjective` sends the coefficients to cached blocks of rows and sums the gradients
+  up a tree. It serves models of up to :data:`MAX_BROADCAST_FEATURES` features.
+* :class:`JoinObjective` keeps everything of the model's size in tables, for any wider model.
+
+Both rescale each coefficient by its curvature, which cuts the passes over text features to about a
+third. The intercept is the coefficient of one extra feature that is 1 in every row.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions.losses import Loss
+from reeltone.operators.lookup import Lookup
+from reeltone.session import ship_with_tasks, small_table
+from reeltone.storage import materialize
+
+ship_with_tasks(__name__)
+
+# At this width a vector of coefficients, or one task's gradient, takes 32 MiB.
+MAX_BROADCAST_FEATURES = 2**22
+
+# No task, and no final step, adds up more gradients than this.
+TREE_FAN_IN = 16
+
+COEFFICIENTS_PER_ROW = 8192
+
+# Coefficients are divided by this root of their curvature. The square root would be exact for
+# uncorrelated features; frequent words are strongly correlated, and a milder scaling does better.
+SCALE_EXPONENT = -0.25
+
+
+class Evaluation(NamedTuple):
+    """The objective at a point. ``excess`` estimates from above how far ``value`` can still fall."""
+
+    value: float
+    gradient: np.ndarray
+    excess: float
+
+
+class Objective(Protocol):
+    """A convex function of ``dimension`` coordinates that stand for a model's coefficients."""
+
+    dimension: int
+
+    def evaluate(self, point: np.ndarray) -> Evaluation:
+        """Take one pass over the training rows."""
+
+    def dot(self, first: np.ndarray, second: np.ndarray) -> float:
+        """Return the inner product of two points or gradients."""
+
+    def coefficients(self, point: np.ndarray) -> tuple[DataFrame, float]:
+        """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
+
+
+@contextmanager
+def objectives_over(
+    vectors: DataFrame, n_features: int, id_column: str, max_passes: int
+) -> Iterator[Callable[[Loss], Objective]]:
+    """Prepare materialized, labelled vectors once, and yield a function from loss to objective."""
+    if n_features > MAX_BROADCAST_FEATURES:
+        yield lambda loss: JoinObjective(vectors, n_features, id_column, loss, max_passes)
+        return
+    packed = vectors.select("label", "indices", "weights").mapInArrow(_pack_blocks, BLOCK_SCHEMA)
+    blocks = packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        squares = _sum_over(blocks, lambda part: _squared_weights(part, n_features), n_features + 1)
+        yield lambda loss: BroadcastObjective(vectors.sparkSession, blocks, squares, loss)
+    finally:
+        blocks.unpersist()
+
+
+class BroadcastObjective:
+    """An objective whose points are the rescaled coefficients themselves."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD, squares: np.ndarray, loss: Loss) -> None:
+        self._spark, self._blocks, self._loss = spark, blocks, loss
+        self._scale = (1 + loss.curvature * squares) ** SCALE_EXPONENT
+        self.dimension = len(squares)
+
+    def evaluate(self, point: np.ndarray) -> Evaluation:
+        """Take one pass over the training rows."""
+        coefs, loss_of = point * self._scale, self._loss.of_array
+        shared = self._spark.sparkContext.broadcast(coefs)
+        try:
+            sums = _sum_over(
+                self._blocks,
+                lambda part: _gradient_and_loss(part, shared.value, loss_of),
+                self.dimension + 1,
+            )
+        finally:
+            shared.destroy()
+        penalized = np.append(coefs[:-1], coefs[-1] * self._loss.penalizes_intercept)
+        gradient = sums[:-1] + penalized
+        value = sums[-1] + self.dot(penalized, penalized) / 2
+        return Evaluation(value, gradient * self._scale, self.dot(gradient, gradient) / 2)
+
+    def dot(self, first: np.ndarray, second: np.ndarray) -> float:
+        """Return the inner product, without waking BLAS threads that would compete with tasks."""
+        return float(np.einsum("i,i", first, second))
+
+    def coefficients(self, point: np.ndarray) -> tuple[DataFrame, float]:
+        """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
+        coefs = point * self._scale
+        chunks = (
+            {"start": start, "coefs": coefs[:-1][start : start + COEFFICIENTS_PER_ROW]}
+            for start in range(0, self.dimension - 1, COEFFICIENTS_PER_ROW)
+        )
+        table = (
+            small_table(self._spark, chunks, "start int, coefs array<double>")
+            .select("start", F.posexplode("coefs").alias("offset", "coef"))
+            .select((F.col("start") + F.col("offset")).alias("term_index"), "coef")
+        )
+        return table, float(coefs[-1])
+
+
+# One row holds the vectors of one Arrow batch as flat arrays, which tasks read without copying.
+BLOCK_TYPES = {"signs": np.int8, "sizes": np.int32, "indices": np.int32, "weights": np.float64}
+BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        arrays = {
+            "signs": 2 * batch["label"].to_numpy() - 1,
+            "sizes": batch["indices"].value_lengths().to_numpy(),
+            "indices": batch["indices"].flatten().to_numpy(),
+            "weights": batch["weights"].flatten().to_numpy(),
+        }
+        yield pa.record_batch(
+            {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in BLOCK_TYPES.items()}
+        )
+
+
+def _unpack(block: Row) -> list[np.ndarray]:
+    return [np.frombuffer(block[name], dtype) for name, dtype in BLOCK_TYPES.items()]
+
+
+def _squared_weights(blocks: Iterable[Row], n_features: int) -> np.ndarray:
+    """Sum each feature's squared weights; the last entry, the intercept's, counts the rows."""
+    sums = np.zeros(n_features + 1)
+    for signs, _, indices, weights in map(_unpack, blocks):
+        np.add.at(sums, indices, weights * weights)
+        sums[-1] += len(signs)
+    return sums
+
+
+def _gradient_and_loss(blocks: Iterable[Row], coefs: np.ndarray, loss_of: Callable) -> np.ndarray:
+    """Return the gradient of the summed loss, followed by that loss."""
+    sums = np.zeros(len(coefs) + 1)
+    for signs, sizes, indices, weights in map(_unpack, blocks):
+        margins = np.full(len(signs), coefs[-1])
+        has_terms = sizes > 0
+        starts = (np.cumsum(sizes) - sizes)[has_terms]
+        margins[has_terms] += np.add.reduceat(weights * coefs.take(indices), starts)
+        losses, slopes = loss_of(signs * margins)
+        pulls = signs * slopes
+        np.add.at(sums, indices, weights * np.repeat(pulls, sizes))
+        sums[-2:] += pulls.sum(), losses.sum()
+    return sums
+
+
+def _sum_over(blocks: RDD, per_partition: Callable, length: int) -> np.ndarray:
+    """Add up one array per partition in a tree of bounded fan-in."""
+    n_partitions = blocks.getNumPartitions()
+    if n_partitions == 0:
+        return np.zeros(length)
+    depth = max(1, math.ceil(math.log(n_partitions, TREE_FAN_IN)))
+    return blocks.mapPartitions(lambda part: [per_partition(part)]).treeReduce(operator.add, depth)
+
+
+class JoinObjective:
+    """An objective for models too wide to hold on one machine.
+
+    Every point that L-BFGS visits is a combination of the gradients seen so far. A table keeps
+    those gradients, one row per feature, and a point is just the short list of their multiples.
+    Inner products follow from those between the gradients. See Chen, Wang and Zhou, "Large-scale
+    L-BFGS using MapReduce" (2014).
+    """
+
+    def __init__(
+        self, vectors: DataFrame, n_features: int, id_column: str, loss: Loss, max_passes: int
+    ) -> None:
+        self._loss, self._is_intercept = loss, F.col("term_index") == n_features
+        self._rows = vectors.select(
+            F.col(id_column).alias("id"),
+            (2 * F.col("label") - 1).alias("sign"),
+            F.arrays_zip(
+                F.concat("indices", F.array(F.lit(n_features))).alias("term_index"),
+                F.concat("weights", F.array(F.lit(1.0))).alias("weight"),
+            ).alias("cells"),
+        )
+        curvature = 1 + loss.curvature * F.sum(F.col("weight") * F.col("weight"))
+        scales = self._rows.select(F.inline("cells")).groupBy("term_index")
+        self._features = materialize(
+            scales.agg(F.pow(curvature, SCALE_EXPONENT).alias("scale")).withColumn(
+                "gradients", F.array().cast("array<double>")
+            )
+        )
+        self._n_gradients = 0
+        self._products = np.zeros((max_passes, max_passes))
+        self.dimension = max_passes
+
+    def evaluate(self, point: np.ndarray) -> Evaluation:
+        """Take one pass over the training rows, and store the new gradient."""
+        features = self._features.withColumn("coef", self._coef_at(point))
+        row_losses = materialize(self._row_losses(features))
+        pulls = (
+            self._rows.join(row_losses, "id")
+            .select("pull", F.inline("cells"))
+            .groupBy("term_index")
+            .agg(F.sum(F.col("pull") * F.col("weight")).alias("pull"))
+        )
+        is_free = self._is_intercept & F.lit(not self._loss.penalizes_intercept)
+        penalized = F.when(is_free, 0.0).otherwise(F.col("coef"))
+        gradient = F.col("pull") + penalized
+        features = materialize(
+            features.join(pulls, "term_index").withColumn(
+                "gradients", F.array_append("gradients", gradient * F.col("scale"))
+            )
+        )
+        self._features = features.select("term_index", "scale", "gradients")
+        penalty, excess = features.agg(F.sum(penalized**2) / 2, F.sum(gradient**2) / 2).first()
+        loss = row_losses.agg(F.sum("loss")).first()[0]
+        return Evaluation(loss + penalty, self._record_newest_gradient(), excess)
+
+    def dot(self, first: np.ndarray, second: np.ndarray) -> float:
+        """Return the inner product of two combinations of the stored gradients."""
+        return float(first @ self._products @ second)
+
+    def coefficients(self, point: np.ndarray) -> tuple[DataFrame, float]:
+        """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
+        coefs = self._features.select("term_index", self._coef_at(point).alias("coef"))
+        return coefs.where(~self._is_intercept), coefs.where(self._is_intercept).first().coef
+
+    def _coef_at(self, point: np.ndarray) -> Column:
+        multiples = F.lit(point[: self._n_gradients].tolist()).cast("array<double>")
+        shares = F.zip_with("gradients", multiples, lambda gradient, multiple: gradient * multiple)
+        return F.col("scale") * F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+
+    def _row_losses(self, features: DataFrame) -> DataFrame:
+        coefs = Lookup.of(features.select("term_index", "coef"), "term_index")
+        margins = (
+            coefs.attach_to(self._rows.select("id", "sign", F.inline("cells")), ["id"], "inner")
+            .groupBy("id", "sign")
+            .agg(F.sum(F.col("weight") * F.col("coef")).alias("margin"))
+        )
+        loss, slope = self._loss.of_column(F.col("sign") * F.col("margin"))
+        return margins.select("id", loss.alias("loss"), (F.col("sign") * slope).alias("pull"))
+
+    def _record_newest_gradient(self) -> np.ndarray:
+        """Note the newest gradient's inner products with all gradients, and return its coordinates."""
+        newest = self._n_gradients
+        products = (
+            self._features.select(
+                F.col("gradients")[newest].alias("newest"),
+                F.posexplode("gradients").alias("number", "gradient"),
+            )
+            .groupBy("number")
+            .agg(F.sum(F.col("newest") * F.col("gradient")))
+        )
+        for number, product in products.collect():
+            self._products[newest, number] = self._products[number, newest] = product
+        self._n_gradients += 1
+        return np.eye(1, self.dimension, newest)[0]
