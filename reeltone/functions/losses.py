@@ -19,13 +19,12 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class Loss:
-    """A smooth convex loss, its curvature at margin 0, and how closely it is minimized by default."""
+    """A smooth convex loss, with its curvature at margin 0."""
 
     of_array: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     of_column: Callable[[Column], tuple[Column, Column]]
     curvature: float
     penalizes_intercept: bool
-    tolerance: float
 
 
 def _logistic_of_array(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,13 +47,7 @@ def _squared_hinge_of_column(signed: Column) -> tuple[Column, Column]:
     return shortfall * shortfall, -2 * shortfall
 
 
-LOGISTIC = Loss(
-    _logistic_of_array, _logistic_of_column, curvature=0.25, penalizes_intercept=False, tolerance=1e-6
-)
+LOGISTIC = Loss(_logistic_of_array, _logistic_of_column, curvature=0.25, penalizes_intercept=False)
 SQUARED_HINGE = Loss(
-    _squared_hinge_of_array,
-    _squared_hinge_of_column,
-    curvature=2.0,
-    penalizes_intercept=True,
-    tolerance=1e-3,
+    _squared_hinge_of_array, _squared_hinge_of_column, curvature=2.0, penalizes_intercept=True
 )

@@ -6,7 +6,7 @@ All three come down to an intercept and one coefficient per term, so they share
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -29,6 +29,8 @@ CLASSIFIERS = (LOGISTIC_REGRESSION, NAIVE_BAYES, LINEAR_SVC)
 
 LOSSES = {LOGISTIC_REGRESSION: LOGISTIC, LINEAR_SVC: SQUARED_HINGE}
 
+# An iterative fit stops within this share of its minimum, or after this many passes over the rows.
+TOLERANCES = {LOGISTIC_REGRESSION: 1e-6, LINEAR_SVC: 1e-3}
 MAX_PASSES = 1_000
 
 
@@ -88,14 +90,13 @@ def fit_models(
     features: Features,
     classifiers: Sequence[str],
     id_column: str = "review_id",
-    tolerance: float | None = None,
+    tolerances: Mapping[str, float] = TOLERANCES,
     max_passes: int = MAX_PASSES,
 ) -> list[Model]:
     """Fit each named classifier on the same analyzed documents, which have a 0/1 ``label``.
 
-    The documents are encoded once; those without terms count as zero vectors. An iterative fit
-    stops when its objective is within the share ``tolerance`` of the minimum, by default that of
-    its loss, or after ``max_passes``. Each model is named after its classifier until it is saved.
+    The documents are encoded once; those without terms count as zero vectors. Each model is named
+    after its classifier until it is saved.
     """
     iterative = [name for name in classifiers if check_classifier(name) in LOSSES]
     vectors = materialize(features.vectors(analyzed.select(id_column, "label", "terms"), id_column))
@@ -109,7 +110,7 @@ def fit_models(
 
             def fit(name: str) -> tuple[DataFrame, float]:
                 objective = objective_for(LOSSES[name])
-                point = minimize(objective, tolerance or LOSSES[name].tolerance, max_passes)
+                point = minimize(objective, tolerances[name], max_passes)
                 return objective.coefficients(point)
 
             results = concurrently(vectors.sparkSession, [partial(fit, name) for name in iterative])

@@ -172,7 +172,8 @@ class Features:
     def _raw_cells(self, analyzed: DataFrame, id_column: str, how: str) -> DataFrame:
         counts = count_terms(analyzed)
         if self.vectorizer.hashed:
-            known = counts.withColumns({"term_index": F.col("term"), "idf": F.lit(1.0)})
+            buckets = counts if how == "left" else counts.where(F.col("occurrences") > 0)
+            known = buckets.withColumns({"term_index": F.col("term"), "idf": F.lit(1.0)})
         else:
             known = self.vocabulary.select("term_index", "idf").attach_to(counts, [id_column], how)
         weight = self.vectorizer.raw_weight(F.col("occurrences"), F.col("idf"))

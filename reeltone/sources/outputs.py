@@ -22,6 +22,7 @@ CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -36,8 +37,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header, and return them as stored. Empty text reads back as null."""
     _publish(frame, path, frame.write.options(**CSV_DIALECT, quoteAll=True).csv)
-    reader = frame.sparkSession.read.schema(frame.schema).options(**CSV_DIALECT, lineSep="\n")
-    return reader.csv(path)
+    return frame.sparkSession.read.schema(frame.schema).options(**CSV_DIALECT).csv(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

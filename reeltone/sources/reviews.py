@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.operators.ranking import with_position
-from reeltone.operators.rows import other_columns, require_columns
+from reeltone.operators.rows import column_named, other_columns, require_columns
 from reeltone.sources.outputs import CSV_DIALECT
 from reeltone.sources.tables import spread
 
@@ -31,13 +31,31 @@ def read_reviews(spark: SparkSession, source: str, labelled: bool = False) -> Da
         table = _with_ids(require_columns(spark.read.parquet(source), *required))
         return spread(table, storage.size_in_bytes(spark, source), "review_id")
 
-    table = require_columns(spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(source), *required)
+    table = require_columns(_read_csv(spark, source), *required)
     if "review_id" not in table.columns:
         return _with_ids(table)
     # A file whose fields may hold line breaks is read by one task, however large it is.
     return table.withColumn("review_id", F.col("review_id").cast("long")).repartition("review_id")
 
 
+def _read_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Read CSV with LF or CRLF line ends, keeping the line breaks inside quotes as they are.
+
+    Told that records end in CRLF, Spark would turn every CRLF in a text into LF. So records are
+    split at LF, and the CR that this leaves on the last field is removed here.
+    """
+    table = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(source)
+    header = spark.read.text(source, lineSep="\n").first()
+    if header is None or not header.value.endswith("\r"):
+        return table
+    table = table.toDF(*table.columns[:-1], table.columns[-1].removesuffix("\r"))
+    is_empty_line = F.concat_ws(",", *other_columns(table)) == "\r"
+    last_field = F.regexp_replace(column_named(table.columns[-1]), r"\r\z", "")
+    return table.where(~is_empty_line | column_named(table.columns[0]).isNull()).withColumn(
+        table.columns[-1], F.nullif(last_field, F.lit(""))
+    )
+
+
 def _with_ids(table: DataFrame) -> DataFrame:
     if "review_id" in table.columns:
         return table
