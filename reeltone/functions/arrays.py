@@ -21,11 +21,3 @@ def without(items: Column, unwanted: Collection[str]) -> Column:
     if not unwanted:
         return items
     return F.filter(items, lambda item: ~item.isin(sorted(set(unwanted))))
-
-
-def run_starts(items: Column) -> Column:
-    """Return the zero-based positions at which a run of equal, non-null items begins."""
-    return F.filter(
-        F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0))),
-        lambda position: ~F.get(items, position).eqNullSafe(F.get(items, position - 1)),
-    )

@@ -25,7 +25,6 @@ KEEP = "K"
 VOWEL = "[aeiouy]"
 CONSONANT = "[^aeiouy ]"
 ANY_STEM = ""
-NO_STEM = "(?= )"
 ONE_LETTER = "(?=[^ ] )"
 NOT_ONE_LETTER = "(?![^ ] )"
 TWO_OR_MORE_LETTERS = "(?=[^ ]{2})"
@@ -128,36 +127,56 @@ LAST_SUFFIXES = [
 FINAL_E = [Rule("e", "", f"{MEASURE_ABOVE_0}(?!{SHORT_SYLLABLE})")]
 FINAL_DOUBLE_L = [Rule("l", "", f"(?=l){MEASURE_ABOVE_1}")]
 
+STEPS = (
+    PLURALS,
+    PARTICIPLES,
+    FINAL_Y,
+    ADVERBS,
+    DOUBLE_SUFFIXES,
+    DERIVATIONS,
+    LAST_SUFFIXES,
+    FINAL_E,
+    FINAL_DOUBLE_L,
+)
+
 
 def porter_stems(processed: Column) -> Column:
     """Stem every token of a lower-case text whose tokens are separated by single spaces."""
-    text = F.concat(F.lit(" "), F.replace(processed, F.lit(" "), F.lit("  ")), F.lit(" "))
+    text = F.regexp_replace(F.concat(F.lit(" "), processed, F.lit(" ")), "y(?<=[ aeiou]y)", CONSONANT_Y)
+    text = F.reverse(_replace(text, "yy", f"y{CONSONANT_Y}"))
+
+    exceptions = [word[::-1] for word in (*INVARIANT_WORDS, *IRREGULAR_STEMS)]
+    text = F.regexp_replace(text, f" (?={_one_of(exceptions)} )", f" {KEEP}")
     for word, stem in IRREGULAR_STEMS.items():
-        text = F.replace(text, F.lit(f" {word} "), F.lit(f" {stem}{KEEP} "))
-    text = F.replace(text, F.lit("  "), F.lit(" "))
-    text = F.reverse(F.regexp_replace(text, "([ aeiouy])y", f"$1{CONSONANT_Y}"))
-    for pattern, replacement in _replacements():
-        text = F.regexp_replace(text, pattern, replacement)
-    text = F.replace(F.reverse(text), F.lit(CONSONANT_Y), F.lit("y"))
-    return F.trim(F.replace(text, F.lit(KEEP), F.lit("")))
-
-
-def _replacements() -> Iterator[tuple[str, str]]:
-    """Yield the patterns and replacements of all steps, for reversed text."""
-    yield f" (?=(?:{'|'.join(word[::-1] for word in INVARIANT_WORDS)}){NO_STEM})", f" {KEEP}"
-    yield from _step(PLURALS)
-    yield from _step(PARTICIPLES, also_delete=DOUBLED_CONSONANT)
-    for rules in (FINAL_Y, ADVERBS, DOUBLE_SUFFIXES, DERIVATIONS, LAST_SUFFIXES, FINAL_E):
-        yield from _step(rules)
-    yield from _step(FINAL_DOUBLE_L)
-
-
-def _step(rules: list[Rule], also_delete: str = "") -> Iterator[tuple[str, str]]:
-    """Turn one step into a replacement per distinct text that its rules append.
-
-    Only the longest matching suffix may fire. No appended text ends in a suffix of its own step,
-    so running the pure deletions last applies at most one rule to each word.
+        text = _replace(text, f"{KEEP}{word[::-1]}", f"{KEEP}{stem[::-1]}")
+    for deleted, appended in _passes():
+        text = F.regexp_replace(text, f" {deleted}", f" {appended[::-1]}")
+
+    return F.trim(_replace(_replace(F.reverse(text), CONSONANT_Y, "y"), KEEP, ""))
+
+
+def _passes() -> Iterator[tuple[str, str]]:
+    """Yield, for each pass over the text, a pattern to delete from words and the text to append.
+
+    Steps that only delete simply consume one after another, so those that follow each other share
+    a pass. No appended text ends in a suffix of its own step, so a step can run its appending rules
+    first and still apply at most one rule to a word.
     """
+    deletions: list[str] = []
+    for rules in STEPS:
+        patterns = _patterns_by_appended_text(rules)
+        deletion = patterns.pop("", None)
+        if patterns and deletions:
+            yield _in_turn(deletions), ""
+            deletions = []
+        yield from ((pattern, appended) for appended, pattern in patterns.items())
+        if deletion:
+            deletions.append(deletion + (DOUBLED_CONSONANT if rules is PARTICIPLES else ""))
+    yield _in_turn(deletions), ""
+
+
+def _patterns_by_appended_text(rules: list[Rule]) -> dict[str, str]:
+    """Match the letters that a step's rules delete. Only a word's longest suffix may fire."""
     alternatives: dict[str, list[str]] = {}
     for suffix, replacement, condition in rules:
         kept = commonprefix([suffix, replacement])
@@ -166,7 +185,26 @@ def _step(rules: list[Rule], also_delete: str = "") -> Iterator[tuple[str, str]]
         alternatives.setdefault(replacement.removeprefix(kept), []).append(
             f"{suffix.removeprefix(kept)[::-1]}(?={kept[::-1]}{not_longer}{condition})"
         )
-    for appended in sorted(alternatives, reverse=True):
-        last_letters = "".join(sorted({choice[0] for choice in alternatives[appended]}))
-        pattern = f" (?=[{last_letters}])(?:{'|'.join(alternatives[appended])})"
-        yield pattern if appended else pattern + also_delete, f" {appended[::-1]}"
+    return {appended: _one_of(choices) for appended, choices in alternatives.items()}
+
+
+def _one_of(choices: list[str]) -> str:
+    """Match any of the patterns, which start with a letter, trying only those whose letter fits."""
+    if len(choices) == 1:
+        return choices[0]
+    rests: dict[str, list[str]] = {}
+    for choice in choices:
+        rests.setdefault(choice[0], []).append(choice[1:])
+    branches = "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in rests.items())
+    return f"(?=[{''.join(rests)}])(?:{branches})"
+
+
+def _in_turn(patterns: list[str]) -> str:
+    """Match each pattern that fits where the one before it ended, and at least one of them."""
+    if len(patterns) == 1:
+        return patterns[0]
+    return "".join(f"(?:{pattern})?+" for pattern in patterns) + "(?<! )"
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

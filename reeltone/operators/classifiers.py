@@ -6,18 +6,20 @@ All three come down to an intercept and one coefficient per term, so they share
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.losses import LOGISTIC, SQUARED_HINGE
+from reeltone.functions.losses import LOGISTIC, SQUARED_HINGE, Loss
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.lbfgs import minimize
-from reeltone.operators.objectives import objectives_over
+from reeltone.operators.lookup import Lookup
+from reeltone.operators.objectives import Objective, objectives_over
 from reeltone.operators.vectorizers import Features, Vectorizer, count_terms
 from reeltone.session import concurrently
 from reeltone.storage import materialize
@@ -38,17 +40,22 @@ MAX_PASSES = 1_000
 class Model:
     """A linear classifier with everything needed to apply it to raw text.
 
-    ``terms`` has one row per ``term``, with its ``idf`` and ``coef``. A text's margin is the
+    ``weights`` has one row per ``term``, with its ``idf`` and ``coef``. A text's margin is the
     intercept plus the sum of its term weights times their coefficients.
     """
 
     name: str
     classifier: str
     intercept: float
-    terms: DataFrame
+    weights: Lookup
     cleaner: Cleaner
     vectorizer: Vectorizer
 
+    @property
+    def terms(self) -> DataFrame:
+        """The rows of ``weights``."""
+        return self.weights.table
+
     @property
     def gives_probabilities(self) -> bool:
         """Whether the margin is the log-odds of the positive class."""
@@ -62,10 +69,9 @@ class ClassSizes(NamedTuple):
     positive: int
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> ClassSizes:
-        """Count the rows by their 0/1 ``label``."""
-        label = F.col("label")
-        return cls(*labelled.agg(F.count_if(label == 0), F.count_if(label == 1)).first())
+    def counts(cls) -> list[Column]:
+        """Return the aggregates that count rows by their 0/1 ``label``."""
+        return [F.expr(f"count_if(label = {label}) AS {name}") for label, name in enumerate(cls._fields)]
 
     def require_both(self) -> ClassSizes:
         """Return the sizes, or fail if a class is empty."""
@@ -98,30 +104,25 @@ def fit_models(
     The documents are encoded once; those without terms count as zero vectors. Each model is named
     after its classifier until it is saved.
     """
-    iterative = [name for name in classifiers if check_classifier(name) in LOSSES]
+    iterates = any([check_classifier(name) in LOSSES for name in classifiers])
     vectors = materialize(features.vectors(analyzed.select(id_column, "label", "terms"), id_column))
-    sizes = ClassSizes.of(vectors).require_both()
-
-    fits = {}
-    if NAIVE_BAYES in classifiers:
-        fits[NAIVE_BAYES] = _naive_bayes_coefficients(vectors, features, sizes)
-    if iterative:
-        with objectives_over(vectors, features.n_features, id_column, max_passes) as objective_for:
-
-            def fit(name: str) -> tuple[DataFrame, float]:
-                objective = objective_for(LOSSES[name])
-                point = minimize(objective, tolerances[name], max_passes)
-                return objective.coefficients(point)
-
-            results = concurrently(vectors.sparkSession, [partial(fit, name) for name in iterative])
-            fits.update(zip(iterative, results))
-
-    def as_model(name: str) -> Model:
-        coefs, intercept = fits[name]
+    *counts, n_cells = vectors.agg(*ClassSizes.counts(), F.sum(F.size("indices"))).first()
+    sizes = ClassSizes(*counts).require_both()
+
+    def fit(name: str, objective_for: Callable[[Loss], Objective]) -> Model:
+        if name == NAIVE_BAYES:
+            coefs, intercept = _naive_bayes_coefficients(vectors, features, sizes)
+        else:
+            objective = objective_for(LOSSES[name])
+            coefs, intercept = objective.coefficients(minimize(objective, tolerances[name], max_passes))
         terms = features.vocabulary.table.join(coefs, "term_index").select("term", "idf", "coef")
-        return Model(name, name, intercept, materialize(terms), cleaner, features.vectorizer)
+        # The model has the vocabulary's rows and no more columns, so the measured size holds for it.
+        weights = replace(features.vocabulary, table=materialize(terms))
+        return Model(name, name, intercept, weights, cleaner, features.vectorizer)
 
-    return [as_model(name) for name in classifiers]
+    objectives = objectives_over(vectors, features.n_features, n_cells, id_column, max_passes)
+    with objectives if iterates else nullcontext() as objective_for:
+        return concurrently(vectors.sparkSession, [partial(fit, name, objective_for) for name in classifiers])
 
 
 def _naive_bayes_coefficients(
@@ -162,13 +163,13 @@ def naive_bayes_on_counts(totals: DataFrame, sizes: ClassSizes, cleaner: Cleaner
     terms = naive_bayes_table(totals, sizes).select(
         "term", F.lit(1.0).alias("idf"), _log_ratio().alias("coef")
     )
-    return Model(NAIVE_BAYES, NAIVE_BAYES, _log_prior_odds(sizes), terms, cleaner, Vectorizer())
+    return Model(NAIVE_BAYES, NAIVE_BAYES, _log_prior_odds(sizes), Lookup.of(terms, "term"), cleaner, Vectorizer())
 
 
 def count_by_class(cleaned: DataFrame) -> tuple[DataFrame, ClassSizes]:
     """Return all that naive Bayes needs of cleaned, labelled text. No vocabulary has to be fitted."""
     analyzed = materialize(Vectorizer().analyze(cleaned.select("label", "processed")))
-    return class_totals(count_terms(analyzed)), ClassSizes.of(analyzed)
+    return class_totals(count_terms(analyzed)), ClassSizes(*analyzed.agg(*ClassSizes.counts()).first())
 
 
 def _log_ratio() -> Column:

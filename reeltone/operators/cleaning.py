@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from reeltone.operators.language import Language
 from reeltone.operators.lemmas import lemmatize, noun_lemmas, tagged_lemmas
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.rows import other_columns, require_columns
+from reeltone.session import built_once
 
 # Words that stand in nearly every film review, and what is left of a line-break tag.
 DOMAIN_STOP_WORDS = ("film", "movie")
@@ -113,8 +114,7 @@ class Cleaner:
         return self.recipe.lemmas(self.language)
 
 
-@lru_cache(maxsize=32)
+@built_once
 def _processed_text(recipe: Recipe, stop_words: frozenset[str], text_column: str) -> Column:
-    """Build the cleaning expression. It has hundreds of literals, and streams need it per batch."""
     processed = F.concat_ws(" ", without(recipe.tokens(F.col(text_column)), stop_words))
     return porter_stems(processed) if recipe.stem else processed

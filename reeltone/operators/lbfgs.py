@@ -16,7 +16,7 @@ from reeltone.operators.objectives import Evaluation, Objective
 
 logger = logging.getLogger(__name__)
 
-REMEMBERED_MOVES = 10
+REMEMBERED_MOVES = 20
 
 # A step is accepted once it achieves this share of the decrease that the slope promises.
 SUFFICIENT_DECREASE = 1e-4

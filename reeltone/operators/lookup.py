@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
@@ -31,12 +30,17 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Lookup:
         """Measure a stored or materialized table."""
-        row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(table.columns))
-        for field in table.schema:
-            if isinstance(field.dataType, StringType):
-                row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
-        return cls(table, key, n_rows, n_bytes or 0)
+        return cls(table, key, *table.agg(*_size_of(table)).first())
+
+    @classmethod
+    def per_group(cls, table: DataFrame, key: str, group: str, names: Sequence[str]) -> dict[str, Lookup]:
+        """Split off the rows whose column ``group`` has each of ``names``, measured in one pass."""
+        wanted = table.where(F.col(group).isin(*names)).groupBy(group)
+        sizes = {name: size for name, *size in wanted.agg(*_size_of(table.drop(group))).collect()}
+        return {
+            name: cls(table.where(F.col(group) == name).drop(group), key, *sizes.get(name, (0, 0)))
+            for name in names
+        }
 
     def select(self, *columns: str) -> Lookup:
         """Keep only the key and the named columns."""
@@ -56,3 +60,10 @@ class Lookup:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
+
+
+def _size_of(table: DataFrame) -> list[Column]:
+    """Return the aggregates that give a table's number of rows and its bytes in a hash table."""
+    fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(table.columns)
+    strings = "".join(f" + nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
+    return [F.count("*"), F.expr(f"nvl(sum({fixed}{strings}), 0)")]

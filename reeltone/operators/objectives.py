@@ -13,6 +13,7 @@ third. The intercept is the coefficient of one extra feature that is 1 in every
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator
@@ -32,12 +33,17 @@ from reeltone.storage import materialize
 
 ship_with_tasks(__name__)
 
-# At this width a vector of coefficients, or one task's gradient, takes 32 MiB.
-MAX_BROADCAST_FEATURES = 2**22
+# At this width a vector of coefficients, or one task's gradient, takes 16 MiB.
+MAX_BROADCAST_FEATURES = 2**21
 
 # No task, and no final step, adds up more gradients than this.
 TREE_FAN_IN = 16
 
+# Every task of a pass receives all coefficients and returns a whole gradient. To be worth that, it
+# should hold at least this many non-zero cells, and this many for each feature.
+MIN_CELLS_PER_TASK = 250_000
+MIN_CELLS_PER_FEATURE = 5
+
 COEFFICIENTS_PER_ROW = 8192
 
 # Coefficients are divided by this root of their curvature. The square root would be exact for
@@ -70,14 +76,15 @@ class Objective(Protocol):
 
 @contextmanager
 def objectives_over(
-    vectors: DataFrame, n_features: int, id_column: str, max_passes: int
+    vectors: DataFrame, n_features: int, n_cells: int, id_column: str, max_passes: int
 ) -> Iterator[Callable[[Loss], Objective]]:
     """Prepare materialized, labelled vectors once, and yield a function from loss to objective."""
     if n_features > MAX_BROADCAST_FEATURES:
         yield lambda loss: JoinObjective(vectors, n_features, id_column, loss, max_passes)
         return
-    packed = vectors.select("label", "indices", "weights").mapInArrow(_pack_blocks, BLOCK_SCHEMA)
-    blocks = packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    n_tasks = n_cells // max(MIN_CELLS_PER_TASK, MIN_CELLS_PER_FEATURE * n_features) + 1
+    rows = vectors.select("label", "indices", "weights").coalesce(n_tasks)
+    blocks = rows.mapInArrow(_pack_blocks, BLOCK_SCHEMA).rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         squares = _sum_over(blocks, lambda part: _squared_weights(part, n_features), n_features + 1)
         yield lambda loss: BroadcastObjective(vectors.sparkSession, blocks, squares, loss)
@@ -129,26 +136,25 @@ class BroadcastObjective:
         return table, float(coefs[-1])
 
 
-# One row holds the vectors of one Arrow batch as flat arrays, which tasks read without copying.
-BLOCK_TYPES = {"signs": np.int8, "sizes": np.int32, "indices": np.int32, "weights": np.float64}
+# A block holds many vectors as flat arrays, which tasks read without copying. Weights are stored in
+# single precision, as moving blocks is the main cost of a pass; all sums are in double precision.
+VECTORS_PER_BLOCK = 1024
+BLOCK_TYPES = {"signs": np.int8, "sizes": np.int32, "indices": np.int32, "weights": np.float32}
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        arrays = {
-            "signs": 2 * batch["label"].to_numpy() - 1,
-            "sizes": batch["indices"].value_lengths().to_numpy(),
-            "indices": batch["indices"].flatten().to_numpy(),
-            "weights": batch["weights"].flatten().to_numpy(),
-        }
-        yield pa.record_batch(
-            {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in BLOCK_TYPES.items()}
-        )
+        for start in range(0, len(batch), VECTORS_PER_BLOCK):
+            labels, indices, weights = batch.slice(start, VECTORS_PER_BLOCK).columns
+            arrays = (2 * labels.to_numpy() - 1, indices.value_lengths(), indices.flatten(), weights.flatten())
+            packed = ([np.asarray(array, dtype).tobytes()] for array, dtype in zip(arrays, BLOCK_TYPES.values()))
+            yield pa.record_batch(dict(zip(BLOCK_TYPES, packed)))
 
 
-def _unpack(block: Row) -> list[np.ndarray]:
-    return [np.frombuffer(block[name], dtype) for name, dtype in BLOCK_TYPES.items()]
+def _unpack(block: Row) -> tuple[np.ndarray, ...]:
+    signs, sizes, indices, weights = (np.frombuffer(block[name], dtype) for name, dtype in BLOCK_TYPES.items())
+    return signs, sizes, indices.astype(np.intp), weights.astype(np.float64)
 
 
 def _squared_weights(blocks: Iterable[Row], n_features: int) -> np.ndarray:
@@ -181,7 +187,15 @@ def _sum_over(blocks: RDD, per_partition: Callable, length: int) -> np.ndarray:
     if n_partitions == 0:
         return np.zeros(length)
     depth = max(1, math.ceil(math.log(n_partitions, TREE_FAN_IN)))
-    return blocks.mapPartitions(lambda part: [per_partition(part)]).treeReduce(operator.add, depth)
+
+    def run(part: Iterable[Row]) -> list[np.ndarray]:
+        # A Python worker collects garbage after each task. Exempting its imported modules from that
+        # saves more time than a small task takes.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return [per_partition(part)]
+
+    return blocks.mapPartitions(run).treeReduce(operator.add, depth)
 
 
 class JoinObjective:

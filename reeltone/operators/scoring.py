@@ -11,6 +11,7 @@ they must identify the row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ from reeltone.functions.labels import class_name
 from reeltone.operators.classifiers import Model
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.rows import other_columns
-from reeltone.operators.vectorizers import count_terms
+from reeltone.operators.vectorizers import Vectorizer, count_terms
+from reeltone.session import built_once
 from reeltone.storage import materialize
 
 # Models scored in one pass. More would widen the aggregation beyond whole-stage code generation.
@@ -35,7 +37,8 @@ class Scorer:
             raise ValueError("A scorer needs models that share their cleaner and their kind of terms.")
         self.models = models
         self.cleaner, self.vectorizer = models[0].cleaner, models[0].vectorizer
-        self._terms = Lookup.of(_side_by_side(models), "term")
+        self._weights = _side_by_side(models)
+        self._results = [_result(model, number) for number, model in enumerate(models)]
 
     def score(self, frame: DataFrame, text_column: str = "review") -> DataFrame:
         """Exchange the raw text for one row per model with these columns.
@@ -56,23 +59,14 @@ class Scorer:
     def score_analyzed(self, analyzed: DataFrame) -> DataFrame:
         """Do what :meth:`score` does for text that is already split into its terms."""
         carried = other_columns(analyzed, "terms")
-        counts = count_terms(analyzed).withColumn("term", F.col("term").cast("string"))
-        per_text = self._terms.attach_to(counts, spread_by=carried).groupBy(*carried)
-        results = [_result(model, number) for number, model in enumerate(self.models)]
-        if len(results) == 1:
-            margins = per_text.agg(*results[0])
+        counts = count_terms(analyzed).withColumn("term", F.expr("string(term)"))
+        per_text = self._weights.attach_to(counts, spread_by=carried).groupBy(*carried)
+        if len(self.models) == 1:
+            margins = per_text.agg(*self._results[0])
         else:
-            together = per_text.agg(F.array(*(F.struct(*result) for result in results)).alias("_all"))
-            margins = together.select(*carried, F.inline_outer("_all"))
-        margin = F.col("margin")
-        probability = F.when(F.col("_is_log_odds"), 1 / (1 + F.exp(-margin)))
-        return margins.withColumns(
-            {
-                "probability": probability,
-                "score": F.coalesce(probability, margin),
-                "predictions": class_name(margin > 0),
-            }
-        ).drop("_is_log_odds")
+            together = F.array(*(F.struct(*result) for result in self._results))
+            margins = per_text.agg(together.alias("_all")).select(*carried, F.inline_outer("_all"))
+        return margins.withColumns(_verdict_columns()).drop("_is_log_odds")
 
     def accuracies(self, analyzed: DataFrame) -> dict[str, float]:
         """Return, by model name, the share of analyzed texts whose 0/1 ``label`` is predicted."""
@@ -103,13 +97,14 @@ def _reading(model: Model) -> tuple:
     return model.cleaner, vectorizer.pairs, vectorizer.stop_words, n_buckets
 
 
-def _side_by_side(models: Sequence[Model]) -> DataFrame:
+def _side_by_side(models: Sequence[Model]) -> Lookup:
     """Return one row per term, with ``_idf<n>`` and ``_coef<n>`` null where model n lacks it."""
-    term = F.col("term").cast("string")
+    term = "string(term) AS term"
     if len(models) == 1:
-        return models[0].terms.select(term, F.col("idf").alias("_idf0"), F.col("coef").alias("_coef0"))
+        renamed = models[0].terms.selectExpr(term, "idf AS _idf0", "coef AS _coef0")
+        return replace(models[0].weights, table=renamed)
     numbered = (
-        model.terms.select(term, "idf", "coef", F.lit(number).alias("model"))
+        model.terms.selectExpr(term, "idf", "coef", f"{number} AS model")
         for number, model in enumerate(models)
     )
     columns = (
@@ -117,21 +112,42 @@ def _side_by_side(models: Sequence[Model]) -> DataFrame:
         for number in range(len(models))
         for value in ("idf", "coef")
     )
-    return materialize(reduce(DataFrame.union, numbered).groupBy("term").agg(*columns))
+    return Lookup.of(materialize(reduce(DataFrame.union, numbered).groupBy("term").agg(*columns)), "term")
 
 
 def _result(model: Model, number: int) -> list[Column]:
     """Return the aggregates that give one model's result for one text."""
+    evidence, *known = _evidence(model.vectorizer, number)
+    return [
+        F.lit(model.name).alias("model_name"),
+        (evidence + model.intercept).alias("margin"),
+        *known,
+        F.lit(model.gives_probabilities).alias("_is_log_odds"),
+    ]
+
+
+@built_once
+def _evidence(vectorizer: Vectorizer, number: int) -> tuple[Column, Column, Column]:
+    """Return a text's sum of weight times coefficient, and the two counts of its known terms."""
     coef = F.col(f"_coef{number}")
     known_uses = F.when(coef.isNotNull(), F.col("occurrences"))
-    weight = model.vectorizer.raw_weight(known_uses, F.col(f"_idf{number}"))
+    weight = vectorizer.raw_weight(known_uses, F.col(f"_idf{number}"))
     evidence = F.sum(weight * coef)
-    if model.vectorizer.unit_length:
+    if vectorizer.unit_length:
         evidence = F.try_divide(evidence, F.sqrt(F.sum(weight * weight)))
-    return [
-        F.lit(model.name).alias("model_name"),
-        (F.coalesce(evidence, F.lit(0.0)) + model.intercept).alias("margin"),
+    return (
+        F.zeroifnull(evidence),
         F.count(coef).alias("n_known_terms"),
-        F.coalesce(F.sum(known_uses), F.lit(0)).alias("n_known"),
-        F.lit(model.gives_probabilities).alias("_is_log_odds"),
-    ]
+        F.zeroifnull(F.sum(known_uses)).alias("n_known"),
+    )
+
+
+@built_once
+def _verdict_columns() -> dict[str, Column]:
+    margin = F.col("margin")
+    probability = F.when(F.col("_is_log_odds"), 1 / (1 + F.exp(-margin)))
+    return {
+        "probability": probability,
+        "score": F.coalesce(probability, margin),
+        "predictions": class_name(margin > 0),
+    }

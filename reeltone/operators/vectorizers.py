@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
-from reeltone.functions.arrays import run_starts, without
+from reeltone.functions.arrays import without
 from reeltone.functions.hashing import hash_buckets
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.ranking import most_frequent, with_position
@@ -186,15 +186,16 @@ def count_terms(analyzed: DataFrame) -> DataFrame:
     The terms are sorted, so counting is measuring runs within the row, with no aggregation. A
     document without terms keeps one row, in which both new columns are null.
     """
-    terms, starts = F.col("terms"), F.col("_starts")
-    runs = analyzed.withColumn("_starts", run_starts(terms)).select(
-        "*", F.posexplode_outer(starts).alias("_run", "_start")
-    )
-    end = F.coalesce(F.get(starts, F.col("_run") + 1), F.size(terms))
-    return runs.select(
-        *other_columns(analyzed, "terms"),
-        F.get(terms, F.col("_start")).alias("term"),
-        (end - F.col("_start")).cast("long").alias("occurrences"),
+    positions = "sequence(0, greatest(size(terms) - 1, 0))"
+    starts = f"filter({positions}, i -> get(terms, i) IS DISTINCT FROM get(terms, i - 1))"
+    return (
+        analyzed.selectExpr("*", f"{starts} AS _starts")
+        .selectExpr("*", "posexplode_outer(_starts) AS (_run, _start)")
+        .selectExpr(
+            "* EXCEPT (terms, _starts, _run, _start)",
+            "get(terms, _start) AS term",
+            "bigint(coalesce(get(_starts, _run + 1), size(terms)) - _start) AS occurrences",
+        )
     )
 
 

@@ -26,6 +26,16 @@ def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case every training review and delete its punctuation, with and without ``!`` and ``?``."""
+    review = F.col("review")
+    return _raw_texts(Tables(spark, data_dir)).select(
+        "review_id",
+        text.normalize(review).alias("normalized"),
+        text.normalize(review, keep="!?").alias("with_exclamations"),
+    )
+
+
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the normalized tokens of every training review in order, marking the stop words."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,16 @@
 """DuckDB statements of the exact queries in :mod:`reeltone.queries.cleaning`."""
 
-from reeltone.queries.inputs_sql import LINE_BREAK, TAG, cleaned, lightly_cleaned, stop_list, tokenized
+from reeltone.queries.inputs_sql import (
+    LINE_BREAK,
+    PUNCTUATION,
+    PUNCTUATION_BUT_MARKS,
+    TAG,
+    cleaned,
+    lightly_cleaned,
+    lower,
+    stop_list,
+    tokenized,
+)
 
 # WordNet's detachment rules as word class, inflected ending and base ending.
 _SWAPS = """
@@ -53,6 +63,11 @@ STRIP_MARKUP = f"""
            len(regexp_extract_all(html, '{TAG}')) AS n_tags
     FROM pages"""
 
+NORMALIZE_TEXT = f"""
+    SELECT review_id, regexp_replace({lower("review")}, '{PUNCTUATION}', '', 'g') AS normalized,
+           regexp_replace({lower("review")}, '{PUNCTUATION_BUT_MARKS}', '', 'g') AS with_exclamations
+    FROM train_reviews"""
+
 TOKENIZE_REVIEWS = f"""
     SELECT *, list_contains({stop_list("english", "film", "movie")}, token) AS is_stop
     FROM (SELECT review_id, generate_subscripts(tokens, 1)::INT AS token_no, unnest(tokens) AS token

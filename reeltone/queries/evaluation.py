@@ -38,6 +38,12 @@ def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     return evaluate(score_reviews(tables.read_texts("test_reviews"), model), model.name, folder)
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test reviews by true class and by the class that the latest model predicts."""
+    scored = _scored_test_reviews(Tables(spark, data_dir))
+    return metrics.confusion_matrix(metrics.confusion_counts(scored))
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the latest model's precision, recall and F1 per class, with accuracy and averages."""
     scored = _scored_test_reviews(Tables(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from reeltone.queries.inputs_sql import (
     CONFUSION,
+    CONFUSION_CELLS,
     DATED_MODELS,
     IS_LABELLED,
     LATEST_MODEL,
@@ -44,6 +45,8 @@ BATCH_PREDICT = f"""
 
 EVALUATE_MODEL = f"SELECT * FROM {_metrics(LATEST_MODEL)}"
 
+CONFUSION_MATRIX = f"SELECT {CONFUSION_CELLS} FROM (SELECT {CONFUSION} FROM {_EVALUATED})"
+
 CLASSIFICATION_REPORT = f"""
     WITH results AS MATERIALIZED {_EVALUATED},
     classes AS (

@@ -2,6 +2,7 @@
 
 from reeltone.queries.inputs_sql import (
     CONFUSION,
+    CONFUSION_CELLS,
     CURRENT_REVIEWS,
     DATED_MODELS,
     EVENTS,
@@ -38,9 +39,7 @@ ATTACH_TRUTH = f"""
     ) USING (review_id)"""
 
 CONFUSION_BY_PLATFORM = f"""
-    SELECT platform, unnest(['negative', 'negative', 'positive', 'positive']) AS sentiment,
-           unnest(['negative', 'positive', 'negative', 'positive']) AS predictions,
-           unnest([tn, fp, fn, tp]) AS n_reviews
+    SELECT platform, {CONFUSION_CELLS}
     FROM (SELECT platform, {CONFUSION} FROM ({ATTACH_TRUTH}) GROUP BY platform)"""
 
 TITLE_SENTIMENT_RANKING = f"""

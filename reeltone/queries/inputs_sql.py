@@ -177,3 +177,8 @@ CONFUSION = """
     count(*) FILTER (sentiment = 'negative' AND predictions = 'positive') AS fp,
     count(*) FILTER (sentiment = 'positive' AND predictions = 'negative') AS fn,
     count(*) FILTER (sentiment = 'positive' AND predictions = 'positive') AS tp"""
+
+CONFUSION_CELLS = """
+    unnest(['negative', 'negative', 'positive', 'positive']) AS sentiment,
+    unnest(['negative', 'positive', 'negative', 'positive']) AS predictions,
+    unnest([tn, fp, fn, tp]) AS n_reviews"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +22,14 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Drop intermediate results from shared storage once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Text takes much work per byte, so even small shuffles should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training passes are short, and TCP adds a delay to each exchange with a Python worker.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -38,6 +46,15 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in futures]
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the column expressions that a function builds from its hashable arguments.
+
+    Every node of an expression costs calls into the JVM, and a stream needs the same ones per batch.
+    """
+    remembered = lru_cache(maxsize=128)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """Turn a few computed values, such as a run record, into a DataFrame without running a job."""
     struct = StructType.fromDDL(schema)

@@ -15,6 +15,7 @@ from reeltone.functions.times import MODEL_NAME_FORMAT, time_in_model_name
 from reeltone.operators.classifiers import Model
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
+from reeltone.operators.lookup import Lookup
 from reeltone.operators.rows import collect_bounded
 from reeltone.operators.vectorizers import VECTORIZERS, Vectorizer
 from reeltone.session import small_table
@@ -65,7 +66,7 @@ class ModelStore:
             found, wanted = self._as_models(named.take(1)), f"named {name!r}"
         if not found:
             raise ModelNotFound(f"{self.tables.folder} holds no model {wanted}.")
-        if found[0].terms.isEmpty():
+        if found[0].weights.n_rows == 0:
             raise ModelNotFound(f"The model {found[0].name!r} has no vocabulary.")
         return found[0]
 
@@ -126,17 +127,13 @@ class ModelStore:
         return self._read("saved_models").withColumn("created_at", created_at)
 
     def _as_models(self, rows: list[Row]) -> list[Model]:
-        terms = self._read("model_terms") if rows else None
+        if not rows:
+            return []
+        names = [row.model_name for row in rows]
+        weights = Lookup.per_group(self._read("model_terms"), "term", "model_name", names)
         return [
-            Model(
-                row.model_name,
-                row.classifier,
-                row.intercept,
-                terms.where(F.col("model_name") == row.model_name).select("term", "idf", "coef"),
-                self._cleaner(row),
-                _vectorizer(row),
-            )
-            for row in rows
+            Model(name, row.classifier, row.intercept, weights[name], self._cleaner(row), _vectorizer(row))
+            for name, row in zip(names, rows)
         ]
 
     def _cleaner(self, row: Row) -> Cleaner:

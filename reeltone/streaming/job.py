@@ -36,7 +36,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tables = BatchTables(spark, folder, self.TABLES)
         self._checkpoint = join_path(folder, "_checkpoint")
-        self._cached: list[DataFrame] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Apply the steps that need state across batches, such as dropping redelivered rows."""
@@ -70,17 +69,8 @@ class StreamJob(ABC):
         if str(number) in self.tables.applied_batches():
             # The tables have this batch, but Spark's own state advances only if its rows are read.
             batch.write.format("noop").mode("append").save()
-            return
-        try:
+        else:
             self.tables.apply(str(number), self.changes(batch))
-        finally:
-            while self._cached:
-                self._cached.pop().unpersist()
-
-    def reused(self, frame: DataFrame) -> DataFrame:
-        """Cache a frame until the end of the current micro-batch."""
-        self._cached.append(frame.persist())
-        return frame
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -14,6 +14,7 @@ from reeltone.operators.feed import distinct_events
 from reeltone.operators.rows import first_per_text, labelled
 from reeltone.operators.vectorizers import Vectorizer, count_terms, smoothed_idf, term_statistics
 from reeltone.sources.batches import Table
+from reeltone.storage import materialize
 from reeltone.streaming.job import StreamJob, summed_by
 
 
@@ -69,7 +70,7 @@ class LiveVocabulary(CountingJob):
         return distinct_events(stream.select("event_id", "received_at", "review"))
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events = self.reused(batch)
+        events = materialize(batch)
         return {
             "terms": term_statistics(self.term_counts(events), F.min("received_at").alias("first_seen")),
             "corpus_size": events.agg(F.count("*").alias("n_docs")),
@@ -95,13 +96,9 @@ class IncrementalNaiveBayes(CountingJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         examples = labelled(batch).select("review_id", "label", "review")
-        sizes = (
-            F.count_if(F.col("label") == label).alias(name)
-            for label, name in enumerate(ClassSizes._fields)
-        )
         return {
             "term_counts": class_totals(self.term_counts(examples)),
-            "class_sizes": examples.agg(*sizes),
+            "class_sizes": examples.agg(*ClassSizes.counts()),
             "quarantine": batch.where(~is_known(F.col("sentiment"))),
         }
 

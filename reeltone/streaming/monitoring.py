@@ -17,6 +17,7 @@ from reeltone.operators.feed import distinct_events, paired_confusion
 from reeltone.operators.metrics import CELLS, with_ratios
 from reeltone.operators.profiling import top_words, word_counts
 from reeltone.sources.batches import Table
+from reeltone.storage import materialize
 from reeltone.streaming.job import summed_by
 from reeltone.streaming.scoring import ScoringJob
 
@@ -54,9 +55,9 @@ class DailyTopWords(ScoringJob):
         return distinct_events(stream.select("event_id", received_on, "review"))
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        cleaned = self.reused(self.scorer.cleaner.clean(batch))
+        cleaned = materialize(self.scorer.cleaner.clean(batch))
         classes = self.scorer.score_cleaned(cleaned).select("event_id", "predictions")
-        added = self.reused(word_counts(cleaned.join(classes, "event_id"), DAY_AND_CLASS))
+        added = materialize(word_counts(cleaned.join(classes, "event_id"), DAY_AND_CLASS))
 
         first_day, last_day = cleaned.agg(F.min("received_on"), F.max("received_on")).first()
         earlier = self.tables.read("word_counts").where(F.col("received_on").between(first_day, last_day))
@@ -95,7 +96,7 @@ class SentimentWindows(ScoringJob):
         return distinct_events(stream.drop("platform")).withColumn("reason", reason)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events, is_accepted = self.reused(batch), F.col("reason").isNull()
+        events, is_accepted = materialize(batch), F.col("reason").isNull()
         accepted = events.where(is_accepted).select("event_id", "title_id", "posted_at", "review")
         windows = (
             self.scorer.score(accepted)
@@ -139,9 +140,9 @@ class LiveMetrics(ScoringJob):
         return stream.dropDuplicates(["event_id", "review_id", "sentiment", "labelled_at"])
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        arrivals, is_event = self.reused(batch), F.col("event_id").isNotNull()
+        arrivals, is_event = materialize(batch), F.col("event_id").isNotNull()
         scored = self.scorer.score(arrivals.where(is_event))
-        events = self.reused(scored.select("review_id", "received_at", "predictions"))
+        events = materialize(scored.select("review_id", "received_at", "predictions"))
         verdicts = arrivals.where(~is_event).select("review_id", "sentiment", "labelled_at")
         earlier_events, earlier_verdicts = self._possible_partners(arrivals)
 

@@ -16,6 +16,7 @@ from reeltone.operators.fetched_files import (
 )
 from reeltone.operators.scoring import Scorer
 from reeltone.sources.batches import Table
+from reeltone.storage import materialize
 from reeltone.streaming.job import StreamJob
 
 
@@ -60,9 +61,9 @@ class FilePredictions(ScoringJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         key = ["file_id", "record_no"]
-        verdicts = self.reused(judge_files(batch))
+        verdicts = materialize(judge_files(batch))
         # Dealing the records out keeps one very large file from being scored by a single task.
-        records = self.reused(read_records(batch, verdicts).select(*key, "review").repartition(*key))
+        records = materialize(read_records(batch, verdicts).select(*key, "review").repartition(*key))
         return {
             "predictions": records.join(self.scorer.score(records), key),
             "quarantine": rejected_files(batch, verdicts),
