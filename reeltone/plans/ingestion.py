@@ -11,7 +11,6 @@ from reeltone.operators.fetched_files import (
     QUARANTINE_SCHEMA,
     RECORD_SCHEMA,
     VERDICT_SCHEMA,
-    is_usable,
     judge_fetches,
     read_records,
     rejected_files,

@@ -42,6 +42,9 @@ SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
 MIN_REPLAY_FILE_BYTES = 2**18
 MAX_REPLAY_FILE_BYTES = 2**27
 
+# A large table is replayed in more batches than asked for, so that a stop loses little work.
+MAX_REPLAY_FILES_PER_CORE = 4
+
 
 class Tables:
     """Reads the tables of one folder by name."""
@@ -86,13 +89,16 @@ class Tables:
                 n_parts = n_batches * self._files_per_batch(self.size_in_bytes(name) / n_batches)
                 write_table(self.read(name).repartition(n_parts), source)
             n_files = sum(file.startswith("part-") for file in storage.list_names(self.spark, source))
+        cores = self.spark.sparkContext.defaultParallelism
+        per_batch = min(math.ceil(n_files / n_batches), cores * MAX_REPLAY_FILES_PER_CORE)
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(source)
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(source)
 
     def partitions_for(self, name: str) -> int:
-        """Return how many partitions suit a stream over a table: one per core, or more if it is large."""
+        """Return how many partitions suit a stream over a table: one per core, or a few if it is large."""
+        cores = self.spark.sparkContext.defaultParallelism
         by_size = math.ceil(self.size_in_bytes(name) / MAX_REPLAY_FILE_BYTES)
-        return max(self.spark.sparkContext.defaultParallelism, by_size)
+        return min(max(cores, by_size), cores * MAX_REPLAY_FILES_PER_CORE)
 
     def _files_per_batch(self, batch_bytes: float) -> int:
         cores = self.spark.sparkContext.defaultParallelism
