@@ -1,27 +1,43 @@
-"""The command line: ``python -m reeltone <command>``, or the same file under ``spark-submit``."""
+"""The command line: ``python -m reeltone <command>``, or ``__main__.py`` under ``spark-submit``."""
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
 from reeltone.operators.metrics import report_text
-from reeltone.plans import comparison, exploration, inference, training
+from reeltone.plans import experiments, exploration, inference, training
+from reeltone.plans.comparison import COMPARED_CLEANERS
+from reeltone.queries.catalog import all_queries
 from reeltone.session import build_session
 from reeltone.settings import Settings
-from reeltone.sources.models import ModelNotFound
+from reeltone.sources.models import ModelNotFound, ModelStore
+from reeltone.sources.outputs import write_table
 from reeltone.sources.reviews import read_reviews
 from reeltone.sources.tables import Tables
 from reeltone.storage import join_path
-
-Command = Callable[[SparkSession, Settings, argparse.Namespace], None]
+from reeltone.streaming import learning, monitoring, scoring
+
+STREAM_JOBS = {
+    "predictions": scoring.EventPredictions,
+    "file_predictions": scoring.FilePredictions,
+    "top_words": monitoring.DailyTopWords,
+    "sentiment_windows": monitoring.SentimentWindows,
+    "live_metrics": monitoring.LiveMetrics,
+    "distinct_reviews": learning.DistinctReviews,
+    "vocabulary": learning.LiveVocabulary,
+    "naive_bayes": learning.IncrementalNaiveBayes,
+}
 
 SOURCE_HELP = "a CSV file or folder, a Parquet path, or table:<name>"
+TABLES_HELP = "the folder that holds each table as <name>.parquet"
 MAX_SHOWN_ROWS = 100
 
 
@@ -31,77 +47,145 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reeltone").setLevel(logging.INFO)
     try:
-        settings = Settings.from_file(options.settings)
-        spark = SparkSession.getActiveSession() or build_session(f"reeltone {options.name}")
-        options.command(spark, settings, options)
+        options.command(options)
     except (ValueError, ModelNotFound, FileNotFoundError, FileExistsError) as problem:
-        print(f"reeltone {options.name}: {problem}", file=sys.stderr)
+        print(f"reeltone {options.command.__name__}: {problem}", file=sys.stderr)
         return 1
     return 0
 
 
-def train(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+def train(options: Namespace) -> None:
     """Train the configured model and save it in the workspace."""
-    reviews = _reviews(spark, options.input or settings.training_data, "training_data", labelled=True)
-    run = training.train(reviews, _language(spark, settings), settings.workspace, settings.training)
+    settings = Settings.from_file(options.settings)
+    reviews = _reviews(options.input or settings.training_data, "training_data", labelled=True)
+    run = training.train(reviews, _language(settings), settings.workspace, settings.training)
     run.report.show(vertical=True, truncate=False)
 
 
-def infer(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+def infer(options: Namespace) -> None:
     """Label reviews with a saved model, and evaluate it if they have a sentiment column."""
-    store = training.workspace_models(spark, settings.workspace, _language(spark, settings))
-    model = store.load(options.model or settings.model_name)
-    reviews = _reviews(spark, options.input or settings.inference_data, "inference_data")
+    settings = Settings.from_file(options.settings)
+    model = _model_store(settings).load(options.model or settings.model_name)
+    reviews = _reviews(options.input or settings.inference_data, "inference_data")
     run = inference.infer(reviews, model, settings.workspace, options.output)
     if run.metrics is not None:
         print("\n".join(row.line for row in report_text(run.metrics).collect()))
 
 
-def explore(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> None:
+def models(options: Namespace) -> None:
+    """List the saved models, newest first."""
+    catalog = _model_store(Settings.from_file(options.settings)).catalog()
+    catalog.orderBy("created_at", ascending=False).show(MAX_SHOWN_ROWS, truncate=False)
+
+
+def explore(options: Namespace) -> None:
     """Profile the training and inference data."""
+    settings = Settings.from_file(options.settings)
     folder = join_path(settings.workspace, "exploration")
-    report = exploration.explore(*_labelled_sets(spark, settings), _language(spark, settings), folder)
+    report = exploration.explore(*_labelled_sets(settings), _language(settings), folder)
     report.orderBy("dataset", "section", "item").show(MAX_SHOWN_ROWS, truncate=False)
 
 
-def compare(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> None:
+def compare(options: Namespace) -> None:
     """Rank every combination of cleaner, vectorizer and classifier on the inference data."""
-    language = _language(spark, settings)
-    methods = [name for name in comparison.COMPARED_CLEANERS if name != "lemma" or settings.language_tables]
-    ranked = comparison.compare_models(*_labelled_sets(spark, settings), language, settings.workspace, methods)
+    settings = Settings.from_file(options.settings)
+    methods = [name for name in COMPARED_CLEANERS if name != "lemma" or settings.language_tables]
+    ranked = experiments.compare_models(
+        *_labelled_sets(settings), _language(settings), settings.workspace, methods
+    )
     ranked.orderBy("place").show(MAX_SHOWN_ROWS, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reeltone", description="Sentiment analysis of reviews on Spark.")
-    commands = parser.add_subparsers(dest="name", required=True)
-
-    def add(command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(command.__name__, help=command.__doc__)
-        subparser.add_argument("--settings", default="settings.json", help="the JSON settings file")
+def watch(options: Namespace) -> None:
+    """Run a stream job on the files that land in a folder of tables, resuming where it last stopped."""
+    settings, job_type = Settings.from_file(options.settings), STREAM_JOBS[options.job]
+    spark, folder = _session(), join_path(settings.workspace, "streams", options.job)
+    if issubclass(job_type, scoring.ScoringJob):
+        job = job_type(spark, folder, _model_store(settings).load(settings.model_name))
+    elif issubclass(job_type, learning.CountingJob):
+        job = job_type(spark, folder, Cleaner.named(settings.training.cleaner, _language(settings)))
+    else:
+        job = job_type(spark, folder)
+    streams = [Tables(spark, options.tables).watch(name) for name in job.SOURCES]
+    if options.every:
+        job.start(*streams, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
+
+
+def queries(_: Namespace) -> None:
+    """List the ready-made queries with what each does."""
+    for name, function in all_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def query(options: Namespace) -> None:
+    """Run a ready-made query over a folder of tables, and show or write its result."""
+    function = all_queries()[options.name]
+    keeps_outputs = "output_dir" in inspect.signature(function).parameters
+    if options.workspace and not keeps_outputs:
+        raise ValueError(f"{options.name} stores nothing, so it takes no workspace.")
+    result = function(_session(), options.tables, *([options.workspace] if keeps_outputs else []))
+    if options.output:
+        write_table(result, options.output)
+    else:
+        result.show(MAX_SHOWN_ROWS)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reeltone", description="Sentiment analysis of reviews on Spark.")
+    commands = parser.add_subparsers(metavar="command", required=True)
+
+    def add(command: Callable[[Namespace], None], with_settings: bool = True) -> ArgumentParser:
+        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        if with_settings:
+            subparser.add_argument("--settings", default="settings.json", help="the JSON settings file")
         return subparser
 
     add(train).add_argument("--input", help=f"instead of training_data: {SOURCE_HELP}")
+
     inferring = add(infer)
     inferring.add_argument("--input", help=f"instead of inference_data: {SOURCE_HELP}")
     inferring.add_argument("--output", help="the folder of predictions; default predictions_<model name>")
     inferring.add_argument("--model", help="the name of a saved model; default the latest")
+
+    add(models)
     add(explore)
     add(compare)
+
+    watching = add(watch)
+    watching.add_argument("job", choices=STREAM_JOBS)
+    watching.add_argument("--tables", required=True, help=TABLES_HELP)
+    watching.add_argument("--every", help="keep running, with a batch as often as this, e.g. '1 minute'")
+
+    add(queries, with_settings=False)
+    querying = add(query, with_settings=False)
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
+    querying.add_argument("--tables", required=True, help=TABLES_HELP)
+    querying.add_argument("--workspace", help="where a query that stores things keeps them")
+    querying.add_argument("--output", help="write the whole result here as Parquet")
     return parser
 
 
-def _reviews(spark: SparkSession, source: str | None, setting: str, labelled: bool = False) -> DataFrame:
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session("reeltone")
+
+
+def _reviews(source: str | None, setting: str, labelled: bool = False) -> DataFrame:
     if source is None:
         raise ValueError(f"The settings name no {setting}.")
-    return read_reviews(spark, source, labelled)
+    return read_reviews(_session(), source, labelled)
 
 
-def _labelled_sets(spark: SparkSession, settings: Settings) -> list[DataFrame]:
+def _labelled_sets(settings: Settings) -> list[DataFrame]:
     names = ("training_data", "inference_data")
-    return [_reviews(spark, getattr(settings, name), name, labelled=True) for name in names]
+    return [_reviews(getattr(settings, name), name, labelled=True) for name in names]
+
+
+def _language(settings: Settings) -> Language:
+    return Tables(_session(), settings.language_tables).language if settings.language_tables else Language()
 
 
-def _language(spark: SparkSession, settings: Settings) -> Language:
-    return Tables(spark, settings.language_tables).language if settings.language_tables else Language()
+def _model_store(settings: Settings) -> ModelStore:
+    return training.workspace_models(_session(), settings.workspace, _language(settings))

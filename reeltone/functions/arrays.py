@@ -21,3 +21,13 @@ def without(items: Column, unwanted: Collection[str]) -> Column:
     if not unwanted:
         return items
     return F.filter(items, lambda item: ~item.isin(sorted(set(unwanted))))
+
+
+def collected_in_order(position: Column, **values: Column) -> Column:
+    """Aggregate rows into an array of structs of the named ``values``, ordered by ``position``.
+
+    A row is left out if its position is null, and its values must be null just then. Zipping plain
+    lists afterwards is about twice as fast as collecting structs.
+    """
+    lists = (F.collect_list(value).alias(name) for name, value in {"position": position, **values}.items())
+    return F.sort_array(F.arrays_zip(*lists))

@@ -7,12 +7,12 @@ pattern here does one thing and rejects ordinary ASCII characters first.
 from __future__ import annotations
 
 import re
-import string
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltone.functions.arrays import evaluated_once
+from reeltone.functions.arrays import evaluated_once, without
 
 # Character class of Unicode white space plus the four ASCII separators U+001C to U+001F.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
@@ -23,6 +23,9 @@ QUOTE_MARKS = "«»“”‘’„"
 # Fused words that Penn Treebank tokenization splits after their third letter.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
+# The 32 ASCII punctuation marks.
+PUNCTUATION = r"\p{Punct}"
+
 TAG = r"<[^>]+>"
 LINE_BREAK_TAG = rf"<br[{WHITE_SPACE}]*+/?>"
 
@@ -34,7 +37,8 @@ WORD = r"[a-z[\p{L}\p{N}_]]{2,}"
 def strip_tags(text: Column) -> Column:
     """Replace each ``<...>`` tag with a space. Entities and script bodies stay."""
     tagged, rest = _split_after_last_tag(text)
-    return F.concat(F.regexp_replace(tagged, TAG, " "), rest)
+    stripped = F.concat(F.regexp_replace(tagged, TAG, " "), rest)
+    return F.when(text.contains(">"), stripped).otherwise(text)
 
 
 def count_tags(text: Column) -> Column:
@@ -56,17 +60,17 @@ def strip_line_breaks(text: Column) -> Column:
 
 def normalize(text: Column, keep: str = "") -> Column:
     """Lower-case and delete ASCII punctuation other than ``keep``: well-made becomes wellmade."""
-    deleted = "".join(mark for mark in string.punctuation if mark not in keep)
-    return F.regexp_replace(F.lower(text), f"[{re.escape(deleted)}]+", "")
+    deleted = f"{PUNCTUATION}(?<![{re.escape(keep)}])" if keep else PUNCTUATION
+    return F.regexp_replace(F.lower(text), deleted, "")
 
 
-def split_on_white_space(text: Column) -> Column:
-    """Return the pieces of text between white space, none of them empty."""
-    return split_on_spaces(F.regexp_replace(text, rf"[^ -~](?<=[{WHITE_SPACE}])", " "))
+def with_plain_spaces(text: Column) -> Column:
+    """Turn every kind of white space into the plain space."""
+    return F.regexp_replace(text, rf"[^ -~](?<=[{WHITE_SPACE}])", " ")
 
 
-def treebank_tokens(normalized: Column, marks: str = "") -> Column:
-    """Tokenize normalized text by the Penn Treebank rules that still apply to it.
+def with_treebank_spaces(normalized: Column, marks: str = "") -> Column:
+    """Put plain spaces between the tokens of normalized text, by the Penn Treebank rules.
 
     Typographic quotes and each of ``marks`` become tokens of their own, and fused words are split.
     """
@@ -75,8 +79,12 @@ def treebank_tokens(normalized: Column, marks: str = "") -> Column:
         spaced = F.replace(spaced, F.lit(mark), F.lit(f" {mark} "))
     initials = "".join(sorted({word[0] for word in FUSED_WORDS}))
     first_half = f" (?=[{initials}])(?=(?:{'|'.join(FUSED_WORDS)}) )(...)"
-    padded = F.concat(F.lit(" "), spaced, F.lit(" "))
-    return split_on_spaces(F.regexp_replace(padded, first_half, " $1 "))
+    return F.regexp_replace(F.concat(F.lit(" "), spaced, F.lit(" ")), first_half, " $1 ")
+
+
+def without_stop_words(spaced: Column, stop_words: Collection[str]) -> Column:
+    """Drop the stop words from space-separated tokens, leaving single spaces between the rest."""
+    return F.concat_ws(" ", without(F.split(spaced, " "), {"", *stop_words}))
 
 
 def split_on_spaces(text: Column) -> Column:
@@ -102,7 +110,7 @@ def words_and_pairs(sequence: Column) -> Column:
 def _pairs(sequence: Column) -> Column:
     return F.transform(
         F.slice(sequence, 2, F.array_size(sequence)),
-        lambda second, position: F.concat_ws(" ", sequence[position], second),
+        lambda second, position: F.concat(sequence[position], F.lit(" "), second),
     )
 
 

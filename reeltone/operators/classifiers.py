@@ -1,93 +1,49 @@
-"""Fitting logistic regression, multinomial naive Bayes and the linear support-vector classifier.
-
-All three come down to an intercept and one coefficient per term, so they share one model type.
-"""
+"""Fitting logistic regression, multinomial naive Bayes and the linear support-vector classifier."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.losses import LOGISTIC, SQUARED_HINGE, Loss
+from reeltone.operators import naive_bayes
 from reeltone.operators.cleaning import Cleaner
-from reeltone.operators.lbfgs import minimize
-from reeltone.operators.lookup import Lookup
-from reeltone.operators.objectives import Objective, objectives_over
-from reeltone.operators.vectorizers import Features, Vectorizer, count_terms
+from reeltone.operators.model import (
+    LINEAR_SVC,
+    LOGISTIC_REGRESSION,
+    NAIVE_BAYES,
+    ClassSizes,
+    Model,
+    check_classifier,
+)
+from reeltone.operators.vectorizers import Features
 from reeltone.session import concurrently
-from reeltone.storage import materialize
-
-LOGISTIC_REGRESSION = "Logistic Regression"
-NAIVE_BAYES = "Multinomial Naive Bayes"
-LINEAR_SVC = "Linear SVC"
-CLASSIFIERS = (LOGISTIC_REGRESSION, NAIVE_BAYES, LINEAR_SVC)
+from reeltone.solver import objectives_over
+from reeltone.solver.lbfgs import Objective, minimize
+from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE, Loss
+from reeltone.storage import materialize, materialize_with_totals
 
 LOSSES = {LOGISTIC_REGRESSION: LOGISTIC, LINEAR_SVC: SQUARED_HINGE}
 
-# An iterative fit stops within this share of its minimum, or after this many passes over the rows.
-TOLERANCES = {LOGISTIC_REGRESSION: 1e-6, LINEAR_SVC: 1e-3}
-MAX_PASSES = 1_000
-
 
 @dataclass(frozen=True)
-class Model:
-    """A linear classifier with everything needed to apply it to raw text.
+class FitOptions:
+    """How classifiers are fitted.
 
-    ``weights`` has one row per ``term``, with its ``idf`` and ``coef``. A text's margin is the
-    intercept plus the sum of its term weights times their coefficients.
+    ``loss_weight``, often called C, weighs the summed loss against the penalty on the coefficients.
+    ``smoothing``, often called alpha, is for naive Bayes. An iterative fit stops once its objective
+    is within its tolerance of the minimum, as a share, or after ``max_passes`` over the rows.
     """
 
-    name: str
-    classifier: str
-    intercept: float
-    weights: Lookup
-    cleaner: Cleaner
-    vectorizer: Vectorizer
-
-    @property
-    def terms(self) -> DataFrame:
-        """The rows of ``weights``."""
-        return self.weights.table
-
-    @property
-    def gives_probabilities(self) -> bool:
-        """Whether the margin is the log-odds of the positive class."""
-        return self.classifier in (LOGISTIC_REGRESSION, NAIVE_BAYES)
-
-
-class ClassSizes(NamedTuple):
-    """The number of rows in each class."""
-
-    negative: int
-    positive: int
-
-    @classmethod
-    def counts(cls) -> list[Column]:
-        """Return the aggregates that count rows by their 0/1 ``label``."""
-        return [F.expr(f"count_if(label = {label}) AS {name}") for label, name in enumerate(cls._fields)]
-
-    def require_both(self) -> ClassSizes:
-        """Return the sizes, or fail if a class is empty."""
-        if not (self.negative and self.positive):
-            raise ValueError(
-                f"Training needs rows of both classes, but has {self.negative} negative "
-                f"and {self.positive} positive."
-            )
-        return self
-
-
-def check_classifier(name: str) -> str:
-    """Return a classifier's name, or fail with the list of valid names."""
-    if name not in CLASSIFIERS:
-        raise ValueError(f"Unknown classifier {name!r}; choose one of {sorted(CLASSIFIERS)}.")
-    return name
+    loss_weight: float = 1.0
+    smoothing: float = 1.0
+    max_passes: int = 1_000
+    logistic_tolerance: float = 1e-6
+    svc_tolerance: float = 1e-3
 
 
 def fit_models(
@@ -95,86 +51,35 @@ def fit_models(
     cleaner: Cleaner,
     features: Features,
     classifiers: Sequence[str],
+    options: FitOptions = FitOptions(),
     id_column: str = "review_id",
-    tolerances: Mapping[str, float] = TOLERANCES,
-    max_passes: int = MAX_PASSES,
 ) -> list[Model]:
     """Fit each named classifier on the same analyzed documents, which have a 0/1 ``label``.
 
     The documents are encoded once; those without terms count as zero vectors. Each model is named
     after its classifier until it is saved.
     """
-    iterates = any([check_classifier(name) in LOSSES for name in classifiers])
-    vectors = materialize(features.vectors(analyzed.select(id_column, "label", "terms"), id_column))
-    *counts, n_cells = vectors.agg(*ClassSizes.counts(), F.sum(F.size("indices"))).first()
+    for name in classifiers:
+        check_classifier(name)
+    vectors, (*counts, n_cells) = materialize_with_totals(
+        features.vectors(analyzed.select(id_column, "label", "terms"), id_column),
+        *ClassSizes.counts(),
+        F.sum(F.size("indices")),
+    )
     sizes = ClassSizes(*counts).require_both()
 
     def fit(name: str, objective_for: Callable[[Loss], Objective]) -> Model:
         if name == NAIVE_BAYES:
-            coefs, intercept = _naive_bayes_coefficients(vectors, features, sizes)
+            coefs, intercept = naive_bayes.coefficients(vectors, features, sizes, options.smoothing)
         else:
-            objective = objective_for(LOSSES[name])
-            coefs, intercept = objective.coefficients(minimize(objective, tolerances[name], max_passes))
+            objective = objective_for(replace(LOSSES[name], weight=options.loss_weight))
+            tolerance = options.svc_tolerance if name == LINEAR_SVC else options.logistic_tolerance
+            coefs, intercept = objective.coefficients(minimize(objective, tolerance, options.max_passes))
         terms = features.vocabulary.table.join(coefs, "term_index").select("term", "idf", "coef")
         # The model has the vocabulary's rows and no more columns, so the measured size holds for it.
         weights = replace(features.vocabulary, table=materialize(terms))
         return Model(name, name, intercept, weights, cleaner, features.vectorizer)
 
-    objectives = objectives_over(vectors, features.n_features, n_cells, id_column, max_passes)
-    with objectives if iterates else nullcontext() as objective_for:
+    objectives = objectives_over(vectors, features.n_features, n_cells, id_column, options.max_passes)
+    with objectives if LOSSES.keys() & classifiers else nullcontext() as objective_for:
         return concurrently(vectors.sparkSession, [partial(fit, name, objective_for) for name in classifiers])
-
-
-def _naive_bayes_coefficients(
-    vectors: DataFrame, features: Features, sizes: ClassSizes
-) -> tuple[DataFrame, float]:
-    """Fit on feature weights. Vocabulary terms that no row holds still get their smoothed share."""
-    zipped = F.arrays_zip(F.col("indices").alias("term_index"), F.col("weights").alias("weight"))
-    totals = class_totals(vectors.select("label", F.inline(zipped)), "term_index", "weight")
-    all_terms = features.vocabulary.table.select("term_index").join(totals, "term_index", "left")
-    table = naive_bayes_table(all_terms.fillna(0), sizes)
-    return table.select("term_index", _log_ratio().alias("coef")), _log_prior_odds(sizes)
-
-
-def class_totals(cells: DataFrame, key: str = "term", value: str = "occurrences") -> DataFrame:
-    """Sum ``value`` per ``key`` and 0/1 ``label``, into ``n_negative`` and ``n_positive``."""
-    negative, positive = (
-        F.sum(F.when(F.col("label") == label, F.col(value)).otherwise(0)) for label in (0, 1)
-    )
-    totals = cells.groupBy(key).agg(negative.alias("n_negative"), positive.alias("n_positive"))
-    return totals.where(F.col("n_negative") + F.col("n_positive") > 0)
-
-
-def naive_bayes_table(totals: DataFrame, sizes: ClassSizes) -> DataFrame:
-    """Add ``log_p_negative``, ``log_p_positive`` and ``intercept`` to :func:`class_totals`.
-
-    Term probabilities get add-one smoothing, and the class prior gets none.
-    """
-    intercept = _log_prior_odds(sizes)
-    totals = materialize(totals)
-    smoothed = {name: F.col(f"n_{name}") + 1 for name in ("negative", "positive")}
-    sums = totals.agg(*(F.sum(value).alias(name) for name, value in smoothed.items())).first()
-    log_p = {f"log_p_{name}": F.log(value / F.lit(sums[name])) for name, value in smoothed.items()}
-    return totals.withColumns({**log_p, "intercept": F.lit(intercept)})
-
-
-def naive_bayes_on_counts(totals: DataFrame, sizes: ClassSizes, cleaner: Cleaner) -> Model:
-    """Return the naive Bayes model over raw, uncapped term counts that :func:`class_totals` imply."""
-    terms = naive_bayes_table(totals, sizes).select(
-        "term", F.lit(1.0).alias("idf"), _log_ratio().alias("coef")
-    )
-    return Model(NAIVE_BAYES, NAIVE_BAYES, _log_prior_odds(sizes), Lookup.of(terms, "term"), cleaner, Vectorizer())
-
-
-def count_by_class(cleaned: DataFrame) -> tuple[DataFrame, ClassSizes]:
-    """Return all that naive Bayes needs of cleaned, labelled text. No vocabulary has to be fitted."""
-    analyzed = materialize(Vectorizer().analyze(cleaned.select("label", "processed")))
-    return class_totals(count_terms(analyzed)), ClassSizes(*analyzed.agg(*ClassSizes.counts()).first())
-
-
-def _log_ratio() -> Column:
-    return F.col("log_p_positive") - F.col("log_p_negative")
-
-
-def _log_prior_odds(sizes: ClassSizes) -> float:
-    return math.log(sizes.require_both().positive / sizes.negative)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
-from reeltone.functions.arrays import without
 from reeltone.functions.stemming import porter_stems
 from reeltone.operators.language import Language
 from reeltone.operators.lemmas import lemmatize, noun_lemmas, tagged_lemmas
@@ -36,12 +35,16 @@ class Recipe:
 
     def tokens(self, raw: Column) -> Column:
         """Return the tokens of a raw text, stop words included. A null text has none."""
+        return text.split_on_spaces(self.spaced(raw))
+
+    def spaced(self, raw: Column) -> Column:
+        """Return the :meth:`tokens` as one string, with one or more plain spaces between them."""
         raw = F.coalesce(raw, F.lit(""))
         plain = self.strip_markup(raw) if self.strip_markup else raw
         normalized = text.normalize(plain, keep=self.kept_marks)
         if self.treebank:
-            return text.treebank_tokens(normalized, self.kept_marks)
-        return text.split_on_white_space(normalized)
+            return text.with_treebank_spaces(normalized, self.kept_marks)
+        return text.with_plain_spaces(normalized)
 
 
 RECIPES = {
@@ -116,5 +119,5 @@ class Cleaner:
 
 @built_once
 def _processed_text(recipe: Recipe, stop_words: frozenset[str], text_column: str) -> Column:
-    processed = F.concat_ws(" ", without(recipe.tokens(F.col(text_column)), stop_words))
+    processed = text.without_stop_words(recipe.spaced(F.col(text_column)), stop_words)
     return porter_stems(processed) if recipe.stem else processed

@@ -14,17 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.arrays import collected_in_order
+from reeltone.functions.text import split_on_spaces
 from reeltone.operators.cleaning import Cleaner
-from reeltone.operators.lemmas import (
-    ADJECTIVE,
-    NOUN,
-    VERB,
-    WORD_CLASSES,
-    joined_in_order,
-    known_forms,
-)
+from reeltone.operators.lemmas import ADJECTIVE, NOUN, VERB, WORD_CLASSES, known_forms
 from reeltone.operators.lookup import Lookup
-from reeltone.storage import materialize
+from reeltone.storage import materialize, materialize_with_totals
 
 SIDES = ("before", "after")
 
@@ -53,40 +48,50 @@ def lemmatize_in_context(
     ``n_changed`` counts the tokens that differ from their lemma, and ``n_ambiguous`` those whose
     class the context had to decide. ``cleaner`` gives the tokenizer, stop words and lexicon.
     """
-    tokenized = materialize(
-        frame.select(id_column, cleaner.recipe.tokens(F.col(text_column)).alias("tokens"))
-    )
+    tokenized = materialize(frame.select(id_column, cleaner.recipe.spaced(F.col(text_column)).alias("text")))
     uses = _readings(cleaner).attach_to(_in_context(tokenized, cleaner, id_column), [id_column])
     n_readings = sum(F.col(word_class).isNotNull().cast("int") for word_class in WORD_CLASSES)
     priors, evidence = _learn_from(uses.where(n_readings == 1))
     for side in SIDES:
-        uses = evidence[side].attach_to(uses, [id_column])
+        where_needed = F.when(n_readings > 1, F.col(side))
+        uses = evidence[side].attach_to(uses.withColumn(side, where_needed), [id_column])
 
     token, lemma = F.col("token"), F.coalesce("best.lemma", "token")
-    word_class = F.when(token.isNotNull(), F.coalesce("best.word_class", F.lit(UNKNOWN_CLASS)))
-    return (
+    ordered = collected_in_order(
+        F.when(token.isNotNull(), F.col("position")),
+        lemma=lemma,
+        word_class=F.when(token.isNotNull(), F.coalesce("best.word_class", F.lit(UNKNOWN_CLASS))),
+    )
+    texts = (
         uses.withColumn("best", _best_reading(priors))
         .groupBy(id_column)
         .agg(
-            joined_in_order(lemma, F.col("position")).alias("processed"),
-            joined_in_order(word_class, F.col("position")).alias("word_classes"),
+            ordered.alias("ordered"),
             F.count_if(lemma != token).alias("n_changed"),
             F.count_if(n_readings > 1).alias("n_ambiguous"),
         )
     )
+    return texts.select(
+        id_column,
+        F.array_join("ordered.lemma", " ").alias("processed"),
+        F.array_join("ordered.word_class", " ").alias("word_classes"),
+        "n_changed",
+        "n_ambiguous",
+    )
 
 
 def _readings(cleaner: Cleaner) -> Lookup:
     """Return each known spelling with a column per word class: its lemma there, or null."""
     by_class = known_forms(cleaner.language).groupBy("token").pivot("word_class", list(WORD_CLASSES))
-    return Lookup.of(materialize(by_class.agg(F.min("lemma"))), "token")
+    return Lookup.of(by_class.agg(F.min("lemma")), "token")
 
 
 def _in_context(tokenized: DataFrame, cleaner: Cleaner, id_column: str) -> DataFrame:
     """Return the tokens other than stop words with their neighbours, and at least a row per text."""
     position, word = F.col("position"), F.col("word")
     return (
-        tokenized.select("*", F.posexplode_outer("tokens").alias("position", "word"))
+        tokenized.select(id_column, split_on_spaces(F.col("text")).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("position", "word"))
         .select(
             id_column,
             position,
@@ -100,13 +105,11 @@ def _in_context(tokenized: DataFrame, cleaner: Cleaner, id_column: str) -> DataF
 
 def _learn_from(examples: DataFrame) -> tuple[dict[str, float], dict[str, Lookup]]:
     """Return the share of each class, and per side how much a neighbour shifts its log-odds."""
-    neighbours = F.explode(F.create_map(*(part for side in SIDES for part in (F.lit(side), side))))
-    counts = materialize(
-        examples.select(*WORD_CLASSES, neighbours.alias("side", "neighbour"))
-        .groupBy("side", "neighbour")
-        .agg(*(F.count(word_class).alias(word_class) for word_class in WORD_CLASSES))
+    neighbours = examples.unpivot(list(WORD_CLASSES), list(SIDES), "side", "neighbour")
+    counts, sizes = materialize_with_totals(
+        neighbours.groupBy("side", "neighbour").agg(*(F.count(name).alias(name) for name in WORD_CLASSES)),
+        *(F.zeroifnull(F.sum(name)) + 1 for name in WORD_CLASSES),
     )
-    sizes = counts.agg(*(F.zeroifnull(F.sum(word_class)) + 1 for word_class in WORD_CLASSES)).first()
     priors = {word_class: size / sum(sizes) for word_class, size in zip(WORD_CLASSES, sizes)}
     n_seen = sum(map(F.col, WORD_CLASSES))
 

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from reeltone.functions import csv_text
 
-LABELLED = "labelled"
-UNLABELLED = "unlabelled"
 MISSING = "missing"
 SKIPPED = "skipped"
+EMPTY = "empty"
+MALFORMED = "malformed"
+NO_REVIEW_COLUMN = "no_review_column"
+UNLABELLED = "unlabelled"
+LABELLED = "labelled"
+
+READ_COLUMNS = ("review", "sentiment")
 
 VERDICT_SCHEMA = "file_id long, file_name string, status string, n_records long"
 QUARANTINE_SCHEMA = "file_id long, file_name string, status string, content string"
@@ -18,89 +23,77 @@ RECORD_SCHEMA = "file_id long, record_no long, file_name string, review string,
 
 
 def is_usable() -> Column:
-    """Tell whether a verdict's ``status`` lets the file be read."""
+    """Tell whether a file's ``status`` lets it be read."""
     return F.col("status").isin(LABELLED, UNLABELLED)
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """Give each file, on its own, a ``status`` and, if it is usable, its ``n_records``.
+def judge_files(files: DataFrame, is_repeat: Column | None = None) -> DataFrame:
+    """Parse each file once, and give it a ``status``. No content can make this fail.
 
-    The status is the first that applies of ``missing`` (no content), ``empty`` (no header),
-    ``malformed`` (broken quoting, or a record longer than the header), ``no_review_column``,
-    ``unlabelled`` and ``labelled``. No content can make the check fail.
+    The status is the first that applies of ``missing`` (no content), ``skipped`` (``is_repeat``),
+    ``empty`` (no header), ``malformed`` (broken quoting, or a record longer than the header),
+    ``no_review_column``, ``unlabelled`` and ``labelled``. A usable file gets ``n_records`` and its
+    ``records``, and any other keeps its ``content``.
     """
-    content, records, header = F.col("content"), F.col("records"), F.col("header")
-    is_overlong = F.exists(records, lambda record: F.size(csv_text.raw_fields(record)) > F.size(header))
+    lines, header = F.col("lines"), F.col("header")
     status = (
-        F.when(content.isNull(), MISSING)
-        .when(~csv_text.is_well_quoted(content), "malformed")
-        .when(F.size(records) == 0, "empty")
-        .when(is_overlong, "malformed")
-        .when(_position_of("review") < 0, "no_review_column")
+        F.when(F.col("content").isNull(), MISSING)
+        .when(F.lit(False) if is_repeat is None else is_repeat, SKIPPED)
+        .when(~csv_text.is_well_quoted(F.col("text")), MALFORMED)
+        .when(F.size(lines) == 0, EMPTY)
+        .when(F.exists(lines, lambda fields: F.size(fields) > F.size(header)), MALFORMED)
+        .when(_position_of("review") < 0, NO_REVIEW_COLUMN)
         .when(_position_of("sentiment") < 0, UNLABELLED)
         .otherwise(LABELLED)
     )
-    n_records = F.when(is_usable(), F.size(records) - 1).cast("long")
-    judged = _with_records(files).withColumn("status", status)
-    return judged.select("file_id", "file_name", "status", n_records.alias("n_records"))
+    return (
+        files.withColumn("text", csv_text.without_byte_order_mark(F.col("content")))
+        .withColumn("lines", F.transform(csv_text.records(F.col("text")), csv_text.raw_fields))
+        .withColumn("header", F.transform(F.get(lines, 0), csv_text.field_value))
+        .withColumn("status", status)
+        .select(
+            "file_id",
+            "file_name",
+            "status",
+            F.when(is_usable(), F.size(lines) - 1).cast("long").alias("n_records"),
+            F.when(is_usable(), F.transform(F.slice(lines, 2, F.size(lines)), _record)).alias("records"),
+            F.when(~is_usable(), F.col("content")).alias("content"),
+        )
+    )
 
 
 def judge_fetches(files: DataFrame, earlier_verdicts: DataFrame | None = None) -> DataFrame:
-    """Judge files as :func:`judge_files` does, but mark a name that came before as ``skipped``.
+    """Do what :func:`judge_files` does, but mark a name that came before as ``skipped``.
 
     The first fetch of a name that has any content counts, whether it is among ``files`` or
     ``earlier_verdicts``. The join is on the unique id, so a much-repeated name causes no skew.
     """
     firsts = (
-        files.where(F.col("content").isNotNull())
-        .groupBy("file_name")
-        .agg(F.min("file_id").alias("file_id"))
+        files.where(F.col("content").isNotNull()).groupBy("file_name").agg(F.min("file_id").alias("file_id"))
     )
     if earlier_verdicts is not None:
         seen = earlier_verdicts.where(~F.col("status").isin(MISSING, SKIPPED))
         firsts = firsts.join(seen, "file_name", "left_anti")
-    counts = F.col("is_first").isNotNull() | (F.col("status") == MISSING)
-    return (
-        judge_files(files)
-        .join(firsts.select("file_id", F.lit(True).alias("is_first")), "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            F.when(counts, F.col("status")).otherwise(SKIPPED).alias("status"),
-            F.when(counts, F.col("n_records")).alias("n_records"),
-        )
-    )
+    marked = files.join(firsts.select("file_id", F.lit(True).alias("is_first")), "file_id", "left")
+    return judge_files(marked, is_repeat=F.col("is_first").isNull())
 
 
-def read_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Return the data records, numbered from 1, of the files that ``verdicts`` rate as usable.
+def read_records(judged: DataFrame) -> DataFrame:
+    """Return one row per data record of the usable files, numbered from 1 within its file."""
+    records = judged.select("*", F.posexplode_outer("records").alias("position", "record"))
+    record_no = (F.col("position") + 1).cast("long").alias("record_no")
+    return records.where(F.col("position") >= 0).select("file_id", record_no, "file_name", "record.*")
 
-    ``review`` and ``sentiment`` come from the first columns of these names, wherever they stand.
-    """
-    usable = files.join(verdicts.where(is_usable()), "file_id", "left_semi")
-    positions = {name: _position_of(name).alias(f"{name}_at") for name in ("review", "sentiment")}
-    lines = (
-        _with_records(usable)
-        .select("file_id", "file_name", "records", *positions.values())
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_text.raw_fields(F.col("record")))
-    )
-    values = (csv_text.field_value(F.get("fields", f"{name}_at")).alias(name) for name in positions)
-    return lines.select("file_id", F.col("record_no").cast("long"), "file_name", *values)
 
+def rejected_files(judged: DataFrame) -> DataFrame:
+    """Return the files that are not usable, each with its ``status`` and ``content``."""
+    return judged.where(~is_usable()).select("file_id", "file_name", "status", "content")
 
-def rejected_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Return the files that ``verdicts`` do not rate as usable, each with its ``status``."""
-    return files.join(verdicts.where(~is_usable()).select("file_id", "status"), "file_id")
 
-
-def _with_records(files: DataFrame) -> DataFrame:
-    names = F.transform(csv_text.raw_fields(F.get("records", 0)), csv_text.field_value)
-    return (
-        files.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
-        .withColumn("records", csv_text.records(F.col("content")))
-        .withColumn("header", names)
+def _record(fields: Column) -> Column:
+    """Take a record's values from the first columns of the wanted names, wherever they stand."""
+    return F.struct(
+        *(csv_text.field_value(F.get(fields, _position_of(name))).alias(name) for name in READ_COLUMNS)
     )
 
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.arrays import collected_in_order
 from reeltone.functions.text import split_on_spaces
 from reeltone.operators.language import Language
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.rows import other_columns
-from reeltone.storage import materialize
 
 NOUN, VERB, ADJECTIVE, ADVERB = WORD_CLASSES = ("n", "v", "a", "r")
 
@@ -102,7 +102,7 @@ def tagged_lemmas(language: Language) -> Lookup:
 
 def _changed_tokens(forms: DataFrame) -> Lookup:
     changed = forms.where(F.col("token") != F.col("lemma")).select("token", "lemma")
-    return Lookup.of(materialize(changed), "token")
+    return Lookup.of(changed, "token")
 
 
 def lemmatize(cleaned: DataFrame, lemmas: Lookup) -> DataFrame:
@@ -115,17 +115,9 @@ def lemmatize(cleaned: DataFrame, lemmas: Lookup) -> DataFrame:
     tokens = cleaned.select(
         *carried, F.posexplode_outer(split_on_spaces(F.col("processed"))).alias("position", "token")
     )
+    ordered = collected_in_order(F.col("position"), lemma=F.coalesce("lemma", "token"))
     return (
         lemmas.attach_to(tokens, spread_by=carried)
         .groupBy(*carried)
-        .agg(
-            joined_in_order(F.coalesce("lemma", "token"), F.col("position")).alias("processed"),
-            F.count("lemma").alias("n_changed"),
-        )
+        .agg(F.array_join(ordered["lemma"], " ").alias("processed"), F.count("lemma").alias("n_changed"))
     )
-
-
-def joined_in_order(token: Column, position: Column) -> Column:
-    """Aggregate the tokens of one text into a space-separated string, leaving out nulls."""
-    placed = F.collect_list(F.struct(position.alias("position"), token.alias("token")))
-    return F.array_join(F.sort_array(placed)["token"], " ")

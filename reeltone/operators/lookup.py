@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.storage import materialize_with_totals
+
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 # What a row, and each of its fields, takes in a hash table apart from the bytes of its strings.
@@ -29,8 +31,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Lookup:
-        """Measure a stored or materialized table."""
-        return cls(table, key, *table.agg(*_size_of(table)).first())
+        """Compute a table once into shared storage, measuring it on the way."""
+        stored, size = materialize_with_totals(table, *_size_of(table))
+        return cls(stored, key, *size)
 
     @classmethod
     def per_group(cls, table: DataFrame, key: str, group: str, names: Sequence[str]) -> dict[str, Lookup]:
@@ -46,9 +49,7 @@ class Lookup:
         """Keep only the key and the named columns."""
         return replace(self, table=self.table.select(self.key, *columns))
 
-    def attach_to(
-        self, rows: DataFrame, spread_by: Sequence[Column | str], how: str = "left"
-    ) -> DataFrame:
+    def attach_to(self, rows: DataFrame, spread_by: Sequence[Column | str], how: str = "left") -> DataFrame:
         """Add the table's columns to ``rows`` by a ``left`` or ``inner`` join on the key.
 
         A table within the size limit is broadcast, and ``rows`` stay where they are. A larger one

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.functions.labels import NEGATIVE, POSITIVE, is_known
-from reeltone.operators.ranking import top_per_group, with_running_totals
-from reeltone.storage import materialize
+from reeltone.operators.ranking import top_per_group
+from reeltone.storage import materialize_with_totals
 
 # The cells of the confusion matrix as (true class, predicted class).
 CELLS = {
@@ -152,36 +152,44 @@ def roc_points(thresholds: DataFrame) -> DataFrame:
     A point is left out if the step that leads to it equals the step that follows. The curve starts
     at (0, 0) with an infinite threshold. A rate is null if its class is absent.
     """
-    steps = materialize(
+    steps, (n_negative, n_positive) = materialize_with_totals(
         thresholds.select(
             "threshold", _band().alias("band"), _negatives().alias("dx"), _positives().alias("dy")
-        ).where(F.col("dx") + F.col("dy") > 0)
+        ).where(F.col("dx") + F.col("dy") > 0),
+        F.zeroifnull(F.sum("dx")),
+        F.zeroifnull(F.sum("dy")),
     )
-    step = F.struct("dx", "dy")
-    next_bands = (
-        steps.groupBy("band")
-        .agg(F.max_by(step, "threshold").alias("first"))
-        .select("band", F.lead("first").over(Window.orderBy("band")).alias("next_band_step"))
-    )
-    order = [F.desc("threshold")]
-    next_step = F.coalesce(
-        F.lead(step).over(Window.partitionBy("band").orderBy(*order)), "next_band_step"
+    step, within_band = F.struct("dx", "dy"), Window.partitionBy("band").orderBy(F.desc("threshold"))
+    points = steps.join(_band_surroundings(steps), "band").withColumns(
+        {
+            "false_positives": F.col("x_before") + F.sum("dx").over(within_band),
+            "true_positives": F.col("y_before") + F.sum("dy").over(within_band),
+            "next_step": F.coalesce(F.lead(step).over(within_band), "step_after"),
+        }
     )
     is_first = (F.col("false_positives") == F.col("dx")) & (F.col("true_positives") == F.col("dy"))
-    corners = (
-        with_running_totals(steps, [], "band", order, {"false_positives": "dx", "true_positives": "dy"})
-        .join(next_bands, "band")
-        .withColumn("is_corner", is_first | ~step.eqNullSafe(next_step))
-        .where("is_corner")
+    return (
+        points.where(is_first | ~step.eqNullSafe(F.col("next_step")))
         .select("false_positives", "true_positives", "threshold")
+        .union(steps.sparkSession.sql("SELECT 0L, 0L, double('inf')"))
+        .withColumn("fpr", F.try_divide("false_positives", F.lit(n_negative)))
+        .withColumn("tpr", F.try_divide("true_positives", F.lit(n_positive)))
     )
-    origin = steps.sparkSession.sql("SELECT 0L, 0L, double('inf')")
-    n_negative, n_positive = steps.agg(F.sum("dx"), F.sum("dy")).first()
-    return corners.union(origin).withColumns(
-        {
-            "fpr": F.try_divide("false_positives", F.lit(n_negative or 0)),
-            "tpr": F.try_divide("true_positives", F.lit(n_positive or 0)),
-        }
+
+
+def _band_surroundings(steps: DataFrame) -> DataFrame:
+    """Return, per band of the ROC curve, the point at which it starts and the step that follows it."""
+    across = Window.orderBy("band")
+    bands = steps.groupBy("band").agg(
+        F.sum("dx").alias("width"),
+        F.sum("dy").alias("height"),
+        F.max_by(F.struct("dx", "dy"), "threshold").alias("first_step"),
+    )
+    return bands.select(
+        "band",
+        (F.sum("width").over(across) - F.col("width")).alias("x_before"),
+        (F.sum("height").over(across) - F.col("height")).alias("y_before"),
+        F.lead("first_step").over(across).alias("step_after"),
     )
 
 

@@ -12,7 +12,7 @@ from reeltone.functions import text
 from reeltone.functions.labels import NEGATIVE, POSITIVE
 from reeltone.operators.ranking import top_per_group
 from reeltone.operators.rows import column_named
-from reeltone.operators.vectorizers import count_terms
+from reeltone.operators.vectorizers import term_statistics
 
 
 def stacked(frames: Mapping[object, DataFrame], name: str = "dataset") -> DataFrame:
@@ -108,12 +108,8 @@ def top_words(counts: DataFrame, by: Sequence[str], n_words: int = 10) -> DataFr
 def top_word_pairs(cleaned: DataFrame, by: Sequence[str], n_pairs: int = 10) -> DataFrame:
     """Return each group's most frequent two-word phrases, with the number of texts that use them."""
     pairs = F.sort_array(text.word_pairs(text.words(F.col("processed"))))
-    counts = (
-        count_terms(cleaned.select(*by, pairs.alias("terms")))
-        .groupBy(*by, F.col("term").alias("bigram"))
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("term").alias("n_reviews"))
-        .where(F.col("n_reviews") > 0)
-    )
+    statistics = term_statistics(cleaned.select(*by, pairs.alias("terms")), by=by)
+    counts = statistics.withColumnsRenamed({"term": "bigram", "n_docs": "n_reviews"})
     top = top_per_group(counts, by, [F.desc("occurrences"), F.col("bigram")], n_pairs)
     return top.select(*by, "place", "bigram", "occurrences", "n_reviews")
 

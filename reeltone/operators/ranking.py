@@ -1,8 +1,8 @@
-"""Ranks and running totals that never gather a table, or one large group, in a single task."""
+"""Ranks and top-k selections that never gather a table, or one large group, in a single task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,29 +66,3 @@ def with_position(frame: DataFrame, order: Sequence[Column], name: str, start: i
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_range", "_serial", "_shift")
     )
-
-
-def with_running_totals(
-    frame: DataFrame,
-    by: Sequence[str],
-    bucket: str,
-    order: Sequence[Column],
-    totals: Mapping[str, str],
-) -> DataFrame:
-    """Add running sums per group, up to and including each row.
-
-    ``totals`` maps each new column to the column that it sums. The non-null column ``bucket`` must
-    never fall along ``order``. It splits a group over many tasks: sums run inside each bucket, and
-    only one row of totals per bucket is accumulated across the group. ``frame`` is read twice.
-    """
-    keys = [*by, bucket]
-    per_bucket = frame.groupBy(*keys).agg(*(F.sum(totals[name]).alias(name) for name in totals))
-    across = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.sum(name).over(across).alias(name) for name in totals))
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.sum(source).over(inside) + F.coalesce(F.col("_carried")[name], F.lit(0))
-        for name, source in totals.items()
-    }
-    offsets = per_bucket.select(*keys, carried.alias("_carried"))
-    return frame.join(offsets, keys).withColumns(sums).drop("_carried")

@@ -34,6 +34,11 @@ def is_holdout_share(share: float | None) -> bool:
     return share is not None and 0 < share < 1
 
 
+def holdout_size(n_rows: int, share: float | None) -> int:
+    """Return ``ceil(share * n_rows)``, free of floating-point error, or 0 if nothing is held out."""
+    return math.ceil(Fraction(str(share)) * n_rows) if is_holdout_share(share) else 0
+
+
 def sample_rows(
     frame: DataFrame, size: int | None, seed: int = 42, id_column: str = "review_id"
 ) -> DataFrame:
@@ -46,11 +51,10 @@ def sample_rows(
 def with_holdout(
     frame: DataFrame, share: float | None, seed: int = 42, id_column: str = "review_id"
 ) -> DataFrame:
-    """Add ``held_out``, true for a random ``ceil(share * N)`` of the N rows, whatever their class."""
+    """Add ``held_out``, true for :func:`holdout_size` random rows, whatever their class."""
     if not is_holdout_share(share):
         return frame.withColumn("held_out", F.lit(False))
-    exact_share = Fraction(str(share))
-    drawn = _draw(frame, id_column, f"holdout:{seed}", lambda total: math.ceil(exact_share * total))
+    drawn = _draw(frame, id_column, f"holdout:{seed}", lambda n_rows: holdout_size(n_rows, share))
     return frame.withColumn("held_out", drawn)
 
 

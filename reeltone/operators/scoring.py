@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.labels import class_name
-from reeltone.operators.classifiers import Model
 from reeltone.operators.lookup import Lookup
+from reeltone.operators.model import Model
 from reeltone.operators.rows import other_columns
 from reeltone.operators.vectorizers import Vectorizer, count_terms
 from reeltone.session import built_once
-from reeltone.storage import materialize
 
 # Models scored in one pass. More would widen the aggregation beyond whole-stage code generation.
 MODELS_PER_PASS = 16
@@ -112,7 +111,7 @@ def _side_by_side(models: Sequence[Model]) -> Lookup:
         for number in range(len(models))
         for value in ("idf", "coef")
     )
-    return Lookup.of(materialize(reduce(DataFrame.union, numbered).groupBy("term").agg(*columns)), "term")
+    return Lookup.of(reduce(DataFrame.union, numbered).groupBy("term").agg(*columns), "term")
 
 
 def _result(model: Model, number: int) -> list[Column]:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.labels import NEGATIVE, POSITIVE
 from reeltone.functions.times import utc_date, utc_week_start
-from reeltone.operators.classifiers import Model
-from reeltone.operators.feed import current_versions, distinct_events
-from reeltone.operators.lookup import Lookup
+from reeltone.operators.feed import current_versions
+from reeltone.operators.model import Model
 from reeltone.operators.profiling import top_words, word_counts
 from reeltone.operators.ranking import with_position
 from reeltone.operators.scoring import Scorer
@@ -84,12 +83,12 @@ def weekly_coverage(feed: DataFrame, model: Model) -> DataFrame:
     events that the model can see, and unknown uses by term.
     """
     week_start = utc_week_start(F.col("received_at")).alias("week_start")
-    cleaned = model.cleaner.clean(distinct_events(feed.select("event_id", week_start, "review")))
+    cleaned = model.cleaner.clean(feed.select("event_id", week_start, "review").distinct())
     terms = F.posexplode_outer(model.vectorizer.terms(F.col("processed")).cast("array<string>"))
     uses = cleaned.select("event_id", "week_start", terms.alias("position", "term"))
     is_known, unknown_term = F.col("idf").isNotNull(), F.col("unknown_term")
     return (
-        Lookup.of(model.terms.select("term", "idf"), "term")
+        model.weights.select("idf")
         .attach_to(uses, spread_by=["event_id"])
         .groupBy(
             "week_start",

@@ -12,9 +12,10 @@ inverse document frequency, so vocabularies are ordinary tables here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
@@ -23,11 +24,14 @@ from reeltone.functions.hashing import hash_buckets
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.ranking import most_frequent, with_position
 from reeltone.operators.rows import other_columns
-from reeltone.storage import materialize
+from reeltone.storage import materialize_with_totals
 
 # A vocabulary capped at no more than this is numbered by one task, and any other by a range sort.
 MAX_TERMS_IN_ONE_TASK = 1_000_000
 
+# No text has this term. Added once to each, it counts the texts in the same pass as their terms.
+EVERY_TEXT = ""
+
 
 @dataclass(frozen=True)
 class Vectorizer:
@@ -63,33 +67,31 @@ class Vectorizer:
         frequency = 1 + F.log(occurrences) if self.sublinear else occurrences.cast("double")
         return frequency * idf if self.use_idf else frequency
 
-    def as_counts(self) -> Vectorizer:
-        """Return the vectorizer that has the same terms and weighs them by plain counts."""
-        return replace(self, use_idf=False, sublinear=False, unit_length=False)
+    def weight(self, occurrences: Column, idf: Column, id_column: str) -> Column:
+        """Weigh a term in a table with one row per document and known term."""
+        raw = self.raw_weight(occurrences, idf)
+        if not self.unit_length:
+            return raw
+        return F.try_divide(raw, F.sqrt(F.sum(raw * raw).over(Window.partitionBy(id_column))))
 
     def as_tfidf(self) -> Vectorizer:
         """Return the vectorizer that has the same terms and gives unit-length TF-IDF vectors."""
         return replace(self, use_idf=True, unit_length=True)
 
-    def fit(self, analyzed: DataFrame) -> Features:
-        """Fit the vocabulary on analyzed documents. Those without terms count towards the idf."""
+    def fit(self, analyzed: DataFrame, n_docs: int) -> Features:
+        """Fit the vocabulary on ``n_docs`` analyzed documents, those without terms included."""
         if self.hashed:
-            bucket = F.col("id").cast("int")
-            vocabulary = analyzed.sparkSession.range(self.max_features).select(
-                bucket.alias("term"), bucket.alias("term_index"), F.lit(1.0).alias("idf")
-            )
-        else:
-            numbered = self._numbered(term_statistics(count_terms(analyzed.select("terms"))))
-            idf = smoothed_idf(F.col("n_docs"), F.lit(analyzed.count()))
-            vocabulary = materialize(numbered.withColumn("idf", idf))
+            return Features(self, _buckets(analyzed.sparkSession, self.max_features))
+        numbered = self._numbered(term_statistics(analyzed))
+        vocabulary = numbered.withColumn("idf", smoothed_idf(F.col("n_docs"), F.lit(n_docs)))
         return Features(self, Lookup.of(vocabulary, "term"))
 
     def fit_cleaned(self, cleaned: DataFrame) -> tuple[Features, DataFrame]:
         """Fit on cleaned documents, and also return them analyzed, to be encoded without recleaning."""
-        analyzed = self.analyze(cleaned)
-        if not self.hashed:
-            analyzed = materialize(analyzed)
-        return self.fit(analyzed), analyzed
+        if self.hashed:
+            return Features(self, _buckets(cleaned.sparkSession, self.max_features)), self.analyze(cleaned)
+        analyzed, (n_docs,) = materialize_with_totals(self.analyze(cleaned), F.count("*"))
+        return self.fit(analyzed, n_docs), analyzed
 
     def _numbered(self, statistics: DataFrame) -> DataFrame:
         """Apply the cap and number the remaining terms from 0 in code-point order."""
@@ -144,40 +146,42 @@ class Features:
         Unknown terms are dropped before scaling. Documents are shuffled whole, before they are
         split into terms, and only if their weights have to be scaled.
         """
-        if not self.vectorizer.unit_length:
-            return self._raw_cells(analyzed, id_column, "inner")
-        cells = self._raw_cells(analyzed.repartition(id_column), id_column, "inner")
-        weight = F.col("weight")
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(id_column)))
-        return cells.withColumn("weight", weight / length)
+        documents = analyzed.repartition(id_column) if self.vectorizer.unit_length else analyzed
+        weight = self.vectorizer.weight(F.col("occurrences"), F.col("idf"), id_column)
+        return self._looked_up(documents, id_column, "inner").withColumn("weight", weight).drop("idf")
 
     def vectors(self, analyzed: DataFrame, id_column: str = "review_id") -> DataFrame:
         """Exchange ``terms`` for the arrays ``indices`` and ``weights``, which may be empty."""
         carried = other_columns(analyzed, "terms")
-        weight = F.col("weight")
-        cell = F.when(F.col("term_index").isNotNull(), F.struct("term_index", weight))
-        length = F.sqrt(F.sum(F.when(F.col("term_index").isNotNull(), weight * weight)))
+        weight = self.vectorizer.raw_weight(F.col("occurrences"), F.col("idf"))
         gathered = (
-            self._raw_cells(analyzed, id_column, "left")
+            self._looked_up(analyzed, id_column, "left")
+            .withColumn("weight", F.when(F.col("term_index").isNotNull(), weight))
             .groupBy(*carried)
-            .agg(F.collect_list(cell).alias("cells"), length.alias("length"))
+            .agg(
+                F.collect_list("term_index").alias("indices"),
+                F.collect_list("weight").alias("weights"),
+                F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
+            )
         )
-        weights = F.col("cells.weight")
         if self.vectorizer.unit_length:
-            weights = F.transform(weights, lambda raw: raw / F.col("length"))
-        return gathered.select(
-            *carried, F.col("cells.term_index").alias("indices"), weights.alias("weights")
-        )
+            scaled = F.transform("weights", lambda raw: raw / F.col("length"))
+            gathered = gathered.withColumn("weights", scaled)
+        return gathered.drop("length")
 
-    def _raw_cells(self, analyzed: DataFrame, id_column: str, how: str) -> DataFrame:
+    def _looked_up(self, analyzed: DataFrame, id_column: str, how: str) -> DataFrame:
+        """Return :func:`count_terms` with ``term_index`` and ``idf``. A hash bucket needs no join."""
         counts = count_terms(analyzed)
-        if self.vectorizer.hashed:
-            buckets = counts if how == "left" else counts.where(F.col("occurrences") > 0)
-            known = buckets.withColumns({"term_index": F.col("term"), "idf": F.lit(1.0)})
-        else:
-            known = self.vocabulary.select("term_index", "idf").attach_to(counts, [id_column], how)
-        weight = self.vectorizer.raw_weight(F.col("occurrences"), F.col("idf"))
-        return known.withColumn("weight", weight).drop("idf")
+        if not self.vectorizer.hashed:
+            return self.vocabulary.select("term_index", "idf").attach_to(counts, [id_column], how)
+        buckets = counts if how == "left" else counts.where(F.col("occurrences") > 0)
+        return buckets.withColumns({"term_index": F.col("term"), "idf": F.lit(1.0)})
+
+
+def _buckets(spark: SparkSession, n_buckets: int) -> Lookup:
+    """Return the stand-in for a vocabulary in which every hash bucket is its own term and index."""
+    buckets = spark.range(n_buckets).selectExpr("int(id) AS term", "int(id) AS term_index", "1D AS idf")
+    return Lookup.of(buckets, "term")
 
 
 def count_terms(analyzed: DataFrame) -> DataFrame:
@@ -186,8 +190,7 @@ def count_terms(analyzed: DataFrame) -> DataFrame:
     The terms are sorted, so counting is measuring runs within the row, with no aggregation. A
     document without terms keeps one row, in which both new columns are null.
     """
-    positions = "sequence(0, greatest(size(terms) - 1, 0))"
-    starts = f"filter({positions}, i -> get(terms, i) IS DISTINCT FROM get(terms, i - 1))"
+    starts = "array_remove(transform(terms, (term, i) -> if(term <=> get(terms, i - 1), -1, i)), -1)"
     return (
         analyzed.selectExpr("*", f"{starts} AS _starts")
         .selectExpr("*", "posexplode_outer(_starts) AS (_run, _start)")
@@ -199,12 +202,14 @@ def count_terms(analyzed: DataFrame) -> DataFrame:
     )
 
 
-def term_statistics(counts: DataFrame, *more: Column) -> DataFrame:
-    """Total :func:`count_terms` per ``term``: its ``occurrences``, ``n_docs`` and any ``more``."""
+def term_statistics(analyzed: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Return, per group and ``term``, its ``occurrences``, its ``n_docs`` and any ``more`` aggregates."""
+    is_repeat = F.col("term").eqNullSafe(F.get("terms", F.col("_position") - 1))
     return (
-        counts.groupBy("term")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("term").alias("n_docs"), *more)
-        .where(F.col("n_docs") > 0)
+        analyzed.select("*", F.posexplode_outer("terms").alias("_position", "term"))
+        .groupBy(*by, "term")
+        .agg(F.count("term").alias("occurrences"), F.count_if(~is_repeat).alias("n_docs"), *more)
+        .where(F.col("occurrences") > 0)
     )
 
 

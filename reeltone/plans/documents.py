@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.operators.classifiers import count_by_class, naive_bayes_on_counts
 from reeltone.operators.cleaning import Cleaner
+from reeltone.operators.naive_bayes import count_by_class, model_of_counts
 from reeltone.operators.rows import first_per_text, require_columns
 from reeltone.operators.scoring import Scorer
 
@@ -32,7 +32,7 @@ def classify_unlabelled(
         .select(id_column, F.col(label_column).alias("label"))
     )
     examples = first_per_text(texts.join(known, id_column), text_column, (id_column,))
-    model = naive_bayes_on_counts(*count_by_class(cleaner.clean(examples, text_column)), cleaner)
+    model = model_of_counts(count_by_class(cleaner.clean(examples, text_column)), cleaner)
     scored = Scorer(model).score(texts.join(known, id_column, "left_anti"), text_column)
     prediction = (F.col("margin") > 0).cast("int").alias("prediction")
     return scored.select(id_column, "n_known", "margin", prediction)

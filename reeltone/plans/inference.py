@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.operators import metrics
-from reeltone.operators.classifiers import Model
+from reeltone.operators.model import Model
 from reeltone.operators.rows import require_columns
 from reeltone.operators.scoring import Scorer
 from reeltone.session import concurrently

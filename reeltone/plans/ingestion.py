@@ -17,7 +17,7 @@ from reeltone.operators.fetched_files import (
 )
 from reeltone.operators.rows import first_per_text
 from reeltone.sources.batches import BatchTables, Table
-from reeltone.storage import materialize
+from reeltone.storage import materialize_with_totals
 
 CORPUS_SCHEMA = (
     "origin string, source_id long, record_no long, review string, sentiment string, digest binary"
@@ -43,14 +43,11 @@ class RawReviews:
     def load(self, files: DataFrame) -> None:
         """Load the files that have no verdict yet. No file name is ever loaded twice."""
         earlier = self.verdicts()
-        verdicts = materialize(judge_fetches(files.join(earlier, "file_id", "left_anti"), earlier))
-        if verdicts.isEmpty():
+        new_files = files.join(earlier, "file_id", "left_anti")
+        judged, (n_files,) = materialize_with_totals(judge_fetches(new_files, earlier), F.count("*"))
+        if n_files == 0:
             return
-        changes = {
-            "records": read_records(files, verdicts),
-            "verdicts": verdicts,
-            "quarantine": rejected_files(files, verdicts),
-        }
+        changes = {"records": read_records(judged), "verdicts": judged, "quarantine": rejected_files(judged)}
         self._tables.apply(f"load-{len(self._tables.applied_batches())}", changes)
 
     def records(self) -> DataFrame:
@@ -91,8 +88,9 @@ class TrainingCorpus:
     def merge(self, records: DataFrame) -> None:
         """Add the first file record of every text that the corpus lacks. Labels are not updated."""
         newcomers = _with_digest(first_per_text(records, order_by=("file_id", "record_no")))
-        added = materialize(newcomers.join(self._tables.read("corpus"), "digest", "left_anti"))
-        if added.isEmpty():
+        unknown = newcomers.join(self._tables.read("corpus"), "digest", "left_anti")
+        added, (n_added,) = materialize_with_totals(unknown, F.count("*"))
+        if n_added == 0:
             return
         rows = added.withColumns({"origin": F.lit("file"), "source_id": F.col("file_id")})
         self._tables.apply(f"merge-{len(self._tables.applied_batches())}", {"corpus": rows})

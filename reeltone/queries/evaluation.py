@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltone.functions.labels import is_known
 from reeltone.functions.text import word_count
 from reeltone.operators import metrics
+from reeltone.operators.explanations import strongest_terms
 from reeltone.operators.scoring import Scorer, score_with_each
 from reeltone.operators.sketches import estimated_roc_auc
 from reeltone.plans.inference import RATIOS, evaluate, infer, score_reviews
@@ -79,6 +80,12 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for every test review, the three terms that sway the latest model most."""
+    tables = Tables(spark, data_dir)
+    return strongest_terms(tables.read_texts("test_reviews"), latest_model(tables))
+
+
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test review with every saved model."""
     tables = Tables(spark, data_dir)

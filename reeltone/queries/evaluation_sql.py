@@ -7,7 +7,9 @@ from reeltone.queries.inputs_sql import (
     IS_LABELLED,
     LATEST_MODEL,
     WORD_COUNT,
+    cleaned,
     scored,
+    term_counts,
 )
 
 _EVALUATED = f"(FROM {scored('test_reviews')} WHERE {IS_LABELLED})"
@@ -106,3 +108,12 @@ SAVED_MODEL_LEADERBOARD = f"""
     SELECT model_name, classifier, accuracy, "precision", recall, f1, roc_auc,
            row_number() OVER (ORDER BY accuracy DESC, model_name)::INT AS place
     FROM {_metrics(DATED_MODELS)} JOIN saved_models USING (model_name)"""
+
+EXPLAIN_PREDICTIONS = f"""
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY abs(contribution) DESC, term)::INT AS place
+    FROM (SELECT review_id, term, occurrences,
+                 raw / nullif(sqrt(sum(raw * raw) OVER (PARTITION BY review_id)), 0) * coef AS contribution
+          FROM (SELECT *, (1 + ln(occurrences)) * idf AS raw
+                FROM {term_counts(cleaned("test_reviews"))}
+                JOIN model_terms USING (term) JOIN {LATEST_MODEL} USING (model_name)))
+    QUALIFY place <= 3"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reeltone.operators.classifiers import Model
 from reeltone.operators.cleaning import Cleaner
+from reeltone.operators.model import Model
 from reeltone.operators.rows import training_rows
 from reeltone.sources.models import ModelStore
 from reeltone.sources.tables import Tables

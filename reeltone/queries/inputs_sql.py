@@ -149,7 +149,8 @@ EVENTS = "(SELECT DISTINCT * FROM review_feed)"
 
 CURRENT_REVIEWS = """(
     FROM review_feed
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY posted_at DESC NULLS LAST, event_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id ORDER BY posted_at DESC NULLS LAST, event_id DESC) = 1)"""
 
 
 def scored(rows: str, models: str = LATEST_MODEL, key: str = "review_id") -> str:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reeltone.functions.text import char_count, word_count
 from reeltone.operators import lengths, profiling, sketches
 from reeltone.operators.cleaning import Cleaner
+from reeltone.operators.explanations import distinctive_words
 from reeltone.operators.profiling import stacked
 from reeltone.operators.rows import training_rows
 from reeltone.plans import exploration
-from reeltone.queries.inputs import basic_cleaner, review_sets, review_texts
+from reeltone.queries.inputs import basic_cleaner, cleaned_training_rows, review_sets, review_texts
 from reeltone.sources.tables import Tables
 from reeltone.storage import materialize, new_run_folder
 
@@ -93,10 +94,15 @@ def top_bigrams_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.top_word_pairs(Cleaner.named("simple", tables.language).clean(rows), ["sentiment"])
 
 
+def distinctive_words_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten words that set each class most clearly apart from the other."""
+    return distinctive_words(cleaned_training_rows(Tables(spark, data_dir)))
+
+
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate length percentiles of both review sets and the live feed, to compare their shapes."""
     tables = Tables(spark, data_dir)
-    sets = {**review_texts(tables), "feed": tables.read("review_feed")}
+    sets = {**review_texts(tables), "feed": tables.read_texts("review_feed", id_column=None)}
     reviews = stacked({name: rows.select("review") for name, rows in sets.items()})
     return sketches.length_quantiles(reviews, ["dataset"], PERCENTILES)
 

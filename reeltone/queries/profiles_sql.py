@@ -6,6 +6,7 @@ from reeltone.queries.inputs_sql import (
     WORD_COUNT,
     cleaned,
     lightly_cleaned,
+    naive_bayes,
     term_counts,
     top_words,
 )
@@ -122,3 +123,12 @@ EXPLORE_REVIEWS = f"""
     FROM train_reviews WHERE sentiment IS NOT NULL GROUP BY sentiment
     UNION ALL
     SELECT 'train', 'top_' || sentiment, word, occurrences FROM ({TOP_WORDS_BY_SENTIMENT})"""
+
+DISTINCTIVE_WORDS_BY_SENTIMENT = f"""
+    WITH corpus AS MATERIALIZED {cleaned(TRAINING_ROWS)}
+    SELECT CASE WHEN log_p_positive > log_p_negative THEN 'positive' ELSE 'negative' END AS sentiment,
+           term AS word, n_negative, n_positive,
+           abs(log_p_positive - log_p_negative)
+           / sqrt(1 / (n_positive + 1) + 1 / (n_negative + 1)) AS z_score,
+           row_number() OVER (PARTITION BY sentiment ORDER BY z_score DESC, word)::INT AS place
+    FROM {naive_bayes("corpus")} WHERE log_p_positive != log_p_negative QUALIFY place <= 10"""

@@ -12,6 +12,7 @@ from reeltone.operators.rows import first_per_text, labelled, preview, without_t
 from reeltone.operators.sampling import sample_rows, with_holdout
 from reeltone.plans.ingestion import RawReviews, TrainingCorpus
 from reeltone.queries.inputs import review_sets
+from reeltone.session import concurrently
 from reeltone.sources.outputs import write_table
 from reeltone.sources.tables import Tables
 from reeltone.storage import join_path, materialize, new_run_folder
@@ -64,7 +65,8 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each fetched file whether it serves for training, only for scoring, or not at all."""
-    return judge_fetches(Tables(spark, data_dir).read_texts("review_files", "file_id"))
+    judged = judge_fetches(Tables(spark, data_dir).read_texts("review_files", "file_id"))
+    return judged.select("file_id", "file_name", "status", "n_records")
 
 
 def ingest_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +81,7 @@ def merge_labelled_files(spark: SparkSession, data_dir: str, output_dir: str | N
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "corpus")
     raw = RawReviews(spark, join_path(folder, "raw"))
     corpus = TrainingCorpus(spark, join_path(folder, "training"))
-    corpus.start_with(tables.read("train_reviews"))
-    raw.load(tables.read_texts("review_files", "file_id"))
+    reviews, files = tables.read("train_reviews"), tables.read_texts("review_files", "file_id")
+    concurrently(spark, [lambda: corpus.start_with(reviews), lambda: raw.load(files)])
     corpus.merge(raw.labelled_records())
     return corpus.rows()

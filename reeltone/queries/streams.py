@@ -7,25 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.operators.scoring import Scorer
 from reeltone.queries.inputs import basic_cleaner, latest_model
 from reeltone.sources.tables import Tables
-from reeltone.storage import join_path, new_run_folder
-from reeltone.streaming.job import StreamJob
+from reeltone.storage import new_run_folder
 from reeltone.streaming.learning import DistinctReviews, IncrementalNaiveBayes, LiveVocabulary
-from reeltone.streaming.monitoring import (
-    DailyTopWords,
-    LiveMetrics,
-    SentimentWindows,
-    events_and_verdicts,
-)
+from reeltone.streaming.monitoring import DailyTopWords, LiveMetrics, SentimentWindows
 from reeltone.streaming.scoring import EventPredictions, FilePredictions
 
-LANDING_FOLDER = "landing"
-
 
 def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each feed event exactly once with the latest model."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "event-scores")
     job = EventPredictions(spark, folder, latest_model(tables))
-    _backfill(job, tables, "review_feed", folder)
+    job.backfill(tables)
     return job.result()
 
 
@@ -33,7 +25,7 @@ def stream_score_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Check each fetched file as it arrives, and label its reviews with the latest model."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "file-scores")
     job = FilePredictions(spark, folder, latest_model(tables))
-    _backfill(job, tables, "review_files", folder)
+    job.backfill(tables)
     return job.result()
 
 
@@ -41,7 +33,7 @@ def stream_dedupe_reviews(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the training corpus free of repeated texts while its reviews stream in."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "distinct")
     job = DistinctReviews(spark, folder)
-    _backfill(job, tables, "train_reviews", folder)
+    job.backfill(tables)
     return job.result()
 
 
@@ -49,7 +41,7 @@ def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep the feed's term counts and document frequencies current."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "live-terms")
     job = LiveVocabulary(spark, folder, basic_cleaner(tables))
-    _backfill(job, tables, "review_feed", folder)
+    job.backfill(tables)
     return job.result()
 
 
@@ -57,7 +49,7 @@ def stream_top_words(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep each day's ten most frequent words per predicted class."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "top-words")
     job = DailyTopWords(spark, folder, latest_model(tables))
-    _backfill(job, tables, "review_feed", folder)
+    job.backfill(tables)
     return job.result()
 
 
@@ -65,16 +57,15 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str, output_dir: str
     """Monitor each film's negative share over sliding 24-hour windows, setting late events aside."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "windows")
     job = SentimentWindows(spark, folder, latest_model(tables))
-    _backfill(job, tables, "review_feed", folder)
+    job.backfill(tables)
     return job.result()
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match predictions with people's later verdicts, and keep daily confusion counts."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "live-metrics")
-    job, landing = LiveMetrics(spark, folder, latest_model(tables)), join_path(folder, LANDING_FOLDER)
-    feed, verdicts = tables.replay("review_feed", landing), tables.replay("feed_labels", landing)
-    job.catch_up(events_and_verdicts(feed, verdicts), tables.partitions_for("review_feed"))
+    job = LiveMetrics(spark, folder, latest_model(tables))
+    job.backfill(tables)
     return job.result()
 
 
@@ -82,10 +73,6 @@ def stream_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Learn naive Bayes as the training reviews stream in, then score the test reviews with it."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "live-model")
     job = IncrementalNaiveBayes(spark, folder, basic_cleaner(tables))
-    _backfill(job, tables, "train_reviews", folder)
+    job.backfill(tables)
     scored = Scorer(job.model()).score(tables.read_texts("test_reviews").select("review_id", "review"))
     return scored.select("review_id", "margin", "predictions")
-
-
-def _backfill(job: StreamJob, tables: Tables, name: str, folder: str) -> None:
-    job.catch_up(tables.replay(name, join_path(folder, LANDING_FOLDER)), tables.partitions_for(name))

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.labels import class_name
-from reeltone.operators.classifiers import (
-    LINEAR_SVC,
-    LOGISTIC_REGRESSION,
-    NAIVE_BAYES,
-    count_by_class,
-    naive_bayes_table,
-)
+from reeltone.operators import naive_bayes
+from reeltone.operators.model import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 from reeltone.operators.rows import training_rows
 from reeltone.operators.scoring import Scorer
-from reeltone.plans import comparison, documents, live
+from reeltone.plans import documents, experiments, live
 from reeltone.plans.inference import infer
 from reeltone.plans.preparation import prepare_corpus
 from reeltone.plans.training import fit_on_all, train, train_best, workspace_models
@@ -97,7 +92,9 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, output_dir: str |
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit multinomial naive Bayes on uncapped term counts, and return a row per term."""
-    return naive_bayes_table(*count_by_class(cleaned_training_rows(Tables(spark, data_dir))))
+    counts = naive_bayes.count_by_class(cleaned_training_rows(Tables(spark, data_dir)))
+    table, intercept = naive_bayes.term_probabilities(counts)
+    return table.withColumn("intercept", F.lit(intercept))
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,19 +110,25 @@ def fit_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the baseline that other models must beat: term counts and logistic regression."""
     tables = Tables(spark, data_dir)
-    return comparison.baseline(*_train_and_test(tables), tables.language)
+    return experiments.baseline(*_train_and_test(tables), tables.language)
 
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank all 24 combinations of cleaner, vectorizer and classifier by test accuracy."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "comparison")
-    return comparison.compare_models(*_train_and_test(tables), tables.language, folder)
+    return experiments.compare_models(*_train_and_test(tables), tables.language, folder)
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which of the five kinds of feature matrix gives the most accurate classifier."""
     tables = Tables(spark, data_dir)
-    return comparison.compare_feature_sets(*_train_and_test(tables), tables.language)
+    return experiments.compare_feature_sets(*_train_and_test(tables), tables.language)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the default model's accuracy grows with its training rows, to choose a sample size."""
+    tables = Tables(spark, data_dir)
+    return experiments.learning_curve(*_train_and_test(tables), tables.language)
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,15 +17,26 @@ from reeltone.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Values = TypeVar("Values", np.ndarray, Column)
+
+# Coefficients are divided by this root of their curvature. The square root would be exact for
+# uncorrelated features; frequent words are strongly correlated, and a milder scaling does better.
+SCALE_EXPONENT = -0.25
+
 
 @dataclass(frozen=True)
 class Loss:
-    """A smooth convex loss, with its curvature at margin 0."""
+    """A smooth convex loss, with its curvature at margin 0 and its weight in the objective."""
 
     of_array: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     of_column: Callable[[Column], tuple[Column, Column]]
     curvature: float
     penalizes_intercept: bool
+    weight: float = 1.0
+
+    def scale(self, squared_weights: Values) -> Values:
+        """Return the unit in which to move a feature's coefficient. It saves two passes in three."""
+        return (1 + self.weight * self.curvature * squared_weights) ** SCALE_EXPONENT
 
 
 def _logistic_of_array(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.functions.times import MODEL_NAME_FORMAT, time_in_model_name
-from reeltone.operators.classifiers import Model
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
 from reeltone.operators.lookup import Lookup
+from reeltone.operators.model import Model
 from reeltone.operators.rows import collect_bounded
 from reeltone.operators.vectorizers import VECTORIZERS, Vectorizer
 from reeltone.session import small_table

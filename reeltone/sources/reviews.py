@@ -29,7 +29,7 @@ def read_reviews(spark: SparkSession, source: str, labelled: bool = False) -> Da
         raise FileNotFoundError(f"There are no reviews at {source}.")
     if not any(name.lower().endswith((".csv", ".csv.gz")) for name in storage.list_names(spark, source)):
         table = _with_ids(require_columns(spark.read.parquet(source), *required))
-        return spread(table, storage.size_in_bytes(spark, source), "review_id")
+        return spread(table, storage.stored_size(spark, source), "review_id")
 
     table = require_columns(_read_csv(spark, source), *required)
     if "review_id" not in table.columns:

@@ -6,10 +6,12 @@ import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.operators.language import Language
 from reeltone.sources.outputs import write_table
+from reeltone.storage import StoredSize
 
 SCHEMAS = {
     "train_reviews": "review_id long, review string, sentiment string, title_id long",
@@ -42,8 +44,8 @@ SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
 MIN_REPLAY_FILE_BYTES = 2**18
 MAX_REPLAY_FILE_BYTES = 2**27
 
-# A large table is replayed in more batches than asked for, so that a stop loses little work.
-MAX_REPLAY_FILES_PER_CORE = 4
+# However much is waiting, a stream takes it in batches of this size, so that a stop loses little work.
+MAX_BATCH_FILES_PER_CORE = 4
 
 
 class Tables:
@@ -63,52 +65,68 @@ class Tables:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
-    def read_texts(self, name: str, id_column: str = "review_id") -> DataFrame:
-        """Return a table for work on its texts, :func:`spread` by its unique id if it is small."""
-        return spread(self.read(name), self.size_in_bytes(name), id_column)
+    def read_texts(self, name: str, id_column: str | None = "review_id") -> DataFrame:
+        """Return a table for work on its texts, :func:`spread` over all cores."""
+        return spread(self.read(name), self.size(name), id_column)
 
-    def size_in_bytes(self, name: str) -> int:
+    def size(self, name: str) -> StoredSize:
         """Return the stored size of a table."""
-        return storage.size_in_bytes(self.spark, self.path(name))
+        return storage.stored_size(self.spark, self.path(name))
 
     @cached_property
     def language(self) -> Language:
         """The stop lists and the dictionary of this folder."""
         return Language(self.read)
 
+    def watch(self, name: str) -> DataFrame:
+        """Return the files that land in a table's folder as a stream, starting with those already there."""
+        return self._stream(name, self.path(name))
+
     def replay(self, name: str, landing_folder: str, n_batches: int = 3) -> DataFrame:
         """Return a stored table as a stream of about ``n_batches`` batches, as for a backfill.
 
         A table of many files is streamed where it lies. One with too few is first divided into
         ``landing_folder``, once, so that a restarted stream finds the same files.
         """
-        source, n_files = self.path(name), len(self.read(name).inputFiles())
+        source, n_files = self.path(name), self.size(name).n_files
         if n_files < max(n_batches, 2):
             source = storage.join_path(landing_folder, name)
             if not storage.exists(self.spark, storage.join_path(source, "_SUCCESS")):
-                n_parts = n_batches * self._files_per_batch(self.size_in_bytes(name) / n_batches)
+                n_parts = n_batches * self._files_per_batch(self.size(name).n_bytes / n_batches)
                 write_table(self.read(name).repartition(n_parts), source)
             n_files = sum(file.startswith("part-") for file in storage.list_names(self.spark, source))
-        cores = self.spark.sparkContext.defaultParallelism
-        per_batch = min(math.ceil(n_files / n_batches), cores * MAX_REPLAY_FILES_PER_CORE)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(source)
+        return self._stream(name, source, math.ceil(n_files / n_batches))
 
     def partitions_for(self, name: str) -> int:
         """Return how many partitions suit a stream over a table: one per core, or a few if it is large."""
-        cores = self.spark.sparkContext.defaultParallelism
-        by_size = math.ceil(self.size_in_bytes(name) / MAX_REPLAY_FILE_BYTES)
-        return min(max(cores, by_size), cores * MAX_REPLAY_FILES_PER_CORE)
+        by_size = math.ceil(self.size(name).n_bytes / MAX_REPLAY_FILE_BYTES)
+        return min(max(self._cores, by_size), self._cores * MAX_BATCH_FILES_PER_CORE)
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _stream(self, name: str, folder: str, files_per_batch: float = math.inf) -> DataFrame:
+        limit = min(files_per_batch, self._cores * MAX_BATCH_FILES_PER_CORE)
+        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit).parquet(folder)
 
     def _files_per_batch(self, batch_bytes: float) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        for_cores = min(cores, math.ceil(batch_bytes / MIN_REPLAY_FILE_BYTES))
+        for_cores = min(self._cores, math.ceil(batch_bytes / MIN_REPLAY_FILE_BYTES))
         return max(1, for_cores, math.ceil(batch_bytes / MAX_REPLAY_FILE_BYTES))
 
 
-def spread(frame: DataFrame, stored_bytes: int, id_column: str) -> DataFrame:
-    """Deal a small table out to all cores by its unique id. A large one is left as it is scanned."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes >= cores * SPREAD_BELOW_BYTES_PER_CORE or id_column not in frame.columns:
-        return frame
-    return frame.repartition(cores, id_column)
+def spread(table: DataFrame, size: StoredSize, id_column: str | None) -> DataFrame:
+    """Deal a Parquet table out to all cores, unless its scan keeps them busy anyway.
+
+    Rows are dealt by their unique id, if they have one, so that later steps per row need no shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_large = size.n_bytes >= cores * SPREAD_BELOW_BYTES_PER_CORE
+    if is_large and (size.n_files > cores or _tasks_with_rows(table) >= cores):
+        return table
+    return table.repartition(cores, id_column) if id_column in table.columns else table.repartition(cores)
+
+
+def _tasks_with_rows(table: DataFrame) -> int:
+    """A file is split between tasks only at its row groups, of which even a large one may have few."""
+    return table.select(F.spark_partition_id()).distinct().count()

@@ -8,12 +8,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class StoredSize(NamedTuple):
+    """How much lies at a path."""
+
+    n_bytes: int
+    n_files: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any one of them.
 
@@ -42,6 +50,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with_totals(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Materialize ``frame``, and compute aggregates over all its rows in the same pass.
+
+    They are observed in the job's last stage, where Spark counts a retried task only once.
+    """
+    observation = Observation()
+    named = (aggregate.alias(f"total_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(frame.observe(observation, *named)), list(observation.get.values())
+
+
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -61,10 +79,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Return the stored size of a file, or of everything under a folder."""
+def stored_size(spark: SparkSession, path: str) -> StoredSize:
+    """Measure a file, or everything under a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return StoredSize(summary.getLength(), summary.getFileCount())
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:

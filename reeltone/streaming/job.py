@@ -5,13 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltone.session import concurrently
 from reeltone.sources.batches import BatchTables, Table
+from reeltone.sources.tables import Tables
 from reeltone.storage import join_path
 
 # Deduplication remembers every id, which is more than executor heaps could hold.
@@ -24,45 +27,53 @@ STATE_STORE = {
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps ``TABLES`` under one folder up to date.
+    """A streaming query that reads the tables ``SOURCES`` and keeps ``TABLES`` in a folder up to date.
 
     After a stop Spark repeats the unfinished micro-batch under the same number, and the tables
     ignore a number that they have already taken. So a job that is started again on the same folder
     loses nothing and counts nothing twice.
     """
 
+    SOURCES: ClassVar[tuple[str, ...]] = ("review_feed",)
     TABLES: ClassVar[Mapping[str, Table]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
         self.tables = BatchTables(spark, folder, self.TABLES)
-        self._checkpoint = join_path(folder, "_checkpoint")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Apply the steps that need state across batches, such as dropping redelivered rows."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Make one stream of the sources, and apply the steps that need state across batches."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         """Return the rows that one micro-batch adds to each table."""
 
-    def start(self, stream: DataFrame, n_partitions: int | None = None, **trigger) -> StreamingQuery:
-        """Start the query with a Spark trigger, such as ``processingTime="1 minute"``.
+    def start(self, *streams: DataFrame, n_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the query on a stream per source, with a trigger such as ``processingTime="1 minute"``.
 
         ``n_partitions`` divides the state and is fixed by the first start; it defaults to the
         session's shuffle partitions.
         """
         writer = (
-            self.prepare(stream)
+            self.prepare(*streams)
             .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self._checkpoint)
+            .option("checkpointLocation", join_path(self.folder, "_checkpoint"))
         )
         partitions = {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}
-        with _configured(stream.sparkSession, {**STATE_STORE, **partitions}):
+        with _configured(self.spark, {**STATE_STORE, **partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame, n_partitions: int | None = None) -> None:
+    def catch_up(self, *streams: DataFrame, n_partitions: int | None = None) -> None:
         """Process, batch by batch, everything that has arrived so far, and then stop."""
-        self.start(stream, n_partitions, availableNow=True).awaitTermination()
+        self.start(*streams, n_partitions=n_partitions, availableNow=True).awaitTermination()
+
+    def backfill(self, tables: Tables) -> None:
+        """Replay stored tables through the job, in several batches."""
+        landing = join_path(self.folder, "_landing")
+        streams = concurrently(self.spark, [partial(tables.replay, name, landing) for name in self.SOURCES])
+        self.catch_up(*streams, n_partitions=max(map(tables.partitions_for, self.SOURCES)))
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Store the changes of one micro-batch."""

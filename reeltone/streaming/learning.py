@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.labels import is_known
-from reeltone.operators.classifiers import ClassSizes, Model, class_totals, naive_bayes_on_counts
+from reeltone.operators import naive_bayes
 from reeltone.operators.cleaning import Cleaner
-from reeltone.operators.feed import distinct_events
+from reeltone.operators.model import Model
 from reeltone.operators.rows import first_per_text, labelled
-from reeltone.operators.vectorizers import Vectorizer, count_terms, smoothed_idf, term_statistics
+from reeltone.operators.vectorizers import EVERY_TEXT, Vectorizer, smoothed_idf, term_statistics
 from reeltone.sources.batches import Table
-from reeltone.storage import materialize
+from reeltone.streaming.copies import first_deliveries
 from reeltone.streaming.job import StreamJob, summed_by
 
 
@@ -33,6 +33,7 @@ def _merge_terms(rows: DataFrame) -> DataFrame:
 class DistinctReviews(StreamJob):
     """Keeps the row with the lowest id of every text, even if it comes last, and counts the copies."""
 
+    SOURCES = ("train_reviews",)
     TABLES = {
         "corpus": Table("review_id long, review string, sentiment string, n_copies long", _merge_copies)
     }
@@ -53,33 +54,27 @@ class CountingJob(StreamJob):
         super().__init__(spark, folder)
         self.cleaner = cleaner
 
-    def term_counts(self, reviews: DataFrame) -> DataFrame:
-        """Exchange the raw ``review`` for one row per distinct term."""
-        return count_terms(Vectorizer().analyze(self.cleaner.clean(reviews)))
-
 
 class LiveVocabulary(CountingJob):
     """Keeps the uses and document frequency of every term, each feed event being one document."""
 
     TABLES = {
-        "terms": Table("term string, occurrences long, n_docs long, first_seen timestamp", _merge_terms),
-        "corpus_size": Table("n_docs long", summed_by()),
+        "terms": Table("term string, occurrences long, n_docs long, first_seen timestamp", _merge_terms)
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_events(stream.select("event_id", "received_at", "review"))
+        return first_deliveries(stream.select("event_id", "received_at", "review"))
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events = materialize(batch)
-        return {
-            "terms": term_statistics(self.term_counts(events), F.min("received_at").alias("first_seen")),
-            "corpus_size": events.agg(F.count("*").alias("n_docs")),
-        }
+        analyzed = Vectorizer().analyze(self.cleaner.clean(batch))
+        counted = analyzed.withColumn("terms", F.concat(F.array(F.lit(EVERY_TEXT)), "terms"))
+        return {"terms": term_statistics(counted, F.min("received_at").alias("first_seen"))}
 
     def result(self) -> DataFrame:
         """Return the vocabulary so far. Every document changes every ``idf``, so that is not stored."""
-        n_documents = self.tables.read("corpus_size").scalar()
-        return self.tables.read("terms").withColumn("idf", smoothed_idf(F.col("n_docs"), n_documents))
+        terms, is_term = self.tables.read("terms"), F.col("term") != EVERY_TEXT
+        n_documents = terms.where(~is_term).agg(F.sum("n_docs")).scalar()
+        return terms.where(is_term).withColumn("idf", smoothed_idf(F.col("n_docs"), n_documents))
 
 
 class IncrementalNaiveBayes(CountingJob):
@@ -88,21 +83,19 @@ class IncrementalNaiveBayes(CountingJob):
     The model is stored as its counts, to which a batch only adds, so no review is read twice.
     """
 
+    SOURCES = ("train_reviews",)
     TABLES = {
         "term_counts": Table("term string, n_negative long, n_positive long", summed_by("term")),
-        "class_sizes": Table("negative long, positive long", summed_by()),
         "quarantine": Table("review_id long, review string, sentiment string"),
     }
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         examples = labelled(batch).select("review_id", "label", "review")
         return {
-            "term_counts": class_totals(self.term_counts(examples)),
-            "class_sizes": examples.agg(*ClassSizes.counts()),
+            "term_counts": naive_bayes.count_by_class(self.cleaner.clean(examples)),
             "quarantine": batch.where(~is_known(F.col("sentiment"))),
         }
 
     def model(self) -> Model:
         """Return the model learned so far. Fails while a class has no rows."""
-        sizes = ClassSizes(*(self.tables.read("class_sizes").first() or (0, 0)))
-        return naive_bayes_on_counts(self.tables.read("term_counts"), sizes, self.cleaner)
+        return naive_bayes.model_of_counts(self.tables.read("term_counts"), self.cleaner)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.labels import NEGATIVE, is_known
 from reeltone.functions.times import MICROS_PER_HOUR, utc_date
-from reeltone.operators.feed import distinct_events, paired_confusion
+from reeltone.operators.feed import paired_confusion
 from reeltone.operators.metrics import CELLS, with_ratios
 from reeltone.operators.profiling import top_words, word_counts
 from reeltone.sources.batches import Table
-from reeltone.storage import materialize
+from reeltone.storage import materialize, materialize_with_totals
+from reeltone.streaming.copies import first_deliveries
 from reeltone.streaming.job import summed_by
 from reeltone.streaming.scoring import ScoringJob
 
@@ -52,15 +53,14 @@ class DailyTopWords(ScoringJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_on = utc_date(F.col("received_at")).alias("received_on")
-        return distinct_events(stream.select("event_id", received_on, "review"))
+        return first_deliveries(stream.select("event_id", received_on, "review"))
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        cleaned = materialize(self.scorer.cleaner.clean(batch))
+        day = F.col("received_on")
+        cleaned, days = materialize_with_totals(self.scorer.cleaner.clean(batch), F.min(day), F.max(day))
         classes = self.scorer.score_cleaned(cleaned).select("event_id", "predictions")
         added = materialize(word_counts(cleaned.join(classes, "event_id"), DAY_AND_CLASS))
-
-        first_day, last_day = cleaned.agg(F.min("received_on"), F.max("received_on")).first()
-        earlier = self.tables.read("word_counts").where(F.col("received_on").between(first_day, last_day))
+        earlier = self.tables.read("word_counts").where(day.between(*days))
         totals = self.TABLES["word_counts"].merge(added.unionByName(earlier))
         return {"word_counts": added, "top_words": top_words(totals, DAY_AND_CLASS)}
 
@@ -93,7 +93,7 @@ class SentimentWindows(ScoringJob):
             .when(F.col("posted_at").isNull(), "no_posting_time")
             .when(delay > MAX_DELAY_HOURS * MICROS_PER_HOUR, "late")
         )
-        return distinct_events(stream.drop("platform")).withColumn("reason", reason)
+        return first_deliveries(stream.drop("platform")).withColumn("reason", reason)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         events, is_accepted = materialize(batch), F.col("reason").isNull()
@@ -115,13 +115,6 @@ class SentimentWindows(ScoringJob):
         return self.tables.read("windows").withColumn("negative_share", share)
 
 
-def events_and_verdicts(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Merge the review feed and the verdicts into the one stream that :class:`LiveMetrics` reads."""
-    events = feed.select("event_id", "review_id", "received_at", "review")
-    usable = verdicts.where(is_known(F.col("sentiment"))).select("review_id", "sentiment", "labelled_at")
-    return events.unionByName(usable, allowMissingColumns=True)
-
-
 class LiveMetrics(ScoringJob):
     """Keeps daily confusion counts of events against the verdicts given within a week of them.
 
@@ -130,21 +123,25 @@ class LiveMetrics(ScoringJob):
     and emit every pair of a much-edited, much-judged review.
     """
 
+    SOURCES = ("review_feed", "feed_labels")
     TABLES = {
         "events": Table("review_id long, received_at timestamp, predictions string"),
         "verdicts": Table("review_id long, sentiment string, labelled_at timestamp"),
         "daily": Table("received_on date, tn long, fp long, fn long, tp long", summed_by("received_on")),
     }
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["event_id", "review_id", "sentiment", "labelled_at"])
+    def prepare(self, feed: DataFrame, verdicts: DataFrame) -> DataFrame:
+        events = feed.select("event_id", "review_id", "received_at", "review")
+        usable = verdicts.where(is_known(F.col("sentiment"))).select("review_id", "sentiment", "labelled_at")
+        both = events.unionByName(usable, allowMissingColumns=True)
+        return first_deliveries(both, ["event_id", *usable.columns])
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        arrivals, is_event = materialize(batch), F.col("event_id").isNotNull()
-        scored = self.scorer.score(arrivals.where(is_event))
-        events = materialize(scored.select("review_id", "received_at", "predictions"))
+        instant, is_event = F.unix_micros(F.coalesce("received_at", "labelled_at")), F.isnotnull("event_id")
+        arrivals, span = materialize_with_totals(self.scorer.score(batch), F.min(instant), F.max(instant))
+        events = arrivals.where(is_event).select("review_id", "received_at", "predictions")
         verdicts = arrivals.where(~is_event).select("review_id", "sentiment", "labelled_at")
-        earlier_events, earlier_verdicts = self._possible_partners(arrivals)
+        earlier_events, earlier_verdicts = self._possible_partners(arrivals, *span)
 
         def meeting(rows: DataFrame, new_events: bool) -> DataFrame:
             return rows.withColumn("new_events", F.lit(new_events))
@@ -161,12 +158,10 @@ class LiveMetrics(ScoringJob):
         """Return the counts and the accuracy of each day that has pairs so far."""
         return with_ratios(self.tables.read("daily")).select("received_on", *CELLS, "accuracy")
 
-    def _possible_partners(self, arrivals: DataFrame) -> list[DataFrame]:
+    def _possible_partners(self, arrivals: DataFrame, first: int, last: int) -> list[DataFrame]:
         """Return the stored events and verdicts of the batch's reviews that are near it in time."""
-        instant = F.unix_micros(F.coalesce("received_at", "labelled_at"))
-        reach = VERDICT_HOURS * MICROS_PER_HOUR
-        bounds = arrivals.agg(F.min(instant) - reach, F.max(instant) + reach).first()
-        start, end = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+        reach = F.lit(VERDICT_HOURS * MICROS_PER_HOUR)
+        start, end = F.timestamp_micros(F.lit(first) - reach), F.timestamp_micros(F.lit(last) + reach)
         reviews = arrivals.select("review_id").distinct()
         return [
             self.tables.read(table).where(F.col(time).between(start, end)).join(reviews, "review_id", "semi")

@@ -6,17 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltone.operators.classifiers import Model
-from reeltone.operators.feed import distinct_events
-from reeltone.operators.fetched_files import (
-    QUARANTINE_SCHEMA,
-    judge_files,
-    read_records,
-    rejected_files,
-)
+from reeltone.operators.fetched_files import QUARANTINE_SCHEMA, judge_files, read_records, rejected_files
+from reeltone.operators.model import Model
 from reeltone.operators.scoring import Scorer
 from reeltone.sources.batches import Table
 from reeltone.storage import materialize
+from reeltone.streaming.copies import first_deliveries
 from reeltone.streaming.job import StreamJob
 
 
@@ -39,7 +34,7 @@ class EventPredictions(ScoringJob):
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_events(stream.select("event_id", "review_id", "received_at", "review"))
+        return first_deliveries(stream.select("event_id", "review_id", "received_at", "review"))
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         return {"predictions": self.scorer.score(batch)}
@@ -52,6 +47,7 @@ class EventPredictions(ScoringJob):
 class FilePredictions(ScoringJob):
     """Checks each arriving CSV file on its own, and labels its records or quarantines it."""
 
+    SOURCES = ("review_files",)
     TABLES = {
         "predictions": Table(
             "file_id long, record_no long, review string, predictions string, score double"
@@ -60,13 +56,12 @@ class FilePredictions(ScoringJob):
     }
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        key = ["file_id", "record_no"]
-        verdicts = materialize(judge_files(batch))
+        judged, key = materialize(judge_files(batch)), ["file_id", "record_no"]
         # Dealing the records out keeps one very large file from being scored by a single task.
-        records = materialize(read_records(batch, verdicts).select(*key, "review").repartition(*key))
+        records = read_records(judged).select(*key, "review").repartition(*key)
         return {
-            "predictions": records.join(self.scorer.score(records), key),
-            "quarantine": rejected_files(batch, verdicts),
+            "predictions": records.join(self.scorer.score(records).hint("shuffle_hash"), key),
+            "quarantine": rejected_files(judged),
         }
 
     def result(self) -> DataFrame:

@@ -43,7 +43,8 @@ STEP_2 = _table("""ational:ate tional:tion enci:ence anci:ance izer:ize bli:ble
     ousli:ous ization:ize ation:ate ator:ate alism:al iveness:ive fulness:ful ousness:ous aliti:al
     iviti:ive biliti:ble fulli:ful logi:log""")
 STEP_3 = _table("icate:ic ative: alize:al iciti:ic ical:ic ful: ness:")
-STEP_4 = _table("al: ance: ence: er: ic: able: ible: ant: ement: ment: ent: ion: ou: ism: ate: iti: ous: ive: ize:")
+STEP_4 = _table("""al: ance: ence: er: ic: able: ible: ant: ement: ment: ent: ion: ou: ism: ate: iti:
+    ous: ive: ize:""")
 
 
 def _shape(word):
@@ -62,7 +63,8 @@ def _ends_short(word):
 
 
 def _swap_longest(word, rules, above):
-    old, new = max((rule for rule in rules if word.endswith(rule[0])), key=lambda rule: len(rule[0]), default=("", ""))
+    fitting = [rule for rule in rules if word.endswith(rule[0])]
+    old, new = max(fitting, key=lambda rule: len(rule[0]), default=("", ""))
     base = word.removesuffix(old)
     if _measure(base + "l" if old == "logi" else base) <= above or (old == "ion" and base[-1] not in "st"):
         return word
@@ -167,7 +169,8 @@ def judge_file(content):
         return "malformed", None
     if "review" not in records[0]:
         return "no_review_column", None
-    rows = [dict(reversed(list(zip(records[0], record + [None] * len(records[0]))))) for record in records[1:]]
+    header, *data = records
+    rows = [dict(reversed(list(zip(header, record + [None] * len(header))))) for record in data]
     status = "labelled" if "sentiment" in records[0] else "unlabelled"
     return status, [(row["review"], row.get("sentiment")) for row in rows]
 
@@ -221,7 +224,8 @@ class Corpus:
         """Return the shortest dictionary form of a token in one word class."""
         swapped = [token.removesuffix(old) + new for old, new in SWAPS[word_class] if token.endswith(old)]
         candidates = [token, *(sorted(self._irregular.get((token, word_class), [])) or swapped)]
-        return min((word for word in candidates if (word, word_class) in self._lexicon), key=len, default=token)
+        listed = [word for word in candidates if (word, word_class) in self._lexicon]
+        return min(listed, key=len, default=token)
 
     @cached_property
     def _lexicon(self):
@@ -276,9 +280,9 @@ class Matrix:
         return np.bincount(self.columns, self.values * per_row[self.rows], self.width)
 
 
-def objective(matrix, y, coefs, classifier):
+def objective(matrix, y, coefs, classifier, penalty=1.0):
     """Return the training objective, its gradient, and its Hessian as a function of a direction."""
-    penalized, signed = np.ones(matrix.width), y * matrix.times(coefs)
+    penalized, signed = np.full(matrix.width, penalty), y * matrix.times(coefs)
     if classifier == "Logistic Regression":
         penalized[-1], miss = 0, np.exp(-np.logaddexp(0, signed))
         loss, slope, bend = np.logaddexp(0, -signed), -miss, miss * (1 - miss)
@@ -292,19 +296,21 @@ def objective(matrix, y, coefs, classifier):
     )
 
 
-def exact_fit(matrix, y, classifier):
+def exact_fit(matrix, y, classifier, penalty=1.0, smoothing=1.0):
     """Return the coefficients and, last, the intercept: in closed form, or by Newton's method."""
     if classifier == "Multinomial Naive Bayes":
         sums = [matrix.transposed_times(1.0 * (y == sign)) for sign in (-1, 1)]
-        negative, positive = (np.append((s[:-1] + 1) / (s[:-1] + 1).sum(), s[-1]) for s in sums)
+        negative, positive = (
+            np.append((total[:-1] + smoothing) / (total[:-1] + smoothing).sum(), total[-1]) for total in sums
+        )
         return np.log(positive / negative)
     coefs = np.zeros(matrix.width)
     while True:
-        value, gradient, hessian = objective(matrix, y, coefs, classifier)
+        value, gradient, hessian = objective(matrix, y, coefs, classifier, penalty)
         if (gradient**2).sum() < 1e-9:
             return coefs
         step = _conjugate_gradient(hessian, -gradient)
-        while objective(matrix, y, coefs + step, classifier)[0] > value:
+        while objective(matrix, y, coefs + step, classifier, penalty)[0] > value:
             step /= 2
         coefs = coefs + step
 

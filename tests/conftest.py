@@ -14,6 +14,7 @@ def spark():
     # A time zone far from UTC exposes any date arithmetic that depends on the session.
     options = {
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 """Reading tables without Spark, and comparing results."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -28,6 +29,14 @@ def run_duckdb(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def assert_matches_statement(frame, folder, statement):
+    """Compare a DataFrame's columns, types and rows with what DuckDB makes of a statement."""
+    actual, expected = frame.toArrow(), run_duckdb(folder, statement)
+    assert actual.column_names == expected.column_names
+    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
 def assert_same_rows(actual, expected):
     """Compare two lists of dicts in any order, and their floats to nine digits."""
     assert len(actual) == len(expected)
@@ -65,3 +74,12 @@ def as_tuples(frame):
     """Return a DataFrame's rows as sorted tuples, nulls first."""
     rows = (tuple(row.values()) for row in as_dicts(frame))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def read_csv_folder(folder):
+    """Return the records of all the CSV files that Spark wrote to a folder."""
+    records = []
+    for path in folder.glob("part-*"):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records

@@ -6,9 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reeltone.operators import lookup, objectives
-from reeltone.operators.classifiers import CLASSIFIERS, LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
+from reeltone import solver
+from reeltone.operators import lookup
 from reeltone.operators.language import Language
+from reeltone.operators.model import CLASSIFIERS, LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
+from reeltone.operators.rows import training_rows
+from reeltone.operators.sampling import sample_rows
 from reeltone.plans.training import fit_on_all
 from reeltone.queries import feed_sql, training
 from reeltone.queries.evaluation_sql import EVALUATE_MODEL
@@ -45,12 +48,30 @@ def test_iterative_fits_reach_the_minimum(spark, data_dir, corpus, query, classi
 
 
 @pytest.mark.parametrize(("query", "classifier", "tolerance"), FITS)
-def test_models_too_wide_to_broadcast_reach_it_too(spark, awkward_dir, monkeypatch, query, classifier, tolerance):
-    monkeypatch.setattr(objectives, "MAX_BROADCAST_FEATURES", 0)
+def test_models_too_wide_to_broadcast_reach_it_too(
+    spark, awkward_dir, monkeypatch, query, classifier, tolerance
+):
+    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", 0)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     assert_near_minimum(query(spark, awkward_dir), brute_force.Corpus(awkward_dir), classifier, tolerance)
 
 
+@pytest.mark.parametrize(
+    ("classifier", "max_broadcast"), [(NAIVE_BAYES, 99), (LOGISTIC_REGRESSION, 99), (LOGISTIC_REGRESSION, 0)]
+)
+def test_settings_reach_the_fit(tables, monkeypatch, classifier, max_broadcast):
+    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", max_broadcast)
+    corpus = brute_force.Corpus(tables.folder)
+    bags = corpus.bags(corpus.training)
+    idf = fit_idf(bags, 12)
+    exact = exact_fit(Matrix(bags, idf, "sublinear"), signs(corpus.training), classifier, 1 / 4, 0.3)
+
+    settings = TrainingSettings(classifier=classifier, max_features=12, loss_weight=4, smoothing=0.3)
+    model = fit_on_all(training_rows(tables.read("train_reviews")), tables.language, settings)
+    terms, _, coefs = zip(*as_tuples(model.terms))
+    assert list(terms) == list(idf) and [*coefs, model.intercept] == pytest.approx(exact, abs=0.02)
+
+
 @pytest.mark.parametrize("classifier", CLASSIFIERS)
 def test_an_empty_class_is_an_error(spark, classifier):
     rows = table_of(spark, "review_id long, label int, review string", [(1, 1, "good"), (2, 1, "fine")])
@@ -63,7 +84,8 @@ def test_an_empty_class_is_an_error(spark, classifier):
     [(LOGISTIC_REGRESSION, math.log(2)), (NAIVE_BAYES, math.log(2)), (LINEAR_SVC, 2 / 7)],
 )
 def test_texts_without_terms_fit_the_intercept_alone(spark, classifier, intercept):
-    rows = table_of(spark, "review_id long, label int, review string", [(1, 1, ""), (2, 1, None), (3, 0, "a")])
+    texts = [(1, 1, ""), (2, 1, None), (3, 0, "a")]
+    rows = table_of(spark, "review_id long, label int, review string", texts)
     model = fit_on_all(rows, Language(), TrainingSettings(classifier=classifier))
     assert model.terms.isEmpty() and model.intercept == pytest.approx(intercept, abs=0.01)
 
@@ -76,7 +98,8 @@ def test_predict_with_stem_model(spark, data_dir, corpus):
     test_bags = corpus.bags(rows, "stem")
     exact = 1 / (1 + np.exp(-Matrix(test_bags, idf, "sublinear").times(coefs)))
 
-    ids, n_known, probabilities, predictions = zip(*as_tuples(training.predict_with_stem_model(spark, data_dir)))
+    scored = as_tuples(training.predict_with_stem_model(spark, data_dir))
+    ids, n_known, probabilities, predictions = zip(*scored)
     assert list(ids) == [row["review_id"] for row in rows]
     assert list(n_known) == [len(bag.keys() & idf) for bag in test_bags]
     assert np.abs(probabilities - exact).max() < 0.005
@@ -121,11 +144,30 @@ def test_compare_feature_sets(spark, data_dir, corpus):
                 for bags in sets
             ]
         weighting = name.removeprefix("ngram_")
-        exact = exact_accuracy(sets[1], corpus.training, sets[2], corpus.testing, idf, weighting, LOGISTIC_REGRESSION)
+        exact = exact_accuracy(
+            sets[1], corpus.training, sets[2], corpus.testing, idf, weighting, LOGISTIC_REGRESSION
+        )
         expected.append((name, len(idf), len(corpus.training), len(corpus.testing), close_to(exact, corpus)))
     assert as_tuples(training.compare_feature_sets(spark, data_dir)) == expected
 
 
+def test_learning_curve(spark, data_dir, corpus):
+    curve = as_tuples(training.learning_curve(spark, data_dir))
+    sizes = [size for size, _, _ in curve]
+    assert sizes[-1] == len(corpus.training) and sizes[0] < 400
+    assert sizes[:-1] == [size // 4 for size in sizes[1:]]
+
+    population = table_of(spark, "review_id long", ((row["review_id"],) for row in corpus.training))
+    test_bags = corpus.bags(corpus.testing)
+    for size, n_features, accuracy in curve:
+        drawn = {review_id for (review_id,) in as_tuples(sample_rows(population, size))}
+        rows = [row for row in corpus.training if row["review_id"] in drawn]
+        bags = corpus.bags(rows)
+        idf = fit_idf(bags, 50_000)
+        exact = exact_accuracy(bags, rows, test_bags, corpus.testing, idf, "sublinear", LINEAR_SVC)
+        assert (n_features, accuracy) == (len(idf), close_to(exact, corpus))
+
+
 def test_retrain_with_feedback(spark, data_dir, corpus):
     statement = f"SELECT * FROM ({feed_sql.ATTACH_TRUTH}) JOIN {CURRENT_REVIEWS} USING (review_id)"
     known = {row["review"] for row in corpus.training}

@@ -54,14 +54,15 @@ def test_statuses_of_the_hand_made_files(spark, awkward_dir):
 def test_random_files_are_read_as_by_a_character_level_reader(spark):
     # Deliberately corrupted CSV, made up for the test.
     rng, pieces = random.Random(5), ['"', '""', '"a"', ",", "\n", "\r\n", "\r", "x", " ", "\\", "\x85", "😀"]
-    headers = ["", "review\n", "review,sentiment\r\n", '"sentiment",,"review"\n', "\N{BYTE ORDER MARK}review,a\n"]
+    headers = ["", "review\n", "review,sentiment\r\n", '"sentiment",,"review"\n']
+    headers.append("\N{BYTE ORDER MARK}review,a\n")
     contents = [rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(8000)]
     files = table_of(spark, SCHEMAS["review_files"], ((n, "f", text) for n, text in enumerate(contents)))
     judged = list(map(brute_force.judge_file, contents))
 
-    verdicts = judge_files(files.repartition(2))
-    assert [row[2] for row in as_tuples(verdicts)] == [status for status, _ in judged]
-    assert as_tuples(read_records(files, verdicts)) == [
+    parsed = judge_files(files.repartition(2))
+    assert as_tuples(parsed.select("file_id", "status")) == list(enumerate(status for status, _ in judged))
+    assert as_tuples(read_records(parsed)) == [
         (file_id, number, "f", *record)
         for file_id, (_, records) in enumerate(judged)
         for number, record in enumerate(records or [], start=1)
@@ -100,7 +101,10 @@ def test_loading_in_instalments_with_a_stop_equals_one_load(spark, tables, tmp_p
 
 
 def test_merge_labelled_files(spark, data_dir, corpus, tmp_path):
-    merged = {row["review"]: ("corpus", row["review_id"], 0, row["review"], row["sentiment"]) for row in corpus.distinct}
+    merged = {
+        row["review"]: ("corpus", row["review_id"], 0, row["review"], row["sentiment"])
+        for row in corpus.distinct
+    }
     for file_id, _, status, records in fetches(corpus):
         for number, record in enumerate(records if status == "labelled" else [], start=1):
             merged.setdefault(record[0], ("file", file_id, number, *record))
@@ -113,7 +117,8 @@ def test_a_stopped_merge_leaves_the_corpus_readable(spark, tables, tmp_path, mon
     stored.start_with(tables.read("train_reviews"))
     before = as_tuples(stored.rows())
     schema = "file_id long, record_no long, review string, sentiment string"
-    newcomers = table_of(spark, schema, [(2, 1, "new", "negative"), (1, 9, "new", None), (1, 1, None, "positive")])
+    records = [(2, 1, "new", "negative"), (1, 9, "new", None), (1, 1, None, "positive")]
+    newcomers = table_of(spark, schema, records)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(storage, "create_marker", refuse_to_commit)
         stored.merge(newcomers)
@@ -123,7 +128,8 @@ def test_a_stopped_merge_leaves_the_corpus_readable(spark, tables, tmp_path, mon
 
 
 def test_stream_score_files(spark, data_dir, corpus, tmp_path):
-    judged = {file["file_id"]: brute_force.judge_file(file["content"]) for file in corpus.table("review_files")}
+    files = corpus.table("review_files")
+    judged = {file["file_id"]: brute_force.judge_file(file["content"]) for file in files}
     reviews = [
         (file_id, number, record[0], record[0])
         for file_id, (_, records) in judged.items()
@@ -135,4 +141,5 @@ def test_stream_score_files(spark, data_dir, corpus, tmp_path):
     expected = as_tuples(scored.select("file_id", "record_no", "raw", "predictions", "score"))
     assert as_tuples(streams.stream_score_files(spark, data_dir, str(tmp_path))) == expected
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/*").select("file_id", "status")
-    assert as_tuples(quarantine) == sorted((n, status) for n, (status, found) in judged.items() if found is None)
+    rejected = [(file_id, status) for file_id, (status, records) in judged.items() if records is None]
+    assert as_tuples(quarantine) == sorted(rejected)

@@ -1,43 +1,20 @@
-"""The batch jobs from end to end, through the library and through the command line."""
+"""The batch jobs from end to end."""
 
-import csv
-import json
 import math
 
 import pytest
 
-from reeltone import cli, storage
-from reeltone.operators.classifiers import NAIVE_BAYES
+from reeltone import storage
+from reeltone.operators.model import NAIVE_BAYES
 from reeltone.operators.rows import training_rows
 from reeltone.plans import live
 from reeltone.plans.preparation import prepare_corpus
 from reeltone.plans.training import fit_on_all, train, workspace_models
 from reeltone.queries import evaluation, feed, feed_sql, rows, training
 from reeltone.queries.inputs import basic_cleaner, latest_model
-from reeltone.settings import Settings, TrainingSettings
+from reeltone.settings import TrainingSettings
 from tests import awkward_tables, brute_force
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_rows, run_duckdb
-
-
-def read_csv_folder(folder):
-    records = []
-    for path in folder.glob("part-*"):
-        with path.open(newline="", encoding="utf-8") as file:
-            records += csv.DictReader(file)
-    return records
-
-
-def write_csv_file(path, records, columns):
-    with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, columns, extrasaction="ignore")
-        writer.writeheader()
-        writer.writerows(records)
-    return str(path)
-
-
-def write_settings(folder, **values):
-    (folder / "settings.json").write_text(json.dumps({"workspace": str(folder / "work"), **values}))
-    return ["--settings", str(folder / "settings.json")]
+from tests.helpers import as_dicts, as_tuples, assert_matches_statement, assert_same_rows, read_csv_folder
 
 
 def test_preparation_reports_what_it_leaves_out(spark, tables, tmp_path):
@@ -102,9 +79,11 @@ def test_train_then_infer(spark, sample_dir):
         result = results[row["review_id"]]
         assert result["sentiment"] == row["sentiment"]
         assert (result["score"] > 0) == (result["predictions"] == "positive")
-        assert score_of_text.setdefault(tuple(corpus.clean(row["review"])), result["score"]) == result["score"]
+        tokens = tuple(corpus.clean(row["review"]))
+        assert score_of_text.setdefault(tokens, result["score"]) == result["score"]
     assert len(results) == len(corpus.table("test_reviews"))
-    assert sum(row["sentiment"] == row["predictions"] for row in results.values()) >= 0.75 * len(corpus.testing)
+    n_right = sum(row["sentiment"] == row["predictions"] for row in results.values())
+    assert n_right >= 0.75 * len(corpus.testing)
 
 
 def test_select_best_model(spark, sample_dir, tables, tmp_path):
@@ -160,17 +139,18 @@ def test_upserts_resume_at_the_first_unfinished_week(spark, tables, tmp_path, mo
     monkeypatch.setattr(storage, "create_marker", stop_at_the_third)
     with pytest.raises(ConnectionError):
         feed.upsert_predictions(spark, tables.folder, str(tmp_path))
-    expected = run_duckdb(tables.folder, feed_sql.UPSERT_PREDICTIONS).to_pylist()
     for _ in range(2):
-        assert_same_rows(as_dicts(feed.upsert_predictions(spark, tables.folder, str(tmp_path))), expected)
+        current = feed.upsert_predictions(spark, tables.folder, str(tmp_path))
+        assert_matches_statement(current, tables.folder, feed_sql.UPSERT_PREDICTIONS)
     assert markers == sorted([*set(markers), markers[2]])
 
 
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, tables, tmp_path):
-    table, events = live.PredictionTable(spark, str(tmp_path), latest_model(tables)), tables.read("review_feed")
+    table = live.PredictionTable(spark, str(tmp_path), latest_model(tables))
+    events = tables.read("review_feed")
     for name, part in (("c", 2), ("a", 1), ("a", 1), ("b", 0), ("again", 2)):
         table.upsert(name, events.where(f"event_id % 3 = {part}"))
-    assert_same_rows(as_dicts(table.rows()), run_duckdb(tables.folder, feed_sql.UPSERT_PREDICTIONS).to_pylist())
+    assert_matches_statement(table.rows(), tables.folder, feed_sql.UPSERT_PREDICTIONS)
 
 
 def test_rescoring_keeps_each_models_predictions_and_needs_two_models(spark, tables, tmp_path):
@@ -180,43 +160,3 @@ def test_rescoring_keeps_each_models_predictions_and_needs_two_models(spark, tab
     assert sizes == {"predictions_02.03.2025_18.40": n_reviews, "predictions_28.12.2024_23.59": n_reviews}
     one_model = awkward_tables.write(tmp_path / "in", saved_models=awkward_tables.MODELS[:1])
     assert feed.rescore_with_new_model(spark, one_model).isEmpty()
-
-
-def test_the_command_line_trains_on_and_labels_csv_files(spark, sample_dir, tmp_path, capsys):
-    test_rows, columns = read_rows(sample_dir, "test_reviews"), ["review", "sentiment"]
-    settings = write_settings(
-        tmp_path,
-        training_data=write_csv_file(tmp_path / "train.csv", read_rows(sample_dir, "train_reviews"), columns),
-        inference_data=write_csv_file(tmp_path / "test.csv", test_rows, columns),
-        training={"classifier": "Logistic Regression", "sample_size": 1000},
-    )
-    assert cli.main(["infer", *settings]) == 1
-    assert "holds no model" in capsys.readouterr().err
-
-    assert cli.main(["train", *settings]) == 0
-    assert cli.main(["infer", *settings]) == 0
-    assert float(capsys.readouterr().out.split("Test Accuracy: ")[1].split("%")[0]) >= 75
-    (folder,) = (tmp_path / "work").glob("predictions_*")
-    written = sorted(read_csv_folder(folder), key=lambda record: int(record["review_id"]))
-    assert [record["review"] for record in written] == [row["review"] or "" for row in test_rows]
-
-    unlabelled = write_csv_file(tmp_path / "new.csv", test_rows[:5], ["title_id", "review"])
-    options = ["--input", unlabelled, "--output", f"{tmp_path}/mine", "--model", folder.name.split("_", 1)[1]]
-    for _ in range(2):
-        assert cli.main(["infer", *settings, *options]) == 0
-    assert "Test Accuracy" not in capsys.readouterr().out
-    assert sorted(read_csv_folder(tmp_path / "mine"), key=lambda record: record["review_id"]) == written[:5]
-
-
-@pytest.mark.parametrize(
-    ("values", "message"),
-    [
-        ({"training": {"classifier": "Random Forest"}}, "Unknown classifier"),
-        ({"training": {"vectorizer": "word2vec"}}, "Unknown vectorizer"),
-        ({"training": {"cleaner": "fancy"}}, "Unknown cleaner"),
-        ({"trainig": {}}, "Unknown setting"),
-    ],
-)
-def test_mistaken_settings_are_rejected(tmp_path, values, message):
-    with pytest.raises(ValueError, match=message):
-        Settings.from_file(write_settings(tmp_path, **values)[1])

@@ -37,7 +37,8 @@ def test_an_absent_class_gives_null_rates_and_zero_ratios(spark):
     counts = thresholds(spark, [("negative", 0.2)])
     assert as_tuples(metrics.roc_points(counts)) == [(0, 0, math.inf, 0, None), (1, 0, 0.2, 1, None)]
     summary = metrics.summarize(counts).first()
-    assert (summary.accuracy, summary.precision, summary.recall, summary.f1, summary.roc_auc) == (1, 0, 0, 0, None)
+    assert (summary.accuracy, summary.precision, summary.recall, summary.f1) == (1, 0, 0, 0)
+    assert summary.roc_auc is None
 
 
 def test_no_rows_give_one_row_of_zeros(spark):

@@ -4,24 +4,17 @@ from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_duckdb
-
-TOPICS = ("rows", "profiles", "cleaning", "features", "training", "evaluation", "feed", "streams")
+from reeltone.queries.catalog import all_queries
+from tests.helpers import assert_matches_statement
 
 
 def stated_queries():
     """Yield each query with the statement of the same name in its neighbouring SQL module."""
-    for topic in TOPICS:
-        statements = import_module(f"reeltone.queries.{topic}_sql")
-        for name, query in vars(import_module(f"reeltone.queries.{topic}")).items():
-            is_query = getattr(query, "__module__", None) == f"reeltone.queries.{topic}"
-            if is_query and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        if statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_its_statement(spark, data_dir, query, statement):
-    actual, expected = query(spark, data_dir).toArrow(), run_duckdb(data_dir, statement)
-    assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert_matches_statement(query(spark, data_dir), data_dir, statement)

@@ -1,8 +1,6 @@
 """Deduplication, sampling, ranking and lookups, including the paths that only large data takes."""
 
 import math
-import random
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +21,8 @@ def ids(frame):
 
 
 def test_deduplication_keeps_the_first_row_and_is_idempotent(spark):
-    reviews = [(3, "a", "positive"), (1, "a", None), (4, "A", "x"), (6, None, "y"), (5, None, "z"), (7, "", "")]
+    reviews = [(3, "a", "positive"), (1, "a", None), (4, "A", "x")]
+    reviews += [(6, None, "y"), (5, None, "z"), (7, "", "")]
     once = first_per_text(table_of(spark, "review_id long, review string, sentiment string", reviews))
     assert as_tuples(once) == [(1, "a", None), (4, "A", "x"), (5, None, "z"), (7, "", "")]
     assert as_tuples(first_per_text(once)) == as_tuples(once)
@@ -77,16 +76,6 @@ def test_positions_run_through_all_ranges(spark, many_partitions):
     assert as_tuples(placed.select("place", "id")) == list(expected)
 
 
-def test_running_totals_cross_buckets_but_not_groups(spark):
-    values = random.Random(2).choices(range(9), k=60)
-    frame = table_of(
-        spark, "kind int, bucket int, step int, value long", ((n // 30, n // 7, n, v) for n, v in enumerate(values))
-    )
-    totals = ranking.with_running_totals(frame, ["kind"], "bucket", [F.col("step")], {"total": "value"})
-    expected = [*accumulate(values[:30]), *accumulate(values[30:])]
-    assert as_tuples(totals.select("step", "total")) == list(enumerate(expected))
-
-
 def test_an_oversized_small_table_is_an_error_and_not_cut(spark):
     with pytest.raises(ValueError, match="at most 5 things"):
         collect_bounded(spark.range(6), 5, "things")

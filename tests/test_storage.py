@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from reeltone import storage
-from reeltone.operators.classifiers import NAIVE_BAYES
 from reeltone.operators.language import Language
+from reeltone.operators.model import NAIVE_BAYES
 from reeltone.operators.rows import training_rows
 from reeltone.operators.scoring import Scorer, score_with_each
 from reeltone.plans.training import fit_on_all, workspace_models
@@ -21,7 +21,7 @@ from reeltone.sources.outputs import write_csv, write_table
 from reeltone.sources.reviews import read_reviews
 from reeltone.streaming.job import summed_by
 from tests.awkward_tables import TEXTS
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, table_of
+from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_csv_folder, table_of
 
 # Texts that CSV handling tends to damage, made up for the test.
 FRAGILE_TEXTS = [*TEXTS, "\r", "\r\n", '"', '""', '\\"', 'ends in "', "\\", "\n\nblank lines\n\n", "\x00"]
@@ -33,11 +33,8 @@ def test_csv_keeps_every_text(spark, tmp_path):
     assert as_tuples(write_csv(frame, f"{tmp_path}/out")) == expected
     assert as_tuples(read_reviews(spark, f"{tmp_path}/out")) == expected
 
-    by_other_reader = []
-    for path in (tmp_path / "out").glob("part-*"):
-        with path.open(newline="", encoding="utf-8") as file:
-            by_other_reader += [(int(row["review_id"]), row["review"] or None) for row in csv.DictReader(file)]
-    assert sorted(by_other_reader) == expected
+    by_other_reader = read_csv_folder(tmp_path / "out")
+    assert sorted((int(row["review_id"]), row["review"] or None) for row in by_other_reader) == expected
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -92,10 +89,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_reloaded_models_score_as_before_whatever_the_stop_lists_have_become(spark, tables, tmp_path):
-    store, rows = workspace_models(spark, str(tmp_path), Language()), training_rows(tables.read("train_reviews"))
+    store = workspace_models(spark, str(tmp_path), Language())
+    rows = training_rows(tables.read("train_reviews"))
     reviews, saved, expected = tables.read("test_reviews").select("review_id", "review"), [], []
     for cleaner, vectorizer in (("stem", "ngram_tfidf"), ("simple", "hashed"), ("basic", "count")):
-        saved.append(store.save(fit_on_all(rows, tables.language, TrainingSettings(cleaner, vectorizer, NAIVE_BAYES))))
+        settings = TrainingSettings(cleaner, vectorizer, NAIVE_BAYES)
+        saved.append(store.save(fit_on_all(rows, tables.language, settings)))
         expected += as_dicts(Scorer(saved[-1]).score(reviews))
     assert_same_rows(as_dicts(score_with_each(reviews, store.all_models())), expected)
     assert store.load().name == saved[-1].name
@@ -125,7 +124,8 @@ def test_missing_models_and_vocabularies_are_named(spark, tables, tmp_path):
 def test_batches_apply_once_and_snapshots_change_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
     schema = "word string, uses long"
-    stored = BatchTables(spark, str(tmp_path), {"totals": Table(schema, summed_by("word")), "log": Table(schema)})
+    layout = {"totals": Table(schema, summed_by("word")), "log": Table(schema)}
+    stored = BatchTables(spark, str(tmp_path), layout)
     assert stored.read("totals").isEmpty()
     for number in (0, 1, 1, 2, 3, 0, 4, 5):
         rows = table_of(spark, schema, [("all", 1), (f"only {number}", number)])

@@ -1,9 +1,16 @@
 """Stream jobs give the same result when they are stopped at the worst moments and started again."""
 
+import random
+from collections import Counter
+from datetime import timedelta
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltone import storage
+from reeltone.operators.feed import paired_confusion
+from reeltone.operators.metrics import CELLS
 from reeltone.queries import streams, streams_sql
 from reeltone.queries.inputs import basic_cleaner
 from reeltone.sources.models import ModelNotFound
@@ -17,7 +24,7 @@ QUERIES = [query for name, query in vars(streams).items() if name.startswith("st
 @pytest.mark.parametrize("query", QUERIES)
 def test_restarts_lose_nothing_and_count_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch, query):
     statement = getattr(streams_sql, query.__name__.upper(), None)
-    expected = run_duckdb(awkward_dir, statement).to_pylist() if statement else as_dicts(query(spark, awkward_dir))
+    expected = run_duckdb(awkward_dir, statement) if statement else query(spark, awkward_dir).toArrow()
     commit, attempts = storage.create_marker, []
 
     def stop_before_and_then_after_committing(session, path):
@@ -31,7 +38,7 @@ def test_restarts_lose_nothing_and_count_nothing_twice(spark, awkward_dir, tmp_p
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             query(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(as_dicts(query(spark, awkward_dir, str(tmp_path))), expected)
+    assert_same_rows(as_dicts(query(spark, awkward_dir, str(tmp_path))), expected.to_pylist())
     assert len(attempts) == 4
 
 
@@ -47,6 +54,30 @@ def test_events_set_aside_are_stored_with_their_reason(spark, awkward_dir, tmp_p
     assert as_tuples(stored) == sorted(expected)
 
 
+def test_pairs_are_counted_exactly_on_a_crowded_timeline(spark):
+    rng, classes = random.Random(4), ["negative", "positive"]
+
+    def moments():
+        for _ in range(400):
+            offset = rng.randrange(-3, 3) * awkward_tables.HOUR + timedelta(seconds=rng.randrange(0, 150, 10))
+            yield rng.choice([1, 1, 2]), awkward_tables.MONDAY + offset, rng.choice(classes)
+
+    events, verdicts = list(moments()), list(moments())
+    pairs = Counter(
+        (received.date(), truth, predicted)
+        for (review, received, predicted), (judged, labelled, truth) in product(events, verdicts)
+        if review == judged and received <= labelled <= received + awkward_tables.HOUR
+    )
+    counted = paired_confusion(
+        table_of(spark, "review_id long, received_at timestamp, predictions string", events),
+        table_of(spark, "review_id long, labelled_at timestamp, sentiment string", verdicts),
+        ["review_id"],
+        hours=1,
+    )
+    days = sorted({day for day, _, _ in pairs})
+    assert as_tuples(counted) == [(day, *(pairs[(day, *cell)] for cell in CELLS.values())) for day in days]
+
+
 def test_naive_bayes_waits_for_both_classes_and_quarantines_stray_labels(spark, tables, tmp_path):
     job = IncrementalNaiveBayes(spark, str(tmp_path), basic_cleaner(tables))
     schema = "review_id long, review string, sentiment string"

@@ -23,7 +23,8 @@ from tests.helpers import apply_to, as_dicts, as_tuples, assert_same_rows, table
 
 # Fragments that are made up to collide: broken tags, odd spaces, quotes and fused words.
 FRAGMENTS = [*"<>/ \t\n!?'-“’Σİ\x1f\x85\xa0😀", "<br />", "br", "cannot", "Gonna", "the", "films", "good"]
-MESSY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=30, max_size=60)
+MESSY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
+MESSY_TEXTS = st.lists(MESSY_TEXT, min_size=30, max_size=60)
 
 
 def cleaned(spark, method, texts, language=Language()):
@@ -34,17 +35,17 @@ def cleaned(spark, method, texts, language=Language()):
 @pytest.mark.parametrize(
     ("method", "expected"),
     [
-        ("basic", ["great loved", "bad really", "2 4", "fine acting", "wait gon na love", "", ""]),
+        ("basic", ["great loved", "bad really", "2 4", "fine acting", "wait gon na love"]),
         (
             "preserve_exclamations",
-            ["great ! br br loved", "? ! badbr really", "2 3 5 4", "ifinei acting", "wait gon na love", "", ""],
+            ["great ! br br loved", "? ! badbr really", "2 3 5 4", "ifinei acting", "wait gon na love"],
         ),
-        ("simple", ["great loved", "bad really", "2 3 5 4", "ifinei acting", "cannot wait gonna love", "", ""]),
+        ("simple", ["great loved", "bad really", "2 3 5 4", "ifinei acting", "cannot wait gonna love"]),
         (
             "exploratory",
-            ["great filmbr loved", "badbr really", "2 3 5 4", "ifinei acting", "cannot wait gonna love", "", ""],
+            ["great filmbr loved", "badbr really", "2 3 5 4", "ifinei acting", "cannot wait gonna love"],
         ),
-        ("stem", ["great love", "bad realli", "2 4", "fine act", "wait gon na love", "", ""]),
+        ("stem", ["great love", "bad realli", "2 4", "fine act", "wait gon na love"]),
     ],
 )
 def test_cleaners_on_worked_examples(spark, method, expected):
@@ -57,7 +58,7 @@ def test_cleaners_on_worked_examples(spark, method, expected):
         "The movie, the FILM.",
         None,
     ]
-    assert cleaned(spark, method, texts) == expected
+    assert cleaned(spark, method, texts) == [*expected, "", ""]
 
 
 @pytest.mark.parametrize("method", ["basic", "stem", "simple", "preserve_exclamations"])
@@ -71,8 +72,9 @@ def test_cleaners_match_brute_force_on_messy_text(spark, tables, method, texts):
 
 def test_white_space_is_exactly_pythons(spark):
     characters = [chr(code) for code in range(sys.maxunicode // 17) if not 0xD800 <= code <= 0xDFFF]
-    pieces = apply_to(spark, text.split_on_white_space, [f"a{char}b" for char in characters])
-    counts = apply_to(spark, text.word_count, [f"a{char}b" for char in characters])
+    texts = [f"a{char}b" for char in characters]
+    pieces = apply_to(spark, lambda raw: text.split_on_spaces(text.with_plain_spaces(raw)), texts)
+    counts = apply_to(spark, text.word_count, texts)
     assert list(map(len, pieces)) == counts == [1 + char.isspace() for char in characters]
 
 
@@ -119,7 +121,8 @@ def test_lemmas_on_worked_examples(spark, tables):
     texts = ["stories ran loved zzz", "axes churches wolves better"]
     nouns = ["story ran loved zzz", "axis churches wolf better"]
     assert cleaned(spark, "noun_lemma", texts, tables.language) == nouns
-    assert cleaned(spark, "lemma", texts, tables.language) == ["story run love zzz", "axis churches wolf good"]
+    tagged = ["story run love zzz", "axis churches wolf good"]
+    assert cleaned(spark, "lemma", texts, tables.language) == tagged
 
 
 def test_compare_normalizers(spark, data_dir, corpus):
