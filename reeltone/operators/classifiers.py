@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,9 +22,8 @@ from reeltone.operators.model import (
 )
 from reeltone.operators.vectorizers import Features
 from reeltone.session import concurrently
-from reeltone.solver import objectives_over
-from reeltone.solver.lbfgs import Objective, minimize
-from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE, Loss
+from reeltone.solver import Solver, solver_over
+from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE
 from reeltone.storage import materialize, materialize_with_totals
 
 LOSSES = {LOGISTIC_REGRESSION: LOGISTIC, LINEAR_SVC: SQUARED_HINGE}
@@ -68,18 +67,17 @@ def fit_models(
     )
     sizes = ClassSizes(*counts).require_both()
 
-    def fit(name: str, objective_for: Callable[[Loss], Objective]) -> Model:
+    def fit(name: str, solve: Solver) -> Model:
         if name == NAIVE_BAYES:
             coefs, intercept = naive_bayes.coefficients(vectors, features, sizes, options.smoothing)
         else:
-            objective = objective_for(replace(LOSSES[name], weight=options.loss_weight))
             tolerance = options.svc_tolerance if name == LINEAR_SVC else options.logistic_tolerance
-            coefs, intercept = objective.coefficients(minimize(objective, tolerance, options.max_passes))
+            coefs, intercept = solve(replace(LOSSES[name], weight=options.loss_weight), tolerance)
         terms = features.vocabulary.table.join(coefs, "term_index").select("term", "idf", "coef")
         # The model has the vocabulary's rows and no more columns, so the measured size holds for it.
         weights = replace(features.vocabulary, table=materialize(terms))
         return Model(name, name, intercept, weights, cleaner, features.vectorizer)
 
-    objectives = objectives_over(vectors, features.n_features, n_cells, id_column, options.max_passes)
-    with objectives if LOSSES.keys() & classifiers else nullcontext() as objective_for:
-        return concurrently(vectors.sparkSession, [partial(fit, name, objective_for) for name in classifiers])
+    solver = solver_over(vectors, features.n_features, n_cells, id_column, options.max_passes)
+    with solver if LOSSES.keys() & classifiers else nullcontext() as solve:
+        return concurrently(vectors.sparkSession, [partial(fit, name, solve) for name in classifiers])

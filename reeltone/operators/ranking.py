@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltone.operators.lookup import Lookup
 from reeltone.storage import materialize
 
 # How many candidates the one task that finishes a top-k selection may be sent.
@@ -48,21 +49,23 @@ def top_per_group(
 
 
 def with_position(frame: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
-    """Number all rows in ``order``, which must not have ties.
+    """Number all rows in ``order``, which must not have ties, after sorting them into ranges."""
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return with_row_numbers(ranged, F.spark_partition_id(), name, start)
 
-    The rows are sorted into ranges and stored, which fixes each row's range and its place in it.
-    Adding the sizes of the earlier ranges, one small row per range, gives its position.
+
+def with_row_numbers(frame: DataFrame, piece: Column, name: str, start: int = 1) -> DataFrame:
+    """Number all rows as they lie, without a shuffle. ``piece`` orders the runs of rows that tasks read.
+
+    The rows are stored, which fixes each one's piece and its place in it. Adding the sizes of the
+    earlier pieces, one small row per piece, gives its number.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    earlier = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = sizes.select("_range", (earlier - F.col("first") + start).alias("_shift"))
+    placed = materialize(frame.withColumns({"_piece": piece, "_serial": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    earlier = F.sum("size").over(Window.orderBy("_piece")) - F.col("size")
+    shifts = Lookup.of(sizes.select("_piece", (earlier - F.col("first") + start).alias("_shift")), "_piece")
     return (
-        ranged.join(F.broadcast(shifts), "_range")
+        shifts.attach_to(placed, ["_serial"], "inner")
         .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_range", "_serial", "_shift")
+        .drop("_piece", "_serial", "_shift")
     )

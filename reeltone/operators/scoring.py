@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltone.functions.labels import class_name
 from reeltone.operators.lookup import Lookup
@@ -27,6 +28,11 @@ from reeltone.session import built_once
 # Models scored in one pass. More would widen the aggregation beyond whole-stage code generation.
 MODELS_PER_PASS = 16
 
+RESULT_SCHEMA = """
+    model_name string, margin double, n_known_terms long, n_known long, probability double,
+    score double, predictions string
+"""
+
 
 class Scorer:
     """Scores text with one model, or with a few that read text in the same way."""
@@ -75,7 +81,7 @@ class Scorer:
 
 
 def score_with_each(frame: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Do what :meth:`Scorer.score` does for one or more models of any kind, in few passes."""
+    """Do what :meth:`Scorer.score` does for any number of models of any kind, in few passes."""
     groups: dict[tuple, list[Model]] = {}
     for model in models:
         groups.setdefault(_reading(model), []).append(model)
@@ -85,7 +91,8 @@ def score_with_each(frame: DataFrame, models: Sequence[Model]) -> DataFrame:
         for start in range(0, len(group), MODELS_PER_PASS)
     ]
     if not passes:
-        raise ValueError("There is no model to score with.")
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(RESULT_SCHEMA)}
+        return frame.drop("review").withColumns(absent).limit(0)
     return reduce(DataFrame.unionByName, passes)
 
 

@@ -11,30 +11,45 @@ because it rescales rare terms as much as common ones. So the gradient is comput
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from reeltone.solver.by_broadcast import Blocks, BroadcastObjective
 from reeltone.solver.by_join import JoinObjective
-from reeltone.solver.lbfgs import Objective
+from reeltone.solver.lbfgs import Objective, minimize
 from reeltone.solver.losses import Loss
 
-# At this width a vector of coefficients, or one task's gradient, takes 16 MiB.
-MAX_BROADCAST_FEATURES = 2**21
+# At this width a vector of coefficients takes 64 MiB, and the history that L-BFGS keeps about 3 GiB.
+MAX_BROADCAST_FEATURES = 2**23
+
+# Models wider than this are fitted one at a time, so that their histories do not add up.
+MAX_CONCURRENT_FEATURES = 2**19
+_wide_fit = Lock()
+
+# Takes a loss and a tolerance, and returns the ``(term_index, coef)`` rows and the intercept.
+Solver = Callable[[Loss, float], tuple[DataFrame, float]]
 
 
 @contextmanager
-def objectives_over(
+def solver_over(
     vectors: DataFrame, n_features: int, n_cells: int, id_column: str, max_passes: int
-) -> Iterator[Callable[[Loss], Objective]]:
-    """Prepare materialized, labelled vectors once, and yield a function from loss to objective."""
+) -> Iterator[Solver]:
+    """Prepare materialized, labelled vectors once for any number of fits."""
+
+    def solve(objective: Objective, tolerance: float) -> tuple[DataFrame, float]:
+        with _wide_fit if n_features > MAX_CONCURRENT_FEATURES else nullcontext():
+            return objective.coefficients(minimize(objective, tolerance, max_passes))
+
     if n_features > MAX_BROADCAST_FEATURES:
-        yield lambda loss: JoinObjective(vectors, n_features, id_column, loss, max_passes)
+        yield lambda loss, tolerance: solve(
+            JoinObjective(vectors, n_features, id_column, loss, max_passes), tolerance
+        )
         return
     blocks = Blocks(vectors, n_features, n_cells)
     try:
         squares = blocks.squared_weights()
-        yield lambda loss: BroadcastObjective(blocks, squares, loss)
+        yield lambda loss, tolerance: solve(BroadcastObjective(blocks, squares, loss), tolerance)
     finally:
         blocks.release()

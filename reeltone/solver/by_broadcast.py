@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltone.session import ship_with_tasks, small_table
-from reeltone.solver.lbfgs import Evaluation
+from reeltone.solver.lbfgs import Evaluation, Floor
 from reeltone.solver.losses import Loss
 
 ship_with_tasks(__name__)
 
-# No task, and no final step, adds up more gradients than this.
-TREE_FAN_IN = 16
+# No task, and no final step, adds up more gradients than this, or more bytes of them.
+MAX_FAN_IN = 16
+MAX_FAN_IN_BYTES = 512 * 2**20
 
 # Every task of a pass receives all coefficients and returns a whole gradient. To be worth that, it
 # should hold at least this many non-zero cells, and this many for each feature.
@@ -50,6 +51,8 @@ class Blocks:
         n_tasks = n_cells // max(MIN_CELLS_PER_TASK, MIN_CELLS_PER_FEATURE * n_features) + 1
         rows = vectors.select("label", "indices", "weights").coalesce(n_tasks)
         self._blocks = rows.mapInArrow(_pack, BLOCK_SCHEMA).rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        fan_in = min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * (n_features + 2)))
+        self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), fan_in)))
 
     def squared_weights(self) -> np.ndarray:
         """Sum each feature's squared weights; the last entry, the intercept's, counts the rows."""
@@ -76,8 +79,7 @@ class Blocks:
                 gc.freeze()
             return [per_partition(blocks)]
 
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), TREE_FAN_IN)))
-        return self._blocks.mapPartitions(run).treeReduce(operator.add, depth)
+        return self._blocks.mapPartitions(run).treeReduce(operator.add, self._tree_depth)
 
 
 class BroadcastObjective:
@@ -86,6 +88,7 @@ class BroadcastObjective:
     def __init__(self, blocks: Blocks, squared_weights: np.ndarray, loss: Loss) -> None:
         self._blocks, self._loss, self._scale = blocks, loss, loss.scale(squared_weights)
         self.dimension = len(squared_weights)
+        self._floor = Floor(np.zeros(self.dimension), -math.inf)
 
     def evaluate(self, point: np.ndarray) -> Evaluation:
         """Take one pass over the training rows."""
@@ -94,7 +97,9 @@ class BroadcastObjective:
         penalized = np.append(coefs[:-1], coefs[-1] * self._loss.penalizes_intercept)
         gradient = loss_gradient + penalized
         value = loss + self.dot(penalized, penalized) / 2
-        return Evaluation(value, gradient * self._scale, self.dot(gradient, gradient) / 2)
+        floor = Floor(coefs - gradient, value - self.dot(gradient, gradient) / 2)
+        self._floor = floor.mixed_with(self._floor)
+        return Evaluation(value, gradient * self._scale, value - self._floor.value)
 
     def dot(self, first: np.ndarray, second: np.ndarray) -> float:
         """Return the inner product, without waking BLAS threads that would compete with tasks."""

@@ -44,6 +44,27 @@ class Objective(Protocol):
         """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
 
 
+class Floor(NamedTuple):
+    """A bowl that lies under the objective everywhere, given by its lowest point.
+
+    The penalty gives every evaluation such a bowl, and a mixture of two bowls is one too, often a
+    much higher one. See Drusvyatskiy, Fazel and Roy, "An optimal first order method based on optimal
+    quadratic averaging" (2018).
+    """
+
+    coefs: np.ndarray
+    value: float
+
+    def mixed_with(self, other: Floor) -> Floor:
+        """Return the highest mixture of the two bowls."""
+        distance = float(np.square(self.coefs - other.coefs).sum())
+        if distance <= 2 * abs(self.value - other.value):
+            return self if self.value > other.value else other
+        share = 0.5 + (self.value - other.value) / distance
+        value = share * self.value + (1 - share) * (other.value + share * distance / 2)
+        return Floor(share * self.coefs + (1 - share) * other.coefs, value)
+
+
 class _Move(NamedTuple):
     step: np.ndarray
     gradient_change: np.ndarray

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone import storage
-from reeltone.operators.ranking import with_position
+from reeltone.operators.ranking import with_row_numbers
 from reeltone.operators.rows import column_named, other_columns, require_columns
 from reeltone.sources.outputs import CSV_DIALECT
 from reeltone.sources.tables import spread
@@ -31,9 +31,7 @@ def read_reviews(spark: SparkSession, source: str, labelled: bool = False) -> Da
         table = _with_ids(require_columns(spark.read.parquet(source), *required))
         return spread(table, storage.stored_size(spark, source), "review_id")
 
-    table = require_columns(_read_csv(spark, source), *required)
-    if "review_id" not in table.columns:
-        return _with_ids(table)
+    table = _with_ids(require_columns(_read_csv(spark, source), *required))
     # A file whose fields may hold line breaks is read by one task, however large it is.
     return table.withColumn("review_id", F.col("review_id").cast("long")).repartition("review_id")
 
@@ -59,7 +57,6 @@ def _read_csv(spark: SparkSession, source: str) -> DataFrame:
 def _with_ids(table: DataFrame) -> DataFrame:
     if "review_id" in table.columns:
         return table
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    placed = storage.materialize(table.withColumn("_place", place))
-    numbered = with_position(placed, [F.col("_place")], "review_id")
+    origin = (F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    numbered = with_row_numbers(table, F.format_string("%s %020d %010d", *origin), "review_id")
     return numbered.select("review_id", *other_columns(table))

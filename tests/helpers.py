@@ -2,6 +2,7 @@
 
 import csv
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,11 @@ def as_dicts(frame):
     return frame.toArrow().to_pylist()
 
 
+def statement_of(query):
+    """Return the statement of the same name in a query's neighbouring SQL module, if there is one."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_duckdb(folder, statement):
     """Run a statement over the tables of a folder, and return an Arrow table."""
     with duckdb.connect() as connection:

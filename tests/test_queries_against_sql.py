@@ -1,20 +1,11 @@
 """Every query that SQL can state returns what DuckDB returns for that statement."""
 
-from importlib import import_module
-
 import pytest
 
 from reeltone.queries.catalog import all_queries
-from tests.helpers import assert_matches_statement
-
-
-def stated_queries():
-    """Yield each query with the statement of the same name in its neighbouring SQL module."""
-    for name, query in all_queries().items():
-        if statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
-            yield pytest.param(query, statement, id=name)
+from tests.helpers import assert_matches_statement, statement_of
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_statement(query(spark, data_dir), data_dir, statement)
+@pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
+def test_query_matches_its_statement(spark, data_dir, query):
+    assert_matches_statement(query(spark, data_dir), data_dir, statement_of(query))

@@ -11,19 +11,19 @@ from pyspark.errors import StreamingQueryException
 from reeltone import storage
 from reeltone.operators.feed import paired_confusion
 from reeltone.operators.metrics import CELLS
-from reeltone.queries import streams, streams_sql
+from reeltone.queries import streams
 from reeltone.queries.inputs import basic_cleaner
 from reeltone.sources.models import ModelNotFound
 from reeltone.streaming.learning import IncrementalNaiveBayes
 from tests import awkward_tables
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_rows, run_duckdb, table_of
+from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_rows, run_duckdb, statement_of, table_of
 
 QUERIES = [query for name, query in vars(streams).items() if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_restarts_lose_nothing_and_count_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch, query):
-    statement = getattr(streams_sql, query.__name__.upper(), None)
+    statement = statement_of(query)
     expected = run_duckdb(awkward_dir, statement) if statement else query(spark, awkward_dir).toArrow()
     commit, attempts = storage.create_marker, []
 
