@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,12 +21,11 @@ from reeltone.operators.model import (
 )
 from reeltone.operators.vectorizers import Features
 from reeltone.session import concurrently
-from reeltone.solver import Solver, solver_over
+from reeltone.solver import solve
 from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE
+from reeltone.solver.problem import Goal, TrainingMatrix
 from reeltone.storage import materialize, materialize_with_totals
 
-LOSSES = {LOGISTIC_REGRESSION: LOGISTIC, LINEAR_SVC: SQUARED_HINGE}
-
 
 @dataclass(frozen=True)
 class FitOptions:
@@ -44,6 +42,14 @@ class FitOptions:
     logistic_tolerance: float = 1e-6
     svc_tolerance: float = 1e-3
 
+    def goal(self, classifier: str) -> Goal:
+        """Return what the solver has to reach for one of the two iteratively fitted classifiers."""
+        loss, tolerance = {
+            LOGISTIC_REGRESSION: (LOGISTIC, self.logistic_tolerance),
+            LINEAR_SVC: (SQUARED_HINGE, self.svc_tolerance),
+        }[classifier]
+        return Goal(replace(loss, weight=self.loss_weight), tolerance, self.max_passes)
+
 
 def fit_models(
     analyzed: DataFrame,
@@ -66,18 +72,18 @@ def fit_models(
         F.sum(F.size("indices")),
     )
     sizes = ClassSizes(*counts).require_both()
+    matrix = TrainingMatrix(vectors, id_column, features.n_features, n_cells)
+    iterative = [name for name in classifiers if name != NAIVE_BAYES]
+    solutions = dict(zip(iterative, solve(matrix, [options.goal(name) for name in iterative])))
 
-    def fit(name: str, solve: Solver) -> Model:
+    def model(name: str) -> Model:
         if name == NAIVE_BAYES:
             coefs, intercept = naive_bayes.coefficients(vectors, features, sizes, options.smoothing)
         else:
-            tolerance = options.svc_tolerance if name == LINEAR_SVC else options.logistic_tolerance
-            coefs, intercept = solve(replace(LOSSES[name], weight=options.loss_weight), tolerance)
+            coefs, intercept = solutions[name]
         terms = features.vocabulary.table.join(coefs, "term_index").select("term", "idf", "coef")
         # The model has the vocabulary's rows and no more columns, so the measured size holds for it.
         weights = replace(features.vocabulary, table=materialize(terms))
         return Model(name, name, intercept, weights, cleaner, features.vectorizer)
 
-    solver = solver_over(vectors, features.n_features, n_cells, id_column, options.max_passes)
-    with solver if LOSSES.keys() & classifiers else nullcontext() as solve:
-        return concurrently(vectors.sparkSession, [partial(fit, name, solve) for name in classifiers])
+    return concurrently(vectors.sparkSession, [partial(model, name) for name in classifiers])

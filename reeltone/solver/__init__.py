@@ -10,46 +10,27 @@ because it rescales rare terms as much as common ones. So the gradient is comput
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Sequence
+from contextlib import nullcontext
 from threading import Lock
 
-from pyspark.sql import DataFrame
-
-from reeltone.solver.by_broadcast import Blocks, BroadcastObjective
-from reeltone.solver.by_join import JoinObjective
-from reeltone.solver.lbfgs import Objective, minimize
-from reeltone.solver.losses import Loss
+from reeltone.solver import by_broadcast, by_join
+from reeltone.solver.problem import Goal, Solution, TrainingMatrix
 
 # At this width a vector of coefficients takes 64 MiB, and the history that L-BFGS keeps about 3 GiB.
 MAX_BROADCAST_FEATURES = 2**23
 
-# Models wider than this are fitted one at a time, so that their histories do not add up.
+# Concurrent jobs take turns with models wider than this, so that their histories do not add up.
 MAX_CONCURRENT_FEATURES = 2**19
 _wide_fit = Lock()
 
-# Takes a loss and a tolerance, and returns the ``(term_index, coef)`` rows and the intercept.
-Solver = Callable[[Loss, float], tuple[DataFrame, float]]
-
-
-@contextmanager
-def solver_over(
-    vectors: DataFrame, n_features: int, n_cells: int, id_column: str, max_passes: int
-) -> Iterator[Solver]:
-    """Prepare materialized, labelled vectors once for any number of fits."""
-
-    def solve(objective: Objective, tolerance: float) -> tuple[DataFrame, float]:
-        with _wide_fit if n_features > MAX_CONCURRENT_FEATURES else nullcontext():
-            return objective.coefficients(minimize(objective, tolerance, max_passes))
-
-    if n_features > MAX_BROADCAST_FEATURES:
-        yield lambda loss, tolerance: solve(
-            JoinObjective(vectors, n_features, id_column, loss, max_passes), tolerance
-        )
-        return
-    blocks = Blocks(vectors, n_features, n_cells)
-    try:
-        squares = blocks.squared_weights()
-        yield lambda loss, tolerance: solve(BroadcastObjective(blocks, squares, loss), tolerance)
-    finally:
-        blocks.release()
+
+def solve(matrix: TrainingMatrix, goals: Sequence[Goal]) -> list[Solution]:
+    """Fit a model for each goal. As many as fit in one broadcast share their passes over the rows."""
+    per_pass = MAX_BROADCAST_FEATURES // max(matrix.n_features, 1)
+    if not goals or not per_pass:
+        return [by_join.solve(matrix, goal) for goal in goals]
+    groups = (goals[start : start + per_pass] for start in range(0, len(goals), per_pass))
+    turn = _wide_fit if matrix.n_features > MAX_CONCURRENT_FEATURES else nullcontext()
+    with turn, by_broadcast.Blocks(matrix) as blocks:
+        return [solution for group in groups for solution in by_broadcast.solve(blocks, group)]

@@ -1,4 +1,4 @@
-"""The training objective of a model whose coefficients fit in a broadcast.
+"""Fitting models whose coefficients fit in a broadcast.
 
 This is the one place that uses an RDD: each task adds its rows into one dense gradient, and the
 gradients are summed up a tree. As DataFrame operations, every pass would shuffle all rows twice.
@@ -10,18 +10,20 @@ from __future__ import annotations
 import gc
 import math
 import operator
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.session import ship_with_tasks, small_table
-from reeltone.solver.lbfgs import Evaluation, Floor
+from reeltone.solver.lbfgs import Evaluation, Search
 from reeltone.solver.losses import Loss
+from reeltone.solver.problem import Goal, Solution, TrainingMatrix
 
 ship_with_tasks(__name__)
 
@@ -43,35 +45,45 @@ BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
 COEFFICIENTS_PER_ROW = 8192
 
 
-class Blocks:
-    """Labelled vectors, packed and cached. A lost block is rebuilt from the stored ``vectors``."""
+def solve(blocks: Blocks, goals: Sequence[Goal]) -> list[Solution]:
+    """Fit a model for each goal. Every pass over the rows serves all fits that are still running."""
+    means, scatter = blocks.means_and_scatter()
+    fits = [_Fit(goal, means, scatter) for goal in goals]
+    while running := [fit for fit in fits if not fit.search.finished]:
+        trials = np.stack([fit.coefs_at(fit.search.trial) for fit in running])
+        totals = blocks.gradients_and_losses(trials, [fit.loss for fit in running])
+        for fit, coefs, sums in zip(running, trials, totals):
+            fit.advance(coefs, sums[:-1], sums[-1])
+    return [_as_solution(blocks.spark, fit.coefs_at(fit.search.best)) for fit in fits]
 
-    def __init__(self, vectors: DataFrame, n_features: int, n_cells: int) -> None:
-        self.spark, self._n_features = vectors.sparkSession, n_features
-        n_tasks = n_cells // max(MIN_CELLS_PER_TASK, MIN_CELLS_PER_FEATURE * n_features) + 1
-        rows = vectors.select("label", "indices", "weights").coalesce(n_tasks)
+
+class Blocks(AbstractContextManager):
+    """Labelled vectors, packed and cached. A lost block is rebuilt from the stored vectors."""
+
+    def __init__(self, matrix: TrainingMatrix) -> None:
+        self.spark, self._n_features = matrix.vectors.sparkSession, matrix.n_features
+        n_tasks = matrix.n_cells // max(MIN_CELLS_PER_TASK, MIN_CELLS_PER_FEATURE * matrix.n_features) + 1
+        rows = matrix.vectors.select("label", "indices", "weights").coalesce(n_tasks)
         self._blocks = rows.mapInArrow(_pack, BLOCK_SCHEMA).rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        fan_in = min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * (n_features + 2)))
-        self._tree_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), fan_in)))
 
-    def squared_weights(self) -> np.ndarray:
-        """Sum each feature's squared weights; the last entry, the intercept's, counts the rows."""
-        return self._sum(partial(_squared_weights, n_features=self._n_features))
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def means_and_scatter(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return each feature's mean and summed squared distance from it, taking the intercept's as 0."""
+        sums, squares = self._sum(partial(_moments, n_features=self._n_features), 2 * (self._n_features + 1))
+        means = np.append(sums[:-1] / sums[-1], 0.0)
+        return means, np.maximum(squares - means * sums, 0.0)
 
-    def gradient_and_loss(self, coefs: np.ndarray, loss: Loss) -> tuple[np.ndarray, float]:
-        """Return the gradient of the weighted loss of all rows, and that loss."""
-        shared = self.spark.sparkContext.broadcast(coefs)
+    def gradients_and_losses(self, trials: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
+        """Return, per row of coefficients and its loss, the summed gradient followed by the summed loss."""
+        shared, functions = self.spark.sparkContext.broadcast(trials), [loss.of_array for loss in losses]
         try:
-            sums = loss.weight * self._sum(partial(_gradient_and_loss, shared=shared, loss_of=loss.of_array))
+            return self._sum(partial(_gradients_and_losses, trials=shared, functions=functions), trials.size)
         finally:
             shared.destroy()
-        return sums[:-1], sums[-1]
 
-    def release(self) -> None:
-        """Free the cache."""
-        self._blocks.unpersist()
-
-    def _sum(self, per_partition: Callable[[Iterable[Row]], np.ndarray]) -> np.ndarray:
+    def _sum(self, per_partition: Callable[[Iterable[Row]], np.ndarray], n_values: int) -> np.ndarray:
         def run(blocks: Iterable[Row]) -> list[np.ndarray]:
             # A Python worker collects garbage after each task. Exempting its imported modules from
             # that saves more time than a small task takes.
@@ -79,45 +91,50 @@ class Blocks:
                 gc.freeze()
             return [per_partition(blocks)]
 
-        return self._blocks.mapPartitions(run).treeReduce(operator.add, self._tree_depth)
+        fan_in = min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * n_values))
+        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), fan_in)))
+        return self._blocks.mapPartitions(run).treeReduce(operator.add, depth)
 
 
-class BroadcastObjective:
-    """An objective whose points are the rescaled coefficients themselves."""
+class _Fit:
+    """One goal's search, which moves as if the features were centred and scaled. That saves passes."""
 
-    def __init__(self, blocks: Blocks, squared_weights: np.ndarray, loss: Loss) -> None:
-        self._blocks, self._loss, self._scale = blocks, loss, loss.scale(squared_weights)
-        self.dimension = len(squared_weights)
-        self._floor = Floor(np.zeros(self.dimension), -math.inf)
+    def __init__(self, goal: Goal, means: np.ndarray, scatter: np.ndarray) -> None:
+        self.loss, self._means, self._scale = goal.loss, means, goal.loss.scale(scatter)
+        self.search = Search(len(means), _dot, goal.tolerance, goal.max_passes)
 
-    def evaluate(self, point: np.ndarray) -> Evaluation:
-        """Take one pass over the training rows."""
-        coefs = point * self._scale
-        loss_gradient, loss = self._blocks.gradient_and_loss(coefs, self._loss)
-        penalized = np.append(coefs[:-1], coefs[-1] * self._loss.penalizes_intercept)
-        gradient = loss_gradient + penalized
-        value = loss + self.dot(penalized, penalized) / 2
-        floor = Floor(coefs - gradient, value - self.dot(gradient, gradient) / 2)
-        self._floor = floor.mixed_with(self._floor)
-        return Evaluation(value, gradient * self._scale, value - self._floor.value)
-
-    def dot(self, first: np.ndarray, second: np.ndarray) -> float:
-        """Return the inner product, without waking BLAS threads that would compete with tasks."""
-        return float(np.einsum("i,i", first, second))
-
-    def coefficients(self, point: np.ndarray) -> tuple[DataFrame, float]:
-        """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
+    def coefs_at(self, point: np.ndarray) -> np.ndarray:
+        """Return the coefficients of the features as they are, for a point of the search."""
         coefs = point * self._scale
-        chunks = (
-            {"start": start, "coefs": coefs[:-1][start : start + COEFFICIENTS_PER_ROW]}
-            for start in range(0, self.dimension - 1, COEFFICIENTS_PER_ROW)
-        )
-        table = (
-            small_table(self._blocks.spark, chunks, "start int, coefs array<double>")
-            .select("start", F.posexplode("coefs").alias("offset", "coef"))
-            .select((F.col("start") + F.col("offset")).alias("term_index"), "coef")
-        )
-        return table, float(coefs[-1])
+        coefs[-1] -= _dot(self._means, coefs)
+        return coefs
+
+    def advance(self, coefs: np.ndarray, loss_gradient: np.ndarray, summed_loss: float) -> None:
+        """Add the penalty to what a pass has found at ``coefs``, and tell the search."""
+        penalized = np.append(coefs[:-1], coefs[-1] * self.loss.penalizes_intercept)
+        gradient = self.loss.weight * loss_gradient + penalized
+        value = self.loss.weight * summed_loss + _dot(penalized, penalized) / 2
+        in_search = (gradient - self._means * gradient[-1]) * self._scale
+        self.search.advance(Evaluation(value, in_search, _dot(gradient, gradient) / 2))
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """Return the inner product, without waking BLAS threads that would compete with tasks."""
+    return float(np.einsum("i,i", first, second))
+
+
+def _as_solution(spark: SparkSession, coefs: np.ndarray) -> Solution:
+    of_terms, intercept = coefs[:-1], float(coefs[-1])
+    chunks = (
+        {"start": start, "coefs": of_terms[start : start + COEFFICIENTS_PER_ROW]}
+        for start in range(0, len(of_terms), COEFFICIENTS_PER_ROW)
+    )
+    table = (
+        small_table(spark, chunks, "start int, coefs array<double>")
+        .select("start", F.posexplode("coefs").alias("offset", "coef"))
+        .select((F.col("start") + F.col("offset")).alias("term_index"), "coef")
+    )
+    return Solution(table, intercept)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,25 +157,30 @@ def _unpack(block: Row) -> tuple[np.ndarray, ...]:
     return signs, sizes, indices.astype(np.intp), weights.astype(np.float64)
 
 
-def _squared_weights(blocks: Iterable[Row], n_features: int) -> np.ndarray:
-    sums = np.zeros(n_features + 1)
+def _moments(blocks: Iterable[Row], n_features: int) -> np.ndarray:
+    """Sum each feature's weights, and their squares, over one partition."""
+    moments = np.zeros((2, n_features + 1))
     for signs, _, indices, weights in map(_unpack, blocks):
-        np.add.at(sums, indices, weights * weights)
-        sums[-1] += len(signs)
-    return sums
-
-
-def _gradient_and_loss(blocks: Iterable[Row], shared: Broadcast, loss_of: Callable) -> np.ndarray:
-    """Return the gradient of one partition's summed loss, followed by that loss."""
-    coefs = shared.value
-    sums = np.zeros(len(coefs) + 1)
+        np.add.at(moments[0], indices, weights)
+        np.add.at(moments[1], indices, weights * weights)
+        moments[:, -1] += len(signs)
+    return moments
+
+
+def _gradients_and_losses(
+    blocks: Iterable[Row], trials: Broadcast, functions: Sequence[Callable]
+) -> np.ndarray:
+    """Do one partition's part of :meth:`Blocks.gradients_and_losses`."""
+    n_trials, n_coefs = trials.value.shape
+    totals = np.zeros((n_trials, n_coefs + 1))
     for signs, sizes, indices, weights in map(_unpack, blocks):
-        margins = np.full(len(signs), coefs[-1])
         has_terms = sizes > 0
         starts = (np.cumsum(sizes) - sizes)[has_terms]
-        margins[has_terms] += np.add.reduceat(weights * coefs.take(indices), starts)
-        losses, slopes = loss_of(signs * margins)
-        pulls = signs * slopes
-        np.add.at(sums, indices, weights * np.repeat(pulls, sizes))
-        sums[-2:] += pulls.sum(), losses.sum()
-    return sums
+        for coefs, loss_of, sums in zip(trials.value, functions, totals):
+            margins = np.full(len(signs), coefs[-1])
+            margins[has_terms] += np.add.reduceat(weights * coefs.take(indices), starts)
+            losses, slopes = loss_of(signs * margins)
+            pulls = signs * slopes
+            np.add.at(sums, indices, weights * np.repeat(pulls, sizes))
+            sums[-2:] += pulls.sum(), losses.sum()
+    return totals

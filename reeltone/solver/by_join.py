@@ -1,4 +1,4 @@
-"""The training objective of a model that is too wide to hold on one machine.
+"""Fitting a model that is too wide to hold on one machine.
 
 Every point that L-BFGS visits is a combination of the gradients seen so far. A table keeps those
 gradients, one row per feature, and a point is just the short list of their multiples. Inner products
@@ -13,17 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.operators.lookup import Lookup
-from reeltone.solver.lbfgs import Evaluation
+from reeltone.solver.lbfgs import Evaluation, Search
 from reeltone.solver.losses import Loss
+from reeltone.solver.problem import Goal, Solution, TrainingMatrix
 from reeltone.storage import materialize, materialize_with_totals
 
 
-class JoinObjective:
+def solve(matrix: TrainingMatrix, goal: Goal) -> Solution:
+    """Fit the model of one goal."""
+    objective = _Objective(matrix, goal.loss, goal.max_passes)
+    search = Search(goal.max_passes, objective.dot, goal.tolerance, goal.max_passes)
+    while not search.finished:
+        search.advance(objective.evaluate(search.trial))
+    return objective.solution(search.best)
+
+
+class _Objective:
     """An objective whose points are multiples of the gradients that it has stored."""
 
-    def __init__(
-        self, vectors: DataFrame, n_features: int, id_column: str, loss: Loss, max_passes: int
-    ) -> None:
+    def __init__(self, matrix: TrainingMatrix, loss: Loss, max_passes: int) -> None:
+        vectors, id_column, n_features, _ = matrix
         self._loss, self._is_intercept = loss, F.col("term_index") == n_features
         self._rows = vectors.select(
             F.col(id_column).alias("id"),
@@ -38,7 +47,6 @@ class JoinObjective:
         self._features = materialize(scales.withColumn("gradients", F.array().cast("array<double>")))
         self._n_gradients = 0
         self._products = np.zeros((max_passes, max_passes))
-        self.dimension = max_passes
 
     def evaluate(self, point: np.ndarray) -> Evaluation:
         """Take one pass over the training rows, and store the new gradient."""
@@ -66,10 +74,10 @@ class JoinObjective:
         """Return the inner product of two combinations of the stored gradients."""
         return float(first @ self._products @ second)
 
-    def coefficients(self, point: np.ndarray) -> tuple[DataFrame, float]:
-        """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
+    def solution(self, point: np.ndarray) -> Solution:
+        """Return the model that a point stands for."""
         coefs = self._features.select("term_index", self._coef_at(point).alias("coef"))
-        return coefs.where(~self._is_intercept), coefs.where(self._is_intercept).first().coef
+        return Solution(coefs.where(~self._is_intercept), coefs.where(self._is_intercept).first().coef)
 
     def _coef_at(self, point: np.ndarray) -> Column:
         multiples = F.lit(point[: self._n_gradients].tolist()).cast("array<double>")
@@ -101,4 +109,4 @@ class JoinObjective:
         for number, product in products.collect():
             self._products[newest, number] = self._products[number, newest] = product
         self._n_gradients += 1
-        return np.eye(1, self.dimension, newest)[0]
+        return np.eye(1, len(self._products), newest)[0]

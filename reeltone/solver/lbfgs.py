@@ -7,11 +7,10 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Sequence
-from typing import NamedTuple, Protocol
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 logger = logging.getLogger(__name__)
 
@@ -20,49 +19,19 @@ REMEMBERED_MOVES = 20
 # A step is accepted once it achieves this share of the decrease that the slope promises.
 SUFFICIENT_DECREASE = 1e-4
 
+InnerProduct = Callable[[np.ndarray, np.ndarray], float]
 
-class Evaluation(NamedTuple):
-    """The objective at a point. ``excess`` estimates from above how far ``value`` can still fall."""
-
-    value: float
-    gradient: np.ndarray
-    excess: float
-
-
-class Objective(Protocol):
-    """A convex function of ``dimension`` coordinates that stand for a model's coefficients."""
-
-    dimension: int
-
-    def evaluate(self, point: np.ndarray) -> Evaluation:
-        """Take one pass over the training rows."""
 
-    def dot(self, first: np.ndarray, second: np.ndarray) -> float:
-        """Return the inner product of two points or gradients."""
-
-    def coefficients(self, point: np.ndarray) -> tuple[DataFrame, float]:
-        """Return the ``(term_index, coef)`` rows and the intercept that a point stands for."""
-
-
-class Floor(NamedTuple):
-    """A bowl that lies under the objective everywhere, given by its lowest point.
+class Evaluation(NamedTuple):
+    """The objective at a point, and in ``excess`` how far its ``value`` can still fall.
 
-    The penalty gives every evaluation such a bowl, and a mixture of two bowls is one too, often a
-    much higher one. See Drusvyatskiy, Fazel and Roy, "An optimal first order method based on optimal
-    quadratic averaging" (2018).
+    That is half the squared gradient in the coefficients: a proven bound if all of them are penalized,
+    and an estimate if the intercept is free.
     """
 
-    coefs: np.ndarray
     value: float
-
-    def mixed_with(self, other: Floor) -> Floor:
-        """Return the highest mixture of the two bowls."""
-        distance = float(np.square(self.coefs - other.coefs).sum())
-        if distance <= 2 * abs(self.value - other.value):
-            return self if self.value > other.value else other
-        share = 0.5 + (self.value - other.value) / distance
-        value = share * self.value + (1 - share) * (other.value + share * distance / 2)
-        return Floor(share * self.coefs + (1 - share) * other.coefs, value)
+    gradient: np.ndarray
+    excess: float
 
 
 class _Move(NamedTuple):
@@ -71,48 +40,68 @@ class _Move(NamedTuple):
     curvature: float
 
 
-def minimize(objective: Objective, tolerance: float, max_passes: int) -> np.ndarray:
-    """Return a point whose value is within the share ``tolerance`` of the minimum.
+class Search:
+    """The search for the minimum of a convex objective, advanced one evaluation at a time.
 
-    The L2 penalty bounds the remaining decrease by the gradient, so the test needs no further pass.
-    After ``max_passes`` the best point so far is returned, with a warning.
+    The caller evaluates the objective at ``trial`` and reports to :meth:`advance`, so several
+    searches can share a pass. The search is ``finished`` once the value at ``best`` is within the
+    share ``tolerance`` of the minimum or, with a warning, after ``max_passes``.
     """
-    point = np.zeros(objective.dimension)
-    here = objective.evaluate(point)
-    moves: deque[_Move] = deque(maxlen=REMEMBERED_MOVES)
-    step = None
-    passes = 1
-    while here.excess > tolerance * (here.value - here.excess):
-        if passes >= max_passes:
-            logger.warning("The fit stopped after %d passes without converging.", passes)
-            return point
-        if step is None:
-            step = _quasi_newton_step(objective, here, moves)
-        there = objective.evaluate(point + step)
-        passes += 1
-        promised, achieved = objective.dot(step, here.gradient), there.value - here.value
+
+    def __init__(self, dimension: int, dot: InnerProduct, tolerance: float, max_passes: int) -> None:
+        self._dot, self._tolerance, self._max_passes = dot, tolerance, max_passes
+        self.best, self._step = np.zeros(dimension), np.zeros(dimension)
+        self.finished = False
+        self._at_best: Evaluation | None = None
+        self._moves: deque[_Move] = deque(maxlen=REMEMBERED_MOVES)
+        self._passes = 0
+
+    @property
+    def trial(self) -> np.ndarray:
+        """The point to evaluate next."""
+        return self.best + self._step
+
+    def advance(self, at_trial: Evaluation) -> None:
+        """Move to the trial point if it is enough of an improvement, and choose the next one."""
+        self._passes += 1
+        if self._at_best is None:
+            self._settle(at_trial)
+        else:
+            self._judge_step(at_trial)
+        if not self.finished and self._passes >= self._max_passes:
+            logger.warning("The fit stopped after %d passes without converging.", self._passes)
+            self.finished = True
+
+    def _judge_step(self, at_trial: Evaluation) -> None:
+        promised = self._dot(self._step, self._at_best.gradient)
+        achieved = at_trial.value - self._at_best.value
         if achieved > SUFFICIENT_DECREASE * promised:
-            step = step * np.clip(promised / (2 * (promised - achieved)), 0.1, 0.5)
-            continue
-        gradient_change = there.gradient - here.gradient
-        if (curvature := objective.dot(step, gradient_change)) > 0:
-            moves.append(_Move(step, gradient_change, curvature))
-        point, here, step = point + step, there, None
-    logger.info("The fit converged after %d passes, at an objective of %.6g.", passes, here.value)
-    return point
-
-
-def _quasi_newton_step(objective: Objective, here: Evaluation, moves: Sequence[_Move]) -> np.ndarray:
-    """Apply the two-loop recursion. The first step goes no further than to a predicted value of 0."""
-    step = -here.gradient
-    if not moves:
-        return step * min(1.0, here.value / objective.dot(step, step))
-    shares = []
-    for move in reversed(moves):
-        shares.append(objective.dot(move.step, step) / move.curvature)
-        step -= shares[-1] * move.gradient_change
-    latest = moves[-1]
-    step *= latest.curvature / objective.dot(latest.gradient_change, latest.gradient_change)
-    for move, share in zip(moves, reversed(shares)):
-        step += (share - objective.dot(move.gradient_change, step) / move.curvature) * move.step
-    return step
+            self._step = self._step * np.clip(promised / (2 * (promised - achieved)), 0.1, 0.5)
+            return
+        gradient_change = at_trial.gradient - self._at_best.gradient
+        if (curvature := self._dot(self._step, gradient_change)) > 0:
+            self._moves.append(_Move(self._step, gradient_change, curvature))
+        self._settle(at_trial)
+
+    def _settle(self, here: Evaluation) -> None:
+        self.best, self._at_best = self.trial, here
+        if here.excess > self._tolerance * (here.value - here.excess):
+            self._step = self._quasi_newton_step(here)
+            return
+        logger.info("The fit converged after %d passes, at an objective of %.6g.", self._passes, here.value)
+        self.finished = True
+
+    def _quasi_newton_step(self, here: Evaluation) -> np.ndarray:
+        """Apply the two-loop recursion. The first step goes no further than to a predicted value of 0."""
+        dot, moves, step = self._dot, self._moves, -here.gradient
+        if not moves:
+            return step * min(1.0, here.value / dot(step, step))
+        shares = []
+        for move in reversed(moves):
+            shares.append(dot(move.step, step) / move.curvature)
+            step -= shares[-1] * move.gradient_change
+        latest = moves[-1]
+        step *= latest.curvature / dot(latest.gradient_change, latest.gradient_change)
+        for move, share in zip(moves, reversed(shares)):
+            step += (share - dot(move.gradient_change, step) / move.curvature) * move.step
+        return step

@@ -19,7 +19,8 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("reeltone-tests", "local[4]", **options)
+    # Four cores, and a second attempt for every task that fails.
+    session = build_session("reeltone-tests", "local[4,2]", **options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

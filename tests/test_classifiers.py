@@ -8,15 +8,20 @@ import pytest
 
 from reeltone import solver
 from reeltone.operators import lookup
+from reeltone.operators.classifiers import fit_models
 from reeltone.operators.language import Language
 from reeltone.operators.model import CLASSIFIERS, LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 from reeltone.operators.rows import training_rows
 from reeltone.operators.sampling import sample_rows
+from reeltone.operators.vectorizers import VECTORIZERS
 from reeltone.plans.training import fit_on_all
 from reeltone.queries import feed_sql, training
 from reeltone.queries.evaluation_sql import EVALUATE_MODEL
+from reeltone.queries.inputs import basic_cleaner, cleaned_training_rows
 from reeltone.queries.inputs_sql import CURRENT_REVIEWS
+from reeltone.queries.rows import split_train_test
 from reeltone.settings import TrainingSettings
+from reeltone.solver.by_broadcast import Blocks
 from tests import brute_force
 from tests.brute_force import Matrix, exact_fit, fit_idf, objective, signs
 from tests.helpers import as_dicts, as_tuples, run_duckdb, table_of
@@ -90,6 +95,53 @@ def test_texts_without_terms_fit_the_intercept_alone(spark, classifier, intercep
     assert model.terms.isEmpty() and model.intercept == pytest.approx(intercept, abs=0.01)
 
 
+def test_holdout_jobs_agree_with_exact_fits_on_the_same_split(spark, awkward_dir):
+    corpus = brute_force.Corpus(awkward_dir)
+    split = {review_id: part for review_id, _, part in as_tuples(split_train_test(spark, awkward_dir))}
+    fitted, held_out = (
+        [row for row in corpus.training if split[row["review_id"]] == part] for part in ("train", "test")
+    )
+    bags, idf = corpus.bags(fitted), fit_idf(corpus.bags(corpus.training), 50_000)
+
+    def accuracy_on(rows, classifier):
+        exact = exact_accuracy(bags, fitted, corpus.bags(rows), rows, idf, "sublinear", classifier)
+        return pytest.approx(exact, abs=1.001 / len(rows))
+
+    record = training.train_sentiment_model(spark, awkward_dir).first()
+    assert (record.n_fitted, record.n_holdout, record.feature_count) == (len(fitted), len(held_out), len(idf))
+    assert record.holdout_accuracy == accuracy_on(held_out, LINEAR_SVC)
+
+    for row in training.select_best_model(spark, awkward_dir).collect():
+        assert row.holdout_accuracy == accuracy_on(held_out, row.classifier)
+        assert row.test_accuracy == (accuracy_on(corpus.testing, row.classifier) if row.selected else None)
+
+    labelled = training.train_then_infer(spark, awkward_dir).collect()
+    n_right = sum(row.sentiment == row.predictions for row in labelled)
+    assert len(labelled) == len(corpus.table("test_reviews"))
+    assert n_right / len(corpus.testing) == accuracy_on(corpus.testing, LINEAR_SVC)
+
+
+def test_classifiers_share_their_passes_without_affecting_each_other(tables, monkeypatch):
+    features, analyzed = VECTORIZERS["count"].fit_cleaned(cleaned_training_rows(tables))
+    take_pass, passes = Blocks.gradients_and_losses, []
+    monkeypatch.setattr(Blocks, "gradients_and_losses", lambda *args: passes.append(1) or take_pass(*args))
+
+    def fit(*classifiers):
+        passes.clear()
+        models = fit_models(analyzed, basic_cleaner(tables), features, classifiers)
+        return len(passes), [model.intercept for model in models]
+
+    (n_logistic, logistic), (n_svc, svc) = fit(LOGISTIC_REGRESSION), fit(LINEAR_SVC)
+    assert fit(LOGISTIC_REGRESSION, LINEAR_SVC) == (max(n_logistic, n_svc), pytest.approx(logistic + svc))
+    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", features.n_features)
+    assert fit(LOGISTIC_REGRESSION, LINEAR_SVC) == (n_logistic + n_svc, pytest.approx(logistic + svc))
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(tables, caplog):
+    fit_on_all(training_rows(tables.read("train_reviews")), tables.language, TrainingSettings(max_passes=2))
+    assert "stopped after 2 passes without converging" in caplog.text
+
+
 def test_predict_with_stem_model(spark, data_dir, corpus):
     bags = corpus.bags(corpus.training, "stem")
     idf = fit_idf(bags, 50_000)
