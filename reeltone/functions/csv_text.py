@@ -29,6 +29,11 @@ def is_well_quoted(content: Column) -> Column:
     return content.rlike(rf"\A{RECORD}(?:{LINE_END}{RECORD})*+\z")
 
 
+def is_whole_record(line: Column) -> Column:
+    """Tell whether a line is a well-quoted record by itself."""
+    return line.rlike(rf"\A{RECORD}\z")
+
+
 def records(content: Column) -> Column:
     """Split content into raw records, up to the first badly quoted one. Empty lines are left out."""
     lines = F.regexp_extract_all(content, F.lit(rf"\G({RECORD})(?:{LINE_END}|\z)"), 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone import storage
+from reeltone.functions.csv_text import is_whole_record
 from reeltone.operators.ranking import with_row_numbers
 from reeltone.operators.rows import column_named, other_columns, require_columns
 from reeltone.sources.outputs import CSV_DIALECT
@@ -13,13 +14,16 @@ from reeltone.sources.tables import spread
 
 CATALOG_PREFIX = "table:"
 
+LF, CRLF = "\n", "\r\n"
+BLANKS = r"\A[\x00- ]+\z"
+
 
 def read_reviews(spark: SparkSession, source: str, labelled: bool = False) -> DataFrame:
     """Read reviews, which need a ``review`` column and, if ``labelled``, a ``sentiment`` column.
 
     ``source`` is a CSV file with a header or a folder of them, a Parquet path, or ``table:<name>``.
-    A ``review_id`` column must be unique. If there is none, the rows are numbered from 1 by file
-    name and position in the file.
+    A ``review_id`` column must hold whole numbers, none twice. If there is none, the rows are
+    numbered from 1 by file name and position in the file.
     """
     required = ("review", "sentiment") if labelled else ("review",)
     if source.startswith(CATALOG_PREFIX):
@@ -27,25 +31,36 @@ def read_reviews(spark: SparkSession, source: str, labelled: bool = False) -> Da
         return _with_ids(require_columns(table, *required))
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"There are no reviews at {source}.")
-    if not any(name.lower().endswith((".csv", ".csv.gz")) for name in storage.list_names(spark, source)):
-        table = _with_ids(require_columns(spark.read.parquet(source), *required))
-        return spread(table, storage.stored_size(spark, source), "review_id")
-
-    table = _with_ids(require_columns(_read_csv(spark, source), *required))
-    # A file whose fields may hold line breaks is read by one task, however large it is.
-    return table.withColumn("review_id", F.col("review_id").cast("long")).repartition("review_id")
+    if any(name.lower().endswith((".csv", ".csv.gz")) for name in storage.list_names(spark, source)):
+        # Some CSV files have to be read by one task, which must not do their text work as well.
+        return _with_ids(require_columns(read_csv(spark, source), *required)).repartition("review_id")
+    table = _with_ids(require_columns(spark.read.parquet(source), *required))
+    return spread(table, storage.stored_size(spark, source), "review_id")
 
 
-def _read_csv(spark: SparkSession, source: str) -> DataFrame:
+def read_csv(spark: SparkSession, source: str) -> DataFrame:
     """Read CSV with LF or CRLF line ends, keeping the line breaks inside quotes as they are.
 
-    Told that records end in CRLF, Spark would turn every CRLF in a text into LF. So records are
-    split at LF, and the CR that this leaves on the last field is removed here.
+    Spark reads a file with one task if its fields may hold line breaks. So a first pass looks at the
+    lines, and if each is a record, tasks share the file. That way would skip a text of mere blanks.
     """
-    table = spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(source)
-    header = spark.read.text(source, lineSep="\n").first()
-    if header is None or not header.value.endswith("\r"):
-        return table
+    header = spark.read.text(source, lineSep=LF).first()
+    line_end = CRLF if header is not None and header.value.endswith("\r") else LF
+    line = F.col("value")
+    n_partial, n_blank = (
+        spark.read.text(source, lineSep=line_end)
+        .agg(F.count_if(~is_whole_record(line)), F.count_if(line.rlike(BLANKS)))
+        .first()
+    )
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
+    if n_partial and line_end == CRLF:
+        # Told that records end in CRLF, Spark would turn each CRLF in a text into LF.
+        return _without_carriage_returns(reader.csv(source, lineSep=LF))
+    return reader.csv(source, lineSep=line_end, multiLine=bool(n_partial or n_blank))
+
+
+def _without_carriage_returns(table: DataFrame) -> DataFrame:
+    """Remove the CR that is left on the last field, or as a row, when CRLF records are split at LF."""
     table = table.toDF(*table.columns[:-1], table.columns[-1].removesuffix("\r"))
     is_empty_line = F.concat_ws(",", *other_columns(table)) == "\r"
     last_field = F.regexp_replace(column_named(table.columns[-1]), r"\r\z", "")
@@ -56,7 +71,19 @@ def _read_csv(spark: SparkSession, source: str) -> DataFrame:
 
 def _with_ids(table: DataFrame) -> DataFrame:
     if "review_id" in table.columns:
-        return table
+        return _with_checked_ids(table)
     origin = (F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
     numbered = with_row_numbers(table, F.format_string("%s %020d %010d", *origin), "review_id")
     return numbered.select("review_id", *other_columns(table))
+
+
+def _with_checked_ids(table: DataFrame) -> DataFrame:
+    """Reject ids that do not identify their rows, since scoring would blend such reviews into one."""
+    review_id = F.col("review_id")
+    table = table.withColumn("review_id", review_id.try_cast("long"))
+    faulty = table.groupBy(review_id).count().where(review_id.isNull() | (F.col("count") > 1)).first()
+    if faulty is None:
+        return table
+    if faulty.review_id is None:
+        raise ValueError(f"The review_id of {faulty['count']} row(s) is missing or not a whole number.")
+    raise ValueError(f"The review_id must be unique, but {faulty['count']} rows have {faulty.review_id}.")
