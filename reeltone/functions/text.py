@@ -1,7 +1,8 @@
 """Markup removal, normalization and tokenization of raw text.
 
-Several plain scans are much faster in the JVM than one pattern with many alternatives, so each
-pattern here does one thing and rejects ordinary ASCII characters first.
+These expressions see every character of the corpus. The JVM runs through a stretch of one simple
+character class much faster than it searches for a rare character, so the patterns here match what
+is to be kept, and try plain ASCII first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltone.functions.arrays import evaluated_once, without
+from reeltone.functions.arrays import evaluated_once
 
 # Character class of Unicode white space plus the four ASCII separators U+001C to U+001F.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
@@ -29,16 +30,19 @@ PUNCTUATION = r"\p{Punct}"
 TAG = r"<[^>]+>"
 LINE_BREAK_TAG = rf"<br[{WHITE_SPACE}]*+/?>"
 
-# Runs of anything but white space, and runs of two or more letters, numbers or underscores.
-NON_SPACE_RUN = rf"[!-~[^{WHITE_SPACE}]]+"
-WORD = r"[a-z[\p{L}\p{N}_]]{2,}"
+# The only markup in most reviews, which needs no pattern to be found.
+USUAL_TAG = "<br />"
+
+# A run of two or more letters, numbers or underscores.
+WORD = r"[a-z]{2,}+(?= )|[\p{L}\p{N}_]{2,}"
 
 
 def strip_tags(text: Column) -> Column:
     """Replace each ``<...>`` tag with a space. Entities and script bodies stay."""
+    without_usual = F.replace(text, F.lit(USUAL_TAG), F.lit(" "))
     tagged, rest = _split_after_last_tag(text)
-    stripped = F.concat(F.regexp_replace(tagged, TAG, " "), rest)
-    return F.when(text.contains(">"), stripped).otherwise(text)
+    without_any = F.concat(F.regexp_replace(tagged, TAG, " "), rest)
+    return F.when(without_usual.contains("<"), without_any).otherwise(without_usual)
 
 
 def count_tags(text: Column) -> Column:
@@ -65,26 +69,39 @@ def normalize(text: Column, keep: str = "") -> Column:
 
 
 def with_plain_spaces(text: Column) -> Column:
-    """Turn every kind of white space into the plain space."""
-    return F.regexp_replace(text, rf"[^ -~](?<=[{WHITE_SPACE}])", " ")
+    """Turn every kind of white space between tokens into plain spaces."""
+    return _spaced_matches(text, rf"(?:[ -~]+|[^{WHITE_SPACE}])++")
 
 
 def with_treebank_spaces(normalized: Column, marks: str = "") -> Column:
-    """Put plain spaces between the tokens of normalized text, by the Penn Treebank rules.
-
-    Typographic quotes and each of ``marks`` become tokens of their own, and fused words are split.
-    """
-    spaced = F.regexp_replace(normalized, rf"[^ -~](?<=([{QUOTE_MARKS}])|[{WHITE_SPACE}])", " $1 ")
+    """Do what :func:`with_plain_spaces` does, and set typographic quotes and ``marks`` apart."""
+    spaced = _spaced_matches(normalized, rf"(?:[ -~]+|[^{QUOTE_MARKS}{WHITE_SPACE}])++|[{QUOTE_MARKS}]")
     for mark in marks:
         spaced = F.replace(spaced, F.lit(mark), F.lit(f" {mark} "))
-    initials = "".join(sorted({word[0] for word in FUSED_WORDS}))
-    first_half = f" (?=[{initials}])(?=(?:{'|'.join(FUSED_WORDS)}) )(...)"
-    return F.regexp_replace(F.concat(F.lit(" "), spaced, F.lit(" ")), first_half, " $1 ")
+    return spaced
+
+
+def _spaced_matches(text: Column, pattern: str) -> Column:
+    return F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " ")
+
+
+def without_stop_words(
+    spaced: Column, stop_words: Collection[str], fused_words: Collection[str] = ()
+) -> Column:
+    """Drop the stop words from space-separated tokens, leaving single spaces between the rest.
+
+    Each of ``fused_words`` counts as two tokens, the first of three letters.
+    """
+    dropped = sorted({"", *stop_words}.difference(fused_words))
 
+    def what_remains(token: Column) -> Column:
+        remainder = F.when(token.isin(dropped), None)
+        for word in fused_words:
+            halves = [half for half in (word[:3], word[3:]) if half not in stop_words]
+            remainder = remainder.when(token == word, " ".join(halves) or None)
+        return remainder.otherwise(token)
 
-def without_stop_words(spaced: Column, stop_words: Collection[str]) -> Column:
-    """Drop the stop words from space-separated tokens, leaving single spaces between the rest."""
-    return F.concat_ws(" ", without(F.split(spaced, " "), {"", *stop_words}))
+    return F.concat_ws(" ", F.transform(F.split(spaced, " "), what_remains))
 
 
 def split_on_spaces(text: Column) -> Column:
@@ -116,7 +133,7 @@ def _pairs(sequence: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """Count the runs of characters that are not white space."""
-    return F.regexp_count(text, F.lit(NON_SPACE_RUN)).cast("long")
+    return F.array_size(split_on_spaces(with_plain_spaces(text))).cast("long")
 
 
 def token_count(processed: Column) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from reeltone.operators.lemmas import lemmatize, noun_lemmas, tagged_lemmas
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.rows import other_columns, require_columns
 from reeltone.session import built_once
+from reeltone.storage import materialize
 
 # Words that stand in nearly every film review, and what is left of a line-break tag.
 DOMAIN_STOP_WORDS = ("film", "movie")
@@ -33,18 +35,20 @@ class Recipe:
     stem: bool = False
     lemmas: Callable[[Language], Lookup] | None = None
 
-    def tokens(self, raw: Column) -> Column:
-        """Return the tokens of a raw text, stop words included. A null text has none."""
-        return text.split_on_spaces(self.spaced(raw))
-
-    def spaced(self, raw: Column) -> Column:
-        """Return the :meth:`tokens` as one string, with one or more plain spaces between them."""
+    def tokens(self, raw: Column, stop_words: Collection[str] = ()) -> Column:
+        """Return the tokens of a raw text, joined by single spaces. A null text has none."""
         raw = F.coalesce(raw, F.lit(""))
         plain = self.strip_markup(raw) if self.strip_markup else raw
         normalized = text.normalize(plain, keep=self.kept_marks)
-        if self.treebank:
-            return text.with_treebank_spaces(normalized, self.kept_marks)
-        return text.with_plain_spaces(normalized)
+        if not self.treebank:
+            return text.without_stop_words(text.with_plain_spaces(normalized), stop_words)
+        spaced = text.with_treebank_spaces(normalized, self.kept_marks)
+        return text.without_stop_words(spaced, stop_words, text.FUSED_WORDS)
+
+    @property
+    def first_steps(self) -> Recipe:
+        """The recipe that stops short of stems and lemmas."""
+        return replace(self, stem=False, lemmas=None)
 
 
 RECIPES = {
@@ -94,17 +98,22 @@ class Cleaner:
         Other columns pass through. Only lemmatizing shuffles; it needs them to identify the row
         and, with ``count_changes``, adds ``n_changed``.
         """
-        require_columns(frame, text_column)
-        processed = _processed_text(self.recipe, self.stop_words, text_column)
-        cleaned = frame.select(*other_columns(frame, text_column), processed.alias("processed"))
+        tokenized = _tokenized(frame, self.recipe.first_steps, self.stop_words, text_column)
+        return self.to_base_forms(tokenized, count_changes)
+
+    def to_base_forms(self, tokenized: DataFrame, count_changes: bool = False) -> DataFrame:
+        """Take the last step of :meth:`clean`: stem or lemmatize ``processed``, if the recipe says so."""
+        if self.recipe.stem:
+            return tokenized.withColumn("processed", porter_stems(F.col("processed")))
         if self.recipe.lemmas is None:
-            return cleaned
-        lemmatized = lemmatize(cleaned, self._lemmas)
+            return tokenized
+        lemmatized = lemmatize(tokenized, self._lemmas)
         return lemmatized if count_changes else lemmatized.drop("n_changed")
 
     def tokenize(self, frame: DataFrame, text_column: str = "review") -> DataFrame:
         """Exchange the raw text for one row per token: ``token_no``, ``token`` and ``is_stop``."""
-        tokens = F.posexplode(self.recipe.tokens(F.col(text_column))).alias("token_no", "token")
+        in_order = text.split_on_spaces(self.recipe.tokens(F.col(text_column)))
+        tokens = F.posexplode(in_order).alias("token_no", "token")
         return frame.select(*other_columns(frame, text_column), tokens).withColumns(
             {
                 "token_no": F.col("token_no") + 1,
@@ -117,7 +126,24 @@ class Cleaner:
         return self.recipe.lemmas(self.language)
 
 
+def tokenize_for_each(frame: DataFrame, cleaners: Sequence[Cleaner]) -> list[DataFrame]:
+    """Return, per cleaner, the reviews made ready for its :meth:`Cleaner.to_base_forms`.
+
+    Cleaners that agree up to that step share one pass over the raw texts, which is materialized.
+    """
+    starts = [(cleaner.recipe.first_steps, cleaner.stop_words) for cleaner in cleaners]
+    tokenized = {}
+    for start, n_cleaners in Counter(starts).items():
+        rows = _tokenized(frame, *start, "review")
+        tokenized[start] = materialize(rows) if n_cleaners > 1 else rows
+    return [tokenized[start] for start in starts]
+
+
+def _tokenized(frame: DataFrame, recipe: Recipe, stop_words: frozenset[str], text_column: str) -> DataFrame:
+    carried = other_columns(require_columns(frame, text_column), text_column)
+    return frame.select(*carried, _tokens(recipe, stop_words, text_column).alias("processed"))
+
+
 @built_once
-def _processed_text(recipe: Recipe, stop_words: frozenset[str], text_column: str) -> Column:
-    processed = text.without_stop_words(recipe.spaced(F.col(text_column)), stop_words)
-    return porter_stems(processed) if recipe.stem else processed
+def _tokens(recipe: Recipe, stop_words: frozenset[str], text_column: str) -> Column:
+    return recipe.tokens(F.col(text_column), stop_words)

@@ -48,7 +48,7 @@ def lemmatize_in_context(
     ``n_changed`` counts the tokens that differ from their lemma, and ``n_ambiguous`` those whose
     class the context had to decide. ``cleaner`` gives the tokenizer, stop words and lexicon.
     """
-    tokenized = materialize(frame.select(id_column, cleaner.recipe.spaced(F.col(text_column)).alias("text")))
+    tokenized = materialize(frame.select(id_column, cleaner.recipe.tokens(F.col(text_column)).alias("text")))
     uses = _readings(cleaner).attach_to(_in_context(tokenized, cleaner, id_column), [id_column])
     n_readings = sum(F.col(word_class).isNotNull().cast("int") for word_class in WORD_CLASSES)
     priors, evidence = _learn_from(uses.where(n_readings == 1))

@@ -27,18 +27,17 @@ def is_usable() -> Column:
     return F.col("status").isin(LABELLED, UNLABELLED)
 
 
-def judge_files(files: DataFrame, is_repeat: Column | None = None) -> DataFrame:
+def judge_files(files: DataFrame) -> DataFrame:
     """Parse each file once, and give it a ``status``. No content can make this fail.
 
-    The status is the first that applies of ``missing`` (no content), ``skipped`` (``is_repeat``),
-    ``empty`` (no header), ``malformed`` (broken quoting, or a record longer than the header),
-    ``no_review_column``, ``unlabelled`` and ``labelled``. A usable file gets ``n_records`` and its
-    ``records``, and any other keeps its ``content``.
+    The status is the first that applies of ``missing`` (no content), ``empty`` (no header),
+    ``malformed`` (broken quoting, or a record longer than the header), ``no_review_column``,
+    ``unlabelled`` and ``labelled``. A usable file gets ``n_records`` and its ``records``, and any
+    other keeps its ``content``.
     """
     lines, header = F.col("lines"), F.col("header")
     status = (
         F.when(F.col("content").isNull(), MISSING)
-        .when(F.lit(False) if is_repeat is None else is_repeat, SKIPPED)
         .when(~csv_text.is_well_quoted(F.col("text")), MALFORMED)
         .when(F.size(lines) == 0, EMPTY)
         .when(F.exists(lines, lambda fields: F.size(fields) > F.size(header)), MALFORMED)
@@ -66,7 +65,8 @@ def judge_fetches(files: DataFrame, earlier_verdicts: DataFrame | None = None) -
     """Do what :func:`judge_files` does, but mark a name that came before as ``skipped``.
 
     The first fetch of a name that has any content counts, whether it is among ``files`` or
-    ``earlier_verdicts``. The join is on the unique id, so a much-repeated name causes no skew.
+    ``earlier_verdicts``. The join is on the unique id, so a much-repeated name causes no skew. It
+    comes after the parsing, so no content is shuffled for a caller that wants only the verdicts.
     """
     firsts = (
         files.where(F.col("content").isNotNull()).groupBy("file_name").agg(F.min("file_id").alias("file_id"))
@@ -74,8 +74,14 @@ def judge_fetches(files: DataFrame, earlier_verdicts: DataFrame | None = None) -
     if earlier_verdicts is not None:
         seen = earlier_verdicts.where(~F.col("status").isin(MISSING, SKIPPED))
         firsts = firsts.join(seen, "file_name", "left_anti")
-    marked = files.join(firsts.select("file_id", F.lit(True).alias("is_first")), "file_id", "left")
-    return judge_files(marked, is_repeat=F.col("is_first").isNull())
+    marks = firsts.select("file_id", F.lit(True).alias("is_first"))
+    counts = F.col("is_first").isNotNull() | (F.col("status") == MISSING)
+    verdict = {
+        "status": F.when(counts, F.col("status")).otherwise(SKIPPED),
+        "n_records": F.when(counts, F.col("n_records")),
+        "records": F.when(counts, F.col("records")),
+    }
+    return judge_files(files).join(marks, "file_id", "left").withColumns(verdict).drop("is_first")
 
 
 def read_records(judged: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def read_records(judged: DataFrame) -> DataFrame:
 
 
 def rejected_files(judged: DataFrame) -> DataFrame:
-    """Return the files that are not usable, each with its ``status`` and ``content``."""
+    """Return the files that are not usable, each with its ``status`` and any faulty ``content``."""
     return judged.where(~is_usable()).select("file_id", "file_name", "status", "content")
 
 

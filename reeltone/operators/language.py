@@ -60,5 +60,5 @@ class Language:
 
     @cached_property
     def _stop_rows(self) -> list[tuple[str, str]]:
-        table = self.table("stop_words").select("word", "list_name")
+        table = self.table("stop_words").select("word", "list_name").coalesce(1).distinct()
         return collect_bounded(table, MAX_STOP_WORDS, "stop words")

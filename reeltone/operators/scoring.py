@@ -24,6 +24,7 @@ from reeltone.operators.model import Model
 from reeltone.operators.rows import other_columns
 from reeltone.operators.vectorizers import Vectorizer, count_terms
 from reeltone.session import built_once
+from reeltone.storage import materialize
 
 # Models scored in one pass. More would widen the aggregation beyond whole-stage code generation.
 MODELS_PER_PASS = 16
@@ -85,17 +86,22 @@ def score_with_each(frame: DataFrame, models: Sequence[Model]) -> DataFrame:
     groups: dict[tuple, list[Model]] = {}
     for model in models:
         groups.setdefault(_reading(model), []).append(model)
-    passes = [
-        Scorer(*group[start : start + MODELS_PER_PASS]).score(frame)
-        for group in groups.values()
-        for start in range(0, len(group), MODELS_PER_PASS)
-    ]
+    passes = [scored for group in groups.values() for scored in _passes(frame, group)]
     if not passes:
         absent = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(RESULT_SCHEMA)}
         return frame.drop("review").withColumns(absent).limit(0)
     return reduce(DataFrame.unionByName, passes)
 
 
+def _passes(frame: DataFrame, models: Sequence[Model]) -> list[DataFrame]:
+    """Score with models that read text alike, which is done once however many passes they need."""
+    analyzed = models[0].vectorizer.analyze(models[0].cleaner.clean(frame))
+    if len(models) > MODELS_PER_PASS:
+        analyzed = materialize(analyzed)
+    starts = range(0, len(models), MODELS_PER_PASS)
+    return [Scorer(*models[start : start + MODELS_PER_PASS]).score_analyzed(analyzed) for start in starts]
+
+
 def _reading(model: Model) -> tuple:
     """Identify how a model turns raw text into terms."""
     vectorizer = model.vectorizer

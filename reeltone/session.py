@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Text takes much work per byte, so even small shuffles should use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and micro-batches repeat the same generated code, which is then compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training passes are short, and TCP adds a delay to each exchange with a Python worker.

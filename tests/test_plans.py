@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltone.operators import lookup
+from reeltone.operators.cleaning import Cleaner, tokenize_for_each
 from reeltone.operators.lookup import Lookup
 from reeltone.queries import cleaning, evaluation, features, feed, profiles, rows
 from reeltone.sources import tables as tables_module
@@ -20,9 +21,9 @@ def plan_of(spark, capsys, monkeypatch):
     monkeypatch.setattr(tables_module, "spread", lambda table, *_: table)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def explain(frame):
+    def explain(frame, mode="simple"):
         capsys.readouterr()
-        frame.explain()
+        frame.explain(mode)
         return capsys.readouterr().out
 
     yield explain
@@ -65,6 +66,19 @@ def test_texts_are_not_read_unless_needed(spark, awkward_dir, plan_of, query):
     assert "review:string" not in plan_of(query(spark, awkward_dir))
 
 
+def test_checking_files_shuffles_none_of_their_content(spark, awkward_dir, plan_of):
+    plan = plan_of(rows.validate_review_files(spark, awkward_dir), mode="formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any(re.search(r"\b(content|text|lines|records)#", step) for step in shuffled)
+
+
+def test_stems_and_lemmas_start_from_the_same_tokens(tables):
+    names = ("basic", "stem", "lemma", "preserve_exclamations")
+    cleaners = [Cleaner.named(name, tables.language) for name in names]
+    basic, stem, lemma, exclamations = tokenize_for_each(tables.read("test_reviews"), cleaners)
+    assert basic is stem is lemma is not exclamations
+
+
 def test_a_dictionary_too_large_to_broadcast_is_salted(spark, plan_of, many_partitions, monkeypatch):
     dictionary = Lookup.of(spark.sql("SELECT 'the' AS word, 1 AS value"), "word")
     uses = spark.range(4_000).withColumn("word", F.lit("the"))

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from reeltone.operators import lookup, ranking, sampling, vectorizers
+from reeltone.operators import lookup, ranking, sampling, scoring, vectorizers
 from reeltone.operators.rows import collect_bounded, first_per_text
 from reeltone.operators.sampling import sample_rows, with_holdout
 from reeltone.queries import cleaning, cleaning_sql, evaluation, evaluation_sql, features, features_sql, rows
@@ -93,5 +93,6 @@ def test_an_oversized_small_table_is_an_error_and_not_cut(spark):
 def test_results_are_the_same_beyond_every_size_limit(spark, sample_dir, monkeypatch, query, statement):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ranking, "MAX_TOP_CANDIDATES", 0)
+    monkeypatch.setattr(scoring, "MODELS_PER_PASS", 5)
     monkeypatch.setattr(vectorizers, "MAX_TERMS_IN_ONE_TASK", 0)
     assert_same_rows(as_dicts(query(spark, sample_dir)), run_duckdb(sample_dir, statement).to_pylist())

@@ -70,6 +70,13 @@ def test_cleaners_match_brute_force_on_messy_text(spark, tables, method, texts):
     assert cleaned(spark, method, texts, tables.language) == expected
 
 
+def test_fused_words_are_split_before_stop_words_are_dropped(spark):
+    def remaining(spaced):
+        return text.without_stop_words(spaced, {"gonna", "can", "not", "me"}, text.FUSED_WORDS)
+
+    assert apply_to(spark, remaining, ["gonna cannot  gimme gimmee"]) == ["gon na gim gimmee"]
+
+
 def test_white_space_is_exactly_pythons(spark):
     characters = [chr(code) for code in range(sys.maxunicode // 17) if not 0xD800 <= code <= 0xDFFF]
     texts = [f"a{char}b" for char in characters]
@@ -78,6 +85,14 @@ def test_white_space_is_exactly_pythons(spark):
     assert list(map(len, pieces)) == counts == [1 + char.isspace() for char in characters]
 
 
+def test_a_stray_bracket_opens_a_tag_that_a_line_break_closes(spark):
+    assert apply_to(spark, text.strip_tags, ["1 < 2<br />3 > 2", "1<br />3 > 2", None]) == [
+        "1  3 > 2",
+        "1 3 > 2",
+        None,
+    ]
+
+
 def test_stray_brackets_do_not_make_tag_stripping_quadratic(spark):
     assert apply_to(spark, text.strip_tags, ["<b>" + "<" * 2_000_000]) == [" " + "<" * 2_000_000]
 
