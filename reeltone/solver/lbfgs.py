@@ -19,6 +19,12 @@ REMEMBERED_MOVES = 20
 # A step is accepted once it achieves this share of the decrease that the slope promises.
 SUFFICIENT_DECREASE = 1e-4
 
+# The more rows there are, the more the gradient overstates what is left to gain, until rounding keeps
+# it from ever getting small enough. So a fit also ends when this many passes together have gained
+# less than this share of its tolerance.
+STALL_PASSES = 10
+STALL_SHARE = 0.1
+
 InnerProduct = Callable[[np.ndarray, np.ndarray], float]
 
 
@@ -54,7 +60,7 @@ class Search:
         self.finished = False
         self._at_best: Evaluation | None = None
         self._moves: deque[_Move] = deque(maxlen=REMEMBERED_MOVES)
-        self._passes = 0
+        self._values: list[float] = []
 
     @property
     def trial(self) -> np.ndarray:
@@ -63,16 +69,23 @@ class Search:
 
     def advance(self, at_trial: Evaluation) -> None:
         """Move to the trial point if it is enough of an improvement, and choose the next one."""
-        self._passes += 1
         if self._at_best is None:
-            self._settle(at_trial)
+            self._at_best = at_trial
         else:
             self._judge_step(at_trial)
-        if not self.finished and self._passes >= self._max_passes:
-            logger.warning("The fit stopped after %d passes without converging.", self._passes)
+        self._values.append(self._at_best.value)
+        n_passes = len(self._values)
+        if self._has_converged():
+            logger.info("The fit converged after %d passes, at %.6g.", n_passes, self._at_best.value)
+            self.finished = True
+        elif n_passes >= self._max_passes:
+            logger.warning("The fit stopped after %d passes without converging.", n_passes)
             self.finished = True
+        elif self._at_best is at_trial:
+            self._step = self._quasi_newton_step(at_trial)
 
     def _judge_step(self, at_trial: Evaluation) -> None:
+        """Take the step, or shorten it if it went too far."""
         promised = self._dot(self._step, self._at_best.gradient)
         achieved = at_trial.value - self._at_best.value
         if achieved > SUFFICIENT_DECREASE * promised:
@@ -81,15 +94,14 @@ class Search:
         gradient_change = at_trial.gradient - self._at_best.gradient
         if (curvature := self._dot(self._step, gradient_change)) > 0:
             self._moves.append(_Move(self._step, gradient_change, curvature))
-        self._settle(at_trial)
-
-    def _settle(self, here: Evaluation) -> None:
-        self.best, self._at_best = self.trial, here
-        if here.excess > self._tolerance * (here.value - here.excess):
-            self._step = self._quasi_newton_step(here)
-            return
-        logger.info("The fit converged after %d passes, at an objective of %.6g.", self._passes, here.value)
-        self.finished = True
+        self.best, self._at_best = self.trial, at_trial
+
+    def _has_converged(self) -> bool:
+        value, _, excess = self._at_best
+        if excess <= self._tolerance * (value - excess):
+            return True
+        earlier = self._values[:-STALL_PASSES]
+        return bool(earlier) and earlier[-1] - value <= STALL_SHARE * self._tolerance * value
 
     def _quasi_newton_step(self, here: Evaluation) -> np.ndarray:
         """Apply the two-loop recursion. The first step goes no further than to a predicted value of 0."""
