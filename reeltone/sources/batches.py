@@ -3,6 +3,10 @@
 A batch adds one new folder to each of its tables and then one marker file, which makes them all
 visible together. Whatever stops before the marker is never read, and a batch that has its marker is
 not applied again. An update therefore costs as much as its batch, not as much as the table.
+
+To keep reading cheap too, every 32 batches are compacted into one folder, every 32 of those into
+one again, and so on. A million batches leave about a hundred folders to read, and no row has then
+been rewritten more than four times.
 """
 
 from __future__ import annotations
@@ -18,11 +22,11 @@ from pyspark.sql.types import StructType
 from reeltone import storage
 from reeltone.session import concurrently, small_table
 
+# Markers lie in numbered subfolders. A full one never changes, so it is listed only once.
 MARKER_FOLDER = "_commits"
+MARKERS_PER_FOLDER = 500
 
-# After this many batches the merged state of a table is stored, and readers start from there.
-BATCHES_PER_SNAPSHOT = 50
-SNAPSHOT = "snapshot"
+FOLDERS_PER_COMPACTION = 32
 
 
 class Table(NamedTuple):
@@ -35,58 +39,84 @@ class Table(NamedTuple):
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
+class _Commit(NamedTuple):
+    """The name of a marker and its folders. It adds a ``batch``, or stands for the last ``n_compacted``."""
+
+    number: int
+    attempt: str
+    n_compacted: int
+    batch: str
+
+    @classmethod
+    def named(cls, name: str) -> _Commit:
+        number, attempt, n_compacted, batch = name.split("_", 3)
+        return cls(int(number), attempt, int(n_compacted), batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}_{self.attempt}_{self.n_compacted}_{self.batch}"
+
+
 class BatchTables:
     """A few tables under one folder that a single writer updates together."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]) -> None:
         self._spark, self._folder, self._tables = spark, folder, tables
+        self._in_full_folders: list[_Commit] = []
 
     def applied_batches(self) -> list[str]:
         """Return the names of the applied batches, oldest first."""
-        return [name for name in map(_batch_of, self._commits()) if name != SNAPSHOT]
+        return [commit.batch for commit in self._commits() if not commit.n_compacted]
 
     def apply(self, batch: str, changes: Mapping[str, DataFrame]) -> None:
         """Add a named batch's rows to every table, unless a batch of this name was applied before."""
-        commits = self._commits()
-        if batch in map(_batch_of, commits):
+        applied = self.applied_batches()
+        if batch in applied:
             return
-        self._commit(len(commits), batch, {name: changes[name] for name in self._tables})
-        merged = [name for name, table in self._tables.items() if table.merge]
-        if merged and len(_since_snapshot(commits)) >= BATCHES_PER_SNAPSHOT:
-            self._commit(len(commits) + 1, SNAPSHOT, {name: self.read(name) for name in merged})
+        self._commit(changes, batch)
+        n_pieces = len(applied) + 1
+        while n_pieces % FOLDERS_PER_COMPACTION == 0:
+            newest = self._current()[-FOLDERS_PER_COMPACTION:]
+            self._commit({name: self._read(name, newest) for name in self._tables}, n_compacted=len(newest))
+            n_pieces //= FOLDERS_PER_COMPACTION
 
     def read(self, name: str) -> DataFrame:
         """Return a table as of the last applied batch."""
+        return self._read(name, self._current())
+
+    def _read(self, name: str, commits: list[_Commit]) -> DataFrame:
         schema, merge = self._tables[name]
-        commits = self._commits()
-        if merge:
-            commits = _since_snapshot(commits)
-        else:
-            commits = [commit for commit in commits if _batch_of(commit) != SNAPSHOT]
         if not commits:
             return small_table(self._spark, [], schema)
-        folders = [storage.join_path(self._folder, name, commit) for commit in commits]
+        folders = [storage.join_path(self._folder, name, commit.name) for commit in commits]
         rows = self._spark.read.schema(schema).parquet(*folders)
         return merge(rows) if merge else rows
 
-    def _commit(self, number: int, batch: str, changes: Mapping[str, DataFrame]) -> None:
-        commit = f"{number:010d}_{uuid.uuid4().hex[:12]}_{batch}"
+    def _commit(self, changes: Mapping[str, DataFrame], batch: str = "", n_compacted: int = 0) -> None:
+        commit = _Commit(len(self._commits()), uuid.uuid4().hex[:12], n_compacted, batch)
 
         def write(name: str) -> None:
             rows = changes[name].to(StructType.fromDDL(self._tables[name].schema))
-            rows.write.parquet(storage.join_path(self._folder, name, commit))
-
-        concurrently(self._spark, [partial(write, name) for name in changes])
-        storage.create_marker(self._spark, storage.join_path(self._folder, MARKER_FOLDER, commit))
-
-    def _commits(self) -> list[str]:
-        return storage.list_names(self._spark, storage.join_path(self._folder, MARKER_FOLDER))
-
-
-def _batch_of(commit: str) -> str:
-    return commit.split("_", 2)[2]
-
-
-def _since_snapshot(commits: list[str]) -> list[str]:
-    snapshots = [number for number, commit in enumerate(commits) if _batch_of(commit) == SNAPSHOT]
-    return commits[max(snapshots, default=0) :]
+            rows.write.parquet(storage.join_path(self._folder, name, commit.name))
+
+        concurrently(self._spark, [partial(write, name) for name in self._tables])
+        storage.create_marker(self._spark, storage.join_path(self._marker_folder(commit.number), commit.name))
+
+    def _current(self) -> list[_Commit]:
+        """Return the commits that no compaction has replaced."""
+        current: list[_Commit] = []
+        for commit in self._commits():
+            current[len(current) - commit.n_compacted :] = [commit]
+        return current
+
+    def _commits(self) -> list[_Commit]:
+        commits = self._in_full_folders
+        while True:
+            names = storage.list_names(self._spark, self._marker_folder(len(commits)))
+            commits = [*commits, *map(_Commit.named, names)]
+            if len(names) < MARKERS_PER_FOLDER:
+                return commits
+            self._in_full_folders = commits
+
+    def _marker_folder(self, number: int) -> str:
+        return storage.join_path(self._folder, MARKER_FOLDER, str(number // MARKERS_PER_FOLDER))

@@ -156,8 +156,9 @@ def test_missing_models_and_vocabularies_are_named(spark, tables, tmp_path):
         saved_models(tables).load("no/terms")
 
 
-def test_batches_apply_once_and_snapshots_change_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+def test_batches_apply_once_and_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDERS_PER_COMPACTION", 2)
+    monkeypatch.setattr(batches, "MARKERS_PER_FOLDER", 3)
     schema = "word string, uses long"
     layout = {"totals": Table(schema, summed_by("word")), "log": Table(schema)}
     stored = BatchTables(spark, str(tmp_path), layout)
@@ -169,3 +170,27 @@ def test_batches_apply_once_and_snapshots_change_nothing(spark, tmp_path, monkey
     assert as_tuples(stored.read("totals")) == [("all", 6), *((f"only {n}", n) for n in range(6))]
     assert stored.read("log").count() == 12
     assert not any("batch_0" in path for path in stored.read("totals").inputFiles())
+    reopened = BatchTables(spark, str(tmp_path), layout).read("log")
+    assert as_tuples(reopened) == as_tuples(stored.read("log"))
+    assert len({path.rsplit("/", 1)[0] for path in reopened.inputFiles()}) == 2
+
+
+def test_a_stop_during_compaction_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDERS_PER_COMPACTION", 2)
+    stored, commit = BatchTables(spark, str(tmp_path), {"log": Table("id long")}), storage.create_marker
+
+    def add(number):
+        stored.apply(f"batch{number}", {"log": spark.range(number, number + 1)})
+
+    def commit_only_the_batch(session, path):
+        if not path.endswith("batch1"):
+            raise ConnectionError("stopped for the test")
+        return commit(session, path)
+
+    add(0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "create_marker", commit_only_the_batch)
+        add(1)
+    for number in range(1, 5):
+        add(number)
+        assert as_tuples(stored.read("log")) == list(zip(range(number + 1)))

@@ -97,6 +97,14 @@ def test_stray_brackets_do_not_make_tag_stripping_quadratic(spark):
     assert apply_to(spark, text.strip_tags, ["<b>" + "<" * 2_000_000]) == [" " + "<" * 2_000_000]
 
 
+@pytest.mark.parametrize("method", ["stem", "lemma", "simple"])
+def test_very_long_texts_and_words_are_cleaned_whole(spark, tables, method):
+    texts = ["“Stories” cannot\N{NO-BREAK SPACE}end.<br />" * 50_000, "映é" * 200_000 + "s"]
+    corpus = brute_force.Corpus(tables.folder)
+    expected = [" ".join(corpus.clean(raw, method)) for raw in texts]
+    assert list(map(str.__eq__, cleaned(spark, method, texts, tables.language), expected)) == [True, True]
+
+
 def test_unknown_cleaner_and_missing_lexicon_are_reported(spark):
     with pytest.raises(ValueError, match="Unknown cleaner 'fancy'"):
         Cleaner.named("fancy", Language())
