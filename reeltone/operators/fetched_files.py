@@ -84,11 +84,13 @@ def judge_fetches(files: DataFrame, earlier_verdicts: DataFrame | None = None) -
     return judge_files(files).join(marks, "file_id", "left").withColumns(verdict).drop("is_first")
 
 
-def read_records(judged: DataFrame) -> DataFrame:
+def read_records(judged: DataFrame, *file_columns: str) -> DataFrame:
     """Return one row per data record of the usable files, numbered from 1 within its file."""
     records = judged.select("*", F.posexplode_outer("records").alias("position", "record"))
     record_no = (F.col("position") + 1).cast("long").alias("record_no")
-    return records.where(F.col("position") >= 0).select("file_id", record_no, "file_name", "record.*")
+    return records.where(F.col("position") >= 0).select(
+        "file_id", record_no, "file_name", "record.*", *file_columns
+    )
 
 
 def rejected_files(judged: DataFrame) -> DataFrame:

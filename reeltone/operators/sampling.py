@@ -2,8 +2,8 @@
 
 Rows are ordered by a seeded hash of their unique id, so a draw does not depend on how the input is
 ordered or divided. They are never sorted, though. A histogram of the hashes locates the last row
-that is drawn, and the draw itself is a filter. The input is read three times or more, so pass a
-stored or materialized table.
+that is drawn, and the draw itself is a filter. The input is read twice, so pass a stored or
+materialized table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reeltone.storage import materialize_with_totals
+
 HASH_BITS = 64
 
 # Each histogram resolves this many more bits of the hash, and so has at most 4,096 rows.
@@ -62,16 +64,14 @@ def _draw(frame: DataFrame, id_column: str, salt: str, size_for: Callable[[int],
     """Return a condition that holds for the ``size_for(row count)`` rows with the lowest hashes."""
     row_id = F.col(id_column)
     ticket = F.xxhash64(F.lit(salt), row_id)
-    candidates = frame.select(ticket.alias("ticket"), row_id.alias("id"))
-    wanted = None
+    tickets = frame.select(ticket.alias("ticket"), row_id.alias("id"))
+    candidates, (n_rows,) = materialize_with_totals(tickets, F.count("*"))
+    wanted = size_for(n_rows)
+    if wanted >= n_rows:
+        return F.lit(True)
     for shift in range(HASH_BITS - HISTOGRAM_BITS, 0, -HISTOGRAM_BITS):
         prefix = F.shiftright("ticket", shift)
         bins = sorted(candidates.groupBy(prefix.alias("prefix")).count().collect())
-        if wanted is None:
-            total = sum(size for _, size in bins)
-            wanted = size_for(total)
-            if wanted >= total:
-                return F.lit(True)
         boundary, wanted = _bin_holding(bins, wanted)
         candidates = candidates.where(prefix == boundary["prefix"])
         if boundary["count"] <= MAX_BOUNDARY_ROWS:

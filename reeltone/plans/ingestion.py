@@ -34,7 +34,7 @@ class RawReviews:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         tables = {
-            "records": Table(RECORD_SCHEMA),
+            "records": Table(f"{RECORD_SCHEMA}, status string"),
             "verdicts": Table(VERDICT_SCHEMA),
             "quarantine": Table(QUARANTINE_SCHEMA),
         }
@@ -47,17 +47,17 @@ class RawReviews:
         judged, (n_files,) = materialize_with_totals(judge_fetches(new_files, earlier), F.count("*"))
         if n_files == 0:
             return
-        changes = {"records": read_records(judged), "verdicts": judged, "quarantine": rejected_files(judged)}
+        records = read_records(judged, "status")
+        changes = {"records": records, "verdicts": judged, "quarantine": rejected_files(judged)}
         self._tables.apply(f"load-{len(self._tables.applied_batches())}", changes)
 
     def records(self) -> DataFrame:
         """Return the raw review table, one row per data record."""
-        return self._tables.read("records")
+        return self._tables.read("records").drop("status")
 
     def labelled_records(self) -> DataFrame:
         """Return the records of the files that have a ``sentiment`` column."""
-        labelled_files = self.verdicts().where(F.col("status") == LABELLED)
-        return self.records().join(labelled_files, "file_id", "left_semi")
+        return self._tables.read("records").where(F.col("status") == LABELLED).drop("status")
 
     def verdicts(self) -> DataFrame:
         """Return the status of every file seen so far."""

@@ -14,7 +14,7 @@ from reeltone.operators.rows import first_per_text, other_columns, require_colum
 from reeltone.operators.sampling import sample_rows
 from reeltone.session import concurrently
 from reeltone.sources.outputs import write_csv, write_table
-from reeltone.storage import join_path, materialize
+from reeltone.storage import join_path, materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
@@ -44,21 +44,22 @@ def prepare_corpus(
     its place. Other columns pass through. A rerun replaces both outputs.
     """
     require_columns(reviews, "review_id", "review", "sentiment")
-    counted = reviews.withColumn("n_copies", F.lit(1))
-    distinct = materialize(first_per_text(counted, copies_column="n_copies"))
-    is_usable = labels.is_known(F.col("sentiment"))
+    counted, is_usable = reviews.withColumn("n_copies", F.lit(1)), labels.is_known(F.col("sentiment"))
+    distinct, (n_duplicates, n_quarantined) = materialize_with_totals(
+        first_per_text(counted, copies_column="n_copies"),
+        F.zeroifnull(F.sum(F.col("n_copies") - 1)),
+        F.count_if(~is_usable),
+    )
     corpus = (
         cleaner.clean(sample_rows(distinct.where(is_usable), sample_size, seed))
         .withColumns({"review": F.col("processed"), "sentiment": labels.encode(F.col("sentiment"))})
         .select(*other_columns(reviews))
     )
-    tally = distinct.agg(F.zeroifnull(F.sum(F.col("n_copies") - 1)), F.count_if(~is_usable))
-    stored, _, (n_duplicates, n_quarantined) = concurrently(
+    stored, _ = concurrently(
         reviews.sparkSession,
         [
             lambda: write_csv(corpus, join_path(folder, CORPUS_FOLDER)),
             lambda: write_table(distinct.where(~is_usable), join_path(folder, QUARANTINE_FOLDER)),
-            tally.first,
         ],
     )
     logger.info("Removed %d duplicates and set %d unknown labels aside.", n_duplicates, n_quarantined)

@@ -30,6 +30,9 @@ MAX_DELAY_HOURS = 24
 
 VERDICT_HOURS = 168
 
+# Up to this many rows, the review ids of a batch are broadcast. They take about 100 MiB at most.
+MAX_BROADCAST_ARRIVALS = 2_000_000
+
 
 def _merge_top_words(rows: DataFrame) -> DataFrame:
     """Counts only grow, so the newest count of a word is its highest and outranks stale ones."""
@@ -138,10 +141,12 @@ class LiveMetrics(ScoringJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         instant, is_event = F.unix_micros(F.coalesce("received_at", "labelled_at")), F.isnotnull("event_id")
-        arrivals, span = materialize_with_totals(self.scorer.score(batch), F.min(instant), F.max(instant))
+        arrivals, extent = materialize_with_totals(
+            self.scorer.score(batch), F.count("*"), F.min(instant), F.max(instant)
+        )
         events = arrivals.where(is_event).select("review_id", "received_at", "predictions")
         verdicts = arrivals.where(~is_event).select("review_id", "sentiment", "labelled_at")
-        earlier_events, earlier_verdicts = self._possible_partners(arrivals, *span)
+        earlier_events, earlier_verdicts = self._possible_partners(arrivals, *extent)
 
         def meeting(rows: DataFrame, new_events: bool) -> DataFrame:
             return rows.withColumn("new_events", F.lit(new_events))
@@ -158,12 +163,19 @@ class LiveMetrics(ScoringJob):
         """Return the counts and the accuracy of each day that has pairs so far."""
         return with_ratios(self.tables.read("daily")).select("received_on", *CELLS, "accuracy")
 
-    def _possible_partners(self, arrivals: DataFrame, first: int, last: int) -> list[DataFrame]:
-        """Return the stored events and verdicts of the batch's reviews that are near it in time."""
+    def _possible_partners(self, arrivals: DataFrame, n_rows: int, first: int, last: int) -> list[DataFrame]:
+        """Return the stored events and verdicts that are near a batch in time.
+
+        A small batch narrows them to its own reviews. For a large one that would save little, and
+        take a shuffle that puts all rows of a busy review into one task.
+        """
         reach = F.lit(VERDICT_HOURS * MICROS_PER_HOUR)
         start, end = F.timestamp_micros(F.lit(first) - reach), F.timestamp_micros(F.lit(last) + reach)
-        reviews = arrivals.select("review_id").distinct()
-        return [
-            self.tables.read(table).where(F.col(time).between(start, end)).join(reviews, "review_id", "semi")
+        nearby = [
+            self.tables.read(table).where(F.col(time).between(start, end))
             for table, time in (("events", "received_at"), ("verdicts", "labelled_at"))
         ]
+        if n_rows > MAX_BROADCAST_ARRIVALS:
+            return nearby
+        reviews = F.broadcast(arrivals.select("review_id").distinct())
+        return [rows.join(reviews, "review_id", "left_semi") for rows in nearby]

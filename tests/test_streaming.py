@@ -14,6 +14,7 @@ from reeltone.operators.metrics import CELLS
 from reeltone.queries import streams
 from reeltone.queries.inputs import basic_cleaner
 from reeltone.sources.models import ModelNotFound
+from reeltone.streaming import monitoring
 from reeltone.streaming.learning import IncrementalNaiveBayes
 from tests import awkward_tables
 from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_rows, run_duckdb, statement_of, table_of
@@ -78,6 +79,12 @@ def test_pairs_are_counted_exactly_on_a_crowded_timeline(spark):
     assert as_tuples(counted) == [(day, *(pairs[(day, *cell)] for cell in CELLS.values())) for day in days]
 
 
+def test_live_metrics_are_the_same_for_batches_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(monitoring, "MAX_BROADCAST_ARRIVALS", 0)
+    expected = run_duckdb(awkward_dir, statement_of(streams.stream_live_metrics))
+    assert_same_rows(as_dicts(streams.stream_live_metrics(spark, awkward_dir)), expected.to_pylist())
+
+
 def test_naive_bayes_waits_for_both_classes_and_quarantines_stray_labels(spark, tables, tmp_path):
     job = IncrementalNaiveBayes(spark, str(tmp_path), basic_cleaner(tables))
     schema = "review_id long, review string, sentiment string"
