@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,28 @@ FIELD_BYTES = 8
 # Over how many tasks the uses of one word are spread when the dictionary cannot be broadcast.
 SALTS = 32
 
+# The cut between common and rare keys is placed to within the number of keys divided by this.
+CUT_ACCURACY = 100_000
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A flat table with one row per ``key`` whose size has been measured."""
+    """A flat table with one row per ``key`` whose size has been measured.
+
+    ``rarity`` may name a numeric column, such as an idf, that is lowest for the most used keys.
+    """
 
     table: DataFrame
     key: str
     n_rows: int
     n_bytes: int
+    rarity: str | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, key: str) -> Lookup:
+    def of(cls, table: DataFrame, key: str, rarity: str | None = None) -> Lookup:
         """Compute a table once into shared storage, measuring it on the way."""
         stored, size = materialize_with_totals(table, *_size_of(table))
-        return cls(stored, key, *size)
+        return cls(stored, key, *size, rarity)
 
     @classmethod
     def per_group(cls, table: DataFrame, key: str, group: str, names: Sequence[str]) -> dict[str, Lookup]:
@@ -45,19 +53,42 @@ class Lookup:
             for name in names
         }
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def select(self, *columns: str) -> Lookup:
         """Keep only the key and the named columns."""
-        return replace(self, table=self.table.select(self.key, *columns))
+        rarity = self.rarity if self.rarity in columns else None
+        return replace(self, table=self.table.select(self.key, *columns), rarity=rarity)
 
     def attach_to(self, rows: DataFrame, spread_by: Sequence[Column | str], how: str = "left") -> DataFrame:
         """Add the table's columns to ``rows`` by a ``left`` or ``inner`` join on the key.
 
-        A table within the size limit is broadcast, and ``rows`` stay where they are. A larger one
-        is joined on the key and a salt taken from ``spread_by``, such as a document id, so
-        that the commonest words do not end up in one task each.
+        A small table is broadcast, and ``rows`` stay where they are. Of a larger one with a ``rarity``
+        the common keys are still broadcast. That reads ``rows`` twice, but leaves few to shuffle.
+        Those are joined on the key and a salt taken from ``spread_by``, such as a document id, so
+        that no word's uses end up in one task.
         """
-        if self.n_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        if (common := self._common_part) is None:
+            return self._salted_join(rows, spread_by, how)
+        others = rows.join(F.broadcast(common.select(self.key)), self.key, "left_anti")
+        return rows.join(F.broadcast(common), self.key).unionByName(self._salted_join(others, spread_by, how))
+
+    @cached_property
+    def _common_part(self) -> DataFrame | None:
+        """The rows of the most used keys, aimed at half the broadcast limit and measured to be within it."""
+        if self.rarity is None:
+            return None
+        share = MAX_BROADCAST_BYTES / self.n_bytes / 2
+        cut = self.table.agg(F.percentile_approx(self.rarity, share, CUT_ACCURACY)).scalar()
+        common = Lookup.of(self.table.where(F.col(self.rarity) < cut), self.key)
+        return common.table if common.n_rows and common.is_small else None
+
+    def _salted_join(self, rows: DataFrame, spread_by: Sequence[Column | str], how: str) -> DataFrame:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")

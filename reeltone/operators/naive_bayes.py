@@ -46,7 +46,9 @@ def term_probabilities(counts: DataFrame, smoothing: float = 1.0) -> tuple[DataF
 def model_of_counts(counts: DataFrame, cleaner: Cleaner, smoothing: float = 1.0) -> Model:
     """Return the model over raw, uncapped term counts that :func:`count_by_class` implies."""
     table, intercept = term_probabilities(counts, smoothing)
-    weights = Lookup.of(table.select("term", F.lit(1.0).alias("idf"), _coef()), "term")
+    # Raw counts are not weighted by idf. It only has to tell common terms from rare ones.
+    idf = 1 - F.greatest("log_p_negative", "log_p_positive")
+    weights = Lookup.of(table.select("term", idf.alias("idf"), _coef()), "term")
     return Model(NAIVE_BAYES, NAIVE_BAYES, intercept, weights, cleaner, RAW_COUNTS)
 
 

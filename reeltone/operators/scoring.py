@@ -64,6 +64,9 @@ class Scorer:
 
     def score_analyzed(self, analyzed: DataFrame) -> DataFrame:
         """Do what :meth:`score` does for text that is already split into its terms."""
+        if not self._weights.is_small:
+            # A large model reads the terms twice, and they are costly to compute.
+            analyzed = materialize(analyzed)
         carried = other_columns(analyzed, "terms")
         counts = count_terms(analyzed).withColumn("term", F.expr("string(term)"))
         per_text = self._weights.attach_to(counts, spread_by=carried).groupBy(*carried)
@@ -114,7 +117,7 @@ def _side_by_side(models: Sequence[Model]) -> Lookup:
     term = "string(term) AS term"
     if len(models) == 1:
         renamed = models[0].terms.selectExpr(term, "idf AS _idf0", "coef AS _coef0")
-        return replace(models[0].weights, table=renamed)
+        return replace(models[0].weights, table=renamed, rarity="_idf0")
     numbered = (
         model.terms.selectExpr(term, "idf", "coef", f"{number} AS model")
         for number, model in enumerate(models)
@@ -124,7 +127,7 @@ def _side_by_side(models: Sequence[Model]) -> Lookup:
         for number in range(len(models))
         for value in ("idf", "coef")
     )
-    return Lookup.of(reduce(DataFrame.union, numbered).groupBy("term").agg(*columns), "term")
+    return Lookup.of(reduce(DataFrame.union, numbered).groupBy("term").agg(*columns), "term", rarity="_idf0")
 
 
 def _result(model: Model, number: int) -> list[Column]:

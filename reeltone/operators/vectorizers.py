@@ -84,7 +84,7 @@ class Vectorizer:
             return Features(self, _buckets(analyzed.sparkSession, self.max_features))
         numbered = self._numbered(term_statistics(analyzed))
         vocabulary = numbered.withColumn("idf", smoothed_idf(F.col("n_docs"), F.lit(n_docs)))
-        return Features(self, Lookup.of(vocabulary, "term"))
+        return Features(self, Lookup.of(vocabulary, "term", rarity="idf"))
 
     def fit_cleaned(self, cleaned: DataFrame) -> tuple[Features, DataFrame]:
         """Fit on cleaned documents, and also return them analyzed, to be encoded without recleaning."""

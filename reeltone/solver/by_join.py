@@ -21,27 +21,35 @@ from reeltone.storage import materialize, materialize_with_totals
 
 def solve(matrix: TrainingMatrix, goal: Goal) -> Solution:
     """Fit the model of one goal."""
-    objective = _Objective(matrix, goal.loss, goal.max_passes)
-    search = Search(goal.max_passes, objective.dot, goal.tolerance, goal.max_passes)
-    while not search.finished:
-        search.advance(objective.evaluate(search.trial))
-    return objective.solution(search.best)
+    rows = _cached_by_id(matrix)
+    try:
+        objective = _Objective(rows, matrix.n_features, goal.loss, goal.max_passes)
+        search = Search(goal.max_passes, objective.dot, goal.tolerance, goal.max_passes)
+        while not search.finished:
+            search.advance(objective.evaluate(search.trial))
+        return objective.solution(search.best)
+    finally:
+        rows.unpersist()
+
+
+def _cached_by_id(matrix: TrainingMatrix) -> DataFrame:
+    """Lay the rows out once, so that each pass brings their losses to them and need not move them."""
+    rows = matrix.vectors.select(
+        F.col(matrix.id_column).alias("id"),
+        (2 * F.col("label") - 1).alias("sign"),
+        F.arrays_zip(
+            F.concat("indices", F.array(F.lit(matrix.n_features))).alias("term_index"),
+            F.concat("weights", F.array(F.lit(1.0))).alias("weight"),
+        ).alias("cells"),
+    )
+    return rows.repartition("id").sortWithinPartitions("id").persist()
 
 
 class _Objective:
     """An objective whose points are multiples of the gradients that it has stored."""
 
-    def __init__(self, matrix: TrainingMatrix, loss: Loss, max_passes: int) -> None:
-        vectors, id_column, n_features, _ = matrix
-        self._loss, self._is_intercept = loss, F.col("term_index") == n_features
-        self._rows = vectors.select(
-            F.col(id_column).alias("id"),
-            (2 * F.col("label") - 1).alias("sign"),
-            F.arrays_zip(
-                F.concat("indices", F.array(F.lit(n_features))).alias("term_index"),
-                F.concat("weights", F.array(F.lit(1.0))).alias("weight"),
-            ).alias("cells"),
-        )
+    def __init__(self, rows: DataFrame, n_features: int, loss: Loss, max_passes: int) -> None:
+        self._rows, self._loss, self._is_intercept = rows, loss, F.col("term_index") == n_features
         scale = loss.scale(F.sum(F.col("weight") * F.col("weight")))
         scales = self._rows.select(F.inline("cells")).groupBy("term_index").agg(scale.alias("scale"))
         self._features = materialize(scales.withColumn("gradients", F.array().cast("array<double>")))
@@ -85,7 +93,7 @@ class _Objective:
         return F.col("scale") * F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
 
     def _row_losses(self, features: DataFrame) -> DataFrame:
-        coefs = Lookup.of(features.select("term_index", "coef"), "term_index")
+        coefs = Lookup.of(features.select("term_index", "coef", "scale"), "term_index", rarity="scale")
         margins = (
             coefs.attach_to(self._rows.select("id", "sign", F.inline("cells")), ["id"], "inner")
             .groupBy("id", "sign")

@@ -53,11 +53,12 @@ def test_iterative_fits_reach_the_minimum(spark, data_dir, corpus, query, classi
 
 
 @pytest.mark.parametrize(("query", "classifier", "tolerance"), FITS)
+@pytest.mark.parametrize("max_bytes", [0, 2_000])
 def test_models_too_wide_to_broadcast_reach_it_too(
-    spark, awkward_dir, monkeypatch, query, classifier, tolerance
+    spark, awkward_dir, monkeypatch, query, classifier, tolerance, max_bytes
 ):
     monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", 0)
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
     assert_near_minimum(query(spark, awkward_dir), brute_force.Corpus(awkward_dir), classifier, tolerance)
 
 

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from reeltone.operators import lookup
 from reeltone.operators.cleaning import Cleaner, tokenize_for_each
 from reeltone.operators.lookup import Lookup
+from reeltone.plans.inference import infer
 from reeltone.queries import cleaning, evaluation, features, feed, profiles, rows
+from reeltone.queries.inputs import latest_model
 from reeltone.sources import tables as tables_module
+from reeltone.sources.reviews import read_reviews
 from reeltone.sources.tables import spread
 from reeltone.storage import StoredSize
 from reeltone.streaming.copies import first_deliveries
+from tests.helpers import as_tuples
 
 
 @pytest.fixture
@@ -35,6 +39,11 @@ def shuffles(plan):
     return re.findall(r"- Exchange .*\n(.*)", plan)
 
 
+def shuffled_columns(formatted_plan):
+    """Return the names of the columns that enter any shuffle."""
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", formatted_plan))))
+
+
 @pytest.mark.parametrize(
     "query", [cleaning.clean_basic, cleaning.stem_corpus, features.extract_terms, profiles.text_lengths]
 )
@@ -67,9 +76,15 @@ def test_texts_are_not_read_unless_needed(spark, awkward_dir, plan_of, query):
 
 
 def test_checking_files_shuffles_none_of_their_content(spark, awkward_dir, plan_of):
-    plan = plan_of(rows.validate_review_files(spark, awkward_dir), mode="formatted")
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-    assert shuffled and not any(re.search(r"\b(content|text|lines|records)#", step) for step in shuffled)
+    shuffled = shuffled_columns(plan_of(rows.validate_review_files(spark, awkward_dir), mode="formatted"))
+    assert "file_id" in shuffled and not shuffled & {"content", "text", "lines", "records"}
+
+
+def test_inference_leaves_the_texts_of_a_bucketed_table_in_place(spark, tables, plan_of, tmp_path):
+    writer = tables.read("test_reviews").drop("sentiment").write.bucketBy(4, "review_id")
+    writer.saveAsTable("bucketed_reviews", path=f"{tmp_path}/in")
+    run = infer(read_reviews(spark, "table:bucketed_reviews"), latest_model(tables), f"{tmp_path}/out")
+    assert "review" not in shuffled_columns(plan_of(run.predictions, mode="formatted"))
 
 
 def test_stems_and_lemmas_start_from_the_same_tokens(tables):
@@ -91,6 +106,21 @@ def test_a_dictionary_too_large_to_broadcast_is_salted(spark, plan_of, many_part
     assert sum(per_task) == 4_000 and max(per_task) < 2_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_only_rare_words_are_shuffled_to_a_large_dictionary(spark, plan_of, monkeypatch, how):
+    words = spark.range(100).selectExpr("string(id) AS word", "id AS idf")
+    dictionary = Lookup.of(words, "word", rarity="idf")
+    uses = spark.range(2_000).selectExpr("id", "string(nullif(2000 div (id + 1), 7)) AS word")
+    expected = as_tuples(dictionary.attach_to(uses, ["id"], how))
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", dictionary.n_bytes // 2)
+    assert as_tuples(dictionary.attach_to(uses, ["id"], how)) == expected
+    join, shuffled = Lookup._salted_join, []
+    monkeypatch.setattr(Lookup, "_salted_join", lambda *args: shuffled.append(args[1]) or join(*args))
+    assert "SortMergeJoin" in plan_of(dictionary.attach_to(uses, ["id"], how))
+    assert 0 < shuffled[0].count() < 200
+
+
 def test_a_storm_of_redeliveries_is_merged_before_the_shuffle(spark, tmp_path):
     events = spark.range(0, 9_000, 1, 2).selectExpr("if(id % 3 = 0, 0, id) AS event_id")
     events.write.parquet(f"{tmp_path}/in")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reeltone.operators import lookup, ranking, sampling, scoring, vectorizers
 from reeltone.operators.rows import collect_bounded, first_per_text
 from reeltone.operators.sampling import sample_rows, with_holdout
-from reeltone.queries import cleaning, cleaning_sql, evaluation, evaluation_sql, features, features_sql, rows
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, run_duckdb, table_of
+from reeltone.queries import cleaning, evaluation, features, rows, streams, training
+from tests.helpers import as_dicts, as_tuples, assert_same_rows, run_duckdb, statement_of, table_of
 
 
 def numbered(spark, n_rows):
@@ -82,17 +82,20 @@ def test_an_oversized_small_table_is_an_error_and_not_cut(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"),
+    "query",
     [
-        (cleaning.lemmatize_by_pos, cleaning_sql.LEMMATIZE_BY_POS),
-        (features.tfidf_vectors, features_sql.TFIDF_VECTORS),
-        (evaluation.score_with_saved_models, evaluation_sql.SCORE_WITH_SAVED_MODELS),
+        cleaning.lemmatize_by_pos,
+        features.tfidf_vectors,
+        evaluation.score_with_saved_models,
+        training.classify_documents,
+        streams.stream_predict,
     ],
-    ids=["lemmas", "vectors", "scores"],
 )
-def test_results_are_the_same_beyond_every_size_limit(spark, sample_dir, monkeypatch, query, statement):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("max_bytes", [0, 100_000])
+def test_results_are_the_same_beyond_every_size_limit(spark, sample_dir, monkeypatch, query, max_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
     monkeypatch.setattr(ranking, "MAX_TOP_CANDIDATES", 0)
     monkeypatch.setattr(scoring, "MODELS_PER_PASS", 5)
     monkeypatch.setattr(vectorizers, "MAX_TERMS_IN_ONE_TASK", 0)
-    assert_same_rows(as_dicts(query(spark, sample_dir)), run_duckdb(sample_dir, statement).to_pylist())
+    expected = run_duckdb(sample_dir, statement_of(query))
+    assert_same_rows(as_dicts(query(spark, sample_dir)), expected.to_pylist())
