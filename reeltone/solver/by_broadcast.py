@@ -42,6 +42,10 @@ VECTORS_PER_BLOCK = 1024
 BLOCK_TYPES = {"signs": np.int8, "sizes": np.int32, "indices": np.int32, "weights": np.float32}
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
 
+# When features are centred and scaled, no weight counts as more than this, so that one text which
+# repeats a word endlessly cannot set the word's unit. That changes the way to the minimum only.
+MAX_TYPICAL_WEIGHT = 2.0
+
 COEFFICIENTS_PER_ROW = 8192
 
 
@@ -158,11 +162,12 @@ def _unpack(block: Row) -> tuple[np.ndarray, ...]:
 
 
 def _moments(blocks: Iterable[Row], n_features: int) -> np.ndarray:
-    """Sum each feature's weights, and their squares, over one partition."""
+    """Sum each feature's typical weights, and their squares, over one partition."""
     moments = np.zeros((2, n_features + 1))
     for signs, _, indices, weights in map(_unpack, blocks):
-        np.add.at(moments[0], indices, weights)
-        np.add.at(moments[1], indices, weights * weights)
+        typical = np.minimum(weights, MAX_TYPICAL_WEIGHT)
+        np.add.at(moments[0], indices, typical)
+        np.add.at(moments[1], indices, typical * typical)
         moments[:, -1] += len(signs)
     return moments
 

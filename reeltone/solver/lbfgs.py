@@ -20,8 +20,9 @@ REMEMBERED_MOVES = 20
 SUFFICIENT_DECREASE = 1e-4
 
 # The more rows there are, the more the gradient overstates what is left to gain, until rounding keeps
-# it from ever getting small enough. So a fit also ends when this many passes together have gained
-# less than this share of its tolerance.
+# it from ever getting small enough. So an objective above this value is tested as if scaled down to it,
+# provided that the last passes together have gained no more than a share of the tolerance.
+LARGE_VALUE = 1_000.0
 STALL_PASSES = 10
 STALL_SHARE = 0.1
 
@@ -101,7 +102,8 @@ class Search:
         if excess <= self._tolerance * (value - excess):
             return True
         earlier = self._values[:-STALL_PASSES]
-        return bool(earlier) and earlier[-1] - value <= STALL_SHARE * self._tolerance * value
+        has_stalled = bool(earlier) and earlier[-1] - value <= STALL_SHARE * self._tolerance * value
+        return has_stalled and excess * LARGE_VALUE <= self._tolerance * value**2
 
     def _quasi_newton_step(self, here: Evaluation) -> np.ndarray:
         """Apply the two-loop recursion. The first step goes no further than to a predicted value of 0."""

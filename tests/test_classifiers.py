@@ -1,6 +1,7 @@
 """Fitted models against exact minimizers computed on one machine."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from reeltone import solver
 from reeltone.operators import lookup
 from reeltone.operators.classifiers import fit_models
+from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
 from reeltone.operators.model import CLASSIFIERS, LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 from reeltone.operators.rows import training_rows
@@ -23,6 +25,7 @@ from reeltone.queries.rows import split_train_test
 from reeltone.settings import TrainingSettings
 from reeltone.solver.by_broadcast import Blocks
 from tests import brute_force
+from tests.awkward_tables import opinion
 from tests.brute_force import Matrix, exact_fit, fit_idf, objective, signs
 from tests.helpers import as_dicts, as_tuples, run_duckdb, table_of
 
@@ -138,6 +141,23 @@ def test_classifiers_share_their_passes_without_affecting_each_other(tables, mon
     assert fit(LOGISTIC_REGRESSION, LINEAR_SVC) == (n_logistic + n_svc, pytest.approx(logistic + svc))
 
 
+@pytest.mark.parametrize(("classifier", "tolerance"), [fit[1:] for fit in FITS])
+def test_endless_repetition_does_not_end_a_fit_on_counts_early(spark, classifier, tolerance):
+    rng = random.Random(2)
+    rows = [(number, number % 2, opinion(rng, number % 2)) for number in range(200)]
+    # Spam, made up for the test.
+    rows += [(200, 0, "great plot " * 20_000), (201, 1, "cast " * 50_000)]
+    cleaned = table_of(spark, "review_id long, label int, processed string", rows)
+    features, analyzed = VECTORIZERS["count"].fit_cleaned(cleaned)
+    (model,) = fit_models(analyzed, Cleaner.named("basic", Language()), features, [classifier])
+
+    bags = [Counter(brute_force.terms(text.split())) for _, _, text in rows]
+    matrix, y = Matrix(bags, fit_idf(bags), "count"), np.array([2.0 * label - 1 for _, label, _ in rows])
+    coefs = np.array([*(coef for _, _, coef in as_tuples(model.terms)), model.intercept])
+    value, gradient, _ = objective(matrix, y, coefs, classifier)
+    assert gradient @ gradient / 2 <= tolerance * value
+
+
 def test_a_fit_that_runs_out_of_passes_says_so(tables, caplog):
     fit_on_all(training_rows(tables.read("train_reviews")), tables.language, TrainingSettings(max_passes=2))
     assert "stopped after 2 passes without converging" in caplog.text

@@ -31,6 +31,13 @@ def test_the_number_of_passes_does_not_grow_with_the_rows(n_rows):
     assert excess <= TOLERANCE and n_passes <= 1.5 * search_a_bowl(1)[0]
 
 
+def test_a_stall_on_a_steep_slope_is_not_taken_for_the_minimum():
+    search = Search(1, np.dot, TOLERANCE, max_passes=1_000)
+    for _ in range(20):
+        search.advance(Evaluation(1e6, np.array([1e3]), 5e5))
+    assert not search.finished
+
+
 def test_a_search_that_starts_at_the_minimum_ends_at_once():
     search = Search(3, np.dot, TOLERANCE, max_passes=1_000)
     search.advance(Evaluation(1.0, np.zeros(3), 0.0))
