@@ -1,0 +1,58 @@
+"""Binary files that tasks write to shared storage and read from it.
+
+Every attempt of a task writes under names of its own and reports them as its result. Spark keeps the
+result of one attempt, so a manifest made from those results never lists a file of a lost executor.
+"""
+
+from __future__ import annotations
+
+import os
+import posixpath
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
+
+BUFFER_BYTES = 2**20
+
+
+def inside(folder: str, name: str) -> str:
+    """Return the path or URI of a file in a folder."""
+    return posixpath.join(folder, name)
+
+
+def attempt_name(stem: str, suffix: str) -> str:
+    """Return a file name that no other attempt or run uses."""
+    return f"{stem}-{uuid.uuid4().hex[:16]}{suffix}"
+
+
+def create(path: str) -> pa.NativeFile:
+    """Open a new file for writing, at a path or URI."""
+    system, location = _locate(path)
+    system.create_dir(posixpath.dirname(location))
+    return system.open_output_stream(location, compression=None, buffer_size=BUFFER_BYTES)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, location = _locate(path)
+    return system.open_input_file(location)
+
+
+def read_bytes(path: str, offset: int = 0, length: int | None = None) -> bytes:
+    """Read a part of a file, or all of it."""
+    with open_file(path) as file:
+        file.seek(offset)
+        return file.read(length)
+
+
+def write_bytes(path: str, data: bytes) -> None:
+    """Write a whole file."""
+    with create(path) as file:
+        file.write(data)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    if ":/" in path:
+        return fs.FileSystem.from_uri(path.replace(" ", "%20"))
+    return fs.LocalFileSystem(), os.path.abspath(path)
