@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         stars = materialize(dealt.mapInArrow(_contract_partition, LINK_SCHEMA))
         parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
         skipped, (n_links, n_skips) = materialize_with_totals(
-            salted_lookup(stars, parents, "root", spread_by="node"), F.count("*"), F.count("above")
+            salted_lookup(stars, parents, ["root"], spread_by="node"), F.count("*"), F.count("above")
         )
         forest = skipped.select("node", F.coalesce("above", "root").alias("root"))
         if not n_skips and forest.select("node").distinct().count() == n_links:

@@ -47,7 +47,7 @@ def find_exact_duplicates(
 
     hashes = materialize(texts.select("id", content_hash(content).alias("hash")))
     shared = hashes.groupBy("hash").agg(F.count("*").alias("n_sharing")).where(F.col("n_sharing") > 1)
-    marked = materialize(salted_lookup(hashes, shared, "hash", spread_by="id"))
+    marked = materialize(salted_lookup(hashes, shared, ["hash"], spread_by="id"))
     alone = marked.where(F.isnull("n_sharing")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "hash"
     )

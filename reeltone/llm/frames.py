@@ -44,16 +44,35 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and measure the narrow side of a join, whose columns must be scalars.
+    """Compute and measure the narrow side of a join on a key without hot values, such as an id.
 
     It is broadcast if it fits the limit. Beyond that both sides are shuffled, but the wide one is not sorted.
     """
+    measured, is_small = _measured(table)
+    return measured.hint("broadcast" if is_small else "shuffle_hash")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join ``rows`` to a table with one row per key: broadcast if it is measured to fit, else salted."""
+    measured, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(measured), list(keys), "left")
+    return salted_lookup(rows, measured, keys, spread_by)
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Store a table of scalar columns, and tell whether it may be broadcast."""
     row_bytes = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     measured, (n_bytes,) = materialize_with_totals(table, F.sum(row_bytes))
-    return measured.hint("broadcast" if (n_bytes or 0) <= BROADCAST_LIMIT_BYTES else "shuffle_hash")
+    return measured, (n_bytes or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def null_safe_key(name: str) -> Column:
+    """Return a join key in which null is a value like any other."""
+    return F.concat_ws(":", F.isnull(name).cast("string"), F.col(name).cast("string"))
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -61,24 +80,28 @@ def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key, however many of them ask for the same key.
 
     A table row is copied once for each salt that asks for it, so only frequent keys are copied.
     """
     salted = with_salt(rows, spread_by)
-    answers = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(answers, [key, "salt"], "left").drop("salt")
+    answers = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(answers, [*keys, "salt"], "left").drop("salt")
 
 
-def in_tiles(rows: DataFrame, cell: Sequence[str], spread_by: str, strip_rows: int) -> DataFrame:
+def large_cells(rows: DataFrame, cell: Sequence[str], strip_rows: int) -> DataFrame:
+    """Return the cells of more than ``strip_rows`` rows, with the ``n_strips`` of that size that each makes."""
+    sizes = rows.groupBy(*cell).agg(F.ceil(F.count("*") / strip_rows).alias("n_strips"))
+    return sizes.where(F.col("n_strips") > 1)
+
+
+def in_tiles(sized: DataFrame, spread_by: str) -> DataFrame:
     """Divide the comparisons within each cell into tiles of bounded size, adding ``tile`` and ``side``.
 
-    A large cell is dealt into strips of about ``strip_rows`` rows, and a tile holds two strips, as sides
-    -1 and 1, or one, as side 0. Any two rows of a cell meet in exactly one tile with sides that sum to 0.
+    Rows of :func:`large_cells` bring their ``n_strips``. A tile holds two strips, as sides -1 and 1, or one,
+    as side 0. Any two rows of a cell meet in exactly one tile with sides that sum to 0.
     """
-    sizes = rows.groupBy(*cell).agg(F.ceil(F.count("*") / strip_rows).alias("n_strips"))
-    sized = rows.join(broadcast_if_small(sizes.where(F.col("n_strips") > 1)), list(cell), "left")
     copies = sized.fillna({"n_strips": 1}).select(
         "*",
         F.pmod(F.xxhash64(spread_by), "n_strips").alias("strip"),
@@ -86,20 +109,18 @@ def in_tiles(rows: DataFrame, cell: Sequence[str], spread_by: str, strip_rows: i
     )
     tile = F.least("strip", "partner") * F.col("n_strips") + F.greatest("strip", "partner")
     side = F.signum(F.col("strip") - F.col("partner")).cast("byte")
-    return copies.select(*rows.columns, tile.alias("tile"), side.alias("side"))
+    return copies.withColumns({"tile": tile, "side": side}).drop("n_strips", "strip", "partner")
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """Return the ``limit`` rows of a stored table with the greatest ``n``. Its other columns break ties.
-
-    A histogram of ``n`` finds the cut first, so that the long tail is never ranked.
-    """
+    """Return at most ``limit`` rows of a stored table: all whose ``n`` is above a cut, found from a histogram."""
     cut, n_rows = 0, 0
-    for cut, n_tied in counts.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect():
+    for n, n_tied in counts.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).collect():
         n_rows += n_tied
-        if n_rows >= limit:
+        if n_rows > limit:
+            cut = n
             break
-    return counts.where(F.col("n") >= cut).orderBy(F.desc("n"), *counts.columns).limit(limit)
+    return counts.where(F.col("n") > cut)
 
 
 def without_rejected(rows: DataFrame, decisions: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -1,67 +1,55 @@
-"""Language identification by words first, and by character n-grams for unseen words (Jauhiainen et al., 2016)."""
+"""Language identification by words first, and by character n-grams for unseen words (Jauhiainen et al., 2016).
+
+The model is a table of every word and n-gram that was learned. Tasks score the commonest words, which make up
+most of any text, from a copy of bounded size. All other words are joined to the table.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.llm.batches import bounded, bytes_of, offsets_of, ranges, split_words, strings_of
-from reeltone.llm.frames import broadcast_if_small, most_frequent, stored
+from reeltone.llm.frames import lookup, most_frequent, releasing_shuffles, stored
 from reeltone.storage import join_path, new_run_folder
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
-LONGEST_GRAM = 5
-MAX_ENTRIES = 2**19
 
-# In a language that lacks it, a feature counts as this much rarer than the rarest one in the model.
+# The n-gram sizes, by the round in which they are joined. The first round leaves few words for the second.
+GRAM_ROUNDS = ((5,), (4, 3, 2, 1))
+
+# A gain is by how much a feature's log frequency in a language exceeds that of a feature which the language
+# lacks. Those count as this much rarer than the rarest one of their size. Whole units add up in any order.
 UNSEEN_RARITY = 4.0
-SHARE_UNITS = 2**50
+GAIN_UNITS = 2**20
 
+# What tasks hold of the model: at most this many gains, of words of at most this length.
+COMMON_GAINS = 2**21
+COMMON_WORD_BYTES = 32
 
-class Features(NamedTuple):
-    """The words, or the n-grams of one size, of a model.
 
-    Feature ``i`` has the entries ``offsets[i]:offsets[i + 1]``: a language that uses it, and by how much
-    its log frequency there exceeds that of a feature which the language lacks.
-    """
+class LanguageModel(NamedTuple):
+    """The learned languages in order, and a stored table of each ``size`` and ``feature`` with its ``gains``."""
 
-    names: pa.Array
-    offsets: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
+    languages: list[str]
+    features: DataFrame
 
 
-class LanguageModel(NamedTuple):
-    """The learned languages in alphabetical order, and their features by size."""
+def train_languages(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
+    """Count all words and character n-grams of all texts that have a language.
 
-    languages: list[str]
-    features: dict[int, Features]
-
-
-def train_languages(
-    documents: DataFrame,
-    text_column: str = "text",
-    language_column: str = "lang",
-    longest_gram: int = LONGEST_GRAM,
-    max_entries: int = MAX_ENTRIES,
-) -> LanguageModel:
-    """Count the words and character n-grams of all texts that have a language.
-
-    Words are lower-cased runs of letters, and their n-grams include a space at either end. The model takes
-    the ``max_entries`` words that are most frequent within their language, and as many n-grams, which bounds
-    what tasks receive. Rarer words are scored by their n-grams, like unseen ones. Rows with a null text or
-    language teach nothing, and repeated rows count each time.
+    Words are lower-cased runs of letters, and their n-grams include a space at either end. Rows with a null
+    text or language teach nothing, and repeated rows count each time.
     """
-    folder = new_run_folder(documents.sparkSession, "language-counts")
+    folder = new_run_folder(documents.sparkSession, "language-model")
     texts = documents.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
 
     def counted(source: DataFrame, count: partial, name: str) -> DataFrame:
@@ -69,45 +57,89 @@ def train_languages(
         totals = counts.groupBy("language", "size", "feature").agg(F.sum("uses").alias("uses"))
         return stored(totals, join_path(folder, name))
 
-    words = counted(texts, _count_words, "words")
-    grams = counted(words, partial(_count_grams, longest_gram), "grams")
-    entries = pa.concat_tables(most_frequent(_shares(counts), max_entries).toArrow() for counts in (words, grams))
-    languages = sorted(entries["language"].unique().to_pylist())
-    sizes = entries["size"].unique().to_pylist()
-    return LanguageModel(languages, {n: _features(entries.filter(pc.field("size") == n), languages) for n in sizes})
+    with releasing_shuffles(documents.sparkSession):
+        words = counted(texts, _count_words, "words")
+        counts = words.union(counted(words, _count_grams, "grams"))
+        languages = sorted(row.language for row in words.select("language").distinct().collect())
+        totals = counts.groupBy("language", "size").agg(F.sum("uses").alias("total"), F.min("uses").alias("least"))
+        unseen_share = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("size")) / UNSEEN_RARITY
+        floors = totals.select("language", "size", (unseen_share * F.col("total")).alias("unseen_uses"))
+        gain = F.struct(
+            (F.array_position(F.lit(languages).cast("array<string>"), F.col("language")) - 1).alias("language"),
+            F.round(GAIN_UNITS * F.log(F.col("uses") / F.col("unseen_uses"))).cast("long").alias("gain"),
+        )
+        features = lookup(counts, floors, ["language", "size"], "feature").groupBy("size", "feature")
+        features = features.agg(F.sum("uses").alias("n"), F.collect_list(gain).alias("gains"))
+        return LanguageModel(languages, stored(features, join_path(folder, "features")))
 
 
 def predict_languages(
     documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Return for every row its id, ``lang_pred`` and ``score``, from its whole text and nothing else.
+    """Return for every id its ``lang_pred`` and ``score``, from its whole text and nothing else.
 
     A known word adds its log frequency in each language. Any other word adds the mean over its known
     n-grams, of the longest size that has any. ``score`` is the winner's posterior probability, and a tie
     goes to the first language by name. A text that is null or has no letter is ``und`` with score 0, as is
-    every text if nothing was learned. Null and repeated ids are passed on. No rows give no rows.
+    every text if nothing was learned. A row without an id gets no prediction, and rows that share an id are
+    one document. No rows give no rows.
     """
+    folder = new_run_folder(documents.sparkSession, "language-scores")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    predicted = texts.mapInArrow(partial(_predict, model), "id long, lang_pred string, score double")
-    return predicted.withColumnRenamed("id", id_column)
+    words = model.features.where(F.col("size") == WHOLE_WORD)
+    with releasing_shuffles(documents.sparkSession):
+        score_common = partial(_score_common_words, *_common_words(words, len(model.languages)))
+        schema = "feature string, owners array<long>, sums array<long>"
+        partly = stored(texts.dropna(subset="id").mapInArrow(score_common, schema), join_path(folder, "partly"))
+        rare, known = partly.dropna(subset="feature"), words.select("feature", "gains")
+        unknown = rare.select("feature").distinct().join(known, "feature", "left_anti")
+        for sizes in GRAM_ROUNDS:
+            unknown = stored(unknown, join_path(folder, f"unknown-{sizes[0]}"))
+            guessed = stored(_by_grams(unknown, model.features, sizes), join_path(folder, f"guessed-{sizes[0]}"))
+            known, unknown = known.union(guessed), unknown.join(guessed, "feature", "left_anti")
+
+    of_common = partly.where(F.isnull("feature")).select(F.explode("owners"), F.posexplode_outer("sums"))
+    of_rare = rare.join(known, "feature").select(F.explode("owners").alias("id"), F.inline("gains"))
+    totals = of_rare.union(of_common).groupBy("id", "language").agg(F.sum("gain").alias("gain"))
+    standings = F.sort_array(F.collect_list(F.struct((-F.col("gain") / GAIN_UNITS).alias("cost"), "language")))
+    ranked, best = totals.groupBy("id").agg(standings.alias("ranked")), F.col("ranked")[0]
+    name = F.get(F.lit(model.languages).cast("array<string>"), best["language"].cast("int"))
+    odds = F.aggregate("ranked", F.lit(0.0), lambda total, other: total + F.exp(best["cost"] - other["cost"]))
+    return ranked.select(
+        F.col("id").alias(id_column),
+        F.coalesce(name, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
+    )
 
 
-def _shares(counts: DataFrame) -> DataFrame:
-    totals = broadcast_if_small(counts.groupBy("language", "size").agg(F.sum("uses").alias("total")))
-    share = F.ceil(F.col("uses") / F.col("total") * SHARE_UNITS)
-    return counts.join(totals, ["language", "size"]).select("feature", "language", "size", share.alias("n"))
+def _common_words(words: DataFrame, n_languages: int) -> tuple[pa.Array, np.ndarray]:
+    """Return the most used words, and their gains as a matrix of languages by words."""
+    short = words.where(F.octet_length("feature") <= COMMON_WORD_BYTES).select("feature", "n", "gains")
+    common = most_frequent(short, COMMON_GAINS // max(1, n_languages)).toArrow()
+    lists, matrix = common["gains"].combine_chunks(), np.zeros((n_languages, len(common)), np.int32)
+    languages, gains = (field.to_numpy() for field in lists.flatten().flatten())
+    matrix[languages, lists.value_parent_indices().to_numpy()] = gains
+    return common["feature"].combine_chunks(), matrix
+
+
+def _by_grams(words: DataFrame, features: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Give each word the mean ``gains`` of its known n-grams of the greatest of these sizes that has any."""
+    keyed = words.withColumn("word", F.xxhash64("feature"))
+    grams = keyed.mapInArrow(partial(_list_grams, sizes), "feature string, owners array<long>, size long")
+    known = grams.join(features.where(F.col("size").isin(*sizes)), ["size", "feature"])
+    entries = known.select("size", F.explode("owners").alias("word"), F.posexplode("gains").alias("place", "entry"))
+    by_language = entries.groupBy("word", "size", "entry.language").agg(
+        F.sum("entry.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("n_grams")
+    )
 
+    def mean(total: Column) -> Column:
+        return total.withField("gain", F.round(total["gain"] / F.col("n_grams")).cast("long"))
 
-def _features(entries: pa.Table, languages: list[str]) -> Features:
-    entries = entries.sort_by([("feature", "ascending"), ("language", "ascending")])
-    names = entries["feature"].combine_chunks().dictionary_encode()
-    log_shares = np.log(entries["n"].to_numpy())
-    return Features(
-        names.dictionary,
-        offsets_of(np.bincount(names.indices)),
-        pc.index_in(entries["language"], pa.array(languages)).to_numpy(),
-        log_shares - log_shares.min() + math.log(UNSEEN_RARITY),
+    by_size = by_language.groupBy("word", "size").agg(
+        F.collect_list(F.struct("language", "gain")).alias("gains"), F.sum("n_grams").alias("n_grams")
     )
+    longest = by_size.groupBy("word").agg(F.max_by(F.transform("gains", mean), "size").alias("gains"))
+    return keyed.join(longest, "word").select("feature", "gains")
 
 
 def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -119,8 +151,6 @@ def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     """Return the character n-grams of words, in order, and the word that each came from."""
-    if size == WHOLE_WORD:
-        return words, np.arange(len(words))
     data, offsets = bytes_of(pc.binary_join_element_wise("", words.cast(pa.string()), "", " "))
     characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     firsts = np.searchsorted(characters, offsets)
@@ -152,45 +182,51 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _summed(language, WHOLE_WORD, words, np.bincount(tokens.uses)[token_of])
 
 
-def _count_grams(longest_gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "feature"):
         for language, rows in _by_language(batch):
-            for size in range(1, longest_gram + 1):
+            for size in sum(GRAM_ROUNDS, ()):
                 grams, word_of = _grams(rows["feature"], size)
                 yield _summed(language, size, grams, rows["uses"].to_numpy()[word_of])
 
 
-def _word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
-    """Return a matrix of languages by words, backing off until something of each word is known."""
-    gains, unscored = np.zeros((len(model.languages), len(words)), np.float32), np.arange(len(words))
-    for size in sorted(model.features, key=lambda size: (size != WHOLE_WORD, -size)):
-        known = model.features[size]
-        grams, word_of = _grams(words.take(unscored), size)
-        found = pc.index_in(grams, known.names).fill_null(-1).to_numpy()
-        found, word_of = found[found >= 0], word_of[found >= 0]
-        n_found, n_entries = np.bincount(word_of, minlength=len(unscored)), np.diff(known.offsets)[found]
-        entries, word_of = ranges(known.offsets[found], n_entries), np.repeat(word_of, n_entries)
-        shares = (known.gains[entries] / n_found[word_of]).astype(np.float32)
-        np.add.at(gains, (known.languages[entries], unscored[word_of]), shares)
-        unscored = unscored[n_found == 0]
-    return gains
-
-
-def _predict(model: LanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = pa.array([*model.languages, UNDETERMINED])
+def _postings(features: pa.Array, owners: np.ndarray) -> pa.RecordBatch:
+    """List each distinct feature once, with the owner of every use, so that none is a hot key of a join."""
+    encoded = features.dictionary_encode()
+    lists = pa.ListArray.from_arrays(offsets_of(np.bincount(encoded.indices)), owners[np.argsort(encoded.indices)])
+    return pa.record_batch({"feature": encoded.dictionary, "owners": lists})
+
+
+def _list_grams(sizes: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "feature"):
+        for size in sizes:
+            grams, word_of = _grams(batch["feature"], size)
+            postings = _postings(grams, batch["word"].to_numpy()[word_of])
+            yield postings.append_column("size", pa.repeat(size, len(postings)))
+
+
+def _score_common_words(
+    common: pa.Array, gains: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Yield a row per text with its ``sums`` by language, null if it has no word, and the other words' postings."""
     for batch in bounded(batches):
-        tokens = split_words(batch["text"])
-        words, token_of = _letter_runs(tokens.distinct)
-        text_of = tokens.text_numbers()
-
-        def sum_by_text(word_values: np.ndarray | None) -> np.ndarray:
-            by_token = np.bincount(token_of, word_values, minlength=len(tokens.distinct))
-            return np.bincount(text_of, by_token[tokens.uses], minlength=len(batch))
-
-        winners, scores = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
-        if model.languages:
-            worded = sum_by_text(None) > 0
-            totals = np.array([sum_by_text(gains)[worded] for gains in _word_gains(model, words)])
-            winners[worded] = totals.argmax(axis=0)
-            scores[worded] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        yield pa.record_batch({"id": batch["id"], "lang_pred": names.take(winners), "score": scores})
+        ids, tokens = batch["id"].to_numpy(), split_words(batch["text"])
+        (words, token_of), text_of = _letter_runs(tokens.distinct), tokens.text_numbers()
+        places = pc.index_in(words, common).fill_null(-1).to_numpy()
+        by_token = partial(np.bincount, minlength=len(tokens.distinct))
+
+        sums = np.zeros((len(ids), len(gains)), np.int64)
+        for language, own in enumerate(gains):
+            token_gains = by_token(token_of[places >= 0], own[places[places >= 0]])
+            sums[:, language] = np.bincount(text_of, token_gains[tokens.uses], len(ids))
+        is_wordless = pa.array(np.bincount(text_of, by_token(token_of)[tokens.uses], len(ids)) == 0)
+        steps = np.arange(len(ids) + 1)
+        lists = pa.ListArray.from_arrays(steps * len(gains), sums.ravel(), mask=is_wordless)
+        owners = pa.ListArray.from_arrays(steps, ids)
+        yield pa.record_batch({"feature": pa.nulls(len(ids), words.type), "owners": owners, "sums": lists})
+
+        n_rare = by_token(token_of[places < 0])
+        uses = np.flatnonzero(n_rare[tokens.uses])
+        starts, lengths = offsets_of(n_rare)[tokens.uses[uses]], n_rare[tokens.uses[uses]]
+        rare = _postings(words.filter(places < 0).take(ranges(starts, lengths)), np.repeat(ids[text_of[uses]], lengths))
+        yield rare.append_column("sums", pa.nulls(len(rare), lists.type))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.llm.frames import broadcast_if_small, text_or_empty
+from reeltone.llm.frames import lookup, null_safe_key, text_or_empty
 from reeltone.storage import materialize, materialize_with_totals
 
 HASH_BITS = 60
@@ -90,8 +90,8 @@ class Mix:
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    table = broadcast_if_small(sources.withColumnRenamed("source", "name"))
-    return rows.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    keyed, table = (frame.withColumn("key", null_safe_key("source")) for frame in (rows, sources))
+    return lookup(keyed, table.drop("source"), ["key"], spread_by="draw").drop("key")
 
 
 def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:

@@ -96,11 +96,12 @@ class Smoothed:
 
     def probability(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
         """Return each n-gram's discounted share, plus its context's spare mass times the lower order's."""
-        spare = _look_up(self._contexts, self._spare, keys >> ID_BITS, 1.0)
-        return _look_up(self._keys, self._own, keys, 0.0) + spare * lower_order
+        spare = look_up(self._contexts, self._spare, keys >> ID_BITS, 1.0)
+        return look_up(self._keys, self._own, keys, 0.0) + spare * lower_order
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """Return the values of the wanted ones among sorted keys, and the default for any that is absent."""
     if not len(keys):
         return np.full(len(wanted), default)
     places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm import kneser_ney
-from reeltone.llm.frames import broadcast_if_small
+from reeltone.llm.frames import broadcast_if_small, lookup, null_safe_key
 from reeltone.storage import materialize, new_run_folder
 
 # Quantiles are exact on a grid of log perplexity, whose histogram stays small for any number of documents.
@@ -31,7 +31,7 @@ def classify_quality(
 ) -> DataFrame:
     """Return for every id its language, ``trusted``, ``n_words``, ``perplexity``, ``limit`` and ``kept``.
 
-    A :mod:`kneser_ney` model is trained on all documents named in ``trusted_ids`` and scores every document.
+    A :mod:`kneser_ney` model is trained on the documents named in ``trusted_ids`` and scores every document.
     Each language has its own limit, from :func:`perplexity_limits`.
 
     Null is a language like any other. One with only trusted documents has no limit. A null or blank text has
@@ -44,15 +44,17 @@ def classify_quality(
         F.col(text_column).alias("text"),
         F.col(language_column).alias("language"),
     )
-    trusted = broadcast_if_small(trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted")).distinct())
+    trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted"))
+    trusted = broadcast_if_small(trusted.distinct())
     folder = new_run_folder(documents.sparkSession, "quality-model")
     model = kneser_ney.train_model(rows.join(trusted, "id", "left_semi"), folder)
 
     described = rows.dropna(subset="id").groupBy("id").agg(F.min("language").alias("language"))
     scored = described.join(kneser_ney.perplexities(rows, model, "id"), "id", "left").join(trusted, "id", "left")
     scored = materialize(scored.fillna({"trusted": False, "n_words": 0}))
-    limits = perplexity_limits(scored.where(~F.col("trusted")), quantiles, reach).toDF("limited", "limit")
-    judged = scored.join(broadcast_if_small(limits), F.col("language").eqNullSafe(F.col("limited")), "left")
+    key = null_safe_key("language").alias("key")
+    limits = perplexity_limits(scored.where(~F.col("trusted")), quantiles, reach).select(key, "limit")
+    judged = lookup(scored.select("*", key), limits, ["key"], spread_by="id")
     kept = F.isnotnull("perplexity") & (F.isnull("limit") | (F.col("perplexity") <= F.col("limit")))
     names = F.col("id").alias(id_column), F.col("language").alias(language_column)
     return judged.select(*names, "trusted", "n_words", "perplexity", "limit", kept.alias("kept"))

@@ -104,7 +104,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 24 shards, and tell where it goes if a 25th opens a new region."""
+    """Place every document in one of 24 shards, and tell where it goes when there is one more."""
     content = text_or_empty("text").cast("binary")
     described = Tables(spark, data_dir).read("documents").select(
         "doc_id",

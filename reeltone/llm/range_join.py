@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.batches import offsets_of
 from reeltone.llm.components import Links, connected_components, spanning_stars
-from reeltone.llm.frames import in_tiles, salted_lookup, shuffle_partitions
+from reeltone.llm.frames import in_tiles, large_cells, lookup, salted_lookup, shuffle_partitions
 from reeltone.storage import materialize
 
 MIN_PIVOTS = 4
@@ -70,7 +70,7 @@ def find_similar_vectors(
         F.coalesce("root", "node").alias("root"),
     )
     component = F.coalesce("root", "id")
-    return salted_lookup(rows.select("id", "digest"), outcomes, "digest", spread_by="id").select(
+    return salted_lookup(rows.select("id", "digest"), outcomes, ["digest"], spread_by="id").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -108,7 +108,7 @@ def _join_cells(nodes: DataFrame, min_cosine: float, strip_rows: int) -> DataFra
         *nodes.columns, "home", F.size("vector").alias("length"), F.explode("cells").alias("cell")
     )
     cell = ["group", "length", "cell"]
-    tiles = in_tiles(copies, cell, "node", strip_rows)
+    tiles = in_tiles(lookup(copies, large_cells(copies, cell, strip_rows), cell, "node"), "node")
     dealt = tiles.repartition(shuffle_partitions(nodes.sparkSession), *cell, "tile")
     return dealt.groupBy(*cell, "tile").applyInArrow(
         lambda tile: _join_tile(tile, min_cosine), "node long, n_links long, root long"

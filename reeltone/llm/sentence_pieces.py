@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from reeltone.llm import files
+from reeltone import files
 from reeltone.llm.batches import ID_LISTS, WordEncoder, Words, bounded, bytes_of, strings_of
 
 MARK = "▁"

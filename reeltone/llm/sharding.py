@@ -3,19 +3,24 @@
 At each level the children of a node race: a row draws an exponential time for each, from a hash of its
 key and the child's name, at a rate equal to the child's weight. It descends into the fastest. A draw
 depends on no other child, so a row changes its way only into or out of a subtree whose weight changed.
+
+A shard may be only reserved. Its rack and region then race late, by as long as their best open shard is
+behind their winner. Exponential times have no memory, so the open shards still fill exactly by weight, and a
+shard that opens takes rows evenly from all others, only into itself.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.llm.frames import broadcast_if_small
+from reeltone.llm.frames import lookup
 
 N_LEVELS = 3
 UNIFORM_BITS = 52
@@ -31,28 +36,39 @@ class Shard(NamedTuple):
     rack: int
     number: int
     weight: float = 1.0
+    is_open: bool = True
 
 
 def regular_tree(n_shards: int, racks_per_region: int = 2, shards_per_rack: int = 4) -> list[Shard]:
-    """Fill racks and regions in order with shards of equal weight.
+    """Fill racks and regions in order with shards of equal weight, and reserve the rest of the last region.
 
-    A further shard that opens a new region takes rows only into itself. One that joins a region also
-    draws rows to that region's other shards, and leaves the rest of the tree as it is.
+    For any number of shards, one more takes rows only into itself.
     """
-    racks = (number // shards_per_rack for number in range(n_shards))
-    return [Shard(rack // racks_per_region, rack, number) for number, rack in enumerate(racks)]
+    per_region = racks_per_region * shards_per_rack
+    numbers = range(math.ceil(n_shards / per_region) * per_region)
+    return [Shard(n // per_region, n // shards_per_rack, n, is_open=n < n_shards) for n in numbers]
 
 
 def shard_of(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
-    """Return the number of the shard that a key descends to. A shard of weight 0 gets no rows."""
+    """Return the number of the open shard that a key descends to. A shard of weight 0 gets no rows."""
     if len({shard.number for shard in tree}) < len(tree):
         raise ValueError("Every shard needs a number of its own.")
-    if not all(0 <= shard.weight < math.inf for shard in tree) or not any(shard.weight for shard in tree):
-        raise ValueError("Weights must be finite and not negative, and one must be positive.")
     leaves = sorted(shard for shard in tree if shard.weight)
-    hashed, place = F.xxhash64(F.lit(seed), key), F.lit(0)
-    for depth in range(N_LEVELS):
-        place = _race(hashed, _children_by_parent(leaves, depth)[place])
+    if not all(0 < shard.weight < math.inf for shard in leaves) or not any(shard.is_open for shard in leaves):
+        raise ValueError("Weights must be finite and not negative, and an open shard must have some.")
+    hashed = F.xxhash64(F.lit(seed), key)
+    races, delays = [], {place: F.lit(math.inf) for place, shard in enumerate(leaves) if not shard.is_open}
+    for depth in reversed(range(N_LEVELS)):
+        families, finish = _families(leaves, depth), partial(_finish, hashed, delays)
+        races.append((F.array(*(children for _, children in families)), finish))
+        delays = {
+            parent: _winner(children, finish)["time"] - _winner(children, partial(_finish, hashed, {}))["time"]
+            for parent, (places, children) in enumerate(families)
+            if delays.keys() & places
+        }
+    place = F.lit(0)
+    for children_by_parent, finish in reversed(races):
+        place = _winner(children_by_parent[place], finish)["place"]
     return F.expr(f"array({', '.join(str(shard.number) for shard in leaves)})")[place]
 
 
@@ -77,24 +93,26 @@ def assign_shards(
     starts = placed.groupBy("shard", "slice").count().select("shard", "slice", n_before.alias("start"))
     in_slice = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("order", "key"))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    numbered = placed.join(broadcast_if_small(starts), ["shard", "slice"])
+    numbered = lookup(placed, starts, ["shard", "slice"], spread_by="order")
     return numbered.withColumn("slot", F.col("start") + in_slice - 1).select(row.alias("row")).select("row.*")
 
 
-def _children_by_parent(leaves: list[Shard], depth: int) -> Column:
-    """List for each node of a level its children: their name, weight and place in the next level."""
-    families: dict[tuple, list[str]] = {}
+def _families(leaves: list[Shard], depth: int) -> list[tuple[set[int], Column]]:
+    """List for each node of a level its children's places in the next level, and their names and weights."""
+    families: dict[tuple, dict[int, str]] = {}
     for place, (path, below) in enumerate(groupby(leaves, key=lambda shard: shard[: depth + 1])):
         name, weight = "/".join(f"{step:d}" for step in path), math.fsum(shard.weight for shard in below)
         child = f"named_struct('name', '{name}', 'weight', {weight!r}D, 'place', {place})"
-        families.setdefault(path[:-1], []).append(child)
-    return F.array(*(F.expr(f"array({', '.join(children)})") for children in families.values()))
+        families.setdefault(path[:-1], {})[place] = child
+    return [(set(children), F.expr(f"array({', '.join(children.values())})")) for children in families.values()]
+
 
+def _finish(hashed: Column, delays: dict[int, Column], child: Column) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(hashed, child["name"]), 64 - UNIFORM_BITS)
+    delay = F.coalesce(*(F.when(child["place"] == place, late) for place, late in delays.items()), F.lit(0.0))
+    return delay - F.log((bits + 0.5) / 2.0**UNIFORM_BITS) / child["weight"]
 
-def _race(hashed: Column, children: Column) -> Column:
-    def finish(child: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(hashed, child["name"]), 64 - UNIFORM_BITS)
-        time = -F.log((bits + 0.5) / 2.0**UNIFORM_BITS) / child["weight"]
-        return F.struct(time.alias("time"), child["place"].alias("place"))
 
-    return F.array_min(F.transform(children, finish))["place"]
+def _winner(children: Column, finish: Callable[[Column], Column]) -> Column:
+    results = F.transform(children, lambda child: F.struct(finish(child).alias("time"), child["place"].alias("place")))
+    return F.array_min(results)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm.components import LINK_SCHEMA, Links, connected_components, spanning_stars
-from reeltone.llm.frames import in_tiles, salted_lookup, text_or_empty
+from reeltone.llm.frames import in_tiles, large_cells, lookup, salted_lookup, text_or_empty
 from reeltone.storage import materialize, materialize_with_totals
 
 BITS = 64
@@ -24,7 +24,11 @@ SHINGLES_PER_STEP = 2**15
 # would crowd a key beyond this.
 CHANCE_BUCKET_ROWS = 64
 MAX_MATCHING_BLOCKS = 6
+
+# A bucket is compared in tiles of two strips. One of more strips than this is cut into blocks again.
 STRIP_ROWS = 512
+MAX_STRIPS = 16
+BUCKET = ["mask", "bits"]
 
 
 def find_near_duplicates(
@@ -38,8 +42,8 @@ def find_near_duplicates(
     """Return for every id its ``fingerprint``, its ``component_id`` and whether it is ``kept``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. A component is named after its
-    smallest id, which is the one kept. No link is missed: equal fingerprints become one node, and crowded
-    buckets are compared in tiles of ``strip_rows`` a side, each of which reports one link per node.
+    smallest id, which is the one kept. No link is missed: equal fingerprints become one node, a crowded
+    bucket is divided by blocks of its remaining bits, and a tile of comparisons reports one link per node.
 
     Texts of any length count whole. Null, empty and blank ones have fingerprint 0, which links like any
     other. A row without an id gets no decision. Rows that share an id are one document, with the least of
@@ -59,7 +63,7 @@ def find_near_duplicates(
     components = nodes.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    return salted_lookup(prints, components, "fingerprint", spread_by="id").select(
+    return salted_lookup(prints, components, ["fingerprint"], spread_by="id").select(
         F.col("id").alias(id_column),
         "fingerprint",
         "component_id",
@@ -101,18 +105,43 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
 def _links(nodes: DataFrame, masks: list[int], max_distance: int, strip_rows: int) -> DataFrame:
     """Join the fingerprints that share blocks, and verify their distance."""
-    blocks = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    keyed = nodes.select("node", "fingerprint", F.posexplode(blocks).alias("mask", "bits"))
+    keyed, settled = _in_buckets(nodes, F.lit(masks).cast("array<long>")), []
+    is_crowded = (F.zeroifnull("n_strips") > MAX_STRIPS) & (F.bit_count("mask") + max_distance < BITS)
+    while True:
+        sizes = materialize(large_cells(keyed, BUCKET, strip_rows))
+        sized = lookup(keyed, sizes, BUCKET, spread_by="node")
+        settled.append(sized.where(~is_crowded))
+        if sizes.where(is_crowded).isEmpty():
+            break
+        keyed = materialize(_in_buckets(sized.where(is_crowded), _finer_masks(F.col("mask"), max_distance)))
     tiles = (
-        in_tiles(keyed, ["mask", "bits"], "node", strip_rows)
-        .repartition("mask", "bits", "tile")
-        .groupBy("mask", "bits", "tile")
+        in_tiles(reduce(lambda left, right: left.unionByName(right), settled), "node")
+        .repartition(*BUCKET, "tile")
+        .groupBy(*BUCKET, "tile")
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
     )
     candidates = tiles.where(F.size("members") > 1).select("members")
     return candidates.mapInArrow(partial(_link_tiles, max_distance), LINK_SCHEMA)
 
 
+def _in_buckets(nodes: DataFrame, masks: Column) -> DataFrame:
+    copies = nodes.select("node", "fingerprint", F.explode(masks).alias("mask"))
+    return copies.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
+def _finer_masks(mask: Column, max_distance: int) -> Column:
+    """Deal the bits outside a mask into one more block than bits may differ, and add each block to it in turn."""
+    n_blocks = max_distance + 1
+    bits = F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
+    free = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def with_block(number: Column) -> Column:
+        block = F.filter(free, lambda _, place: place % n_blocks == number)
+        return F.aggregate(block, mask, lambda wider, bit: wider.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), with_block)
+
+
 def _fingerprint_texts(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = pa.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], pa.int64())

@@ -2,11 +2,11 @@
 
 A store is a folder of three kinds of file:
 
-* ``ids-*.bin``: nothing but little-endian ids, of 16 bits if the vocabulary allows and else of 32.
-* ``index-*.mph``: for one part of the keys, the pilots of a :mod:`perfect_hash` function and an
-  :data:`ENTRY` per slot. Keys are not stored. A key's fingerprint is its XXH64, which differs for any two
+* ``ids-*.bin``: in key order, nothing but little-endian ids, of 16 bits if the vocabulary allows and else of 32.
+* ``index-*.mph``: for one part of the keys, their number, the pilots of a :mod:`perfect_hash` function and
+  an :data:`ENTRY` per slot. Keys are not stored. A key's fingerprint is its XXH64, which differs for any two
   64-bit keys, so an absent key is always recognized.
-* ``manifest.json``: the id type, the shards in key order and the index parts. It is written last.
+* ``manifest.json``: the id type and the numbers of ids and of index parts. It is written last.
 """
 
 from __future__ import annotations
@@ -22,23 +22,26 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reeltone.llm import files, perfect_hash
+from reeltone import files
+from reeltone.llm import perfect_hash
 from reeltone.llm.batches import ID_LISTS, WordEncoder, bounded, offsets_of, runs, split_words
-from reeltone.llm.frames import text_or_empty
+from reeltone.llm.frames import lookup, text_or_empty
 from reeltone.llm.perfect_hash import PILOT
-from reeltone.storage import exists, materialize
+from reeltone.storage import list_names, materialize_with_totals
 
-ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4"), ("offset", "<i8")])
+ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4"), ("offset", "<i8"), ("start", "<i8")])
+KEY_COUNT = np.dtype("<i8")
 MANIFEST = "manifest.json"
 SPARK_HASH_SEED = 42
 
 SHARD_TEXT_BYTES = 128 * 2**20
 KEYS_PER_PART = 2**17
 READ_WINDOW_TOKENS = 2**21
+READ_TASK_TOKENS = 2**25
 TEXTS_PER_CALL = 256
 
 
@@ -60,11 +63,11 @@ def write_token_store(
 
     A null or empty text is just ``end_id``, and a long one is encoded whole. Rows without a key are written
     first and are not indexed. Rows that share a key are all written, and the index leads to the least of
-    their texts. No rows give an empty store. A folder that already holds a store is refused.
+    their texts. No rows give an empty store. The folder must be new or empty.
     """
     spark = documents.sparkSession
-    if exists(spark, files.inside(folder, MANIFEST)):
-        raise FileExistsError(f"{folder} already holds a token store.")
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty.")
     definition = files.read_bytes(tokenizer_path).decode()
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
 
@@ -73,61 +76,56 @@ def write_token_store(
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / shard_text_bytes))
     in_order = texts.repartitionByRange(n_shards, "key").sortWithinPartitions("key", "text")
     write = partial(_write_shard, folder, spark.sparkContext.broadcast(definition), by_word, end_id, id_type)
-    places = materialize(in_order.mapInArrow(write, "key long, shard int, file string, offset long, n_tokens long"))
+    places = in_order.mapInArrow(write, "key long, shard int, offset long, n_tokens long")
+    places, (n_tokens,) = materialize_with_totals(places, F.sum("n_tokens"))
 
-    n_parts = max(1, math.ceil(n_keys / keys_per_part))
-    first_places = places.dropna().groupBy("key", "shard").agg(
+    sizes = places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    before = (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before")
+    firsts = places.dropna().groupBy("key", "shard").agg(
         F.min("offset").alias("offset"), F.min_by("n_tokens", "offset").alias("n_tokens")
     )
-    parts = _by_part(first_places, n_parts).groupBy("part").applyInArrow(
-        lambda entries: _write_part(folder, entries), "part long, file string, n_keys long"
-    )
-    shards = places.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
-    manifest = {
-        "id_type": id_type,
-        "n_parts": n_parts,
-        "parts": parts.toArrow().sort_by("part").to_pylist(),
-        "shards": shards.toArrow().sort_by("shard").to_pylist(),
-    }
-    files.write_bytes(files.inside(folder, MANIFEST), json.dumps(manifest, indent=1).encode())
+    entries = lookup(firsts, sizes.select("shard", before), ["shard"], spread_by="key")
+    n_parts = max(1, math.ceil(n_keys / keys_per_part))
+    parts = _by_part(entries.withColumn("start", F.col("before") + F.col("offset")), n_parts).groupBy("part")
+    n_indexed = parts.applyInArrow(lambda part: _write_part(folder, part), "n long").agg(F.sum("n")).first()[0]
+
+    manifest = {"id_type": id_type, "n_tokens": n_tokens or 0, "n_keys": n_indexed or 0, "n_parts": n_parts}
+    files.write_once(files.inside(folder, MANIFEST), json.dumps(manifest).encode())
     return TokenStore(folder)
 
 
 class StoreFiles:
-    """The files of a store as its manifest lists them. It needs no Spark session."""
+    """The files of a store. It needs no Spark session, and holds nothing that grows with the store."""
 
     def __init__(self, folder: str) -> None:
         manifest = json.loads(files.read_bytes(files.inside(folder, MANIFEST)))
-        self.folder, self.id_type, self.n_parts = folder, np.dtype(manifest["id_type"]), manifest["n_parts"]
-        self.parts = {part["part"]: part for part in manifest["parts"]}
-        *starts, self.n_tokens = offsets_of([shard["n_tokens"] for shard in manifest["shards"]]).tolist()
-        self.shards = {shard["shard"]: shard | {"start": at} for shard, at in zip(manifest["shards"], starts)}
+        self.folder, self.id_type = folder, np.dtype(manifest["id_type"])
+        self.n_tokens, self.n_keys, self.n_parts = manifest["n_tokens"], manifest["n_keys"], manifest["n_parts"]
 
     def get(self, key: int) -> np.ndarray | None:
-        """Return a document's ids, or None if it is absent, by three reads: pilot, entry and payload."""
+        """Return a document's ids, or None if it is absent, by four reads: key count, pilot, entry and ids."""
         hashed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), SPARK_HASH_SEED)
         fingerprint = np.array([hashed], np.uint64).view(np.int64)
-        if not (part := self.parts.get(fingerprint.item() % self.n_parts)):
+        path = _part_path(self.folder, fingerprint.item() % self.n_parts)
+        if not (n_keys := _key_count(path)):
             return None
-        file, n_keys = part["file"], part["n_keys"]
-        pilot = self._read(file, PILOT, perfect_hash.bucket_of(fingerprint, n_keys).item(), 1)
-        slot = perfect_hash.slot_of(fingerprint, pilot, n_keys).item()
-        stored_print, shard, n_tokens, offset = self._read(file, ENTRY, slot, 1, _pilot_bytes(n_keys)).item()
-        return self.read_ids(shard, offset, n_tokens) if stored_print == fingerprint.item() else None
+        pilot = _read(path, KEY_COUNT.itemsize, PILOT, perfect_hash.bucket_of(fingerprint, n_keys).item(), 1)
+        (entry,) = _read(path, _entries_at(n_keys), ENTRY, perfect_hash.slot_of(fingerprint, pilot, n_keys).item(), 1)
+        if entry["fingerprint"] != fingerprint.item():
+            return None
+        return self.read_ids(*entry[["shard", "offset", "n_tokens"]].item())
 
     def read_ids(self, shard: int, offset: int, n_tokens: int) -> np.ndarray:
         """Return consecutive ids of a shard."""
-        return self._read(self.shards[shard]["file"], self.id_type, offset, n_tokens)
-
-    def read_part(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return all pilots and entries of a part of the index."""
-        file, n_keys = self.parts[number]["file"], self.parts[number]["n_keys"]
-        pilots = self._read(file, PILOT, 0, perfect_hash.n_buckets(n_keys))
-        return pilots, self._read(file, ENTRY, 0, n_keys, _pilot_bytes(n_keys))
+        return _read(_shard_path(self.folder, shard), 0, self.id_type, offset, n_tokens)
 
-    def _read(self, file: str, kind: np.dtype, first: int, n_items: int, skip_bytes: int = 0) -> np.ndarray:
-        offset, length = skip_bytes + first * kind.itemsize, n_items * kind.itemsize
-        return np.frombuffer(files.read_bytes(files.inside(self.folder, file), offset, length), kind, n_items)
+    def read_part(self, number: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """Return all pilots and entries of a part of the index, or None if no key fell into it."""
+        path = _part_path(self.folder, number)
+        if not (n_keys := _key_count(path)):
+            return None
+        pilots = _read(path, KEY_COUNT.itemsize, PILOT, 0, perfect_hash.n_buckets(n_keys))
+        return pilots, _read(path, _entries_at(n_keys), ENTRY, 0, n_keys)
 
 
 class TokenStore(StoreFiles):
@@ -143,18 +141,36 @@ class TokenStore(StoreFiles):
         store = StoreFiles(self.folder)
         wanted = keys.select(F.col(id_column).cast("long").alias("key")).dropna().distinct()
         places = _by_part(wanted, self.n_parts).sortWithinPartitions("part").mapInArrow(
-            partial(_locate, store), "key long, shard int, offset long, n_tokens long"
+            partial(_locate, store), "key long, shard long, n_tokens long, offset long, start long"
         )
         window = F.floor(F.col("offset") / READ_WINDOW_TOKENS)
-        dealt = places.repartition(2 * max(context.defaultParallelism, len(self.shards)), "shard", window)
+        n_tasks = max(2 * context.defaultParallelism, self.n_tokens // READ_TASK_TOKENS)
+        dealt = places.repartition(n_tasks, "shard", window)
         found = dealt.sortWithinPartitions("shard", "offset").mapInArrow(
             partial(_fetch, store), "key long, start long, n_tokens long, ids binary"
         )
         return found.withColumnRenamed("key", id_column)
 
 
-def _pilot_bytes(n_keys: int) -> int:
-    return perfect_hash.n_buckets(n_keys) * PILOT.itemsize
+def _shard_path(folder: str, shard: int) -> str:
+    return files.inside(folder, f"ids-{shard:08d}.bin")
+
+
+def _part_path(folder: str, part: int) -> str:
+    return files.inside(folder, f"index-{part:08d}.mph")
+
+
+def _read(path: str, array_at: int, kind: np.dtype, first: int, n_items: int) -> np.ndarray:
+    data = files.read_bytes(path, array_at + first * kind.itemsize, n_items * kind.itemsize)
+    return np.frombuffer(data, kind, n_items)
+
+
+def _key_count(path: str) -> int:
+    return _read(path, 0, KEY_COUNT, 0, 1).item() if files.exists(path) else 0
+
+
+def _entries_at(n_keys: int) -> int:
+    return KEY_COUNT.itemsize + perfect_hash.n_buckets(n_keys) * PILOT.itemsize
 
 
 def _by_part(keyed: DataFrame, n_parts: int) -> DataFrame:
@@ -190,15 +206,14 @@ def _write_shard(
     if (first := next(slices, None)) is None:
         return
     encode, shard, n_written = _text_encoder(definition.value, by_word), TaskContext.get().partitionId(), 0
-    name = files.attempt_name(f"ids-{shard:06d}", ".bin")
-    with files.create(files.inside(folder, name)) as file:
+    with files.published(_shard_path(folder, shard)) as file:
         for batch in chain([first], slices):
             lists = encode(batch["text"])
             lengths = lists.value_lengths().to_numpy().astype(np.int64)
             file.write(np.insert(lists.flatten().to_numpy().astype(id_type), np.cumsum(lengths), end_id))
             *offsets, n_written = n_written + offsets_of(lengths + 1)
-            place = {"shard": np.full(len(batch), shard, np.int32), "file": [name] * len(batch)}
-            yield pa.record_batch({"key": batch["key"], **place, "offset": offsets, "n_tokens": lengths + 1})
+            shards = np.full(len(batch), shard, np.int32)
+            yield pa.record_batch({"key": batch["key"], "shard": shards, "offset": offsets, "n_tokens": lengths + 1})
 
 
 def _write_part(folder: str, places: pa.Table) -> pa.Table:
@@ -207,9 +222,8 @@ def _write_part(folder: str, places: pa.Table) -> pa.Table:
     slots, entries = _slots(fingerprints, pilots, n_keys), np.empty(n_keys, ENTRY)
     for field in ENTRY.names:
         entries[field][slots] = places[field].to_numpy()
-    name = files.attempt_name(f"index-{part:06d}", ".mph")
-    files.write_bytes(files.inside(folder, name), pilots.tobytes() + entries.tobytes())
-    return pa.table({"part": [part], "file": [name], "n_keys": [n_keys]})
+    files.write_once(_part_path(folder, part), b"".join([np.array([n_keys], KEY_COUNT), pilots, entries]))
+    return pa.table({"n": [n_keys]})
 
 
 def _slots(fingerprints: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarray:
@@ -221,20 +235,19 @@ def _locate(store: StoreFiles, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         keys, fingerprints, parts = (batch[name].to_numpy() for name in ("key", "fingerprint", "part"))
         for start, end in runs(parts):
-            if parts[start] in store.parts:
-                pilots, entries = read_part(parts[start])
+            if part := read_part(parts[start]):
+                pilots, entries = part
                 found = entries[_slots(fingerprints[start:end], pilots, len(entries))]
-                place = {"shard": found["shard"], "offset": found["offset"]}
-                answers = pa.record_batch({"key": keys[start:end], **place, "n_tokens": found["n_tokens"].astype(int)})
+                place = {field: found[field].astype(np.int64) for field in ENTRY.names[1:]}
+                answers = pa.record_batch({"key": keys[start:end], **place})
                 yield answers.filter(found["fingerprint"] == fingerprints[start:end])
 
 
 def _fetch(store: StoreFiles, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, shards, offsets, lengths = (column.to_numpy() for column in batch.columns)
-        for start, end in runs((shards.astype(np.int64) << 32) + offsets // READ_WINDOW_TOKENS):
+        keys, shards, lengths, offsets, starts = (column.to_numpy() for column in batch.columns)
+        for start, end in runs((shards << 32) + offsets // READ_WINDOW_TOKENS):
             near, shard, first = slice(start, end), shards[start], offsets[start]
             span = store.read_ids(shard, first, offsets[end - 1] + lengths[end - 1] - first).astype("<u4")
             ids = [span[at : at + length].tobytes() for at, length in zip(offsets[near] - first, lengths[near])]
-            starts = store.shards[shard]["start"] + offsets[near]
-            yield pa.record_batch({"key": keys[near], "start": starts, "n_tokens": lengths[near], "ids": ids})
+            yield pa.record_batch({"key": keys[near], "start": starts[near], "n_tokens": lengths[near], "ids": ids})

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reeltone.llm import files
+from reeltone import files
 from reeltone.llm.batches import bounded
 from reeltone.llm.exact_dedup import find_exact_duplicates
 from reeltone.llm.frames import broadcast_if_small, salted_lookup, stored, text_or_empty
@@ -127,7 +127,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     first_visits = records.where(F.isnull("refers_to")).withColumn("original", own)
     originals = first_visits.select(F.col("record_id").alias("refers_to"), "original")
     revisits = records.where(F.isnotnull("refers_to"))
-    resolved = salted_lookup(revisits, originals.dropDuplicates(["refers_to"]), "refers_to", "record_id")
+    resolved = salted_lookup(revisits, originals.dropDuplicates(["refers_to"]), ["refers_to"], "record_id")
     return first_visits.unionByName(resolved)
 
 
