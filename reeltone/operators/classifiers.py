@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 
 from reeltone.operators import naive_bayes
 from reeltone.operators.cleaning import Cleaner
-from reeltone.operators.model import (
-    LINEAR_SVC,
-    LOGISTIC_REGRESSION,
-    NAIVE_BAYES,
-    ClassSizes,
-    Model,
-    check_classifier,
-)
+from reeltone.operators.model import LINEAR_SVC, NAIVE_BAYES, ClassSizes, Model, check_classifier
 from reeltone.operators.vectorizers import Features
 from reeltone.session import concurrently
 from reeltone.solver import solve
 from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE
-from reeltone.solver.problem import Goal, TrainingMatrix
+from reeltone.solver.problem import Goal, TrainingMatrix, squared_length
 from reeltone.storage import materialize, materialize_with_totals
 
 
@@ -33,7 +26,8 @@ class FitOptions:
 
     ``loss_weight``, often called C, weighs the summed loss against the penalty on the coefficients.
     ``smoothing``, often called alpha, is for naive Bayes. An iterative fit stops once its objective
-    is within its tolerance of the minimum, as a share, or after ``max_passes`` over the rows.
+    is within its tolerance of the minimum, as a share. Logistic regression also stops after
+    ``max_passes`` over the rows; the support-vector classifier is never left unconverged.
     """
 
     loss_weight: float = 1.0
@@ -44,11 +38,9 @@ class FitOptions:
 
     def goal(self, classifier: str) -> Goal:
         """Return what the solver has to reach for one of the two iteratively fitted classifiers."""
-        loss, tolerance = {
-            LOGISTIC_REGRESSION: (LOGISTIC, self.logistic_tolerance),
-            LINEAR_SVC: (SQUARED_HINGE, self.svc_tolerance),
-        }[classifier]
-        return Goal(replace(loss, weight=self.loss_weight), tolerance, self.max_passes)
+        if classifier == LINEAR_SVC:
+            return Goal(replace(SQUARED_HINGE, weight=self.loss_weight), self.svc_tolerance)
+        return Goal(replace(LOGISTIC, weight=self.loss_weight), self.logistic_tolerance, self.max_passes)
 
 
 def fit_models(
@@ -59,31 +51,45 @@ def fit_models(
     options: FitOptions = FitOptions(),
     id_column: str = "review_id",
 ) -> list[Model]:
-    """Fit each named classifier on the same analyzed documents, which have a 0/1 ``label``.
+    """Fit each named classifier as :func:`fit_variants` does. A model is named after its classifier."""
+    return fit_variants(analyzed, cleaner, features, {name: (name, options) for name in classifiers}, id_column)
 
-    The documents are encoded once; those without terms count as zero vectors. Each model is named
-    after its classifier until it is saved.
+
+def fit_variants(
+    analyzed: DataFrame,
+    cleaner: Cleaner,
+    features: Features,
+    variants: Mapping[str, tuple[str, FitOptions]],
+    id_column: str = "review_id",
+) -> list[Model]:
+    """Fit a model under each name, with its classifier and options, on documents that have a 0/1 ``label``.
+
+    The analyzed documents are encoded once; those without terms count as zero vectors.
     """
-    for name in classifiers:
-        check_classifier(name)
-    vectors, (*counts, n_cells) = materialize_with_totals(
+    for classifier, _ in variants.values():
+        check_classifier(classifier)
+    vectors, (*counts, n_cells, longest) = materialize_with_totals(
         features.vectors(analyzed.select(id_column, "label", "terms"), id_column),
         *ClassSizes.counts(),
         F.sum(F.size("indices")),
+        F.max(squared_length()),
     )
     sizes = ClassSizes(*counts).require_both()
-    matrix = TrainingMatrix(vectors, id_column, features.n_features, n_cells)
-    iterative = [name for name in classifiers if name != NAIVE_BAYES]
-    solutions = dict(zip(iterative, solve(matrix, [options.goal(name) for name in iterative])))
+    matrix = TrainingMatrix(vectors, sum(sizes), features.n_features, n_cells)
+    goals = {name: options.goal(kind) for name, (kind, options) in variants.items() if kind != NAIVE_BAYES}
+    solved = solve(matrix.with_long_rows_softened(longest), list(goals.values())) if goals else []
+    solutions = dict(zip(goals, solved))
 
     def model(name: str) -> Model:
-        if name == NAIVE_BAYES:
+        classifier, options = variants[name]
+        if classifier == NAIVE_BAYES:
             coefs, intercept = naive_bayes.coefficients(vectors, features, sizes, options.smoothing)
         else:
             coefs, intercept = solutions[name]
         terms = features.vocabulary.table.join(coefs, "term_index").select("term", "idf", "coef")
         # The model has the vocabulary's rows and no more columns, so the measured size holds for it.
         weights = replace(features.vocabulary, table=materialize(terms))
-        return Model(name, name, intercept, weights, cleaner, features.vectorizer)
+        loss_weight = options.loss_weight if name in goals else None
+        return Model(name, classifier, intercept, weights, cleaner, features.vectorizer, loss_weight)
 
-    return concurrently(vectors.sparkSession, [partial(model, name) for name in classifiers])
+    return concurrently(vectors.sparkSession, [partial(model, name) for name in variants])

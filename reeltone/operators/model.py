@@ -29,7 +29,8 @@ class Model:
     """A linear classifier with everything needed to apply it to raw text.
 
     ``weights`` has one row per ``term``, with its ``idf`` and ``coef``. A text's margin is the
-    intercept plus the sum of its term weights times their coefficients.
+    intercept plus the sum of its term weights times their coefficients. ``loss_weight`` is the C that
+    it was fitted with, if it has one and that is known.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Model:
     weights: Lookup
     cleaner: Cleaner
     vectorizer: Vectorizer
+    loss_weight: float | None = None
 
     @property
     def terms(self) -> DataFrame:

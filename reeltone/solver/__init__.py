@@ -2,10 +2,15 @@
 
 The objective is half the squared length of the coefficients plus the weighted sum of a loss. MLlib
 has no squared hinge loss, and on text its logistic regression takes several times the passes,
-because it rescales rare terms as much as common ones. So the gradient is computed here:
+because it rescales rare terms as much as common ones. So the gradient is computed here.
 
-* ``by_broadcast`` sends the coefficients to cached blocks of rows and sums gradients up a tree;
-* ``by_join`` keeps everything of the model's size in tables, for models too wide for that.
+There is one method, in ``blocks`` and ``lbfgs``, and two ways to bring coefficients and rows together:
+
+* ``by_broadcast`` sends all coefficients to cached blocks of rows and sums gradients up a tree;
+* ``by_join`` keeps them in a table and sends each block those it uses, for models too wide for that.
+
+A row that outweighs all others together, such as a text repeated thousands of times, would make the
+search crawl. Its loss is softened, and a multiplier makes up the difference, so the minimum stays the same.
 """
 
 from __future__ import annotations
@@ -14,11 +19,14 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from threading import Lock
 
+from reeltone.session import ship_with_tasks
 from reeltone.solver import by_broadcast, by_join
 from reeltone.solver.problem import Goal, Solution, TrainingMatrix
 
-# At this width a vector of coefficients takes 64 MiB, and the history that L-BFGS keeps about 3 GiB.
-MAX_BROADCAST_FEATURES = 2**23
+ship_with_tasks(__name__)
+
+# At this width a vector of coefficients takes 16 MiB, and all that a fit keeps under 1 GiB.
+MAX_BROADCAST_FEATURES = 2**21
 
 # Concurrent jobs take turns with models wider than this, so that their histories do not add up.
 MAX_CONCURRENT_FEATURES = 2**19
@@ -27,10 +35,10 @@ _wide_fit = Lock()
 
 def solve(matrix: TrainingMatrix, goals: Sequence[Goal]) -> list[Solution]:
     """Fit a model for each goal. As many as fit in one broadcast share their passes over the rows."""
-    per_pass = MAX_BROADCAST_FEATURES // max(matrix.n_features, 1)
-    if not goals or not per_pass:
-        return [by_join.solve(matrix, goal) for goal in goals]
+    if not (per_pass := MAX_BROADCAST_FEATURES // matrix.width):
+        with by_join.RoutedBlocks(matrix) as routed:
+            return [by_join.solve(routed, goal) for goal in goals]
     groups = (goals[start : start + per_pass] for start in range(0, len(goals), per_pass))
-    turn = _wide_fit if matrix.n_features > MAX_CONCURRENT_FEATURES else nullcontext()
+    turn = _wide_fit if matrix.width > MAX_CONCURRENT_FEATURES else nullcontext()
     with turn, by_broadcast.Blocks(matrix) as blocks:
         return [solution for group in groups for solution in by_broadcast.solve(blocks, group)]

@@ -2,7 +2,6 @@
 
 This is the one place that uses an RDD: each task adds its rows into one dense gradient, and the
 gradients are summed up a tree. As DataFrame operations, every pass would shuffle all rows twice.
-The last coefficient is the intercept.
 """
 
 from __future__ import annotations
@@ -17,16 +16,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.session import ship_with_tasks, small_table
-from reeltone.solver.lbfgs import Evaluation, Search
+from reeltone.session import small_table
+from reeltone.solver.blocks import BLOCK_SCHEMA, Block, RowSums
+from reeltone.solver.lbfgs import Search, Slab
 from reeltone.solver.losses import Loss
 from reeltone.solver.problem import Goal, Solution, TrainingMatrix
 
-ship_with_tasks(__name__)
-
 # No task, and no final step, adds up more gradients than this, or more bytes of them.
 MAX_FAN_IN = 16
 MAX_FAN_IN_BYTES = 512 * 2**20
@@ -36,156 +34,96 @@ MAX_FAN_IN_BYTES = 512 * 2**20
 MIN_CELLS_PER_TASK = 250_000
 MIN_CELLS_PER_FEATURE = 5
 
-# A block holds many vectors as flat arrays, which tasks read without copying. Weights are stored in
-# single precision, as moving blocks is the main cost of a pass; all sums are in double precision.
 VECTORS_PER_BLOCK = 1024
-BLOCK_TYPES = {"signs": np.int8, "sizes": np.int32, "indices": np.int32, "weights": np.float32}
-BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_TYPES)
-
-# When features are centred and scaled, no weight counts as more than this, so that one text which
-# repeats a word endlessly cannot set the word's unit. That changes the way to the minimum only.
-MAX_TYPICAL_WEIGHT = 2.0
-
 COEFFICIENTS_PER_ROW = 8192
+N_ROW_SUMS = len(RowSums._fields)
 
 
 def solve(blocks: Blocks, goals: Sequence[Goal]) -> list[Solution]:
     """Fit a model for each goal. Every pass over the rows serves all fits that are still running."""
-    means, scatter = blocks.means_and_scatter()
-    fits = [_Fit(goal, means, scatter) for goal in goals]
-    while running := [fit for fit in fits if not fit.search.finished]:
-        trials = np.stack([fit.coefs_at(fit.search.trial) for fit in running])
-        totals = blocks.gradients_and_losses(trials, [fit.loss for fit in running])
-        for fit, coefs, sums in zip(running, trials, totals):
-            fit.advance(coefs, sums[:-1], sums[-1])
-    return [_as_solution(blocks.spark, fit.coefs_at(fit.search.best)) for fit in fits]
+    matrix, moments = blocks.matrix, blocks.moments()
+    fits = {Search(goal): Slab.start(goal.loss, moments, 0, matrix.n_rows, matrix.n_features) for goal in goals}
+    while running := [search for search in fits if not search.finished]:
+        coefs = np.stack([fits[search].propose(search.trial) for search in running])
+        totals = blocks.gradients_and_losses(coefs, [(search.goal.loss, search.intercept) for search in running])
+        for search, sums in zip(running, totals):
+            gradient, rows = sums[:-N_ROW_SUMS], RowSums(*sums[-N_ROW_SUMS:])
+            search.advance(rows, fits[search].absorb(search.trial, gradient, search.intercept_gradient(rows)))
+    return [
+        Solution(_as_table(blocks.spark, slab.propose(search.trial)[: matrix.n_features]), search.intercept)
+        for search, slab in fits.items()
+    ]
 
 
 class Blocks(AbstractContextManager):
     """Labelled vectors, packed and cached. A lost block is rebuilt from the stored vectors."""
 
     def __init__(self, matrix: TrainingMatrix) -> None:
-        self.spark, self._n_features = matrix.vectors.sparkSession, matrix.n_features
+        self.spark, self.matrix = matrix.vectors.sparkSession, matrix
         n_tasks = matrix.n_cells // max(MIN_CELLS_PER_TASK, MIN_CELLS_PER_FEATURE * matrix.n_features) + 1
         rows = matrix.vectors.select("label", "indices", "weights").coalesce(n_tasks)
-        self._blocks = rows.mapInArrow(_pack, BLOCK_SCHEMA).rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        packed = rows.mapInArrow(partial(_pack, matrix.n_features), BLOCK_SCHEMA)
+        self._blocks = packed.rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def means_and_scatter(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return each feature's mean and summed squared distance from it, taking the intercept's as 0."""
-        sums, squares = self._sum(partial(_moments, n_features=self._n_features), 2 * (self._n_features + 1))
-        means = np.append(sums[:-1] / sums[-1], 0.0)
-        return means, np.maximum(squares - means * sums, 0.0)
+    def moments(self) -> np.ndarray:
+        """Return the sums of each column's typical weights, and of their squares."""
+        return self._sum(partial(_moments, self.matrix.width), 2 * self.matrix.width)
 
-    def gradients_and_losses(self, trials: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
-        """Return, per row of coefficients and its loss, the summed gradient followed by the summed loss."""
-        shared, functions = self.spark.sparkContext.broadcast(trials), [loss.of_array for loss in losses]
+    def gradients_and_losses(self, coefs: np.ndarray, trials: Sequence[tuple[Loss, float]]) -> np.ndarray:
+        """Return, per row of ``coefs`` with its loss and intercept, the gradient followed by the row sums."""
+        shared = self.spark.sparkContext.broadcast(coefs)
         try:
-            return self._sum(partial(_gradients_and_losses, trials=shared, functions=functions), trials.size)
+            return self._sum(partial(_gradients_and_losses, shared, trials), coefs.size)
         finally:
             shared.destroy()
 
-    def _sum(self, per_partition: Callable[[Iterable[Row]], np.ndarray], n_values: int) -> np.ndarray:
-        def run(blocks: Iterable[Row]) -> list[np.ndarray]:
+    def _sum(self, per_partition: Callable[[Iterable[Block]], np.ndarray], n_values: int) -> np.ndarray:
+        def run(rows: Iterable[Row]) -> list[np.ndarray]:
             # A Python worker collects garbage after each task. Exempting its imported modules from
             # that saves more time than a small task takes.
             if not gc.get_freeze_count():
                 gc.freeze()
-            return [per_partition(blocks)]
+            return [per_partition(map(Block.unpacked, rows))]
 
         fan_in = min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * n_values))
         depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), fan_in)))
         return self._blocks.mapPartitions(run).treeReduce(operator.add, depth)
 
 
-class _Fit:
-    """One goal's search, which moves as if the features were centred and scaled. That saves passes."""
-
-    def __init__(self, goal: Goal, means: np.ndarray, scatter: np.ndarray) -> None:
-        self.loss, self._means, self._scale = goal.loss, means, goal.loss.scale(scatter)
-        self.search = Search(len(means), _dot, goal.tolerance, goal.max_passes)
-
-    def coefs_at(self, point: np.ndarray) -> np.ndarray:
-        """Return the coefficients of the features as they are, for a point of the search."""
-        coefs = point * self._scale
-        coefs[-1] -= _dot(self._means, coefs)
-        return coefs
-
-    def advance(self, coefs: np.ndarray, loss_gradient: np.ndarray, summed_loss: float) -> None:
-        """Add the penalty to what a pass has found at ``coefs``, and tell the search."""
-        penalized = np.append(coefs[:-1], coefs[-1] * self.loss.penalizes_intercept)
-        gradient = self.loss.weight * loss_gradient + penalized
-        value = self.loss.weight * summed_loss + _dot(penalized, penalized) / 2
-        in_search = (gradient - self._means * gradient[-1]) * self._scale
-        self.search.advance(Evaluation(value, in_search, _dot(gradient, gradient) / 2))
-
-
-def _dot(first: np.ndarray, second: np.ndarray) -> float:
-    """Return the inner product, without waking BLAS threads that would compete with tasks."""
-    return float(np.einsum("i,i", first, second))
-
-
-def _as_solution(spark: SparkSession, coefs: np.ndarray) -> Solution:
-    of_terms, intercept = coefs[:-1], float(coefs[-1])
+def _as_table(spark: SparkSession, coefs: np.ndarray) -> DataFrame:
     chunks = (
-        {"start": start, "coefs": of_terms[start : start + COEFFICIENTS_PER_ROW]}
-        for start in range(0, len(of_terms), COEFFICIENTS_PER_ROW)
+        {"start": start, "coefs": coefs[start : start + COEFFICIENTS_PER_ROW]}
+        for start in range(0, len(coefs), COEFFICIENTS_PER_ROW)
     )
-    table = (
+    return (
         small_table(spark, chunks, "start int, coefs array<double>")
         .select("start", F.posexplode("coefs").alias("offset", "coef"))
         .select((F.col("start") + F.col("offset")).alias("term_index"), "coef")
     )
-    return Solution(table, intercept)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), VECTORS_PER_BLOCK):
-            labels, indices, weights = batch.slice(start, VECTORS_PER_BLOCK).columns
-            arrays = {
-                "signs": 2 * labels.to_numpy() - 1,
-                "sizes": indices.value_lengths(),
-                "indices": indices.flatten(),
-                "weights": weights.flatten(),
-            }
-            yield pa.record_batch(
-                {name: [np.asarray(arrays[name], dtype).tobytes()] for name, dtype in BLOCK_TYPES.items()}
-            )
-
-
-def _unpack(block: Row) -> tuple[np.ndarray, ...]:
-    signs, sizes, indices, weights = map(np.frombuffer, block, BLOCK_TYPES.values())
-    return signs, sizes, indices.astype(np.intp), weights.astype(np.float64)
-
-
-def _moments(blocks: Iterable[Row], n_features: int) -> np.ndarray:
-    """Sum each feature's typical weights, and their squares, over one partition."""
-    moments = np.zeros((2, n_features + 1))
-    for signs, _, indices, weights in map(_unpack, blocks):
-        typical = np.minimum(weights, MAX_TYPICAL_WEIGHT)
-        np.add.at(moments[0], indices, typical)
-        np.add.at(moments[1], indices, typical * typical)
-        moments[:, -1] += len(signs)
+            yield pa.record_batch(Block.of(batch.slice(start, VECTORS_PER_BLOCK), n_features).packed())
+
+
+def _moments(width: int, blocks: Iterable[Block]) -> np.ndarray:
+    moments = np.zeros((2, width))
+    for block in blocks:
+        block.add_moments(moments)
     return moments
 
 
 def _gradients_and_losses(
-    blocks: Iterable[Row], trials: Broadcast, functions: Sequence[Callable]
+    shared: Broadcast, trials: Sequence[tuple[Loss, float]], blocks: Iterable[Block]
 ) -> np.ndarray:
     """Do one partition's part of :meth:`Blocks.gradients_and_losses`."""
-    n_trials, n_coefs = trials.value.shape
-    totals = np.zeros((n_trials, n_coefs + 1))
-    for signs, sizes, indices, weights in map(_unpack, blocks):
-        has_terms = sizes > 0
-        starts = (np.cumsum(sizes) - sizes)[has_terms]
-        for coefs, loss_of, sums in zip(trials.value, functions, totals):
-            margins = np.full(len(signs), coefs[-1])
-            margins[has_terms] += np.add.reduceat(weights * coefs.take(indices), starts)
-            losses, slopes = loss_of(signs * margins)
-            pulls = signs * slopes
-            np.add.at(sums, indices, weights * np.repeat(pulls, sizes))
-            sums[-2:] += pulls.sum(), losses.sum()
+    totals = np.zeros((len(trials), shared.value.shape[1] + N_ROW_SUMS))
+    for block in blocks:
+        for coefs, (loss, intercept), sums in zip(shared.value, trials, totals):
+            sums[-N_ROW_SUMS:] += block.add_gradient(sums, loss, coefs, intercept)
     return totals

@@ -1,120 +1,188 @@
 """Fitting a model that is too wide to hold on one machine.
 
-Every point that L-BFGS visits is a combination of the gradients seen so far. A table keeps those
-gradients, one row per feature, and a point is just the short list of their multiples. Inner products
-follow from those between the gradients. See Chen, Wang and Zhou, "Large-scale L-BFGS using
-MapReduce" (2014). The intercept is the coefficient of one more feature, which is 1 in every row.
+The columns are divided into slabs, which are rows of a table, and the training rows into blocks, which
+are packed once and stay where they are. Routes say which columns of which slab a block uses. In a pass the
+slabs send just those coefficients along the routes, and the blocks send their gradients back.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reeltone.operators.lookup import Lookup
-from reeltone.solver.lbfgs import Evaluation, Search
+from reeltone.solver.blocks import BLOCK_SCHEMA, BLOCK_TYPES, Block, RowSums
+from reeltone.solver.lbfgs import N_VECTORS, Search, Slab, Trial
 from reeltone.solver.losses import Loss
 from reeltone.solver.problem import Goal, Solution, TrainingMatrix
 from reeltone.storage import materialize, materialize_with_totals
 
+SLAB_COLUMNS = 2**14
+
+# What passes between a slab and a block: values for the columns at the given offsets in the slab.
+MESSAGE_SCHEMA = "slab int, block long, offsets binary, values binary"
+PACKED_SCHEMA = f"block long, {BLOCK_SCHEMA}, routes array<struct<slab int, offsets binary>>"
+
+Rows = Iterator[dict]
 
-def solve(matrix: TrainingMatrix, goal: Goal) -> Solution:
+
+def solve(blocks: RoutedBlocks, goal: Goal) -> Solution:
     """Fit the model of one goal."""
-    rows = _cached_by_id(matrix)
-    try:
-        objective = _Objective(rows, matrix.n_features, goal.loss, goal.max_passes)
-        search = Search(goal.max_passes, objective.dot, goal.tolerance, goal.max_passes)
-        while not search.finished:
-            search.advance(objective.evaluate(search.trial))
-        return objective.solution(search.best)
-    finally:
-        rows.unpersist()
-
-
-def _cached_by_id(matrix: TrainingMatrix) -> DataFrame:
-    """Lay the rows out once, so that each pass brings their losses to them and need not move them."""
-    rows = matrix.vectors.select(
-        F.col(matrix.id_column).alias("id"),
-        (2 * F.col("label") - 1).alias("sign"),
-        F.arrays_zip(
-            F.concat("indices", F.array(F.lit(matrix.n_features))).alias("term_index"),
-            F.concat("weights", F.array(F.lit(1.0))).alias("weight"),
-        ).alias("cells"),
-    )
-    return rows.repartition("id").sortWithinPartitions("id").persist()
-
-
-class _Objective:
-    """An objective whose points are multiples of the gradients that it has stored."""
-
-    def __init__(self, rows: DataFrame, n_features: int, loss: Loss, max_passes: int) -> None:
-        self._rows, self._loss, self._is_intercept = rows, loss, F.col("term_index") == n_features
-        scale = loss.scale(F.sum(F.col("weight") * F.col("weight")))
-        scales = self._rows.select(F.inline("cells")).groupBy("term_index").agg(scale.alias("scale"))
-        self._features = materialize(scales.withColumn("gradients", F.array().cast("array<double>")))
-        self._n_gradients = 0
-        self._products = np.zeros((max_passes, max_passes))
-
-    def evaluate(self, point: np.ndarray) -> Evaluation:
-        """Take one pass over the training rows, and store the new gradient."""
-        features = self._features.withColumn("coef", self._coef_at(point))
-        row_losses, (loss,) = materialize_with_totals(self._row_losses(features), F.sum("loss"))
-        pulls = (
-            self._rows.join(row_losses, "id")
-            .select("pull", F.inline("cells"))
-            .groupBy("term_index")
-            .agg(F.sum(F.col("pull") * F.col("weight")).alias("pull"))
-        )
-        is_free = self._is_intercept & F.lit(not self._loss.penalizes_intercept)
-        penalized = F.when(is_free, 0.0).otherwise(F.col("coef"))
-        gradient = F.col("pull") + penalized
-        gradients = F.array_append("gradients", gradient * F.col("scale"))
-        features, (penalty, excess) = materialize_with_totals(
-            features.join(pulls, "term_index").withColumn("gradients", gradients),
-            F.sum(penalized**2) / 2,
-            F.sum(gradient**2) / 2,
-        )
-        self._features = features.select("term_index", "scale", "gradients")
-        return Evaluation(loss + penalty, self._record_newest_gradient(), excess)
-
-    def dot(self, first: np.ndarray, second: np.ndarray) -> float:
-        """Return the inner product of two combinations of the stored gradients."""
-        return float(first @ self._products @ second)
-
-    def solution(self, point: np.ndarray) -> Solution:
-        """Return the model that a point stands for."""
-        coefs = self._features.select("term_index", self._coef_at(point).alias("coef"))
-        return Solution(coefs.where(~self._is_intercept), coefs.where(self._is_intercept).first().coef)
-
-    def _coef_at(self, point: np.ndarray) -> Column:
-        multiples = F.lit(point[: self._n_gradients].tolist()).cast("array<double>")
-        shares = F.zip_with("gradients", multiples, lambda gradient, multiple: gradient * multiple)
-        return F.col("scale") * F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
-
-    def _row_losses(self, features: DataFrame) -> DataFrame:
-        coefs = Lookup.of(features.select("term_index", "coef", "scale"), "term_index", rarity="scale")
-        margins = (
-            coefs.attach_to(self._rows.select("id", "sign", F.inline("cells")), ["id"], "inner")
-            .groupBy("id", "sign")
-            .agg(F.sum(F.col("weight") * F.col("coef")).alias("margin"))
+    matrix, search = blocks.matrix, Search(goal)
+    numbers = blocks.spark.range(math.ceil(matrix.width / SLAB_COLUMNS)).selectExpr("int(id) AS slab")
+    start = partial(_start_slab, goal.loss, matrix.width, matrix.n_rows, matrix.n_features)
+    slabs = materialize(_deliver(blocks.moments(), numbers, start, "slab int, vectors binary"))
+    while not search.finished:
+        gradients, rows = blocks.gradients(_proposals(slabs, search.trial), goal.loss, search.intercept)
+        absorb = partial(_absorb, search.trial, search.intercept_gradient(rows))
+        absorbed = materialize(_deliver(gradients, slabs, absorb, "slab int, vectors binary, sums array<double>"))
+        sums = absorbed.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
+        search.advance(rows, np.array([total for _, total in sorted(sums)]))
+        slabs = absorbed.drop("sums")
+    coefs = _proposals(slabs, search.trial).select("slab", F.posexplode("coefs").alias("offset", "coef"))
+    coefs = coefs.select((F.col("slab") * SLAB_COLUMNS + F.col("offset")).alias("term_index"), "coef")
+    return Solution(coefs.where(F.col("term_index") < matrix.n_features), search.intercept)
+
+
+class RoutedBlocks(AbstractContextManager):
+    """Blocks that number their own columns, cached by block, and their routes. Both can be rebuilt if lost."""
+
+    def __init__(self, matrix: TrainingMatrix) -> None:
+        self.spark, self.matrix = matrix.vectors.sparkSession, matrix
+        pack = partial(_pack, matrix.n_features, to_arrow_schema(StructType.fromDDL(PACKED_SCHEMA)))
+        rows = matrix.vectors.select("label", "indices", "weights")
+        packed = materialize(rows.mapInArrow(pack, PACKED_SCHEMA))
+        self._blocks = packed.repartition("block").sortWithinPartitions("block").persist()
+        self._routes = self._blocks.select("block", F.inline("routes"))
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def moments(self) -> DataFrame:
+        """Return messages with the sums of each column's typical weights, and of their squares."""
+        return _map_rows(self._blocks, _send_moments, MESSAGE_SCHEMA)
+
+    def gradients(self, proposals: DataFrame, loss: Loss, intercept: float) -> tuple[DataFrame, RowSums]:
+        """Take a pass at the slabs' ``coefs``. Return messages with the gradient, and the other sums."""
+        sent = _deliver(self._routes, proposals, _send_coefs, MESSAGE_SCHEMA)
+        inboxes = sent.groupBy("block").agg(_in_slab_order("offsets", "values").alias("inbox"))
+        schema = f"replies array<struct<{MESSAGE_SCHEMA}>>, " + ", ".join(f"{n} double" for n in RowSums._fields)
+        at_blocks = self._blocks.drop("routes").join(inboxes.hint("merge"), "block")
+        replied, sums = materialize_with_totals(
+            _map_rows(at_blocks, partial(_reply, loss, intercept), schema), *map(F.sum, RowSums._fields)
         )
-        loss, slope = self._loss.of_column(F.col("sign") * F.col("margin"))
-        pull = self._loss.weight * F.col("sign") * slope
-        return margins.select("id", (self._loss.weight * loss).alias("loss"), pull.alias("pull"))
-
-    def _record_newest_gradient(self) -> np.ndarray:
-        """Note the newest gradient's inner products with all gradients, and return its coordinates."""
-        newest = self._n_gradients
-        products = (
-            self._features.select(
-                F.col("gradients")[newest].alias("newest"),
-                F.posexplode("gradients").alias("number", "gradient"),
-            )
-            .groupBy("number")
-            .agg(F.sum(F.col("newest") * F.col("gradient")))
-        )
-        for number, product in products.collect():
-            self._products[newest, number] = self._products[number, newest] = product
-        self._n_gradients += 1
-        return np.eye(1, len(self._products), newest)[0]
+        return replied.select(F.inline("replies")), RowSums(*sums)
+
+
+def _in_slab_order(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("slab", *fields)))
+
+
+def _proposals(slabs: DataFrame, trial: Trial) -> DataFrame:
+    def propose(row: dict) -> list[dict]:
+        return [{"slab": row["slab"], "coefs": _slab_of(row).propose(trial)}]
+
+    return _map_rows(slabs, propose, "slab int, coefs array<double>")
+
+
+def _map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Exchange each of a few large rows for those that a function makes of it."""
+    return _map_partitions(frame, lambda rows: chain.from_iterable(map(function, rows)), schema)
+
+
+def _deliver(
+    messages: DataFrame, slabs: DataFrame, receive: Callable[[dict, Rows], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Stream its messages past each slab, which sorts first because it belongs to no block."""
+
+    def run(rows: Rows) -> Rows:
+        for _, group in groupby(rows, key=itemgetter("slab")):
+            yield from receive(next(group), group)
+
+    together = slabs.unionByName(messages, allowMissingColumns=True)
+    return _map_partitions(together.repartition("slab").sortWithinPartitions("slab", "block"), run, schema)
+
+
+def _map_partitions(frame: DataFrame, function: Callable[[Rows], Iterable[dict]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in function(chain.from_iterable(batch.to_pylist() for batch in batches)):
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return frame.mapInArrow(run, schema)
+
+
+def _pack(n_features: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(batches, start=TaskContext.get().partitionId() << 32):
+        block = Block.of(batch, n_features)
+        # The intercept's column gives even a block without cells a route, and so a turn in every pass.
+        columns = np.unique(np.append(block.indices, n_features)).astype(np.int32)
+        slabs, starts = np.unique(columns // SLAB_COLUMNS, return_index=True)
+        parts = zip(slabs.tolist(), np.split(columns % SLAB_COLUMNS, starts[1:]))
+        routes = [{"slab": slab, "offsets": offsets.tobytes()} for slab, offsets in parts]
+        own = block._replace(indices=np.searchsorted(columns, block.indices))
+        yield pa.record_batch({"block": [number], **own.packed(), "routes": [routes]}, schema=schema)
+
+
+def _offsets(route: dict) -> np.ndarray:
+    return np.frombuffer(route["offsets"], np.int32)
+
+
+def _addressed(block: int, routes: list[dict], values: np.ndarray) -> list[dict]:
+    """Divide rows of values, one for each of a block's columns, among its routes."""
+    parts = np.split(values, np.cumsum([len(_offsets(route)) for route in routes]), axis=-1)
+    return [route | {"block": block, "values": part.tobytes()} for route, part in zip(routes, parts)]
+
+
+def _added_up(messages: Rows, n_rows: int, n_columns: int) -> np.ndarray:
+    totals = np.zeros((n_rows, n_columns))
+    for message in messages:
+        totals[:, _offsets(message)] += np.frombuffer(message["values"]).reshape(n_rows, -1)
+    return totals
+
+
+def _slab_of(row: dict) -> Slab:
+    return Slab(np.frombuffer(row["vectors"]).reshape(N_VECTORS, -1).copy())
+
+
+def _send_moments(row: dict) -> list[dict]:
+    moments = np.zeros((2, sum(len(_offsets(route)) for route in row["routes"])))
+    Block.unpacked(map(row.get, BLOCK_TYPES)).add_moments(moments)
+    return _addressed(row["block"], row["routes"], moments)
+
+
+def _start_slab(loss: Loss, width: int, n_rows: int, n_features: int, row: dict, messages: Rows) -> list[dict]:
+    first = row["slab"] * SLAB_COLUMNS
+    moments = _added_up(messages, 2, min(SLAB_COLUMNS, width - first))
+    return [row | {"vectors": Slab.start(loss, moments, first, n_rows, n_features).vectors.tobytes()}]
+
+
+def _send_coefs(row: dict, routes: Rows) -> Rows:
+    coefs = np.array(row["coefs"])
+    return (route | {"values": coefs[_offsets(route)].tobytes()} for route in routes)
+
+
+def _reply(loss: Loss, intercept: float, row: dict) -> list[dict]:
+    coefs = np.frombuffer(b"".join(message["values"] for message in row["inbox"]))
+    gradient = np.zeros(len(coefs))
+    sums = Block.unpacked(map(row.get, BLOCK_TYPES)).add_gradient(gradient, loss, coefs, intercept)
+    return [{"replies": _addressed(row["block"], row["inbox"], gradient), **sums._asdict()}]
+
+
+def _absorb(trial: Trial, intercept_gradient: float, row: dict, messages: Rows) -> list[dict]:
+    slab = _slab_of(row)
+    (gradient,) = _added_up(messages, 1, len(slab.propose(trial)))
+    sums = slab.absorb(trial, gradient, intercept_gradient)
+    return [{"slab": row["slab"], "vectors": slab.vectors.tobytes(), "sums": sums}]

@@ -1,121 +1,195 @@
 """Limited-memory BFGS, which decides where the next Spark pass evaluates the training objective.
 
-See Nocedal and Wright, "Numerical Optimization" (2006), section 7.2.
+The :class:`Search` never sees a vector of the model's size. A fixed number of those lie in slabs of
+columns, anywhere, and it works on their inner products. See Chen, Wang and Zhou, "Large-scale L-BFGS using
+MapReduce" (2014), and for the method of multipliers Nocedal and Wright, "Numerical Optimization" (2006).
 """
 
 from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+from reeltone.solver.blocks import RowSums
+from reeltone.solver.losses import Loss
+from reeltone.solver.problem import Goal, NotConverged
+
 logger = logging.getLogger(__name__)
 
 REMEMBERED_MOVES = 20
 
-# A step is accepted once it achieves this share of the decrease that the slope promises.
+# The basis in which steps are expressed: the gradients of the intercept and of the objective, and then in
+# each slot a step and the change of gradient along it. One more slot than is remembered holds the trial.
+INTERCEPT, GRADIENT = 0, 1
+N_BASIS = 2 * (REMEMBERED_MOVES + 2)
+SLOTS = range(2, N_BASIS, 2)
+N_VECTORS = 5 + N_BASIS
+
+# A step is accepted once it achieves this share of the decrease that the slope promises. Where the values
+# differ by no more than rounding, the slopes at both ends tell the decrease.
 SUFFICIENT_DECREASE = 1e-4
+ROUNDING = 1e-11
 
-# The more rows there are, the more the gradient overstates what is left to gain, until rounding keeps
-# it from ever getting small enough. So an objective above this value is tested as if scaled down to it,
-# provided that the last passes together have gained no more than a share of the tolerance.
-LARGE_VALUE = 1_000.0
-STALL_PASSES = 10
-STALL_SHARE = 0.1
+# A fit is given up if neither its objective nor its duality gap has fallen in this many passes.
+MAX_FRUITLESS_PASSES = 500
 
-InnerProduct = Callable[[np.ndarray, np.ndarray], float]
+# The long rows' multipliers are renewed once the gradient's share of the gap is this small against their move.
+RENEWAL_RATIO = 300.0
 
 
-class Evaluation(NamedTuple):
-    """The objective at a point, and in ``excess`` how far its ``value`` can still fall.
+class Trial(NamedTuple):
+    """What the slabs do before a pass.
 
-    That is half the squared gradient in the coefficients: a proven bound if all of them are penalized,
-    and an estimate if the intercept is free.
+    They move along the step in the slot ``taken``, if any, and may ``renew`` the multipliers. The step to
+    try is the combination ``mix`` of the first vectors of the basis, and goes into ``slot``.
     """
 
-    value: float
-    gradient: np.ndarray
-    excess: float
+    taken: int | None
+    renew: bool
+    slot: int
+    mix: np.ndarray
+
 
+class Slab:
+    """All that a fit keeps for a range of columns, as the rows of one array.
 
-class _Move(NamedTuple):
-    step: np.ndarray
-    gradient_change: np.ndarray
-    curvature: float
+    The search moves as if features were centred and scaled, which saves passes. The coefficient of a long
+    row's own column is that row's multiplier, which stays fixed between renewals.
+    """
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.vectors, self._basis = vectors, vectors[-N_BASIS:]
+        self._scale, self._point, self._own_scale, self._multipliers, self._renewed = vectors[:-N_BASIS]
+
+    @classmethod
+    def start(cls, loss: Loss, moments: np.ndarray, first_column: int, n_rows: int, n_features: int) -> Slab:
+        """Begin at zero, given the sums of the columns' typical weights and of their squares."""
+        (sums, squares), slab = moments, cls(np.zeros((N_VECTORS, moments.shape[1])))
+        beyond, means = first_column + np.arange(len(sums)) - n_features, sums / n_rows
+        slab._scale[:] = (beyond < 0) * loss.scale(np.maximum(squares - means * sums, 0.0))
+        slab._own_scale[:] = (beyond > 0) / loss.stiffness
+        slab._basis[INTERCEPT] = (beyond == 0) * loss.scale(n_rows) - means * slab._scale
+        return slab
+
+    def propose(self, trial: Trial) -> np.ndarray:
+        """Prepare a trial, and return the coefficients at which to evaluate it."""
+        if trial.taken is not None:
+            self._point += self._basis[trial.taken]
+            self._basis[GRADIENT] += self._basis[trial.taken + 1]
+        if trial.renew:
+            self._multipliers[:] = self._renewed
+        self._basis[trial.slot] = _dot(self._basis[: len(trial.mix)].T, trial.mix)
+        return self._penalized(trial) + self._multipliers
+
+    def absorb(self, trial: Trial, loss_gradient: np.ndarray, intercept_gradient: float) -> np.ndarray:
+        """Store what a pass has found, and return this slab's share of the sums that the search needs."""
+        coefs, basis = self._penalized(trial), self._basis[: len(trial.mix)]
+        gradient = (self._scale > 0) * loss_gradient + coefs
+        in_search = self._scale * gradient + intercept_gradient * basis[INTERCEPT]
+        basis[trial.slot + 1] = in_search - basis[GRADIENT]
+        self._renewed[:] = self._own_scale * loss_gradient
+        squares = [_dot(one, one) for one in (coefs, gradient, self._renewed - self._multipliers, in_search)]
+        newest = basis[trial.slot], basis[trial.slot + 1], in_search
+        return np.concatenate([squares, *(_dot(basis, one) for one in newest)])
+
+    def _penalized(self, trial: Trial) -> np.ndarray:
+        return self._scale * (self._point + self._basis[trial.slot])
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Multiply by a vector, without waking BLAS threads that would compete with tasks."""
+    return np.einsum("...i,i", first, second)
 
 
 class Search:
-    """The search for the minimum of a convex objective, advanced one evaluation at a time.
+    """The search for a goal's minimum, advanced one pass at a time so that several can share a pass.
 
-    The caller evaluates the objective at ``trial`` and reports to :meth:`advance`, so several
-    searches can share a pass. The search is ``finished`` once the value at ``best`` is within the
-    share ``tolerance`` of the minimum or, with a warning, after ``max_passes``.
+    It is ``finished`` once the duality gap at ``trial`` is within the goal's share of the dual value. That
+    is a proven bound if the intercept is penalized, and an estimate if it is free.
     """
 
-    def __init__(self, dimension: int, dot: InnerProduct, tolerance: float, max_passes: int) -> None:
-        self._dot, self._tolerance, self._max_passes = dot, tolerance, max_passes
-        self.best, self._step = np.zeros(dimension), np.zeros(dimension)
-        self.finished = False
-        self._at_best: Evaluation | None = None
-        self._moves: deque[_Move] = deque(maxlen=REMEMBERED_MOVES)
-        self._values: list[float] = []
-
-    @property
-    def trial(self) -> np.ndarray:
-        """The point to evaluate next."""
-        return self.best + self._step
-
-    def advance(self, at_trial: Evaluation) -> None:
-        """Move to the trial point if it is enough of an improvement, and choose the next one."""
-        if self._at_best is None:
-            self._at_best = at_trial
-        else:
-            self._judge_step(at_trial)
-        self._values.append(self._at_best.value)
-        n_passes = len(self._values)
-        if self._has_converged():
-            logger.info("The fit converged after %d passes, at %.6g.", n_passes, self._at_best.value)
-            self.finished = True
-        elif n_passes >= self._max_passes:
-            logger.warning("The fit stopped after %d passes without converging.", n_passes)
-            self.finished = True
-        elif self._at_best is at_trial:
-            self._step = self._quasi_newton_step(at_trial)
-
-    def _judge_step(self, at_trial: Evaluation) -> None:
-        """Take the step, or shorten it if it went too far."""
-        promised = self._dot(self._step, self._at_best.gradient)
-        achieved = at_trial.value - self._at_best.value
-        if achieved > SUFFICIENT_DECREASE * promised:
-            self._step = self._step * np.clip(promised / (2 * (promised - achieved)), 0.1, 0.5)
+    def __init__(self, goal: Goal) -> None:
+        self.goal, self.finished, self.n_passes = goal, False, 0
+        self._products = np.zeros((N_BASIS, N_BASIS))
+        self._moves: deque[int] = deque(maxlen=REMEMBERED_MOVES)
+        self._best_value: float | None = None
+        self._best_intercept, self._records, self._last_record = 0.0, np.full(2, np.inf), 0
+        self._try(np.zeros(N_BASIS))
+
+    def intercept_gradient(self, rows: RowSums) -> float:
+        """Return the objective's slope in the intercept of the trial."""
+        return rows.intercept_slope + self.goal.loss.penalizes_intercept * self.intercept
+
+    def advance(self, rows: RowSums, slab_sums: np.ndarray) -> None:
+        """Judge the trial by the sums over all rows and all slabs, and choose the next one."""
+        self.n_passes += 1
+        penalty, gradient_gap, multiplier_move = slab_sums[:3] / 2
+        penalty += self.goal.loss.penalizes_intercept * self.intercept**2 / 2
+        gradient_gap += self.intercept_gradient(rows) ** 2 / 2
+        objective, gap = rows.loss + penalty, gradient_gap + rows.gap
+        if gap <= self.goal.tolerance * (objective - gap):
+            logger.info("The fit converged after %d passes, at %.6g.", self.n_passes, objective)
+            self.finished, self._best_intercept = True, self.intercept
+            self._try(np.zeros(N_BASIS), self.trial.slot)
             return
-        gradient_change = at_trial.gradient - self._at_best.gradient
-        if (curvature := self._dot(self._step, gradient_change)) > 0:
-            self._moves.append(_Move(self._step, gradient_change, curvature))
-        self.best, self._at_best = self.trial, at_trial
-
-    def _has_converged(self) -> bool:
-        value, _, excess = self._at_best
-        if excess <= self._tolerance * (value - excess):
-            return True
-        earlier = self._values[:-STALL_PASSES]
-        has_stalled = bool(earlier) and earlier[-1] - value <= STALL_SHARE * self._tolerance * value
-        return has_stalled and excess * LARGE_VALUE <= self._tolerance * value**2
-
-    def _quasi_newton_step(self, here: Evaluation) -> np.ndarray:
+
+        self._require_progress(np.array([objective, gap]))
+        taken = self._judge_step(rows.softened_loss + penalty, slab_sums[3], slab_sums[4:].reshape(3, -1))
+        if self.n_passes == self.goal.max_passes:
+            logger.warning("The fit stopped after %d passes without converging.", self.n_passes)
+            self.finished = True
+            self._try(np.zeros(N_BASIS), taken)
+        elif taken is None:
+            self._try(self._step)
+        elif gradient_gap < RENEWAL_RATIO * self.goal.loss.stiffness * multiplier_move:
+            self._best_value = None
+            self._try(np.zeros(N_BASIS), taken, renew=True)
+        else:
+            self._try(self._quasi_newton_step(), taken)
+
+    def _require_progress(self, figures: np.ndarray) -> None:
+        if (figures < self._records * (1 - self.goal.tolerance)).any():
+            self._records, self._last_record = np.minimum(self._records, figures), self.n_passes
+        elif self.n_passes - self._last_record > MAX_FRUITLESS_PASSES and not self.goal.max_passes:
+            raise NotConverged(f"The fit is stuck short of its goal after {self.n_passes} passes.")
+
+    def _try(self, step: np.ndarray, taken: int | None = None, renew: bool = False) -> None:
+        slot = next(slot for slot in SLOTS if slot not in self._moves)
+        self._step, self.trial = step, Trial(taken, renew, slot, step[: max([slot, *self._moves]) + 2])
+        self.intercept = float(self._best_intercept + self._products[INTERCEPT] @ step)
+
+    def _judge_step(self, value: float, gradient_square: float, newest: np.ndarray) -> int | None:
+        """Take the step and return its slot, or shorten it if it went too far."""
+        slot, (with_step, with_change, with_gradient) = self.trial.slot, newest
+        if self._best_value is not None:
+            promised, achieved = with_step[GRADIENT], value - self._best_value
+            if abs(achieved) <= ROUNDING * self._best_value:
+                achieved = (promised + with_gradient[slot]) / 2
+            if achieved > SUFFICIENT_DECREASE * promised:
+                self._step = self._step * np.clip(promised / (2 * (promised - achieved)), 0.1, 0.5)
+                return None
+        for row, products in ((slot, with_step), (slot + 1, with_change), (GRADIENT, with_gradient)):
+            self._products[row, : len(products)] = self._products[: len(products), row] = products
+        self._products[GRADIENT, GRADIENT] = gradient_square
+        if with_step[slot + 1] > 0:
+            self._moves.append(slot)
+        self._best_value, self._best_intercept = value, self.intercept
+        return slot
+
+    def _quasi_newton_step(self) -> np.ndarray:
         """Apply the two-loop recursion. The first step goes no further than to a predicted value of 0."""
-        dot, moves, step = self._dot, self._moves, -here.gradient
-        if not moves:
-            return step * min(1.0, here.value / dot(step, step))
-        shares = []
-        for move in reversed(moves):
-            shares.append(dot(move.step, step) / move.curvature)
-            step -= shares[-1] * move.gradient_change
-        latest = moves[-1]
-        step *= latest.curvature / dot(latest.gradient_change, latest.gradient_change)
-        for move, share in zip(moves, reversed(shares)):
-            step += (share - dot(move.gradient_change, step) / move.curvature) * move.step
+        products, step = self._products, -np.eye(N_BASIS)[GRADIENT]
+        if not self._moves:
+            return step * min(1.0, self._best_value / products[GRADIENT, GRADIENT])
+        shares = {}
+        for slot in reversed(self._moves):
+            shares[slot] = products[slot] @ step / products[slot, slot + 1]
+            step[slot + 1] -= shares[slot]
+        latest = self._moves[-1]
+        step *= products[latest, latest + 1] / products[latest + 1, latest + 1]
+        for slot in self._moves:
+            step[slot] += shares[slot] - products[slot + 1] @ step / products[slot, slot + 1]
         return step

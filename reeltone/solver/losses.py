@@ -1,65 +1,61 @@
-"""The losses of the linear classifiers, as functions of a row's signed margin ``y * margin``.
-
-Each is given for NumPy arrays and for columns, and returns the loss together with its slope.
-"""
+"""The losses of the linear classifiers, as functions of a row's signed margin ``y * margin``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from reeltone.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-Values = TypeVar("Values", np.ndarray, Column)
 
 # Coefficients are divided by this root of their curvature. The square root would be exact for
 # uncorrelated features; frequent words are strongly correlated, and a milder scaling does better.
 SCALE_EXPONENT = -0.25
 
+BISECTIONS = 100
+
 
 @dataclass(frozen=True)
 class Loss:
-    """A smooth convex loss, with its curvature at margin 0 and its weight in the objective."""
+    """A smooth, convex, falling loss, with its curvature at margin 0 and its weight in the objective."""
 
-    of_array: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-    of_column: Callable[[Column], tuple[Column, Column]]
+    unweighted: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     curvature: float
     penalizes_intercept: bool
     weight: float = 1.0
 
-    def scale(self, squared_weights: Values) -> Values:
+    def at(self, signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the weighted loss and its slope."""
+        loss, slope = self.unweighted(signed)
+        return self.weight * loss, self.weight * slope
+
+    def stretch(self, signed: np.ndarray, softness: np.ndarray) -> np.ndarray:
+        """Return how far each margin is raised if that costs its square over twice the ``softness``."""
+        low, high = np.zeros(len(signed)), -softness * self.at(signed)[1]
+        for _ in range(BISECTIONS):
+            middle = (low + high) / 2
+            is_short = middle < -softness * self.at(signed + middle)[1]
+            low, high = np.where(is_short, middle, low), np.where(is_short, high, middle)
+        return high
+
+    def scale(self, scatter: np.ndarray) -> np.ndarray:
         """Return the unit in which to move a feature's coefficient. It saves two passes in three."""
-        return (1 + self.weight * self.curvature * squared_weights) ** SCALE_EXPONENT
+        return (1 + self.stiffness * scatter) ** SCALE_EXPONENT
+
+    @property
+    def stiffness(self) -> float:
+        """The weighted curvature at margin 0."""
+        return self.weight * self.curvature
 
 
-def _logistic_of_array(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _logistic(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     loss = np.logaddexp(0, -signed)
     return loss, np.expm1(-loss)
 
 
-def _logistic_of_column(signed: Column) -> tuple[Column, Column]:
-    loss = F.greatest(-signed, F.lit(0.0)) + F.log1p(F.exp(-F.abs(signed)))
-    return loss, F.expm1(-loss)
-
-
-def _squared_hinge_of_array(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _squared_hinge(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shortfall = np.maximum(1 - signed, 0)
     return shortfall * shortfall, -2 * shortfall
 
 
-def _squared_hinge_of_column(signed: Column) -> tuple[Column, Column]:
-    shortfall = F.greatest(1 - signed, F.lit(0.0))
-    return shortfall * shortfall, -2 * shortfall
-
-
-LOGISTIC = Loss(_logistic_of_array, _logistic_of_column, curvature=0.25, penalizes_intercept=False)
-SQUARED_HINGE = Loss(
-    _squared_hinge_of_array, _squared_hinge_of_column, curvature=2.0, penalizes_intercept=True
-)
+LOGISTIC = Loss(_logistic, curvature=0.25, penalizes_intercept=False)
+SQUARED_HINGE = Loss(_squared_hinge, curvature=2.0, penalizes_intercept=True)

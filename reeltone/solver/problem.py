@@ -4,26 +4,63 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from reeltone.operators.ranking import with_row_numbers
 from reeltone.solver.losses import Loss
 
+# A row is long if its squared length exceeds this many times the number of rows.
+LONG_ROW_FACTOR = 2
+
 
 class TrainingMatrix(NamedTuple):
-    """Materialized rows of an id, a 0/1 ``label``, ``indices`` and ``weights``, with their extent."""
+    """Stored rows of a 0/1 ``label``, ``indices`` and ``weights``, with their extent.
+
+    After the features comes a column for the intercept, and then one for each of the ``n_long`` long rows.
+    """
 
     vectors: DataFrame
-    id_column: str
+    n_rows: int
     n_features: int
     n_cells: int
+    n_long: int = 0
+
+    @property
+    def width(self) -> int:
+        """The number of columns of all three kinds."""
+        return self.n_features + 1 + self.n_long
+
+    def with_long_rows_softened(self, max_squared_length: float) -> TrainingMatrix:
+        """Give each long row a last cell, in a column of its own, whose weight says how much to soften it."""
+        limit = LONG_ROW_FACTOR * self.n_rows
+        if max_squared_length <= limit:
+            return self
+        long = with_row_numbers(
+            self.vectors.where(squared_length() > limit), F.spark_partition_id(), "own", self.n_features + 1
+        )
+        cells = {
+            "indices": F.array_append("indices", F.col("own").cast("int")),
+            "weights": F.array_append("weights", F.sqrt(squared_length() / limit)),
+        }
+        vectors = self.vectors.where(squared_length() <= limit).unionByName(long.withColumns(cells).drop("own"))
+        return self._replace(vectors=vectors, n_long=long.count())
+
+
+def squared_length() -> Column:
+    """Return the sum of the squares of a row's ``weights``."""
+    return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
 
 
 class Goal(NamedTuple):
-    """A loss whose objective is to come within the share ``tolerance`` of its minimum."""
+    """A loss whose objective is to come within the share ``tolerance`` of its minimum.
+
+    Only a fit with ``max_passes`` may end short of that.
+    """
 
     loss: Loss
     tolerance: float
-    max_passes: int
+    max_passes: int | None = None
 
 
 class Solution(NamedTuple):
@@ -31,3 +68,7 @@ class Solution(NamedTuple):
 
     coefs: DataFrame
     intercept: float
+
+
+class NotConverged(ArithmeticError):
+    """A fit can get no nearer to its minimum, although it has not reached its goal."""

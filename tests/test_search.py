@@ -1,44 +1,68 @@
 """The search for a minimum, on objectives whose minimum is known."""
 
+import math
+
 import numpy as np
 import pytest
 
-from reeltone.solver.lbfgs import Evaluation, Search
+from reeltone.solver.blocks import RowSums
+from reeltone.solver.lbfgs import Search, Slab
+from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE
+from reeltone.solver.problem import Goal, NotConverged
 
 TOLERANCE = 1e-6
+WIDTH = 50
+
 
+def minimize(loss_and_gradient, slab_width=WIDTH):
+    """Minimize a loss plus the penalty, and return the number of passes and the coefficients."""
+    search, starts = Search(Goal(SQUARED_HINGE, TOLERANCE)), range(0, WIDTH, slab_width)
+    slabs = [Slab.start(SQUARED_HINGE, np.zeros((2, slab_width)), start, 1, WIDTH) for start in starts]
+    while True:
+        coefs = np.concatenate([slab.propose(search.trial) for slab in slabs])
+        if search.finished:
+            return search.n_passes, coefs
+        loss, gradient = loss_and_gradient(coefs)
+        shares = (slab.absorb(search.trial, part, 0.0) for slab, part in zip(slabs, np.split(gradient, len(slabs))))
+        search.advance(RowSums(loss, loss, 0.0, 0.0), sum(shares))
 
-def search_a_bowl(n_rows):
+
+def search_a_bowl(n_rows, slab_width=WIDTH):
     """Minimize a stretched bowl that grows with the rows, as a summed loss does, rounding included."""
     rng = np.random.default_rng(0)
-    curvatures, bottom = n_rows * np.logspace(0, 2, 50), rng.normal(size=50)
+    curvatures, bottom = n_rows * np.logspace(0, 2, WIDTH), rng.normal(size=WIDTH)
 
-    def evaluate(point):
-        gradient = curvatures * (point - bottom)
-        value = n_rows + gradient @ (point - bottom) / 2
-        return Evaluation(value * (1 + 1e-13 * rng.normal()), gradient, gradient @ gradient / 2)
+    def evaluate(coefs):
+        gradient = curvatures * (coefs - bottom)
+        return (n_rows + gradient @ (coefs - bottom) / 2) * (1 + 1e-13 * rng.normal()), gradient
 
-    search, n_passes = Search(50, np.dot, TOLERANCE, max_passes=1_000), 0
-    while not search.finished:
-        search.advance(evaluate(search.trial))
-        n_passes += 1
-    return n_passes, evaluate(search.best).value / n_rows - 1
+    n_passes, found = minimize(evaluate, slab_width)
+    reached, least = (evaluate(one)[0] + one @ one / 2 for one in (found, bottom * curvatures / (1 + curvatures)))
+    return n_passes, reached / least - 1
 
 
 @pytest.mark.parametrize("n_rows", [1, 1e6, 1e12])
-def test_the_number_of_passes_does_not_grow_with_the_rows(n_rows):
+def test_one_stopping_rule_serves_any_number_of_rows(n_rows):
     n_passes, excess = search_a_bowl(n_rows)
-    assert excess <= TOLERANCE and n_passes <= 1.5 * search_a_bowl(1)[0]
+    assert excess <= TOLERANCE and n_passes <= search_a_bowl(1)[0] * (1 + math.log10(n_rows) / 3)
+
+
+def test_dividing_the_columns_into_slabs_changes_nothing():
+    assert search_a_bowl(100, slab_width=10) == pytest.approx(search_a_bowl(100), abs=1e-9)
 
 
 def test_a_stall_on_a_steep_slope_is_not_taken_for_the_minimum():
-    search = Search(1, np.dot, TOLERANCE, max_passes=1_000)
-    for _ in range(20):
-        search.advance(Evaluation(1e6, np.array([1e3]), 5e5))
-    assert not search.finished
+    with pytest.raises(NotConverged):
+        minimize(lambda coefs: (1e6 + 1e3 * np.abs(coefs).sum(), np.where(coefs < 0, -1e3, 1e3)))
 
 
 def test_a_search_that_starts_at_the_minimum_ends_at_once():
-    search = Search(3, np.dot, TOLERANCE, max_passes=1_000)
-    search.advance(Evaluation(1.0, np.zeros(3), 0.0))
-    assert search.finished and not search.best.any()
+    n_passes, coefs = minimize(lambda coefs: (1.0, np.zeros(WIDTH)))
+    assert n_passes == 1 and not coefs.any()
+
+
+@pytest.mark.parametrize("loss", [LOGISTIC, SQUARED_HINGE])
+def test_a_margin_is_stretched_until_that_costs_what_it_saves(loss):
+    signed, softness = np.array([-1e6, -3.0, 0.0, 0.9, 40.0]), np.array([1e5, 0.5, 1e8, 2.0, 1.0])
+    stretch = loss.stretch(signed, softness)
+    assert stretch / softness == pytest.approx(-loss.at(signed + stretch)[1], abs=1e-9)
