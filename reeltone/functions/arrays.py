@@ -16,11 +16,16 @@ def evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def is_among(word: Column, words: Collection[str]) -> Column:
+    """Do what ``isin`` does, without making a column of each word, which takes minutes for a long list."""
+    return Column(word._jc.isInCollection(sorted(words)))
+
+
 def without(items: Column, unwanted: Collection[str]) -> Column:
     """Drop exact matches from an array of strings, keeping order and repeats."""
     if not unwanted:
         return items
-    return F.filter(items, lambda item: ~item.isin(sorted(set(unwanted))))
+    return F.filter(items, lambda item: ~is_among(item, unwanted))
 
 
 def collected_in_order(position: Column, **values: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltone.functions.arrays import evaluated_once
+from reeltone.functions.arrays import evaluated_once, is_among
 
 # Character class of Unicode white space plus the four ASCII separators U+001C to U+001F.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
@@ -92,10 +92,10 @@ def without_stop_words(
 
     Each of ``fused_words`` counts as two tokens, the first of three letters.
     """
-    dropped = sorted({"", *stop_words}.difference(fused_words))
+    dropped = {"", *stop_words}.difference(fused_words)
 
     def what_remains(token: Column) -> Column:
-        remainder = F.when(token.isin(dropped), None)
+        remainder = F.when(is_among(token, dropped), None)
         for word in fused_words:
             halves = [half for half in (word[:3], word[3:]) if half not in stop_words]
             remainder = remainder.when(token == word, " ".join(halves) or None)

@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
+from reeltone.functions.arrays import is_among
 from reeltone.functions.stemming import porter_stems
+from reeltone.operators.context_lemmas import (
+    CONTEXT_SCHEMA,
+    WordContexts,
+    lemmatize_in_context,
+    word_readings,
+)
 from reeltone.operators.language import Language
 from reeltone.operators.lemmas import lemmatize, noun_lemmas, tagged_lemmas
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.rows import other_columns, require_columns
-from reeltone.session import built_once
+from reeltone.session import built_once, small_table
 from reeltone.storage import materialize
 
 # Words that stand in nearly every film review, and what is left of a line-break tag.
@@ -34,6 +41,7 @@ class Recipe:
     stop_words: tuple[str, ...] = ()
     stem: bool = False
     lemmas: Callable[[Language], Lookup] | None = None
+    in_context: bool = False
 
     def tokens(self, raw: Column, stop_words: Collection[str] = ()) -> Column:
         """Return the tokens of a raw text, joined by single spaces. A null text has none."""
@@ -48,13 +56,14 @@ class Recipe:
     @property
     def first_steps(self) -> Recipe:
         """The recipe that stops short of stems and lemmas."""
-        return replace(self, stem=False, lemmas=None)
+        return replace(self, stem=False, lemmas=None, in_context=False)
 
 
 RECIPES = {
     "basic": Recipe(text.strip_tags),
     "stem": Recipe(text.strip_tags, stem=True),
     "lemma": Recipe(text.strip_tags, lemmas=tagged_lemmas),
+    "lemma_in_context": Recipe(text.strip_tags, lemmas=word_readings, in_context=True),
     "preserve_exclamations": Recipe(kept_marks="!?"),
     "simple": Recipe(text.strip_line_breaks, treebank=False, stop_words=(LINE_BREAK_WORD,)),
     "noun_lemma": Recipe(
@@ -73,11 +82,12 @@ def recipe_named(name: str) -> Recipe:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """A named recipe bound to its stop words and language tables."""
+    """A named recipe bound to its stop words, its language tables and what it has learned, if anything."""
 
     name: str
     stop_words: frozenset[str]
     language: Language
+    contexts: WordContexts | None = None
 
     @classmethod
     def named(cls, name: str, language: Language, extra_stop_words: Iterable[str] = ()) -> Cleaner:
@@ -90,6 +100,29 @@ class Cleaner:
         """The steps that this cleaner takes."""
         return recipe_named(self.name)
 
+    @property
+    def is_row_local(self) -> bool:
+        """Whether cleaning needs no join, and so is just the expression :meth:`processed`."""
+        return self.recipe.lemmas is None
+
+    @property
+    def start(self) -> tuple[Recipe, frozenset[str]]:
+        """The steps before base forms, and the stop words that they drop. Context needs those kept."""
+        return self.recipe.first_steps, frozenset() if self.recipe.in_context else self.stop_words
+
+    def processed(self, text_column: str) -> Column:
+        """Return what a row-local cleaner makes of a column of raw text."""
+        tokens = _tokens(*self.start, text_column)
+        return porter_stems(tokens) if self.recipe.stem else tokens
+
+    def fit_and_clean(self, frame: DataFrame, count_changes: bool = False) -> tuple[Cleaner, DataFrame]:
+        """Learn from training reviews whatever the recipe learns. Return that cleaner, and them cleaned."""
+        if not self.recipe.in_context:
+            return self, self.clean(frame, count_changes=count_changes)
+        tokenized = materialize(_tokenized(frame, *self.start, "review"))
+        contexts = WordContexts.learned_from(tokenized, self._lemmas, self.stop_words)
+        return replace(self, contexts=contexts), self._in_context(tokenized, contexts, count_changes)
+
     def clean(
         self, frame: DataFrame, text_column: str = "review", count_changes: bool = False
     ) -> DataFrame:
@@ -98,8 +131,7 @@ class Cleaner:
         Other columns pass through. Only lemmatizing shuffles; it needs them to identify the row
         and, with ``count_changes``, adds ``n_changed``.
         """
-        tokenized = _tokenized(frame, self.recipe.first_steps, self.stop_words, text_column)
-        return self.to_base_forms(tokenized, count_changes)
+        return self.to_base_forms(_tokenized(frame, *self.start, text_column), count_changes)
 
     def to_base_forms(self, tokenized: DataFrame, count_changes: bool = False) -> DataFrame:
         """Take the last step of :meth:`clean`: stem or lemmatize ``processed``, if the recipe says so."""
@@ -107,6 +139,10 @@ class Cleaner:
             return tokenized.withColumn("processed", porter_stems(F.col("processed")))
         if self.recipe.lemmas is None:
             return tokenized
+        if self.recipe.in_context:
+            # A cleaner that has learned nothing yet goes by the built-in cues alone.
+            contexts = self.contexts or WordContexts(small_table(tokenized.sparkSession, [], CONTEXT_SCHEMA))
+            return self._in_context(materialize(tokenized), contexts, count_changes)
         lemmatized = lemmatize(tokenized, self._lemmas)
         return lemmatized if count_changes else lemmatized.drop("n_changed")
 
@@ -117,10 +153,14 @@ class Cleaner:
         return frame.select(*other_columns(frame, text_column), tokens).withColumns(
             {
                 "token_no": F.col("token_no") + 1,
-                "is_stop": F.col("token").isin(sorted(self.stop_words)),
+                "is_stop": is_among(F.col("token"), self.stop_words),
             }
         )
 
+    def _in_context(self, tokenized: DataFrame, contexts: WordContexts, count_changes: bool) -> DataFrame:
+        lemmatized = lemmatize_in_context(tokenized, self._lemmas, self.stop_words, contexts)
+        return lemmatized if count_changes else lemmatized.drop("word_classes", "n_changed", "n_ambiguous")
+
     @cached_property
     def _lemmas(self) -> Lookup:
         return self.recipe.lemmas(self.language)
@@ -131,7 +171,7 @@ def tokenize_for_each(frame: DataFrame, cleaners: Sequence[Cleaner]) -> list[Dat
 
     Cleaners that agree up to that step share one pass over the raw texts, which is materialized.
     """
-    starts = [(cleaner.recipe.first_steps, cleaner.stop_words) for cleaner in cleaners]
+    starts = [cleaner.start for cleaner in cleaners]
     tokenized = {}
     for start, n_cleaners in Counter(starts).items():
         rows = _tokenized(frame, *start, "review")

@@ -10,18 +10,22 @@ only afterwards.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.arrays import collected_in_order
+from reeltone.functions.arrays import collected_in_order, is_among
 from reeltone.functions.text import split_on_spaces
-from reeltone.operators.cleaning import Cleaner
+from reeltone.operators.language import Language
 from reeltone.operators.lemmas import ADJECTIVE, NOUN, VERB, WORD_CLASSES, known_forms
 from reeltone.operators.lookup import Lookup
-from reeltone.storage import materialize, materialize_with_totals
+from reeltone.operators.rows import other_columns
+from reeltone.storage import materialize
 
 SIDES = ("before", "after")
+CONTEXT_SCHEMA = "side string, neighbour string, " + ", ".join(f"{name} long" for name in WORD_CLASSES)
 
 # The class given to a token that the lexicon cannot explain.
 UNKNOWN_CLASS = "-"
@@ -40,21 +44,61 @@ CUE_ODDS = 50
 SMOOTHING = 10
 
 
+class WordContexts:
+    """What is learned: per ``side`` and ``neighbour``, how often it stood beside a token of each class."""
+
+    def __init__(self, counts: DataFrame) -> None:
+        self.counts = counts
+
+    @classmethod
+    def learned_from(cls, tokenized: DataFrame, readings: Lookup, stop_words: Collection[str]) -> WordContexts:
+        """Count the neighbours of the tokens of ``processed`` that can have only one class."""
+        examples = _in_context(tokenized, readings, stop_words).where(_n_readings() == 1)
+        neighbours = examples.unpivot(list(WORD_CLASSES), list(SIDES), "side", "neighbour")
+        by_class = (F.count(name).alias(name) for name in WORD_CLASSES)
+        return cls(materialize(neighbours.groupBy("side", "neighbour").agg(*by_class)))
+
+    @cached_property
+    def priors(self) -> dict[str, float]:
+        """The share of each class."""
+        sizes = self.counts.agg(*(F.zeroifnull(F.sum(name)) + 1 for name in WORD_CLASSES)).first()
+        return {word_class: size / sum(sizes) for word_class, size in zip(WORD_CLASSES, sizes)}
+
+    @cached_property
+    def shifts(self) -> list[Lookup]:
+        """Per side, how much each neighbour shifts the log-odds of each class."""
+        return [self._shifts(side) for side in SIDES]
+
+    def _shifts(self, side: str) -> Lookup:
+        n_seen, rarity = sum(map(F.col, WORD_CLASSES)), f"{side}_rarity"
+        columns = (
+            F.log((F.col(name) / prior + SMOOTHING) / (n_seen + SMOOTHING)).alias(f"{side}_{name}")
+            for name, prior in self.priors.items()
+        )
+        own = self.counts.where(F.col("side") == side)
+        return Lookup.of(own.select(F.col("neighbour").alias(side), (-n_seen).alias(rarity), *columns), side, rarity)
+
+
+def word_readings(language: Language) -> Lookup:
+    """Return each known spelling with a column per word class: its lemma there, or null."""
+    by_class = known_forms(language).groupBy("token").pivot("word_class", list(WORD_CLASSES))
+    return Lookup.of(by_class.agg(F.min("lemma")), "token")
+
+
 def lemmatize_in_context(
-    frame: DataFrame, cleaner: Cleaner, text_column: str = "review", id_column: str = "review_id"
+    tokenized: DataFrame, readings: Lookup, stop_words: Collection[str], contexts: WordContexts
 ) -> DataFrame:
-    """Return, per id, the lemmas in ``processed`` and their classes in ``word_classes``.
+    """Drop the stop words of ``processed``, lemmatize the other tokens, and add their ``word_classes``.
 
-    ``n_changed`` counts the tokens that differ from their lemma, and ``n_ambiguous`` those whose
-    class the context had to decide. ``cleaner`` gives the tokenizer, stop words and lexicon.
+    ``n_changed`` counts the tokens that differ from their lemma, and ``n_ambiguous`` those whose class the
+    context had to decide. Only those meet the tables of neighbours. The rows are read twice, so they should
+    be stored, and their other columns must identify them.
     """
-    tokenized = materialize(frame.select(id_column, cleaner.recipe.tokens(F.col(text_column)).alias("text")))
-    uses = _readings(cleaner).attach_to(_in_context(tokenized, cleaner, id_column), [id_column])
-    n_readings = sum(F.col(word_class).isNotNull().cast("int") for word_class in WORD_CLASSES)
-    priors, evidence = _learn_from(uses.where(n_readings == 1))
-    for side in SIDES:
-        where_needed = F.when(n_readings > 1, F.col(side))
-        uses = evidence[side].attach_to(uses.withColumn(side, where_needed), [id_column])
+    uses = _in_context(tokenized, readings, stop_words)
+    ambiguous = uses.where(_n_readings() > 1)
+    for shifts in contexts.shifts:
+        ambiguous = shifts.attach_to(ambiguous, ["row"])
+    uses = ambiguous.unionByName(uses.where(_n_readings() <= 1).drop(*SIDES), allowMissingColumns=True)
 
     token, lemma = F.col("token"), F.coalesce("best.lemma", "token")
     ordered = collected_in_order(
@@ -63,16 +107,16 @@ def lemmatize_in_context(
         word_class=F.when(token.isNotNull(), F.coalesce("best.word_class", F.lit(UNKNOWN_CLASS))),
     )
     texts = (
-        uses.withColumn("best", _best_reading(priors))
-        .groupBy(id_column)
+        uses.withColumn("best", _best_reading(contexts.priors))
+        .groupBy("row")
         .agg(
             ordered.alias("ordered"),
             F.count_if(lemma != token).alias("n_changed"),
-            F.count_if(n_readings > 1).alias("n_ambiguous"),
+            F.count_if(_n_readings() > 1).alias("n_ambiguous"),
         )
     )
     return texts.select(
-        id_column,
+        "row.*",
         F.array_join("ordered.lemma", " ").alias("processed"),
         F.array_join("ordered.word_class", " ").alias("word_classes"),
         "n_changed",
@@ -80,48 +124,27 @@ def lemmatize_in_context(
     )
 
 
-def _readings(cleaner: Cleaner) -> Lookup:
-    """Return each known spelling with a column per word class: its lemma there, or null."""
-    by_class = known_forms(cleaner.language).groupBy("token").pivot("word_class", list(WORD_CLASSES))
-    return Lookup.of(by_class.agg(F.min("lemma")), "token")
+def _n_readings() -> Column:
+    return sum(F.col(word_class).isNotNull().cast("int") for word_class in WORD_CLASSES)
 
 
-def _in_context(tokenized: DataFrame, cleaner: Cleaner, id_column: str) -> DataFrame:
-    """Return the tokens other than stop words with their neighbours, and at least a row per text."""
+def _in_context(tokenized: DataFrame, readings: Lookup, stop_words: Collection[str]) -> DataFrame:
+    """Return the tokens other than stop words with their neighbours and readings, and at least a row per text."""
     position, word = F.col("position"), F.col("word")
-    return (
-        tokenized.select(id_column, split_on_spaces(F.col("text")).alias("tokens"))
+    row = F.struct(*other_columns(tokenized, "processed")).alias("row")
+    tokens = (
+        tokenized.select(row, split_on_spaces(F.col("processed")).alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("position", "word"))
         .select(
-            id_column,
+            "row",
             position,
-            F.when(~word.isin(sorted(cleaner.stop_words)), word).alias("token"),
+            F.when(~is_among(word, stop_words), word).alias("token"),
             F.coalesce(F.get("tokens", position - 1), F.lit("")).alias("before"),
             F.coalesce(F.get("tokens", position + 1), F.lit("")).alias("after"),
         )
         .where((F.zeroifnull(position) == 0) | F.col("token").isNotNull())
     )
-
-
-def _learn_from(examples: DataFrame) -> tuple[dict[str, float], dict[str, Lookup]]:
-    """Return the share of each class, and per side how much a neighbour shifts its log-odds."""
-    neighbours = examples.unpivot(list(WORD_CLASSES), list(SIDES), "side", "neighbour")
-    counts, sizes = materialize_with_totals(
-        neighbours.groupBy("side", "neighbour").agg(*(F.count(name).alias(name) for name in WORD_CLASSES)),
-        *(F.zeroifnull(F.sum(name)) + 1 for name in WORD_CLASSES),
-    )
-    priors = {word_class: size / sum(sizes) for word_class, size in zip(WORD_CLASSES, sizes)}
-    n_seen = sum(map(F.col, WORD_CLASSES))
-
-    def shifts(side: str) -> Lookup:
-        columns = (
-            F.log((F.col(name) / prior + SMOOTHING) / (n_seen + SMOOTHING)).alias(f"{side}_{name}")
-            for name, prior in priors.items()
-        )
-        table = counts.where(F.col("side") == side).select(F.col("neighbour").alias(side), *columns)
-        return Lookup.of(table, side)
-
-    return priors, {side: shifts(side) for side in SIDES}
+    return readings.attach_to(tokens, ["row"])
 
 
 def _best_reading(priors: dict[str, float]) -> Column:

@@ -7,11 +7,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from reeltone.operators.rows import collect_bounded
-
-# Stop lists become literals of the query plan, so their table has to be small.
-MAX_STOP_WORDS = 100_000
-
 CLEANING_LIST = "english"
 VECTORIZER_LIST = "extended"
 
@@ -60,5 +55,5 @@ class Language:
 
     @cached_property
     def _stop_rows(self) -> list[tuple[str, str]]:
-        table = self.table("stop_words").select("word", "list_name").coalesce(1).distinct()
-        return collect_bounded(table, MAX_STOP_WORDS, "stop words")
+        """Stop lists do not grow with the corpus. They become hash sets in the query plan."""
+        return list(self.table("stop_words").select("word", "list_name").toLocalIterator())

@@ -17,8 +17,8 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 ROW_OVERHEAD_BYTES = 48
 FIELD_BYTES = 8
 
-# Over how many tasks the uses of one word are spread when the dictionary cannot be broadcast.
-SALTS = 32
+# The uses of one word are spread over as many parts as a shuffle has partitions, and at least this many.
+MIN_SALTS = 32
 
 # The cut between common and rare keys is placed to within the number of keys divided by this.
 CUT_ACCURACY = 100_000
@@ -67,9 +67,9 @@ class Lookup:
         """Add the table's columns to ``rows`` by a ``left`` or ``inner`` join on the key.
 
         A small table is broadcast, and ``rows`` stay where they are. Of a larger one with a ``rarity``
-        the common keys are still broadcast. That reads ``rows`` twice, but leaves few to shuffle.
+        the common keys are still broadcast. That reads ``rows`` again, but leaves few to shuffle.
         Those are joined on the key and a salt taken from ``spread_by``, such as a document id, so
-        that no word's uses end up in one task.
+        that no word's uses end up in one task. A key's row is copied only to the salts that use it.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
@@ -89,8 +89,9 @@ class Lookup:
         return common.table if common.n_rows and common.is_small else None
 
     def _salted_join(self, rows: DataFrame, spread_by: Sequence[Column | str], how: str) -> DataFrame:
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+        n_salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
+        copies = salted.select(self.key, "_salt").distinct().join(self.table.hint("merge"), self.key)
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
-from reeltone.operators import context_lemmas
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.rows import first_per_text
 from reeltone.plans import comparison
@@ -75,7 +74,8 @@ def lemmatize_by_pos(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lemmatize every training review, judging each token's word class from its neighbours."""
     tables = Tables(spark, data_dir)
-    return context_lemmas.lemmatize_in_context(_raw_texts(tables), basic_cleaner(tables))
+    cleaner = Cleaner.named("lemma_in_context", tables.language)
+    return cleaner.fit_and_clean(_raw_texts(tables), count_changes=True)[1]
 
 
 def compare_normalizers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Saved models, kept as two tables: ``saved_models`` with a row per model, and ``model_terms``."""
+"""Saved models, kept as tables: ``saved_models`` with a row per model, ``model_terms`` and, for what a
+cleaner has learned, ``model_contexts``.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +8,7 @@ import json
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,15 +16,15 @@ from pyspark.sql import functions as F
 from reeltone import storage
 from reeltone.functions.times import MODEL_NAME_FORMAT, time_in_model_name
 from reeltone.operators.cleaning import Cleaner
+from reeltone.operators.context_lemmas import WordContexts
 from reeltone.operators.language import Language
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.model import Model
-from reeltone.operators.rows import collect_bounded
 from reeltone.operators.vectorizers import VECTORIZERS, Vectorizer
 from reeltone.session import small_table
 from reeltone.sources.tables import SCHEMAS, Tables
 
-MAX_MODELS_AT_ONCE = 10_000
+MODELS_PER_PAGE = 1_000
 
 # How a model reads text if its row does not say.
 DEFAULT_CLEANER = "basic"
@@ -77,8 +80,10 @@ class ModelStore:
 
     def all_models(self) -> list[Model]:
         """Return every model in name order, with or without a date or a vocabulary."""
-        rows = collect_bounded(self._read("saved_models"), MAX_MODELS_AT_ONCE, "saved models")
-        return self._as_models(sorted(rows, key=lambda row: row.model_name))
+        headers, models = self._read("saved_models").toLocalIterator(), []
+        while page := list(islice(headers, MODELS_PER_PAGE)):
+            models += self._as_models(page)
+        return sorted(models, key=lambda model: model.name)
 
     def save(self, model: Model) -> Model:
         """Store a model as the latest, keeping all earlier ones, and return it under its new name.
@@ -89,12 +94,15 @@ class ModelStore:
         name = self._claim_name()
         terms = model.terms.select(F.col("term").cast("string"), "idf", "coef")
         terms.write.parquet(self._partition("model_terms", name))
+        if model.cleaner.contexts:
+            model.cleaner.contexts.counts.write.parquet(self._partition("model_contexts", name))
         row = {
             "classifier": model.classifier,
             "intercept": model.intercept,
             "cleaner": model.cleaner.name,
             "stop_words": sorted(model.cleaner.stop_words),
             "vectorizer": json.dumps(asdict(model.vectorizer), default=sorted),
+            "loss_weight": model.loss_weight,
         }
         header = small_table(self.tables.spark, [row], SCHEMAS["saved_models"]).drop("model_name")
         header.write.parquet(self._partition("saved_models", name))
@@ -131,15 +139,20 @@ class ModelStore:
             return []
         names = [row.model_name for row in rows]
         weights = Lookup.per_group(self._read("model_terms"), "term", "model_name", names)
-        return [
-            Model(name, row.classifier, row.intercept, weights[name], self._cleaner(row), _vectorizer(row))
-            for name, row in zip(names, rows)
-        ]
+        return [self._as_model(row, weights[row.model_name]) for row in rows]
+
+    def _as_model(self, row: Row, weights: Lookup) -> Model:
+        reading = self._cleaner(row), _vectorizer(row)
+        return Model(row.model_name, row.classifier, row.intercept, weights, *reading, row.loss_weight)
 
     def _cleaner(self, row: Row) -> Cleaner:
         if row.cleaner is None:
             return Cleaner.named(DEFAULT_CLEANER, self.language)
-        return Cleaner(row.cleaner, frozenset(row.stop_words), self.language)
+        cleaner = Cleaner(row.cleaner, frozenset(row.stop_words), self.language)
+        if not cleaner.recipe.in_context:
+            return cleaner
+        counts = self._read("model_contexts").where(F.col("model_name") == row.model_name)
+        return replace(cleaner, contexts=WordContexts(counts.drop("model_name")))
 
 
 def _vectorizer(row: Row) -> Vectorizer:

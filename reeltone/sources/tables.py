@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone import storage
+from reeltone.operators.context_lemmas import CONTEXT_SCHEMA
 from reeltone.operators.language import Language
 from reeltone.sources.outputs import write_table
 from reeltone.storage import StoredSize
@@ -28,9 +29,10 @@ SCHEMAS = {
     "token_tags": "token string, tag string",
     "saved_models": (
         "classifier string, intercept double, cleaner string, stop_words array<string>, "
-        "vectorizer string, model_name string"
+        "vectorizer string, loss_weight double, model_name string"
     ),
     "model_terms": "term string, idf double, coef double, model_name string",
+    "model_contexts": f"{CONTEXT_SCHEMA}, model_name string",
 }
 
 # Batch jobs check which columns these tables have, and a declared schema would hide a missing one.
@@ -116,7 +118,7 @@ class Tables:
 
 
 def spread(table: DataFrame, size: StoredSize, id_column: str | None) -> DataFrame:
-    """Deal a Parquet table out to all cores, unless its scan keeps them busy anyway.
+    """Deal a stored table out to all cores, unless its scan keeps them busy anyway.
 
     Rows are dealt by their unique id, if they have one, so that later steps per row need no shuffle.
     """

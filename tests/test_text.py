@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from reeltone.functions import text
 from reeltone.functions.hashing import murmur3
 from reeltone.functions.stemming import porter_stems
+from reeltone.operators import lookup
 from reeltone.operators.cleaning import Cleaner
-from reeltone.operators.context_lemmas import lemmatize_in_context
 from reeltone.operators.language import Language
+from reeltone.operators.lookup import Lookup
 from reeltone.queries import cleaning
 from reeltone.sources.tables import Tables
 from tests import awkward_tables, brute_force
@@ -167,13 +168,25 @@ def test_compare_cleaners(spark, data_dir, corpus, tmp_path):
     assert as_tuples(written) == [row[:3] for row in expected]
 
 
-def test_context_gives_one_spelling_different_lemmas(spark, tmp_path):
+def test_a_stop_list_may_have_any_length(spark, tmp_path):
+    folder = awkward_tables.write(tmp_path, stop_words=[(f"w{n}", "english") for n in range(100_001)])
+    reviews = table_of(spark, "review string", [("w0 w100000 w100001",)])
+    assert as_tuples(Cleaner.named("basic", Tables(spark, folder).language).clean(reviews)) == [("w100001",)]
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 0])
+def test_context_gives_one_spelling_different_lemmas(spark, tmp_path, monkeypatch, max_bytes):
+    attach, joined = Lookup.attach_to, {}
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(Lookup, "attach_to", lambda *args: joined.update({args[0].key: args[1]}) or attach(*args))
     lexicon = [("saw", "n"), ("see", "v"), ("meeting", "n"), ("meet", "v"), ("door", "n"), ("sing", "v")]
     folder = awkward_tables.write(tmp_path, lexicon_lemmas=lexicon, irregular_forms=[("saw", "v", "see")])
     # The invented words zog and blee announce nouns and verbs, which only the corpus can show.
     texts = ["I saw the saw", "zog meeting, blee meeting", None, *["zog door", "blee sing"] * 20]
     reviews = table_of(spark, "review_id long, review string", enumerate(texts))
-    result = as_tuples(lemmatize_in_context(reviews, Cleaner.named("basic", Tables(spark, folder).language)))
+    cleaner = Cleaner.named("lemma_in_context", Tables(spark, folder).language)
+    result = as_tuples(cleaner.fit_and_clean(reviews, count_changes=True)[1])
+    assert joined["before"].count() == joined["after"].count() == 4
     assert result[:3] == [
         (0, "see saw", "v n", 1, 2),
         (1, "zog meeting blee meet", "- n - v", 1, 2),
