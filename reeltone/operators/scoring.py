@@ -65,7 +65,7 @@ class Scorer:
     def score_analyzed(self, analyzed: DataFrame) -> DataFrame:
         """Do what :meth:`score` does for text that is already split into its terms."""
         if not self._weights.is_small:
-            # A large model reads the terms twice, and they are costly to compute.
+            # A large model reads the terms more than once, and they are costly to compute.
             analyzed = materialize(analyzed)
         carried = other_columns(analyzed, "terms")
         counts = count_terms(analyzed).withColumn("term", F.expr("string(term)"))
@@ -75,7 +75,7 @@ class Scorer:
         else:
             together = F.array(*(F.struct(*result) for result in self._results))
             margins = per_text.agg(together.alias("_all")).select(*carried, F.inline_outer("_all"))
-        return margins.withColumns(_verdict_columns()).drop("_is_log_odds")
+        return margins.withColumns(_verdict_of_margin()).drop("_is_log_odds")
 
     def accuracies(self, analyzed: DataFrame) -> dict[str, float]:
         """Return, by model name, the share of analyzed texts whose 0/1 ``label`` is predicted."""
@@ -158,9 +158,13 @@ def _evidence(vectorizer: Vectorizer, number: int) -> tuple[Column, Column, Colu
 
 
 @built_once
-def _verdict_columns() -> dict[str, Column]:
-    margin = F.col("margin")
-    probability = F.when(F.col("_is_log_odds"), 1 / (1 + F.exp(-margin)))
+def _verdict_of_margin() -> dict[str, Column]:
+    return verdict_columns(F.col("margin"), F.col("_is_log_odds"))
+
+
+def verdict_columns(margin: Column, is_log_odds: Column) -> dict[str, Column]:
+    """Return the ``probability``, ``score`` and ``predictions`` that a margin stands for."""
+    probability = F.when(is_log_odds, 1 / (1 + F.exp(-margin)))
     return {
         "probability": probability,
         "score": F.coalesce(probability, margin),

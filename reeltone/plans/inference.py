@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators import metrics
 from reeltone.operators.model import Model
+from reeltone.operators.row_scoring import with_scores
 from reeltone.operators.rows import require_columns
 from reeltone.operators.scoring import Scorer
 from reeltone.session import concurrently
@@ -22,7 +23,7 @@ RATIOS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
 
 class InferenceRun(NamedTuple):
-    """The predictions with and without the raw texts, and the metrics if the input had labels."""
+    """The predictions, the whole input with its scores, and the metrics if the input had labels."""
 
     predictions: DataFrame
     scores: DataFrame
@@ -30,19 +31,19 @@ class InferenceRun(NamedTuple):
 
 
 def infer(
-    reviews: DataFrame, model: Model, folder: str, output_path: str | None = None
+    reviews: DataFrame, model: Model, folder: str, output_path: str | None = None, keep_tokens: bool = False
 ) -> InferenceRun:
     """Label every review once, write the predictions, and evaluate them if there are labels.
 
     Ids, raw reviews and predictions go as CSV to ``output_path``, by default
-    ``predictions_<model name>`` in ``folder``. A rerun replaces the earlier outputs.
+    ``predictions_<model name>`` in ``folder``. The table ``scores_<model name>`` has all columns of the
+    input with the scores and, with ``keep_tokens``, ``processed``. A rerun replaces the earlier outputs.
     """
-    scored = materialize(score_reviews(reviews, model))
-    predictions = (
-        reviews.select("review_id", "review")
-        .join(scored, "review_id")
-        .select("review_id", "review", "predictions", "score", F.lit(model.name).alias("model_name"))
-    )
+    scored = with_scores(require_columns(reviews, "review_id", "review"), model)
+    scored = scored if keep_tokens else scored.drop("processed")
+    scored = write_table(scored, join_path(folder, named_after("scores", model.name)))
+    name = F.lit(model.name).alias("model_name")
+    predictions = scored.select("review_id", "review", "predictions", "score", name)
     path = output_path or join_path(folder, named_after("predictions", model.name))
     write_csv(predictions.select("review_id", "review", "predictions"), path)
     logger.info("Wrote the predictions of the model %s to %s.", model.name, path)

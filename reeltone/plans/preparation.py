@@ -10,30 +10,35 @@ from pyspark.sql import functions as F
 
 from reeltone.functions import labels
 from reeltone.operators.cleaning import Cleaner
-from reeltone.operators.rows import first_per_text, other_columns, require_columns
-from reeltone.operators.sampling import sample_rows
+from reeltone.operators.model import ClassSizes
+from reeltone.operators.rows import first_per_text, labelled, other_columns, require_columns
+from reeltone.operators.sampling import is_sample_size, sample_rows
 from reeltone.session import concurrently
 from reeltone.sources.outputs import write_csv, write_table
-from reeltone.storage import join_path, materialize_with_totals
+from reeltone.sources.tables import spread
+from reeltone.storage import join_path, materialize, stored_size
 
 logger = logging.getLogger(__name__)
 
+PREPARED_FOLDER = "train_prepared"
 CORPUS_FOLDER = "train_processed"
 QUARANTINE_FOLDER = "unknown_labels"
 
 
 class PreparedCorpus(NamedTuple):
-    """The corpus as stored, with cleaned ``review`` and 0/1 ``sentiment``, and what was left out."""
+    """The corpus, the cleaner with whatever it learned from it, and what was left out.
+
+    ``rows`` is the CSV as read back, with cleaned ``review`` and 0/1 ``sentiment``. ``cleaned`` has them as
+    ``processed`` and ``label``, from Parquet, so that later steps read only the columns that they need.
+    """
 
     rows: DataFrame
+    cleaned: DataFrame
+    cleaner: Cleaner
+    sizes: ClassSizes
     n_duplicates: int
     n_quarantined: int
 
-    @property
-    def cleaned(self) -> DataFrame:
-        """The corpus under the column names that vectorizers and classifiers expect."""
-        return self.rows.selectExpr("review_id", "sentiment AS label", "review AS processed")
-
 
 def prepare_corpus(
     reviews: DataFrame, cleaner: Cleaner, folder: str, sample_size: int | None = None, seed: int = 42
@@ -41,26 +46,30 @@ def prepare_corpus(
     """Deduplicate, encode, sample and clean reviews, in that order, and write them as CSV.
 
     A text whose first row has no usable label goes to a quarantine table, and no later copy takes
-    its place. Other columns pass through. A rerun replaces both outputs.
+    its place. Other columns pass through. A rerun replaces the outputs.
     """
     require_columns(reviews, "review_id", "review", "sentiment")
-    counted, is_usable = reviews.withColumn("n_copies", F.lit(1)), labels.is_known(F.col("sentiment"))
-    distinct, (n_duplicates, n_quarantined) = materialize_with_totals(
-        first_per_text(counted, copies_column="n_copies"),
-        F.zeroifnull(F.sum(F.col("n_copies") - 1)),
-        F.count_if(~is_usable),
-    )
-    corpus = (
-        cleaner.clean(sample_rows(distinct.where(is_usable), sample_size, seed))
-        .withColumns({"review": F.col("processed"), "sentiment": labels.encode(F.col("sentiment"))})
-        .select(*other_columns(reviews))
-    )
-    stored, _ = concurrently(
-        reviews.sparkSession,
+    spark, is_usable = reviews.sparkSession, labels.is_known(F.col("sentiment"))
+    distinct = first_per_text(reviews.withColumn("n_copies", F.lit(1)), copies_column="n_copies")
+    if is_sampled := is_sample_size(sample_size):
+        distinct = materialize(distinct)
+    cleaner, cleaned = cleaner.fit_and_clean(sample_rows(distinct.where(is_usable), sample_size, seed))
+    path = join_path(folder, PREPARED_FOLDER)
+    prepared = write_table(cleaned.unionByName(distinct.where(~is_usable), allowMissingColumns=True), path)
+
+    corpus, set_aside = labelled(prepared), prepared.where(~is_usable).select(*other_columns(distinct))
+    exported = corpus.withColumns({"review": F.col("processed"), "sentiment": F.col("label")})
+    left_out = F.zeroifnull(F.sum(F.col("n_copies") - 1)), F.count_if(~is_usable)
+    stored, _, sizes, (n_duplicates, n_quarantined) = concurrently(
+        spark,
         [
-            lambda: write_csv(corpus, join_path(folder, CORPUS_FOLDER)),
-            lambda: write_table(distinct.where(~is_usable), join_path(folder, QUARANTINE_FOLDER)),
+            lambda: write_csv(exported.select(*other_columns(reviews)), join_path(folder, CORPUS_FOLDER)),
+            lambda: write_table(set_aside, join_path(folder, QUARANTINE_FOLDER)),
+            corpus.agg(*ClassSizes.counts()).first,
+            (distinct if is_sampled else prepared).agg(*left_out).first,
         ],
     )
     logger.info("Removed %d duplicates and set %d unknown labels aside.", n_duplicates, n_quarantined)
-    return PreparedCorpus(stored.fillna({"review": ""}), n_duplicates, n_quarantined)
+    cleaned = spread(corpus.select("review_id", "label", "processed"), stored_size(spark, path), "review_id")
+    rows = stored.fillna({"review": ""})
+    return PreparedCorpus(rows, cleaned, cleaner, ClassSizes(*sizes), n_duplicates, n_quarantined)

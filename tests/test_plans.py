@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from reeltone.operators import lookup
 from reeltone.operators.cleaning import Cleaner, tokenize_for_each
 from reeltone.operators.lookup import Lookup
-from reeltone.plans.inference import infer
-from reeltone.queries import cleaning, evaluation, features, feed, profiles, rows
-from reeltone.queries.inputs import latest_model
+from reeltone.plans import inference
+from reeltone.queries import cleaning, evaluation, features, feed, profiles, rows, training
 from reeltone.sources import tables as tables_module
-from reeltone.sources.reviews import read_reviews
 from reeltone.sources.tables import spread
 from reeltone.storage import StoredSize
 from reeltone.streaming.copies import first_deliveries
@@ -80,11 +78,14 @@ def test_checking_files_shuffles_none_of_their_content(spark, awkward_dir, plan_
     assert "file_id" in shuffled and not shuffled & {"content", "text", "lines", "records"}
 
 
-def test_inference_leaves_the_texts_of_a_bucketed_table_in_place(spark, tables, plan_of, tmp_path):
-    writer = tables.read("test_reviews").drop("sentiment").write.bucketBy(4, "review_id")
-    writer.saveAsTable("bucketed_reviews", path=f"{tmp_path}/in")
-    run = infer(read_reviews(spark, "table:bucketed_reviews"), latest_model(tables), f"{tmp_path}/out")
-    assert "review" not in shuffled_columns(plan_of(run.predictions, mode="formatted"))
+@pytest.mark.parametrize("query", [evaluation.batch_predict, training.train_then_infer])
+def test_inference_reads_the_texts_once_and_shuffles_nothing(spark, awkward_dir, plan_of, monkeypatch, query):
+    write, written = inference.write_table, []
+    monkeypatch.setattr(inference, "write_table", lambda frame, path: written.append(frame) or write(frame, path))
+    result = plan_of(query(spark, awkward_dir))
+    scoring = plan_of(written[0])
+    assert not shuffles(scoring) and not shuffles(result)
+    assert scoring.count("FileScan") == scoring.count("ArrowEvalPython") == 1
 
 
 def test_stems_and_lemmas_start_from_the_same_tokens(tables):
@@ -96,8 +97,8 @@ def test_stems_and_lemmas_start_from_the_same_tokens(tables):
 
 def test_a_dictionary_too_large_to_broadcast_is_salted(spark, plan_of, many_partitions, monkeypatch):
     dictionary = Lookup.of(spark.sql("SELECT 'the' AS word, 1 AS value"), "word")
-    uses = spark.range(4_000).withColumn("word", F.lit("the"))
-    assert "BroadcastExchange" in plan_of(dictionary.attach_to(uses.repartition(2).checkpoint(), ["id"]))
+    uses = spark.range(4_000).withColumn("word", F.lit("the")).checkpoint()
+    assert "BroadcastExchange" in plan_of(dictionary.attach_to(uses, ["id"]))
 
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", dictionary.n_bytes - 1)
     joined = dictionary.attach_to(uses, ["id"])
