@@ -23,6 +23,8 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join then needs one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -36,6 +38,7 @@ class StreamJob(ABC):
 
     SOURCES: ClassVar[tuple[str, ...]] = ("review_feed",)
     TABLES: ClassVar[Mapping[str, Table]]
+    OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -50,6 +53,10 @@ class StreamJob(ABC):
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         """Return the rows that one micro-batch adds to each table."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """Return what the job has found so far, with its batches merged."""
+
     def start(self, *streams: DataFrame, n_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start the query on a stream per source, with a trigger such as ``processingTime="1 minute"``.
 
@@ -59,6 +66,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.apply_batch)
+            .outputMode(self.OUTPUT_MODE)
             .option("checkpointLocation", join_path(self.folder, "_checkpoint"))
         )
         partitions = {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}

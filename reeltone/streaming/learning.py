@@ -99,3 +99,7 @@ class IncrementalNaiveBayes(CountingJob):
     def model(self) -> Model:
         """Return the model learned so far. Fails while a class has no rows."""
         return naive_bayes.model_of_counts(self.tables.read("term_counts"), self.cleaner)
+
+    def result(self) -> DataFrame:
+        """Return how often each term has been used in each class so far."""
+        return self.tables.read("term_counts").where(F.col("term") != EVERY_TEXT)

@@ -1,7 +1,8 @@
 """Streams that monitor opinion and model quality as reviews arrive.
 
 None of them uses a watermark, which would drop rows depending on how they happen to be batched.
-They store counts that add up, so a late row corrects its day or window whenever it comes.
+They store counts that add up, so a late row corrects its day or window whenever it comes. What a batch
+needs of the past is in Spark's keyed state, so its cost does not grow with the history.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from reeltone.functions.times import MICROS_PER_HOUR, utc_date
 from reeltone.operators.feed import paired_confusion
 from reeltone.operators.metrics import CELLS, with_ratios
 from reeltone.operators.profiling import top_words, word_counts
+from reeltone.operators.row_scoring import scores_in_place, with_scores
 from reeltone.sources.batches import Table
 from reeltone.storage import materialize, materialize_with_totals
 from reeltone.streaming.copies import first_deliveries
@@ -30,24 +32,27 @@ MAX_DELAY_HOURS = 24
 
 VERDICT_HOURS = 168
 
-# Up to this many rows, the review ids of a batch are broadcast. They take about 100 MiB at most.
-MAX_BROADCAST_ARRIVALS = 2_000_000
+
+def _newest_counts(rows: DataFrame) -> DataFrame:
+    """Counts only grow, so the newest count of a word is its highest."""
+    return rows.groupBy(*DAY_AND_CLASS, "word").agg(F.max("occurrences").alias("occurrences"))
 
 
 def _merge_top_words(rows: DataFrame) -> DataFrame:
-    """Counts only grow, so the newest count of a word is its highest and outranks stale ones."""
-    newest = rows.groupBy(*DAY_AND_CLASS, "word").agg(F.max("occurrences").alias("occurrences"))
-    return top_words(newest, DAY_AND_CLASS)
+    return top_words(_newest_counts(rows), DAY_AND_CLASS)
 
 
 class DailyTopWords(ScoringJob):
-    """Keeps the ten most frequent words per day of arrival and predicted class."""
+    """Keeps the ten most frequent words per day of arrival and predicted class.
+
+    A word can enter the top ten only when its count changes, so a batch ranks just the totals that it has
+    changed. A model that cannot score in place gives its classes too late for the stream's own state, and
+    the totals of the batch's days are then read from the table.
+    """
 
+    OUTPUT_MODE = "update"
     TABLES = {
-        "word_counts": Table(
-            "received_on date, predictions string, word string, occurrences long",
-            summed_by(*DAY_AND_CLASS, "word"),
-        ),
+        "word_counts": Table("received_on date, predictions string, word string, occurrences long", _newest_counts),
         "top_words": Table(
             "received_on date, predictions string, place int, word string, occurrences long",
             _merge_top_words,
@@ -56,21 +61,27 @@ class DailyTopWords(ScoringJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_on = utc_date(F.col("received_at")).alias("received_on")
-        return first_deliveries(stream.select("event_id", received_on, "review"))
+        events = first_deliveries(stream.select("event_id", received_on, "review"))
+        return self._count_words(events) if scores_in_place(self.model) else events
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        day = F.col("received_on")
-        cleaned, days = materialize_with_totals(self.scorer.cleaner.clean(batch), F.min(day), F.max(day))
-        classes = self.scorer.score_cleaned(cleaned).select("event_id", "predictions")
-        added = materialize(word_counts(cleaned.join(classes, "event_id"), DAY_AND_CLASS))
-        earlier = self.tables.read("word_counts").where(day.between(*days))
-        totals = self.TABLES["word_counts"].merge(added.unionByName(earlier))
-        return {"word_counts": added, "top_words": top_words(totals, DAY_AND_CLASS)}
+        totals = materialize(batch if scores_in_place(self.model) else self._totals_from_table(batch))
+        return {"word_counts": totals, "top_words": top_words(totals, DAY_AND_CLASS)}
 
     def result(self) -> DataFrame:
         """Return the top words so far."""
         return self.tables.read("top_words")
 
+    def _count_words(self, events: DataFrame) -> DataFrame:
+        return word_counts(with_scores(events, self.model, "event_id"), DAY_AND_CLASS)
+
+    def _totals_from_table(self, batch: DataFrame) -> DataFrame:
+        day = F.col("received_on")
+        events, days = materialize_with_totals(batch, F.min(day), F.max(day))
+        earlier = self.tables.read("word_counts").where(day.between(*days)).withColumnRenamed("occurrences", "before")
+        added = self._count_words(events).join(earlier, [*DAY_AND_CLASS, "word"], "left")
+        return added.withColumn("occurrences", F.col("occurrences") + F.zeroifnull("before")).drop("before")
+
 
 class SentimentWindows(ScoringJob):
     """Keeps each title's share of negative reviews over sliding windows of posting time.
@@ -122,14 +133,13 @@ class LiveMetrics(ScoringJob):
     """Keeps daily confusion counts of events against the verdicts given within a week of them.
 
     A pair is counted in the batch that brings its later half: new events meet all verdicts, and
-    earlier events meet the new verdicts. Spark's stream-stream join would hold the texts as state
-    and emit every pair of a much-edited, much-judged review.
+    earlier events meet the new verdicts. Joining events to verdicts would emit every pair of a much-edited,
+    much-judged review. Instead both are kept as timelines, per review and week, in the state of a join, and
+    a batch calls once for each timeline that it can reach.
     """
 
     SOURCES = ("review_feed", "feed_labels")
     TABLES = {
-        "events": Table("review_id long, received_at timestamp, predictions string"),
-        "verdicts": Table("review_id long, sentiment string, labelled_at timestamp"),
         "daily": Table("received_on date, tn long, fp long, fn long, tp long", summed_by("received_on")),
     }
 
@@ -137,45 +147,34 @@ class LiveMetrics(ScoringJob):
         events = feed.select("event_id", "review_id", "received_at", "review")
         usable = verdicts.where(is_known(F.col("sentiment"))).select("review_id", "sentiment", "labelled_at")
         both = events.unionByName(usable, allowMissingColumns=True)
-        return first_deliveries(both, ["event_id", *usable.columns])
+        arrivals = first_deliveries(both, ["event_id", *usable.columns])
+        if scores_in_place(self.model):
+            arrivals = with_scores(arrivals, self.model).drop("review", "processed", "score")
+
+        # Within a micro-batch the current time is the batch's own, also when it is repeated.
+        instant, now = F.unix_micros(F.coalesce("received_at", "labelled_at")), F.current_timestamp()
+        week = F.floor(instant.cast("decimal(20)") / (VERDICT_HOURS * MICROS_PER_HOUR)).cast("long")
+        reach = F.array(week, week + F.when(F.isnotnull("event_id"), 1).otherwise(-1))
+        calls = both.select("review_id", F.explode(reach).alias("week"), now.alias("called_at"))
+        timelines = arrivals.withColumns({"week": week, "kept_at": now})
+        called = timelines.join(first_deliveries(calls, calls.columns), ["review_id", "week"])
+        flags = {"is_called": F.col("called_at") == now, "is_new": F.col("kept_at") == now}
+        return called.withColumns(flags).drop("week", "kept_at", "called_at")
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        instant, is_event = F.unix_micros(F.coalesce("received_at", "labelled_at")), F.isnotnull("event_id")
-        arrivals, extent = materialize_with_totals(
-            self.scorer.score(batch), F.count("*"), F.min(instant), F.max(instant)
-        )
-        events = arrivals.where(is_event).select("review_id", "received_at", "predictions")
-        verdicts = arrivals.where(~is_event).select("review_id", "sentiment", "labelled_at")
-        earlier_events, earlier_verdicts = self._possible_partners(arrivals, *extent)
+        rows, is_event, is_new = batch.where("is_called"), F.isnotnull("event_id"), F.col("is_new")
+        if not scores_in_place(self.model):
+            rows = self.scorer.score(materialize(rows))
+        rows = materialize(rows)
+        events = rows.where(is_event).withColumn("new_events", is_new)
+        verdicts = rows.where(~is_event)
 
         def meeting(rows: DataFrame, new_events: bool) -> DataFrame:
             return rows.withColumn("new_events", F.lit(new_events))
 
-        daily = paired_confusion(
-            meeting(events, True).union(meeting(earlier_events, False)),
-            meeting(verdicts.union(earlier_verdicts), True).union(meeting(verdicts, False)),
-            ["review_id", "new_events"],
-            VERDICT_HOURS,
-        )
-        return {"events": events, "verdicts": verdicts, "daily": daily}
+        partners = meeting(verdicts, True).union(meeting(verdicts.where(is_new), False))
+        return {"daily": paired_confusion(events, partners, ["review_id", "new_events"], VERDICT_HOURS)}
 
     def result(self) -> DataFrame:
         """Return the counts and the accuracy of each day that has pairs so far."""
         return with_ratios(self.tables.read("daily")).select("received_on", *CELLS, "accuracy")
-
-    def _possible_partners(self, arrivals: DataFrame, n_rows: int, first: int, last: int) -> list[DataFrame]:
-        """Return the stored events and verdicts that are near a batch in time.
-
-        A small batch narrows them to its own reviews. For a large one that would save little, and
-        take a shuffle that puts all rows of a busy review into one task.
-        """
-        reach = F.lit(VERDICT_HOURS * MICROS_PER_HOUR)
-        start, end = F.timestamp_micros(F.lit(first) - reach), F.timestamp_micros(F.lit(last) + reach)
-        nearby = [
-            self.tables.read(table).where(F.col(time).between(start, end))
-            for table, time in (("events", "received_at"), ("verdicts", "labelled_at"))
-        ]
-        if n_rows > MAX_BROADCAST_ARRIVALS:
-            return nearby
-        reviews = F.broadcast(arrivals.select("review_id").distinct())
-        return [rows.join(reviews, "review_id", "left_semi") for rows in nearby]

@@ -20,7 +20,7 @@ class ScoringJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: Model) -> None:
         super().__init__(spark, folder)
-        self.scorer = Scorer(model)
+        self.model, self.scorer = model, Scorer(model)
 
 
 class EventPredictions(ScoringJob):

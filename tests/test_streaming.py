@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltone import storage
+from reeltone.operators import lookup
 from reeltone.operators.feed import paired_confusion
 from reeltone.operators.metrics import CELLS
 from reeltone.queries import streams
-from reeltone.queries.inputs import basic_cleaner
+from reeltone.queries.inputs import basic_cleaner, latest_model
 from reeltone.sources.models import ModelNotFound
+from reeltone.sources.tables import Tables
 from reeltone.streaming import monitoring
 from reeltone.streaming.learning import IncrementalNaiveBayes
 from tests import awkward_tables
@@ -79,10 +81,36 @@ def test_pairs_are_counted_exactly_on_a_crowded_timeline(spark):
     assert as_tuples(counted) == [(day, *(pairs[(day, *cell)] for cell in CELLS.values())) for day in days]
 
 
-def test_live_metrics_are_the_same_for_batches_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(monitoring, "MAX_BROADCAST_ARRIVALS", 0)
-    expected = run_duckdb(awkward_dir, statement_of(streams.stream_live_metrics))
-    assert_same_rows(as_dicts(streams.stream_live_metrics(spark, awkward_dir)), expected.to_pylist())
+@pytest.mark.parametrize("query", [streams.stream_top_words, streams.stream_live_metrics])
+def test_monitors_give_the_same_with_a_model_too_large_to_broadcast(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    expected = run_duckdb(awkward_dir, statement_of(query))
+    assert_same_rows(as_dicts(query(spark, awkward_dir)), expected.to_pylist())
+
+
+@pytest.mark.parametrize(
+    ("job_type", "query"),
+    [(monitoring.DailyTopWords, streams.stream_top_words), (monitoring.LiveMetrics, streams.stream_live_metrics)],
+)
+def test_unordered_batches_do_not_cost_more_as_history_grows(spark, tmp_path, monkeypatch, job_type, query):
+    rng = random.Random(7)
+    times = [awkward_tables.MONDAY + rng.randrange(8 * 168) * awkward_tables.HOUR for _ in range(600)]
+    events = [(n, n, 1, "web", at, at, f"{awkward_tables.opinion(rng, n % 2)} w{n}") for n, at in enumerate(times)]
+    verdicts = [(n, "positive", at + n % 200 * awkward_tables.HOUR) for n, at in enumerate(times[:120])]
+    tables = Tables(spark, awkward_tables.write(tmp_path / "in", review_feed=events, feed_labels=verdicts))
+    job, sizes = job_type(spark, f"{tmp_path}/out", latest_model(tables)), []
+
+    def measured(frame):
+        stored = storage.materialize(frame)
+        sizes.append(stored.count())
+        return stored
+
+    with monkeypatch.context() as patch:
+        patch.setattr(monitoring, "materialize", measured)
+        patch.setattr(job.tables, "read", lambda name: 1 / 0)
+        job.catch_up(*(tables.replay(name, f"{tmp_path}/landing", 12) for name in job.SOURCES), n_partitions=1)
+    assert len(sizes) == 12 and max(sizes) < 1.6 * sizes[0]
+    assert_same_rows(as_dicts(job.result()), run_duckdb(tables.folder, statement_of(query)).to_pylist())
 
 
 def test_naive_bayes_waits_for_both_classes_and_quarantines_stray_labels(spark, tables, tmp_path):
