@@ -7,20 +7,21 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
 from reeltone.operators.metrics import report_text
-from reeltone.plans import experiments, exploration, inference, training
+from reeltone.plans import configured, experiments, exploration, tuning
 from reeltone.plans.comparison import COMPARED_CLEANERS
 from reeltone.queries.catalog import all_queries
 from reeltone.session import build_session
 from reeltone.settings import Settings
+from reeltone.solver.problem import NotConverged
 from reeltone.sources.models import ModelNotFound, ModelStore
 from reeltone.sources.outputs import write_table
-from reeltone.sources.reviews import read_reviews
 from reeltone.sources.tables import Tables
 from reeltone.storage import join_path
 from reeltone.streaming import learning, monitoring, scoring
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reeltone").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ValueError, ModelNotFound, FileNotFoundError, FileExistsError) as problem:
+    except (ValueError, ModelNotFound, NotConverged, FileNotFoundError, FileExistsError) as problem:
         print(f"reeltone {options.command.__name__}: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -57,17 +58,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def train(options: Namespace) -> None:
     """Train the configured model and save it in the workspace."""
     settings = Settings.from_file(options.settings)
-    reviews = _reviews(options.input or settings.training_data, "training_data", labelled=True)
-    run = training.train(reviews, _language(settings), settings.workspace, settings.training)
-    run.report.show(vertical=True, truncate=False)
+    settings = replace(settings, training_data=options.input or settings.training_data)
+    configured.run_training(_session(), settings).report.show(vertical=True, truncate=False)
+
+
+def tune(options: Namespace) -> None:
+    """Choose the configured classifier's loss weight by cross-validation, and save the winner."""
+    settings = Settings.from_file(options.settings)
+    reviews = configured.configured_reviews(_session(), settings, "training_data", labelled=True)
+    run = tuning.tune(reviews, _language(settings), settings.workspace, settings.training)
+    run.report.orderBy("c", "fold").show(MAX_SHOWN_ROWS)
 
 
 def infer(options: Namespace) -> None:
     """Label reviews with a saved model, and evaluate it if they have a sentiment column."""
     settings = Settings.from_file(options.settings)
-    model = _model_store(settings).load(options.model or settings.model_name)
-    reviews = _reviews(options.input or settings.inference_data, "inference_data")
-    run = inference.infer(reviews, model, settings.workspace, options.output)
+    settings = replace(settings, inference_data=options.input or settings.inference_data)
+    settings = replace(settings, model_name=options.model or settings.model_name)
+    run = configured.run_inference(_session(), settings, options.output)
     if run.metrics is not None:
         print("\n".join(row.line for row in report_text(run.metrics).collect()))
 
@@ -90,6 +98,8 @@ def compare(options: Namespace) -> None:
     """Rank every combination of cleaner, vectorizer and classifier on the inference data."""
     settings = Settings.from_file(options.settings)
     methods = [name for name in COMPARED_CLEANERS if name != "lemma" or settings.language_tables]
+    if "lemma" not in methods:
+        print("The cleaner 'lemma' is left out, as the settings name no language_tables.", file=sys.stderr)
     ranked = experiments.compare_models(
         *_labelled_sets(settings), _language(settings), settings.workspace, methods
     )
@@ -111,6 +121,8 @@ def watch(options: Namespace) -> None:
         job.start(*streams, processingTime=options.every).awaitTermination()
     else:
         job.catch_up(*streams)
+    if options.export:
+        write_table(job.result(), options.export)
 
 
 def queries(_: Namespace) -> None:
@@ -153,11 +165,14 @@ def _parser() -> ArgumentParser:
     add(models)
     add(explore)
     add(compare)
+    add(tune)
 
     watching = add(watch)
     watching.add_argument("job", choices=STREAM_JOBS)
     watching.add_argument("--tables", required=True, help=TABLES_HELP)
-    watching.add_argument("--every", help="keep running, with a batch as often as this, e.g. '1 minute'")
+    ending = watching.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, with a batch as often as this, e.g. '1 minute'")
+    ending.add_argument("--export", help="after catching up, write the merged result here as plain Parquet")
 
     add(queries, with_settings=False)
     querying = add(query, with_settings=False)
@@ -172,20 +187,14 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session("reeltone")
 
 
-def _reviews(source: str | None, setting: str, labelled: bool = False) -> DataFrame:
-    if source is None:
-        raise ValueError(f"The settings name no {setting}.")
-    return read_reviews(_session(), source, labelled)
-
-
 def _labelled_sets(settings: Settings) -> list[DataFrame]:
     names = ("training_data", "inference_data")
-    return [_reviews(getattr(settings, name), name, labelled=True) for name in names]
+    return [configured.configured_reviews(_session(), settings, name, labelled=True) for name in names]
 
 
 def _language(settings: Settings) -> Language:
-    return Tables(_session(), settings.language_tables).language if settings.language_tables else Language()
+    return configured.configured_language(_session(), settings)
 
 
 def _model_store(settings: Settings) -> ModelStore:
-    return training.workspace_models(_session(), settings.workspace, _language(settings))
+    return configured.configured_models(_session(), settings)

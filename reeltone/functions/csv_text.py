@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+OPEN_FIELD = r'"(?:[^"]++|"")*+'
+QUOTED_FIELD = f'{OPEN_FIELD}"'
 PLAIN_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 FIELD = rf"(?>{QUOTED_FIELD}|{PLAIN_FIELD})"
 RECORD = rf"{FIELD}(?:,{FIELD})*+"
@@ -29,9 +30,14 @@ def is_well_quoted(content: Column) -> Column:
     return content.rlike(rf"\A{RECORD}(?:{LINE_END}{RECORD})*+\z")
 
 
-def is_whole_record(line: Column) -> Column:
-    """Tell whether a line is a well-quoted record by itself."""
-    return line.rlike(rf"\A{RECORD}\z")
+def ends_a_record(line: Column) -> Column:
+    """Tell whether a line, without its LF, is a well-quoted record by itself."""
+    return line.rlike(rf"\A{RECORD}\r?\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether a line is well quoted up to a last field whose quote is still open."""
+    return line.rlike(rf"\A(?:{FIELD},)*+{OPEN_FIELD}\z")
 
 
 def records(content: Column) -> Column:

@@ -27,6 +27,17 @@ def is_usable() -> Column:
     return F.col("status").isin(LABELLED, UNLABELLED)
 
 
+def status_of_header() -> Column:
+    """Return the status of a well-formed file, from its ``header``."""
+    by_labels = F.when(_position_of("sentiment") < 0, UNLABELLED).otherwise(LABELLED)
+    return F.when(_position_of("review") < 0, NO_REVIEW_COLUMN).otherwise(by_labels)
+
+
+def first_fetches(files: DataFrame) -> DataFrame:
+    """Return for each ``file_name`` the ``file_id`` of its first fetch that has any content."""
+    return files.where(F.isnotnull("content")).groupBy("file_name").agg(F.min("file_id").alias("file_id"))
+
+
 def judge_files(files: DataFrame) -> DataFrame:
     """Parse each file once, and give it a ``status``. No content can make this fail.
 
@@ -41,9 +52,7 @@ def judge_files(files: DataFrame) -> DataFrame:
         .when(~csv_text.is_well_quoted(F.col("text")), MALFORMED)
         .when(F.size(lines) == 0, EMPTY)
         .when(F.exists(lines, lambda fields: F.size(fields) > F.size(header)), MALFORMED)
-        .when(_position_of("review") < 0, NO_REVIEW_COLUMN)
-        .when(_position_of("sentiment") < 0, UNLABELLED)
-        .otherwise(LABELLED)
+        .otherwise(status_of_header())
     )
     return (
         files.withColumn("text", csv_text.without_byte_order_mark(F.col("content")))
@@ -68,9 +77,7 @@ def judge_fetches(files: DataFrame, earlier_verdicts: DataFrame | None = None) -
     ``earlier_verdicts``. The join is on the unique id, so a much-repeated name causes no skew. It
     comes after the parsing, so no content is shuffled for a caller that wants only the verdicts.
     """
-    firsts = (
-        files.where(F.col("content").isNotNull()).groupBy("file_name").agg(F.min("file_id").alias("file_id"))
-    )
+    firsts = first_fetches(files)
     if earlier_verdicts is not None:
         seen = earlier_verdicts.where(~F.col("status").isin(MISSING, SKIPPED))
         firsts = firsts.join(seen, "file_name", "left_anti")

@@ -2,28 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone.files import inside, write_once
 from reeltone.functions.text import fingerprint
 from reeltone.operators.fetched_files import (
     LABELLED,
     QUARANTINE_SCHEMA,
     RECORD_SCHEMA,
     VERDICT_SCHEMA,
+    first_fetches,
     judge_fetches,
     read_records,
     rejected_files,
 )
 from reeltone.operators.rows import first_per_text
 from reeltone.sources.batches import BatchTables, Table
-from reeltone.storage import materialize_with_totals
+from reeltone.storage import create_folder, materialize_with_totals
 
 CORPUS_SCHEMA = (
     "origin string, source_id long, record_no long, review string, sentiment string, digest binary"
 )
 STARTING_BATCH = "start"
 
+# A landed file's name starts with its id in hexadecimal, with the sign bit flipped so that names sort as ids do.
+ID_DIGITS = 16
+SIGN_BIT = -(2**63)
+KEPT_NAME_CHARS = 80
+
+
+def land_files(fetches: DataFrame, folder: str) -> None:
+    """Store the first fetched content of every name, unchanged, as a UTF-8 file, unless it is there."""
+    number = F.lpad(F.hex(F.col("file_id").bitwiseXOR(SIGN_BIT)), ID_DIGITS, "0")
+    stem = F.substring(F.regexp_replace("file_name", r"\.csv\z|[^\w.-]", ""), 1, KEPT_NAME_CHARS)
+    landing = fetches.join(first_fetches(fetches), "file_id", "left_semi").select(
+        F.format_string("%s-%s.csv", number, stem).alias("name"), F.col("content").cast("binary")
+    )
+    create_folder(fetches.sparkSession, folder)
+    landing.foreach(lambda file: write_once(inside(folder, file.name), file.content))
+
+
+def landed_file_id(name: Column) -> Column:
+    """Return the id of the fetch that :func:`land_files` stored under a name."""
+    return (F.conv(F.substring(name, 1, ID_DIGITS), 16, 10).cast("decimal(20)") + SIGN_BIT).cast("long")
+
 
 class RawReviews:
     """The records of every usable file fetched so far, with a verdict on each file.

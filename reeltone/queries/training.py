@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.labels import class_name
+from reeltone.functions.text import token_count
 from reeltone.operators import naive_bayes
 from reeltone.operators.model import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 from reeltone.operators.rows import training_rows
 from reeltone.operators.scoring import Scorer
-from reeltone.plans import documents, experiments, live
+from reeltone.plans import configured, documents, experiments, live, tuning
 from reeltone.plans.inference import infer
+from reeltone.plans.ingestion import land_files, landed_file_id
 from reeltone.plans.preparation import prepare_corpus
 from reeltone.plans.training import fit_on_all, train, train_best, workspace_models
 from reeltone.queries.inputs import basic_cleaner, cleaned_training_rows
 from reeltone.session import small_table
-from reeltone.settings import TrainingSettings
+from reeltone.settings import Settings, TrainingSettings
 from reeltone.sources.tables import Tables
-from reeltone.storage import new_run_folder
+from reeltone.storage import join_path, new_run_folder
 
 INTERCEPT_TERM = "(intercept)"
 
@@ -54,15 +56,61 @@ def train_on_all_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def train_then_infer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the default model, then label the test reviews with whichever model is newest on disk."""
+    """Train the default model, then label the test reviews with whichever model is newest on disk.
+
+    A workspace that already holds a model, as after a stop between the two runs, is not trained again.
+    """
     tables, workspace = Tables(spark, data_dir), output_dir or new_run_folder(spark, "training")
-    train(tables.read("train_reviews"), tables.language, workspace)
+    if not workspace_models(spark, workspace, tables.language).newest(1):
+        train(tables.read("train_reviews"), tables.language, workspace)
 
     model = workspace_models(spark, workspace, Tables(spark, data_dir).language).load()
     run = infer(tables.read_texts("test_reviews"), model, workspace)
     return run.scores.select("review_id", "sentiment", "score", "predictions")
 
 
+def train_and_score_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the fetched files in a folder, train on it and label it, setting unreadable files aside."""
+    tables, workspace = Tables(spark, data_dir), output_dir or new_run_folder(spark, "training")
+    folder = join_path(workspace, "fetched")
+    land_files(tables.read("review_files"), folder)
+    settings = Settings(
+        workspace,
+        training_data=folder,
+        inference_data=folder,
+        language_tables=data_dir,
+        quarantine_files=True,
+        renumber_rows=True,
+        training=TrainingSettings(holdout_share=None, tolerance=1e-6),
+    )
+    configured.run_training(spark, settings)
+    scored = configured.run_inference(spark, settings).scores
+
+    results = ["review", "sentiment", "score", "predictions"]
+    set_aside = spark.read.parquet(join_path(workspace, "unreadable_inference_data"))
+    rows = scored.select("origin.*", *results).unionByName(set_aside, allowMissingColumns=True)
+    place = landed_file_id(F.col("file")).alias("file_id"), F.zeroifnull("record_no").alias("record_no")
+    return rows.select(*place, "status", *results)
+
+
+def train_with_context_lemmas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on lemmas judged in context, then label the test reviews with the cleaner as it was saved."""
+    tables, workspace = Tables(spark, data_dir), output_dir or new_run_folder(spark, "training")
+    settings = TrainingSettings(cleaner="lemma_in_context")
+    run = train(tables.read("train_reviews"), tables.language, workspace, settings)
+
+    model = workspace_models(spark, workspace, Tables(spark, data_dir).language).load(run.model.name)
+    scored = infer(tables.read_texts("test_reviews"), model, workspace, keep_tokens=True).scores
+    n_tokens = token_count(F.col("processed")).alias("n_tokens")
+    return scored.select("review_id", "sentiment", "processed", n_tokens, "score", "predictions")
+
+
+def tune_with_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose the default classifier's regularization on five folds, then refit and save the winner."""
+    tables, workspace = Tables(spark, data_dir), output_dir or new_run_folder(spark, "tuning")
+    return tuning.tune(tables.read("train_reviews"), tables.language, workspace).report
+
+
 def predict_with_stem_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train logistic regression on stems, and score the test reviews with its saved cleaner."""
     tables, workspace = Tables(spark, data_dir), output_dir or new_run_folder(spark, "training")

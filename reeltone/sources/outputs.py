@@ -61,8 +61,13 @@ def _publish(frame: DataFrame, path: str, write: Callable[[str], None]) -> None:
     version = f"{name}-{uuid.uuid4().hex}"
     staged = posixpath.join(parent, f"_staged-{version}")
     write(staged)
-    storage.move(spark, path, posixpath.join(parent, REPLACED_FOLDER, version))
-    storage.move(spark, staged, path)
+    replaced = posixpath.join(parent, REPLACED_FOLDER, version)
+    storage.move(spark, path, replaced)
+    try:
+        storage.move(spark, staged, path)
+    except BaseException:
+        storage.move(spark, replaced, path)
+        raise
 
 
 def _is_written_by_spark(name: str) -> bool:

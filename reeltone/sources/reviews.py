@@ -2,79 +2,108 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone import storage
-from reeltone.functions.csv_text import is_whole_record
+from reeltone.operators.fetched_files import LABELLED, READ_COLUMNS, UNLABELLED, is_usable
 from reeltone.operators.ranking import with_row_numbers
-from reeltone.operators.rows import column_named, other_columns, require_columns
-from reeltone.sources.outputs import CSV_DIALECT
+from reeltone.operators.rows import other_columns, require_columns
+from reeltone.sources.csv_files import ORIGIN, CsvFiles
+from reeltone.sources.outputs import write_table
 from reeltone.sources.tables import spread
 
+logger = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "table:"
+FILES_NAMED_IN_A_MESSAGE = 10
+
 
-LF, CRLF = "\n", "\r\n"
-BLANKS = r"\A[\x00- ]+\z"
+class UnreadableFiles(ValueError):
+    """Some CSV files are empty, malformed or without a review column."""
 
 
-def read_reviews(spark: SparkSession, source: str, labelled: bool = False) -> DataFrame:
+def read_reviews(
+    spark: SparkSession,
+    source: str,
+    labelled: bool = False,
+    quarantine: str | None = None,
+    renumber: bool = False,
+    with_origin: bool = False,
+) -> DataFrame:
     """Read reviews, which need a ``review`` column and, if ``labelled``, a ``sentiment`` column.
 
     ``source`` is a CSV file with a header or a folder of them, a Parquet path, or ``table:<name>``.
-    A ``review_id`` column must hold whole numbers, none twice. If there is none, the rows are
-    numbered from 1 by file name and position in the file.
+    A ``review_id`` column must hold whole numbers, none twice. If any file lacks it, or with ``renumber``,
+    the rows are numbered from 1 by file name and position in the file.
+
+    A CSV file is read exactly or not at all. An unreadable one is an error that names it, unless
+    ``quarantine`` is the path of a table to list such files in. If ``labelled``, files without labels are
+    passed over. ``with_origin`` adds to CSV rows their :meth:`origin <.CsvFiles.rows>`.
     """
-    required = ("review", "sentiment") if labelled else ("review",)
+    required = READ_COLUMNS if labelled else ("review",)
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
-        return _with_ids(require_columns(table, *required))
+        return _with_ids(require_columns(table, *required), renumber)
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"There are no reviews at {source}.")
-    if any(name.lower().endswith((".csv", ".csv.gz")) for name in storage.list_names(spark, source)):
-        # Some CSV files have to be read by one task, which must not do their text work as well.
-        return _with_ids(require_columns(read_csv(spark, source), *required)).repartition("review_id")
-    table = _with_ids(require_columns(spark.read.parquet(source), *required))
+    names = storage.list_names(spark, source)
+    if not names or any(name.lower().endswith((".csv", ".csv.gz")) for name in names):
+        table = _read_csv(spark, source, required, quarantine, renumber)
+        table = table if with_origin else table.drop(ORIGIN)
+    else:
+        table = _with_ids(require_columns(spark.read.parquet(source), *required), renumber)
     return spread(table, storage.stored_size(spark, source), "review_id")
 
 
-def read_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Read CSV with LF or CRLF line ends, keeping the line breaks inside quotes as they are.
-
-    Spark reads a file with one task if its fields may hold line breaks. So a first pass looks at the
-    lines, and if each is a record, tasks share the file. That way would skip a text of mere blanks.
-    """
-    header = spark.read.text(source, lineSep=LF).first()
-    line_end = CRLF if header is not None and header.value.endswith("\r") else LF
-    line = F.col("value")
-    n_partial, n_blank = (
-        spark.read.text(source, lineSep=line_end)
-        .agg(F.count_if(~is_whole_record(line)), F.count_if(line.rlike(BLANKS)))
-        .first()
-    )
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False)
-    if n_partial and line_end == CRLF:
-        # Told that records end in CRLF, Spark would turn each CRLF in a text into LF.
-        return _without_carriage_returns(reader.csv(source, lineSep=LF))
-    return reader.csv(source, lineSep=line_end, multiLine=bool(n_partial or n_blank))
-
-
-def _without_carriage_returns(table: DataFrame) -> DataFrame:
-    """Remove the CR that is left on the last field, or as a row, when CRLF records are split at LF."""
-    table = table.toDF(*table.columns[:-1], table.columns[-1].removesuffix("\r"))
-    is_empty_line = F.concat_ws(",", *other_columns(table)) == "\r"
-    last_field = F.regexp_replace(column_named(table.columns[-1]), r"\r\z", "")
-    return table.where(~is_empty_line | column_named(table.columns[0]).isNull()).withColumn(
-        table.columns[-1], F.nullif(last_field, F.lit(""))
-    )
-
-
-def _with_ids(table: DataFrame) -> DataFrame:
-    if "review_id" in table.columns:
+def _read_csv(
+    spark: SparkSession, source: str, required: tuple[str, ...], quarantine: str | None, renumber: bool
+) -> DataFrame:
+    files = CsvFiles(spark, source)
+    n_files = dict(files.verdicts.groupBy("status").count().collect())
+    unreadable = files.verdicts.where(~is_usable()).select("file", "status")
+    if n_unreadable := sum(n for status, n in n_files.items() if status not in (LABELLED, UNLABELLED)):
+        first = unreadable.orderBy("file").take(FILES_NAMED_IN_A_MESSAGE)
+        listed = ", ".join(f"{file} ({status})" for file, status in first)
+        if not quarantine:
+            raise UnreadableFiles(f"{n_unreadable} file(s) at {source} cannot be read: {listed}.")
+        logger.warning("Set %d unreadable file(s) aside in %s: %s.", n_unreadable, quarantine, listed)
+    if quarantine:
+        write_table(unreadable, quarantine)
+
+    statuses = [LABELLED] if "sentiment" in required else [LABELLED, UNLABELLED]
+    if UNLABELLED in n_files.keys() - statuses:
+        if LABELLED not in n_files:
+            raise ValueError(f"No file at {source} has the required column 'sentiment'.")
+        logger.warning("Passed over %d file(s) without a sentiment column.", n_files[UNLABELLED])
+
+    columns = dict.fromkeys(required, 0) if n_files.keys().isdisjoint(statuses) else files.column_names(statuses)
+    has_ids = not renumber and columns.get("review_id") == columns["review"]
+    kept_names = [*READ_COLUMNS, "review_id"] if has_ids else READ_COLUMNS
+    table = files.rows(statuses, list(columns)).toDF(ORIGIN, *_told_apart(columns, kept_names))
+    return _with_checked_ids(table) if has_ids else table.select(table[ORIGIN].row_no.alias("review_id"), "*")
+
+
+def _told_apart(names: Iterable[str], kept_names: Iterable[str]) -> list[str]:
+    """Add underscores to the names that Spark, which ignores case, would confuse with another."""
+    taken, distinct = {ORIGIN, "review_id", *READ_COLUMNS}, []
+    for name in names:
+        while name not in kept_names and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
+def _with_ids(table: DataFrame, renumber: bool) -> DataFrame:
+    if "review_id" in table.columns and not renumber:
         return _with_checked_ids(table)
     origin = (F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
     numbered = with_row_numbers(table, F.format_string("%s %020d %010d", *origin), "review_id")
-    return numbered.select("review_id", *other_columns(table))
+    return numbered.select("review_id", *other_columns(table, "review_id"))
 
 
 def _with_checked_ids(table: DataFrame) -> DataFrame:

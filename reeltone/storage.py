@@ -86,6 +86,12 @@ def stored_size(spark: SparkSession, path: str) -> StoredSize:
     return StoredSize(summary.getLength(), summary.getFileCount())
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file, and return False if it was there already."""
     file_system, location = _locate(spark, path)

@@ -315,6 +315,21 @@ def exact_fit(matrix, y, classifier, penalty=1.0, smoothing=1.0):
         coefs = coefs + step
 
 
+def exact_svc_by_its_dual(matrix, y):
+    """Return the SVC's coefficients by exact solves on active sets of rows, whatever their lengths."""
+    rows = np.zeros((len(y), matrix.width))
+    rows[matrix.rows, matrix.columns] = matrix.values * y[matrix.rows]
+    products, active = rows @ rows.T + np.eye(len(y)) / 2, np.ones(len(y), bool)
+    for _ in range(100):
+        multipliers = np.zeros(len(y))
+        multipliers[active] = np.linalg.solve(products[active][:, active], np.ones(active.sum()))
+        wanted = np.where(active, multipliers > 0, products @ multipliers < 1 - 1e-9)
+        if (wanted == active).all():
+            return multipliers @ rows
+        active = wanted
+    raise ArithmeticError("The active set does not settle.")
+
+
 def _conjugate_gradient(hessian, target):
     solution, residual, direction = np.zeros(len(target)), target.copy(), target.copy()
     while (size := (residual**2).sum()) > 1e-3 * (target**2).sum():

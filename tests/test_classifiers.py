@@ -3,26 +3,31 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reeltone import solver
 from reeltone.operators import lookup
-from reeltone.operators.classifiers import fit_models
+from reeltone.operators.classifiers import FitOptions, fit_models
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
 from reeltone.operators.model import CLASSIFIERS, LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 from reeltone.operators.rows import training_rows
 from reeltone.operators.sampling import sample_rows
-from reeltone.operators.vectorizers import VECTORIZERS
-from reeltone.plans.training import fit_on_all
+from reeltone.operators.vectorizers import VECTORIZERS, Vectorizer
+from reeltone.plans import tuning
+from reeltone.plans.experiments import EXPERIMENT_OPTIONS
+from reeltone.plans.training import fit_on_all, workspace_models
 from reeltone.queries import feed_sql, training
 from reeltone.queries.evaluation_sql import EVALUATE_MODEL
 from reeltone.queries.inputs import basic_cleaner, cleaned_training_rows
 from reeltone.queries.inputs_sql import CURRENT_REVIEWS
 from reeltone.queries.rows import split_train_test
 from reeltone.settings import TrainingSettings
+from reeltone.solver import by_join
 from reeltone.solver.by_broadcast import Blocks
 from tests import brute_force
 from tests.awkward_tables import opinion
@@ -56,12 +61,12 @@ def test_iterative_fits_reach_the_minimum(spark, data_dir, corpus, query, classi
 
 
 @pytest.mark.parametrize(("query", "classifier", "tolerance"), FITS)
-@pytest.mark.parametrize("max_bytes", [0, 2_000])
 def test_models_too_wide_to_broadcast_reach_it_too(
-    spark, awkward_dir, monkeypatch, query, classifier, tolerance, max_bytes
+    spark, awkward_dir, monkeypatch, query, classifier, tolerance
 ):
     monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", 0)
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(by_join, "SLAB_COLUMNS", 16)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0 if classifier == LINEAR_SVC else 2_000)
     assert_near_minimum(query(spark, awkward_dir), brute_force.Corpus(awkward_dir), classifier, tolerance)
 
 
@@ -141,26 +146,96 @@ def test_classifiers_share_their_passes_without_affecting_each_other(tables, mon
     assert fit(LOGISTIC_REGRESSION, LINEAR_SVC) == (n_logistic + n_svc, pytest.approx(logistic + svc))
 
 
-@pytest.mark.parametrize(("classifier", "tolerance"), [fit[1:] for fit in FITS])
-def test_endless_repetition_does_not_end_a_fit_on_counts_early(spark, classifier, tolerance):
+def spammed_opinions():
     rng = random.Random(2)
-    rows = [(number, number % 2, opinion(rng, number % 2)) for number in range(200)]
     # Spam, made up for the test.
-    rows += [(200, 0, "great plot " * 20_000), (201, 1, "cast " * 50_000)]
-    cleaned = table_of(spark, "review_id long, label int, processed string", rows)
-    features, analyzed = VECTORIZERS["count"].fit_cleaned(cleaned)
-    (model,) = fit_models(analyzed, Cleaner.named("basic", Language()), features, [classifier])
+    return [*((n % 2, opinion(rng, n % 2)) for n in range(200)), (0, "great plot " * 20_000), (1, "cast " * 50_000)]
+
+
+def fit_on_counts(spark, examples, classifier, options=FitOptions()):
+    """Return the coefficients in term order, and last the intercept, for pairs of a label and cleaned text."""
+    rows = ((number, *example) for number, example in enumerate(examples))
+    features, analyzed = Vectorizer().fit_cleaned(table_of(spark, "review_id long, label int, processed string", rows))
+    (model,) = fit_models(analyzed, Cleaner.named("basic", Language()), features, [classifier], options)
+    return np.array([*(coef for _, _, coef in as_tuples(model.terms)), model.intercept])
+
+
+def count_matrix(examples):
+    bags = [Counter(brute_force.terms(text.split())) for _, text in examples]
+    return fit_idf(bags), Matrix(bags, fit_idf(bags), "count"), np.array([2.0 * label - 1 for label, _ in examples])
+
 
-    bags = [Counter(brute_force.terms(text.split())) for _, _, text in rows]
-    matrix, y = Matrix(bags, fit_idf(bags), "count"), np.array([2.0 * label - 1 for _, label, _ in rows])
-    coefs = np.array([*(coef for _, _, coef in as_tuples(model.terms)), model.intercept])
-    value, gradient, _ = objective(matrix, y, coefs, classifier)
-    assert gradient @ gradient / 2 <= tolerance * value
+@pytest.mark.parametrize(("classifier", "tolerance"), [fit[1:] for fit in FITS])
+def test_endless_repetition_does_not_end_a_fit_on_counts_early(spark, classifier, tolerance):
+    _, matrix, y = count_matrix(spammed_opinions())
+    fits = fit_on_counts(spark, spammed_opinions(), classifier), exact_fit(matrix, y, classifier)
+    reached, least = (objective(matrix, y, coefs, classifier)[0] for coefs in fits)
+    assert reached <= least * (1 + tolerance)
+
+
+def test_six_reviews_repeated_thousands_of_times_leave_the_svc_exact(spark, sample_dir):
+    corpus = brute_force.Corpus(sample_dir)
+    examples = [(int(row["sentiment"] == "positive"), " ".join(corpus.clean(row["review"]))) for row in corpus.training]
+    examples += [(label, f"{text} " * 2_500) for label, text in random.Random(1).sample(examples, 6)]
+    idf, matrix, y = count_matrix(examples)
+    fits = fit_on_counts(spark, examples, LINEAR_SVC, EXPERIMENT_OPTIONS), brute_force.exact_svc_by_its_dual(matrix, y)
+    reached, least = (objective(matrix, y, coefs, LINEAR_SVC)[0] for coefs in fits)
+    unseen = Matrix(corpus.bags(corpus.testing), idf, "count")
+    accuracy, exact = (brute_force.accuracy(unseen, signs(corpus.testing), coefs) for coefs in fits)
+    assert least <= reached <= least * 1.01 and accuracy == close_to(exact, corpus)
+
+
+def test_both_ways_take_the_same_steps_and_the_wide_one_stores_a_fixed_amount(spark, many_partitions, monkeypatch):
+    options, sizes = replace(EXPERIMENT_OPTIONS, max_passes=6), []
+    by_broadcast = fit_on_counts(spark, spammed_opinions(), LOGISTIC_REGRESSION, options)
+
+    def measured(frame):
+        stored = frame.checkpoint()
+        if "vectors" in frame.columns:
+            sizes.append(stored.agg(F.sum(F.length("vectors"))).first()[0])
+        return stored
+
+    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", 0)
+    monkeypatch.setattr(by_join, "SLAB_COLUMNS", 7)
+    monkeypatch.setattr(by_join, "materialize", measured)
+    assert fit_on_counts(spark, spammed_opinions(), LOGISTIC_REGRESSION, options) == pytest.approx(by_broadcast)
+    assert sizes == sizes[:1] * 7 and by_broadcast.any()
 
 
-def test_a_fit_that_runs_out_of_passes_says_so(tables, caplog):
-    fit_on_all(training_rows(tables.read("train_reviews")), tables.language, TrainingSettings(max_passes=2))
-    assert "stopped after 2 passes without converging" in caplog.text
+@pytest.mark.parametrize(("classifier", "stops"), [(LOGISTIC_REGRESSION, True), (LINEAR_SVC, False)])
+def test_only_logistic_regression_may_run_out_of_passes_and_says_so(tables, caplog, classifier, stops):
+    settings = TrainingSettings(classifier=classifier, max_passes=2)
+    with caplog.at_level("INFO", "reeltone"):
+        fit_on_all(training_rows(tables.read("train_reviews")), tables.language, settings)
+    assert ("stopped after 2 passes without converging" in caplog.text) == stops
+    assert ("The fit converged" in caplog.text) != stops
+
+
+def test_tune_with_cross_validation(spark, data_dir, corpus, tmp_path):
+    by_class = [[row for row in corpus.training if row["sentiment"] == name] for name in ("negative", "positive")]
+    expected = []
+    for fold in range(5):
+        held_out = [row for rows in by_class for row in rows[fold::5]]
+        fitted = [row for rows in by_class for number, row in enumerate(rows) if number % 5 != fold]
+        idf = fit_idf(corpus.bags(fitted), 50_000)
+        seen, unseen = (Matrix(corpus.bags(rows), idf, "sublinear") for rows in (fitted, held_out))
+        for c in tuning.LOSS_WEIGHTS:
+            exact = brute_force.accuracy(unseen, signs(held_out), exact_fit(seen, signs(fitted), LINEAR_SVC, 1 / c))
+            accuracy = pytest.approx(exact, abs=1.001 / len(held_out))
+            expected.append((c, fold + 1, len(fitted), len(held_out), len(idf), accuracy))
+
+    report = as_tuples(training.tune_with_cross_validation(spark, data_dir, str(tmp_path)))
+    assert [row[:-1] for row in report] == sorted(expected, key=lambda row: row[:2])
+    best = max(tuning.LOSS_WEIGHTS, key=lambda c: round(sum(row[5] for row in report if row[0] == c) / 5, 6))
+    saved = workspace_models(spark, str(tmp_path), Language()).load()
+    assert [row[0] for row in report if row[-1]] == [best] * 5 and saved.loss_weight == best
+    assert saved.weights.n_rows == len(fit_idf(corpus.bags(corpus.training), 50_000))
+
+
+def test_tuning_needs_a_row_of_each_class_in_every_fold(spark, tmp_path):
+    rows = [(n, f"text {n}", "positive" if n < 4 else "negative") for n in range(20)]
+    with pytest.raises(ValueError, match="one has only 4"):
+        tuning.tune(table_of(spark, "review_id long, review string, sentiment string", rows), Language(), str(tmp_path))
 
 
 def test_predict_with_stem_model(spark, data_dir, corpus):

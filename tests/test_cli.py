@@ -80,13 +80,23 @@ def test_watching_a_folder_resumes_with_the_files_that_are_new(spark, tables, tm
     assert cli.main(["models", *settings]) == 0
     assert model.name in capsys.readouterr().out
 
+    export = ["--export", f"{tmp_path}/snapshot"]
     for arriving in ("event_id < 80", "event_id > 60"):
         events = tables.read("review_feed").where(arriving)
         events.write.parquet(f"{tmp_path}/live/review_feed.parquet", mode="append")
-        assert cli.main(["watch", "predictions", "--tables", f"{tmp_path}/live", *settings]) == 0
+        assert cli.main(["watch", "predictions", "--tables", f"{tmp_path}/live", *export, *settings]) == 0
     stored = EventPredictions(spark, f"{tmp_path}/work/streams/predictions", model).result()
     expected = f"SELECT * REPLACE ('{model.name}' AS model_name) FROM ({streams_sql.STREAM_PREDICT})"
     assert_matches_statement(stored, tables.folder, expected)
+    assert_matches_statement(spark.read.parquet(export[1]), tables.folder, expected)
+
+
+def test_comparing_says_which_cleaner_it_has_to_leave_out(spark, tables, tmp_path, capsys, monkeypatch):
+    ranking = spark.sql("SELECT 1 AS place")
+    monkeypatch.setattr(cli.experiments, "compare_models", lambda *args: "lemma" not in args[-1] and ranking)
+    data = {"training_data": tables.path("train_reviews"), "inference_data": tables.path("test_reviews")}
+    assert cli.main(["compare", *write_settings(tmp_path, **data)]) == 0
+    assert "'lemma' is left out" in capsys.readouterr().err
 
 
 def test_exploring_writes_the_report_and_the_charts(tables, tmp_path, capsys):

@@ -5,16 +5,20 @@ import math
 import pytest
 
 from reeltone import storage
+from reeltone.operators import lookup
 from reeltone.operators.model import NAIVE_BAYES
+from reeltone.operators.row_scoring import with_scores
 from reeltone.operators.rows import training_rows
+from reeltone.operators.scoring import Scorer
 from reeltone.plans import live
 from reeltone.plans.preparation import prepare_corpus
 from reeltone.plans.training import fit_on_all, train, workspace_models
 from reeltone.queries import evaluation, feed, feed_sql, rows, training
 from reeltone.queries.inputs import basic_cleaner, latest_model
 from reeltone.settings import TrainingSettings
+from reeltone.sources.tables import Tables
 from tests import awkward_tables, brute_force
-from tests.helpers import as_dicts, as_tuples, assert_matches_statement, assert_same_rows, read_csv_folder
+from tests.helpers import as_dicts, as_tuples, assert_matches_statement, assert_same_rows, read_csv_folder, table_of
 
 
 def test_preparation_reports_what_it_leaves_out(spark, tables, tmp_path):
@@ -86,6 +90,50 @@ def test_train_then_infer(spark, sample_dir):
     assert n_right >= 0.75 * len(corpus.testing)
 
 
+def test_inference_resumes_without_training_again(spark, tables, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(training, "infer", lambda *_: 1 / 0)
+        training.train_then_infer(spark, tables.folder, str(tmp_path))
+    monkeypatch.setattr(training, "train", lambda *_: pytest.fail("trained again"))
+    assert training.train_then_infer(spark, tables.folder, str(tmp_path)).count() == tables.read("test_reviews").count()
+
+
+@pytest.mark.parametrize(("cleaner", "vectorizer"), [("stem", "ngram_tfidf"), ("simple", "hashed"), ("basic", "count")])
+def test_scores_are_the_same_in_place_and_by_a_join(tables, monkeypatch, cleaner, vectorizer):
+    settings, results = TrainingSettings(cleaner, vectorizer, NAIVE_BAYES), ["review_id", "predictions", "score"]
+    model = fit_on_all(training_rows(tables.read("train_reviews")), tables.language, settings)
+    reviews = tables.read("test_reviews")
+    expected = as_dicts(Scorer(model).score(reviews).select(*results))
+    for max_bytes in (2**20, 0):
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+        assert_same_rows(as_dicts(with_scores(reviews.selectExpr("*", "0 AS score"), model).select(*results)), expected)
+
+
+def test_a_cleaner_that_learns_is_saved_with_its_model(spark, tmp_path):
+    settings = TrainingSettings("lemma_in_context", classifier=NAIVE_BAYES)
+    lexicon = [("meeting", "n"), ("meet", "v"), ("door", "n"), ("sing", "v")]
+    language = Tables(spark, awkward_tables.write(tmp_path / "in", lexicon_lemmas=lexicon)).language
+    # The invented words zog and blee announce nouns and verbs, which only the training rows show.
+    rows = [(n, n % 2, text) for n, text in enumerate(["zog door", "blee sing"] * 20 + ["zog meeting", "blee meeting"])]
+    model = fit_on_all(table_of(spark, "review_id long, label int, review string", rows), language, settings)
+    store = workspace_models(spark, str(tmp_path), language)
+    unseen = table_of(spark, "review_id long, review string", enumerate(["zog meeting", "blee meeting"]))
+    before, after = (as_dicts(with_scores(unseen, one)) for one in (model, store.load(store.save(model).name)))
+    assert_same_rows(after, before)
+    assert sorted(row["processed"] for row in after) == ["blee meet", "zog meeting"]
+
+
+def test_train_with_context_lemmas(spark, sample_dir):
+    corpus = brute_force.Corpus(sample_dir)
+    results = {row["review_id"]: row for row in as_dicts(training.train_with_context_lemmas(spark, sample_dir))}
+    for row in corpus.table("test_reviews"):
+        result, tokens = results[row["review_id"]], corpus.clean(row["review"])
+        for token, lemma in zip(tokens, result["processed"].split(), strict=True):
+            assert lemma in {corpus.lemma(token, word_class) for word_class in "nvar"}
+        assert result["n_tokens"] == len(tokens) and (result["score"] > 0) == (result["predictions"] == "positive")
+    assert sum(row["sentiment"] == row["predictions"] for row in results.values()) >= 0.75 * len(corpus.testing)
+
+
 def test_select_best_model(spark, sample_dir, tables, tmp_path):
     report = as_dicts(training.select_best_model(spark, sample_dir, str(tmp_path)))
     winner, *others = sorted(report, key=lambda row: (-row["holdout_accuracy"], row["classifier"]))
@@ -145,6 +193,16 @@ def test_upserts_resume_at_the_first_unfinished_week(spark, tables, tmp_path, mo
     assert markers == sorted([*set(markers), markers[2]])
 
 
+def test_a_week_that_has_grown_is_applied_again_and_the_others_are_not(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    table, events = live.PredictionTable(spark, str(tmp_path), latest_model(tables)), tables.read("review_feed")
+    table.upsert_weeks(events.where("received_at < timestamp '2025-03-26 00:00:00Z'"))
+    table.upsert_weeks(events.union(events))
+    assert_matches_statement(table.rows(), sample_dir, feed_sql.UPSERT_PREDICTIONS)
+    weeks = [path.name.split("_")[-1][:10] for path in (tmp_path / "predictions").iterdir()]
+    assert {week for week in weeks if weeks.count(week) > 1} == {"2025-03-24"}
+
+
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, tables, tmp_path):
     table = live.PredictionTable(spark, str(tmp_path), latest_model(tables))
     events = tables.read("review_feed")

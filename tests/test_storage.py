@@ -18,7 +18,7 @@ from reeltone.sources import batches, models
 from reeltone.sources.batches import BatchTables, Table
 from reeltone.sources.models import ModelNotFound
 from reeltone.sources.outputs import write_csv, write_table
-from reeltone.sources.reviews import read_csv, read_reviews
+from reeltone.sources.reviews import read_reviews
 from reeltone.streaming.job import summed_by
 from tests.awkward_tables import TEXTS
 from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_csv_folder, table_of
@@ -47,31 +47,6 @@ def test_csv_rows_are_numbered_by_file_name_and_position(spark, tmp_path, line_e
     assert as_tuples(read_reviews(spark, str(tmp_path))) == expected
 
 
-@pytest.fixture
-def small_splits(spark):
-    """Treat a file of a few kilobytes as one that several tasks should share."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("last_text", "is_shared"), [("plain", True), ("two{}lines", False), (" ", False)])
-def test_a_large_csv_file_is_shared_if_every_line_is_a_record(
-    spark, tmp_path, small_splits, line_end, last_text, is_shared
-):
-    texts = [text for text in FRAGILE_TEXTS if text and line_end not in text and text != "\x00"] * 3
-    texts.append(last_text.format(line_end))
-    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, lineterminator=line_end).writerows(zip(["review", *texts]))
-    assert (read_csv(spark, f"{tmp_path}/large.csv").rdd.getNumPartitions() > 1) == is_shared
-    read = as_tuples(read_reviews(spark, f"{tmp_path}/large.csv"))
-    if texts[-1] == "two\r\nlines":
-        assert [text for _, text in read] == [text for text in texts if text != "\r"]
-        pytest.xfail("Where CRLF stands both in and between records, a final CR counts as a line end.")
-    assert read == list(enumerate(texts, start=1))
-
-
 @pytest.mark.parametrize(
     ("ids", "message"),
     [(("7", "7"), "2 rows have 7"), (("1", ""), "missing"), (("1", "r2"), "not a whole number")],
@@ -109,6 +84,21 @@ def test_a_rerun_replaces_an_output_only_once_it_is_complete(spark, tmp_path):
     assert spark.read.parquet(str(kept)).count() == 3
 
 
+def test_a_stop_between_the_two_renames_restores_the_earlier_output(spark, tmp_path, monkeypatch):
+    write_table(spark.range(3), f"{tmp_path}/out")
+    move = storage.move
+    monkeypatch.setattr(storage, "move", lambda *args: 1 / 0 if "_staged" in args[1] else move(*args))
+    with pytest.raises(ZeroDivisionError):
+        write_table(spark.range(2), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
+def test_models_are_read_page_by_page(tables, monkeypatch):
+    at_once = [(model.name, model.weights.n_rows) for model in saved_models(tables).all_models()]
+    monkeypatch.setattr(models, "MODELS_PER_PAGE", 4)
+    assert [(model.name, model.weights.n_rows) for model in saved_models(tables).all_models()] == at_once
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
