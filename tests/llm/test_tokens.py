@@ -19,7 +19,8 @@ from reeltone.llm.token_store import write_token_store
 from tests.helpers import as_tuples, read_rows, table_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 
-TRICKY_TEXTS = st.lists(st.text(st.sampled_from(f"aaeettnhis  ;\r\n\t.é{MARK}😀\U00020000") | st.characters(codec="utf-8")))
+TRICKY_CHARACTERS = st.sampled_from(f"aaeettnhis  ;\r\n\t.é{MARK}😀\U00020000") | st.characters(codec="utf-8")
+TRICKY_TEXTS = st.lists(st.text(TRICKY_CHARACTERS))
 
 
 @pytest.mark.parametrize("n_keys", [1, 2, 3, 7, 100, 50_000])
@@ -131,7 +132,8 @@ def test_odd_rows_are_encoded_and_decoded(spark):
     assert as_tuples(decode_pieces(encoded, path)) == [(n, (text or "").replace(MARK, " ")) for n, text in rows]
     assert encode_pieces(documents_of(spark, []), path).isEmpty()
 
-    lists = table_of(spark, "doc_id long, ids array<int>", enumerate([None, [1, 272, 2], [272, None, -1, 10**6], [258]]))
+    odd_ids = [None, [1, 272, 2], [272, None, -1, 10**6], [258]]
+    lists = table_of(spark, "doc_id long, ids array<int>", enumerate(odd_ids))
     assert [text for _, text in as_tuples(decode_pieces(lists, path))] == ["", "the", "the" + " ⁇ " * 3, "�"]
 
 

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS
 PAGES = "page_id long, url string, html string"
 
 # Records of another crawler, made up for the test: a folded field, odd case, and a block that looks like a record.
-BLOCKS = [b"software: made up\r\n", b"", b"\r\n\r\nWARC/1.0\r\nContent-Length: 5\r\n\r\n", random.Random(1).randbytes(3 << 20)]
+BLOCKS = [b"software: made up\r\n", b"", b"\r\n\r\nWARC/1.0\r\nContent-Length: 5\r\n\r\n"]
+BLOCKS.append(random.Random(1).randbytes(3 * 2**20))
 RECORDS = [
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: file:\r\n\t%d\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n"
     % (number, len(block), block)
