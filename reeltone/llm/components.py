@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.llm.frames import salted_lookup
-from reeltone.storage import materialize, materialize_with_totals
+from reeltone.llm.frames import salted_lookup, stored
+from reeltone.storage import materialize, materialize_with_totals, new_run_folder
 
 LINK_SCHEMA = "node long, root long"
 LINKS_PER_TASK = 500_000
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     forest, (n_links,) = materialize_with_totals(links.select("node", "root"), F.count("*"))
     while n_links > links_per_task:
         dealt = forest.repartition(math.ceil(n_links / links_per_task), "node")
-        stars = materialize(dealt.mapInArrow(_contract_partition, LINK_SCHEMA))
+        # A checkpoint would keep Spark's size estimate, whose digits multiply with every self-join.
+        stars = stored(dealt.mapInArrow(_contract_partition, LINK_SCHEMA), new_run_folder(links.sparkSession, "stars"))
         parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
         skipped, (n_links, n_skips) = materialize_with_totals(
             salted_lookup(stars, parents, ["root"], spread_by="node"), F.count("*"), F.count("above")
