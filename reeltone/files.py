@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import os
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 
-from reeltone.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+# This module travels with tasks as a whole, so it must import nothing else of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 2**20
 

@@ -118,9 +118,9 @@ def _lines(scan: DataFrame) -> DataFrame:
 
 def _chained_pieces(lines: DataFrame) -> DataFrame:
     """Return per file its ``pieces``, and in ``entries`` the state and record count before each of them."""
-    surveyed = _per_piece(
+    followed = _per_piece(
         lines.select("file", "start", "file_size", F.length("line").alias("length"), "is_blank", "moves"),
-        _survey,
+        _follow_quotes,
         "file string, start long, n_lines long, n_bytes long, file_size long, exits array<int>, n_begun array<long>",
     )
 
@@ -134,7 +134,7 @@ def _chained_pieces(lines: DataFrame) -> DataFrame:
     # Lines come without their line feed, and the first without its byte-order mark of three bytes.
     surplus = F.sum("n_bytes") + F.sum("n_lines") - F.max("file_size")
     return (
-        surveyed.groupBy("file")
+        followed.groupBy("file")
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "n_lines", "exits", "n_begun"))).alias("pieces"),
             (surplus.isin(1, -2) & ~F.col("file").endswith(".gz")).alias("lacks_last_line_feed"),
@@ -190,7 +190,7 @@ def _per_piece(lines: DataFrame, function: Callable[..., Iterable[tuple]], schem
     return lines.mapInArrow(run, schema)
 
 
-def _survey(file: str, start: int, file_size: int, lines: Iterable[tuple]) -> Iterator[tuple]:
+def _follow_quotes(file: str, start: int, file_size: int, lines: Iterable[tuple]) -> Iterator[tuple]:
     states, n_begun, n_lines, n_bytes = [BETWEEN, INSIDE, BROKEN], [0, 0, 0], 0, 0
     for length, is_blank, moves in lines:
         n_lines, n_bytes = n_lines + 1, n_bytes + length

@@ -10,7 +10,7 @@ from tests import awkward_tables, brute_force
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A time zone far from UTC exposes any date arithmetic that depends on the session.
     options = {
         "spark.driver.memory": "6g",
@@ -20,7 +20,10 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
     }
     # Four cores, and a second attempt for every task that fails.
-    session = build_session("reeltone-tests", "local[4,2]", **options)
+    # Started in an empty folder, its tasks cannot import this package, as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("reeltone-tests", "local[4,2]", **options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
