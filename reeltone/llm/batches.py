@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 CACHE_BYTES = 48 * 2**20
 
 ID_LISTS = pa.list_(pa.int32())
@@ -22,6 +22,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(np.cumsum(sizes) // SLICE_BYTES):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow's allocator would keep all that it ever used.
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -93,7 +95,9 @@ class WordEncoder:
         if self._known.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
         distinct = words.distinct.cast(pa.string())
-        places = np.array(pc.index_in(distinct, self._known).fill_null(-1))
+        # Looking the remembered words up among these, and not the reverse, needs only a small hash table.
+        matches, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1, np.int32)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._known) + np.arange(len(new))

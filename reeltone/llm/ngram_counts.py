@@ -47,9 +47,9 @@ def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> Counts:
     """Undo :func:`pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
-    gaps, values = np.stack(planes.swapaxes(0, 1), axis=2).view("<i8")[:, :, 0]
-    return np.cumsum(gaps), values
+    columns = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
+    gaps, values = (np.stack(planes, axis=1).view("<i8").ravel() for planes in columns)
+    return np.cumsum(gaps, out=gaps), values
 
 
 def add_up(parts: Iterable[Counts]) -> Counts:
@@ -64,10 +64,13 @@ def add_up(parts: Iterable[Counts]) -> Counts:
 
 
 def _merged(parts: list[Counts]) -> Counts:
-    keys, counts = np.concatenate(parts, axis=1)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    """Add up a list of counts, emptying it so that they are not held twice."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    parts.clear()
+    counts = counts[np.argsort(keys)]
+    keys.sort()
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
 def counts_of_counts(counts: np.ndarray) -> list[int]:
@@ -88,10 +91,10 @@ class Smoothed:
     """One order of an interpolated model, from counts that are complete for each of their contexts."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        starts, withheld = run_starts(keys >> ID_BITS), discounts[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, starts)
+        starts, withheld = run_starts(keys >> ID_BITS), discounts.astype(np.float32).take(counts, mode="clip")
+        totals = np.add.reduceat(counts, starts).astype(np.float32)
         self._keys, self._contexts = keys, keys[starts] >> ID_BITS
-        self._own = (counts - withheld) / np.repeat(totals, np.diff(starts, append=len(keys)))
+        self._own = (counts.astype(np.float32) - withheld) / np.repeat(totals, np.diff(starts, append=len(keys)))
         self._spare = np.add.reduceat(withheld, starts) / totals
 
     def probability(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:

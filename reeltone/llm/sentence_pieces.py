@@ -11,6 +11,7 @@ those two pieces. The same search finds it, with all other transitions forbidden
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache, partial
 from itertools import pairwise
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from reeltone import files
-from reeltone.llm.batches import ID_LISTS, WordEncoder, Words, bounded, bytes_of, strings_of
+from reeltone.llm.batches import WordEncoder, Words, bounded, bytes_of, strings_of
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -117,7 +118,11 @@ class PieceModel:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).to_numpy()
-        return pa.array(self._search(words.take(order).to_pylist()), ID_LISTS).take(np.argsort(order))
+        ids, offsets = array("i"), array("i", [0])
+        for found in self._search(words.take(order).to_pylist()):
+            ids.extend(found)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids)).take(np.argsort(order))
 
     def _search(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """Yield the ids of each word.
