@@ -37,7 +37,9 @@ ROUNDING = 1e-11
 MAX_FRUITLESS_PASSES = 500
 
 # The long rows' multipliers are renewed once the gradient's share of the gap is this small against their move.
-RENEWAL_RATIO = 300.0
+# Renewing early saves passes but can go round in circles, so the ratio shrinks whenever the move does not.
+FIRST_RENEWAL_RATIO = 300.0
+RATIO_CUT = 0.25
 
 
 class Trial(NamedTuple):
@@ -117,6 +119,7 @@ class Search:
         self._moves: deque[int] = deque(maxlen=REMEMBERED_MOVES)
         self._best_value: float | None = None
         self._best_intercept, self._records, self._last_record = 0.0, np.full(2, np.inf), 0
+        self._renewal_ratio, self._least_move = FIRST_RENEWAL_RATIO, np.inf
         self._try(np.zeros(N_BASIS))
 
     def intercept_gradient(self, rows: RowSums) -> float:
@@ -144,8 +147,10 @@ class Search:
             self._try(np.zeros(N_BASIS), taken)
         elif taken is None:
             self._try(self._step)
-        elif gradient_gap < RENEWAL_RATIO * self.goal.loss.stiffness * multiplier_move:
-            self._best_value = None
+        elif gradient_gap < self._renewal_ratio * self.goal.loss.stiffness * multiplier_move:
+            if multiplier_move >= self._least_move:
+                self._renewal_ratio *= RATIO_CUT
+            self._best_value, self._least_move = None, min(self._least_move, multiplier_move)
             self._try(np.zeros(N_BASIS), taken, renew=True)
         else:
             self._try(self._quasi_newton_step(), taken)

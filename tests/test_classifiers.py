@@ -142,7 +142,7 @@ def test_classifiers_share_their_passes_without_affecting_each_other(tables, mon
 
     (n_logistic, logistic), (n_svc, svc) = fit(LOGISTIC_REGRESSION), fit(LINEAR_SVC)
     assert fit(LOGISTIC_REGRESSION, LINEAR_SVC) == (max(n_logistic, n_svc), pytest.approx(logistic + svc))
-    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", features.n_features)
+    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", 2 * features.n_features)
     assert fit(LOGISTIC_REGRESSION, LINEAR_SVC) == (n_logistic + n_svc, pytest.approx(logistic + svc))
 
 
@@ -165,8 +165,12 @@ def count_matrix(examples):
     return fit_idf(bags), Matrix(bags, fit_idf(bags), "count"), np.array([2.0 * label - 1 for label, _ in examples])
 
 
-@pytest.mark.parametrize(("classifier", "tolerance"), [fit[1:] for fit in FITS])
-def test_endless_repetition_does_not_end_a_fit_on_counts_early(spark, classifier, tolerance):
+@pytest.mark.parametrize(
+    ("classifier", "tolerance", "width"),
+    [(LOGISTIC_REGRESSION, 1e-5, 99), (LINEAR_SVC, 1e-3, 99), (LINEAR_SVC, 1e-3, 0)],
+)
+def test_endless_repetition_does_not_end_a_fit_on_counts_early(spark, monkeypatch, classifier, tolerance, width):
+    monkeypatch.setattr(solver, "MAX_BROADCAST_FEATURES", width)
     _, matrix, y = count_matrix(spammed_opinions())
     fits = fit_on_counts(spark, spammed_opinions(), classifier), exact_fit(matrix, y, classifier)
     reached, least = (objective(matrix, y, coefs, classifier)[0] for coefs in fits)

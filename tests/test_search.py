@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from reeltone.solver.blocks import RowSums
+from reeltone.solver.blocks import Block, RowSums
 from reeltone.solver.lbfgs import Search, Slab
 from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE
 from reeltone.solver.problem import Goal, NotConverged
@@ -66,3 +66,23 @@ def test_a_margin_is_stretched_until_that_costs_what_it_saves(loss):
     signed, softness = np.array([-1e6, -3.0, 0.0, 0.9, 40.0]), np.array([1e5, 0.5, 1e8, 2.0, 1.0])
     stretch = loss.stretch(signed, softness)
     assert stretch / softness == pytest.approx(-loss.at(signed + stretch)[1], abs=1e-9)
+
+
+@pytest.mark.parametrize("loss", [LOGISTIC, SQUARED_HINGE])
+@pytest.mark.parametrize("seed", range(10))
+def test_the_multipliers_of_long_rows_settle(loss, seed):
+    rng, n_rows, n_features, n_long = np.random.default_rng(seed), 100, 20, 1 + seed
+    is_long, counts = np.arange(n_rows) < n_long, 1.0 * rng.poisson(0.4, (n_rows, n_features))
+    counts[is_long] *= rng.choice([30, 1_000, 50_000], (n_long, 1))
+    own = np.eye(n_rows, n_long) * np.linalg.norm(counts[is_long], axis=1) / math.sqrt(2 * n_rows)
+    cells = np.hstack([counts, np.zeros((n_rows, 1)), own])
+    block = Block(rng.choice([-1, 1], n_rows), is_long, (cells > 0).sum(axis=1), cells.nonzero()[1], cells[cells > 0])
+
+    moments = np.zeros((2, cells.shape[1]))
+    block.add_moments(moments)
+    search, slab = Search(Goal(loss, TOLERANCE, max_passes=300)), Slab.start(loss, moments, 0, n_rows, n_features)
+    while not search.finished:
+        gradient = np.zeros(cells.shape[1])
+        rows = block.add_gradient(gradient, loss, slab.propose(search.trial), search.intercept)
+        search.advance(rows, slab.absorb(search.trial, gradient, search.intercept_gradient(rows)))
+    assert search.n_passes < 300
