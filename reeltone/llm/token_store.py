@@ -42,7 +42,7 @@ SHARD_TEXT_BYTES = 128 * 2**20
 KEYS_PER_PART = 2**17
 READ_WINDOW_TOKENS = 2**21
 READ_TASK_TOKENS = 2**25
-TEXTS_PER_CALL = 256
+STRINGS_PER_CALL = 256
 
 
 def write_token_store(
@@ -187,13 +187,18 @@ def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Lis
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_few(texts: pa.Array) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    def encode_texts(texts: list[str]) -> pa.ListArray:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        starts = range(0, len(texts), TEXTS_PER_CALL)
-        return pa.concat_arrays([encode_few(texts.slice(start, TEXTS_PER_CALL)) for start in starts])
+    def encode_words(words: list[str]) -> pa.ListArray:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
+
+    def encode(strings: pa.Array) -> pa.ListArray:
+        few = (strings.slice(start, STRINGS_PER_CALL).to_pylist() for start in range(0, len(strings), STRINGS_PER_CALL))
+        return pa.concat_arrays(list(map(encode_words if by_word else encode_texts, few)))
 
     from_words = WordEncoder(encode)
     return (lambda texts: from_words(split_words(texts))) if by_word else encode
