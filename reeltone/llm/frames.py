@@ -112,6 +112,20 @@ def in_tiles(sized: DataFrame, spread_by: str) -> DataFrame:
     return copies.withColumns({"tile": tile, "side": side}).drop("n_strips", "strip", "partner")
 
 
+def in_facing_tiles(sized: DataFrame, is_left: Column, spread_by: str) -> DataFrame:
+    """Like :func:`in_tiles`, for cells in which each left row must meet each right row, and no other.
+
+    Rows bring their cell's numbers of strips, ``n_left`` and ``n_right``. A side that faces no row has no tile.
+    """
+    n_own = F.when(is_left, F.col("n_left")).otherwise(F.col("n_right"))
+    n_facing = F.col("n_left") + F.col("n_right") - n_own
+    copies = sized.where(n_facing > 0).select("*", F.explode(F.sequence(F.lit(0), n_facing - 1)).alias("partner"))
+    strip, partner = F.pmod(F.xxhash64(spread_by), n_own), F.col("partner")
+    tile = F.when(is_left, strip * F.col("n_right") + partner).otherwise(partner * F.col("n_right") + strip)
+    side = F.when(is_left, -1).otherwise(1).cast("byte")
+    return copies.withColumns({"tile": tile, "side": side}).drop("n_left", "n_right", "partner")
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """Return at most ``limit`` rows of a stored table: all whose ``n`` is above a cut, found from a histogram."""
     cut, n_rows = 0, 0

@@ -1,4 +1,9 @@
-"""Near duplicates among embeddings, by an exact metric range join over pivot cells."""
+"""Near duplicates among embeddings, by an exact metric range join over pivot cells.
+
+The triangle inequality is used both ways. It rules out the cells that a vector need not visit. And it proves
+that all vectors within half the radius of one point link with each other, so the core of a large cluster of
+near copies is counted instead of compared. Only the fringe around it is compared with the core.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +18,17 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.batches import offsets_of
 from reeltone.llm.components import Links, connected_components, spanning_stars
-from reeltone.llm.frames import in_tiles, large_cells, lookup, salted_lookup, shuffle_partitions
+from reeltone.llm.frames import in_facing_tiles, in_tiles, large_cells, lookup, salted_lookup, shuffle_partitions
 from reeltone.storage import materialize
 
 MIN_PIVOTS = 4
-MAX_PIVOTS = 1024
 STRIP_ROWS = 4096
 BLOCK_ROWS = 256
+CELL = ["group", "length", "cell"]
+
+# Pivots and centres come from a sample of this size. They decide how the work is divided, never its result.
+SAMPLE_ROWS = 1024
+MIN_SAMPLED_CORE = 8
 
 # Widens every geometric bound, so that rounding can add a candidate but never lose one.
 SLACK = 1e-6
@@ -38,8 +47,8 @@ def find_similar_vectors(
     Vectors of the same group and length link if their cosine is ``min_cosine`` or more, which on the unit
     sphere is a bound on their distance. Each is at home in the cell of its nearest pivot, and is copied to
     the cells whose boundary lies within that distance. Cells then join independently, large ones in tiles
-    of ``strip_rows`` a side, and every link is found exactly once. Equal vectors are compared as one.
-    A component is named after its smallest id, which is the one kept.
+    of ``strip_rows`` a side, and every link is found exactly once. Equal vectors are compared as one, and
+    the cores of large clusters not at all. A component is named after its smallest id, which is the one kept.
 
     A vector links with nothing if its group is null, or if it is null, empty, zero, or holds a null or a
     value that is not finite. A row without an id gets no decision. Of rows that share an id, the one with
@@ -95,34 +104,82 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.
     return home, (steps == 0) | (within_reach & near_plane & receives)
 
 
+def cluster_centres(sample: np.ndarray, radius: float) -> np.ndarray:
+    """Return the means of a sample's tight clusters, so far apart that no link leads from one core to another."""
+    neighbours, centres = _distances(sample, sample) <= radius, sample[:0]
+    sizes = neighbours.sum(axis=1)
+    for row in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= MIN_SAMPLED_CORE)]:
+        centre = sample[neighbours[row]].mean(axis=0, keepdims=True)
+        is_apart = (_distances(centres, centre) > 2 * (radius + SLACK)).all()
+        if is_apart and clusters_of(sample, centre, radius)[0].sum() >= MIN_SAMPLED_CORE:
+            centres = np.vstack([centres, centre])
+    return centres
+
+
+def clusters_of(points: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return whether each point lies in a core, and a matrix of the cores that it may link with."""
+    distances = _distances(points, centres)
+    return (distances <= radius / 2 - SLACK).any(axis=1), distances <= 1.5 * radius + SLACK
+
+
 def _is_comparable(point: Column) -> Column:
     finite = F.forall(point["vector"], lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return point["group"].isNotNull() & finite & F.exists(point["vector"], lambda value: value != 0)
 
 
 def _join_cells(nodes: DataFrame, min_cosine: float, strip_rows: int) -> DataFrame:
-    """Return per tile each linked ``node``, its ``n_links`` there and the smallest node it reaches there."""
-    assign = partial(_assign_cells, _choose_pivots(nodes), math.sqrt(2 - 2 * min_cosine))
-    schema = f"{nodes.schema.toDDL()}, home int, cells array<int>"
-    copies = nodes.mapInArrow(assign, schema).select(
-        *nodes.columns, "home", F.size("vector").alias("length"), F.explode("cells").alias("cell")
+    """Return per tile or core each linked ``node``, its ``n_links`` there and the smallest node it reaches there.
+
+    The cells of the clusters are numbered after those of the pivots. A core's vectors visit no other cell.
+    """
+    radius = math.sqrt(2 - 2 * min_cosine)
+    pivots, centres = _choose_landmarks(nodes, radius)
+    schema = f"{nodes.schema.toDDL()}, home int, in_core boolean, cells array<int>"
+    copies = nodes.mapInArrow(partial(_assign_cells, pivots, centres, radius), schema).select(
+        *nodes.columns, "home", "in_core", F.size("vector").alias("length"), F.explode("cells").alias("cell")
+    )
+    loose = copies.where(F.col("cell") < len(pivots))
+    found = _join_tiles(in_tiles(lookup(loose, large_cells(loose, CELL, strip_rows), CELL, "node"), "node"), min_cosine)
+    if not len(centres):
+        return found
+    return found.union(_join_clusters(materialize(copies.where(F.col("cell") >= len(pivots))), min_cosine, strip_rows))
+
+
+def _join_clusters(members: DataFrame, min_cosine: float, strip_rows: int) -> DataFrame:
+    """Link each core within itself by its totals, and with its fringe by comparisons."""
+    in_core = F.col("in_core")
+    totals = members.groupBy(*CELL).agg(
+        F.min(F.when(in_core, F.col("node"))).alias("root"),
+        F.sum(F.when(in_core, F.col("n_copies"))).alias("core_size"),
+        F.ceil(F.count_if(in_core) / strip_rows).alias("n_left"),
+        F.ceil(F.count_if(~in_core) / strip_rows).alias("n_right"),
     )
-    cell = ["group", "length", "cell"]
-    tiles = in_tiles(lookup(copies, large_cells(copies, cell, strip_rows), cell, "node"), "node")
-    dealt = tiles.repartition(shuffle_partitions(nodes.sparkSession), *cell, "tile")
-    return dealt.groupBy(*cell, "tile").applyInArrow(
+    sized = lookup(members.withColumn("home", F.col("cell")), totals, CELL, "node")
+    within = sized.where(in_core).select("node", (F.col("core_size") - F.col("n_copies")).alias("n_links"), "root")
+    return within.union(_join_tiles(in_facing_tiles(sized, in_core, "node"), min_cosine))
+
+
+def _join_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    needed = tiles.select(*CELL, "tile", "side", "home", "node", "n_copies", "vector")
+    dealt = needed.repartition(shuffle_partitions(tiles.sparkSession), *CELL, "tile")
+    return dealt.groupBy(*CELL, "tile").applyInArrow(
         lambda tile: _join_tile(tile, min_cosine), "node long, n_links long, root long"
     )
 
 
-def _choose_pivots(nodes: DataFrame) -> np.ndarray:
-    """Draw a repeatable sample. Copies multiply with the pivots, so their number grows slowly."""
+def _choose_landmarks(nodes: DataFrame, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return pivots and cluster centres from a repeatable sample.
+
+    Copies multiply with the pivots, so their number grows slowly, and a cluster gets only its centre as one.
+    """
     largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0]
     if not largest:
-        return np.ones((1, 1))
-    n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(largest) // 8))
-    sample = nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("vector").toArrow()
-    return _unit_rows(sample["vector"].combine_chunks())
+        return np.ones((1, 1)), np.ones((0, 1))
+    drawn = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toArrow()
+    sample = _unit_rows(drawn["vector"].combine_chunks())
+    centres = cluster_centres(sample, radius)
+    scattered = sample[~clusters_of(sample, centres, radius)[1].any(axis=1)]
+    return np.vstack([scattered, centres])[-max(MIN_PIVOTS, math.isqrt(largest) // 8) :], centres
 
 
 def _unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
@@ -141,14 +198,20 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _assign_cells(
-    pivots: np.ndarray, radius: float, batches: Iterable[pa.RecordBatch]
+    pivots: np.ndarray, centres: np.ndarray, radius: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    width = pivots.shape[1]
     for batch in batches:
         for start in range(0, len(batch), BLOCK_ROWS):
             block = batch.slice(start, BLOCK_ROWS)
-            home, sent = cells_of(_unit_rows(block["vector"], pivots.shape[1]), pivots, radius)
+            points = _unit_rows(block["vector"], width)
+            (home, sent), (in_core, near) = cells_of(points, pivots, radius), clusters_of(points, centres, radius)
+            # A vector that was cut to the width may be farther from a centre than it seems.
+            in_core &= block["vector"].value_lengths().to_numpy() <= width
+            sent = np.hstack([sent & ~in_core[:, None], near])
             cells = pa.ListArray.from_arrays(offsets_of(sent.sum(axis=1)), sent.nonzero()[1].astype(np.int32))
-            yield block.append_column("home", pa.array(home, pa.int32())).append_column("cells", cells)
+            added = {"home": pa.array(home, pa.int32()), "in_core": pa.array(in_core), "cells": cells}
+            yield pa.record_batch([*block.columns, *added.values()], [*block.schema.names, *added])
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reeltone.llm import queries, simhash
+from reeltone.llm import queries, range_join, simhash
 from reeltone.llm.exact_dedup import find_exact_duplicates, lower_ascii, md5_bytes
-from reeltone.llm.range_join import cells_of, find_similar_vectors
+from reeltone.llm.range_join import cells_of, cluster_centres, clusters_of, find_similar_vectors
 from reeltone.llm.simhash import block_masks, find_near_duplicates
 from tests.helpers import as_tuples, assert_matches_statement, read_rows, statement_of, table_of
 from tests.llm.corpora import ODD_TEXTS, components, documents_of, prose, runs_python
@@ -122,6 +122,32 @@ def test_the_range_join_finds_every_link_once(spark, dimensions, min_cosine, str
     assert as_tuples(found) == plain_similar(rows, min_cosine)
 
 
+def test_clusters_with_cores_and_fringes_lose_no_link(spark):
+    rng = np.random.default_rng(5)
+    middles = np.array([[1, 0, 0, 0], [1, 0.5, 0, 0], [0, 0, 1, 0]])
+    points = np.repeat(middles, 150, axis=0) + rng.normal(size=(450, 4)) * rng.uniform(0, 0.12, (450, 1))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    in_core, near = clusters_of(units, cluster_centres(units, 0.2), 0.2)
+    assert near.shape[1] == 3 and 150 < in_core.sum() < 350 and (near.sum(axis=1) > 1).any()
+
+    rows = [(n, vector, n % 2) for n, vector in enumerate([*points.tolist(), *points[::10].tolist()])]
+    found = find_similar_vectors(table_of(spark, VECTORS, rows), group_column="label", strip_rows=16)
+    assert as_tuples(found) == plain_similar(rows, 0.98)
+
+
+def test_a_tight_cluster_is_linked_without_any_comparison(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "_join_tile", None)
+    vectors = spark.range(50_000).selectExpr("id AS vec_id", "array(1D, id / 1e6, sin(id) / 50) AS embedding")
+    found = find_similar_vectors(vectors).groupBy("n_links", "component_id").count()
+    assert as_tuples(found) == [(49_999, 0, 50_000)]
+
+
+def test_a_vector_longer_than_all_sampled_ones_joins_no_core(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "_choose_landmarks", lambda *_: (np.ones((1, 1)), np.ones((1, 1))))
+    rows = [(0, [1.0], 0), (1, [2.0], 0), (2, [1.0, 0.3], 0), (3, [1.0, -0.3], 0), (4, [1.0, -0.31], 0)]
+    assert as_tuples(find_similar_vectors(table_of(spark, VECTORS, rows))) == plain_similar(rows, 0.98)
+
+
 def test_only_points_near_a_boundary_are_copied():
     points = np.random.default_rng(4).normal(size=(2_000, 3))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
