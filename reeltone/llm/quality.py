@@ -17,6 +17,10 @@ STEPS_PER_NAT = 1000
 # However alike the documents of a language are, its limit is at least this many times their median.
 MIN_HEADROOM = 3.0
 
+# What a text's total cost may exceed its limit by: about the excess of two unknown words. It spares a short
+# sentence that happens to use rare words, and makes no difference to a long text.
+GRACE_NATS = 10.0
+
 Quantiles = tuple[float, float, float]
 
 
@@ -28,11 +32,15 @@ def classify_quality(
     language_column: str = "lang",
     quantiles: Quantiles = (0.25, 0.5, 0.75),
     reach: float = 6.0,
+    longest_run: int | None = 2,
+    max_vocabulary: int = kneser_ney.MAX_VOCABULARY,
 ) -> DataFrame:
     """Return for every id its language, ``trusted``, ``n_words``, ``perplexity``, ``limit`` and ``kept``.
 
     A :mod:`kneser_ney` model is trained on the documents named in ``trusted_ids`` and scores every document.
-    Each language has its own limit, from :func:`perplexity_limits`.
+    ``max_vocabulary`` bounds the distinct words of the trusted sample. A word that stands more than
+    ``longest_run`` times in a row counts as unknown from there on. Each language has its own limit, from
+    :func:`perplexity_limits`, which is raised for a text whose few words are little evidence.
 
     Null is a language like any other. One with only trusted documents has no limit. A null or blank text has
     no perplexity and is rejected, and a long one is scored whole. A row without an id gets no decision. Rows
@@ -47,14 +55,16 @@ def classify_quality(
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted"))
     trusted = broadcast_if_small(trusted.distinct())
     folder = new_run_folder(documents.sparkSession, "quality-model")
-    model = kneser_ney.train_model(rows.join(trusted, "id", "left_semi"), folder)
+    model = kneser_ney.train_model(rows.join(trusted, "id", "left_semi"), folder, max_vocabulary=max_vocabulary)
 
     described = rows.dropna(subset="id").groupBy("id").agg(F.min("language").alias("language"))
-    scored = described.join(kneser_ney.perplexities(rows, model, "id"), "id", "left").join(trusted, "id", "left")
+    perplexities = kneser_ney.perplexities(rows, model, "id", longest_run=longest_run)
+    scored = described.join(perplexities, "id", "left").join(trusted, "id", "left")
     scored = materialize(scored.fillna({"trusted": False, "n_words": 0}))
     key = null_safe_key("language").alias("key")
     limits = perplexity_limits(scored.where(~F.col("trusted")), quantiles, reach).select(key, "limit")
     judged = lookup(scored.select("*", key), limits, ["key"], spread_by="id")
+    judged = judged.withColumn("limit", F.col("limit") * F.exp(GRACE_NATS / (F.col("n_words") + 1)))
     kept = F.isnotnull("perplexity") & (F.isnull("limit") | (F.col("perplexity") <= F.col("limit")))
     names = F.col("id").alias(id_column), F.col("language").alias(language_column)
     return judged.select(*names, "trusted", "n_words", "perplexity", "limit", kept.alias("kept"))
