@@ -85,26 +85,31 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordEncoder:
-    """Assembles the token ids of texts from those of their words, and remembers recent words."""
+    """Assembles the token ids of texts from those of their words, and remembers recent words.
+
+    Each call adds a chunk to the memory, which is thus never copied and never held twice.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode_words = encode_words
         self._forget()
 
     def __call__(self, words: Words) -> pa.ListArray:
-        if self._known.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if self._memory.nbytes > CACHE_BYTES:
             self._forget()
         distinct = words.distinct.cast(pa.string())
         # Looking the remembered words up among these, and not the reverse, needs only a small hash table.
-        matches, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1, np.int32)
-        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        matches, places = pc.index_in(self._memory["word"], distinct), np.full(len(distinct), -1, np.int32)
+        ids = self._memory["ids"].filter(matches.is_valid()).combine_chunks()
+        places[matches.drop_null().to_numpy()] = np.arange(len(ids))
         new = np.flatnonzero(places < 0)
         if len(new):
-            places[new] = len(self._known) + np.arange(len(new))
-            self._known = pa.concat_arrays([self._known, distinct.take(new)])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(distinct.take(new))])
-        by_use = self._ids.take(places[words.uses])
+            places[new] = len(ids) + np.arange(len(new))
+            learned = pa.table({"word": distinct.take(new), "ids": self._encode_words(distinct.take(new))})
+            self._memory = pa.concat_tables([self._memory, learned])
+            ids = pa.concat_arrays([ids, *learned["ids"].chunks])
+        by_use = ids.take(places[words.uses])
         return pa.ListArray.from_arrays(by_use.offsets.take(words.offsets), by_use.values)
 
     def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._memory = pa.schema({"word": pa.string(), "ids": ID_LISTS}).empty_table()
