@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,12 +20,19 @@ ID_LISTS = pa.list_(pa.int32())
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of a few megabytes of a text column. No text is ever divided."""
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(np.cumsum(sizes) // SLICE_BYTES):
             yield batch.slice(start, end - start)
-            # Workers outlive their tasks, and Arrow's allocator would keep all that it ever used.
-            pa.default_memory_pool().release_unused()
+            release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and each allocator would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -8,12 +8,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone.llm.batches import SLICE_BYTES
 from reeltone.storage import materialize, materialize_with_totals
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str) -> Column:
@@ -43,6 +45,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send text to Python a slice at a time, unless it sets a size of its own.
+
+    A batch is held several times over outside the heap. The setting stays, as DataFrames are computed later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute and measure the narrow side of a join on a key without hot values, such as an id.
 
