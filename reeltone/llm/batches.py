@@ -18,12 +18,14 @@ CACHE_BYTES = 48 * 2**20
 ID_LISTS = pa.list_(pa.int32())
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of a few megabytes of a text column. No text is ever divided."""
     release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in runs(np.cumsum(sizes) // SLICE_BYTES):
+        for start, end in runs(np.cumsum(sizes) // slice_bytes):
             yield batch.slice(start, end - start)
             release_memory()
 
@@ -99,12 +101,12 @@ class WordEncoder:
     Each call adds a chunk to the memory, which is thus never copied and never held twice.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], cache_bytes: int = CACHE_BYTES) -> None:
+        self._encode_words, self._cache_bytes = encode_words, cache_bytes
         self._forget()
 
     def __call__(self, words: Words) -> pa.ListArray:
-        if self._memory.nbytes > CACHE_BYTES:
+        if self._memory.nbytes > self._cache_bytes:
             self._forget()
         distinct = words.distinct.cast(pa.string())
         # Looking the remembered words up among these, and not the reverse, needs only a small hash table.

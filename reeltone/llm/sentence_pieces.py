@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,8 +31,12 @@ from reeltone.llm.frames import use_small_batches
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_TRANSITIONS = 2**17
-ROWS_PER_DECODE = 512
+
+# What a task holds beside the model. These trade time for memory, and never change an id.
+SLICE_BYTES = 2 * 2**20
+CACHED_WORD_BYTES = 24 * 2**20
+CACHED_TRANSITIONS = 1_000_003
+ROWS_PER_DECODE = 256
 
 
 def encode_pieces(
@@ -87,11 +91,11 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._merges = spec.model_type == spec.BPE
         self._endings = self._index_endings()
-        self._may_follow = lru_cache(CACHED_TRANSITIONS)(self._survive_merging)
+        self._may_follow = _remembered(self._survive_merging, ["", *self._ids])
         self._stands_alone = np.zeros(256, bool)
         if self._byte_ids:
             self._stands_alone[list(set(range(128)) - set("".join(self._ids).encode()))] = True
-        self._from_words = WordEncoder(self._encode_words)
+        self._from_words = WordEncoder(self._encode_words, CACHED_WORD_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the piece ids of texts that are not null."""
@@ -195,6 +199,24 @@ class PieceModel:
         return symbols == ([left, right] if left else [right])
 
 
+def _remembered(test: Callable[[str, str], bool], pieces: list[str]) -> Callable[[str, str], bool]:
+    """Cache a test of two pieces in eight bytes a pair: its number and the answer. A slot keeps its latest pair."""
+    numbers, n_pieces = {piece: number for number, piece in enumerate(pieces)}, len(pieces)
+    slots = array("q", [-1]) * CACHED_TRANSITIONS
+
+    def answer(left: str, right: str) -> bool:
+        try:
+            pair = numbers[left] * n_pieces + numbers[right]
+        except KeyError:
+            return test(left, right)
+        entry = slots[pair % CACHED_TRANSITIONS]
+        if entry >> 1 != pair:
+            entry = slots[pair % CACHED_TRANSITIONS] = pair << 1 | test(left, right)
+        return entry & 1 == 1
+
+    return answer
+
+
 def _parse_model(definition: bytes) -> sentencepiece_model_pb2.ModelProto:
     model = sentencepiece_model_pb2.ModelProto.FromString(definition)
     kinds, spec = model.SentencePiece, model.trainer_spec
@@ -215,7 +237,7 @@ def _shared_model(frame: DataFrame, model_path: str) -> Broadcast:
 
 def _encode(definition: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = cache(partial(PieceModel, definition.value))
-    for batch in bounded(batches):
+    for batch in bounded(batches, slice_bytes=SLICE_BYTES):
         texts = batch["text"].fill_null("")
         encoded = pa.record_batch({"id": batch["id"], "ids": model().encode(texts), "text": texts})
         for rows in _few_at_a_time(encoded):

@@ -1,7 +1,5 @@
 """The text work within a task, which needs no Spark session."""
 
-from unittest import mock
-
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,9 +18,8 @@ def test_remembering_words_changes_no_ids(calls, cache_bytes):
         asked.extend(words.to_pylist())
         return pa.array([list(word.encode()) for word in words.to_pylist()], batches.ID_LISTS)
 
-    encode = batches.WordEncoder(as_bytes)
-    with mock.patch.object(batches, "CACHE_BYTES", cache_bytes):
-        found = [encode(batches.split_words(pa.array(texts, pa.string()))).to_pylist() for texts in calls]
+    encode = batches.WordEncoder(as_bytes, cache_bytes)
+    found = [encode(batches.split_words(pa.array(texts, pa.string()))).to_pylist() for texts in calls]
     assert found == [[list("".join((text or "").split()).encode()) for text in texts] for texts in calls]
     assert cache_bytes < batches.CACHE_BYTES or len(asked) == len(set(asked))
 
@@ -31,7 +28,6 @@ def test_remembering_words_changes_no_ids(calls, cache_bytes):
 @given(TEXTS)
 def test_slices_hold_every_text_whole_and_in_order(texts):
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-    with mock.patch.object(batches, "SLICE_BYTES", 8):
-        slices = [part["text"].to_pylist() for part in batches.bounded([batch])]
+    slices = [part["text"].to_pylist() for part in batches.bounded([batch], slice_bytes=8)]
     assert sum(slices, []) == texts
     assert all(sum(len((text or "").encode()) for text in part[1:]) < 8 for part in slices)
