@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from reeltone.llm import batches, perfect_hash, queries, token_store
+from reeltone.llm import perfect_hash, queries, token_store
 from reeltone.llm.sentence_pieces import MARK, PieceModel, decode_pieces, encode_pieces
 from reeltone.llm.token_store import write_token_store
 from tests.helpers import as_tuples, read_rows, table_of
@@ -117,8 +117,8 @@ def test_the_search_gives_the_ids_and_texts_of_the_library(model_pair, texts):
 
 
 def test_forgetting_words_changes_no_ids(model_pair, monkeypatch):
-    monkeypatch.setattr(batches, "CACHE_BYTES", 500)
     (own, library), rng = model_pair, random.Random(6)
+    monkeypatch.setattr(own._from_words, "_cache_bytes", 500)
     for text in (prose(rng, 40) for _ in range(10)):
         assert own.encode(pa.array([text])).to_pylist() == [library.encode(text)]
 
