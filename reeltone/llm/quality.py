@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm import kneser_ney
 from reeltone.llm.frames import broadcast_if_small, lookup, null_safe_key
-from reeltone.storage import materialize, new_run_folder
+from reeltone.storage import materialize, new_run_folder, scratch_folder
 
 # Quantiles are exact on a grid of log perplexity, whose histogram stays small for any number of documents.
 STEPS_PER_NAT = 1000
@@ -21,6 +22,9 @@ MIN_HEADROOM = 3.0
 # sentence that happens to use rare words, and makes no difference to a long text.
 GRACE_NATS = 10.0
 
+# The trusted documents are divided into this many folds, each scored by a model of the others.
+N_FOLDS = 2
+
 Quantiles = tuple[float, float, float]
 
 
@@ -40,12 +44,14 @@ def classify_quality(
     A :mod:`kneser_ney` model is trained on the documents named in ``trusted_ids`` and scores every document.
     ``max_vocabulary`` bounds the distinct words of the trusted sample. A word that stands more than
     ``longest_run`` times in a row counts as unknown from there on. Each language has its own limit, from
-    :func:`perplexity_limits`, which is raised for a text whose few words are little evidence.
-
-    Null is a language like any other. One with only trusted documents has no limit. A null or blank text has
-    no perplexity and is rejected, and a long one is scored whole. A row without an id gets no decision. Rows
-    that share an id are one document, in the least of their languages. Without trusted text, all documents
-    with words are kept. No rows give no rows.
+    :func:`perplexity_limits`, which is raised for a text whose few words are little evidence. Limits come from
+    trusted documents alone, each scored by a model that has not seen it, so no other document can move them.
+
+    Null is a language like any other. One without trusted text gets the limit of all trusted text together,
+    which words unknown to the model do not meet. A null or blank text has no perplexity and is rejected, and a
+    long one is scored whole. A row without an id gets no decision. Rows that share an id are one document, in
+    the least of their languages. With too little trusted text to fill two folds, all documents with words are
+    kept. No rows give no rows.
     """
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"),
@@ -54,17 +60,24 @@ def classify_quality(
     )
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted"))
     trusted = broadcast_if_small(trusted.distinct())
+    sample = rows.join(trusted, "id", "left_semi")
+    held_out = _score_out_of_fold(rows, kneser_ney.families(sample, "id"), longest_run, max_vocabulary)
     folder = new_run_folder(documents.sparkSession, "quality-model")
-    model = kneser_ney.train_model(rows.join(trusted, "id", "left_semi"), folder, max_vocabulary=max_vocabulary)
+    model = kneser_ney.train_model(sample, folder, max_vocabulary=max_vocabulary)
 
     described = rows.dropna(subset="id").groupBy("id").agg(F.min("language").alias("language"))
     perplexities = kneser_ney.perplexities(rows, model, "id", longest_run=longest_run)
     scored = described.join(perplexities, "id", "left").join(trusted, "id", "left")
     scored = materialize(scored.fillna({"trusted": False, "n_words": 0}))
+    # A family counts once, so that a crowd of trusted near copies does not set the limit of its language.
+    by_family = held_out.join(scored.select("id", "language"), "id").groupBy("language", "family")
+    usual = materialize(by_family.agg(F.max("perplexity").alias("perplexity")))
     key = null_safe_key("language").alias("key")
-    limits = perplexity_limits(scored.where(~F.col("trusted")), quantiles, reach).select(key, "limit")
+    limits = perplexity_limits(usual, quantiles, reach).select(key, "limit")
+    pooled = perplexity_limits(usual.withColumn("language", F.lit("all")), quantiles, reach).first()
+    limit = F.coalesce("limit", F.lit(pooled["limit"] if pooled else None))
     judged = lookup(scored.select("*", key), limits, ["key"], spread_by="id")
-    judged = judged.withColumn("limit", F.col("limit") * F.exp(GRACE_NATS / (F.col("n_words") + 1)))
+    judged = judged.withColumn("limit", limit * F.exp(GRACE_NATS / (F.col("n_words") + 1)))
     kept = F.isnotnull("perplexity") & (F.isnull("limit") | (F.col("perplexity") <= F.col("limit")))
     names = F.col("id").alias(id_column), F.col("language").alias(language_column)
     return judged.select(*names, "trusted", "n_words", "perplexity", "limit", kept.alias("kept"))
@@ -74,8 +87,8 @@ def perplexity_limits(scored: DataFrame, quantiles: Quantiles, reach: float) ->
     """Return the ``limit`` of each ``language``, from the ``perplexity`` of documents new to the model.
 
     On a log scale it lies above the middle quantile by ``reach`` times the distance to the nearer of the
-    other two. Unlike a cut at a fixed quantile, this spares a clean corpus, and neither much junk nor many
-    passages that the model knows by heart can stretch it. Copies of a text count once.
+    other two. Unlike a cut at a fixed quantile, this spares a clean corpus, and a long tail on one side, such
+    as passages that the model knows by heart, does not stretch it. Copies of a text count once.
     """
     step = F.ceil(F.log("perplexity") * STEPS_PER_NAT).alias("step")
     distinct = scored.dropna(subset="perplexity").select("language", "perplexity").distinct()
@@ -83,3 +96,22 @@ def perplexity_limits(scored: DataFrame, quantiles: Quantiles, reach: float) ->
     low, middle, high = (F.percentile("step", share, F.col("count")) / STEPS_PER_NAT for share in quantiles)
     margin = F.greatest(reach * F.least(middle - low, high - middle), F.lit(math.log(MIN_HEADROOM)))
     return histogram.groupBy("language").agg(F.exp(middle + margin).alias("limit"))
+
+
+def _score_out_of_fold(rows: DataFrame, families: DataFrame, longest_run: int | None, max_vocabulary: int) -> DataFrame:
+    """Add to each ``id`` of ``families`` its ``perplexity`` under a model that has seen none of its ``family``."""
+    fold = F.pmod(F.xxhash64("family"), N_FOLDS)
+    families = materialize(families)
+    filled = sorted(number for (number,) in families.select(fold).distinct().collect())
+    if len(filled) < 2:
+        return families.withColumn("perplexity", F.lit(None).cast("double"))
+    scores = []
+    for number in filled:
+        inside, outside = (
+            rows.join(broadcast_if_small(families.where(chosen).select("id")), "id", "left_semi")
+            for chosen in (fold == number, fold != number)
+        )
+        with scratch_folder(rows.sparkSession) as folder:
+            model = kneser_ney.train_model(outside, folder, max_vocabulary=max_vocabulary)
+            scores.append(kneser_ney.perplexities(inside, model, "id", n_waves=1, longest_run=longest_run))
+    return families.join(reduce(lambda left, right: left.union(right), scores).drop("n_words"), "id")

@@ -8,6 +8,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,6 +46,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in shared storage, and remove it with its content when the block ends."""
+    folder = new_run_folder(spark, "scratch")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, so that later steps survive a lost executor."""
     shared_folder(frame.sparkSession)
