@@ -23,11 +23,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Map each ``node`` of the links to ``root``, the smallest node it reaches. Roots get no row.
 
     Each round contracts the links that meet in a task into stars, then lets every node skip to the root
-    of its root, which halves long chains. Links that are counted to fit one task need no further round.
+    of its root, which halves long chains. Links of any number are dealt over several tasks, and this repeats
+    until every node has a single link, to a root.
     """
+    min_tasks = max(2, links.sparkSession.sparkContext.defaultParallelism)
     forest, (n_links,) = materialize_with_totals(links.select("node", "root"), F.count("*"))
-    while n_links > links_per_task:
-        dealt = forest.repartition(math.ceil(n_links / links_per_task), "node")
+    while n_links:
+        dealt = forest.repartition(max(min_tasks, math.ceil(n_links / links_per_task)), "node")
         # A checkpoint would keep Spark's size estimate, whose digits multiply with every self-join.
         stars = stored(dealt.mapInArrow(_contract_partition, LINK_SCHEMA), new_run_folder(links.sparkSession, "stars"))
         parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
@@ -36,8 +38,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         )
         forest = skipped.select("node", F.coalesce("above", "root").alias("root"))
         if not n_skips and forest.select("node").distinct().count() == n_links:
-            return forest
-    return materialize(forest.repartition(1).mapInArrow(_contract_partition, LINK_SCHEMA))
+            break
+    return forest
 
 
 def spanning_stars(chunks: Iterable[Links]) -> Links:
