@@ -24,12 +24,17 @@ def bounded(
     """Cut batches into slices of a few megabytes of a text column. No text is ever divided."""
     release_memory()
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in runs(np.cumsum(sizes) // slice_bytes):
-            yield batch.slice(start, end - start)
+        for part in slices(batch, column, slice_bytes):
+            yield part
             release_memory()
 
 
+def slices(batch: pa.RecordBatch, column: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut one batch between rows, about every ``slice_bytes`` of a text or binary column."""
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+    return (batch.slice(start, end - start) for start, end in runs(np.cumsum(sizes) // slice_bytes))
+
+
 def release_memory() -> None:
     """Return freed memory to the system. Workers outlive their tasks, and each allocator would keep its peak."""
     pa.default_memory_pool().release_unused()

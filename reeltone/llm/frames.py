@@ -54,6 +54,19 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a block send rows to Python a slice at a time, unless the session sets a size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute and measure the narrow side of a join on a key without hot values, such as an id.
 
@@ -72,11 +85,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a table of scalar columns, and tell whether it may be broadcast."""
+    """Store a table of scalars and lists of numbers, and tell whether it may be broadcast."""
     row_bytes = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += 16 + 8 * F.coalesce(F.array_size(name), F.lit(0))
     measured, (n_bytes,) = materialize_with_totals(table, F.sum(row_bytes))
     return measured, (n_bytes or 0) <= BROADCAST_LIMIT_BYTES
 

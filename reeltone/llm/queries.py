@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.llm import language_id, mixing, sharding, warc
+from reeltone.llm.alignment import align_tokenizers
 from reeltone.llm.exact_dedup import find_exact_duplicates, lower_ascii
 from reeltone.llm.frames import text_or_empty
+from reeltone.llm.line_dedup import drop_repeated_lines
+from reeltone.llm.merkle import Manifest, write_manifest
 from reeltone.llm.quality import classify_quality
 from reeltone.llm.range_join import find_similar_vectors
 from reeltone.llm.sentence_pieces import encode_pieces
 from reeltone.llm.simhash import find_near_duplicates
 from reeltone.llm.token_store import write_token_store
 from reeltone.sources.tables import Tables
-from reeltone.storage import join_path, new_run_folder
+from reeltone.storage import join_path, new_run_folder, scratch_folder
 
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
-PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 N_SHARDS, ROW_OVERHEAD_BYTES = 24, 8
 SOURCE_WEIGHTS = (1, 2, 3)
+MANIFEST_FIELDS = ("source", "lang", "n_chars", "text")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,6 +49,11 @@ def weighted_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.Mix(documents, mixing.word_count(), mixing.cyclic_weights(SOURCE_WEIGHTS), 1.0, 3)
 
 
+def document_manifest(documents: DataFrame, folder: str) -> Manifest:
+    """Pin every column of the documents, with a subroot for each language."""
+    return write_manifest(documents, folder, MANIFEST_FIELDS, group_column="lang")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and describe each page as it is read back."""
     folder = new_run_folder(spark, "warc")
@@ -123,5 +132,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that three or more documents hold from all but the latest, and digest what is left."""
+    cut = drop_repeated_lines(_documents(spark, data_dir), min_documents=3, min_length=20, keeper=F.max)
+    n_dropped = F.size("dropped").cast("long").alias("n_dropped")
+    return cut.select("doc_id", "n_lines", n_dropped, F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level tokens with its sentence pieces, and tell how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    paths = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    with scratch_folder(spark) as folder:
+        corpus = align_tokenizers(_documents(spark, data_dir), *paths, join_path(folder, "ids"))
+        return corpus.summaries(corpus.pair_counts(), digest).withColumnRenamed("groups", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read_texts("documents", "doc_id")

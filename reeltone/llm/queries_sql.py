@@ -24,3 +24,23 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM contents
 WINDOW copies AS (PARTITION BY content)
 """
+
+REPEATED_LINES = r"""
+WITH texts AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS position, unnest(lines) AS line FROM texts
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), repeated AS (
+    SELECT key, max(doc_id) AS keep_id FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keep_id) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (keep_id IS NULL OR doc_id = keep_id), ''))
+           AS kept_sha256
+FROM keyed LEFT JOIN repeated USING (key)
+GROUP BY doc_id
+"""

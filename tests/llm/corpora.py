@@ -7,7 +7,10 @@ from tests.helpers import table_of
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators give to columns of their own.
-CLASHING = "id key hash salt content node root fingerprint kept keep_id size row draw copies name n".split()
+CLASHING = (
+    "id key hash salt content node root fingerprint kept keep_id size row draw copies name n "
+    "version position lines dropped a b groups group digest index tree leaf proof"
+).split()
 
 ODD_TEXTS = [
     None,
@@ -36,6 +39,11 @@ def prose(rng: random.Random, n_words: int, syllables: str = "ta ri on el mu sa"
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n_words))
 
 
+def in_order(rows):
+    """Sort tuples as ``as_tuples`` does, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def components(nodes, links):
     """Map each node to the smallest node that it reaches."""
     label = {node: node for node in nodes}
