@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 2**20
 
+# The schemes under which Hadoop knows a store that PyArrow names otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def inside(folder: str, name: str) -> str:
     """Return the path or URI of a file in a folder."""
@@ -77,7 +80,13 @@ def exists(path: str) -> bool:
     return system.get_file_info(location).is_file
 
 
+def arrow_uri(uri: str) -> str:
+    """Return the URI under which PyArrow finds what Spark finds under the given one."""
+    scheme, _, rest = uri.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme.lower(), scheme)}:{rest.replace(' ', '%20')}"
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if ":/" in path:
-        return fs.FileSystem.from_uri(path.replace(" ", "%20"))
+        return fs.FileSystem.from_uri(arrow_uri(path))
     return fs.LocalFileSystem(), os.path.abspath(path)

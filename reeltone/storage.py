@@ -1,6 +1,7 @@
 """Shared storage: where intermediate results live, and the few file operations that jobs need.
 
 Paths go through Hadoop's file system API, so they may name HDFS, an object store or a local disk.
+Nothing here removes a path that it is given: only a scratch folder or a checkpoint that it has just made.
 """
 
 from __future__ import annotations
@@ -9,12 +10,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reeltone.session import configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class StoredSize(NamedTuple):
@@ -46,16 +50,36 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder in shared storage, and remove it with its content when the block ends."""
-    folder = new_run_folder(spark, "scratch")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
+class ScratchFolder(AbstractContextManager):
+    """A folder under a fresh name in ``parent``, which its maker may remove. A ``with`` block does so at its end."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark, self._path = spark, join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
+
+    @property
+    def path(self) -> str:
+        """Where the folder comes into being with its first file."""
+        return self._path
+
+    def remove(self) -> None:
+        """Remove the folder with its content."""
+        _remove(self._spark, self._path)
+
+    def __enter__(self) -> str:
+        return self._path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """Return a new scratch folder in shared storage."""
+    return ScratchFolder(spark, shared_folder(spark), "scratch")
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each job of a block as it ends, instead of at some later time."""
+    return configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -74,6 +98,21 @@ def materialize_with_totals(frame: DataFrame, *aggregates: Column) -> tuple[Data
     return materialize(frame.observe(observation, *named)), list(observation.get.values())
 
 
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``frame`` for the length of a block. Whatever is computed from it must be done by the end."""
+    with _removing_checkpoint(materialize(frame)) as stored:
+        yield stored
+
+
+@contextmanager
+def held_with_totals(frame: DataFrame, *aggregates: Column) -> Iterator[tuple[DataFrame, list]]:
+    """Do what :func:`materialize_with_totals` does, for the length of a block."""
+    stored, totals = materialize_with_totals(frame, *aggregates)
+    with _removing_checkpoint(stored):
+        yield stored, totals
+
+
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder path or URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -121,6 +160,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+@contextmanager
+def _removing_checkpoint(stored: DataFrame) -> Iterator[DataFrame]:
+    """Spark itself removes a checkpoint only if it is told to, and then only after a garbage collection."""
+    path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        _remove(stored.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import ClassVar
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltone.session import concurrently
+from reeltone.session import concurrently, configured
 from reeltone.sources.batches import BatchTables, Table
 from reeltone.sources.tables import Tables
 from reeltone.storage import join_path
@@ -70,7 +69,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", join_path(self.folder, "_checkpoint"))
         )
         partitions = {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}
-        with _configured(self.spark, {**STATE_STORE, **partitions}):
+        # A query takes its own copy of the options as it starts.
+        with configured(self.spark, {**STATE_STORE, **partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame, n_partitions: int | None = None) -> None:
@@ -100,19 +100,3 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
         return rows.groupBy(*keys).agg(*counts)
 
     return merge
-
-
-@contextmanager
-def _configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options while a query starts and takes its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
