@@ -78,13 +78,13 @@ def counts_of_counts(counts: np.ndarray) -> list[int]:
     return [int(np.count_nonzero(counts == count)) for count in range(1, 5)]
 
 
-def estimate_discounts(tallies: Sequence[int]) -> np.ndarray:
-    """Return Chen and Goodman's discounts for counts of 0, 1, 2, and 3 or more, from counts of counts."""
+def estimate_discounts(tallies: Sequence[int]) -> np.ndarray | None:
+    """Return Chen and Goodman's discounts for counts of 0, 1, 2, and 3 or more, if the counts of counts give any."""
     if not all(tallies):
-        return np.array(FALLBACK_DISCOUNTS)
+        return None
     n, count = np.array(tallies, float), np.arange(1, 4)
     discounts = count - (count + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
-    return np.array([0, *discounts] if (discounts > 0).all() else FALLBACK_DISCOUNTS)
+    return np.array([0, *discounts]) if (discounts > 0).all() else None
 
 
 class Smoothed:
@@ -97,6 +97,9 @@ class Smoothed:
         self._own = (counts.astype(np.float32) - withheld) / np.repeat(totals, np.diff(starts, append=len(keys)))
         self._spare = np.add.reduceat(withheld, starts) / totals
 
+    def __len__(self) -> int:
+        return len(self._keys)
+
     def probability(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
         """Return each n-gram's discounted share, plus its context's spare mass times the lower order's."""
         spare = look_up(self._contexts, self._spare, keys >> ID_BITS, 1.0)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from functools import reduce
+from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm import kneser_ney
-from reeltone.llm.frames import broadcast_if_small, lookup, null_safe_key
-from reeltone.storage import materialize, new_run_folder, scratch_folder
+from reeltone.llm.frames import broadcast_if_small, lookup, null_safe_key, small_batches
+from reeltone.storage import join_path, materialize, materialize_with_totals, scratch_folder
+
+logger = logging.getLogger(__name__)
 
 # Quantiles are exact on a grid of log perplexity, whose histogram stays small for any number of documents.
 STEPS_PER_NAT = 1000
@@ -25,9 +29,16 @@ GRACE_NATS = 10.0
 # The trusted documents are divided into this many folds, each scored by a model of the others.
 N_FOLDS = 2
 
+# The reasons for a decision.
+NO_WORDS, TRUSTED, UNJUDGED, LIKELY, UNLIKELY = "no_words", "trusted", "no_trusted_text", "likely", "unlikely"
+
 Quantiles = tuple[float, float, float]
 
 
+class TooLittleTrustedText(ValueError):
+    """The trusted documents do not fill two folds, so nothing shows how the model scores text that is new to it."""
+
+
 def classify_quality(
     documents: DataFrame,
     trusted_ids: DataFrame,
@@ -38,21 +49,29 @@ def classify_quality(
     reach: float = 6.0,
     longest_run: int | None = 2,
     max_vocabulary: int = kneser_ney.MAX_VOCABULARY,
+    other_languages: Literal["keep", "reject", "pool"] = "keep",
+    allow_untrained: bool = False,
 ) -> DataFrame:
-    """Return for every id its language, ``trusted``, ``n_words``, ``perplexity``, ``limit`` and ``kept``.
+    """Return for every id its language, ``trusted``, ``n_words``, ``perplexity``, ``limit``, ``reason`` and ``kept``.
 
-    A :mod:`kneser_ney` model is trained on the documents named in ``trusted_ids`` and scores every document.
+    A :mod:`kneser_ney` model is trained on the documents named in ``trusted_ids`` and scores all others. The
+    trusted ones are scored out of fold, by a model that has seen neither them nor most of their near copies.
     ``max_vocabulary`` bounds the distinct words of the trusted sample. A word that stands more than
     ``longest_run`` times in a row counts as unknown from there on. Each language has its own limit, from
     :func:`perplexity_limits`, which is raised for a text whose few words are little evidence. Limits come from
-    trusted documents alone, each scored by a model that has not seen it, so no other document can move them.
+    the trusted documents alone, which are kept, so no other document can move them.
+
+    Null is a language like any other. One without trusted text has no limit, and ``other_languages`` says whether
+    to ``keep`` or ``reject`` it. ``pool`` gives it the limit of all trusted text together, which suits only a
+    language whose words the model knows. If there are words to judge but too few trusted texts to fill two folds,
+    :class:`TooLittleTrustedText` is raised, or with ``allow_untrained`` no language has a limit.
 
-    Null is a language like any other. One without trusted text gets the limit of all trusted text together,
-    which words unknown to the model do not meet. A null or blank text has no perplexity and is rejected, and a
-    long one is scored whole. A row without an id gets no decision. Rows that share an id are one document, in
-    the least of their languages. With too little trusted text to fill two folds, all documents with words are
-    kept. No rows give no rows.
+    A null or blank text has no perplexity and is rejected, and a long one is scored whole. A text just at its limit
+    is kept. A row without an id gets no decision. Rows that share an id are one document, in the least of their
+    languages. No rows give no rows.
     """
+    if other_languages not in ("keep", "reject", "pool"):
+        raise ValueError("Choose one of 'keep', 'reject' and 'pool' for other_languages.")
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(text_column).alias("text"),
@@ -60,27 +79,35 @@ def classify_quality(
     )
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted"))
     trusted = broadcast_if_small(trusted.distinct())
-    sample = rows.join(trusted, "id", "left_semi")
-    held_out = _score_out_of_fold(rows, kneser_ney.families(sample, "id"), longest_run, max_vocabulary)
-    folder = new_run_folder(documents.sparkSession, "quality-model")
-    model = kneser_ney.train_model(sample, folder, max_vocabulary=max_vocabulary)
-
+    perplexities = _score(rows.drop("language"), trusted, longest_run, max_vocabulary, allow_untrained)
     described = rows.dropna(subset="id").groupBy("id").agg(F.min("language").alias("language"))
-    perplexities = kneser_ney.perplexities(rows, model, "id", longest_run=longest_run)
     scored = described.join(perplexities, "id", "left").join(trusted, "id", "left")
     scored = materialize(scored.fillna({"trusted": False, "n_words": 0}))
+
     # A family counts once, so that a crowd of trusted near copies does not set the limit of its language.
-    by_family = held_out.join(scored.select("id", "language"), "id").groupBy("language", "family")
+    by_family = scored.dropna(subset="family").groupBy("language", "family")
     usual = materialize(by_family.agg(F.max("perplexity").alias("perplexity")))
-    key = null_safe_key("language").alias("key")
+    key, limit = null_safe_key("language").alias("key"), F.col("limit")
     limits = perplexity_limits(usual, quantiles, reach).select(key, "limit")
-    pooled = perplexity_limits(usual.withColumn("language", F.lit("all")), quantiles, reach).first()
-    limit = F.coalesce("limit", F.lit(pooled["limit"] if pooled else None))
+    if other_languages == "pool":
+        pooled = perplexity_limits(usual.withColumn("language", F.lit("all")), quantiles, reach)
+        limit = F.coalesce(limit, pooled.select("limit").scalar())
     judged = lookup(scored.select("*", key), limits, ["key"], spread_by="id")
     judged = judged.withColumn("limit", limit * F.exp(GRACE_NATS / (F.col("n_words") + 1)))
-    kept = F.isnotnull("perplexity") & (F.isnull("limit") | (F.col("perplexity") <= F.col("limit")))
+    reason = (
+        F.when(F.isnull("perplexity"), NO_WORDS)
+        .when(F.col("trusted"), TRUSTED)
+        .when(F.isnull("limit"), UNJUDGED)
+        .when(F.col("perplexity") <= F.col("limit"), LIKELY)
+        .otherwise(UNLIKELY)
+    )
+    judged, (n_unjudged,) = materialize_with_totals(judged, F.count_if(reason == UNJUDGED))
+    if n_unjudged:
+        logger.warning("%d document(s) are in languages without trusted text, and were not judged.", n_unjudged)
+    kept = ~reason.isin(NO_WORDS, UNLIKELY, *([UNJUDGED] if other_languages == "reject" else []))
     names = F.col("id").alias(id_column), F.col("language").alias(language_column)
-    return judged.select(*names, "trusted", "n_words", "perplexity", "limit", kept.alias("kept"))
+    figures = "trusted", "n_words", "perplexity", "limit"
+    return judged.select(*names, *figures, reason.alias("reason"), kept.alias("kept"))
 
 
 def perplexity_limits(scored: DataFrame, quantiles: Quantiles, reach: float) -> DataFrame:
@@ -98,20 +125,31 @@ def perplexity_limits(scored: DataFrame, quantiles: Quantiles, reach: float) ->
     return histogram.groupBy("language").agg(F.exp(middle + margin).alias("limit"))
 
 
-def _score_out_of_fold(rows: DataFrame, families: DataFrame, longest_run: int | None, max_vocabulary: int) -> DataFrame:
-    """Add to each ``id`` of ``families`` its ``perplexity`` under a model that has seen none of its ``family``."""
-    fold = F.pmod(F.xxhash64("family"), N_FOLDS)
-    families = materialize(families)
-    filled = sorted(number for (number,) in families.select(fold).distinct().collect())
-    if len(filled) < 2:
-        return families.withColumn("perplexity", F.lit(None).cast("double"))
-    scores = []
-    for number in filled:
-        inside, outside = (
-            rows.join(broadcast_if_small(families.where(chosen).select("id")), "id", "left_semi")
-            for chosen in (fold == number, fold != number)
-        )
-        with scratch_folder(rows.sparkSession) as folder:
-            model = kneser_ney.train_model(outside, folder, max_vocabulary=max_vocabulary)
-            scores.append(kneser_ney.perplexities(inside, model, "id", n_waves=1, longest_run=longest_run))
-    return families.join(reduce(lambda left, right: left.union(right), scores).drop("n_words"), "id")
+def _score(
+    texts: DataFrame, trusted: DataFrame, longest_run: int | None, max_vocabulary: int, allow_untrained: bool
+) -> DataFrame:
+    """Return ``n_words`` and ``perplexity`` by ``id``, and the ``family`` of the documents that can set limits.
+
+    The trusted texts are copied out once. The copy and the models of the folds go before the others are scored.
+    """
+    spark, folds = texts.sparkSession, range(N_FOLDS)
+    score = partial(kneser_ney.perplexities, id_column="id", longest_run=longest_run)
+    with scratch_folder(spark) as model_folder, small_batches(spark):
+        with scratch_folder(spark) as folder:
+            texts.join(trusted, "id", "left_semi").write.parquet(join_path(folder, "sample"), compression="zstd")
+            sample = spark.read.schema(texts.schema).parquet(join_path(folder, "sample"))
+            families = kneser_ney.families(sample, "id").withColumn("fold", F.pmod(F.xxhash64("family"), N_FOLDS))
+            families = broadcast_if_small(families)
+            is_trained = families.select("fold").distinct().count() > 1
+            if not (is_trained or allow_untrained or texts.dropna().where(F.col("text").rlike(r"\S")).isEmpty()):
+                raise TooLittleTrustedText(
+                    f"{families.count()} trusted document(s) have words, and they do not fill two folds. That takes "
+                    "two unlike texts at the very least. Sound limits take some dozens in each language."
+                )
+            sample = sample.join(families, "id")
+            without = {join_path(folder, f"without-{left}"): [fold for fold in folds if fold != left] for left in folds}
+            *of_folds, model = kneser_ney.train_models(sample, {**without, model_folder: folds}, max_vocabulary)
+            scores = [score(sample.where(F.col("fold") == fold), of_folds[fold], n_waves=1) for fold in folds]
+        scores.append(score(texts.join(trusted, "id", "left_anti"), model))
+    setting_limits = families.where(F.lit(is_trained)).select("id", "family")
+    return reduce(lambda left, right: left.union(right), scores).join(setting_limits, "id", "left")

@@ -2,6 +2,8 @@
 
 import random
 
+import xxhash
+
 from tests.helpers import table_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -39,6 +41,15 @@ def prose(rng: random.Random, n_words: int, syllables: str = "ta ri on el mu sa"
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n_words))
 
 
+def spark_hash(*values):
+    """Return, unsigned, what ``xxhash64`` makes of bytes and 64-bit numbers."""
+    hashed = 42
+    for value in values:
+        content = value if isinstance(value, bytes) else (value % 2**64).to_bytes(8, "little")
+        hashed = xxhash.xxh64_intdigest(content, hashed)
+    return hashed
+
+
 def in_order(rows):
     """Sort tuples as ``as_tuples`` does, nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 import regex
+import xxhash
 
-from reeltone.llm import kneser_ney, language_id, ngram_counts, queries
-from reeltone.llm.quality import classify_quality, perplexity_limits
+from reeltone.llm import kneser_ney, language_id, ngram_counts, quality, queries
+from reeltone.llm.quality import TooLittleTrustedText, classify_quality, perplexity_limits
 from tests.helpers import as_dicts, as_tuples, read_rows, table_of
-from tests.llm.corpora import ODD_TEXTS, documents_of, prose
+from tests.llm.corpora import ODD_TEXTS, documents_of, prose, spark_hash
 
 SYLLABLES = {"aa": "ta ri on el mu sa", "bb": "kö zu pf on ich", "cc": "ñu ción que ta ga"}
 
@@ -50,8 +52,13 @@ class PlainKneserNey:
         if not (seen := self.followers.get(context)):
             return lower
         discount, count = self.discounts[len(context) + 1], seen.get(word, 0)
-        spare = sum(discount[min(other, 3)] for other in seen.values())
-        return (count - discount[min(count, 3)] + spare * lower) / sum(seen.values())
+        spare, total = self.spare_and_total(context)
+        return (count - discount[min(count, 3)] + spare * lower) / total
+
+    @cache
+    def spare_and_total(self, context):
+        counts = self.followers[context].values()
+        return sum(self.discounts[len(context) + 1][min(count, 3)] for count in counts), sum(counts)
 
     def perplexity(self, text):
         shares = [self.probability(gram[:2], gram[2]) for gram in self.trigrams(text)]
@@ -70,7 +77,7 @@ def test_sharded_perplexities_equal_those_of_one_whole_model(spark, tmp_path, sh
     training = documents_of(spark, enumerate(trusted))
     model = kneser_ney.train_model(training, str(tmp_path), shard_trigrams=shard_trigrams)
     assert list(model.trigrams.discounts) == pytest.approx(plain.discounts[3]) != ngram_counts.FALLBACK_DISCOUNTS
-    assert model.layout.n_parts.max() > 1
+    assert model.trigrams.is_estimated and model.layout.n_parts.max() > 1
     assert (len(model.layout.n_parts) > kneser_ney.N_GROUPS) == (shard_trigrams == 200)
 
     texts = [*trusted[-30:-1], *(prose(rng, 40, syllables) for syllables in SYLLABLES.values() for _ in range(9))]
@@ -100,6 +107,12 @@ def test_too_large_a_vocabulary_is_met_by_a_sample_of_whole_texts(spark, tmp_pat
     assert len(scores) == 2 and 135 <= 3 * scores[min(scores)] == len(model.layout.ids) <= 150
 
 
+def test_fixed_discounts_are_logged_and_recorded(spark, tmp_path, caplog):
+    model = kneser_ney.train_model(documents_of(spark, [(1, "too few words")]), str(tmp_path))
+    assert not model.trigrams.is_estimated and tuple(model.trigrams.discounts) == ngram_counts.FALLBACK_DISCOUNTS
+    assert "no discounts for 3-grams" in caplog.text
+
+
 def test_counts_survive_packing():
     keys, values = np.array([0, 0, 5, 2**40, 2**63 - 1]), np.array([1, 0, 2**35, 255, 256])
     assert np.array_equal(ngram_counts.unpack(ngram_counts.pack(keys, values)), (keys, values))
@@ -120,7 +133,8 @@ def test_quality_of_odd_rows_with_and_without_trusted_text(spark):
     documents = documents_of(spark, [*rows, rows[99], (None, "no id", "aa")])
     for n_trusted, rejected in ((60, [100, 101, 102]), (0, [101, 102])):
         trusted = table_of(spark, "doc_id long", zip([*range(n_trusted), *range(n_trusted), None]))
-        decisions = as_tuples(classify_quality(documents, trusted).select("doc_id", "trusted", "kept"))
+        judged = classify_quality(documents, trusted, allow_untrained=not n_trusted)
+        decisions = as_tuples(judged.select("doc_id", "trusted", "kept"))
         assert decisions == [(n, n < n_trusted, n not in rejected) for n in range(104)]
     assert classify_quality(documents_of(spark, []), trusted).isEmpty()
 
@@ -134,9 +148,10 @@ def test_stuttering_goes_and_a_short_text_of_rare_words_stays(spark):
     assert as_tuples(decisions.where("NOT kept").select("doc_id")) == [(100,), (101,)]
 
 
-def judge(spark, rows, trusted_ids):
+def judge(spark, rows, trusted_ids, **options):
     """Return the limit of each document, and the ids of those rejected."""
-    decisions = classify_quality(documents_of(spark, rows), table_of(spark, "doc_id long", zip(trusted_ids))).collect()
+    trusted = table_of(spark, "doc_id long", zip(trusted_ids))
+    decisions = classify_quality(documents_of(spark, rows), trusted, **options).collect()
     return {row.doc_id: row.limit for row in decisions}, {row.doc_id for row in decisions if not row.kept}
 
 
@@ -171,17 +186,73 @@ def test_near_copies_with_a_third_of_the_rows_change_no_decision(spark, balanced
     assert are_trusted or {doc_id: limits[doc_id] for doc_id in expected} == expected
 
 
-def test_junk_goes_in_a_language_without_trusted_text(spark, balanced):
+def test_the_pooled_limit_rejects_junk_in_a_language_without_trusted_text(spark, balanced):
     rng, (texts, _) = random.Random(17), balanced
     # Junk, made up for the test.
     junk = [(200 + n, " | ".join(prose(rng, 20 + n).split()), "zz") for n in range(100)]
-    _, rejected = judge(spark, [*enumerate(texts), *junk, (300, prose(rng, 80), "zz")], range(120))
-    assert rejected == set(range(199, 300))
-
-
-def test_a_single_trusted_text_sets_no_limit(spark):
-    rows = enumerate(["ta ri on el", "ta ri mu sa", None, " "])
-    assert judge(spark, rows, [0, 2, 3]) == (dict.fromkeys(range(4)), {2, 3})
+    rows = [*enumerate(texts), *junk, (300, prose(rng, 80), "zz")]
+    assert judge(spark, rows, range(120), other_languages="pool")[1] == set(range(199, 300))
+
+
+@pytest.mark.parametrize("options", [{}, {"other_languages": "reject"}])
+def test_a_language_of_unseen_words_is_left_unjudged(spark, balanced, caplog, options):
+    rng, (texts, _) = random.Random(18), balanced
+    foreign = [(200 + n, prose(rng, 80, "kö zu pf ich"), "zz") for n in range(30)]
+    trusted = table_of(spark, "doc_id long", zip(range(120)))
+    decisions = classify_quality(documents_of(spark, [*enumerate(texts), *foreign]), trusted, **options)
+    expected = [(199, "unlikely", False), *((row[0], "no_trusted_text", not options) for row in foreign)]
+    assert as_tuples(decisions.where("doc_id >= 199").select("doc_id", "reason", "kept")) == expected
+    assert "30 document(s) are in languages without trusted text" in caplog.text
+
+
+def test_a_single_trusted_text_is_an_error_unless_that_is_allowed(spark):
+    rows = list(enumerate(["ta ri on el", "ta ri mu sa", None, " "]))
+    with pytest.raises(TooLittleTrustedText, match="1 trusted document"):
+        judge(spark, rows, [0, 2, 3])
+    assert judge(spark, rows, [0, 2, 3], allow_untrained=True) == (dict.fromkeys(range(4)), {2, 3})
+
+
+def plain_family(text):
+    hashes, mixer = [0, 0, *(xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text))], kneser_ney.HASH_MIXER
+    grams = ((a * int(mixer) + b) * int(mixer) + c for a, b, c in zip(hashes, hashes[1:], hashes[2:]))
+    return min((gram + 2**63) % 2**64 - 2**63 for gram in grams)
+
+
+def without_stutter(text):
+    words = words_of(text)
+    return " ".join("<unknown>" if words[max(at - 2, 0) : at] == [word] * 2 else word for at, word in enumerate(words))
+
+
+def plain_quality(rows, trusted):
+    """Yield each document's id, perplexity, limit and decision, with one whole model for each fold."""
+    family = {row["doc_id"]: plain_family(row["text"]) for row in rows if row["doc_id"] in trusted}
+    fold = {doc_id: spark_hash(least) % 2 for doc_id, least in family.items()}
+    models = {
+        left_out: PlainKneserNey([row["text"] for row in rows if fold.get(row["doc_id"], left_out) != left_out])
+        for left_out in (0, 1, None)
+    }
+    scores = {row["doc_id"]: models[fold.get(row["doc_id"])].perplexity(without_stutter(row["text"])) for row in rows}
+    by_language = defaultdict(lambda: defaultdict(list))
+    for row in rows:
+        if row["doc_id"] in trusted:
+            by_language[row["lang"]][family[row["doc_id"]]].append(scores[row["doc_id"]])
+    for row in rows:
+        usual = {round(math.log(max(family)), 9) for family in by_language[row["lang"]].values()}
+        low, middle, high = np.quantile(list(usual), [0.25, 0.5, 0.75])
+        margin = max(6 * min(middle - low, high - middle), math.log(quality.MIN_HEADROOM))
+        limit = math.exp(middle + margin + quality.GRACE_NATS / (len(words_of(row["text"])) + 1))
+        yield row["doc_id"], scores[row["doc_id"]], limit, row["doc_id"] in trusted or scores[row["doc_id"]] <= limit
+
+
+def test_quality_of_the_sample_equals_a_plain_version(spark, sample_dir):
+    trusted = {row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"] == 1 and row["toxic"] != 1}
+    expected = [
+        (doc_id, pytest.approx(perplexity, rel=1e-4), pytest.approx(limit, rel=0.01), kept)
+        for doc_id, perplexity, limit, kept in sorted(plain_quality(read_rows(sample_dir, "documents"), trusted))
+    ]
+    decisions = queries.quality_by_perplexity(spark, sample_dir)
+    assert as_tuples(decisions.select("doc_id", "perplexity", "limit", "kept")) == expected
+    assert 0.05 < sum(not row[-1] for row in expected) / len(expected) < 0.3
 
 
 def test_quality_of_held_out_labelled_documents(spark, sample_dir):
@@ -236,6 +307,12 @@ def test_languages_equal_those_of_a_plain_backoff(spark, monkeypatch, common_gai
     assert [row[1:] for row in predicted] == [(name, pytest.approx(score, abs=1e-3)) for name, score in expected]
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    model = language_id.train_languages(documents_of(spark, [(1, "same words", "zz"), (2, "same words", "bb")]))
+    predicted = language_id.predict_languages(documents_of(spark, [(1, "same"), (2, "sword")]), model)
+    assert as_tuples(predicted) == [(1, "bb", 0.5), (2, "bb", 0.5)]
+
+
 def test_without_examples_no_language_is_determined(spark):
     model = language_id.train_languages(documents_of(spark, []))
     assert as_tuples(language_id.predict_languages(documents_of(spark, [(1, "word")]), model)) == [(1, "und", 0)]
