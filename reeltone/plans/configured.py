@@ -9,6 +9,7 @@ from reeltone.plans.inference import InferenceRun, infer
 from reeltone.plans.training import TrainingRun, train, workspace_models
 from reeltone.settings import Settings
 from reeltone.sources.models import ModelStore
+from reeltone.sources.outputs import finish_swaps
 from reeltone.sources.reviews import read_reviews
 from reeltone.sources.tables import Tables
 from reeltone.storage import join_path
@@ -16,12 +17,14 @@ from reeltone.storage import join_path
 
 def run_training(spark: SparkSession, settings: Settings) -> TrainingRun:
     """Train the configured model on ``training_data``, and save it in the workspace."""
+    finish_swaps(spark, settings.workspace)
     reviews = configured_reviews(spark, settings, "training_data", labelled=True)
     return train(reviews, configured_language(spark, settings), settings.workspace, settings.training)
 
 
 def run_inference(spark: SparkSession, settings: Settings, output_path: str | None = None) -> InferenceRun:
     """Label ``inference_data`` with a model from the workspace, and evaluate it if there are labels."""
+    finish_swaps(spark, settings.workspace)
     model = configured_models(spark, settings).load(settings.model_name)
     reviews = configured_reviews(spark, settings, "inference_data", with_origin=True)
     return infer(reviews, model, settings.workspace, output_path)

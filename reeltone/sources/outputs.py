@@ -1,21 +1,38 @@
-"""Writing job outputs so that a rerun replaces them and nothing is ever deleted.
+"""Writing job outputs so that a rerun replaces them, whenever it is stopped, and nothing earlier is deleted.
 
-A rerun writes beside the earlier output and takes its path only when complete, so a failed run
-leaves the earlier output in place. That output is then kept in the sibling folder ``_replaced``.
+A rerun writes beside the earlier output. If it fails, or finds the same rows, its own files go and the output stays.
+Otherwise two renames follow: the earlier output to the sibling folder ``_replaced``, and the new one to its path.
+Both folders bear the same version. So a restart that finds them and no output knows that the new one is complete,
+and does the second rename. This needs a file system that renames a folder in one step.
 """
 
 from __future__ import annotations
 
+import logging
 import posixpath
-import uuid
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from urllib.parse import quote
+from datetime import datetime, timezone
+from functools import partial
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltone import storage
+from reeltone.session import concurrently
+
+logger = logging.getLogger(__name__)
 
 REPLACED_FOLDER = "_replaced"
+STAGED_PREFIX = "_staged-"
+VERSION = re.compile(r"(?P<output>.+)-\d{8}T\d{12}-[0-9a-f]{32}")
+
+# A Spark setting for how many replaced versions an output may have. With that many it is not replaced again.
+KEPT_VERSIONS_SETTING = "spark.reeltone.maxKeptVersions"
 
 # RFC 4180 quoting. Spark's defaults escape with backslashes, trim padding and split on line breaks.
 CSV_DIALECT = {
@@ -27,22 +44,27 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# JSON that keeps every digit of a time.
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, with a folder per value of ``partition_by``, and return it as stored."""
-    _publish(frame, path, frame.write.partitionBy(*partition_by).parquet)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
+    spark = frame.sparkSession
+    _publish(spark, path, frame.write.partitionBy(*partition_by).parquet, {"format": "parquet"})
+    return spark.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header, and return them as stored. Empty text reads back as null."""
-    _publish(frame, path, frame.write.options(**CSV_DIALECT, quoteAll=True).csv)
-    return frame.sparkSession.read.schema(frame.schema).options(**CSV_DIALECT).csv(path)
+    spark = frame.sparkSession
+    _publish(spark, path, frame.write.options(**CSV_DIALECT, quoteAll=True).csv, {"format": "csv", **CSV_DIALECT})
+    return spark.read.schema(frame.schema).options(**CSV_DIALECT).csv(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a short, one-column report as a single text file."""
-    _publish(lines, path, lines.coalesce(1).write.text)
+    _publish(lines.sparkSession, path, lines.coalesce(1).write.text, {"format": "text", "wholetext": True})
 
 
 def named_after(prefix: str, name: str) -> str:
@@ -50,25 +72,86 @@ def named_after(prefix: str, name: str) -> str:
     return f"{prefix}_{quote(name, safe=' ()')}"
 
 
-def _publish(frame: DataFrame, path: str, write: Callable[[str], None]) -> None:
-    spark = frame.sparkSession
-    if not storage.exists(spark, path):
+def finish_swaps(spark: SparkSession, folder: str, only: str | None = None) -> list[str]:
+    """Put in place the outputs of a folder whose run was killed between its two renames, and return their paths."""
+    finished = []
+    for name in reversed(storage.list_names(spark, folder)):
+        version = name.startswith(STAGED_PREFIX) and VERSION.fullmatch(name.removeprefix(STAGED_PREFIX))
+        if version and only in (None, output := unquote(version["output"])):
+            path, replaced = storage.join_path(folder, output), storage.join_path(folder, REPLACED_FOLDER, version[0])
+            if storage.exists(spark, replaced) and not storage.exists(spark, path):
+                storage.move(spark, storage.join_path(folder, name), path)
+                logger.warning("Finished the interrupted replacement of %s.", path)
+                finished.append(path)
+    return finished
+
+
+def replaced_versions(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Return, by the name of each output of a folder, the paths of its replaced versions, newest first."""
+    versions = defaultdict(list)
+    for name in reversed(storage.list_names(spark, storage.join_path(folder, REPLACED_FOLDER))):
+        if version := VERSION.fullmatch(name):
+            versions[unquote(version["output"])].append(storage.join_path(folder, REPLACED_FOLDER, name))
+    return dict(versions)
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Tell whether an output is at its path, after finishing its replacement if that was interrupted."""
+    return storage.exists(spark, path) or bool(finish_swaps(spark, *_folder_and_name(path)))
+
+
+def _publish(spark: SparkSession, path: str, write: Callable[[str], None], read_options: dict) -> None:
+    if not is_published(spark, path):
         write(path)
         return
+    folder, name = _folder_and_name(path)
+    _require_replaceable(spark, path)
+    prefix = f"{STAGED_PREFIX}{quote(name, safe=' ()')}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    staged = storage.ScratchFolder(spark, folder, prefix)
+    replaced = storage.join_path(folder, REPLACED_FOLDER, posixpath.basename(staged.path).removeprefix(STAGED_PREFIX))
+    try:
+        write(staged.path)
+        if not _have_same_rows(spark, [path, staged.path], read_options):
+            storage.move(spark, path, replaced)
+            storage.move(spark, staged.path, path)
+    finally:
+        if not storage.exists(spark, path):
+            storage.move(spark, replaced, path)
+        staged.remove()
+
+
+def _folder_and_name(path: str) -> tuple[str, str]:
+    folder, name = posixpath.split(path.rstrip("/"))
+    return folder or ".", name
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
     if not all(map(_is_written_by_spark, storage.list_names(spark, path))):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another path.")
-    parent, name = posixpath.split(path.rstrip("/"))
-    version = f"{name}-{uuid.uuid4().hex}"
-    staged = posixpath.join(parent, f"_staged-{version}")
-    write(staged)
-    replaced = posixpath.join(parent, REPLACED_FOLDER, version)
-    storage.move(spark, path, replaced)
-    try:
-        storage.move(spark, staged, path)
-    except BaseException:
-        storage.move(spark, replaced, path)
-        raise
+    (folder, name), limit = _folder_and_name(path), spark.conf.get(KEPT_VERSIONS_SETTING, None)
+    if limit and (n_kept := len(replaced_versions(spark, folder).get(name, []))) >= int(limit):
+        raise FileExistsError(
+            f"{path} has {n_kept} replaced version(s), and {KEPT_VERSIONS_SETTING} allows no more. "
+            f"Expire some of those in {storage.join_path(folder, REPLACED_FOLDER)}."
+        )
 
 
 def _is_written_by_spark(name: str) -> bool:
     return name.startswith(("part-", "_SUCCESS", "_temporary")) or "=" in name
+
+
+def _have_same_rows(spark: SparkSession, paths: Sequence[str], read_options: dict) -> bool:
+    """Compare two outputs by their markers, their columns and a sum of 128-bit hashes of their rows."""
+
+    def content(path: str) -> tuple:
+        rows, text = spark.read.load(path, **read_options), F.to_json(F.struct("*"), EXACT_JSON)
+        halves = (F.sum(F.xxhash64(F.lit(half), text).cast("decimal(28)")) for half in range(2))
+        markers = [name for name in storage.list_names(spark, path) if name.startswith("_")]
+        return markers, rows.dtypes, tuple(rows.agg(F.count("*"), *halves).first())
+
+    try:
+        first, second = concurrently(spark, [partial(content, path) for path in paths])
+    except (PySparkException, Py4JJavaError):
+        # An earlier output that cannot be read is one to replace.
+        return False
+    return first == second
