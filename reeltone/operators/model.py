@@ -24,13 +24,24 @@ def check_classifier(name: str) -> None:
         raise ValueError(f"Unknown classifier {name!r}; choose one of {sorted(CLASSIFIERS)}.")
 
 
+class Calibration(NamedTuple):
+    """The line that takes a model's margin to the log-odds of the positive class, as people have judged it."""
+
+    slope: float
+    offset: float
+
+    def probability(self, margin: Column) -> Column:
+        """Return the probability of the positive class."""
+        return 1 / (1 + F.exp(-(self.slope * margin + self.offset)))
+
+
 @dataclass(frozen=True)
 class Model:
     """A linear classifier with everything needed to apply it to raw text.
 
     ``weights`` has one row per ``term``, with its ``idf`` and ``coef``. A text's margin is the
     intercept plus the sum of its term weights times their coefficients. ``loss_weight`` is the C that
-    it was fitted with, if it has one and that is known.
+    it was fitted with, if it has one and that is known. A ``calibration`` changes neither scores nor predictions.
     """
 
     name: str
@@ -40,6 +51,7 @@ class Model:
     cleaner: Cleaner
     vectorizer: Vectorizer
     loss_weight: float | None = None
+    calibration: Calibration | None = None
 
     @property
     def terms(self) -> DataFrame:

@@ -80,9 +80,13 @@ class Vectorizer:
 
     def fit(self, analyzed: DataFrame, n_docs: int) -> Features:
         """Fit the vocabulary on ``n_docs`` analyzed documents, those without terms included."""
+        return self.fit_statistics(term_statistics(analyzed), n_docs)
+
+    def fit_statistics(self, statistics: DataFrame, n_docs: int) -> Features:
+        """Do what :meth:`fit` does, given the documents' :func:`term_statistics`."""
         if self.hashed:
-            return Features(self, _buckets(analyzed.sparkSession, self.max_features))
-        numbered = self._numbered(term_statistics(analyzed))
+            return Features(self, _buckets(statistics.sparkSession, self.max_features))
+        numbered = self._numbered(statistics)
         vocabulary = numbered.withColumn("idf", smoothed_idf(F.col("n_docs"), F.lit(n_docs)))
         return Features(self, Lookup.of(vocabulary, "term", rarity="idf"))
 

@@ -12,6 +12,7 @@ from reeltone.operators.model import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYE
 from reeltone.operators.rows import training_rows
 from reeltone.operators.scoring import Scorer
 from reeltone.plans import configured, documents, experiments, live, tuning
+from reeltone.plans.backtest import backtest_weekly
 from reeltone.plans.inference import infer
 from reeltone.plans.ingestion import land_files, landed_file_id
 from reeltone.plans.preparation import prepare_corpus
@@ -138,6 +139,19 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, output_dir: str |
     return live.retrain(reviews, feedback, test_reviews, store, workspace)
 
 
+def backtest_weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each week of the feed whether retraining on what was known by then beats never retraining."""
+    tables = Tables(spark, data_dir)
+    return backtest_weekly(*map(tables.read, ("train_reviews", "review_feed", "feed_labels")), tables.language)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from people's labels what the latest model's margins mean, and give each live review a probability."""
+    tables, workspace = Tables(spark, data_dir), output_dir or new_run_folder(spark, "calibration")
+    store = workspace_models(spark, workspace, tables.language, inherited=tables)
+    return live.calibrate(tables.read("review_feed"), tables.read("feed_labels"), store)
+
+
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit multinomial naive Bayes on uncapped term counts, and return a row per term."""
     counts = naive_bayes.count_by_class(cleaned_training_rows(Tables(spark, data_dir)))

@@ -1,5 +1,5 @@
 """Saved models, kept as tables: ``saved_models`` with a row per model, ``model_terms`` and, for what a
-cleaner has learned, ``model_contexts``.
+cleaner has learned, ``model_contexts``. A calibration is learned later, and lies beside them under its model's name.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.context_lemmas import WordContexts
 from reeltone.operators.language import Language
 from reeltone.operators.lookup import Lookup
-from reeltone.operators.model import Model
+from reeltone.operators.model import Calibration, Model
 from reeltone.operators.vectorizers import VECTORIZERS, Vectorizer
 from reeltone.session import small_table
+from reeltone.sources.outputs import is_published, named_after, write_table
 from reeltone.sources.tables import SCHEMAS, Tables
 
 MODELS_PER_PAGE = 1_000
+CALIBRATION_SCHEMA = "slope double, offset double"
 
 # How a model reads text if its row does not say.
 DEFAULT_CLEANER = "basic"
@@ -61,7 +63,7 @@ class ModelStore:
         )
 
     def load(self, name: str | None = None) -> Model:
-        """Return the named model, or else the latest. Fails if it or its vocabulary is missing."""
+        """Return the named model, or else the latest, with any calibration. Fails if it or its terms are missing."""
         if name is None:
             found, wanted = self.newest(1), "whose name is a time of saving"
         else:
@@ -71,7 +73,9 @@ class ModelStore:
             raise ModelNotFound(f"{self.tables.folder} holds no model {wanted}.")
         if found[0].weights.n_rows == 0:
             raise ModelNotFound(f"The model {found[0].name!r} has no vocabulary.")
-        return found[0]
+        spark, path = self.tables.spark, self._calibration_path(found[0].name)
+        row = is_published(spark, path) and spark.read.schema(CALIBRATION_SCHEMA).parquet(path).first()
+        return replace(found[0], calibration=Calibration(*row) if row else None)
 
     def newest(self, n_models: int) -> list[Model]:
         """Return the most recent models, newest first. Names that are no time are passed over."""
@@ -108,6 +112,14 @@ class ModelStore:
         header.write.parquet(self._partition("saved_models", name))
         return replace(model, name=name)
 
+    def save_calibration(self, model_name: str, calibration: Calibration) -> None:
+        """Give a model a calibration, in place of any earlier one. The model's own tables are not touched."""
+        row = small_table(self.tables.spark, [calibration._asdict()], CALIBRATION_SCHEMA)
+        write_table(row, self._calibration_path(model_name))
+
+    def _calibration_path(self, model_name: str) -> str:
+        return storage.join_path(self.tables.folder, "calibrations", named_after("of", model_name))
+
     def _claim_name(self) -> str:
         """Reserve the current minute or, if a model has that or a later one, the next free minute."""
         minute = timedelta(minutes=1)
