@@ -21,8 +21,9 @@ from reeltone.operators.context_lemmas import (
 )
 from reeltone.operators.language import Language
 from reeltone.operators.lemmas import lemmatize, noun_lemmas, tagged_lemmas
-from reeltone.operators.lookup import Lookup
-from reeltone.operators.rows import other_columns, require_columns
+from reeltone.operators.lookup import Lookup, fit_in_a_broadcast
+from reeltone.operators.row_lemmas import Lemmatizer, context_lemmatizer, lemmatizer
+from reeltone.operators.rows import other_columns, require_columns, with_plain_column
 from reeltone.session import built_once, small_table
 from reeltone.storage import materialize
 
@@ -101,19 +102,23 @@ class Cleaner:
         return recipe_named(self.name)
 
     @property
-    def is_row_local(self) -> bool:
-        """Whether cleaning needs no join, and so is just the expression :meth:`processed`."""
-        return self.recipe.lemmas is None
+    def cleans_in_place(self) -> bool:
+        """Whether all its tables, if it has any, are measured to be small enough for :meth:`with_processed`."""
+        tables = [self._lemmas] if self.recipe.lemmas else []
+        return fit_in_a_broadcast(*tables, *(self._contexts.shifts if self.recipe.in_context else ()))
 
     @property
     def start(self) -> tuple[Recipe, frozenset[str]]:
         """The steps before base forms, and the stop words that they drop. Context needs those kept."""
         return self.recipe.first_steps, frozenset() if self.recipe.in_context else self.stop_words
 
-    def processed(self, text_column: str) -> Column:
-        """Return what a row-local cleaner makes of a column of raw text."""
+    def with_processed(self, frame: DataFrame, text_column: str = "review") -> DataFrame:
+        """Add what :meth:`clean` makes of the raw text, with no shuffle, so the other columns may hold anything."""
         tokens = _tokens(*self.start, text_column)
-        return porter_stems(tokens) if self.recipe.stem else tokens
+        if self.recipe.lemmas is None:
+            return frame.withColumn("processed", porter_stems(tokens) if self.recipe.stem else tokens)
+        tokenized = with_plain_column(frame, "processed", tokens)
+        return tokenized.withColumn("processed", self._lemmatizer(F.col("processed")))
 
     def fit_and_clean(self, frame: DataFrame, count_changes: bool = False) -> tuple[Cleaner, DataFrame]:
         """Learn from training reviews whatever the recipe learns. Return that cleaner, and them cleaned."""
@@ -140,9 +145,7 @@ class Cleaner:
         if self.recipe.lemmas is None:
             return tokenized
         if self.recipe.in_context:
-            # A cleaner that has learned nothing yet goes by the built-in cues alone.
-            contexts = self.contexts or WordContexts(small_table(tokenized.sparkSession, [], CONTEXT_SCHEMA))
-            return self._in_context(materialize(tokenized), contexts, count_changes)
+            return self._in_context(materialize(tokenized), self._contexts, count_changes)
         lemmatized = lemmatize(tokenized, self._lemmas)
         return lemmatized if count_changes else lemmatized.drop("n_changed")
 
@@ -165,17 +168,32 @@ class Cleaner:
     def _lemmas(self) -> Lookup:
         return self.recipe.lemmas(self.language)
 
+    @cached_property
+    def _contexts(self) -> WordContexts:
+        """A cleaner that has learned nothing yet goes by the built-in cues alone."""
+        return self.contexts or WordContexts(small_table(self._lemmas.table.sparkSession, [], CONTEXT_SCHEMA))
+
+    @cached_property
+    def _lemmatizer(self) -> Lemmatizer:
+        if not self.cleans_in_place:
+            raise ValueError("The cleaner's tables are too large to send to tasks; use clean instead.")
+        if self.recipe.in_context:
+            return context_lemmatizer(self._lemmas, self.stop_words, self._contexts)
+        return lemmatizer(self._lemmas)
+
 
-def tokenize_for_each(frame: DataFrame, cleaners: Sequence[Cleaner]) -> list[DataFrame]:
+def tokenize_for_each(
+    frame: DataFrame, cleaners: Sequence[Cleaner], store: Callable[[DataFrame], DataFrame] = materialize
+) -> list[DataFrame]:
     """Return, per cleaner, the reviews made ready for its :meth:`Cleaner.to_base_forms`.
 
-    Cleaners that agree up to that step share one pass over the raw texts, which is materialized.
+    Cleaners that agree up to that step share one pass over the raw texts, whose result goes to ``store``.
     """
     starts = [cleaner.start for cleaner in cleaners]
     tokenized = {}
     for start, n_cleaners in Counter(starts).items():
         rows = _tokenized(frame, *start, "review")
-        tokenized[start] = materialize(rows) if n_cleaners > 1 else rows
+        tokenized[start] = store(rows) if n_cleaners > 1 else rows
     return [tokenized[start] for start in starts]
 
 

@@ -56,7 +56,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the whole table may be broadcast."""
-        return self.n_bytes <= MAX_BROADCAST_BYTES
+        return fit_in_a_broadcast(self)
 
     def select(self, *columns: str) -> Lookup:
         """Keep only the key and the named columns."""
@@ -95,6 +95,11 @@ class Lookup:
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
 
+def fit_in_a_broadcast(*lookups: Lookup) -> bool:
+    """Tell whether tables are within the limit together."""
+    return sum(lookup.n_bytes for lookup in lookups) <= MAX_BROADCAST_BYTES
+
+
 def _size_of(table: DataFrame) -> list[Column]:
     """Return the aggregates that give a table's number of rows and its bytes in a hash table."""
     fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(table.columns)

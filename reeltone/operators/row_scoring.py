@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.operators.lookup import Lookup
 from reeltone.operators.model import Model
+from reeltone.operators.rows import with_plain_column
 from reeltone.operators.scoring import Scorer, verdict_columns
 from reeltone.session import ship_with_tasks
 from reeltone.storage import materialize
@@ -23,27 +25,39 @@ RESULTS = ("processed", "predictions", "score")
 
 
 def scores_in_place(model: Model) -> bool:
-    """Tell whether a model cleans within the row, and is measured to be small enough to send to tasks."""
-    return model.cleaner.is_row_local and model.weights.is_small
+    """Tell whether a model's terms and its cleaner's tables are measured to be small enough to send to tasks."""
+    return model.weights.is_small and model.cleaner.cleans_in_place
 
 
-def with_scores(reviews: DataFrame, model: Model, id_column: str = "review_id") -> DataFrame:
-    """Add or replace ``processed``, ``predictions`` and ``score``, and keep all other columns.
+def with_scores(reviews: DataFrame, model: Model, id_column: str = "review_id", keep_tokens: bool = True) -> DataFrame:
+    """Add or replace ``predictions``, ``score`` and, with ``keep_tokens``, ``processed``. Keep all other columns.
 
-    Only a model that does not :func:`score in place <scores_in_place>` needs the id, for a join.
+    A calibrated model also gives ``probability``. Only a model that does not :func:`score in place
+    <scores_in_place>` needs the id, for a join.
     """
-    reviews = reviews.drop(*RESULTS)
-    if not scores_in_place(model):
-        cleaned = materialize(model.cleaner.clean(reviews.select(id_column, "review")))
-        scores = Scorer(model).score_cleaned(cleaned).select(id_column, "predictions", "score")
-        return reviews.join(cleaned, id_column).join(scores, id_column)
-    processed = reviews.withColumn("processed", model.cleaner.processed("review"))
-    terms = model.vectorizer.terms(F.col("processed")).cast("array<string>")
-    # Spark cannot hand Python an expression with nested lambdas. A generator makes a plain column of it.
-    analyzed = processed.withColumn("_terms", F.explode_outer(F.array(terms)))
-    margins = analyzed.withColumn("score", _evidence(model, F.col("_terms")) + model.intercept).drop("_terms")
-    verdict = verdict_columns(F.col("score"), F.lit(model.gives_probabilities))
-    return margins.withColumns({name: verdict[name] for name in ("predictions", "score")})
+    reviews, margin = reviews.drop(*RESULTS), F.col("score")
+    if scores_in_place(model):
+        terms = model.vectorizer.terms(F.col("processed")).cast("array<string>")
+        analyzed = with_plain_column(model.cleaner.with_processed(reviews), "_terms", terms)
+        margins = analyzed.withColumn("score", _evidence(model, F.col("_terms")) + model.intercept).drop("_terms")
+    else:
+        margins = _joined_to_margins(reviews, model, id_column, keep_tokens)
+    verdict = verdict_columns(margin, F.lit(model.gives_probabilities))
+    results = {name: verdict[name] for name in ("predictions", "score")}
+    if model.calibration:
+        results["probability"] = model.calibration.probability(margin)
+    return margins.withColumns(results).drop(*([] if keep_tokens else ["processed"]))
+
+
+def _joined_to_margins(reviews: DataFrame, model: Model, id_column: str, keep_tokens: bool) -> DataFrame:
+    """The margins come to the reviews if they are measured to be few. Otherwise the reviews are shuffled once."""
+    cleaned = model.cleaner.clean(reviews.select(id_column, "review"))
+    if keep_tokens:
+        cleaned = materialize(cleaned)
+        reviews = reviews.join(cleaned, id_column)
+    scored = Scorer(model).score_cleaned(cleaned)
+    margins = Lookup.of(scored.select(id_column, F.col("margin").alias("score")), id_column)
+    return reviews.join(margins.table.hint("broadcast" if margins.is_small else "merge"), id_column)
 
 
 def _evidence(model: Model, terms: Column) -> Column:

@@ -28,6 +28,11 @@ def other_columns(frame: DataFrame, *excluded: str) -> list[Column]:
     return [column_named(name) for name in frame.columns if name not in excluded]
 
 
+def with_plain_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, as Spark cannot hand Python an expression with nested lambdas."""
+    return frame.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, description: str) -> list[Row]:
     """Collect a table that is small by nature, and fail rather than cut it if it is not."""
     rows = frame.limit(max_rows + 1).collect()

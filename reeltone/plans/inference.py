@@ -37,10 +37,10 @@ def infer(
 
     Ids, raw reviews and predictions go as CSV to ``output_path``, by default
     ``predictions_<model name>`` in ``folder``. The table ``scores_<model name>`` has all columns of the
-    input with the scores and, with ``keep_tokens``, ``processed``. A rerun replaces the earlier outputs.
+    input with the scores, the ``probability`` if the model is calibrated and, with ``keep_tokens``, ``processed``.
+    A rerun replaces the earlier outputs.
     """
-    scored = with_scores(require_columns(reviews, "review_id", "review"), model)
-    scored = scored if keep_tokens else scored.drop("processed")
+    scored = with_scores(require_columns(reviews, "review_id", "review"), model, keep_tokens=keep_tokens)
     scored = write_table(scored, join_path(folder, named_after("scores", model.name)))
     name = F.lit(model.name).alias("model_name")
     predictions = scored.select("review_id", "review", "predictions", "score", name)

@@ -6,6 +6,7 @@ import pytest
 
 from reeltone import storage
 from reeltone.operators import lookup
+from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.model import NAIVE_BAYES
 from reeltone.operators.row_scoring import with_scores
 from reeltone.operators.rows import training_rows
@@ -98,7 +99,9 @@ def test_inference_resumes_without_training_again(spark, tables, tmp_path, monke
     assert training.train_then_infer(spark, tables.folder, str(tmp_path)).count() == tables.read("test_reviews").count()
 
 
-@pytest.mark.parametrize(("cleaner", "vectorizer"), [("stem", "ngram_tfidf"), ("simple", "hashed"), ("basic", "count")])
+@pytest.mark.parametrize(
+    ("cleaner", "vectorizer"), [("stem", "ngram_tfidf"), ("simple", "hashed"), ("basic", "count"), ("lemma", "tfidf")]
+)
 def test_scores_are_the_same_in_place_and_by_a_join(tables, monkeypatch, cleaner, vectorizer):
     settings, results = TrainingSettings(cleaner, vectorizer, NAIVE_BAYES), ["review_id", "predictions", "score"]
     model = fit_on_all(training_rows(tables.read("train_reviews")), tables.language, settings)
@@ -109,6 +112,16 @@ def test_scores_are_the_same_in_place_and_by_a_join(tables, monkeypatch, cleaner
         assert_same_rows(as_dicts(with_scores(reviews.selectExpr("*", "0 AS score"), model).select(*results)), expected)
 
 
+@pytest.mark.parametrize("name", ["lemma", "noun_lemma", "lemma_in_context"])
+def test_lemmas_are_the_same_in_place_and_by_a_join(spark, data_dir, name):
+    tables = Tables(spark, data_dir)
+    seen, unseen = (tables.read(table).select("review_id", "review") for table in ("train_reviews", "test_reviews"))
+    untaught = Cleaner.named(name, tables.language)
+    for cleaner in {untaught, untaught.fit_and_clean(seen)[0]}:
+        assert as_tuples(cleaner.with_processed(unseen).drop("review")) == as_tuples(cleaner.clean(unseen))
+    assert as_tuples(untaught.with_processed(table_of(spark, "review string", [(None,)]))) == [(None, "")]
+
+
 def test_a_cleaner_that_learns_is_saved_with_its_model(spark, tmp_path):
     settings = TrainingSettings("lemma_in_context", classifier=NAIVE_BAYES)
     lexicon = [("meeting", "n"), ("meet", "v"), ("door", "n"), ("sing", "v")]

@@ -1,6 +1,7 @@
 """The shape of query plans, which decides how they scale and which no result would reveal."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from reeltone.operators import lookup
 from reeltone.operators.cleaning import Cleaner, tokenize_for_each
 from reeltone.operators.lookup import Lookup
+from reeltone.operators.row_scoring import with_scores
 from reeltone.plans import inference
 from reeltone.queries import cleaning, evaluation, features, feed, profiles, rows, training
+from reeltone.queries.inputs import latest_model
 from reeltone.sources import tables as tables_module
 from reeltone.sources.tables import spread
 from reeltone.storage import StoredSize
 from reeltone.streaming.copies import first_deliveries
-from tests.helpers import as_tuples
+from tests.helpers import as_dicts, as_tuples, assert_same_rows
 
 
 @pytest.fixture
@@ -88,6 +91,20 @@ def test_inference_reads_the_texts_once_and_shuffles_nothing(spark, awkward_dir,
     assert scoring.count("FileScan") == scoring.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("cleaner", ["lemma", "noun_lemma", "lemma_in_context"])
+def test_a_model_that_lemmatizes_shuffles_nothing_either(tables, plan_of, cleaner):
+    model = replace(latest_model(tables), cleaner=Cleaner.named(cleaner, tables.language))
+    scoring = plan_of(with_scores(tables.read("test_reviews"), model))
+    assert not shuffles(scoring) and scoring.count("FileScan") == 1 and "ExistingRDD" not in scoring
+
+
+def test_few_margins_of_a_model_too_large_to_broadcast_come_to_their_reviews(tables, plan_of):
+    model, reviews = latest_model(tables), tables.read("test_reviews")
+    scored = with_scores(reviews, replace(model, weights=replace(model.weights, n_bytes=2**40)), keep_tokens=False)
+    assert not shuffles(plan_of(scored))
+    assert_same_rows(as_dicts(scored), as_dicts(with_scores(reviews, model, keep_tokens=False)))
+
+
 def test_stems_and_lemmas_start_from_the_same_tokens(tables):
     names = ("basic", "stem", "lemma", "preserve_exclamations")
     cleaners = [Cleaner.named(name, tables.language) for name in names]
