@@ -16,8 +16,8 @@ from reeltone.operators.vectorizers import Features
 from reeltone.session import concurrently
 from reeltone.solver import solve
 from reeltone.solver.losses import LOGISTIC, SQUARED_HINGE
-from reeltone.solver.problem import Goal, TrainingMatrix, squared_length
-from reeltone.storage import materialize, materialize_with_totals
+from reeltone.solver.problem import Goal, Solution, TrainingMatrix, row_digest, squared_length
+from reeltone.storage import held_with_totals, materialize
 
 
 @dataclass(frozen=True)
@@ -64,32 +64,31 @@ def fit_variants(
 ) -> list[Model]:
     """Fit a model under each name, with its classifier and options, on documents that have a 0/1 ``label``.
 
-    The analyzed documents are encoded once; those without terms count as zero vectors.
+    The analyzed documents are encoded once, and stay so only until the models are stored. Those without terms
+    count as zero vectors. An iterative fit that an earlier run left unfinished goes on where it was stopped.
     """
     for classifier, _ in variants.values():
         check_classifier(classifier)
-    vectors, (*counts, n_cells, longest) = materialize_with_totals(
-        features.vectors(analyzed.select(id_column, "label", "terms"), id_column),
-        *ClassSizes.counts(),
-        F.sum(F.size("indices")),
-        F.max(squared_length()),
-    )
-    sizes = ClassSizes(*counts).require_both()
-    matrix = TrainingMatrix(vectors, sum(sizes), features.n_features, n_cells)
     goals = {name: options.goal(kind) for name, (kind, options) in variants.items() if kind != NAIVE_BAYES}
-    solved = solve(matrix.with_long_rows_softened(longest), list(goals.values())) if goals else []
-    solutions = dict(zip(goals, solved))
 
-    def model(name: str) -> Model:
+    def as_model(name: str, solution: Solution) -> Model:
         classifier, options = variants[name]
-        if classifier == NAIVE_BAYES:
-            coefs, intercept = naive_bayes.coefficients(vectors, features, sizes, options.smoothing)
-        else:
-            coefs, intercept = solutions[name]
-        terms = features.vocabulary.table.join(coefs, "term_index").select("term", "idf", "coef")
+        terms = features.vocabulary.table.join(solution.coefs, "term_index").select("term", "idf", "coef")
         # The model has the vocabulary's rows and no more columns, so the measured size holds for it.
         weights = replace(features.vocabulary, table=materialize(terms))
         loss_weight = options.loss_weight if name in goals else None
-        return Model(name, classifier, intercept, weights, cleaner, features.vectorizer, loss_weight)
+        return Model(name, classifier, solution.intercept, weights, cleaner, features.vectorizer, loss_weight)
 
-    return concurrently(vectors.sparkSession, [partial(model, name) for name in variants])
+    encoded = features.vectors(analyzed.select(id_column, "label", "terms"), id_column)
+    totals = *ClassSizes.counts(), F.sum(F.size("indices")), F.sum(row_digest()), F.max(squared_length())
+    with held_with_totals(encoded, *totals) as (vectors, (*counts, n_cells, digest, longest)):
+        sizes = ClassSizes(*counts).require_both()
+        matrix = TrainingMatrix(vectors, sum(sizes), features.n_features, n_cells, int(digest))
+        solved = solve(matrix.with_long_rows_softened(longest), list(goals.values())) if goals else []
+        solutions = dict(zip(goals, solved))
+
+        def fitted(name: str) -> Model:
+            by_counting = partial(naive_bayes.coefficients, vectors, features, sizes, variants[name][1].smoothing)
+            return as_model(name, solutions.get(name) or Solution(*by_counting()))
+
+        return concurrently(vectors.sparkSession, [partial(fitted, name) for name in variants])

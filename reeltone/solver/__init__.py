@@ -7,7 +7,9 @@ because it rescales rare terms as much as common ones. So the gradient is comput
 There is one method, in ``blocks`` and ``lbfgs``, and two ways to bring coefficients and rows together:
 
 * ``by_broadcast`` sends all coefficients to cached blocks of rows and sums gradients up a tree;
-* ``by_join`` keeps them in a table and sends each block those it uses, for models too wide for that.
+* ``by_join`` keeps them in slabs and sends each block those it uses, for models too wide for that.
+
+Both save their ``progress`` in shared storage, from which a fit that was stopped goes on.
 
 A row that outweighs all others together, such as a text repeated thousands of times, would make the
 search crawl. Its loss is softened, and a multiplier makes up the difference, so the minimum stays the same.
@@ -36,7 +38,7 @@ _wide_fit = Lock()
 def solve(matrix: TrainingMatrix, goals: Sequence[Goal]) -> list[Solution]:
     """Fit a model for each goal. As many as fit in one broadcast share their passes over the rows."""
     if not (per_pass := MAX_BROADCAST_FEATURES // matrix.width):
-        with by_join.RoutedBlocks(matrix) as routed:
+        with _wide_fit, by_join.RoutedBlocks(matrix) as routed:
             return [by_join.solve(routed, goal) for goal in goals]
     groups = (goals[start : start + per_pass] for start in range(0, len(goals), per_pass))
     turn = _wide_fit if matrix.width > MAX_CONCURRENT_FEATURES else nullcontext()

@@ -7,11 +7,13 @@ gradients are summed up a tree. As DataFrame operations, every pass would shuffl
 from __future__ import annotations
 
 import gc
+import logging
 import math
 import operator
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
-from functools import partial
+from contextlib import AbstractContextManager, ExitStack
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,12 @@ from pyspark.sql import functions as F
 
 from reeltone.session import small_table
 from reeltone.solver.blocks import BLOCK_SCHEMA, Block, RowSums
-from reeltone.solver.lbfgs import Search, Slab
+from reeltone.solver.lbfgs import Slab
 from reeltone.solver.losses import Loss
 from reeltone.solver.problem import Goal, Solution, TrainingMatrix
+from reeltone.solver.progress import Progress, read_slab, write_slab
+
+logger = logging.getLogger(__name__)
 
 # No task, and no final step, adds up more gradients than this, or more bytes of them.
 MAX_FAN_IN = 16
@@ -34,6 +39,9 @@ MAX_FAN_IN_BYTES = 512 * 2**20
 MIN_CELLS_PER_TASK = 250_000
 MIN_CELLS_PER_FEATURE = 5
 
+# A fit is saved when a pass fails, and otherwise this often, which is the most that a killed process loses.
+SECONDS_BETWEEN_SNAPSHOTS = 30
+
 VECTORS_PER_BLOCK = 1024
 COEFFICIENTS_PER_ROW = 8192
 N_ROW_SUMS = len(RowSums._fields)
@@ -41,18 +49,55 @@ N_ROW_SUMS = len(RowSums._fields)
 
 def solve(blocks: Blocks, goals: Sequence[Goal]) -> list[Solution]:
     """Fit a model for each goal. Every pass over the rows serves all fits that are still running."""
-    matrix, moments = blocks.matrix, blocks.moments()
-    fits = {Search(goal): Slab.start(goal.loss, moments, 0, matrix.n_rows, matrix.n_features) for goal in goals}
-    while running := [search for search in fits if not search.finished]:
-        coefs = np.stack([fits[search].propose(search.trial) for search in running])
-        totals = blocks.gradients_and_losses(coefs, [(search.goal.loss, search.intercept) for search in running])
-        for search, sums in zip(running, totals):
-            gradient, rows = sums[:-N_ROW_SUMS], RowSums(*sums[-N_ROW_SUMS:])
-            search.advance(rows, fits[search].absorb(search.trial, gradient, search.intercept_gradient(rows)))
-    return [
-        Solution(_as_table(blocks.spark, slab.propose(search.trial)[: matrix.n_features]), search.intercept)
-        for search, slab in fits.items()
-    ]
+    with ExitStack() as stack:
+        fits = [_Fit(blocks, stack.enter_context(Progress(blocks.matrix, goal, blocks.matrix.width))) for goal in goals]
+        saved_at = time.monotonic()
+        while running := [fit for fit in fits if not fit.search.finished]:
+            trials = [(fit.search.goal.loss, fit.search.intercept) for fit in running]
+            try:
+                totals = blocks.gradients_and_losses(np.stack([fit.coefs for fit in running]), trials)
+            except BaseException:
+                _save(fits)
+                raise
+            for fit, sums in zip(running, totals):
+                fit.advance(sums[:-N_ROW_SUMS], RowSums(*sums[-N_ROW_SUMS:]))
+            if time.monotonic() - saved_at >= SECONDS_BETWEEN_SNAPSHOTS:
+                _save(fits)
+                saved_at = time.monotonic()
+    n_features = blocks.matrix.n_features
+    return [Solution(_as_table(blocks.spark, fit.coefs[:n_features]), fit.search.intercept) for fit in fits]
+
+
+class _Fit:
+    """A search, the one slab that holds all its columns, and the ``coefs`` of its next pass or of its end."""
+
+    def __init__(self, blocks: Blocks, progress: Progress) -> None:
+        if not progress.resume(self._read):
+            matrix, loss = blocks.matrix, progress.search.goal.loss
+            self.slab = Slab.start(loss, blocks.moments, 0, matrix.n_rows, matrix.n_features)
+        self.progress, self.search = progress, progress.search
+        self._propose()
+
+    def advance(self, gradient: np.ndarray, rows: RowSums) -> None:
+        self.search.advance(rows, self.slab.absorb(self.search.trial, gradient, self.search.intercept_gradient(rows)))
+        self._propose()
+
+    def _propose(self) -> None:
+        self.coefs = self.slab.propose(self.search.trial)
+        # The slab has now made the trial's move, which it must not make again when it is resumed.
+        self.search.trial = self.search.trial._replace(taken=None, renew=False)
+
+    def _read(self, folder: str) -> None:
+        self.slab = read_slab(folder, 0)
+
+
+def _save(fits: Sequence[_Fit]) -> None:
+    """These fits are in memory, so a failure to save them need neither end them nor hide another error."""
+    try:
+        for fit in fits:
+            fit.progress.save(partial(write_slab, number=0, slab=fit.slab))
+    except Exception:
+        logger.warning("The progress of the fit could not be saved.", exc_info=True)
 
 
 class Blocks(AbstractContextManager):
@@ -68,8 +113,9 @@ class Blocks(AbstractContextManager):
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
+    @cached_property
     def moments(self) -> np.ndarray:
-        """Return the sums of each column's typical weights, and of their squares."""
+        """The sums of each column's typical weights, and of their squares."""
         return self._sum(partial(_moments, self.matrix.width), 2 * self.matrix.width)
 
     def gradients_and_losses(self, coefs: np.ndarray, trials: Sequence[tuple[Loss, float]]) -> np.ndarray:

@@ -1,15 +1,16 @@
 """Fitting a model that is too wide to hold on one machine.
 
-The columns are divided into slabs, which are rows of a table, and the training rows into blocks, which
-are packed once and stay where they are. Routes say which columns of which slab a block uses. In a pass the
-slabs send just those coefficients along the routes, and the blocks send their gradients back.
+The columns are divided into slabs and the training rows into blocks, and neither ever moves. Routes say which
+columns of which slab a block uses. In a pass the slabs send just those coefficients along the routes, and the
+blocks send their gradients back. Only these messages are shuffled. A slab, with the search's history for its
+columns, is a file of the fit's latest snapshot, which the task that has its messages opens.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -17,101 +18,139 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reeltone.solver.blocks import BLOCK_SCHEMA, BLOCK_TYPES, Block, RowSums
-from reeltone.solver.lbfgs import N_VECTORS, Search, Slab, Trial
+from reeltone.solver.lbfgs import Slab, Trial
 from reeltone.solver.losses import Loss
 from reeltone.solver.problem import Goal, Solution, TrainingMatrix
-from reeltone.storage import materialize, materialize_with_totals
+from reeltone.solver.progress import Progress, read_slab, write_slab
+from reeltone.storage import held, held_with_totals, materialize, releasing_shuffles
 
 SLAB_COLUMNS = 2**14
 
 # What passes between a slab and a block: values for the columns at the given offsets in the slab.
 MESSAGE_SCHEMA = "slab int, block long, offsets binary, values binary"
+
+# The blocks send their row sums like a gradient, to a slab of this number.
+ROW_SUMS = -1
+
 PACKED_SCHEMA = f"block long, {BLOCK_SCHEMA}, routes array<struct<slab int, offsets binary>>"
 
 Rows = Iterator[dict]
 
 
 def solve(blocks: RoutedBlocks, goal: Goal) -> Solution:
-    """Fit the model of one goal."""
-    matrix, search = blocks.matrix, Search(goal)
-    numbers = blocks.spark.range(math.ceil(matrix.width / SLAB_COLUMNS)).selectExpr("int(id) AS slab")
-    start = partial(_start_slab, goal.loss, matrix.width, matrix.n_rows, matrix.n_features)
-    slabs = materialize(_deliver(blocks.moments(), numbers, start, "slab int, vectors binary"))
-    while not search.finished:
-        gradients, rows = blocks.gradients(_proposals(slabs, search.trial), goal.loss, search.intercept)
-        absorb = partial(_absorb, search.trial, search.intercept_gradient(rows))
-        absorbed = materialize(_deliver(gradients, slabs, absorb, "slab int, vectors binary, sums array<double>"))
-        sums = absorbed.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
-        search.advance(rows, np.array([total for _, total in sorted(sums)]))
-        slabs = absorbed.drop("sums")
-    coefs = _proposals(slabs, search.trial).select("slab", F.posexplode("coefs").alias("offset", "coef"))
-    coefs = coefs.select((F.col("slab") * SLAB_COLUMNS + F.col("offset")).alias("term_index"), "coef")
-    return Solution(coefs.where(F.col("term_index") < matrix.n_features), search.intercept)
+    """Fit the model of one goal. What a pass stores or shuffles is removed by the end of the next."""
+    with Progress(blocks.matrix, goal, SLAB_COLUMNS) as progress, releasing_shuffles(blocks.spark):
+        if not progress.resume(lambda folder: progress.save(partial(_copy_slabs, blocks, folder))):
+            progress.save(partial(_start_slabs, blocks, goal.loss))
+        while not progress.search.finished:
+            progress.save(partial(_take_pass, blocks, progress))
+        list_coefs = partial(_list_coefs, progress.folder, progress.search.trial)
+        coefs = _map_rows(blocks.slabs, list_coefs, "slab int, coefs array<double>")
+        coefs = coefs.select("slab", F.posexplode("coefs"))
+        coefs = coefs.selectExpr(f"slab * {SLAB_COLUMNS} + pos AS term_index", "col AS coef")
+        coefs = materialize(coefs.where(F.col("term_index") < blocks.matrix.n_features))
+    return Solution(coefs, progress.search.intercept)
 
 
 class RoutedBlocks(AbstractContextManager):
-    """Blocks that number their own columns, cached by block, and their routes. Both can be rebuilt if lost."""
+    """Blocks that number their own columns, cached by block, and their routes, cached by slab.
+
+    Both are rebuilt from shared storage if they are lost.
+    """
 
     def __init__(self, matrix: TrainingMatrix) -> None:
-        self.spark, self.matrix = matrix.vectors.sparkSession, matrix
+        self.spark, self.matrix, self._resources = matrix.vectors.sparkSession, matrix, ExitStack()
+        self.slabs = self.spark.range(math.ceil(matrix.width / SLAB_COLUMNS)).selectExpr("int(id) AS slab")
         pack = partial(_pack, matrix.n_features, to_arrow_schema(StructType.fromDDL(PACKED_SCHEMA)))
         rows = matrix.vectors.select("label", "indices", "weights")
-        packed = materialize(rows.mapInArrow(pack, PACKED_SCHEMA))
-        self._blocks = packed.repartition("block").sortWithinPartitions("block").persist()
-        self._routes = self._blocks.select("block", F.inline("routes"))
+        packed = self._resources.enter_context(held(rows.mapInArrow(pack, PACKED_SCHEMA)))
+        self._blocks = self._cached_by("block", packed)
+        self._routes = self._cached_by("slab", packed.select("block", F.inline("routes")))
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._resources.close()
 
     def moments(self) -> DataFrame:
-        """Return messages with the sums of each column's typical weights, and of their squares."""
-        return _map_rows(self._blocks, _send_moments, MESSAGE_SCHEMA)
+        """Return for each slab, as ``values``, the sums of its columns' typical weights and of their squares."""
+        return self._added_up(_map_rows(self._blocks, _send_moments, MESSAGE_SCHEMA), 2)
 
-    def gradients(self, proposals: DataFrame, loss: Loss, intercept: float) -> tuple[DataFrame, RowSums]:
-        """Take a pass at the slabs' ``coefs``. Return messages with the gradient, and the other sums."""
-        sent = _deliver(self._routes, proposals, _send_coefs, MESSAGE_SCHEMA)
-        inboxes = sent.groupBy("block").agg(_in_slab_order("offsets", "values").alias("inbox"))
-        schema = f"replies array<struct<{MESSAGE_SCHEMA}>>, " + ", ".join(f"{n} double" for n in RowSums._fields)
-        at_blocks = self._blocks.drop("routes").join(inboxes.hint("merge"), "block")
-        replied, sums = materialize_with_totals(
-            _map_rows(at_blocks, partial(_reply, loss, intercept), schema), *map(F.sum, RowSums._fields)
-        )
-        return replied.select(F.inline("replies")), RowSums(*sums)
+    def gradients(self, folder: str, trial: Trial, loss: Loss, intercept: float) -> DataFrame:
+        """Evaluate a trial of the slabs in a folder. Return the ``values`` of each one's gradient, and the row sums."""
+        sent = _map_partitions(self._routes, partial(_send_coefs, folder, trial), "slab int, block long, values binary")
+        inboxes = sent.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slab", "values"))).alias("inbox"))
+        at_blocks = self._blocks.join(inboxes.hint("merge"), "block")
+        return self._added_up(_map_rows(at_blocks, partial(_reply, loss, intercept), MESSAGE_SCHEMA), 1)
 
+    def _added_up(self, messages: DataFrame, n_rows: int) -> DataFrame:
+        """Sum the messages to each slab, in a fixed order. One that receives none gets zeros."""
+        together = self.slabs.unionByName(messages, allowMissingColumns=True)
+        by_slab = together.repartition(self._n_partitions, "slab").sortWithinPartitions("slab", "block")
+        return _map_partitions(by_slab, partial(_add_up, self.matrix.width, n_rows), "slab int, values array<double>")
 
-def _in_slab_order(*fields: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("slab", *fields)))
+    def _cached_by(self, key: str, frame: DataFrame) -> DataFrame:
+        cached = frame.repartition(self._n_partitions, key).sortWithinPartitions(key).persist()
+        self._resources.callback(cached.unpersist)
+        return cached
 
+    @property
+    def _n_partitions(self) -> int:
+        """A slab is far larger than its messages, so Spark must not merge partitions by their size."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-def _proposals(slabs: DataFrame, trial: Trial) -> DataFrame:
-    def propose(row: dict) -> list[dict]:
-        return [{"slab": row["slab"], "coefs": _slab_of(row).propose(trial)}]
 
-    return _map_rows(slabs, propose, "slab int, coefs array<double>")
+def _start_slabs(blocks: RoutedBlocks, loss: Loss, target: str) -> None:
+    n_rows, n_features = blocks.matrix.n_rows, blocks.matrix.n_features
 
+    def start(row: dict) -> list[dict]:
+        moments, first = np.reshape(row["values"], (2, -1)), row["slab"] * SLAB_COLUMNS
+        write_slab(target, row["slab"], Slab.start(loss, moments, first, n_rows, n_features))
+        return []
 
-def _map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Exchange each of a few large rows for those that a function makes of it."""
-    return _map_partitions(frame, lambda rows: chain.from_iterable(map(function, rows)), schema)
+    _map_rows(blocks.moments(), start, "slab int").count()
+
+
+def _copy_slabs(blocks: RoutedBlocks, source: str, target: str) -> None:
+    def copy(row: dict) -> list[dict]:
+        try:
+            write_slab(target, row["slab"], read_slab(source, row["slab"]))
+        except FileNotFoundError:
+            return [row]
+        return []
+
+    if n_missing := _map_rows(blocks.slabs, copy, "slab int").count():
+        raise FileNotFoundError(f"{source} lacks {n_missing} slab(s).")
 
 
-def _deliver(
-    messages: DataFrame, slabs: DataFrame, receive: Callable[[dict, Rows], Iterable[dict]], schema: str
-) -> DataFrame:
-    """Stream its messages past each slab, which sorts first because it belongs to no block."""
+def _take_pass(blocks: RoutedBlocks, progress: Progress, target: str) -> None:
+    """Evaluate the search's trial, write the slabs with what was found to ``target``, and advance the search."""
+    search, source, trial = progress.search, progress.folder, progress.search.trial
+    gradients, is_slab = blocks.gradients(source, trial, search.goal.loss, search.intercept), F.col("slab") != ROW_SUMS
+    row_sums = (F.sum(F.when(~is_slab, F.col("values")[place])) for place in range(len(RowSums._fields)))
+    with held_with_totals(gradients, *row_sums) as (gradients, totals):
+        rows = RowSums(*totals)
+        intercept_gradient = search.intercept_gradient(rows)
 
-    def run(rows: Rows) -> Rows:
-        for _, group in groupby(rows, key=itemgetter("slab")):
-            yield from receive(next(group), group)
+        def absorb(row: dict) -> list[dict]:
+            slab = read_slab(source, row["slab"])
+            slab.propose(trial)
+            sums = slab.absorb(trial, np.array(row["values"]), intercept_gradient)
+            write_slab(target, row["slab"], slab)
+            return [{"sums": sums}]
 
-    together = slabs.unionByName(messages, allowMissingColumns=True)
-    return _map_partitions(together.repartition("slab").sortWithinPartitions("slab", "block"), run, schema)
+        shares = _map_rows(gradients.where(is_slab), absorb, "sums array<double>")
+        sums = shares.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
+    search.advance(rows, np.array([total for _, total in sorted(sums)]))
+
+
+def _map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Exchange each of a few large rows for those that a function makes of it."""
+    return _map_partitions(frame, lambda rows: chain.from_iterable(map(function, rows)), schema)
 
 
 def _map_partitions(frame: DataFrame, function: Callable[[Rows], Iterable[dict]], schema: str) -> DataFrame:
@@ -146,15 +185,13 @@ def _addressed(block: int, routes: list[dict], values: np.ndarray) -> list[dict]
     return [route | {"block": block, "values": part.tobytes()} for route, part in zip(routes, parts)]
 
 
-def _added_up(messages: Rows, n_rows: int, n_columns: int) -> np.ndarray:
-    totals = np.zeros((n_rows, n_columns))
-    for message in messages:
-        totals[:, _offsets(message)] += np.frombuffer(message["values"]).reshape(n_rows, -1)
-    return totals
-
-
-def _slab_of(row: dict) -> Slab:
-    return Slab(np.frombuffer(row["vectors"]).reshape(N_VECTORS, -1).copy())
+def _add_up(width: int, n_rows: int, messages: Rows) -> Rows:
+    for slab, own in groupby(messages, key=itemgetter("slab")):
+        n_columns = len(RowSums._fields) if slab == ROW_SUMS else min(SLAB_COLUMNS, width - slab * SLAB_COLUMNS)
+        totals = np.zeros((n_rows, n_columns))
+        for message in filter(itemgetter("values"), own):
+            totals[:, _offsets(message)] += np.frombuffer(message["values"]).reshape(n_rows, -1)
+        yield {"slab": slab, "values": totals.ravel()}
 
 
 def _send_moments(row: dict) -> list[dict]:
@@ -163,26 +200,19 @@ def _send_moments(row: dict) -> list[dict]:
     return _addressed(row["block"], row["routes"], moments)
 
 
-def _start_slab(loss: Loss, width: int, n_rows: int, n_features: int, row: dict, messages: Rows) -> list[dict]:
-    first = row["slab"] * SLAB_COLUMNS
-    moments = _added_up(messages, 2, min(SLAB_COLUMNS, width - first))
-    return [row | {"vectors": Slab.start(loss, moments, first, n_rows, n_features).vectors.tobytes()}]
-
-
-def _send_coefs(row: dict, routes: Rows) -> Rows:
-    coefs = np.array(row["coefs"])
-    return (route | {"values": coefs[_offsets(route)].tobytes()} for route in routes)
+def _send_coefs(folder: str, trial: Trial, routes: Rows) -> Rows:
+    for slab, own in groupby(routes, key=itemgetter("slab")):
+        coefs = read_slab(folder, slab).propose(trial)
+        yield from (route | {"values": coefs[_offsets(route)].tobytes()} for route in own)
 
 
 def _reply(loss: Loss, intercept: float, row: dict) -> list[dict]:
     coefs = np.frombuffer(b"".join(message["values"] for message in row["inbox"]))
     gradient = np.zeros(len(coefs))
     sums = Block.unpacked(map(row.get, BLOCK_TYPES)).add_gradient(gradient, loss, coefs, intercept)
-    return [{"replies": _addressed(row["block"], row["inbox"], gradient), **sums._asdict()}]
+    for_sums = {"slab": ROW_SUMS, "offsets": np.arange(len(sums), dtype=np.int32).tobytes()}
+    return _addressed(row["block"], [*row["routes"], for_sums], np.append(gradient, sums))
 
 
-def _absorb(trial: Trial, intercept_gradient: float, row: dict, messages: Rows) -> list[dict]:
-    slab = _slab_of(row)
-    (gradient,) = _added_up(messages, 1, len(slab.propose(trial)))
-    sums = slab.absorb(trial, gradient, intercept_gradient)
-    return [{"slab": row["slab"], "vectors": slab.vectors.tobytes(), "sums": sums}]
+def _list_coefs(folder: str, trial: Trial, row: dict) -> list[dict]:
+    return [row | {"coefs": read_slab(folder, row["slab"]).propose(trial)}]

@@ -7,6 +7,7 @@ MapReduce" (2014), and for the method of multipliers Nocedal and Wright, "Numeri
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import deque
 from typing import NamedTuple
@@ -122,6 +123,22 @@ class Search:
         self._renewal_ratio, self._least_move = FIRST_RENEWAL_RATIO, np.inf
         self._try(np.zeros(N_BASIS))
 
+    def to_json(self) -> str:
+        """Return all that the search knows apart from its goal, exactly."""
+        known = {name: value for name, value in vars(self).items() if name != "goal"}
+        return json.dumps(known, default=lambda values: np.asarray(values).tolist())
+
+    @classmethod
+    def from_json(cls, goal: Goal, text: bytes | str) -> Search:
+        """Undo :meth:`to_json`."""
+        search, known = cls(goal), json.loads(text)
+        *choices, mix = known.pop("trial")
+        search.trial = Trial(*choices, np.array(mix))
+        search._moves.extend(known.pop("_moves"))
+        for name, value in known.items():
+            setattr(search, name, np.array(value) if isinstance(value, list) else value)
+        return search
+
     def intercept_gradient(self, rows: RowSums) -> float:
         """Return the objective's slope in the intercept of the trial."""
         return rows.intercept_slope + self.goal.loss.penalizes_intercept * self.intercept

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.operators.ranking import with_row_numbers
+from reeltone.operators.ranking import with_position
 from reeltone.solver.losses import Loss
 
 # A row is long if its squared length exceeds this many times the number of rows.
@@ -15,7 +15,7 @@ LONG_ROW_FACTOR = 2
 
 
 class TrainingMatrix(NamedTuple):
-    """Stored rows of a 0/1 ``label``, ``indices`` and ``weights``, with their extent.
+    """Stored rows of a 0/1 ``label``, ``indices`` and ``weights``, with their extent and the sum of their digests.
 
     After the features comes a column for the intercept, and then one for each of the ``n_long`` long rows.
     """
@@ -24,6 +24,7 @@ class TrainingMatrix(NamedTuple):
     n_rows: int
     n_features: int
     n_cells: int
+    digest: int
     n_long: int = 0
 
     @property
@@ -36,9 +37,7 @@ class TrainingMatrix(NamedTuple):
         limit = LONG_ROW_FACTOR * self.n_rows
         if max_squared_length <= limit:
             return self
-        long = with_row_numbers(
-            self.vectors.where(squared_length() > limit), F.spark_partition_id(), "own", self.n_features + 1
-        )
+        long = with_position(self.vectors.where(squared_length() > limit), [row_digest()], "own", self.n_features + 1)
         cells = {
             "indices": F.array_append("indices", F.col("own").cast("int")),
             "weights": F.array_append("weights", F.sqrt(squared_length() / limit)),
@@ -52,6 +51,13 @@ def squared_length() -> Column:
     return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
 
 
+def row_digest() -> Column:
+    """Hash a row, whatever the order of its cells and the rounding that comes with it. Digests can be summed."""
+    cells = F.zip_with("indices", "weights", lambda index, weight: weight * F.hash(index) / 2**31)
+    projection = F.aggregate(cells, F.lit(0.0), lambda total, cell: total + cell)
+    return F.xxhash64("label", F.rint(projection * 2**16).cast("long")).cast("decimal(28)")
+
+
 class Goal(NamedTuple):
     """A loss whose objective is to come within the share ``tolerance`` of its minimum.
 

@@ -17,6 +17,11 @@ def read_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def local_path(uri):
+    """Return the place on this machine of a path that Spark has named."""
+    return Path(uri.removeprefix("file:"))
+
+
 def as_dicts(frame):
     """Return a DataFrame's rows as dicts, with timestamps as instants."""
     return frame.toArrow().to_pylist()

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from reeltone import storage
+from reeltone import files, storage
 from reeltone.operators.language import Language
 from reeltone.operators.model import NAIVE_BAYES
 from reeltone.operators.rows import training_rows
@@ -21,7 +21,7 @@ from reeltone.sources.outputs import write_csv, write_table
 from reeltone.sources.reviews import read_reviews
 from reeltone.streaming.job import summed_by
 from tests.awkward_tables import TEXTS
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_csv_folder, table_of
+from tests.helpers import as_dicts, as_tuples, assert_same_rows, local_path, read_csv_folder, table_of
 
 # Texts that CSV handling tends to damage, made up for the test.
 FRAGILE_TEXTS = [*TEXTS, "\r", "\r\n", '"', '""', '\\"', 'ends in "', "\\", "\n\nblank lines\n\n", "\x00"]
@@ -113,6 +113,25 @@ def test_a_cluster_must_name_its_shared_folder(master):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_what_a_block_holds_goes_at_its_end_even_after_an_error(spark):
+    lasting = storage.materialize(spark.range(3))
+    checkpoints = local_path(spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.iterdir())
+    with pytest.raises(ZeroDivisionError), storage.held(lasting) as rows, storage.scratch_folder(spark) as folder:
+        rows.write.parquet(folder)
+        assert len(set(checkpoints.iterdir()) - before) == 1 and local_path(folder).exists()
+        raise ZeroDivisionError
+    assert set(checkpoints.iterdir()) <= before and not local_path(folder).exists() and lasting.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("given", "expected"),
+    [("s3a://bucket/a b", "s3://bucket/a%20b"), ("S3N://bucket/k", "s3://bucket/k"), ("hdfs://n:1/k", "hdfs://n:1/k")],
+)
+def test_tasks_find_a_store_under_the_scheme_that_spark_uses(given, expected):
+    assert files.arrow_uri(given) == expected
+
+
 def test_reloaded_models_score_as_before_whatever_the_stop_lists_have_become(spark, tables, tmp_path):
     store = workspace_models(spark, str(tmp_path), Language())
     rows = training_rows(tables.read("train_reviews"))
