@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +43,14 @@ def land_files(fetches: DataFrame, folder: str) -> None:
         F.format_string("%s-%s.csv", number, stem).alias("name"), F.col("content").cast("binary")
     )
     create_folder(fetches.sparkSession, folder)
-    landing.foreach(lambda file: write_once(inside(folder, file.name), file.content))
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                write_once(inside(folder, name), content.as_buffer())
+            yield batch.select(["name"])
+
+    landing.mapInArrow(land, "name string").count()
 
 
 def landed_file_id(name: Column) -> Column:

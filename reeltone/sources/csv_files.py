@@ -8,27 +8,24 @@ See Ge et al., "Speculative distributed CSV data parsing for big data analytics"
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+import uuid
+from collections.abc import Sequence
 from operator import itemgetter
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reeltone.functions import csv_text
 from reeltone.operators.fetched_files import EMPTY, MALFORMED, status_of_header
 from reeltone.operators.lookup import Lookup
-from reeltone.session import ship_with_tasks, small_table
-from reeltone.storage import materialize
-
-ship_with_tasks(__name__)
-
-# Where a reader is at the end of a line: between records, inside a quoted field, or past a fault.
-BETWEEN, INSIDE, BROKEN = range(3)
+from reeltone.session import small_table
+from reeltone.sources import csv_pieces
+from reeltone.sources.csv_pieces import BETWEEN, BROKEN, INSIDE
+from reeltone.sources.gzip_files import inflate_all
+from reeltone.storage import materialize, materialize_with_totals, scratch_folder
 
+GZIP_SUFFIX = ".gz"
 ORIGIN = "origin"
 
 
@@ -36,33 +33,33 @@ class CsvFiles:
     """A CSV file, or those of a folder, parsed by the rules of :mod:`reeltone.operators.fetched_files`.
 
     ``verdicts`` has a row per ``file``, with its ``status``, ``header`` and ``n_records``. A file that is
-    not UTF-8 is malformed.
+    not UTF-8, or whose gzip stream is damaged, is malformed. Only a row per file passes through one process,
+    which is less than Spark's own listing of them holds.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
-        scan = spark.read.text(source, lineSep="\n")
-        lines = _lines(scan)
-        chains = materialize(_chained_pieces(lines))
-        self._records = _records(lines, chains.where("is_well_quoted"))
+        with scratch_folder(spark) as folder:
+            names, lines = _names_and_lines(spark, source, folder)
+            chains = materialize(_chained_pieces(lines))
+            self._records = _records(lines, chains.where("is_well_quoted"))
 
-        names = small_table(spark, ({"file": uri.rpartition("/")[2]} for uri in scan.inputFiles()), "file string")
-        headers = self._records.where("record_no = 0").select("file", F.col("fields").alias("header"))
         extents = self._records.groupBy("file").agg(
+            F.get(F.collect_list(F.when(F.col("record_no") == 0, F.col("fields"))), 0).alias("header"),
             F.max("record_no").alias("n_records"),
             F.max(F.array_size("fields")).alias("widest"),
             F.bool_or(F.isnull("fields")).alias("has_fault"),
         )
-        is_malformed = ~F.col("is_well_quoted") | F.col("has_fault") | (F.col("widest") > F.array_size("header"))
+        is_malformed = F.expr("is_damaged OR NOT is_well_quoted OR has_fault OR widest > array_size(header)")
         status = F.when(is_malformed, MALFORMED).when(F.isnull("header"), EMPTY).otherwise(status_of_header())
-        described = names.join(chains, "file", "left").join(headers, "file", "left").join(extents, "file", "left")
+        described = names.join(chains, "file", "left").join(extents, "file", "left")
         named = F.transform("header", lambda name, at: F.coalesce(name, F.concat(F.lit("_c"), at)))
-        verdicts = described.select("file", status.alias("status"), named.alias("header"), "n_records")
+        verdicts = described.select("file", "name", status.alias("status"), named.alias("header"), "n_records")
         self._verdicts = materialize(verdicts)
-        self.verdicts = self._verdicts.withColumn("file", _plain_name())
+        self.verdicts = self._verdicts.drop("file").withColumnRenamed("name", "file")
 
     def column_names(self, statuses: Sequence[str]) -> dict[str, int]:
         """Return the columns of the files with these statuses, in order, and how many files have each."""
-        headers = self._verdicts.where(F.col("status").isin(*statuses))
+        headers = self.verdicts.where(F.col("status").isin(*statuses))
         uses = headers.select("file", F.posexplode(F.array_distinct("header")).alias("position", "name"))
         names = uses.groupBy("name").agg(F.min(F.struct("file", "position")).alias("first"), F.count("*"))
         return {name: n_files for name, _, n_files in sorted(names.collect(), key=itemgetter("first"))}
@@ -76,25 +73,35 @@ class CsvFiles:
         positions = [f"at_{number}" for number in range(len(columns))]
         layouts = self._verdicts.where(F.col("status").isin(*statuses)).select(
             "file",
+            "name",
             "status",
-            (F.sum("n_records").over(Window.orderBy(_plain_name())) - F.col("n_records")).alias("n_before"),
+            (F.sum("n_records").over(Window.orderBy("name")) - F.col("n_records")).alias("n_before"),
             *((F.array_position("header", name) - 1).cast("int").alias(at) for name, at in zip(columns, positions)),
         )
         row_no = (F.col("n_before") + F.col("record_no")).alias("row_no")
         records = Lookup.of(layouts, "file").attach_to(self._records.where("record_no > 0"), ["record_no"], "inner")
         return records.select(
-            F.struct(_plain_name().alias("file"), "status", "record_no", row_no).alias(ORIGIN),
+            F.struct(F.col("name").alias("file"), "status", "record_no", row_no).alias(ORIGIN),
             *(F.get("fields", at).alias(name) for name, at in zip(columns, positions)),
         )
 
 
-def _plain_name() -> Column:
-    """Undo the URI escapes with which Spark reports a file's name."""
-    return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+def _names_and_lines(spark: SparkSession, source: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Return the ``name`` of each scanned ``file``, and all lines. A gzip file is scanned as a copy in ``folder``."""
+    scan, run = spark.read.text(source, lineSep="\n"), uuid.uuid4().hex
+    uris = {uri.rpartition("/")[2]: uri for uri in scan.inputFiles()}
+    copies = {file: f"{run}-{number}.csv" for number, file in enumerate(uris) if file.endswith(GZIP_SUFFIX)}
+    damaged = inflate_all(spark, {copy: uris[file] for file, copy in copies.items()}, folder) if copies else set()
+    lines = _lines(scan.where(~F.col("_metadata.file_name").endswith(GZIP_SUFFIX)))
+    if len(copies) > len(damaged):
+        lines = lines.union(_lines(spark.read.text(folder, lineSep="\n")))
+    scanned = {copies.get(file, file): unquote(file) for file in uris}
+    names = ({"file": file, "name": name, "is_damaged": file in damaged} for file, name in scanned.items())
+    return small_table(spark, names, "file string, name string, is_damaged boolean"), lines
 
 
 def _lines(scan: DataFrame) -> DataFrame:
-    """Return each line with its piece, and in ``moves`` the state after it for each state before it."""
+    """Return each line with its piece, and the state in which it leaves a reader for each state before it."""
     line = F.col("value")
 
     def move(state: int, from_record_start: Column) -> Column:
@@ -104,6 +111,7 @@ def _lines(scan: DataFrame) -> DataFrame:
             .when(csv_text.ends_a_record(from_record_start), BETWEEN)
             .when(csv_text.ends_inside_quotes(from_record_start), INSIDE)
             .otherwise(BROKEN)
+            .cast("byte")
         )
 
     return scan.select(
@@ -112,20 +120,18 @@ def _lines(scan: DataFrame) -> DataFrame:
         F.col("_metadata.file_size").alias("file_size"),
         line.cast("binary").alias("line"),
         line.isin("", "\r").alias("is_blank"),
-        F.array(move(BETWEEN, line), move(INSIDE, F.concat(F.lit('"'), line)), F.lit(BROKEN)).alias("moves"),
+        move(BETWEEN, line).alias("from_between"),
+        move(INSIDE, F.concat(F.lit('"'), line)).alias("from_inside"),
     )
 
 
 def _chained_pieces(lines: DataFrame) -> DataFrame:
     """Return per file its ``pieces``, and in ``entries`` the state and record count before each of them."""
-    followed = _per_piece(
-        lines.select("file", "start", "file_size", F.length("line").alias("length"), "is_blank", "moves"),
-        _follow_quotes,
-        "file string, start long, n_lines long, n_bytes long, file_size long, exits array<int>, n_begun array<long>",
-    )
+    measured = lines.withColumn("length", F.length("line")).drop("line")
+    followed = measured.mapInArrow(csv_pieces.follow_quotes, csv_pieces.SUMMARY_SCHEMA)
 
     def entry(state: Column, n_before: Column) -> Column:
-        return F.struct(state.alias("state"), n_before.cast("long").alias("n_before"))
+        return F.struct(state.cast("long").alias("state"), n_before.cast("long").alias("n_before"))
 
     def follow(entries: Column, piece: Column) -> Column:
         last = F.element_at(entries, -1)
@@ -157,62 +163,19 @@ def _records(lines: DataFrame, chains: DataFrame) -> DataFrame:
     placed = lookup.attach_to(numbered, ["start"], "inner")
     if not lookup.is_small:
         placed = placed.repartition("piece").sortWithinPartitions("piece", "serial")
-    parts = _per_piece(
-        placed.select("file", "start", "state", "n_before", "n_terminated", "line", "is_blank", "moves"),
-        _assemble,
-        "file string, record_no long, start long, is_whole boolean, text string",
-    )
-    is_whole, text = F.col("is_whole"), F.col("text")
-    parts = materialize(parts.withColumns({"fields": F.when(is_whole, _fields(text)), "text": F.when(~is_whole, text)}))
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text"))).text, "")
-    mended = parts.where(~is_whole).groupBy("file", "record_no").agg(in_order.alias("text"))
+    parts = placed.drop("piece", "serial", "file_size").mapInArrow(csv_pieces.assemble, csv_pieces.PART_SCHEMA)
+    is_whole, text = F.col("is_whole"), F.col("text").cast("string")
+    parsed = parts.withColumns({"fields": F.when(is_whole, _fields(text)), "text": F.when(~is_whole, text)})
+    parts, (n_cut,) = materialize_with_totals(parsed, F.count("text"))
     whole = parts.where(is_whole).select("file", "record_no", "fields")
-    return whole.union(mended.select("file", "record_no", _fields(text)))
+    if not n_cut:
+        return whole
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line_no", "text"))).text, "\n")
+    mended = parts.where(~is_whole).groupBy("file", "record_no").agg(in_order.alias("text"))
+    return whole.union(materialize(mended.select("file", "record_no", _fields(text))))
 
 
 def _fields(record: Column) -> Column:
     """Split a record, or give null for the one fault that lines do not show: a last CR after a quote."""
     is_sound = ~record.endswith("\r") | csv_text.is_well_quoted(record)
     return F.when(is_sound, F.transform(csv_text.raw_fields(record), csv_text.field_value))
-
-
-def _per_piece(lines: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call a function with the columns that describe a piece, and with the last three of each of its lines."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-        pieces = groupby(rows, key=itemgetter(slice(-3)))
-        results = chain.from_iterable(function(*piece, (row[-3:] for row in own)) for piece, own in pieces)
-        while some := list(islice(results, 1024)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
-
-    return lines.mapInArrow(run, schema)
-
-
-def _follow_quotes(file: str, start: int, file_size: int, lines: Iterable[tuple]) -> Iterator[tuple]:
-    states, n_begun, n_lines, n_bytes = [BETWEEN, INSIDE, BROKEN], [0, 0, 0], 0, 0
-    for length, is_blank, moves in lines:
-        n_lines, n_bytes = n_lines + 1, n_bytes + length
-        for first in (BETWEEN, INSIDE):
-            n_begun[first] += states[first] == BETWEEN and not is_blank
-            states[first] = moves[states[first]]
-    yield file, start, n_lines, n_bytes, file_size, states, n_begun
-
-
-def _assemble(
-    file: str, start: int, state: int, n_before: int, n_terminated: int, lines: Iterable[tuple]
-) -> Iterator[tuple]:
-    record_no, held, is_whole = n_before - 1, [], state == BETWEEN
-    for position, (line, is_blank, moves) in enumerate(lines):
-        has_line_feed = position < n_terminated
-        if state == BETWEEN and is_blank and has_line_feed:
-            continue
-        record_no += state == BETWEEN
-        state = moves[state]
-        held.append(line.removesuffix(b"\r") if state == BETWEEN and has_line_feed else line)
-        if state == BETWEEN:
-            yield file, record_no, start, is_whole, b"\n".join(held)
-            held, is_whole = [], True
-    if held:
-        yield file, record_no, start, False, b"\n".join([*held, b""])

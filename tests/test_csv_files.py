@@ -4,8 +4,12 @@ import csv
 import gzip
 import random
 from dataclasses import replace
+from itertools import accumulate
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reeltone.operators import lookup
@@ -14,8 +18,10 @@ from reeltone.operators.model import LINEAR_SVC
 from reeltone.plans import configured
 from reeltone.queries import training
 from reeltone.queries.inputs import latest_model
+from reeltone.session import configured as with_options
 from reeltone.settings import Settings
 from reeltone.sources.csv_files import CsvFiles
+from reeltone.sources.csv_pieces import BROKEN, states_along
 from reeltone.sources.reviews import UnreadableFiles, read_reviews
 from tests import brute_force
 from tests.brute_force import Matrix
@@ -58,7 +64,45 @@ def test_tasks_share_a_large_file_with_line_breaks_in_its_texts(
     assert as_tuples(read_reviews(spark, f"{tmp_path}/large.csv")) == expected
 
 
-def test_random_files_cut_anywhere_are_read_as_by_a_character_level_reader(spark, tmp_path, split_at):
+def test_tasks_share_a_large_gzip_file(spark, tmp_path, split_at, many_partitions):
+    texts = [*FRAGILE_TEXTS, 'a "long" text,\r\n' * 300] * 5
+    with gzip.open(tmp_path / "large 100%.csv.gz", "wt", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows(zip(["review", *texts]))
+    with gzip.open(tmp_path / "large 100%.csv.gz", "at", newline="") as file:
+        file.write("a second member that ends without a line feed\r")
+    split_at(1_000)
+    parsed = CsvFiles(spark, str(tmp_path)).rows([UNLABELLED], ["review"])
+    assert parsed.where("length(review) < 20").select(F.spark_partition_id()).distinct().count() > 2
+    texts.append("a second member that ends without a line feed\r")
+    expected = [(number, text or None, "large 100%.csv.gz") for number, text in enumerate(texts, start=1)]
+    assert as_tuples(parsed.select("origin.record_no", "review", "origin.file")) == expected
+
+
+def test_damaged_gzip_files_are_named_and_none_of_their_rows_is_read(spark, tmp_path):
+    sound = gzip.compress(b"review\n" + b"".join(b"text %d\n" % number for number in range(2_000)))
+    # Deliberately corrupted archives, made up for the test.
+    contents = {"checksum": sound[:-8] + bytes(8), "cut": sound[:2_000], "plain": b"review\nfine\n", "sound": sound}
+    for name, content in (contents | {"void": gzip.compress(b"")}).items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(content)
+    files = CsvFiles(spark, str(tmp_path))
+    statuses = [row[1] for row in as_tuples(files.verdicts.select("file", "status"))]
+    assert statuses == [*["malformed"] * 3, UNLABELLED, "empty"]
+    assert as_tuples(files.rows([UNLABELLED], ["review"]).groupBy("origin.file").count()) == [("sound.csv.gz", 2_000)]
+
+
+STATES = st.sampled_from([0, 1] * 6 + [BROKEN])
+
+
+@given(STATES, st.lists(st.tuples(STATES, STATES), max_size=12))
+def test_running_sums_give_the_states_of_a_reader_that_takes_line_after_line(first, moves):
+    expected = accumulate(moves, lambda state, move: (*move, BROKEN)[state], initial=first)
+    assert states_along(first, *np.array(moves, np.int8).reshape(-1, 2).T).tolist() == list(expected)
+
+
+@pytest.mark.parametrize(("piece_bytes", "batch_lines"), [(7, 10_000), (1_000, 2)])
+def test_random_files_cut_anywhere_are_read_as_by_a_character_level_reader(
+    spark, tmp_path, split_at, piece_bytes, batch_lines
+):
     # Deliberately corrupted CSV, made up for the test.
     rng, pieces = random.Random(6), ['"', '""', '"a"', '"\n"', ",", "\n", "\n", "\r\n", "\r", "x", " ", "😀"]
     headers = ["", "review\n", "review,sentiment\r\n", '\n"sentiment",,"review"\n', "\N{BYTE ORDER MARK}review,a\n"]
@@ -67,8 +111,9 @@ def test_random_files_cut_anywhere_are_read_as_by_a_character_level_reader(spark
     expected = {f"{number:03d}.csv": brute_force.judge_file(text) for number, text in enumerate(contents)}
     for name, text in zip(expected, contents):
         (tmp_path / name).write_bytes(text.encode())
-    split_at(7)
-    files = CsvFiles(spark, str(tmp_path))
+    split_at(piece_bytes)
+    with with_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}):
+        files = CsvFiles(spark, str(tmp_path))
     assert as_tuples(files.verdicts.select("file", "status")) == [(name, one[0]) for name, one in expected.items()]
     rows = files.rows([LABELLED, UNLABELLED], READ_COLUMNS).select("origin.file", "origin.record_no", *READ_COLUMNS)
     assert as_tuples(rows) == [
