@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.operators.scoring import Scorer
-from reeltone.queries.inputs import basic_cleaner, latest_model
+from reeltone.queries.inputs import basic_cleaner, saved_models
 from reeltone.sources.tables import Tables
 from reeltone.storage import new_run_folder
 from reeltone.streaming.learning import DistinctReviews, IncrementalNaiveBayes, LiveVocabulary
@@ -16,7 +16,7 @@ from reeltone.streaming.scoring import EventPredictions, FilePredictions
 def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each feed event exactly once with the latest model."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "event-scores")
-    job = EventPredictions(spark, folder, latest_model(tables))
+    job = EventPredictions.from_store(saved_models(tables), folder)
     job.backfill(tables)
     return job.result()
 
@@ -24,7 +24,7 @@ def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_score_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each fetched file as it arrives, and label its reviews with the latest model."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "file-scores")
-    job = FilePredictions(spark, folder, latest_model(tables))
+    job = FilePredictions.from_store(saved_models(tables), folder)
     job.backfill(tables)
     return job.result()
 
@@ -48,7 +48,7 @@ def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_top_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's ten most frequent words per predicted class."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "top-words")
-    job = DailyTopWords(spark, folder, latest_model(tables))
+    job = DailyTopWords.from_store(saved_models(tables), folder)
     job.backfill(tables)
     return job.result()
 
@@ -56,7 +56,7 @@ def stream_top_words(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_sentiment_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor each film's negative share over sliding 24-hour windows, setting late events aside."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "windows")
-    job = SentimentWindows(spark, folder, latest_model(tables))
+    job = SentimentWindows.from_store(saved_models(tables), folder)
     job.backfill(tables)
     return job.result()
 
@@ -64,7 +64,7 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str, output_dir: str
 def stream_live_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match predictions with people's later verdicts, and keep daily confusion counts."""
     tables, folder = Tables(spark, data_dir), output_dir or new_run_folder(spark, "live-metrics")
-    job = LiveMetrics(spark, folder, latest_model(tables))
+    job = LiveMetrics.from_store(saved_models(tables), folder)
     job.backfill(tables)
     return job.result()
 

@@ -18,6 +18,7 @@ from reeltone.operators.feed import paired_confusion
 from reeltone.operators.metrics import CELLS, with_ratios
 from reeltone.operators.profiling import top_words, word_counts
 from reeltone.operators.row_scoring import scores_in_place, with_scores
+from reeltone.operators.rows import other_columns
 from reeltone.sources.batches import Table
 from reeltone.storage import materialize, materialize_with_totals
 from reeltone.streaming.copies import first_deliveries
@@ -31,6 +32,7 @@ WINDOW_SLIDE = "6 hours"
 MAX_DELAY_HOURS = 24
 
 VERDICT_HOURS = 168
+TIMELINE = ["review_id", "week"]
 
 
 def _newest_counts(rows: DataFrame) -> DataFrame:
@@ -51,6 +53,7 @@ class DailyTopWords(ScoringJob):
     """
 
     OUTPUT_MODE = "update"
+    SCORES_BEFORE_STATE = True
     TABLES = {
         "word_counts": Table("received_on date, predictions string, word string, occurrences long", _newest_counts),
         "top_words": Table(
@@ -134,11 +137,14 @@ class LiveMetrics(ScoringJob):
 
     A pair is counted in the batch that brings its later half: new events meet all verdicts, and
     earlier events meet the new verdicts. Joining events to verdicts would emit every pair of a much-edited,
-    much-judged review. Instead both are kept as timelines, per review and week, in the state of a join, and
-    a batch calls once for each timeline that it can reach.
+    much-judged review. Instead the state has one timeline per review and week, with that week's events and the
+    verdicts that may meet them, and a batch gets just the timelines that it adds to. So the state holds an event
+    once and a verdict twice, beside their keys, however many batches have passed. One timeline must fit in a task.
     """
 
     SOURCES = ("review_feed", "feed_labels")
+    OUTPUT_MODE = "update"
+    SCORES_BEFORE_STATE = True
     TABLES = {
         "daily": Table("received_on date, tn long, fp long, fn long, tp long", summed_by("received_on")),
     }
@@ -146,26 +152,21 @@ class LiveMetrics(ScoringJob):
     def prepare(self, feed: DataFrame, verdicts: DataFrame) -> DataFrame:
         events = feed.select("event_id", "review_id", "received_at", "review")
         usable = verdicts.where(is_known(F.col("sentiment"))).select("review_id", "sentiment", "labelled_at")
-        both = events.unionByName(usable, allowMissingColumns=True)
-        arrivals = first_deliveries(both, ["event_id", *usable.columns])
+        keys = events.drop("review").unionByName(usable, allowMissingColumns=True)
+        news = _on_timelines(first_deliveries(keys, ["event_id", *usable.columns])).withColumn("is_new", F.lit(True))
         if scores_in_place(self.model):
-            arrivals = with_scores(arrivals, self.model).drop("review", "processed", "score")
-
-        # Within a micro-batch the current time is the batch's own, also when it is repeated.
-        instant, now = F.unix_micros(F.coalesce("received_at", "labelled_at")), F.current_timestamp()
-        week = F.floor(instant.cast("decimal(20)") / (VERDICT_HOURS * MICROS_PER_HOUR)).cast("long")
-        reach = F.array(week, week + F.when(F.isnotnull("event_id"), 1).otherwise(-1))
-        calls = both.select("review_id", F.explode(reach).alias("week"), now.alias("called_at"))
-        timelines = arrivals.withColumns({"week": week, "kept_at": now})
-        called = timelines.join(first_deliveries(calls, calls.columns), ["review_id", "week"])
-        flags = {"is_called": F.col("called_at") == now, "is_new": F.col("kept_at") == now}
-        return called.withColumns(flags).drop("week", "kept_at", "called_at")
+            events = with_scores(events, self.model).select("event_id", "review_id", "received_at", "predictions")
+        entries = _on_timelines(events.unionByName(usable, allowMissingColumns=True))
+        entry = F.struct(*other_columns(entries, *TIMELINE))
+        timelines = entries.groupBy(*TIMELINE).agg(F.collect_set(entry).alias("entries"))
+        known = timelines.select(*TIMELINE, F.inline("entries"), F.lit(False).alias("is_new"))
+        return known.unionByName(news, allowMissingColumns=True)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        rows, is_event, is_new = batch.where("is_called"), F.isnotnull("event_id"), F.col("is_new")
-        if not scores_in_place(self.model):
-            rows = self.scorer.score(materialize(rows))
-        rows = materialize(rows)
+        is_event, is_new = F.isnotnull("event_id"), F.col("is_new")
+        merged = ("is_new", "predictions" if scores_in_place(self.model) else "review")
+        rows = batch.groupBy(*other_columns(batch, *merged)).agg(*(F.max(name).alias(name) for name in merged))
+        rows = materialize(rows if scores_in_place(self.model) else self.scorer.score(materialize(rows)))
         events = rows.where(is_event).withColumn("new_events", is_new)
         verdicts = rows.where(~is_event)
 
@@ -173,8 +174,15 @@ class LiveMetrics(ScoringJob):
             return rows.withColumn("new_events", F.lit(new_events))
 
         partners = meeting(verdicts, True).union(meeting(verdicts.where(is_new), False))
-        return {"daily": paired_confusion(events, partners, ["review_id", "new_events"], VERDICT_HOURS)}
+        return {"daily": paired_confusion(events, partners, [*TIMELINE, "new_events"], VERDICT_HOURS)}
 
     def result(self) -> DataFrame:
         """Return the counts and the accuracy of each day that has pairs so far."""
         return with_ratios(self.tables.read("daily")).select("received_on", *CELLS, "accuracy")
+
+
+def _on_timelines(rows: DataFrame) -> DataFrame:
+    """Add the ``week`` of each event. A verdict may meet events of the week before too, and so gets two rows."""
+    instant = F.unix_micros(F.coalesce("received_at", "labelled_at"))
+    week = F.floor(instant.cast("decimal(20)") / (VERDICT_HOURS * MICROS_PER_HOUR)).cast("long")
+    return rows.withColumn("week", F.explode(F.sequence(week - F.isnull("event_id").cast("int"), week)))

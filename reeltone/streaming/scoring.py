@@ -1,27 +1,76 @@
-"""Streams that label reviews as they arrive. The model is chosen once, when a job is created."""
+"""Streams that label reviews as they arrive. A stream keeps its model across restarts."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import ClassVar, NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from reeltone.operators.fetched_files import QUARANTINE_SCHEMA, judge_files, read_records, rejected_files
 from reeltone.operators.model import Model
+from reeltone.operators.row_scoring import scores_in_place
 from reeltone.operators.scoring import Scorer
 from reeltone.sources.batches import Table
-from reeltone.storage import materialize
+from reeltone.sources.models import ModelStore
+from reeltone.storage import create_folder, join_path, list_names, materialize
 from reeltone.streaming.copies import first_deliveries
 from reeltone.streaming.job import StreamJob
 
+MODELS_FOLDER = "_models"
+
+
+class _Pin(NamedTuple):
+    """The record that a stream has been started with a model. It is kept as the name of a folder."""
+
+    number: int
+    state_kind: str
+    model_name: str
+
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str) -> _Pin | None:
+        if not (names := list_names(spark, join_path(folder, MODELS_FOLDER))):
+            return None
+        number, state_kind, model_name = names[-1].split("_", 2)
+        return cls(int(number), state_kind, unquote(model_name))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        name = f"{self.number:06d}_{self.state_kind}_{quote(self.model_name, safe='')}"
+        create_folder(spark, join_path(folder, MODELS_FOLDER, name))
+
 
 class ScoringJob(StreamJob):
-    """A stream job that applies one model throughout."""
+    """A stream job that applies one model throughout a run, and notes its name in its folder."""
+
+    # Whether the job's state holds predictions, which only a model that scores in place can give it.
+    SCORES_BEFORE_STATE: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str, model: Model) -> None:
         super().__init__(spark, folder)
         self.model, self.scorer = model, Scorer(model)
 
+    @classmethod
+    def from_store(cls, store: ModelStore, folder: str, model_name: str | None = None) -> ScoringJob:
+        """Create the job with the named model, or else the one that it last ran with, or else the latest."""
+        spark = store.tables.spark
+        pin = _Pin.latest(spark, folder)
+        return cls(spark, folder, store.load(model_name or (pin and pin.model_name)))
+
+    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
+        """Start the query, unless its stored state was built for another kind of model."""
+        state_kind = "scored" if self.SCORES_BEFORE_STATE and scores_in_place(self.model) else "plain"
+        pin = _Pin.latest(self.spark, self.folder)
+        if pin and pin.state_kind != state_kind:
+            raise ValueError(
+                f"The state in {self.folder} was built with the model {pin.model_name!r}. Only one of that and "
+                f"{self.model.name!r} is small enough to send to tasks, so the change needs a new folder."
+            )
+        if not pin or pin.model_name != self.model.name:
+            _Pin(pin.number + 1 if pin else 0, state_kind, self.model.name).save(self.spark, self.folder)
+        return super().start(*streams, **options)
+
 
 class EventPredictions(ScoringJob):
     """Appends one prediction for every event of the review feed, however often it is delivered."""

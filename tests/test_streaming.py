@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from reeltone import storage
 from reeltone.operators import lookup
+from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.feed import paired_confusion
 from reeltone.operators.metrics import CELLS
+from reeltone.plans.training import workspace_models
 from reeltone.queries import streams
 from reeltone.queries.inputs import basic_cleaner, latest_model
 from reeltone.sources.models import ModelNotFound
@@ -113,6 +116,53 @@ def test_unordered_batches_do_not_cost_more_as_history_grows(spark, tmp_path, mo
     assert_same_rows(as_dicts(job.result()), run_duckdb(tables.folder, statement_of(query)).to_pylist())
 
 
+def test_the_state_of_a_review_that_is_edited_in_every_batch_holds_each_row_once(spark, tmp_path):
+    rng, times = random.Random(8), [awkward_tables.MONDAY + n * awkward_tables.HOUR for n in range(36)]
+    events = [(n, 7, 1, "web", at, at, awkward_tables.opinion(rng, n % 2)) for n, at in enumerate(times)]
+    verdicts = [(7, ["negative", "positive"][n % 2], at) for n, at in enumerate(times[::3])]
+    tables = Tables(spark, awkward_tables.write(tmp_path / "in", review_feed=events * 3, feed_labels=verdicts * 3))
+    job = monitoring.LiveMetrics(spark, f"{tmp_path}/out", latest_model(tables))
+    sources = (tables.replay(name, f"{tmp_path}/landing", 12) for name in job.SOURCES)
+    query = job.start(*sources, n_partitions=1, availableNow=True)
+    query.awaitTermination()
+    n_rows = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
+    assert query.lastProgress.batchId == 11 and n_rows == {"dedupe": len(events) + len(verdicts), "stateStoreSave": 2}
+    expected = run_duckdb(tables.folder, statement_of(streams.stream_live_metrics))
+    assert_same_rows(as_dicts(job.result()), expected.to_pylist())
+
+
+@pytest.mark.parametrize(
+    ("job_type", "query"),
+    [(monitoring.DailyTopWords, streams.stream_top_words), (monitoring.LiveMetrics, streams.stream_live_metrics)],
+)
+def test_a_restart_keeps_its_model_after_a_lemma_model_is_saved(spark, tables, tmp_path, monkeypatch, job_type, query):
+    store, folder = workspace_models(spark, str(tmp_path), tables.language, inherited=tables), f"{tmp_path}/out"
+    stopped = job_type.from_store(store, folder)
+    apply_batch = stopped.apply_batch
+    monkeypatch.setattr(stopped, "apply_batch", lambda batch, number: 1 / 0 if number else apply_batch(batch, number))
+    with pytest.raises(StreamingQueryException):
+        stopped.backfill(tables)
+    newer = store.save(replace(stopped.model, cleaner=Cleaner.named("lemma", tables.language), intercept=50.0))
+
+    resumed = job_type.from_store(store, folder)
+    resumed.backfill(tables)
+    assert_same_rows(as_dicts(resumed.result()), run_duckdb(tables.folder, statement_of(query)).to_pylist())
+    job_type.from_store(store, folder, newer.name).backfill(tables)
+    assert job_type.from_store(store, folder).model.name == newer.name
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    with pytest.raises(ValueError, match="needs a new folder"):
+        job_type.from_store(store, folder, stopped.model.name).backfill(tables)
+
+
+def test_a_lemma_model_counts_words_in_the_state_of_the_stream(spark, tables, tmp_path):
+    model = replace(latest_model(tables), cleaner=Cleaner.named("lemma", tables.language))
+    too_large = replace(model, weights=replace(model.weights, n_bytes=2**40))
+    jobs = [monitoring.DailyTopWords(spark, f"{tmp_path}/{n}", one) for n, one in enumerate((model, too_large))]
+    for job in jobs:
+        job.backfill(tables)
+    assert as_tuples(jobs[0].result()) == as_tuples(jobs[1].result()) != []
+
+
 def test_naive_bayes_waits_for_both_classes_and_quarantines_stray_labels(spark, tables, tmp_path):
     job = IncrementalNaiveBayes(spark, str(tmp_path), basic_cleaner(tables))
     schema = "review_id long, review string, sentiment string"
