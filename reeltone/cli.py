@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.operators.cleaning import Cleaner
 from reeltone.operators.language import Language
 from reeltone.operators.metrics import report_text
-from reeltone.plans import configured, experiments, exploration, tuning
+from reeltone.plans import configured, experiments, exploration, live, tuning
+from reeltone.plans.backtest import backtest_weekly
 from reeltone.plans.comparison import COMPARED_CLEANERS
 from reeltone.queries.catalog import all_queries
 from reeltone.session import build_session
 from reeltone.settings import Settings
 from reeltone.solver.problem import NotConverged
 from reeltone.sources.models import ModelNotFound, ModelStore
-from reeltone.sources.outputs import write_table
+from reeltone.sources.outputs import finish_swaps, replaced_versions, write_table
 from reeltone.sources.tables import Tables
 from reeltone.storage import join_path
 from reeltone.streaming import learning, monitoring, scoring
@@ -80,6 +81,32 @@ def infer(options: Namespace) -> None:
         print("\n".join(row.line for row in report_text(run.metrics).collect()))
 
 
+def calibrate(options: Namespace) -> None:
+    """Learn from the labelled live reviews what a saved model's margins mean, so that it gives probabilities."""
+    settings, tables = Settings.from_file(options.settings), Tables(_session(), options.tables)
+    feed, verdicts = tables.read("review_feed"), tables.read("feed_labels")
+    probabilities = live.calibrate(feed, verdicts, _model_store(settings), settings.model_name)
+    write_table(probabilities, join_path(settings.workspace, "live_probabilities"))
+
+
+def backtest(options: Namespace) -> None:
+    """Replay the feed's history, to see whether retraining the configured model every week would have paid."""
+    settings, tables = Settings.from_file(options.settings), Tables(_session(), options.tables)
+    reviews = configured.configured_reviews(_session(), settings, "training_data", labelled=True)
+    feed, verdicts = tables.read("review_feed"), tables.read("feed_labels")
+    weeks = backtest_weekly(reviews, feed, verdicts, _language(settings), settings.training)
+    write_table(weeks.coalesce(1), join_path(settings.workspace, "backtest")).orderBy("week_start").show(MAX_SHOWN_ROWS)
+
+
+def outputs(options: Namespace) -> None:
+    """Finish any replacement of an output that was interrupted, and list the replaced versions to expire."""
+    folder = options.folder or Settings.from_file(options.settings).workspace
+    finish_swaps(_session(), folder)
+    for versions in replaced_versions(_session(), folder).values():
+        for path in versions[options.keep :]:
+            print(path)
+
+
 def models(options: Namespace) -> None:
     """List the saved models, newest first."""
     catalog = _model_store(Settings.from_file(options.settings)).catalog()
@@ -111,7 +138,7 @@ def watch(options: Namespace) -> None:
     settings, job_type = Settings.from_file(options.settings), STREAM_JOBS[options.job]
     spark, folder = _session(), join_path(settings.workspace, "streams", options.job)
     if issubclass(job_type, scoring.ScoringJob):
-        job = job_type(spark, folder, _model_store(settings).load(settings.model_name))
+        job = job_type.from_store(_model_store(settings), folder, settings.model_name)
     elif issubclass(job_type, learning.CountingJob):
         job = job_type(spark, folder, Cleaner.named(settings.training.cleaner, _language(settings)))
     else:
@@ -166,6 +193,12 @@ def _parser() -> ArgumentParser:
     add(explore)
     add(compare)
     add(tune)
+    add(calibrate).add_argument("--tables", required=True, help=TABLES_HELP)
+    add(backtest).add_argument("--tables", required=True, help=TABLES_HELP)
+
+    tidying = add(outputs)
+    tidying.add_argument("--folder", help="the folder that holds the outputs; default the workspace")
+    tidying.add_argument("--keep", type=int, default=0, help="leave out this many of each output's newest versions")
 
     watching = add(watch)
     watching.add_argument("job", choices=STREAM_JOBS)

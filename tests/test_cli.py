@@ -116,3 +116,18 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/out"), awkward_dir, rows_sql.DEDUPE_REVIEWS)
     assert cli.main([*command, "--workspace", str(tmp_path)]) == 1
     assert "takes no workspace" in capsys.readouterr().err
+
+
+def test_the_command_line_calibrates_a_model_and_backtests_its_retraining(spark, tables, tmp_path):
+    sources = {"training_data": tables.path("train_reviews"), "inference_data": tables.path("test_reviews")}
+    settings = write_settings(tmp_path, **sources, training={"classifier": "Multinomial Naive Bayes"})
+    for command in (["train"], ["calibrate", "--tables", tables.folder], ["infer"]):
+        assert cli.main([*command, *settings]) == 0
+    (scores,) = (tmp_path / "work").glob("scores_*")
+    for table in (scores, tmp_path / "work" / "live_probabilities"):
+        assert all(0 < row.probability < 1 for row in spark.read.parquet(str(table)).collect())
+
+    assert cli.main(["backtest", "--tables", tables.folder, *settings]) == 0
+    weeks = spark.read.parquet(f"{tmp_path}/work/backtest").orderBy("week_start").collect()
+    assert weeks[0].n_added == 0 < weeks[-1].n_added
+    assert len(workspace_models(spark, f"{tmp_path}/work", tables.language).all_models()) == 1
