@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.batches import offsets_of
 from reeltone.llm.components import Links, connected_components, spanning_stars
-from reeltone.llm.frames import in_facing_tiles, in_tiles, large_cells, lookup, salted_lookup, shuffle_partitions
+from reeltone.llm.frames import in_facing_tiles, lookup, salted_lookup, shuffle_partitions
 from reeltone.storage import materialize
 
 MIN_PIVOTS = 4
@@ -46,7 +46,7 @@ def find_similar_vectors(
 
     Vectors of the same group and length link if their cosine is ``min_cosine`` or more, which on the unit
     sphere is a bound on their distance. Each is at home in the cell of its nearest pivot, and is copied to
-    the cells whose boundary lies within that distance. Cells then join independently, large ones in tiles
+    the cells whose boundary lies within half that distance. Cells then join independently, large ones in tiles
     of ``strip_rows`` a side, and every link is found exactly once. Equal vectors are compared as one, and
     the cores of large clusters not at all. A component is named after its smallest id, which is the one kept.
 
@@ -90,18 +90,34 @@ def find_similar_vectors(
 def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Return the home cell of each point, and a matrix of the cells that it must be sent to.
 
-    If a point within ``radius`` is at home in another cell, the triangle inequality puts that cell's pivot
-    at most ``2 * radius`` farther away than the point's own. The plane between the two pivots must be
-    within ``radius`` too. Of any two cells only one sends copies to the other.
+    The plane between two pivots separates the points at home with them. By the triangle inequality, of two such
+    points within ``radius`` of each other at least one lies within half of it from that plane, and is sent across.
     """
     distances = _distances(points, pivots)
     home = distances.argmin(axis=1)
-    nearest = distances.min(axis=1, keepdims=True)
-    within_reach = distances - nearest <= 2 * radius + SLACK
-    near_plane = distances**2 - nearest**2 <= 2 * radius * _distances(pivots[home], pivots) + SLACK
-    steps = np.arange(len(pivots)) - home[:, None]
-    receives = (steps > 0) == (steps % 2 == 1)
-    return home, (steps == 0) | (within_reach & near_plane & receives)
+    surplus = distances**2 - distances.min(axis=1, keepdims=True) ** 2
+    return home, surplus <= radius * _distances(pivots[home], pivots) + SLACK
+
+
+def in_host_tiles(copies: DataFrame, strip_rows: int) -> DataFrame:
+    """Divide each large cell into tiles of two strips, or of one, adding ``tile`` and ``side``.
+
+    The vectors at home in it, its hosts, make the first strips and its guests the others. Two guests are never
+    compared, so a guest is copied once for each strip of hosts, however many guests there are.
+    """
+    is_host, n_hosts, n_guests = F.col("home") == F.col("cell"), F.col("n_host_strips"), F.col("n_guest_strips")
+    sizes = copies.groupBy(*CELL).agg(
+        F.ceil(F.count_if(is_host) / strip_rows).alias("n_host_strips"),
+        F.ceil(F.count_if(~is_host) / strip_rows).alias("n_guest_strips"),
+    )
+    sized = lookup(copies, sizes.where(n_hosts + n_guests > 2), CELL, "node")
+    sized = sized.fillna({"n_host_strips": 1, "n_guest_strips": 0}).where(n_hosts > 0)
+    is_apart, n_strips, draw = ~is_host & (n_guests > 0), n_hosts + n_guests, F.xxhash64("node")
+    strip = F.when(is_apart, n_hosts + F.pmod(draw, n_guests)).otherwise(F.pmod(draw, n_hosts))
+    partners = F.sequence(F.lit(0), F.when(is_apart, n_hosts).otherwise(n_strips) - 1)
+    paired = sized.select("*", strip.alias("strip"), F.explode(partners).alias("partner"))
+    tile = F.least("strip", "partner") * n_strips + F.greatest("strip", "partner")
+    return paired.withColumns({"tile": tile, "side": F.signum(F.col("strip") - F.col("partner")).cast("byte")})
 
 
 def cluster_centres(sample: np.ndarray, radius: float) -> np.ndarray:
@@ -135,11 +151,10 @@ def _join_cells(nodes: DataFrame, min_cosine: float, strip_rows: int) -> DataFra
     radius = math.sqrt(2 - 2 * min_cosine)
     pivots, centres = _choose_landmarks(nodes, radius)
     schema = f"{nodes.schema.toDDL()}, home int, in_core boolean, cells array<int>"
-    copies = nodes.mapInArrow(partial(_assign_cells, pivots, centres, radius), schema).select(
-        *nodes.columns, "home", "in_core", F.size("vector").alias("length"), F.explode("cells").alias("cell")
-    )
-    loose = copies.where(F.col("cell") < len(pivots))
-    found = _join_tiles(in_tiles(lookup(loose, large_cells(loose, CELL, strip_rows), CELL, "node"), "node"), min_cosine)
+    assigned = nodes.mapInArrow(partial(_assign_cells, pivots, centres, radius), schema)
+    copies = assigned.select("*", F.size("vector").alias("length"), F.explode("cells").alias("cell"))
+    copies = copies.withColumn("cells", F.when(F.col("cell") == F.col("home"), F.col("cells")).otherwise(F.array()))
+    found = _join_tiles(in_host_tiles(copies.where(F.col("cell") < len(pivots)), strip_rows), min_cosine)
     if not len(centres):
         return found
     return found.union(_join_clusters(materialize(copies.where(F.col("cell") >= len(pivots))), min_cosine, strip_rows))
@@ -160,7 +175,7 @@ def _join_clusters(members: DataFrame, min_cosine: float, strip_rows: int) -> Da
 
 
 def _join_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    needed = tiles.select(*CELL, "tile", "side", "home", "node", "n_copies", "vector")
+    needed = tiles.select(*CELL, "tile", "side", "home", "cells", "node", "n_copies", "vector")
     dealt = needed.repartition(shuffle_partitions(tiles.sparkSession), *CELL, "tile")
     return dealt.groupBy(*CELL, "tile").applyInArrow(
         lambda tile: _join_tile(tile, min_cosine), "node long, n_links long, root long"
@@ -170,7 +185,8 @@ def _join_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
 def _choose_landmarks(nodes: DataFrame, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Return pivots and cluster centres from a repeatable sample.
 
-    Copies multiply with the pivots, so their number grows slowly, and a cluster gets only its centre as one.
+    Copies multiply with the pivots, so their number grows slowly, until it takes more to keep the hosts of a
+    cell within one strip. A cluster gets only its centre as a pivot.
     """
     largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0]
     if not largest:
@@ -179,7 +195,8 @@ def _choose_landmarks(nodes: DataFrame, radius: float) -> tuple[np.ndarray, np.n
     sample = _unit_rows(drawn["vector"].combine_chunks())
     centres = cluster_centres(sample, radius)
     scattered = sample[~clusters_of(sample, centres, radius)[1].any(axis=1)]
-    return np.vstack([scattered, centres])[-max(MIN_PIVOTS, math.isqrt(largest) // 8) :], centres
+    n_pivots = max(MIN_PIVOTS, math.isqrt(largest) // 8, 2 * largest // STRIP_ROWS)
+    return np.vstack([scattered, centres])[-n_pivots:], centres
 
 
 def _unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
@@ -217,12 +234,16 @@ def _assign_cells(
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
     points = _unit_rows(tile["vector"].combine_chunks())
-    nodes, n_copies, sides = (tile[name].to_numpy() for name in ("node", "n_copies", "side"))
-    at_home = tile["home"].to_numpy() == tile["cell"].to_numpy()
+    nodes, n_copies, sides, homes = (tile[name].to_numpy() for name in ("node", "n_copies", "side", "home"))
+    at_home, cells = homes == tile["cell"].to_numpy(), tile["cells"].combine_chunks()
+    visits = cells.value_parent_indices().to_numpy() << 32 | cells.flatten().to_numpy()
     n_links = np.zeros(len(tile), np.int64)
 
     def counted_links() -> Iterator[Links]:
         for left, right in _close_pairs(points, at_home, sides, min_cosine):
+            # Two vectors that visit each other meet in both their cells, of which the lower counts the link.
+            once = (homes[left] <= homes[right]) | ~np.isin(left << 32 | homes[right], visits)
+            left, right = left[once], right[once]
             np.add.at(n_links, left, n_copies[right])
             np.add.at(n_links, right, n_copies[left])
             yield left, right

@@ -155,6 +155,29 @@ def test_only_points_near_a_boundary_are_copied():
     assert sent[np.arange(2_000), home].all() and sent.sum() < 1.3 * 2_000
 
 
+def test_a_large_label_is_shuffled_less_than_in_tiles_of_all_pairs(spark, monkeypatch):
+    n_vectors, tiled = 200_000, []
+    vector = F.array(*(F.randn(seed * 1_000) for seed in range(64))).alias("vector")
+    nodes = spark.range(n_vectors).select(F.lit(0).alias("group"), vector, F.col("id").alias("node"))
+    monkeypatch.setattr(range_join, "_join_tiles", lambda tiles, _: tiled.append(tiles))
+    range_join._join_cells(nodes, 0.98, range_join.STRIP_ROWS)
+    n_rows, largest = tiled[0].groupBy("cell", "tile").count().agg(F.sum("count"), F.max("count")).first()
+    assert n_rows / n_vectors < n_vectors / range_join.STRIP_ROWS / 2 and largest < 2.2 * range_join.STRIP_ROWS
+
+
+def test_embedding_components_of_a_table_with_copies(spark, sample_dir, tmp_path):
+    rng, rows = np.random.default_rng(6), [tuple(row.values()) for row in read_rows(sample_dir, "embeddings")]
+    # Near copies on both sides of the threshold, made up for the test.
+    for number in range(300):
+        _, vector, label = rows[number % 60]
+        noise = rng.normal(size=len(vector)) * np.linalg.norm(vector) * rng.uniform(0, 0.25) / math.sqrt(len(vector))
+        rows.append((10**6 + number, (vector + noise).tolist(), label))
+    table_of(spark, VECTORS, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = plain_similar(rows, 0.98)
+    assert as_tuples(queries.embedding_components(spark, str(tmp_path))) == expected
+    assert sum(row[1] for row in expected) > 500
+
+
 def test_embedding_components_of_the_sample(spark, sample_dir):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "embeddings")]
     assert as_tuples(queries.embedding_components(spark, sample_dir)) == plain_similar(rows, 0.98)
