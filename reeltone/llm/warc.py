@@ -120,7 +120,7 @@ def fetch_record(archive: str, offset: int, length: int) -> dict:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original``: the given columns of the record that a revisit refers to, or else of the record itself.
 
-    It is null for a revisit whose original is not among the records.
+    It is null for a revisit whose original is not among the records. It replaces any column of its name.
     """
     own = F.struct(*columns)
     records = materialize(records.drop("original"))

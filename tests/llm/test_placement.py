@@ -1,7 +1,9 @@
 """Sharding and mixing."""
 
+import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -12,7 +14,7 @@ from reeltone.llm import frames, mixing, queries
 from reeltone.llm.mixing import Mix, cyclic_weights, named_weights, word_count
 from reeltone.llm.sharding import Shard, assign_shards, regular_tree, shard_of
 from tests.helpers import as_dicts, as_tuples, read_rows
-from tests.llm.corpora import ODD_TEXTS, documents_of, runs_python
+from tests.llm.corpora import ODD_TEXTS, documents_of, runs_python, spark_hash
 
 N_KEYS = 120_000
 
@@ -69,12 +71,35 @@ def test_an_impossible_tree_is_refused(spark, tree):
         shard_of(F.col("id"), tree)
 
 
+def plain_descent(key, tree, depth=1):
+    """Return the open shard that a key reaches, and how far behind the winner of the race its subtree finishes."""
+    races = []
+    for path in {shard[:depth] for shard in tree if shard.weight}:
+        below = [shard for shard in tree if shard[:depth] == path]
+        bits = spark_hash(spark_hash(bytes(4), key), "/".join(map(str, path)).encode()) >> 12
+        time = -math.log((bits + 0.5) / 2**52) / sum(shard.weight for shard in below)
+        leaf = below[0].number, 0 if below[0].is_open else math.inf
+        number, delay = leaf if depth == 3 else plain_descent(key, below, depth + 1)
+        races.append((time + delay, number, time))
+    finish, number, _ = min(races)
+    return number, finish - min(time for *_, time in races)
+
+
+def test_every_key_descends_a_weighted_tree_as_in_a_plain_version(spark):
+    tree = [shard._replace(weight=shard.number % 5 / 2) for shard in regular_tree(19)]
+    placed = spark.range(-500, 500).select("id", shard_of(F.col("id"), tree))
+    assert as_tuples(placed) == [(key, plain_descent(key, tree)[0]) for key in range(-500, 500)]
+
+
 def test_shards_of_the_sample(spark, sample_dir):
-    sizes = {row["doc_id"]: len(row["text"].encode()) + 8 for row in read_rows(sample_dir, "documents")}
-    placed = as_dicts(queries.shard_assignments(spark, sample_dir))
-    assert {row["doc_id"]: row["size"] for row in placed} == sizes
-    assert {row["shard"] for row in placed} == set(range(24))
-    assert {row["grown_shard"] for row in placed if row["grown_shard"] != row["shard"]} == {24}
+    texts = {row["doc_id"]: row["text"].encode() for row in read_rows(sample_dir, "documents")}
+    filled, expected = {}, []
+    for key in sorted(texts, key=lambda key: spark_hash(b"slot", bytes(4), key) ^ 2**63):
+        shard, grown = (plain_descent(key, regular_tree(n_shards))[0] for n_shards in (24, 25))
+        filled[shard] = filled.get(shard, -1) + 1
+        expected.append((key, len(texts[key]) + 8, zlib.crc32(texts[key]), "key", shard, filled[shard], grown))
+    assert as_tuples(queries.shard_assignments(spark, sample_dir)) == sorted(expected)
+    assert filled.keys() == set(range(24)) and {row[6] for row in expected if row[6] != row[4]} == {24}
 
 
 def plain_targets(sizes, share=1):

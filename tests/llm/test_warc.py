@@ -6,6 +6,7 @@ import random
 import zlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,7 +72,8 @@ def test_pages_come_back_whole_and_large_copies_are_revisits(spark, tmp_path):
         assert stream.decompress(Path(path).read_bytes()).startswith(b"WARC/1.1\r\n") and not stream.unused_data
 
     records = warc.read_records(warc.normalize_archives(streams, f"file://{tmp_path}/members"))
-    resolved = warc.resolve_revisits(records, "page_id", "payload").select("page_id", "record_type", "original.*")
+    resolved = warc.resolve_revisits(records.withColumn("original", F.lit("replaced")), "page_id", "payload")
+    resolved = resolved.select("page_id", "record_type", "original.*")
     last = {html: page_id for page_id, html in enumerate(htmls) if len((html or "").encode()) >= 1_000}
     expected = [(None, "response", None, "é".encode() * 500)] + sorted(
         (n, "response" if last.get(html, n) == n else "revisit", last.get(html, n), (html or "").encode())
@@ -89,3 +91,12 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_round_trip_of_the_sample(spark, sample_dir):
     query = queries.warc_round_trip
     assert_matches_statement(query(spark, sample_dir), sample_dir, statement_of(query))
+
+
+def test_round_trip_of_a_table_with_copies(spark, sample_dir, tmp_path):
+    pages, query = spark.read.parquet(f"{sample_dir}/pages.parquet"), queries.warc_round_trip
+    copied = pages.withColumn("page_id", F.expr("explode(sequence(3 * page_id, 3 * page_id + page_id % 3))"))
+    pq.write_table(copied.toArrow(), tmp_path / "pages.parquet")
+    found = query(spark, str(tmp_path))
+    assert_matches_statement(found, tmp_path, statement_of(query))
+    assert found.where("record_type = 'revisit'").count() > 50
