@@ -1,6 +1,6 @@
 """Alignment of two tokenizations of the same texts, as distillation and vocabulary transfer need it.
 
-The cumulative byte ends of one tokenizer's tokens go into a dictionary from end to token index, in which those of
+The cumulative byte ends of one tokenizer's tokens go into a hash table from end to token index, in which those of
 the other are looked up. The common ends, in order, slice both id lists into groups. The tokens of a group whose
 bytes overlap are linked. A task does this for many texts at once, laid end to end.
 """
@@ -14,6 +14,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -30,8 +31,7 @@ from reeltone.storage import materialize, materialize_with_totals
 # The counts of this many of the commonest id pairs are broadcast, in 16 bytes each. Those of others are joined.
 COMMON_PAIRS = 2**21
 
-# How much a task encodes at once, in bytes of text, and how much it aligns, in bytes of ids and in rows.
-TEXT_SLICE_BYTES = 2 * 2**20
+# How much a task aligns at once, in bytes of ids and in rows.
 ID_SLICE_BYTES = 2**18
 ROW_BITS = 16
 
@@ -138,9 +138,9 @@ class AlignedCorpus:
 
 def cut_groups(a: Side, b: Side) -> Positions:
     """Return how many tokens each side has up to every byte offset at which a token of both ends."""
-    index_in_b = pc.index_in(a.ends, pa.array(b.ends))
-    last_a = np.flatnonzero(index_in_b.is_valid().to_numpy(zero_copy_only=False))
-    return Positions(last_a + 1, index_in_b.drop_null().to_numpy() + 1, np.searchsorted(last_a, a.offsets))
+    index_in_b = pd.Index(b.ends).get_indexer(a.ends)
+    last_a = np.flatnonzero(index_in_b >= 0)
+    return Positions(last_a + 1, index_in_b[last_a] + 1, np.searchsorted(last_a, a.offsets))
 
 
 def expand_links(a: Side, b: Side, groups: Positions) -> Positions:
@@ -173,7 +173,7 @@ def _id_type(n_ids: int) -> np.dtype:
 def _encode(definitions: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabularies = [Vocabulary.of(definition) for definition in definitions.value]
     encoder, kinds = TextEncoder(vocabularies), [_id_type(len(vocabulary.tokens)) for vocabulary in vocabularies]
-    for batch in bounded(batches, slice_bytes=TEXT_SLICE_BYTES):
+    for batch in bounded(batches):
         texts = batch["text"].cast(pa.string()).fill_null("")
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         packed = {}

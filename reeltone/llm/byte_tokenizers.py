@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 from reeltone.llm.batches import WordEncoder, Words, bytes_of, offsets_of, run_starts, strings_of
 
 WORD_MARK = "▁"
-WORDS_PER_CALL = 4096
+WORDS_PER_STRING = 64
+STRINGS_PER_CALL = 256
 CACHED_WORD_BYTES = 32 * 2**20
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow, in order, from U+0100.
@@ -27,7 +28,8 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 WHITE_SPACE_ENDS = sorted({chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()})
 
 
-class Vocabulary(NamedTuple):
+@dataclass(frozen=True)
+class Vocabulary:
     """The bytes of each id, and a function that encodes texts as they are, adding neither space nor special tokens."""
 
     tokens: pa.BinaryArray
@@ -38,28 +40,42 @@ class Vocabulary(NamedTuple):
         """Read the JSON of a byte-level tokenizer, or a SentencePiece model."""
         return _byte_level(definition) if definition.startswith(b"{") else _sentence_piece(definition)
 
-    @property
+    @cached_property
     def lengths(self) -> np.ndarray:
         """The number of bytes of each id."""
         return np.diff(bytes_of(self.tokens)[1]).astype(np.int32)
 
-    @property
+    @cached_property
     def stays_within_words(self) -> bool:
         """Whether no token reaches from a word into the space after it."""
-        return not any(re.search(rb"\S ", token) for token in self.tokens.to_pylist())
+        data, offsets = bytes_of(self.tokens)
+        return bool(np.isin(_word_starts(data), offsets).all())
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Return the ids of each word. A word whose tokens do not spell it gets none."""
+        """Return the ids of each word. A word whose tokens do not spell it gets none.
+
+        The libraries are slow to start on a string, so they get many words in one, and the ids are cut apart again.
+        """
+        if self.stays_within_words:
+            data, offsets = bytes_of(words)
+            is_joint = np.isin(offsets, _word_starts(data), kind="table")
+            is_joint[::WORDS_PER_STRING] = False
+            ids = self._encode_exactly(strings_of(data, offsets[~is_joint])).values
+            ends = offsets_of(self.lengths[ids.to_numpy()])
+            if ends[-1] == len(data):
+                return pa.ListArray.from_arrays(np.searchsorted(ends, offsets), ids)
+        return self._encode_exactly(words)
+
+    def _encode_exactly(self, strings: pa.Array) -> pa.ListArray:
         sizes, ids = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            encoded = self.encode(words.slice(start, WORDS_PER_CALL).to_pylist())
+        for start in range(0, len(strings), STRINGS_PER_CALL):
+            encoded = self.encode(strings.slice(start, STRINGS_PER_CALL).to_pylist())
             sizes += map(len, encoded)
             ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-        sizes, ids = np.array(sizes), np.concatenate(ids)
-        data, ends = bytes_of(self.tokens.take(ids))
-        spelled = strings_of(data, ends[offsets_of(sizes)]).view(pa.binary())
-        is_right = pc.equal(spelled, words.cast(pa.binary())).to_numpy(zero_copy_only=False)
-        return pa.ListArray.from_arrays(offsets_of(sizes * is_right).astype(np.int32), ids[np.repeat(is_right, sizes)])
+        lists = pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(ids))
+        data, ends = bytes_of(self.tokens.take(lists.values))
+        spelled = strings_of(data, ends[lists.offsets.to_numpy()]).view(pa.binary())
+        return _emptied(lists, pc.equal(spelled, strings.cast(pa.binary())).to_numpy(zero_copy_only=False))
 
 
 class TextEncoder:

@@ -112,7 +112,13 @@ def text_encoder():
     return TextEncoder([Vocabulary.of(files.read_bytes(path)) for path in PATHS])
 
 
-@settings(max_examples=300, deadline=None)
+def test_words_are_encoded_apart_unless_a_token_spans_two():
+    assert all(Vocabulary.of(files.read_bytes(path)).stays_within_words for path in PATHS)
+    spanning = Vocabulary(pa.array([b" a", b" a b"]), lambda texts: [[int(text == " a b")] for text in texts])
+    assert TextEncoder([spanning])(pa.array([" a b", " a", " b"]))[0].to_pylist() == [[1], [0], []]
+
+
+@settings(database=None, max_examples=300, deadline=None)
 @given(st.lists(st.text(" \n\t\xa0 　\x85\x1c▁é'sa1.漢", min_size=1, max_size=12), min_size=1, max_size=4))
 def test_words_encoded_apart_give_the_ids_of_the_whole_text(texts):
     found = zip(*(side.to_pylist() for side in text_encoder()(pa.array([f" {text}" for text in texts]))))
