@@ -74,6 +74,8 @@ def named_after(prefix: str, name: str) -> str:
 
 def finish_swaps(spark: SparkSession, folder: str, only: str | None = None) -> list[str]:
     """Put in place the outputs of a folder whose run was killed between its two renames, and return their paths."""
+    if not storage.exists(spark, storage.join_path(folder, REPLACED_FOLDER)):
+        return []
     finished = []
     for name in reversed(storage.list_names(spark, folder)):
         version = name.startswith(STAGED_PREFIX) and VERSION.fullmatch(name.removeprefix(STAGED_PREFIX))
@@ -141,13 +143,13 @@ def _is_written_by_spark(name: str) -> bool:
 
 
 def _have_same_rows(spark: SparkSession, paths: Sequence[str], read_options: dict) -> bool:
-    """Compare two outputs by their markers, their columns and a sum of 128-bit hashes of their rows."""
+    """Compare two outputs by their layout, their columns and a sum of 128-bit hashes of their rows."""
 
     def content(path: str) -> tuple:
         rows, text = spark.read.load(path, **read_options), F.to_json(F.struct("*"), EXACT_JSON)
         halves = (F.sum(F.xxhash64(F.lit(half), text).cast("decimal(28)")) for half in range(2))
-        markers = [name for name in storage.list_names(spark, path) if name.startswith("_")]
-        return markers, rows.dtypes, tuple(rows.agg(F.count("*"), *halves).first())
+        layout = [name for name in storage.list_names(spark, path) if not name.startswith("part-")]
+        return layout, rows.dtypes, tuple(rows.agg(F.count("*"), *halves).first())
 
     try:
         first, second = concurrently(spark, [partial(content, path) for path in paths])
