@@ -2,7 +2,7 @@
 
 Spark divides the files into pieces at line feeds, which may lie inside a quoted field. A first pass follows
 the quoting through every piece from both states in which it may begin. Chaining those results tells each
-piece its true state and how many records came before it. A second pass then puts the records together.
+piece its true state and how many records came before it. A second pass then splits the records.
 See Ge et al., "Speculative distributed CSV data parsing for big data analytics" (2019).
 """
 
@@ -16,12 +16,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltone.functions import csv_text
 from reeltone.operators.fetched_files import EMPTY, MALFORMED, status_of_header
 from reeltone.operators.lookup import Lookup
 from reeltone.session import small_table
 from reeltone.sources import csv_pieces
-from reeltone.sources.csv_pieces import BETWEEN, BROKEN, INSIDE
+from reeltone.sources.csv_pieces import OUTSIDE
 from reeltone.sources.gzip_files import inflate_all
 from reeltone.storage import materialize, materialize_with_totals, scratch_folder
 
@@ -101,34 +100,18 @@ def _names_and_lines(spark: SparkSession, source: str, folder: str) -> tuple[Dat
 
 
 def _lines(scan: DataFrame) -> DataFrame:
-    """Return each line with its piece, and the state in which it leaves a reader for each state before it."""
-    line = F.col("value")
-
-    def move(state: int, from_record_start: Column) -> Column:
-        return (
-            F.when(~F.is_valid_utf8(line), BROKEN)
-            .when(~line.contains('"'), state)
-            .when(csv_text.ends_a_record(from_record_start), BETWEEN)
-            .when(csv_text.ends_inside_quotes(from_record_start), INSIDE)
-            .otherwise(BROKEN)
-            .cast("byte")
-        )
-
+    """Return each ``line`` with its piece. All get a line feed, even a last one that had none."""
     return scan.select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_size").alias("file_size"),
-        line.cast("binary").alias("line"),
-        line.isin("", "\r").alias("is_blank"),
-        move(BETWEEN, line).alias("from_between"),
-        move(INSIDE, F.concat(F.lit('"'), line)).alias("from_inside"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
     )
 
 
 def _chained_pieces(lines: DataFrame) -> DataFrame:
     """Return per file its ``pieces``, and in ``entries`` the state and record count before each of them."""
-    measured = lines.withColumn("length", F.length("line")).drop("line")
-    followed = measured.mapInArrow(csv_pieces.follow_quotes, csv_pieces.SUMMARY_SCHEMA)
+    followed = lines.mapInArrow(csv_pieces.follow_quotes, csv_pieces.SUMMARY_SCHEMA)
 
     def entry(state: Column, n_before: Column) -> Column:
         return F.struct(state.cast("long").alias("state"), n_before.cast("long").alias("n_before"))
@@ -137,16 +120,16 @@ def _chained_pieces(lines: DataFrame) -> DataFrame:
         last = F.element_at(entries, -1)
         return F.array_append(entries, entry(piece.exits[last.state], last.n_before + piece.n_begun[last.state]))
 
-    # Lines come without their line feed, and the first without its byte-order mark of three bytes.
-    surplus = F.sum("n_bytes") + F.sum("n_lines") - F.max("file_size")
+    # The first line comes without its byte-order mark of three bytes.
+    surplus = F.sum("n_bytes") - F.max("file_size")
     return (
         followed.groupBy("file")
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "n_lines", "exits", "n_begun"))).alias("pieces"),
-            (surplus.isin(1, -2) & ~F.col("file").endswith(".gz")).alias("lacks_last_line_feed"),
+            surplus.isin(1, -2).alias("lacks_last_line_feed"),
         )
-        .withColumn("entries", F.aggregate("pieces", F.array(entry(F.lit(BETWEEN), F.lit(0))), follow))
-        .withColumn("is_well_quoted", F.element_at("entries", -1).state == BETWEEN)
+        .withColumn("entries", F.aggregate("pieces", F.array(entry(F.lit(OUTSIDE), F.lit(0))), follow))
+        .withColumn("is_well_quoted", F.element_at("entries", -1).state == OUTSIDE)
     )
 
 
@@ -163,19 +146,12 @@ def _records(lines: DataFrame, chains: DataFrame) -> DataFrame:
     placed = lookup.attach_to(numbered, ["start"], "inner")
     if not lookup.is_small:
         placed = placed.repartition("piece").sortWithinPartitions("piece", "serial")
-    parts = placed.drop("piece", "serial", "file_size").mapInArrow(csv_pieces.assemble, csv_pieces.PART_SCHEMA)
-    is_whole, text = F.col("is_whole"), F.col("text").cast("string")
-    parsed = parts.withColumns({"fields": F.when(is_whole, _fields(text)), "text": F.when(~is_whole, text)})
-    parts, (n_cut,) = materialize_with_totals(parsed, F.count("text"))
-    whole = parts.where(is_whole).select("file", "record_no", "fields")
-    if not n_cut:
+    parsed = placed.drop("piece", "serial", "file_size").mapInArrow(csv_pieces.parse, csv_pieces.PART_SCHEMA)
+    parsed, (n_parts,) = materialize_with_totals(parsed, F.count("part"))
+    whole = parsed.where(F.isnull("part")).select("file", "record_no", "fields")
+    if not n_parts:
         return whole
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line_no", "text"))).text, "\n")
-    mended = parts.where(~is_whole).groupBy("file", "record_no").agg(in_order.alias("text"))
-    return whole.union(materialize(mended.select("file", "record_no", _fields(text))))
-
-
-def _fields(record: Column) -> Column:
-    """Split a record, or give null for the one fault that lines do not show: a last CR after a quote."""
-    is_sound = ~record.endswith("\r") | csv_text.is_well_quoted(record)
-    return F.when(is_sound, F.transform(csv_text.raw_fields(record), csv_text.field_value))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "line_no", F.col("part").cast("string").alias("part"))))
+    by_record = parsed.dropna(subset="part").groupBy("file", "record_no")
+    mended = by_record.agg(F.array_join(in_order.part, "").alias("part"))
+    return whole.union(materialize(mended.mapInArrow(csv_pieces.parse_mended, csv_pieces.RECORD_SCHEMA)))

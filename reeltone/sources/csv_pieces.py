@@ -1,7 +1,7 @@
-"""What a task does with the lines of a piece of a CSV file: follow their quoting, and join them into records.
+"""What a task does with the lines of a piece of a CSV file: follow their quoting, and split them into fields.
 
-Each line brings the state in which it leaves a reader, for both states in which it may find one. All lines of a
-batch are handled at once, by running sums.
+Only a run of quotes can change the state of a reader. Its length and the bytes beside it say how, for both states
+in which it may find one. All runs of a batch are followed at once, by running sums.
 """
 
 from __future__ import annotations
@@ -17,82 +17,160 @@ from reeltone.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Where a reader is at the end of a line: between records, inside a quoted field, or past a fault.
-BETWEEN, INSIDE, BROKEN = range(3)
+# Where a reader is: outside a quoted field, inside one, or past a fault.
+OUTSIDE, INSIDE, BROKEN = range(3)
+
+QUOTE, COMMA, CR, LF = b'",\r\n'
 
 SUMMARY_SCHEMA = (
     "file string, start long, file_size long, n_lines long, n_bytes long, exits array<long>, n_begun array<long>"
 )
-PART_SCHEMA = "file string, start long, line_no long, record_no long, is_whole boolean, text binary"
+RECORD_SCHEMA = "file string, record_no long, fields array<string>"
+PART_SCHEMA = f"{RECORD_SCHEMA}, start long, line_no long, part binary"
 
 
-def states_along(first: int, from_between: np.ndarray, from_inside: np.ndarray) -> np.ndarray:
-    """Return the state before each line and after the last, which is ``BROKEN`` from the first fault on.
+def states_along(first: int, from_outside: np.ndarray, from_inside: np.ndarray) -> np.ndarray:
+    """Return the state before each of some moves and after the last, which is ``BROKEN`` from the first fault on.
 
-    A line either keeps the state, or flips it, or settles it whatever it was. So a state is that of the last
-    settling line, flipped once for each flipping line since. A line that is sound from one state alone settles it.
+    A move either keeps the state, or flips it, or settles it whatever it was. So a state is that of the last
+    settling move, flipped once for each flip since. A move that is sound from one state alone settles it.
     """
-    settles = np.append(True, (from_between == from_inside) | (np.maximum(from_between, from_inside) == BROKEN))
-    n_flips = np.cumsum(np.append(False, (from_between == INSIDE) & (from_inside == BETWEEN)))
+    settles = np.append(True, (from_outside == from_inside) | (np.maximum(from_outside, from_inside) == BROKEN))
+    n_flips = np.cumsum(np.append(False, (from_outside == INSIDE) & (from_inside == OUTSIDE)))
     latest = np.maximum.accumulate(settles * np.arange(len(settles)))
-    states = (np.append(first, np.minimum(from_between, from_inside))[latest] + n_flips - n_flips[latest]) % 2
-    reached = np.append(first, np.where(states[:-1] == BETWEEN, from_between, from_inside))
+    states = (np.append(first, np.minimum(from_outside, from_inside))[latest] + n_flips - n_flips[latest]) % 2
+    reached = np.append(first, np.where(states[:-1] == OUTSIDE, from_outside, from_inside))
     return np.where(np.logical_or.accumulate(reached == BROKEN), BROKEN, states)
 
 
+class Quoting:
+    """The states of a reader along bytes that end in a line feed."""
+
+    def __init__(self, data: np.ndarray, first: int) -> None:
+        self._quotes = np.flatnonzero(data == QUOTE)
+        runs = np.flatnonzero(np.diff(self._quotes, prepend=-2) > 1)
+        self._starts, self._lengths = self._quotes[runs], np.diff(runs, append=len(self._quotes))
+        before, ends, is_odd = data[self._starts - 1], self._starts + self._lengths, self._lengths % 2 == 1
+        self._opens = (before == COMMA) | (before == LF)
+        closed = np.where((data[ends] == COMMA) | (data[ends + (data[ends] == CR)] == LF), OUTSIDE, BROKEN)
+        from_outside = np.where(self._opens, np.where(is_odd, INSIDE, closed), OUTSIDE)
+        self._states = states_along(first, from_outside, np.where(is_odd, closed, INSIDE))
+
+    def before(self, positions: np.ndarray) -> np.ndarray:
+        """Return the state in which a reader comes to each position."""
+        return self._states[np.searchsorted(self._starts, positions)]
+
+    def markup(self) -> np.ndarray:
+        """Return the positions of the quotes that are no text: those around a field, and one of each doubled pair."""
+        was_outside, is_outside = self._states[:-1] == OUTSIDE, self._states[1:] == OUTSIDE
+        n_kept = np.where(was_outside & ~self._opens, self._lengths, (self._lengths - was_outside - is_outside) // 2)
+        return self._quotes[self._quotes >= np.repeat(self._starts + n_kept, self._lengths)]
+
+
+def split_records(data: np.ndarray) -> pa.ListArray:
+    """Return the fields of sound records with their line ends. An empty field is null, and an empty line no record."""
+    quoting, marks = Quoting(data, OUTSIDE), np.flatnonzero((data == COMMA) | (data == LF))
+    marks = marks[quoting.before(marks) == OUTSIDE]
+    last_fields = np.flatnonzero(data[marks] == LF)
+    line_feeds = marks[last_fields]
+    dropped = np.sort(np.concatenate([marks, line_feeds[data[line_feeds - 1] == CR] - 1, quoting.markup()]))
+    offsets = np.append(0, marks - np.searchsorted(dropped, marks)).astype(np.int32)
+    buffers = np.packbits(np.diff(offsets) > 0, bitorder="little"), offsets, np.delete(data, dropped)
+    fields = pa.Array.from_buffers(pa.string(), len(marks), list(map(pa.py_buffer, buffers)))
+    is_blank = _is_blank(data, np.append(0, line_feeds + 1)[:-1])
+    return pa.ListArray.from_arrays(np.append(0, last_fields + 1), fields).filter(~is_blank)
+
+
 def follow_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summarize each piece: for each state at its start, the state at its end and how many records it begins."""
-    for piece, parts in _by_piece(batches, "file", "start", "file_size"):
-        exits, n_begun, n_lines, n_bytes = [BETWEEN, INSIDE, BROKEN], [0, 0, 0], 0, 0
-        for lines in parts:
-            n_lines, n_bytes = n_lines + len(lines), n_bytes + pc.sum(lines["length"]).as_py()
-            for first in (BETWEEN, INSIDE):
-                states = _states(exits[first], lines)
-                n_begun[first] += np.count_nonzero((states[:-1] == BETWEEN) & ~_flags(lines["is_blank"]))
+    for piece, slices in _by_piece(batches, "file", "start", "file_size"):
+        exits, n_begun, n_lines, n_bytes = [OUTSIDE, INSIDE, BROKEN], [0, 0, 0], 0, 0
+        for lines in slices:
+            data, bounds = _end_to_end(lines)
+            n_lines, n_bytes = n_lines + len(lines), n_bytes + len(data)
+            exits = exits if _is_utf8(lines) else [BROKEN] * 3
+            for first in (OUTSIDE, INSIDE):
+                states = Quoting(data, exits[first]).before(bounds)
+                n_begun[first] += np.count_nonzero((states[:-1] == OUTSIDE) & ~_is_blank(data, bounds[:-1]))
                 exits[first] = states[-1]
         summary = {"n_lines": n_lines, "n_bytes": n_bytes, "exits": exits, "n_begun": n_begun}
         yield pa.RecordBatch.from_pylist([piece | summary])
 
 
-def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number and join the records of pieces whose ``state`` is known. Blank lines between records are left out.
+def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and split the records of pieces whose ``state`` is known.
 
-    A record that reaches beyond its piece or batch comes in parts, which are not ``is_whole``.
+    A record that reaches beyond its piece or batch gets a row for each ``part`` instead. A row with neither that nor
+    ``fields`` shows the one fault that lines cannot: a file that ends in a CR after a closing quote.
     """
-    for piece, parts in _by_piece(batches, "file", "start", "state", "n_before", "n_terminated"):
-        state, record_no, line_no = piece["state"], piece["n_before"] - 1, 0
-        for lines in parts:
-            states = _states(state, lines)
-            bounds = np.flatnonzero(np.concatenate([[True], states[1:-1] == BETWEEN, [True]]))
-            begins, ends = states[bounds[:-1]] == BETWEEN, states[bounds[1:]] == BETWEEN
-            has_line_end = ends & (line_no + bounds[1:] <= piece["n_terminated"])
-            is_blank = begins & has_line_end & _flags(lines["is_blank"])[bounds[:-1]]
-            numbers = record_no + np.cumsum(begins & ~is_blank)
-
-            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["line"].cast(pa.binary())), b"\n")
-            has_crlf = has_line_end & _flags(pc.ends_with(texts, "\r"))
-            texts = pc.if_else(has_crlf, pc.binary_slice(texts, 0, -1), texts) if has_crlf.any() else texts
-            origin = {name: pa.repeat(piece[name], len(texts)) for name in ("file", "start")}
-            found = {"line_no": line_no + bounds[:-1], "record_no": numbers, "is_whole": begins & ends, "text": texts}
-            yield pa.record_batch(origin | found).filter(~is_blank)
-            state, record_no, line_no = states[-1], numbers[-1], line_no + len(lines)
-
-
-def _by_piece(batches: Iterable[pa.RecordBatch], *shared: str) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
-    """Yield for each piece the columns that all its lines share, and its slices of the batches."""
+    for piece, slices in _by_piece(batches, "file", "start", "state", "n_before", "n_terminated"):
+        state, n_begun, line_no = piece["state"], piece["n_before"], 0
+        for lines in slices:
+            (data, bounds), line_no = _end_to_end(lines), line_no + len(lines)
+            if line_no > piece["n_terminated"]:
+                # The last line had no line feed, so a CR at its end is text. Another takes its place in the line end.
+                ended = np.insert(data, -1, CR)
+                if Quoting(ended, state).before(len(ended)) == BROKEN:
+                    yield _rows(piece, line_no, n_begun)
+                else:
+                    data, bounds = ended, np.append(bounds[:-1], len(ended))
+            states = Quoting(data, state).before(bounds)
+            state, between = states[-1], bounds[states == OUTSIDE]
+            head, tail = between[[0, -1]] if len(between) else bounds[[-1, -1]]
+            if head:
+                yield _rows(piece, line_no, n_begun - 1, part=data[:head])
+            if len(records := split_records(data[head:tail])):
+                yield _rows(piece, line_no, n_begun, records)
+            if tail < len(data):
+                yield _rows(piece, line_no, n_begun + len(records), part=data[tail:])
+            n_begun += len(records) + (tail < len(data))
+
+
+def parse_mended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split records whose parts have been joined to one."""
+    for batch in batches:
+        fields = split_records(_end_to_end(batch["part"])[0])
+        yield pa.record_batch({"file": batch["file"], "record_no": batch["record_no"], "fields": fields})
+
+
+def _rows(
+    piece: dict, line_no: int, record_no: int, fields: pa.ListArray | None = None, part: np.ndarray | None = None
+) -> pa.RecordBatch:
+    fields = pa.nulls(1, pa.list_(pa.string())) if fields is None else fields
+    content = pa.scalar(None if part is None else part.tobytes(), pa.binary())
+    file, *of_part = (pa.repeat(value, len(fields)) for value in (piece["file"], piece["start"], line_no, content))
+    names = [column.split()[0] for column in PART_SCHEMA.split(", ")]
+    return pa.record_batch([file, record_no + np.arange(len(fields)), fields, *of_part], names)
+
+
+def _by_piece(batches: Iterable[pa.RecordBatch], *shared: str) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    """Yield for each piece the columns that all its lines share, and its share of each batch's lines."""
 
     def slices() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "start")))
-            bounds = [0, *(np.flatnonzero(_flags(differs)) + 1), len(batch)]
+            bounds = [0, *(at + 1 for at in pc.indices_nonzero(differs).to_pylist()), len(batch)]
             yield from (batch.slice(start, end - start) for start, end in pairwise(bounds))
 
-    return groupby(slices(), key=lambda lines: {name: lines[name][0].as_py() for name in shared})
+    for piece, own in groupby(slices(), key=lambda rows: {name: rows[name][0].as_py() for name in shared}):
+        yield piece, (rows["line"] for rows in own)
+
+
+def _end_to_end(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bytes of lines without copying them, and where each starts and the last ends."""
+    lines = lines.cast(pa.binary())
+    _, offsets, data = lines.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[lines.offset :][: len(lines) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _states(first: int, lines: pa.RecordBatch) -> np.ndarray:
-    return states_along(first, lines["from_between"].to_numpy(), lines["from_inside"].to_numpy())
+def _is_blank(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return data[starts + (data[starts] == CR)] == LF
 
 
-def _flags(values: pa.BooleanArray) -> np.ndarray:
-    return values.to_numpy(zero_copy_only=False)
+def _is_utf8(lines: pa.Array) -> bool:
+    try:
+        lines.cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    return True

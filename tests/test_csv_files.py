@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from reeltone.queries.inputs import latest_model
 from reeltone.session import configured as with_options
 from reeltone.settings import Settings
 from reeltone.sources.csv_files import CsvFiles
-from reeltone.sources.csv_pieces import BROKEN, states_along
+from reeltone.sources.csv_pieces import BROKEN, OUTSIDE, Quoting, split_records, states_along
 from reeltone.sources.reviews import UnreadableFiles, read_reviews
 from tests import brute_force
 from tests.brute_force import Matrix
@@ -93,12 +93,21 @@ def test_damaged_gzip_files_are_named_and_none_of_their_rows_is_read(spark, tmp_
 STATES = st.sampled_from([0, 1] * 6 + [BROKEN])
 
 
+@settings(database=None, deadline=None)
 @given(STATES, st.lists(st.tuples(STATES, STATES), max_size=12))
 def test_running_sums_give_the_states_of_a_reader_that_takes_line_after_line(first, moves):
     expected = accumulate(moves, lambda state, move: (*move, BROKEN)[state], initial=first)
     assert states_along(first, *np.array(moves, np.int8).reshape(-1, 2).T).tolist() == list(expected)
 
 
+@settings(database=None, deadline=None, max_examples=2_000)
+@given(st.text('""",\n\rxé', max_size=16))
+def test_bytes_are_judged_and_split_as_by_a_character_level_reader(text):
+    data, expected = np.frombuffer(f"{text}\n".encode(), np.uint8), brute_force.parse_csv(f"{text}\n")
+    assert (Quoting(data, OUTSIDE).before(len(data)) == OUTSIDE) == (expected is not None)
+    assert expected is None or split_records(data).to_pylist() == expected
+
+
 @pytest.mark.parametrize(("piece_bytes", "batch_lines"), [(7, 10_000), (1_000, 2)])
 def test_random_files_cut_anywhere_are_read_as_by_a_character_level_reader(
     spark, tmp_path, split_at, piece_bytes, batch_lines
@@ -107,6 +116,7 @@ def test_random_files_cut_anywhere_are_read_as_by_a_character_level_reader(
     rng, pieces = random.Random(6), ['"', '""', '"a"', '"\n"', ",", "\n", "\n", "\r\n", "\r", "x", " ", "😀"]
     headers = ["", "review\n", "review,sentiment\r\n", '\n"sentiment",,"review"\n', "\N{BYTE ORDER MARK}review,a\n"]
     contents = [rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randint(0, 8))) for _ in range(300)]
+    contents += ['review\n"a\nb\nc"\r', 'review\n"a\nb\nc"']
     contents += ['review\n"a"\r', "review\n\r", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}review\nx\r"]
     expected = {f"{number:03d}.csv": brute_force.judge_file(text) for number, text in enumerate(contents)}
     for name, text in zip(expected, contents):
