@@ -66,12 +66,15 @@ class RoutedBlocks(AbstractContextManager):
 
     def __init__(self, matrix: TrainingMatrix) -> None:
         self.spark, self.matrix, self._resources = matrix.vectors.sparkSession, matrix, ExitStack()
-        self.slabs = self.spark.range(math.ceil(matrix.width / SLAB_COLUMNS)).selectExpr("int(id) AS slab")
+        n_slabs = math.ceil(matrix.width / SLAB_COLUMNS)
+        self.slabs = self.spark.range(n_slabs).selectExpr("int(id) AS slab")
+        # A slab is far larger than its messages, so Spark must not merge their partitions by size.
+        self._n_slab_tasks = min(n_slabs, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         pack = partial(_pack, matrix.n_features, to_arrow_schema(StructType.fromDDL(PACKED_SCHEMA)))
         rows = matrix.vectors.select("label", "indices", "weights")
         packed = self._resources.enter_context(held(rows.mapInArrow(pack, PACKED_SCHEMA)))
-        self._blocks = self._cached_by("block", packed)
-        self._routes = self._cached_by("slab", packed.select("block", F.inline("routes")))
+        self._blocks = self._cached(packed.repartition("block").sortWithinPartitions("block"))
+        self._routes = self._cached(self._by_slab(packed.select("block", F.inline("routes"))))
 
     def __exit__(self, *_: object) -> None:
         self._resources.close()
@@ -89,19 +92,15 @@ class RoutedBlocks(AbstractContextManager):
 
     def _added_up(self, messages: DataFrame, n_rows: int) -> DataFrame:
         """Sum the messages to each slab, in a fixed order. One that receives none gets zeros."""
-        together = self.slabs.unionByName(messages, allowMissingColumns=True)
-        by_slab = together.repartition(self._n_partitions, "slab").sortWithinPartitions("slab", "block")
+        by_slab = self._by_slab(self.slabs.unionByName(messages, allowMissingColumns=True))
         return _map_partitions(by_slab, partial(_add_up, self.matrix.width, n_rows), "slab int, values array<double>")
 
-    def _cached_by(self, key: str, frame: DataFrame) -> DataFrame:
-        cached = frame.repartition(self._n_partitions, key).sortWithinPartitions(key).persist()
-        self._resources.callback(cached.unpersist)
-        return cached
+    def _by_slab(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._n_slab_tasks, "slab").sortWithinPartitions("slab", "block")
 
-    @property
-    def _n_partitions(self) -> int:
-        """A slab is far larger than its messages, so Spark must not merge partitions by their size."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def _cached(self, rows: DataFrame) -> DataFrame:
+        self._resources.callback(rows.unpersist)
+        return rows.persist()
 
 
 def _start_slabs(blocks: RoutedBlocks, loss: Loss, target: str) -> None:
