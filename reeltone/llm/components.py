@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm.frames import salted_lookup, stored
-from reeltone.storage import materialize, materialize_with_totals, new_run_folder
+from reeltone.storage import held_with_totals, materialize, releasing_shuffles, scratch_folder
 
 LINK_SCHEMA = "node long, root long"
 LINKS_PER_TASK = 500_000
@@ -24,22 +25,26 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Each round contracts the links that meet in a task into stars, then lets every node skip to the root
     of its root, which halves long chains. Links of any number are dealt over several tasks, and this repeats
-    until every node has a single link, to a root.
+    until every node has a single link, to a root. A round removes what the one before it has stored.
     """
-    min_tasks = max(2, links.sparkSession.sparkContext.defaultParallelism)
-    forest, (n_links,) = materialize_with_totals(links.select("node", "root"), F.count("*"))
-    while n_links:
-        dealt = forest.repartition(max(min_tasks, math.ceil(n_links / links_per_task)), "node")
-        # A checkpoint would keep Spark's size estimate, whose digits multiply with every self-join.
-        stars = stored(dealt.mapInArrow(_contract_partition, LINK_SCHEMA), new_run_folder(links.sparkSession, "stars"))
-        parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
-        skipped, (n_links, n_skips) = materialize_with_totals(
-            salted_lookup(stars, parents, ["root"], spread_by="node"), F.count("*"), F.count("above")
-        )
-        forest = skipped.select("node", F.coalesce("above", "root").alias("root"))
-        if not n_skips and forest.select("node").distinct().count() == n_links:
-            break
-    return forest
+    spark = links.sparkSession
+    min_tasks = max(2, spark.sparkContext.defaultParallelism)
+    with releasing_shuffles(spark), ExitStack() as latest:
+        forest, (n_links,) = latest.enter_context(held_with_totals(links.select("node", "root"), F.count("*")))
+        while n_links:
+            dealt = forest.repartition(max(min_tasks, math.ceil(n_links / links_per_task)), "node")
+            with scratch_folder(spark) as folder:
+                # A checkpoint would keep Spark's size estimate, whose digits multiply with every self-join.
+                stars = stored(dealt.mapInArrow(_contract_partition, LINK_SCHEMA), folder)
+                latest.close()
+                parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
+                found = salted_lookup(stars, parents, ["root"], spread_by="node")
+                counted = held_with_totals(found, F.count("*"), F.count("above"))
+                skipped, (n_links, n_skips) = latest.enter_context(counted)
+            forest = skipped.select("node", F.coalesce("above", "root").alias("root"))
+            if not n_skips and forest.select("node").distinct().count() == n_links:
+                break
+        return materialize(forest)
 
 
 def spanning_stars(chunks: Iterable[Links]) -> Links:

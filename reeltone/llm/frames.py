@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.llm.batches import SLICE_BYTES
+from reeltone.session import configured
 from reeltone.storage import materialize, materialize_with_totals
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -34,37 +34,17 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each job as it ends, instead of at some later time."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block send rows to Python a slice at a time, unless the session sets a size of its own.
 
+    A batch is held several times over outside the heap.
+    """
+    return configured(spark, {BATCH_BYTES_SETTING: spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES))})
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send text to Python a slice at a time, unless it sets a size of its own.
 
-    A batch is held several times over outside the heap. The setting stays, as DataFrames are computed later.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
-
-
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs of a block send rows to Python a slice at a time, unless the session sets a size of its own."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.unset(BATCH_BYTES_SETTING)
+def use_small_batches(spark: SparkSession) -> None:
+    """Do what :func:`small_batches` does for the rest of the session, for a DataFrame that is computed later."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

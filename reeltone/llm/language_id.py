@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.llm.batches import bounded, bytes_of, offsets_of, ranges, split_words, strings_of
-from reeltone.llm.frames import lookup, most_frequent, releasing_shuffles, stored
-from reeltone.storage import join_path, new_run_folder
+from reeltone.llm.frames import lookup, most_frequent, stored
+from reeltone.storage import join_path, materialize, new_run_folder, releasing_shuffles, scratch_folder
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
@@ -43,13 +43,15 @@ class LanguageModel(NamedTuple):
     features: DataFrame
 
 
-def train_languages(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Count all words and character n-grams of all texts that have a language.
+def train_languages(
+    documents: DataFrame, text_column: str = "text", language_column: str = "lang", path: str | None = None
+) -> LanguageModel:
+    """Count all words and character n-grams of all texts that have a language, and store them at a new ``path``.
 
     Words are lower-cased runs of letters, and their n-grams include a space at either end. Rows with a null
     text or language teach nothing, and repeated rows count each time.
     """
-    folder = new_run_folder(documents.sparkSession, "language-model")
+    path = path or new_run_folder(documents.sparkSession, "language-model")
     texts = documents.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
 
     def counted(source: DataFrame, count: partial, name: str) -> DataFrame:
@@ -57,7 +59,7 @@ def train_languages(documents: DataFrame, text_column: str = "text", language_co
         totals = counts.groupBy("language", "size", "feature").agg(F.sum("uses").alias("uses"))
         return stored(totals, join_path(folder, name))
 
-    with releasing_shuffles(documents.sparkSession):
+    with releasing_shuffles(documents.sparkSession), scratch_folder(documents.sparkSession) as folder:
         words = counted(texts, _count_words, "words")
         counts = words.union(counted(words, _count_grams, "grams"))
         languages = sorted(row.language for row in words.select("language").distinct().collect())
@@ -70,7 +72,7 @@ def train_languages(documents: DataFrame, text_column: str = "text", language_co
         )
         features = lookup(counts, floors, ["language", "size"], "feature").groupBy("size", "feature")
         features = features.agg(F.sum("uses").alias("n"), F.collect_list(gain).alias("gains"))
-        return LanguageModel(languages, stored(features, join_path(folder, "features")))
+        return LanguageModel(languages, stored(features, path))
 
 
 def predict_languages(
@@ -84,19 +86,22 @@ def predict_languages(
     every text if nothing was learned. A row without an id gets no prediction, and rows that share an id are
     one document. No rows give no rows.
     """
-    folder = new_run_folder(documents.sparkSession, "language-scores")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    with releasing_shuffles(documents.sparkSession), scratch_folder(documents.sparkSession) as folder:
+        return materialize(_predictions(texts, model, folder)).withColumnRenamed("id", id_column)
+
+
+def _predictions(texts: DataFrame, model: LanguageModel, folder: str) -> DataFrame:
     words = model.features.where(F.col("size") == WHOLE_WORD)
-    with releasing_shuffles(documents.sparkSession):
-        score_common = partial(_score_common_words, *_common_words(words, len(model.languages)))
-        schema = "feature string, owners array<long>, sums array<long>"
-        partly = stored(texts.dropna(subset="id").mapInArrow(score_common, schema), join_path(folder, "partly"))
-        rare, known = partly.dropna(subset="feature"), words.select("feature", "gains")
-        unknown = rare.select("feature").distinct().join(known, "feature", "left_anti")
-        for sizes in GRAM_ROUNDS:
-            unknown = stored(unknown, join_path(folder, f"unknown-{sizes[0]}"))
-            guessed = stored(_by_grams(unknown, model.features, sizes), join_path(folder, f"guessed-{sizes[0]}"))
-            known, unknown = known.union(guessed), unknown.join(guessed, "feature", "left_anti")
+    score_common = partial(_score_common_words, *_common_words(words, len(model.languages)))
+    schema = "feature string, owners array<long>, sums array<long>"
+    partly = stored(texts.dropna(subset="id").mapInArrow(score_common, schema), join_path(folder, "partly"))
+    rare, known = partly.dropna(subset="feature"), words.select("feature", "gains")
+    unknown = rare.select("feature").distinct().join(known, "feature", "left_anti")
+    for sizes in GRAM_ROUNDS:
+        unknown = stored(unknown, join_path(folder, f"unknown-{sizes[0]}"))
+        guessed = stored(_by_grams(unknown, model.features, sizes), join_path(folder, f"guessed-{sizes[0]}"))
+        known, unknown = known.union(guessed), unknown.join(guessed, "feature", "left_anti")
 
     of_common = partly.where(F.isnull("feature")).select(F.explode("owners"), F.posexplode_outer("sums"))
     of_rare = rare.join(known, "feature").select(F.explode("owners").alias("id"), F.inline("gains"))
@@ -106,7 +111,7 @@ def predict_languages(
     name = F.get(F.lit(model.languages).cast("array<string>"), best["language"].cast("int"))
     odds = F.aggregate("ranked", F.lit(0.0), lambda total, other: total + F.exp(best["cost"] - other["cost"]))
     return ranked.select(
-        F.col("id").alias(id_column),
+        "id",
         F.coalesce(name, F.lit(UNDETERMINED)).alias("lang_pred"),
         F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
     )

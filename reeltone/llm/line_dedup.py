@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.exact_dedup import lower_ascii, md5_bytes
 from reeltone.llm.frames import broadcast_if_small, lookup, text_or_empty
-from reeltone.storage import materialize
+from reeltone.storage import held
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -38,15 +38,15 @@ def drop_repeated_lines(
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     # Positions belong to a text, so rows that share an id are told apart by theirs.
     texts = texts.withColumn("version", F.xxhash64("text"))
-    hashed = materialize(_hash_lines(texts.dropna(), min_length))
-
-    holders = hashed.select("hash", "id").distinct().groupBy("hash")
-    counted = holders.agg(F.count("*").alias("n_documents"), (keeper or F.min)("id").alias("keep_id"))
-    marked = lookup(hashed, counted.where(F.col("n_documents") >= min_documents), ["hash"], spread_by="id")
-    surplus = marked.where(F.col("keep_id") != F.col("id") if keeper else F.isnotnull("keep_id"))
-    cuts = surplus.groupBy("id", "version").agg(F.sort_array(F.collect_set("position")).alias("dropped"))
-
-    cut = texts.join(broadcast_if_small(cuts), ["id", "version"], "left").select(
+    with held(_hash_lines(texts.dropna(), min_length)) as hashed:
+        holders = hashed.select("hash", "id").distinct().groupBy("hash")
+        counted = holders.agg(F.count("*").alias("n_documents"), (keeper or F.min)("id").alias("keep_id"))
+        marked = lookup(hashed, counted.where(F.col("n_documents") >= min_documents), ["hash"], spread_by="id")
+        surplus = marked.where(F.col("keep_id") != F.col("id") if keeper else F.isnotnull("keep_id"))
+        dropped = F.sort_array(F.collect_set("position")).alias("dropped")
+        cuts = broadcast_if_small(surplus.groupBy("id", "version").agg(dropped))
+
+    cut = texts.join(cuts, ["id", "version"], "left").select(
         "id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
     )
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reeltone.llm.frames import lookup, null_safe_key, small_batches, stored
 from reeltone.operators.ranking import with_position
 from reeltone.session import small_table
-from reeltone.storage import join_path, materialize
+from reeltone.storage import held, join_path
 
 # A builder completes this many levels: it takes 1,024 nodes and writes a segment of about 130 kB.
 BLOCK_LEVELS = 10
@@ -49,8 +49,8 @@ def write_manifest(
     """
     spark, group = rows.sparkSession, F.col(group_column) if group_column else F.lit(None).cast("string")
     digests = rows.select(F.col(id_column).alias("id"), group.alias("group"), leaf_digest(id_column, *fields))
-    digests = materialize(digests.withColumn("tie", F.monotonically_increasing_id()))
-    ranked = with_position(digests, ["group", "id", "digest", "tie"], "rank", 0)
+    with held(digests.withColumn("tie", F.monotonically_increasing_id())) as digests:
+        ranked = with_position(digests, ["group", "id", "digest", "tie"], "rank", 0)
 
     extents = ranked.groupBy("group").agg(F.min("rank").alias("first"), F.count("*").alias("n_leaves"))
     trees = stored(with_position(extents, ["first"], "tree", 0), join_path(folder, "trees"))

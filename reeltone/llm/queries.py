@@ -96,7 +96,9 @@ def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from three quarters of the documents, and predict the language of all."""
     documents, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    predicted = language_id.predict_languages(documents, language_id.train_languages(documents.where(~held_out)))
+    with scratch_folder(spark) as folder:
+        model = language_id.train_languages(documents.where(~held_out), path=folder)
+        predicted = language_id.predict_languages(documents, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -147,7 +149,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     paths = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
     with scratch_folder(spark) as folder:
-        corpus = align_tokenizers(_documents(spark, data_dir), *paths, join_path(folder, "ids"))
+        corpus = align_tokenizers(_documents(spark, data_dir), *paths, folder)
         return corpus.summaries(corpus.pair_counts(), digest).withColumnRenamed("groups", "groups_sha256")
 
 

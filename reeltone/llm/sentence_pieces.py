@@ -27,7 +27,6 @@ from sentencepiece import sentencepiece_model_pb2
 
 from reeltone import files
 from reeltone.llm.batches import WordEncoder, Words, bounded, bytes_of, strings_of
-from reeltone.llm.frames import use_small_batches
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -49,7 +48,6 @@ def encode_pieces(
     or that holds the word mark itself, does not come back unchanged. Null and repeated ids are passed on. No
     rows give no rows.
     """
-    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     encode = partial(_encode, _shared_model(documents, model_path))
     encoded = texts.mapInArrow(encode, "id long, ids array<int>, round_trip boolean")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm.components import LINK_SCHEMA, Links, connected_components, spanning_stars
-from reeltone.llm.frames import in_tiles, large_cells, lookup, salted_lookup, text_or_empty, use_small_batches
+from reeltone.llm.frames import in_tiles, large_cells, lookup, salted_lookup, small_batches, text_or_empty
 from reeltone.storage import materialize, materialize_with_totals
 
 BITS = 64
@@ -51,12 +51,12 @@ def find_near_duplicates(
     """
     if shingle_words < 1 or not 0 <= max_distance <= BITS // 4:
         raise ValueError(f"Shingles need a word or more, and the distance must be 0 to {BITS // 4} bits.")
-    use_small_batches(documents.sparkSession)
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).cast("binary").alias("text")
     ).dropna()
     hashed = texts.mapInArrow(partial(_fingerprint_texts, shingle_words), "id long, fingerprint long")
-    prints = materialize(hashed.groupBy("id").agg(F.min("fingerprint").alias("fingerprint")))
+    with small_batches(documents.sparkSession):
+        prints = materialize(hashed.groupBy("id").agg(F.min("fingerprint").alias("fingerprint")))
     nodes, (n_nodes,) = materialize_with_totals(
         prints.groupBy("fingerprint").agg(F.min("id").alias("node")), F.count("*")
     )
