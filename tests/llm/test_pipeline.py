@@ -6,8 +6,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from reeltone import storage
 from reeltone.llm import queries
-from tests.helpers import as_tuples, table_of
+from tests.helpers import as_tuples, local_path, table_of
 from tests.llm.corpora import documents_of, prose
 
 JUNK, NULL_TEXT, EMPTY_TEXT, SHOUTED_COPY, NEAR_COPY = range(100, 105)
@@ -47,10 +48,22 @@ def test_every_stage_takes_an_empty_table(spark, planted):
     assert all(stage(spark, documents_of(spark, []), planted).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
+def test_the_last_two_stages_take_null_and_empty_texts(spark, planted):
+    rows = [(1, None, None, "web"), (2, "", "aa", None), (3, "ta ri", "aa", "web"), (None, None, None, None)]
+    docs = documents_of(spark.newSession(), rows)
+    mixed = corpus_pipeline.mix_sources(docs.sparkSession, docs, planted)
+    assert mixed.dtypes == docs.dtypes and rows[2] in {row[:4] for row in as_tuples(mixed)} <= set(rows)
+    encoded = as_tuples(corpus_pipeline.encode_documents(docs.sparkSession, docs, planted))
+    assert [(row[0], bool(row[1]), row[2]) for row in encoded] == [(n, n == 3, True) for n in (None, 1, 2, 3)]
+
+
 def test_the_pipeline_encodes_a_mix_of_what_its_filters_keep(spark, planted):
     docs = spark.read.parquet(f"{planted}/documents.parquet")
     clean = docs.where(f"doc_id IS NULL OR doc_id NOT IN {(JUNK, NULL_TEXT, EMPTY_TEXT, 70, NEAR_COPY)}").distinct()
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     expected = [(row[0], library.encode(row[1]), True) for row in as_tuples(queries.weighted_mix(clean).documents())]
+    shared, settings = local_path(storage.shared_folder(spark)), spark.conf.getAll
+    earlier = set(shared.glob("scratch-*"))
     assert as_tuples(corpus_pipeline.run(spark, planted)) == expected
+    assert spark.conf.getAll == settings and set(shared.glob("scratch-*")) <= earlier
     assert len(expected) > len({row[0] for row in expected})
