@@ -17,6 +17,9 @@ from reeltone.storage import held_with_totals, materialize, releasing_shuffles,
 LINK_SCHEMA = "node long, root long"
 LINKS_PER_TASK = 500_000
 
+# Most links may lead to one root. Salts fall into partitions by chance, and only many of them fill those evenly.
+SALTS_PER_PARTITION = 16
+
 Links = tuple[np.ndarray, np.ndarray]
 
 
@@ -38,7 +41,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
                 stars = stored(dealt.mapInArrow(_contract_partition, LINK_SCHEMA), folder)
                 latest.close()
                 parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
-                found = salted_lookup(stars, parents, ["root"], spread_by="node")
+                found = salted_lookup(stars, parents, ["root"], "node", SALTS_PER_PARTITION)
                 counted = held_with_totals(found, F.count("*"), F.count("above"))
                 skipped, (n_links, n_skips) = latest.enter_context(counted)
             forest = skipped.select("node", F.coalesce("above", "root").alias("root"))

@@ -81,17 +81,20 @@ def null_safe_key(name: str) -> Column:
     return F.concat_ws(":", F.isnull(name).cast("string"), F.col(name).cast("string"))
 
 
-def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``salt``, which divides any group into as many parts as a shuffle has partitions."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
+def with_salt(rows: DataFrame, spread_by: str, per_partition: int = 1) -> DataFrame:
+    """Add ``salt``, which divides any group into ``per_partition`` parts for each partition of a shuffle."""
+    n_salts = per_partition * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts_per_partition: int = 1
+) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key, however many of them ask for the same key.
 
     A table row is copied once for each salt that asks for it, so only frequent keys are copied.
     """
-    salted = with_salt(rows, spread_by)
+    salted = with_salt(rows, spread_by, salts_per_partition)
     answers = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(answers, [*keys, "salt"], "left").drop("salt")
 
