@@ -39,8 +39,8 @@ MAX_FAN_IN_BYTES = 512 * 2**20
 MIN_CELLS_PER_TASK = 250_000
 MIN_CELLS_PER_FEATURE = 5
 
-# A fit is saved when a pass fails, and otherwise this often, which is the most that a killed process loses.
-SECONDS_BETWEEN_SNAPSHOTS = 30
+# Fits are saved after every pass, unless passes are so short that it would take more than this share of the time.
+MAX_SAVING_SHARE = 0.02
 
 VECTORS_PER_BLOCK = 1024
 COEFFICIENTS_PER_ROW = 8192
@@ -51,7 +51,7 @@ def solve(blocks: Blocks, goals: Sequence[Goal]) -> list[Solution]:
     """Fit a model for each goal. Every pass over the rows serves all fits that are still running."""
     with ExitStack() as stack:
         fits = [_Fit(blocks, stack.enter_context(Progress(blocks.matrix, goal, blocks.matrix.width))) for goal in goals]
-        saved_at = time.monotonic()
+        next_save = time.monotonic()
         while running := [fit for fit in fits if not fit.search.finished]:
             trials = [(fit.search.goal.loss, fit.search.intercept) for fit in running]
             try:
@@ -61,9 +61,8 @@ def solve(blocks: Blocks, goals: Sequence[Goal]) -> list[Solution]:
                 raise
             for fit, sums in zip(running, totals):
                 fit.advance(sums[:-N_ROW_SUMS], RowSums(*sums[-N_ROW_SUMS:]))
-            if time.monotonic() - saved_at >= SECONDS_BETWEEN_SNAPSHOTS:
-                _save(fits)
-                saved_at = time.monotonic()
+            if time.monotonic() >= next_save:
+                next_save = _save(fits)
     n_features = blocks.matrix.n_features
     return [Solution(_as_table(blocks.spark, fit.coefs[:n_features]), fit.search.intercept) for fit in fits]
 
@@ -91,13 +90,16 @@ class _Fit:
         self.slab = read_slab(folder, 0)
 
 
-def _save(fits: Sequence[_Fit]) -> None:
-    """These fits are in memory, so a failure to save them need neither end them nor hide another error."""
+def _save(fits: Sequence[_Fit]) -> float:
+    """Save the fits, and return when to do so again. They are in memory, so a failure need not end them."""
+    started = time.monotonic()
     try:
         for fit in fits:
             fit.progress.save(partial(write_slab, number=0, slab=fit.slab))
     except Exception:
-        logger.warning("The progress of the fit could not be saved.", exc_info=True)
+        logger.warning("The fit cannot be saved, so it would start anew after a stop.", exc_info=True)
+        return math.inf
+    return started + (time.monotonic() - started) / MAX_SAVING_SHARE
 
 
 class Blocks(AbstractContextManager):

@@ -82,7 +82,7 @@ def read_slab(folder: str, number: int) -> Slab:
 
 def write_slab(folder: str, number: int, slab: Slab) -> None:
     """Write a slab of a snapshot, unless an earlier attempt of the task has."""
-    files.write_once(_slab_path(folder, number), slab.vectors.astype("<f8", copy=False).tobytes())
+    files.write_once(_slab_path(folder, number), slab.vectors.astype("<f8", copy=False).data)
 
 
 def _slab_path(folder: str, number: int) -> str:

@@ -1,10 +1,12 @@
 """Fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample tables at each scale."""
 
 import os
+import uuid
 
 import pytest
 
 from reeltone.session import build_session
+from reeltone.solver import progress
 from reeltone.sources.tables import Tables
 from tests import awkward_tables, brute_force
 
@@ -29,6 +31,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def own_snapshots(monkeypatch):
+    """Keep a test from resuming a fit that another test, or an earlier run of the tests, has left unfinished."""
+    monkeypatch.setattr(progress, "SNAPSHOTS_FOLDER", f"fits-{uuid.uuid4().hex}")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables with about a thousand training reviews."""
