@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import partial
 from typing import ClassVar
 
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltone.session import concurrently, configured
 from reeltone.sources.batches import BatchTables, Table
 from reeltone.sources.tables import Tables
-from reeltone.storage import join_path
+from reeltone.storage import held, join_path
 
 # Deduplication remembers every id, which is more than executor heaps could hold.
 STATE_STORE = {
@@ -42,6 +43,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
         self.tables = BatchTables(spark, folder, self.TABLES)
+        self._held_for_batch = ExitStack()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Make one stream of the sources, and apply the steps that need state across batches."""
@@ -89,7 +91,12 @@ class StreamJob(ABC):
             # The tables have this batch, but Spark's own state advances only if its rows are read.
             batch.write.format("noop").mode("append").save()
         else:
-            self.tables.apply(str(number), self.changes(batch))
+            with self._held_for_batch:
+                self.tables.apply(str(number), self.changes(batch))
+
+    def hold(self, frame: DataFrame) -> DataFrame:
+        """Store rows that :meth:`changes` reads more than once, until their micro-batch is applied."""
+        return self._held_for_batch.enter_context(held(frame))
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

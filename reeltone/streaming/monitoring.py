@@ -20,7 +20,6 @@ from reeltone.operators.profiling import top_words, word_counts
 from reeltone.operators.row_scoring import scores_in_place, with_scores
 from reeltone.operators.rows import other_columns
 from reeltone.sources.batches import Table
-from reeltone.storage import materialize, materialize_with_totals
 from reeltone.streaming.copies import first_deliveries
 from reeltone.streaming.job import summed_by
 from reeltone.streaming.scoring import ScoringJob
@@ -68,7 +67,7 @@ class DailyTopWords(ScoringJob):
         return self._count_words(events) if scores_in_place(self.model) else events
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        totals = materialize(batch if scores_in_place(self.model) else self._totals_from_table(batch))
+        totals = self.hold(batch if scores_in_place(self.model) else self._totals_from_table(batch))
         return {"word_counts": totals, "top_words": top_words(totals, DAY_AND_CLASS)}
 
     def result(self) -> DataFrame:
@@ -79,8 +78,8 @@ class DailyTopWords(ScoringJob):
         return word_counts(with_scores(events, self.model, "event_id"), DAY_AND_CLASS)
 
     def _totals_from_table(self, batch: DataFrame) -> DataFrame:
-        day = F.col("received_on")
-        events, days = materialize_with_totals(batch, F.min(day), F.max(day))
+        events, day = self.hold(batch), F.col("received_on")
+        days = events.agg(F.min(day), F.max(day)).first()
         earlier = self.tables.read("word_counts").where(day.between(*days)).withColumnRenamed("occurrences", "before")
         added = self._count_words(events).join(earlier, [*DAY_AND_CLASS, "word"], "left")
         return added.withColumn("occurrences", F.col("occurrences") + F.zeroifnull("before")).drop("before")
@@ -113,7 +112,7 @@ class SentimentWindows(ScoringJob):
         return first_deliveries(stream.drop("platform")).withColumn("reason", reason)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events, is_accepted = materialize(batch), F.col("reason").isNull()
+        events, is_accepted = self.hold(batch), F.col("reason").isNull()
         accepted = events.where(is_accepted).select("event_id", "title_id", "posted_at", "review")
         windows = (
             self.scorer.score(accepted)
@@ -140,6 +139,7 @@ class LiveMetrics(ScoringJob):
     much-judged review. Instead the state has one timeline per review and week, with that week's events and the
     verdicts that may meet them, and a batch gets just the timelines that it adds to. So the state holds an event
     once and a verdict twice, beside their keys, however many batches have passed. One timeline must fit in a task.
+    With a model that cannot score in place, it has each event's text instead of its prediction.
     """
 
     SOURCES = ("review_feed", "feed_labels")
@@ -166,7 +166,7 @@ class LiveMetrics(ScoringJob):
         is_event, is_new = F.isnotnull("event_id"), F.col("is_new")
         merged = ("is_new", "predictions" if scores_in_place(self.model) else "review")
         rows = batch.groupBy(*other_columns(batch, *merged)).agg(*(F.max(name).alias(name) for name in merged))
-        rows = materialize(rows if scores_in_place(self.model) else self.scorer.score(materialize(rows)))
+        rows = self.hold(rows if scores_in_place(self.model) else self.scorer.score(self.hold(rows)))
         events = rows.where(is_event).withColumn("new_events", is_new)
         verdicts = rows.where(~is_event)
 

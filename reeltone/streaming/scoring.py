@@ -15,7 +15,7 @@ from reeltone.operators.row_scoring import scores_in_place
 from reeltone.operators.scoring import Scorer
 from reeltone.sources.batches import Table
 from reeltone.sources.models import ModelStore
-from reeltone.storage import create_folder, join_path, list_names, materialize
+from reeltone.storage import create_folder, join_path, list_names
 from reeltone.streaming.copies import first_deliveries
 from reeltone.streaming.job import StreamJob
 
@@ -105,7 +105,7 @@ class FilePredictions(ScoringJob):
     }
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        judged, key = materialize(judge_files(batch)), ["file_id", "record_no"]
+        judged, key = self.hold(judge_files(batch)), ["file_id", "record_no"]
         # Dealing the records out keeps one very large file from being scored by a single task.
         records = read_records(judged).select(*key, "review").repartition(*key)
         return {

@@ -22,7 +22,16 @@ from reeltone.sources.tables import Tables
 from reeltone.streaming import monitoring
 from reeltone.streaming.learning import IncrementalNaiveBayes
 from tests import awkward_tables
-from tests.helpers import as_dicts, as_tuples, assert_same_rows, read_rows, run_duckdb, statement_of, table_of
+from tests.helpers import (
+    as_dicts,
+    as_tuples,
+    assert_same_rows,
+    local_path,
+    read_rows,
+    run_duckdb,
+    statement_of,
+    table_of,
+)
 
 QUERIES = [query for name, query in vars(streams).items() if name.startswith("stream_")]
 
@@ -102,17 +111,20 @@ def test_unordered_batches_do_not_cost_more_as_history_grows(spark, tmp_path, mo
     verdicts = [(n, "positive", at + n % 200 * awkward_tables.HOUR) for n, at in enumerate(times[:120])]
     tables = Tables(spark, awkward_tables.write(tmp_path / "in", review_feed=events, feed_labels=verdicts))
     job, sizes = job_type(spark, f"{tmp_path}/out", latest_model(tables)), []
+    storage.shared_folder(spark)
+    checkpoints = local_path(spark.sparkContext.getCheckpointDir())
+    earlier = set(checkpoints.iterdir())
 
     def measured(frame):
-        stored = storage.materialize(frame)
+        stored = job_type.hold(job, frame)
         sizes.append(stored.count())
         return stored
 
     with monkeypatch.context() as patch:
-        patch.setattr(monitoring, "materialize", measured)
+        patch.setattr(job, "hold", measured)
         patch.setattr(job.tables, "read", lambda name: 1 / 0)
         job.catch_up(*(tables.replay(name, f"{tmp_path}/landing", 12) for name in job.SOURCES), n_partitions=1)
-    assert len(sizes) == 12 and max(sizes) < 1.6 * sizes[0]
+    assert len(sizes) == 12 and max(sizes) < 1.6 * sizes[0] and set(checkpoints.iterdir()) <= earlier
     assert_same_rows(as_dicts(job.result()), run_duckdb(tables.folder, statement_of(query)).to_pylist())
 
 
