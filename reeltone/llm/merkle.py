@@ -112,7 +112,7 @@ class Manifest:
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
     def log(self) -> DataFrame:
-        """Return every node of each group's tree: its ``group``, ``position`` in postorder, ``level`` and ``digest``."""
+        """Return the nodes of each group's tree: ``group``, ``position`` in postorder, ``level`` and ``digest``."""
         tiers = (self._log_of(number, tier) for number, tier in enumerate(self._tiers("forest")))
         nodes = reduce(lambda left, right: left.union(right), tiers)
         return lookup(nodes, self._read("trees").select("tree", "group"), ["tree"], "position").select(

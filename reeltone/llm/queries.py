@@ -56,9 +56,9 @@ def document_manifest(documents: DataFrame, folder: str) -> Manifest:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and describe each page as it is read back."""
-    folder = new_run_folder(spark, "warc")
-    streams = warc.write_pages(Tables(spark, data_dir).read("pages"), join_path(folder, "streams"))
-    records = warc.read_records(warc.normalize_archives(streams, join_path(folder, "members")))
+    with scratch_folder(spark) as folder:
+        streams = warc.write_pages(Tables(spark, data_dir).read("pages"), folder)
+        records = warc.read_records(warc.normalize_archives(streams, new_run_folder(spark, "warc")))
     measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     described = records.withColumns(measures).select("page_id", "record_id", "record_type", "refers_to", *measures)
     return warc.resolve_revisits(described, "page_id", *measures).select(

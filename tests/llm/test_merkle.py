@@ -67,7 +67,8 @@ def test_null_and_repeated_ids_are_leaves_of_their_own(spark, tmp_path):
     manifest = write_manifest(documents_of(spark, rows), str(tmp_path), FIELDS, group_column="lang")
     assert listed(manifest.proofs()) == sorted(expected_of(rows)[0], key=str)
     checked = manifest.verify(documents_of(spark, [*rows, (1, "d", "aa", None), (None, "e")]))
-    assert as_tuples(checked.select("doc_id", "verified")) == [(None, False), (None, True), (1, False), *[(1, True)] * 4]
+    expected = [(None, False), (None, True), (1, False), *[(1, True)] * 4]
+    assert as_tuples(checked.select("doc_id", "verified")) == expected
 
 
 @pytest.mark.parametrize("rows", [[], ROWS[3:4]])
