@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.fetched_files import EMPTY, MALFORMED, status_of_header
 from reeltone.operators.lookup import Lookup
-from reeltone.session import small_table
+from reeltone.session import configured, small_table
 from reeltone.sources import csv_pieces
 from reeltone.sources.csv_pieces import OUTSIDE
 from reeltone.sources.gzip_files import inflate_all
@@ -27,6 +27,9 @@ from reeltone.storage import materialize, materialize_with_totals, scratch_folde
 GZIP_SUFFIX = ".gz"
 ORIGIN = "origin"
 
+# Unless this is set, Spark sizes the pieces by the cores that it has at the time, and both passes need the same.
+MIN_PIECES_SETTING = "spark.sql.files.minPartitionNum"
+
 
 class CsvFiles:
     """A CSV file, or those of a folder, parsed by the rules of :mod:`reeltone.operators.fetched_files`.
@@ -37,7 +40,8 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
-        with scratch_folder(spark) as folder:
+        min_pieces = spark.conf.get(MIN_PIECES_SETTING, str(spark.sparkContext.defaultParallelism))
+        with scratch_folder(spark) as folder, configured(spark, {MIN_PIECES_SETTING: min_pieces}):
             names, lines = _names_and_lines(spark, source, folder)
             chains = materialize(_chained_pieces(lines))
             self._records = _records(lines, chains.where("is_well_quoted"))

@@ -20,6 +20,7 @@ from reeltone.queries import training
 from reeltone.queries.inputs import latest_model
 from reeltone.session import configured as with_options
 from reeltone.settings import Settings
+from reeltone.sources import csv_files
 from reeltone.sources.csv_files import CsvFiles
 from reeltone.sources.csv_pieces import BROKEN, OUTSIDE, Quoting, split_records, states_along
 from reeltone.sources.reviews import UnreadableFiles, read_reviews
@@ -64,6 +65,14 @@ def test_tasks_share_a_large_file_with_line_breaks_in_its_texts(
     assert as_tuples(read_reviews(spark, f"{tmp_path}/large.csv")) == expected
 
 
+def test_no_record_is_lost_if_the_cluster_shrinks_between_the_two_passes(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("review\n" + "".join(f'"text\n{number}"\n' for number in range(1, 501)))
+    second_pass, n_cores = csv_files._records, "spark.sql.leafNodeDefaultParallelism"
+    monkeypatch.setattr(csv_files, "_records", lambda *inputs: spark.conf.set(n_cores, "3") or second_pass(*inputs))
+    with with_options(spark, {n_cores: "4", "spark.sql.files.openCostInBytes": "1"}):
+        assert as_tuples(read_reviews(spark, str(tmp_path))) == [(n, f"text\n{n}") for n in range(1, 501)]
+
+
 def test_tasks_share_a_large_gzip_file(spark, tmp_path, split_at, many_partitions):
     texts = [*FRAGILE_TEXTS, 'a "long" text,\r\n' * 300] * 5
     with gzip.open(tmp_path / "large 100%.csv.gz", "wt", newline="", encoding="utf-8-sig") as file:
