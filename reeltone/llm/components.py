@@ -36,12 +36,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         forest, (n_links,) = latest.enter_context(held_with_totals(links.select("node", "root"), F.count("*")))
         while n_links:
             dealt = forest.repartition(max(min_tasks, math.ceil(n_links / links_per_task)), "node")
+            contracted = dealt.mapInArrow(_contract_partition, LINK_SCHEMA)
             with scratch_folder(spark) as folder:
                 # A checkpoint would keep Spark's size estimate, whose digits multiply with every self-join.
-                stars = stored(dealt.mapInArrow(_contract_partition, LINK_SCHEMA), folder)
+                stars = stored(contracted.withColumn("serial", F.monotonically_increasing_id()), folder)
                 latest.close()
                 parents = stars.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
-                found = salted_lookup(stars, parents, ["root"], "node", SALTS_PER_PARTITION)
+                # Every task may report the same link, so it takes the serial, not the node, to spread them.
+                found = salted_lookup(stars, parents, ["root"], "serial", SALTS_PER_PARTITION).drop("serial")
                 counted = held_with_totals(found, F.count("*"), F.count("above"))
                 skipped, (n_links, n_skips) = latest.enter_context(counted)
             forest = skipped.select("node", F.coalesce("above", "root").alias("root"))
