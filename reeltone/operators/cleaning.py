@@ -83,12 +83,16 @@ def recipe_named(name: str) -> Recipe:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """A named recipe bound to its stop words, its language tables and what it has learned, if anything."""
+    """A named recipe bound to its stop words, its language tables and what it has learned, if anything.
+
+    With ``saved_lemmas``, the rows of an earlier cleaner's :attr:`lemmas`, it reads no language table.
+    """
 
     name: str
     stop_words: frozenset[str]
     language: Language
     contexts: WordContexts | None = None
+    saved_lemmas: DataFrame | None = None
 
     @classmethod
     def named(cls, name: str, language: Language, extra_stop_words: Iterable[str] = ()) -> Cleaner:
@@ -101,10 +105,17 @@ class Cleaner:
         """The steps that this cleaner takes."""
         return recipe_named(self.name)
 
+    @cached_property
+    def lemmas(self) -> Lookup:
+        """The dictionary of a recipe that lemmatizes, with a row per ``token``."""
+        if self.saved_lemmas is None:
+            return self.recipe.lemmas(self.language)
+        return Lookup.of_stored(self.saved_lemmas, "token")
+
     @property
     def cleans_in_place(self) -> bool:
         """Whether all its tables, if it has any, are measured to be small enough for :meth:`with_processed`."""
-        tables = [self._lemmas] if self.recipe.lemmas else []
+        tables = [self.lemmas] if self.recipe.lemmas else []
         return fit_in_a_broadcast(*tables, *(self._contexts.shifts if self.recipe.in_context else ()))
 
     @property
@@ -125,7 +136,7 @@ class Cleaner:
         if not self.recipe.in_context:
             return self, self.clean(frame, count_changes=count_changes)
         tokenized = materialize(_tokenized(frame, *self.start, "review"))
-        contexts = WordContexts.learned_from(tokenized, self._lemmas, self.stop_words)
+        contexts = WordContexts.learned_from(tokenized, self.lemmas, self.stop_words)
         return replace(self, contexts=contexts), self._in_context(tokenized, contexts, count_changes)
 
     def clean(
@@ -146,7 +157,7 @@ class Cleaner:
             return tokenized
         if self.recipe.in_context:
             return self._in_context(materialize(tokenized), self._contexts, count_changes)
-        lemmatized = lemmatize(tokenized, self._lemmas)
+        lemmatized = lemmatize(tokenized, self.lemmas)
         return lemmatized if count_changes else lemmatized.drop("n_changed")
 
     def tokenize(self, frame: DataFrame, text_column: str = "review") -> DataFrame:
@@ -161,25 +172,21 @@ class Cleaner:
         )
 
     def _in_context(self, tokenized: DataFrame, contexts: WordContexts, count_changes: bool) -> DataFrame:
-        lemmatized = lemmatize_in_context(tokenized, self._lemmas, self.stop_words, contexts)
+        lemmatized = lemmatize_in_context(tokenized, self.lemmas, self.stop_words, contexts)
         return lemmatized if count_changes else lemmatized.drop("word_classes", "n_changed", "n_ambiguous")
 
-    @cached_property
-    def _lemmas(self) -> Lookup:
-        return self.recipe.lemmas(self.language)
-
     @cached_property
     def _contexts(self) -> WordContexts:
         """A cleaner that has learned nothing yet goes by the built-in cues alone."""
-        return self.contexts or WordContexts(small_table(self._lemmas.table.sparkSession, [], CONTEXT_SCHEMA))
+        return self.contexts or WordContexts(small_table(self.lemmas.table.sparkSession, [], CONTEXT_SCHEMA))
 
     @cached_property
     def _lemmatizer(self) -> Lemmatizer:
         if not self.cleans_in_place:
             raise ValueError("The cleaner's tables are too large to send to tasks; use clean instead.")
         if self.recipe.in_context:
-            return context_lemmatizer(self._lemmas, self.stop_words, self._contexts)
-        return lemmatizer(self._lemmas)
+            return context_lemmatizer(self.lemmas, self.stop_words, self._contexts)
+        return lemmatizer(self.lemmas)
 
 
 def tokenize_for_each(

@@ -43,6 +43,11 @@ class Lookup:
         stored, size = materialize_with_totals(table, *_size_of(table))
         return cls(stored, key, *size, rarity)
 
+    @classmethod
+    def of_stored(cls, table: DataFrame, key: str) -> Lookup:
+        """Measure a table that is in shared storage already, without copying it."""
+        return cls(table, key, *table.agg(*_size_of(table)).first())
+
     @classmethod
     def per_group(cls, table: DataFrame, key: str, group: str, names: Sequence[str]) -> dict[str, Lookup]:
         """Split off the rows whose column ``group`` has each of ``names``, measured in one pass."""

@@ -1,5 +1,6 @@
 """Saved models, kept as tables: ``saved_models`` with a row per model, ``model_terms`` and, for what a
-cleaner has learned, ``model_contexts``. A calibration is learned later, and lies beside them under its model's name.
+cleaner has learned, ``model_contexts``. Beside them, under a model's name, lie the dictionary with which it
+lemmatizes and its calibration, which is learned later.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ class ModelStore:
     """The models in the folder of ``tables``, together with any in the read-only ``inherited``.
 
     A model is named after the minute in which it was saved, and the latest is the one in use.
-    ``language`` serves the cleaners of loaded models.
+    It keeps the stop words and lemmas that it was trained with, so a later edit of the language tables does not
+    change how it reads text. ``language`` serves only the models that were stored without them.
     """
 
     tables: Tables
@@ -98,6 +100,8 @@ class ModelStore:
         name = self._claim_name()
         terms = model.terms.select(F.col("term").cast("string"), "idf", "coef")
         terms.write.parquet(self._partition("model_terms", name))
+        if model.cleaner.recipe.lemmas:
+            model.cleaner.lemmas.table.write.parquet(_lemmas_path(self.tables, name))
         if model.cleaner.contexts:
             model.cleaner.contexts.counts.write.parquet(self._partition("model_contexts", name))
         row = {
@@ -136,10 +140,13 @@ class ModelStore:
     def _partition(self, table: str, name: str) -> str:
         return storage.join_path(self.tables.path(table), f"model_name={name}")
 
+    @property
+    def _folders(self) -> list[Tables]:
+        return [self.tables, self.inherited] if self.inherited else [self.tables]
+
     def _read(self, table: str) -> DataFrame:
         spark = self.tables.spark
-        folders = [self.tables, self.inherited] if self.inherited else [self.tables]
-        parts = [tables.read(table) for tables in folders if storage.exists(spark, tables.path(table))]
+        parts = [tables.read(table) for tables in self._folders if storage.exists(spark, tables.path(table))]
         return reduce(DataFrame.unionByName, parts or [small_table(spark, [], SCHEMAS[table])])
 
     def _models(self) -> DataFrame:
@@ -161,11 +168,21 @@ class ModelStore:
         if row.cleaner is None:
             return Cleaner.named(DEFAULT_CLEANER, self.language)
         cleaner = Cleaner(row.cleaner, frozenset(row.stop_words), self.language)
+        if cleaner.recipe.lemmas:
+            cleaner = replace(cleaner, saved_lemmas=self._saved_lemmas(row.model_name))
         if not cleaner.recipe.in_context:
             return cleaner
         counts = self._read("model_contexts").where(F.col("model_name") == row.model_name)
         return replace(cleaner, contexts=WordContexts(counts.drop("model_name")))
 
+    def _saved_lemmas(self, model_name: str) -> DataFrame | None:
+        spark, paths = self.tables.spark, (_lemmas_path(tables, model_name) for tables in self._folders)
+        return next((spark.read.parquet(path) for path in paths if storage.exists(spark, path)), None)
+
+
+def _lemmas_path(tables: Tables, model_name: str) -> str:
+    return storage.join_path(tables.folder, "lemmas", named_after("of", model_name))
+
 
 def _vectorizer(row: Row) -> Vectorizer:
     if row.vectorizer is None:
