@@ -31,6 +31,7 @@ from reeltone.llm import perfect_hash
 from reeltone.llm.batches import ID_LISTS, WordEncoder, bounded, offsets_of, runs, split_words
 from reeltone.llm.frames import lookup, text_or_empty
 from reeltone.llm.perfect_hash import PILOT
+from reeltone.llm.word_tokenizers import WordTokenizer
 from reeltone.storage import list_names, materialize_with_totals
 
 ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4"), ("offset", "<i8"), ("start", "<i8")])
@@ -186,22 +187,19 @@ def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Lis
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if by_word:
+        from_words = WordEncoder(WordTokenizer(tokenizer))
+        return lambda texts: from_words(split_words(texts))
 
     def encode_texts(texts: list[str]) -> pa.ListArray:
         encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
-
     def encode(strings: pa.Array) -> pa.ListArray:
         few = (strings.slice(start, STRINGS_PER_CALL).to_pylist() for start in range(0, len(strings), STRINGS_PER_CALL))
-        return pa.concat_arrays(list(map(encode_words if by_word else encode_texts, few)))
+        return pa.concat_arrays(list(map(encode_texts, few)))
 
-    from_words = WordEncoder(encode)
-    return (lambda texts: from_words(split_words(texts))) if by_word else encode
+    return encode
 
 
 def _write_shard(
