@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from reeltone import files
 from reeltone.llm import perfect_hash
 from reeltone.llm.batches import ID_LISTS, WordEncoder, bounded, offsets_of, runs, split_words
-from reeltone.llm.frames import lookup, text_or_empty
+from reeltone.llm.frames import lookup, small_batches, text_or_empty
 from reeltone.llm.perfect_hash import PILOT
 from reeltone.llm.word_tokenizers import WordTokenizer
 from reeltone.storage import list_names, materialize_with_totals
@@ -74,11 +74,14 @@ def write_token_store(
 
     texts = documents.select(F.col(id_column).cast("long").alias("key"), text_or_empty(text_column).alias("text"))
     n_keys, n_bytes = texts.agg(F.count("key"), F.sum(F.octet_length("text"))).first()
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / shard_text_bytes))
+    # Every core gets as many shards as the others, so that none idles while a last one is written.
+    n_cores = spark.sparkContext.defaultParallelism
+    n_shards = n_cores * math.ceil((n_bytes or 1) / (n_cores * shard_text_bytes))
     in_order = texts.repartitionByRange(n_shards, "key").sortWithinPartitions("key", "text")
     write = partial(_write_shard, folder, spark.sparkContext.broadcast(definition), by_word, end_id, id_type)
     places = in_order.mapInArrow(write, "key long, shard int, offset long, n_tokens long")
-    places, (n_tokens,) = materialize_with_totals(places, F.sum("n_tokens"))
+    with small_batches(spark):
+        places, (n_tokens,) = materialize_with_totals(places, F.sum("n_tokens"))
 
     sizes = places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before")

@@ -77,6 +77,15 @@ def test_the_files_of_a_lost_attempt_are_not_part_of_the_store(spark, tmp_path,
     assert [row[:3] for row in as_tuples(store.read(documents))] == [(key, 2 * key, 2) for key in range(40)]
 
 
+def test_every_core_writes_as_many_shards_as_the_others(spark, tmp_path):
+    n_cores, path = spark.sparkContext.defaultParallelism, queries.tokenizer_file(queries.WORD_TOKENIZER)
+    keys = range(10 * (n_cores + 1))
+    documents = documents_of(spark, [(key, "the") for key in keys])
+    store = write_token_store(documents, str(tmp_path), path, 1, shard_text_bytes=10 * len("the"))
+    assert len(list(tmp_path.glob("ids-*"))) == 2 * n_cores
+    assert [row[:3] for row in as_tuples(store.read(documents))] == [(key, 2 * key, 2) for key in keys]
+
+
 def test_an_empty_store_holds_no_key(spark, tmp_path):
     path = queries.tokenizer_file(queries.WORD_TOKENIZER)
     store = write_token_store(documents_of(spark, []), str(tmp_path), path, 1)
