@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +31,14 @@ def find_exact_duplicates(
     normalize: Callable[[Column], Column] | None = None,
     keep_largest: bool = False,
     content_hash: Callable[[Column], Column] = md5_bytes,
+    measures: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Return for every row its id, ``keep_id``, ``group_size``, ``kept`` and the ``hash`` of its content.
 
     Rows are grouped by the hash of their normalized text, and the smallest id of a group stays, or the
     largest on request. Only rows that share a hash are read again, to be told apart by their bytes, so a
     collision never merges different texts. Groups are counted in salted parts and may have any size.
+    ``measures`` adds columns that are computed from the normalized bytes, at no further scan of the texts.
 
     A null text equals the empty one, and texts of any length are compared whole. A row without an id gets
     no decision. A repeated row counts each time and gets the same decision. No rows give no rows.
@@ -45,11 +47,17 @@ def find_exact_duplicates(
     content = (normalize(F.col("text")) if normalize else F.col("text")).cast("binary")
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).dropna()
 
-    hashes = materialize(texts.select("id", content_hash(content).alias("hash")))
+    measures = measures or {}
+    slots = [f"measure_{number}" for number in range(len(measures))]
+
+    def measured(content: Column) -> list[Column]:
+        return [measure(content).alias(slot) for slot, measure in zip(slots, measures.values())]
+
+    hashes = materialize(texts.select("id", content_hash(content).alias("hash"), *measured(content)))
     shared = hashes.groupBy("hash").agg(F.count("*").alias("n_sharing")).where(F.col("n_sharing") > 1)
     marked = materialize(salted_lookup(hashes, shared, ["hash"], spread_by="id"))
     alone = marked.where(F.isnull("n_sharing")).select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "hash"
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "hash", *slots
     )
 
     suspects = broadcast_if_small(marked.where(F.isnotnull("n_sharing")).select("id", "hash").distinct())
@@ -60,10 +68,12 @@ def find_exact_duplicates(
     totals = parts.select(
         *part, first("first_id").over(group).alias("keep_id"), F.sum("n").over(group).alias("group_size")
     )
+    totals = totals.select("*", *measured(F.col("content")))
     confirmed = members.join(totals.hint("merge"), part).select(*alone.columns)
 
     kept = (F.col("id") == F.col("keep_id")).alias("kept")
-    return alone.union(confirmed).select(F.col("id").alias(id_column), "keep_id", "group_size", kept, "hash")
+    named = (F.col(slot).alias(name) for slot, name in zip(slots, measures))
+    return alone.union(confirmed).select(F.col("id").alias(id_column), "keep_id", "group_size", kept, "hash", *named)
 
 
 def _same_hash(computed: Column, expected: Column) -> Column:

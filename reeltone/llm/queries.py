@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,9 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 
-def caseless_duplicates(documents: DataFrame) -> DataFrame:
+def caseless_duplicates(documents: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
     """Find the texts that are equal but for the case of A to Z. The latest, with the largest id, stays."""
-    return find_exact_duplicates(documents, normalize=lower_ascii, keep_largest=True)
+    return find_exact_duplicates(documents, normalize=lower_ascii, keep_largest=True, measures=measures)
 
 
 def weighted_mix(documents: DataFrame) -> mixing.Mix:
@@ -109,9 +110,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which copy of its text stays, and how many there are."""
-    documents = _documents(spark, data_dir)
-    digests = documents.select("doc_id", F.sha2(lower_ascii(text_or_empty("text")), 256).alias("text_sha256"))
-    return caseless_duplicates(documents).drop("hash").join(digests.dropDuplicates(["doc_id"]), "doc_id")
+    found = caseless_duplicates(_documents(spark, data_dir), text_sha256=lambda content: F.sha2(content, 256))
+    return found.drop("hash")
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

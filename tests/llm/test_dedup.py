@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -42,6 +43,17 @@ def test_exact_duplicates_are_told_apart_by_their_bytes(spark, keep_largest, con
     assert as_tuples(found.drop("hash")) == sorted(expected) and not runs_python(found)
 
 
+def test_each_row_is_measured_by_its_own_text(spark):
+    rows = [*enumerate([*ODD_TEXTS, "ONE", "two", "six"]), (3, "another text under the same id")]
+    measures = {"content": F.crc32, "salt": F.octet_length}
+    found = find_exact_duplicates(
+        documents_of(spark, rows), normalize=lower_ascii, content_hash=colliding, measures=measures
+    )
+    contents = [(doc_id, (text or "").encode().lower()) for doc_id, text in rows]
+    expected = sorted((doc_id, zlib.crc32(content), len(content)) for doc_id, content in contents)
+    assert as_tuples(found.select("doc_id", *measures)) == expected
+
+
 def test_exact_duplicates_of_the_sample(spark, sample_dir):
     query = queries.exact_duplicates
     assert_matches_statement(query(spark, sample_dir), sample_dir, statement_of(query))
