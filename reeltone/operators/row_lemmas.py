@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.context_lemmas import CUE_ODDS, CUES, SIDES, WordContexts
 from reeltone.operators.lookup import Lookup
+from reeltone.operators.row_lookup import positions_in
 from reeltone.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -103,7 +104,7 @@ def _sent_to_tasks(lookup: Lookup) -> Broadcast:
 def _rows_of(keys: pa.Array, shared: Broadcast) -> pa.RecordBatch:
     """Return a table's row for each key, which is all null if there is none."""
     table, key = shared.value
-    rows = table.take(pc.index_in(keys, table[key]))
+    rows = table.take(positions_in(keys, table[key]))
     return pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
 
 

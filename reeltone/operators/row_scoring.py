@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.model import Model
+from reeltone.operators.row_lookup import positions_in
 from reeltone.operators.rows import with_plain_column
 from reeltone.operators.scoring import Scorer, verdict_columns
 from reeltone.session import ship_with_tasks
@@ -76,7 +76,7 @@ def _evidence(model: Model, terms: Column) -> Column:
 def _weighted_sums(
     lists: pa.ListArray, model: pa.Table, sublinear: bool, use_idf: bool, unit_length: bool
 ) -> np.ndarray:
-    terms = pc.index_in(lists.flatten(), model["term"])
+    terms = positions_in(lists.flatten(), model["term"])
     rows = lists.value_parent_indices().filter(terms.is_valid()).to_numpy()
     cells, occurrences = np.unique(rows << 32 | terms.drop_null().to_numpy(), return_counts=True)
     rows, terms = np.divmod(cells, 2**32)
