@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 import posixpath
+import string
 import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -83,7 +85,7 @@ def exists(path: str) -> bool:
 def arrow_uri(uri: str) -> str:
     """Return the URI under which PyArrow finds what Spark finds under the given one."""
     scheme, _, rest = uri.partition(":")
-    return f"{ARROW_SCHEMES.get(scheme.lower(), scheme)}:{rest.replace(' ', '%20')}"
+    return f"{ARROW_SCHEMES.get(scheme.lower(), scheme)}:{quote(rest, safe=string.punctuation)}"
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -22,7 +22,7 @@ from reeltone.session import configured, small_table
 from reeltone.sources import csv_pieces
 from reeltone.sources.csv_pieces import OUTSIDE
 from reeltone.sources.gzip_files import inflate_all
-from reeltone.storage import materialize, materialize_with_totals, scratch_folder
+from reeltone.storage import materialize, materialize_with_totals, scratch_folder, uri_of
 
 GZIP_SUFFIX = ".gz"
 ORIGIN = "origin"
@@ -32,11 +32,12 @@ MIN_PIECES_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class CsvFiles:
-    """A CSV file, or those of a folder, parsed by the rules of :mod:`reeltone.operators.fetched_files`.
+    """A CSV file, or all at any depth of a folder, parsed by the rules of :mod:`reeltone.operators.fetched_files`.
 
-    ``verdicts`` has a row per ``file``, with its ``status``, ``header`` and ``n_records``. A file that is
-    not UTF-8, or whose gzip stream is damaged, is malformed. Only a row per file passes through one process,
-    which is less than Spark's own listing of them holds.
+    ``verdicts`` has a row per ``file``, named by its path within the folder, with its ``status``, ``header`` and
+    ``n_records``. A file that is not UTF-8, or whose gzip stream is damaged, is malformed. Files and folders whose
+    name starts with ``_`` or ``.`` are hidden, as everywhere in Spark. Only a row per file passes through one
+    process, which is less than Spark's own listing of them holds.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
@@ -91,22 +92,26 @@ class CsvFiles:
 
 def _names_and_lines(spark: SparkSession, source: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Return the ``name`` of each scanned ``file``, and all lines. A gzip file is scanned as a copy in ``folder``."""
-    scan, run = spark.read.text(source, lineSep="\n"), uuid.uuid4().hex
-    uris = {uri.rpartition("/")[2]: uri for uri in scan.inputFiles()}
+    scan, run = spark.read.text(source, lineSep="\n", recursiveFileLookup=True), uuid.uuid4().hex
+    # A scan spells the URI of a file system without a host with one slash, and a listing with three.
+    root, *listed = (uri.replace(":///", ":/", 1) for uri in (uri_of(spark, source), *scan.inputFiles()))
+    name_start = (root.rindex("/") if listed == [root] else len(root.rstrip("/"))) + 1
+    uris = {uri[name_start:]: uri for uri in listed}
     copies = {file: f"{run}-{number}.csv" for number, file in enumerate(uris) if file.endswith(GZIP_SUFFIX)}
     damaged = inflate_all(spark, {copy: uris[file] for file, copy in copies.items()}, folder) if copies else set()
-    lines = _lines(scan.where(~F.col("_metadata.file_name").endswith(GZIP_SUFFIX)))
+    base_name, within_root = F.col("_metadata.file_name"), F.substr("_metadata.file_path", F.lit(name_start + 1))
+    lines = _lines(scan.where(~base_name.endswith(GZIP_SUFFIX)), within_root)
     if len(copies) > len(damaged):
-        lines = lines.union(_lines(spark.read.text(folder, lineSep="\n")))
+        lines = lines.union(_lines(spark.read.text(folder, lineSep="\n"), base_name))
     scanned = {copies.get(file, file): unquote(file) for file in uris}
     names = ({"file": file, "name": name, "is_damaged": file in damaged} for file, name in scanned.items())
     return small_table(spark, names, "file string, name string, is_damaged boolean"), lines
 
 
-def _lines(scan: DataFrame) -> DataFrame:
+def _lines(scan: DataFrame, file: Column) -> DataFrame:
     """Return each ``line`` with its piece. All get a line feed, even a last one that had none."""
     return scan.select(
-        F.col("_metadata.file_name").alias("file"),
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_size").alias("file_size"),
         F.concat("value", F.lit("\n")).cast("binary").alias("line"),

@@ -19,6 +19,7 @@ from reeltone.sources.tables import spread
 logger = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "table:"
+CSV_SUFFIXES = (".csv", ".csv.gz")
 FILES_NAMED_IN_A_MESSAGE = 10
 
 
@@ -36,9 +37,9 @@ def read_reviews(
 ) -> DataFrame:
     """Read reviews, which need a ``review`` column and, if ``labelled``, a ``sentiment`` column.
 
-    ``source`` is a CSV file with a header or a folder of them, a Parquet path, or ``table:<name>``.
+    ``source`` is a CSV file with a header or a folder of them at any depth, a Parquet path, or ``table:<name>``.
     A ``review_id`` column must hold whole numbers, none twice. If any file lacks it, or with ``renumber``,
-    the rows are numbered from 1 by file name and position in the file.
+    the rows are numbered from 1 by file path and position in the file.
 
     A CSV file is read exactly or not at all. An unreadable one is an error that names it, unless
     ``quarantine`` is the path of a table to list such files in. If ``labelled``, files without labels are
@@ -50,8 +51,7 @@ def read_reviews(
         return _with_ids(require_columns(table, *required), renumber)
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"There are no reviews at {source}.")
-    names = storage.list_names(spark, source)
-    if not names or any(name.lower().endswith((".csv", ".csv.gz")) for name in names):
+    if _is_csv(spark, source):
         table = _read_csv(spark, source, required, quarantine, renumber)
         table = table if with_origin else table.drop(ORIGIN)
     else:
@@ -59,6 +59,16 @@ def read_reviews(
     return spread(table, storage.stored_size(spark, source), "review_id")
 
 
+def _is_csv(spark: SparkSession, source: str) -> bool:
+    """Tell whether a path is an empty folder or holds a CSV file. Subfolders are listed only if that is needed."""
+
+    def has_csv(names: Iterable[str]) -> bool:
+        return any(name.lower().endswith(CSV_SUFFIXES) for name in names)
+
+    names = storage.list_names(spark, source)
+    return not names or has_csv(names) or has_csv(spark.read.text(source, recursiveFileLookup=True).inputFiles())
+
+
 def _read_csv(
     spark: SparkSession, source: str, required: tuple[str, ...], quarantine: str | None, renumber: bool
 ) -> DataFrame:

@@ -118,6 +118,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """Return a path as the absolute, percent-encoded URI under which Spark lists it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, location = _locate(spark, path)

@@ -199,3 +199,35 @@ def test_train_and_score_csv_files(spark, data_dir, corpus, tmp_path):
     content = {row["file_id"]: row["content"] for row in corpus.table("review_files")}
     landed = [path.read_bytes().decode() for path in sorted((tmp_path / "fetched").iterdir())]
     assert landed == [content[file[0]] for file in files]
+
+
+def write_tree(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+
+
+@pytest.mark.parametrize("at_the_top", [[], ["reviews.csv"]])
+def test_files_of_one_name_in_many_subfolders_are_each_read_by_their_own_header(spark, tmp_path, at_the_top):
+    folder = tmp_path / "raw 100% é😀"
+    names = ["2025/03 a+b%/reviews.csv", "day=1/reviews.csv", "day=2/reviews.csv", "day=2/reviews.csv.gz", *at_the_top]
+    layouts = ('review,sentiment\n"from\n{}",positive\n', 'sentiment,review\r\npositive,"from\n{}"')
+    write_tree(folder, {name: layouts[n % 2].format(name).encode() for n, name in enumerate(names)})
+    write_tree(folder, {"_replaced/reviews.csv": b"review,sentiment\nhidden,negative\n"})
+    reviews = read_reviews(spark, f"{folder}/", labelled=True, with_origin=True)
+    found = as_tuples(reviews.select("review_id", "origin.file", "review", "sentiment"))
+    assert found == [(n, name, f"from\n{name}", "positive") for n, name in enumerate(names, start=1)]
+
+
+def test_an_unreadable_file_in_a_subfolder_is_named_by_its_path(spark, tmp_path):
+    # The second file is cut off inside a quoted field, made up for the test.
+    write_tree(tmp_path / "raw", {"a/reviews.csv": b"review\nwhole\n", "b/reviews.csv": b'review\n"cut'})
+    with pytest.raises(UnreadableFiles, match=r"1 file.*: b/reviews.csv \(malformed\)"):
+        read_reviews(spark, str(tmp_path / "raw"))
+    assert as_tuples(read_reviews(spark, str(tmp_path / "raw"), quarantine=str(tmp_path / "aside"))) == [(1, "whole")]
+
+
+def test_parquet_in_partition_folders_is_not_taken_for_csv(spark, tmp_path):
+    rows = spark.range(2).selectExpr("id AS review_id", "'text' AS review", "int(id) AS day")
+    rows.write.partitionBy("day").parquet(str(tmp_path / "table"))
+    assert as_tuples(read_reviews(spark, str(tmp_path / "table"))) == as_tuples(rows)
