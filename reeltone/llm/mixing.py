@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.llm.frames import lookup, null_safe_key, text_or_empty
-from reeltone.storage import materialize, materialize_with_totals
+from reeltone.operators.ranking import with_position
+from reeltone.storage import held, held_with_totals, materialize, materialize_with_totals
 
 HASH_BITS = 60
 BUCKET_BITS = 12
 
-Weights = Callable[[Column], Column]
+# Weights are added up as decimals, whose sum does not depend on the order of the rows.
+EXACT_WEIGHT = "decimal(38, 18)"
+
+# Adds the column ``weight`` to a table of each ``source`` and its ``source_size``.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def word_count(text_column: str = "text") -> Column:
@@ -23,17 +29,20 @@ def word_count(text_column: str = "text") -> Column:
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weigh sources by name. One that is not named weighs nothing."""
-    return lambda source: F.coalesce(
-        *(F.when(source.eqNullSafe(name), weight) for name, weight in weights.items()), F.lit(0)
-    )
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0)))
+
+    return weigh
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """Deal weights in turn to the sources in order of their names, with null last."""
 
-    def weigh(source: Column) -> Column:
-        number = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit(list(cycle))[number % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered = with_position(sources, [F.asc_nulls_last("source")], "number", start=0)
+        return numbered.withColumn("weight", F.lit(list(cycle))[F.col("number") % len(cycle)])
 
     return weigh
 
@@ -52,6 +61,7 @@ class Mix:
     are taken or left together. No rows give no rows.
 
     ``sources`` has a row per source, with its ``source_size``, ``target``, ``epochs`` and ``threshold``.
+    It need not fit in a task, so the sources may be as many as the hosts of a crawl.
     """
 
     def __init__(
@@ -72,7 +82,10 @@ class Mix:
         self._keys = F.col(source_column).alias("source"), draw.alias("draw")
         size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
         self._sizes = materialize(documents.select(F.col(id_column).alias("id"), *self._keys, size))
-        self.sources = _find_thresholds(self._sizes, _targets(self._sizes, weights, share, max_epochs))
+        totals = self._sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+        with held_with_totals(totals, F.sum("source_size")) as (sources, (total,)), held(weights(sources)) as weighed:
+            targets = _targets(weighed, Fraction(share) * (total or 0), max_epochs)
+            self.sources = _find_thresholds(self._sizes, targets)
 
     def decisions(self) -> DataFrame:
         """Return for every row its id, ``size``, ``source_size``, ``target`` and number of ``copies``."""
@@ -94,22 +107,23 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return lookup(keyed, table.drop("source"), ["key"], spread_by="draw").drop("key")
 
 
-def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+def _targets(sources: DataFrame, budget: Fraction, max_epochs: int) -> DataFrame:
     """Fill the sources to a common level per unit of weight, each at most to its cap.
 
-    Sources reach their caps in order of cap per weight. Supposing the first few full gives a level for the
-    rest, and the true level is the highest of these. The windows run over one row per source.
+    Each round is one sum over the sources, and shares what the full ones leave of the budget among the others.
+    That at least halves either the budget still unspent or the weight of the others, so the rounds are few.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weighed = sources.withColumn("weight", F.greatest(weights(F.col("source")).cast("double"), F.lit(0.0)))
-    cap, everything = F.col("source_size") * max_epochs, Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
-    budget = F.sum("source_size").over(everything) * F.lit(float(share))
-    remaining_budget = budget - (F.sum(cap).over(filling) - cap)
-    emptying = Window.orderBy(F.try_divide(cap, "weight").desc_nulls_first(), F.desc("source"))
-    levels = weighed.withColumn("level", F.try_divide(remaining_budget, F.sum("weight").over(emptying)))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levels.select("source", "source_size", F.least(cap, level * F.col("weight")).alias("target"))
+    cap, weight = F.col("source_size") * max_epochs, F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    level = 0.0
+    while True:
+        is_full = cap <= weight * level
+        given, open_weight = sources.agg(
+            F.sum(F.when(is_full, cap).otherwise(0)), F.sum(F.when(~is_full, weight.cast(EXACT_WEIGHT)))
+        ).first()
+        raised = float((budget - given) / Fraction(open_weight)) if open_weight else level
+        if raised <= level:
+            return sources.select("source", "source_size", F.least(cap, weight * level).alias("target"))
+        level = raised
 
 
 def _find_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:

@@ -143,6 +143,23 @@ def test_sources_meet_their_targets_and_budgets_are_nested(spark):
     assert all(small <= middle <= large for small, middle, large in zip(*copies))
 
 
+def test_thousands_of_sources_are_weighed_in_turn_and_reshared(spark, many_partitions):
+    rng = random.Random(11)
+    rows = [(n, "w " * int(2 ** rng.uniform(0, 9)), None, f"host {rng.randrange(3_000)}") for n in range(6_000)]
+    rows.append((-1, "no source", None, None))
+    mix = Mix(documents_of(spark, rows), word_count(), cyclic_weights((1, 2, 3)), 2.75)
+    assert_mixed(mix.decisions(), rows, 2.75)
+
+
+def test_weights_may_follow_the_sizes_of_the_sources(spark):
+    def by_square_root(sources):
+        return sources.withColumn("weight", F.sqrt("source_size") / 10)
+
+    rows = [(n, "w", None, "small" if n < 25 else "large") for n in range(125)]
+    targets = Mix(documents_of(spark, rows), word_count(), by_square_root, 1.2).sources.select("source", "target")
+    assert as_tuples(targets) == [("large", pytest.approx(100)), ("small", pytest.approx(50))]
+
+
 def test_the_threshold_does_not_depend_on_the_buckets_or_the_joins(spark, monkeypatch):
     rows = [(n, "w " * (n % 7), None, "ab"[n % 2]) for n in range(300)]
     documents = documents_of(spark, [*rows, *rows[:9], (None, "no id", None, "a"), (999, "left out", None, "c")])
