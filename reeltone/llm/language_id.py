@@ -81,10 +81,13 @@ def predict_languages(
     """Return for every id its ``lang_pred`` and ``score``, from its whole text and nothing else.
 
     A known word adds its log frequency in each language. Any other word adds the mean over its known
-    n-grams, of the longest size that has any. ``score`` is the winner's posterior probability, and a tie
-    goes to the first language by name. A text that is null or has no letter is ``und`` with score 0, as is
-    every text if nothing was learned. A row without an id gets no prediction, and rows that share an id are
-    one document. No rows give no rows.
+    n-grams, of the longest size that has any. A tie goes to the first language by name.
+
+    ``score`` is the winner's probability on the evidence of the text's average word, with one neutral word added
+    to the text. It is lower for mixed, garbled and very short texts, and mere length does not drive it to 1.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. A row
+    without an id gets no prediction, and rows that share an id are one document. No rows give no rows.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     with releasing_shuffles(documents.sparkSession), scratch_folder(documents.sparkSession) as folder:
@@ -94,7 +97,7 @@ def predict_languages(
 def _predictions(texts: DataFrame, model: LanguageModel, folder: str) -> DataFrame:
     words = model.features.where(F.col("size") == WHOLE_WORD)
     score_common = partial(_score_common_words, *_common_words(words, len(model.languages)))
-    schema = "feature string, owners array<long>, sums array<long>"
+    schema = "feature string, owners array<long>, sums array<long>, n_words long"
     partly = stored(texts.dropna(subset="id").mapInArrow(score_common, schema), join_path(folder, "partly"))
     rare, known = partly.dropna(subset="feature"), words.select("feature", "gains")
     unknown = rare.select("feature").distinct().join(known, "feature", "left_anti")
@@ -103,10 +106,11 @@ def _predictions(texts: DataFrame, model: LanguageModel, folder: str) -> DataFra
         guessed = stored(_by_grams(unknown, model.features, sizes), join_path(folder, f"guessed-{sizes[0]}"))
         known, unknown = known.union(guessed), unknown.join(guessed, "feature", "left_anti")
 
-    of_common = partly.where(F.isnull("feature")).select(F.explode("owners"), F.posexplode_outer("sums"))
+    of_common = partly.where(F.isnull("feature")).select(F.explode("owners"), F.posexplode_outer("sums"), "n_words")
     of_rare = rare.join(known, "feature").select(F.explode("owners").alias("id"), F.inline("gains"))
-    totals = of_rare.union(of_common).groupBy("id", "language").agg(F.sum("gain").alias("gain"))
-    standings = F.sort_array(F.collect_list(F.struct((-F.col("gain") / GAIN_UNITS).alias("cost"), "language")))
+    totals = of_rare.withColumn("n_words", F.lit(0)).union(of_common).groupBy("id", "language")
+    totals = totals.agg((-F.sum("gain") / GAIN_UNITS / (F.sum("n_words") + 1)).alias("cost"))
+    standings = F.sort_array(F.collect_list(F.struct("cost", "language")))
     ranked, best = totals.groupBy("id").agg(standings.alias("ranked")), F.col("ranked")[0]
     name = F.get(F.lit(model.languages).cast("array<string>"), best["language"].cast("int"))
     odds = F.aggregate("ranked", F.lit(0.0), lambda total, other: total + F.exp(best["cost"] - other["cost"]))
@@ -213,7 +217,7 @@ def _list_grams(sizes: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iter
 def _score_common_words(
     common: pa.Array, gains: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Yield a row per text with its ``sums`` by language, null if it has no word, and the other words' postings."""
+    """Yield a row per text with ``n_words`` and, if it has any, ``sums`` by language. Then the rare words' postings."""
     for batch in bounded(batches):
         ids, tokens = batch["id"].to_numpy(), split_words(batch["text"])
         (words, token_of), text_of = _letter_runs(tokens.distinct), tokens.text_numbers()
@@ -224,14 +228,15 @@ def _score_common_words(
         for language, own in enumerate(gains):
             token_gains = by_token(token_of[places >= 0], own[places[places >= 0]])
             sums[:, language] = np.bincount(text_of, token_gains[tokens.uses], len(ids))
-        is_wordless = pa.array(np.bincount(text_of, by_token(token_of)[tokens.uses], len(ids)) == 0)
+        n_words = np.bincount(text_of, by_token(token_of)[tokens.uses], len(ids)).astype(np.int64)
         steps = np.arange(len(ids) + 1)
-        lists = pa.ListArray.from_arrays(steps * len(gains), sums.ravel(), mask=is_wordless)
-        owners = pa.ListArray.from_arrays(steps, ids)
-        yield pa.record_batch({"feature": pa.nulls(len(ids), words.type), "owners": owners, "sums": lists})
+        lists = pa.ListArray.from_arrays(steps * len(gains), sums.ravel(), mask=pa.array(n_words == 0))
+        no_word, owners = pa.nulls(len(ids), words.type), pa.ListArray.from_arrays(steps, ids)
+        yield pa.record_batch({"feature": no_word, "owners": owners, "sums": lists, "n_words": n_words})
 
         n_rare = by_token(token_of[places < 0])
         uses = np.flatnonzero(n_rare[tokens.uses])
         starts, lengths = offsets_of(n_rare)[tokens.uses[uses]], n_rare[tokens.uses[uses]]
         rare = _postings(words.filter(places < 0).take(ranges(starts, lengths)), np.repeat(ids[text_of[uses]], lengths))
-        yield rare.append_column("sums", pa.nulls(len(rare), lists.type))
+        rare = rare.append_column("sums", pa.nulls(len(rare), lists.type))
+        yield rare.append_column("n_words", pa.nulls(len(rare), pa.int64()))

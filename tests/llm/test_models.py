@@ -288,8 +288,8 @@ def plain_languages(examples, texts):
         return np.mean(next(filter(None, known)), axis=0)
 
     for words in map(Counter, map(letter_runs, texts)):
-        total = sum(n * scores(word) for word, n in words.items())
-        yield (languages[total.argmax()], 1 / np.exp(total - total.max()).sum()) if words else ("und", 0)
+        mean = sum(n * scores(word) for word, n in words.items()) / (words.total() + 1)
+        yield (languages[mean.argmax()], 1 / np.exp(mean - mean.max()).sum()) if words else ("und", 0)
 
 
 @pytest.mark.parametrize("common_gains", [30, 10_000])
@@ -313,6 +313,15 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
     assert as_tuples(predicted) == [(1, "bb", 0.5), (2, "bb", 0.5)]
 
 
+def test_the_score_falls_as_a_text_gets_shorter_or_more_mixed(spark):
+    examples = [(1, "ta " * 99 + "ri", "aa"), (2, "zu " * 99 + "pf", "bb")]
+    model = language_id.train_languages(documents_of(spark, examples))
+    texts = ["ta " * 9_000, "ta " * 5, "ta", "ta ta zu " * 3_000, "ta " * 4_501 + "zu " * 4_499]
+    _, names, scores = zip(*as_tuples(language_id.predict_languages(documents_of(spark, enumerate(texts)), model)))
+    assert set(names) == {"aa"} and list(scores) == sorted(set(scores), reverse=True)
+    assert 0.99 < scores[0] < 1 and scores[-1] < 0.51
+
+
 def test_without_examples_no_language_is_determined(spark):
     model = language_id.train_languages(documents_of(spark, []))
     assert as_tuples(language_id.predict_languages(documents_of(spark, [(1, "word")]), model)) == [(1, "und", 0)]
@@ -324,3 +333,4 @@ def test_languages_of_the_held_out_sample(spark, sample_dir):
     predicted = as_dicts(queries.language_predictions(spark, sample_dir))
     hits = [row["lang_pred"] == truth[row["doc_id"]] for row in predicted if row["held_out"]]
     assert len(predicted) == len(truth) and 0.2 < len(hits) / len(truth) < 0.3 and np.mean(hits) >= 0.98
+    assert len({row["score"] for row in predicted}) > 0.8 * len(predicted)
