@@ -19,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.llm.frames import lookup, null_safe_key, small_batches, stored
+from reeltone.llm.frames import large_cells, lookup, null_safe_key, salted_lookup, small_batches, stored
 from reeltone.operators.ranking import with_position
 from reeltone.session import small_table
-from reeltone.storage import held, join_path
+from reeltone.storage import held, join_path, materialize
 
 # A builder completes this many levels: it takes 1,024 nodes and writes a segment of about 130 kB.
 BLOCK_LEVELS = 10
 
+# Rows that share an id may all ask for one leaf. They are verified in strips of about this many.
+STRIP_ROWS = 2**14
+
 HEADER_SCHEMA = "id_column string, fields array<string>, block_levels int, forest int, crown int, root string"
 SEGMENT_SCHEMA = "tree long, block long, n_leaves long, n_inputs long, height long, nodes array<string>"
 
@@ -94,23 +97,37 @@ class Manifest:
         """Check rows against the root. Each gets what :meth:`proofs` holds for it, ``folded_root`` and ``verified``.
 
         The row is hashed as it is now and folded with the recorded siblings. Of several leaves with its id it takes
-        an equal one, or else the first. A row whose id has no leaf gets nulls and is not verified.
+        an equal one, or else the first. A row whose id has no leaf gets nulls and is not verified. Any number of
+        rows may share an id, or have none. Rows that are gone, and further copies, show only in :meth:`changes`.
         """
-        id_column, leaves = self._header["id_column"], self._read("leaves")
-        present = rows.select(F.col(id_column).alias("id"), leaf_digest(id_column, *self._header["fields"]))
-        key, place = null_safe_key("id").alias("key"), F.min(F.struct("tree", "index", F.col("digest").alias("leaf")))
+        leaves, place = self._read("leaves"), F.min(F.struct("tree", "index", F.col("digest").alias("leaf")))
+        equals = leaves.groupBy("digest").agg(place.alias("equal"))
+        firsts = leaves.groupBy(null_safe_key("id").alias("key")).agg(place.alias("first"))
+        present = _in_strips(self._digests(rows).withColumn("key", null_safe_key("id")))
         located = (
-            present.select("*", key)
-            .join(leaves.groupBy("digest").agg(place.alias("equal")), "digest", "left")
-            .join(leaves.groupBy(key).agg(place.alias("first")), "key", "left")
-            .select("id", F.col("digest").alias("present"), F.coalesce("equal", "first").alias("place"))
-            .select("id", "present", "place.*")
+            _joined(_joined(present, equals, ["digest"]), firsts, ["key"])
+            .withColumn("place", F.coalesce("equal", "first"))
+            .select(*present.drop("key").columns, "place.*")
+            .withColumnRenamed("digest", "present")
         )
         # Rows without a leaf match no segment. An arbitrary index keeps them from gathering in one task.
-        proven = self._proven(located.withColumn("index", F.coalesce("index", F.xxhash64("present"))))
+        proven = self._proven(located.withColumn("index", F.coalesce("index", F.xxhash64("present")))).drop("strip")
         folded = proven.withColumn("folded_root", fold_proof(F.col("present"), F.col("proof"))).drop("present")
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """Return each id, null included, whose rows are not the recorded ones, with ``n_added`` and ``n_removed``.
+
+        An altered row counts as one of each, and a repeated row each time. So the result is empty exactly if the
+        rows are those of the stored leaves, which this takes on trust.
+        """
+        recorded = self._read("leaves").select("id", "digest", F.lit(-1).alias("n"))
+        both = recorded.union(self._digests(rows).withColumn("n", F.lit(1)))
+        unmatched = both.groupBy("id", "digest").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+        added, removed = (F.sum(F.greatest(sign * F.col("n"), F.lit(0))) for sign in (1, -1))
+        by_id = unmatched.groupBy("id").agg(added.alias("n_added"), removed.alias("n_removed"))
+        return by_id.withColumnRenamed("id", self._header["id_column"])
+
     def log(self) -> DataFrame:
         """Return the nodes of each group's tree: ``group``, ``position`` in postorder, ``level`` and ``digest``."""
         tiers = (self._log_of(number, tier) for number, tier in enumerate(self._tiers("forest")))
@@ -119,6 +136,10 @@ class Manifest:
             "group", "position", "level", "digest"
         )
 
+    def _digests(self, rows: DataFrame) -> DataFrame:
+        id_column = self._header["id_column"]
+        return rows.select(F.col(id_column).alias("id"), leaf_digest(id_column, *self._header["fields"]))
+
     def _log_of(self, tier: int, segments: DataFrame) -> DataFrame:
         block_levels = self._header["block_levels"]
 
@@ -235,10 +256,27 @@ def _with_proofs(nodes: DataFrame, tiers: Sequence[DataFrame], block_levels: int
         sibling = F.when(F.shiftleft(beside, level) < F.col("n_inputs"), _node_at(F.lit(level), beside))
         steps.append(F.struct(sibling.alias("sibling"), (beside < own).alias("on_left")))
     proof = F.concat(F.slice(F.array(*steps), 1, F.col("height").cast("int")), "proof")
-    joined = nodes.withColumn("block", F.shiftright("index", block_levels)).join(segments, ["tree", "block"], "left")
+    joined = _joined(nodes.withColumn("block", F.shiftright("index", block_levels)), segments, ["tree", "block"])
     return joined.withColumn("proof", proof).drop("block", "n_leaves", "n_inputs", "height", "nodes")
 
 
+def _in_strips(rows: DataFrame) -> DataFrame:
+    """Store rows and, if any ``key`` is crowded, add the ``strip`` that divides its rows. That of others is 0."""
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    crowded = materialize(large_cells(rows, ["key"], STRIP_ROWS))
+    if crowded.isEmpty():
+        return rows.drop("row")
+    strip = F.zeroifnull(F.pmod(F.xxhash64("row"), "n_strips"))
+    return lookup(rows, crowded, ["key"], "row").withColumn("strip", strip).drop("row", "n_strips")
+
+
+def _joined(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a table with one row per key. Where rows come in strips, each strip gets its own copy of that row."""
+    if "strip" in rows.columns:
+        return salted_lookup(materialize(rows), table, keys, spread_by="strip", salts_per_partition=4)
+    return rows.join(table, keys, "left")
+
+
 def _node_at(level: Column, index: Column) -> Column:
     """Return a node of a segment, which is the log of a small tree of its own."""
     return F.get("nodes", postorder_position(level, index, F.col("n_inputs")).cast("int"))

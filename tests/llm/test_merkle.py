@@ -1,8 +1,13 @@
 """The Merkle manifest against trees built in memory."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from reeltone.llm import merkle
 from reeltone.llm.merkle import Manifest, write_manifest
+from reeltone.session import configured
 from tests.helpers import as_dicts, as_tuples, table_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, in_order
 from tests.llm.plain_merkle import fold, leaf_of, plain_manifest, postorder
@@ -62,6 +67,28 @@ def test_changed_and_unknown_rows_fail_and_the_others_pass(spark, manifest):
     assert listed(manifest.verify(present)) == sorted(expected, key=str)
 
 
+def test_rows_that_crowd_one_id_are_verified_by_many_tasks(spark, tmp_path, monkeypatch, many_partitions):
+    monkeypatch.setattr(merkle, "STRIP_ROWS", 20)
+    manifest = write_manifest(documents_of(spark, ROWS), str(tmp_path), FIELDS, group_column="lang", block_levels=4)
+    recorded = {proof[0]: proof for proof in expected_of(ROWS)[0]}
+    # Copies and altered versions of one row, made up for the test.
+    rows = [*ROWS, *[ROWS[20]] * 500, *((ROWS[20][0], f"version {n}", "aa", None) for n in range(500))]
+    expected = [(*recorded[row[0]], fold(leaf_of(*row), recorded[row[0]][4]), row in ROWS) for row in rows]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = listed(manifest.verify(documents_of(spark, rows)).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == sorted(expected, key=str)
+    assert max(Counter(row[-1] for row in found).values()) < 0.6 * len(rows)
+
+
+def test_changes_name_the_rows_that_are_gone_new_altered_or_repeated(spark, manifest):
+    assert manifest.changes(documents_of(spark, ROWS[::-1])).isEmpty()
+    gone, altered, repeated = ROWS[20:23]
+    rows = [*ROWS[:20], (*altered[:3], "books"), repeated, repeated, *ROWS[22:], (999, "new"), (None, "no id")]
+    expected = [(gone[0], 0, 1), (altered[0], 1, 1), (repeated[0], 2, 0), (999, 1, 0), (None, 1, 0)]
+    assert as_tuples(manifest.changes(documents_of(spark, rows))) == in_order(expected)
+    assert as_tuples(manifest.changes(documents_of(spark, []))) == sorted((row[0], 0, 1) for row in ROWS)
+
+
 def test_null_and_repeated_ids_are_leaves_of_their_own(spark, tmp_path):
     rows = [(1, "a", "aa", None), (1, "b", "aa", None), (1, "b", "aa", None), (1, "c", "bb", None), (None,) * 4]
     manifest = write_manifest(documents_of(spark, rows), str(tmp_path), FIELDS, group_column="lang")
