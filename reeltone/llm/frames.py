@@ -42,11 +42,6 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return configured(spark, {BATCH_BYTES_SETTING: spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES))})
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Do what :func:`small_batches` does for the rest of the session, for a DataFrame that is computed later."""
-    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute and measure the narrow side of a join on a key without hot values, such as an id.
 

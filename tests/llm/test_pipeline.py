@@ -51,10 +51,12 @@ def test_every_stage_takes_an_empty_table(spark, planted):
 def test_the_last_two_stages_take_null_and_empty_texts(spark, planted):
     rows = [(1, None, None, "web"), (2, "", "aa", None), (3, "ta ri", "aa", "web"), (None, None, None, None)]
     docs = documents_of(spark.newSession(), rows)
+    settings = docs.sparkSession.conf.getAll
     mixed = corpus_pipeline.mix_sources(docs.sparkSession, docs, planted)
     assert mixed.dtypes == docs.dtypes and rows[2] in {row[:4] for row in as_tuples(mixed)} <= set(rows)
     encoded = as_tuples(corpus_pipeline.encode_documents(docs.sparkSession, docs, planted))
     assert [(row[0], bool(row[1]), row[2]) for row in encoded] == [(n, n == 3, True) for n in (None, 1, 2, 3)]
+    assert docs.sparkSession.conf.getAll == settings
 
 
 def test_the_pipeline_encodes_a_mix_of_what_its_filters_keep(spark, planted):
