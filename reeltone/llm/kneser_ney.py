@@ -3,13 +3,16 @@
 Trigrams are sharded by their context. A shard therefore holds all that is needed to score them: their
 counts, their contexts' totals and, through its group, the continuation counts of the bigrams below. Scoring
 is one join: the trigrams of all documents are shuffled to their shards, and the costs are summed by id.
+
+Every text and word is counted. Tasks hold the ids and unigrams of the commonest words. Any further, rare words
+go by their hashes and have shards of unigrams, which a trigram that ends in such a word visits as well.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
@@ -27,7 +30,7 @@ from reeltone import files
 from reeltone.llm import ngram_counts
 from reeltone.llm.batches import Words, bounded, run_starts, runs, split_words
 from reeltone.llm.frames import small_batches
-from reeltone.llm.ngram_counts import ID_BITS, ID_MASK, Smoothed, add_up, pack, shortened, unpack
+from reeltone.llm.ngram_counts import HASH_MIXER, ID_MASK, SIGN_BIT, Grams, Smoothed, Spellings, Tallies, shortened
 from reeltone.storage import held, held_with_totals, materialize, releasing_shuffles
 
 logger = logging.getLogger(__name__)
@@ -36,9 +39,6 @@ UNKNOWN, START, END, FIRST_WORD = range(4)
 
 MAX_VOCABULARY = ID_MASK - FIRST_WORD
 
-# Texts draw a tier from their hash. This many tiers further down, half as many texts are left.
-TIERS_PER_HALVING = 64
-
 # A document gets an answer from every shard that it asks. So models of any size have the same shards,
 # until those would outgrow a task's memory. Even then there is at most one answer per trigram.
 N_GROUPS = 24
@@ -47,25 +47,32 @@ SHARD_TRIGRAMS = 2**21
 # Costs are summed as whole millionths of a nat, so that the order of addition cannot change a score.
 COST_UNITS = 10**6
 
-# An odd multiplier with evenly spread bits, which combines the hashes of words into that of a trigram.
-HASH_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A step that predicts a rare ``word`` still lacks its cost. Its likelihood is ``own`` plus ``spare`` times the
+# probability that the word has in its ``shard`` of unigrams. Complete answers have negative shards.
+ANSWER_SCHEMA = "id long, cost long, n_steps long, n_ends long, shard long, word long, own double, spare double"
 
 
 class Layout(NamedTuple):
-    """The sorted hashes of a model's words, their ids by rank, and into how many shards each group is divided.
+    """The sorted hashes of a model's common words, their ids by rank, and into how many shards each group is divided.
 
     A trigram's middle word picks its group. Its first word picks one of that group's shards, of which
-    groups with frequent words have more. Shard ``n`` belongs to group ``n % len(n_parts)``.
+    groups with frequent words have more. Shard ``n`` belongs to group ``n % len(n_parts)``. The unigrams of
+    common words lie in shard 0, and those of any others in ``n_rare_shards`` more.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
     n_parts: np.ndarray
+    n_rare_shards: int
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the ids of words. Only the counts can tell a rare word from an unknown one."""
+        return ngram_counts.look_up(self.hashes, self.ids, hashes, hashes | SIGN_BIT if self.n_rare_shards else UNKNOWN)
+
+    def shard_of(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
         """Return the shard of each trigram."""
-        group = (keys >> 2 * ID_BITS) % len(self.n_parts)
-        return group + len(self.n_parts) * ((keys >> ID_BITS & ID_MASK) % self.n_parts[group])
+        group = middle % len(self.n_parts)
+        return group + len(self.n_parts) * (first % self.n_parts[group])
 
 
 class Order(NamedTuple):
@@ -74,22 +81,25 @@ class Order(NamedTuple):
     folder: str
     discounts: np.ndarray
     is_estimated: bool
+    tallies: Tallies
 
-    def load(self, shard: int) -> Smoothed:
+    def load(self, shard: int, whole: Tallies | None = None) -> Smoothed:
         """Read a shard. One that received no counts has no file."""
         path = _shard_path(self.folder, shard)
-        return Smoothed(*(unpack(files.read_bytes(path)) if files.exists(path) else add_up([])), self.discounts)
+        grams = Grams.unpacked(files.read_bytes(path)) if files.exists(path) else Grams.added_up([])
+        return Smoothed(grams, self.discounts, whole)
 
 
 class TrigramModel(NamedTuple):
-    """A trained model. Its size in memory is bounded by the vocabulary; the counts stay in shared storage.
+    """A trained model. Its size in memory is bounded by its common words; the counts stay in shared storage.
 
-    The arrays of its :class:`Layout` and the unigram probabilities are sent to each executor only once.
+    The arrays of its :class:`Layout` and their unigram probabilities are sent to each executor only once.
     """
 
     shared_layout: Broadcast
     trigrams: Order
     bigrams: Order
+    lowest: Order
     unigrams: Broadcast
 
     @property
@@ -107,8 +117,8 @@ def train_model(
 ) -> TrigramModel:
     """Count every word and trigram of the texts, and write the shards into a new ``folder``.
 
-    Words are lower-cased and end at ASCII white space. ``max_vocabulary`` bounds the sample that is learned
-    from: texts with more distinct words than that are sampled, whole and repeatably, until they have no more.
+    Words are lower-cased and end at ASCII white space. ``max_vocabulary`` bounds the words that every task holds.
+    The others are counted just the same, so it changes the cost of the job but not the model.
     Null and blank texts add nothing, and repeated ones count each time. Without any text, all words are
     equally likely.
     """
@@ -125,25 +135,23 @@ def train_models(
     """Write into each new folder a model of the rows of ``text`` whose ``fold`` is among those given for it.
 
     Each scores as one that :func:`train_model` makes of those rows. But words and trigrams are counted only once
-    for all of them, and ``max_vocabulary`` bounds their common sample.
+    for all of them.
     """
     if not 0 < max_vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary may hold 1 to {MAX_VOCABULARY} words.")
+        raise ValueError(f"A task may hold 1 to {MAX_VOCABULARY} words.")
     spark, broadcast = texts.sparkSession, texts.sparkSession.sparkContext.broadcast
-    tier = F.floor(TIERS_PER_HALVING * F.log2(F.shiftrightunsigned(F.xxhash64("text"), 1) + 1.0))
+    texts = texts.select("text", "fold")
     with releasing_shuffles(spark), small_batches(spark):
-        texts, layout = _sample(texts.select("text", "fold", tier.alias("tier")), max_vocabulary, shard_trigrams)
+        layout = _lay_out(texts, max_vocabulary, shard_trigrams)
         shared_layout = broadcast(tuple(layout))
         counts = texts.mapInArrow(partial(_count_trigrams, shared_layout), "shard long, part long, packed binary")
-        n_shards = [int(layout.n_parts.sum()), len(layout.n_parts), 1]
+        n_shards = [int(layout.n_parts.sum()), len(layout.n_parts), 1 + layout.n_rare_shards]
         orders = _store_orders(counts, list(folds_by_folder), list(folds_by_folder.values()), n_shards)
 
-    def unigrams(lowest: Smoothed) -> Broadcast:
-        # Besides the words and the end of a text, which it has counted, a model predicts the unknown word.
-        even_share = 1 / (max(len(lowest), 1) + 1)
-        return broadcast(lowest.probability(np.arange(FIRST_WORD + len(layout.ids)), even_share).astype(np.float32))
+    def unigrams(lowest: Order) -> Broadcast:
+        return broadcast(_unigrams(lowest, 0)(np.arange(FIRST_WORD + len(layout.ids))))
 
-    return [TrigramModel(shared_layout, *higher, unigrams(lowest.load(0))) for *higher, lowest in zip(*orders)]
+    return [TrigramModel(shared_layout, *own, unigrams(own[-1])) for own in zip(*orders)]
 
 
 def perplexities(
@@ -164,15 +172,17 @@ def perplexities(
     a word may stand that many times in a row, and each further use is read as an unknown word.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).dropna()
-    answer = partial(_answer, model.trigrams, model.bigrams, model.unigrams, len(model.layout.n_parts))
+    n_groups, n_rare_shards = len(model.layout.n_parts), model.layout.n_rare_shards
+    answer = partial(_answer, model.trigrams, model.bigrams, model.unigrams, n_groups, n_rare_shards)
     waves = []
     with releasing_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         for wave in range(n_waves):
             asked = texts.where(F.pmod(F.xxhash64("id"), n_waves) == wave).mapInArrow(
                 partial(_ask_shards, model.shared_layout, longest_run), "shard long, packed binary, ids binary"
             )
-            at_shards = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-            answers = at_shards.mapInArrow(answer, "id long, cost long, n_steps long, n_ends long")
+            answers = _at_shards(asked).mapInArrow(answer, ANSWER_SCHEMA)
+            if n_rare_shards:
+                answers = _at_shards(answers).mapInArrow(partial(_cost_rare_words, model.lowest), ANSWER_SCHEMA)
             perplexity = F.exp(F.sum("cost") / F.sum("n_steps") / COST_UNITS).alias("perplexity")
             n_words = (F.sum("n_steps") - F.sum("n_ends")).alias("n_words")
             waves.append(materialize(answers.groupBy(F.col("id").alias(id_column)).agg(n_words, perplexity)))
@@ -189,24 +199,41 @@ def families(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     return least.groupBy(F.col("id").alias(id_column)).agg(F.min("family").alias("family"))
 
 
-def _sample(texts: DataFrame, max_vocabulary: int, shard_trigrams: int) -> tuple[DataFrame, Layout]:
-    """Keep the texts of as many tiers as have ``max_vocabulary`` words at most, which bounds what is collected."""
-    in_tasks = texts.mapInArrow(_count_words, "word long, n long, tier long")
-    with held(in_tasks.groupBy("word").agg(F.sum("n").alias("n"), F.min("tier").alias("tier"))) as uses:
-        new_words = dict(sorted(uses.groupBy("tier").count().collect()))
-        too_many = (tier for tier, n in zip(new_words, accumulate(new_words.values())) if n > max_vocabulary)
-        in_sample = F.col("tier") < next(too_many, math.inf)
-        return texts.where(in_sample), _lay_out(uses.where(in_sample).select("word", "n").toArrow(), shard_trigrams)
-
-
-def _lay_out(vocabulary: pa.Table, shard_trigrams: int) -> Layout:
-    ranked = vocabulary.sort_by([("n", "descending"), ("word", "ascending")])
+def _lay_out(texts: DataFrame, max_vocabulary: int, shard_trigrams: int) -> Layout:
+    """Number the words above the lowest count that leaves ``max_vocabulary`` at most. Only those are collected."""
+    in_tasks = texts.select("text").mapInArrow(_count_words, "word long, n long")
+    with held(in_tasks.groupBy("word").agg(F.sum("n").alias("n"))) as counted:
+        levels = dict(sorted(counted.groupBy("n").count().collect(), reverse=True))
+        too_many = (n for n, n_words in zip(levels, accumulate(levels.values())) if n_words > max_vocabulary)
+        common = counted.where(F.col("n") > next(too_many, 0)).toArrow()
+    ranked = common.sort_by([("n", "descending"), ("word", "ascending")])
     hashes, uses = ranked["word"].to_numpy(), ranked["n"].to_numpy()
-    n_groups = max(N_GROUPS, math.ceil(uses.sum() / shard_trigrams))
+    n_uses = sum(n * n_words for n, n_words in levels.items())
+    n_groups = max(N_GROUPS, math.ceil(n_uses / shard_trigrams))
     by_group = np.bincount((FIRST_WORD + np.arange(len(uses))) % n_groups, uses, n_groups)
-    n_parts = np.rint(n_groups * by_group / max(uses.sum(), 1)).clip(min=1).astype(np.int64)
-    by_hash = np.argsort(hashes)
-    return Layout(hashes[by_hash], (FIRST_WORD + by_hash).astype(np.int32), n_parts)
+    n_parts = np.rint((n_groups * by_group + n_uses - uses.sum()) / max(n_uses, 1)).clip(min=1).astype(np.int64)
+    by_hash, n_rare_shards = np.argsort(hashes), math.ceil((sum(levels.values()) - len(uses)) / shard_trigrams)
+    return Layout(hashes[by_hash], (FIRST_WORD + by_hash).astype(np.int32), n_parts, n_rare_shards)
+
+
+def _at_shards(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def _unigram_shards(ids: np.ndarray, n_rare_shards: int) -> np.ndarray:
+    return np.where(ids < 0, 1 + ids % max(n_rare_shards, 1), 0)
+
+
+def _unigrams(lowest: Order, shard: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Return the function that gives the probabilities of a shard's words."""
+    # Besides the words and the end of a text, which it has counted, a model predicts the unknown word.
+    counts, even_share = lowest.load(shard, lowest.tallies), 1 / (max(lowest.tallies.n_grams, 1) + 1)
+
+    def probabilities(ids: np.ndarray) -> np.ndarray:
+        own, spare = counts.shares((np.zeros_like(ids), np.zeros_like(ids), ids))
+        return (own + spare * even_share).astype(np.float32)
+
+    return probabilities
 
 
 def _shard_path(folder: str, shard: int) -> str:
@@ -223,21 +250,22 @@ def _store_orders(
     order, own = len(n_shards), [files.inside(folder, f"order-{len(n_shards)}") for folder in folders]
     by_shard = counts.repartition(n_shards[0], "shard").sortWithinPartitions("shard", "part")
     schema = "shard long, part long, tallies array<long>, packed binary"
-    written = by_shard.mapInArrow(partial(_write_shards, own, parts), schema)
-    totals = (F.sum(F.when(F.col("part") == part, F.col("tallies")[n])) for part in range(len(own)) for n in range(4))
-    with held_with_totals(written, *totals) as (continuations, tallies):
-        orders = [_order(folder, order, tallies[4 * part : 4 * part + 4]) for part, folder in enumerate(own)]
+    written = by_shard.mapInArrow(partial(_write_shards, own, parts, n_shards[1:]), schema)
+    models, size = range(len(own)), len(Tallies._fields)
+    totals = (F.sum(F.when(F.col("part") == part, F.col("tallies")[n])) for part in models for n in range(size))
+    with held_with_totals(written, *map(F.zeroifnull, totals)) as (continuations, tallies):
+        orders = [_order(own[part], order, Tallies(*tallies[size * part : size * (part + 1)])) for part in models]
         if order == 1:
             return [orders]
-        lower = continuations.select((F.col("shard") % n_shards[1]).alias("shard"), "part", "packed")
-        return [orders, *_store_orders(lower, folders, [[part] for part in range(len(own))], n_shards[1:])]
+        lower = continuations.drop("tallies")
+        return [orders, *_store_orders(lower, folders, [[part] for part in models], n_shards[1:])]
 
 
-def _order(folder: str, order: int, tallies: Sequence[int]) -> Order:
-    if (discounts := ngram_counts.estimate_discounts(tallies)) is not None:
-        return Order(folder, discounts, is_estimated=True)
-    logger.warning("The counts of counts %s give no discounts for %d-grams; fixed ones are used.", tallies, order)
-    return Order(folder, np.array(ngram_counts.FALLBACK_DISCOUNTS), is_estimated=False)
+def _order(folder: str, order: int, tallies: Tallies) -> Order:
+    if (discounts := ngram_counts.estimate_discounts(tallies[:4])) is not None:
+        return Order(folder, discounts, is_estimated=True, tallies=tallies)
+    logger.warning("The counts of counts %s give no discounts for %d-grams; fixed ones are used.", tallies[:4], order)
+    return Order(folder, np.array(ngram_counts.FALLBACK_DISCOUNTS), is_estimated=False, tallies=tallies)
 
 
 def _hashes(words: Words) -> np.ndarray:
@@ -262,31 +290,31 @@ def _least_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
-        words, tiers = split_words(batch["text"]), batch["tier"].to_numpy()
-        uses, lowest = np.bincount(words.uses, minlength=len(words.distinct)), np.full(len(words.distinct), tiers.max())
-        np.minimum.at(lowest, words.uses, tiers[words.text_numbers()])
-        yield pa.record_batch({"word": _hashes(words), "n": uses, "tier": lowest}).filter(uses > 0)
+        words = split_words(batch["text"])
+        uses = np.bincount(words.uses, minlength=len(words.distinct))
+        yield pa.record_batch({"word": _hashes(words), "n": uses}).filter(uses > 0)
 
 
 def _trigrams_by_shard(
     shared: Broadcast, texts: pa.Array, longest_run: int | None = None
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[int, Grams]]:
     """Yield each shard with its trigrams, sorted, and the number of the text that each stands in."""
     layout, words = Layout(*shared.value), split_words(texts)
-    ids = ngram_counts.look_up(layout.hashes, layout.ids, _hashes(words), UNKNOWN)
+    ids = layout.ids_of(_hashes(words))
     worded = np.flatnonzero(np.diff(words.offsets))
     starts, ends = words.offsets[worded], words.offsets[worded + 1]
     marks = np.stack([starts, starts, ends], axis=1).ravel()
     stream = np.insert(ids.astype(np.int64)[words.uses], marks, np.tile([START, START, END], len(worded)))
     if longest_run:
-        stream[(_places_in_runs(stream) >= longest_run) & (stream >= FIRST_WORD)] = UNKNOWN
-    keys = ngram_counts.trigram_keys(stream[:-2], stream[1:-1], stream[2:])[stream[2:] != START]
-    owners, shards = np.repeat(worded, ends - starts + 1), layout.shard_of(keys)
+        stream[(_places_in_runs(stream) >= longest_run) & (stream != START) & (stream != END)] = UNKNOWN
+    trigrams, is_step = (stream[:-2], stream[1:-1], stream[2:]), stream[2:] != START
+    keys, spellings = ngram_counts.trigram_keys(*trigrams)[is_step], Spellings.of(*trigrams)
+    owners, shards = np.repeat(worded, ends - starts + 1), layout.shard_of(*trigrams[:2])[is_step]
     by_shard = np.argsort(shards)
     for start, end in runs(shards[by_shard]):
         chosen = by_shard[start:end]
         chosen = chosen[np.argsort(keys[chosen])]
-        yield shards[chosen[0]].item(), keys[chosen], owners[chosen]
+        yield shards[chosen[0]].item(), Grams(keys[chosen], owners[chosen], spellings)
 
 
 def _places_in_runs(values: np.ndarray) -> np.ndarray:
@@ -298,8 +326,8 @@ def _places_in_runs(values: np.ndarray) -> np.ndarray:
 def _count_trigrams(layout: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         for fold in batch["fold"].unique().to_pylist():
-            for shard, keys, _ in _trigrams_by_shard(layout, batch["text"].filter(pc.equal(batch["fold"], fold))):
-                packed = pack(*np.unique(keys, return_counts=True))
+            for shard, grams in _trigrams_by_shard(layout, batch["text"].filter(pc.equal(batch["fold"], fold))):
+                packed = Grams(*np.unique(grams.keys, return_counts=True), grams.spellings).packed()
                 yield pa.record_batch({"shard": [shard], "part": [fold], "packed": [packed]})
 
 
@@ -309,17 +337,34 @@ def _rows_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Ite
 
 
 def _write_shards(
-    folders: Sequence[str], parts: Sequence[Sequence[int]], batches: Iterable[pa.RecordBatch]
+    folders: Sequence[str], parts: Sequence[Sequence[int]], n_lower: Sequence[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard, rows in _rows_by_shard(batches):
-        sums = {part: add_up(unpack(row["packed"]) for row in own) for part, own in groupby(rows, itemgetter("part"))}
+        by_part = groupby(rows, itemgetter("part"))
+        sums = {part: Grams.added_up(Grams.unpacked(row["packed"]) for row in own) for part, own in by_part}
         for model, (folder, wanted) in enumerate(zip(folders, parts)):
-            keys, counts = add_up(sums[part] for part in wanted if part in sums)
-            if len(keys):
-                files.write_once(_shard_path(folder, shard), pack(keys, counts))
-                packed = pack(*np.unique(shortened(keys), return_counts=True))
-                tallies = ngram_counts.counts_of_counts(counts)
-                yield pa.record_batch({"shard": [shard], "part": [model], "tallies": [tallies], "packed": [packed]})
+            grams = Grams.added_up(sums[part] for part in wanted if part in sums)
+            if len(grams.keys):
+                files.write_once(_shard_path(folder, shard), grams.packed())
+                tallies = list(Tallies.of(grams.values))
+                for lower, handed in _continuations(grams, shard, n_lower):
+                    columns = {"shard": lower, "part": model, "tallies": tallies, "packed": handed.packed()}
+                    yield pa.RecordBatch.from_pylist([columns])
+                    tallies = [0] * len(tallies)
+
+
+def _continuations(grams: Grams, shard: int, n_lower: Sequence[int]) -> Iterator[tuple[int, Grams]]:
+    """Yield the counts that a shard hands down, given how many shards each lower order has.
+
+    Trigrams hand theirs to their group, and bigrams to the shards of the predicted words.
+    """
+    words = shortened(*grams.words())
+    if len(n_lower) == 1:
+        shards = _unigram_shards(words[-1], n_lower[0] - 1)
+        for lower in np.flatnonzero(np.bincount(shards)).tolist():
+            yield lower, Grams.counted(*(ids[shards == lower] for ids in words))
+    else:
+        yield shard % n_lower[0] if n_lower else shard, Grams.counted(*words)
 
 
 def _ask_shards(
@@ -327,26 +372,57 @@ def _ask_shards(
 ) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         ids = batch["id"].to_numpy().astype("<i8")
-        for shard, keys, owners in _trigrams_by_shard(layout, batch["text"], longest_run):
+        for shard, (keys, owners, spellings) in _trigrams_by_shard(layout, batch["text"], longest_run):
             is_asking = np.bincount(owners, minlength=len(ids)) > 0
-            packed = pack(keys, (np.cumsum(is_asking) - 1)[owners])
+            packed = Grams(keys, (np.cumsum(is_asking) - 1)[owners], spellings).packed()
             yield pa.record_batch({"shard": [shard], "packed": [packed], "ids": [ids[is_asking].tobytes()]})
 
 
 def _answer(
-    trigrams: Order, bigrams: Order, unigrams: Broadcast, n_groups: int, batches: Iterable[pa.RecordBatch]
+    trigrams: Order,
+    bigrams: Order,
+    unigrams: Broadcast,
+    n_groups: int,
+    n_rare_shards: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for shard, rows in _rows_by_shard(batches):
-        yield from _answer_shard(trigrams.load(shard), bigrams.load(shard % n_groups), unigrams.value, rows)
+        answer = partial(_answer_shard, shard, rows, unigrams.value, n_rare_shards)
+        yield from answer(trigrams.load(shard), bigrams.load(shard % n_groups))
 
 
 def _answer_shard(
-    trigrams: Smoothed, bigrams: Smoothed, unigrams: np.ndarray, rows: Iterable[dict]
+    shard: int, rows: Iterable[dict], unigrams: np.ndarray, n_rare_shards: int, trigrams: Smoothed, bigrams: Smoothed
 ) -> Iterator[pa.RecordBatch]:
     for row in rows:
-        keys, owners = unpack(row["packed"])
-        predicted = keys & ID_MASK
-        likelihood = trigrams.probability(keys, bigrams.probability(shortened(keys), unigrams[predicted]))
-        addends = {"cost": np.rint(-COST_UNITS * np.log(likelihood)), "n_steps": None, "n_ends": predicted == END}
-        sums = {name: np.bincount(owners, values).astype(np.int64) for name, values in addends.items()}
-        yield pa.record_batch({"id": np.frombuffer(row["ids"], "<i8"), **sums})
+        grams, ids = Grams.unpacked(row["packed"]), np.frombuffer(row["ids"], "<i8")
+        words, owners = grams.words(), grams.values
+        (own, spare), (lower_own, lower_spare) = trigrams.shares(words), bigrams.shares(shortened(*words))
+        predicted, is_rare = words[-1], words[-1] < 0
+        costs = _costs(own + spare * (lower_own + lower_spare * unigrams.take(predicted, mode="clip")))
+        sums = (np.bincount(owners, values).astype(np.int64) for values in (costs * ~is_rare, None, predicted == END))
+        yield _answers(ids, *sums, -1 - shard, UNKNOWN, 0.0, 0.0)
+        if len(rare := predicted[is_rare]):
+            shares = (share[is_rare].astype(float) for share in (own + spare * lower_own, spare * lower_spare))
+            yield _answers(ids[owners[is_rare]], 0, 0, 0, _unigram_shards(rare, n_rare_shards), rare, *shares)
+
+
+def _cost_rare_words(lowest: Order, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (batch.slice(start, end - start) for batch in batches for start, end in runs(batch["shard"].to_numpy()))
+    for shard, steps in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+        yield from steps if shard < 0 else map(partial(_with_costs, _unigrams(lowest, shard)), steps)
+
+
+def _with_costs(unigrams: Callable[[np.ndarray], np.ndarray], steps: pa.RecordBatch) -> pa.RecordBatch:
+    word, own, spare = (steps[name].to_numpy() for name in ("word", "own", "spare"))
+    costs = pa.array(_costs(own + spare * unigrams(word)).astype(np.int64))
+    return steps.set_column(steps.schema.get_field_index("cost"), "cost", costs)
+
+
+def _costs(likelihoods: np.ndarray) -> np.ndarray:
+    return np.rint(-COST_UNITS * np.log(likelihoods))
+
+
+def _answers(*columns: np.ndarray | float) -> pa.RecordBatch:
+    names = [column.split()[0] for column in ANSWER_SCHEMA.split(", ")]
+    return pa.record_batch([np.full(len(columns[0]), column) for column in columns], names)

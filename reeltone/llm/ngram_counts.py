@@ -2,11 +2,15 @@
 
 An n-gram is one integer, with ``ID_BITS`` per word id. The predicted word is in the lowest bits and its
 context above. A trigram has its middle word on top, so that sorting brings together what a shard holds.
+
+Only common words have ids that short. A rare word's id is its hash, made negative. An n-gram that has one is
+a negative hash too, and travels with its :class:`Spellings`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -17,20 +21,120 @@ ID_BITS = 21
 ID_MASK = 2**ID_BITS - 1
 MERGE_ROWS = 2**20
 
+SIGN_BIT = np.int64(-(2**63))
+
+# An odd multiplier with evenly spread bits, which combines the hashes of words into that of a trigram.
+HASH_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # The discounts for counts of 0, 1, 2, and 3 or more, where the counts are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 Counts = tuple[np.ndarray, np.ndarray]
+WordIds = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Tallies(NamedTuple):
+    """How many n-grams have a count of 1, 2, 3 and 4, how many there are, and the sum of their counts."""
+
+    n_once: int
+    n_twice: int
+    n_thrice: int
+    n_four_times: int
+    n_grams: int
+    total: int
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Tallies:
+        """Tally some counts. The tallies of shards add up."""
+        return cls(*(int(np.count_nonzero(counts == count)) for count in range(1, 5)), len(counts), int(counts.sum()))
+
+    def withheld(self, discounts: np.ndarray) -> float:
+        """Return what the discounts take from all these counts together."""
+        return float(discounts[1:] @ [self.n_once, self.n_twice, self.n_grams - self.n_once - self.n_twice])
+
+
+class Spellings(NamedTuple):
+    """The sorted keys of the n-grams that have a rare word, and in three rows the ids of their words."""
+
+    keys: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> Spellings:
+        """Keep the words of those n-grams whose keys do not tell them."""
+        rare = np.flatnonzero((first | middle | last) < 0)
+        ids = np.stack([first[rare], middle[rare], last[rare]])
+        keys, places = np.unique(trigram_keys(*ids), return_index=True)
+        return cls(keys, ids[:, places])
+
+    def of_rare(self, keys: np.ndarray) -> np.ndarray:
+        """Return the ids of the words of the negative ones among the keys."""
+        return self.ids[:, np.searchsorted(self.keys, keys[keys < 0])]
+
+
+class Grams(NamedTuple):
+    """Sorted n-grams with a small number for each, and spellings that cover them."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    spellings: Spellings
+
+    @classmethod
+    def counted(cls, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> Grams:
+        """Count n-grams that are given by the ids of their words."""
+        return cls(*np.unique(trigram_keys(first, middle, last), return_counts=True), Spellings.of(first, middle, last))
+
+    @classmethod
+    def added_up(cls, parts: Iterable[Grams]) -> Grams:
+        """Do what :func:`add_up` does, and keep the spellings."""
+        ids = [np.empty((3, 0), np.int64)]
+
+        def counts() -> Iterator[Counts]:
+            for part in parts:
+                ids.append(part.spellings.ids)
+                yield part.keys, part.values
+
+        return cls(*add_up(counts()), Spellings.of(*np.hstack(ids)))
+
+    def words(self) -> WordIds:
+        """Undo :func:`trigram_keys`."""
+        words = self.keys >> ID_BITS & ID_MASK, self.keys >> 2 * ID_BITS, self.keys & ID_MASK
+        for ids, of_rare in zip(words, self.spellings.of_rare(self.keys)):
+            ids[: len(of_rare)] = of_rare
+        return words
+
+    def packed(self) -> bytes:
+        """Do what :func:`pack` does, and append the spellings that these n-grams need."""
+        numbers, ids = pack(self.keys, self.values), self.spellings.of_rare(self.keys).astype("<i8")
+        return len(numbers).to_bytes(8, "little") + numbers + zstandard.compress(ids.tobytes(), 1)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Grams:
+        """Undo :meth:`packed`."""
+        end = 8 + int.from_bytes(packed[:8], "little")
+        ids = np.frombuffer(zstandard.decompress(packed[end:]), "<i8").reshape(3, -1)
+        return cls(*unpack(packed[8:end]), Spellings.of(*ids))
 
 
 def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Combine 64-bit word ids into trigrams."""
-    return (middle << 2 * ID_BITS) | (first << ID_BITS) | last
+    keys, rare = (middle << 2 * ID_BITS) | (first << ID_BITS) | last, np.flatnonzero((first | middle | last) < 0)
+    hashes = np.zeros(len(rare), np.uint64)
+    for ids in (first, middle, last):
+        hashes = (hashes + ids[rare].view(np.uint64)) * HASH_MIXER
+        hashes = (hashes ^ hashes >> 32) * HASH_MIXER
+    keys[rare] = hashes.view(np.int64) | SIGN_BIT
+    return keys
+
 
+def context_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Return the keys that n-grams share if they differ only in the predicted word."""
+    return trigram_keys(first, middle, np.zeros_like(last))
 
-def shortened(keys: np.ndarray) -> np.ndarray:
+
+def shortened(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> WordIds:
     """Drop the earliest word of trigrams or of bigrams."""
-    return (keys >> 2 * ID_BITS << ID_BITS) | (keys & ID_MASK)
+    return middle, np.zeros_like(first), last
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
@@ -73,11 +177,6 @@ def _merged(parts: list[Counts]) -> Counts:
     return keys[starts], np.add.reduceat(counts, starts)
 
 
-def counts_of_counts(counts: np.ndarray) -> list[int]:
-    """Return how many n-grams have a count of 1, 2, 3 and 4."""
-    return [int(np.count_nonzero(counts == count)) for count in range(1, 5)]
-
-
 def estimate_discounts(tallies: Sequence[int]) -> np.ndarray | None:
     """Return Chen and Goodman's discounts for counts of 0, 1, 2, and 3 or more, if the counts of counts give any."""
     if not all(tallies):
@@ -88,25 +187,30 @@ def estimate_discounts(tallies: Sequence[int]) -> np.ndarray | None:
 
 
 class Smoothed:
-    """One order of an interpolated model, from counts that are complete for each of their contexts."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        starts, withheld = run_starts(keys >> ID_BITS), discounts.astype(np.float32).take(counts, mode="clip")
-        totals = np.add.reduceat(counts, starts).astype(np.float32)
-        self._keys, self._contexts = keys, keys[starts] >> ID_BITS
-        self._own = (counts.astype(np.float32) - withheld) / np.repeat(totals, np.diff(starts, append=len(keys)))
-        self._spare = np.add.reduceat(withheld, starts) / totals
-
-    def __len__(self) -> int:
-        return len(self._keys)
-
-    def probability(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
-        """Return each n-gram's discounted share, plus its context's spare mass times the lower order's."""
-        spare = look_up(self._contexts, self._spare, keys >> ID_BITS, 1.0)
-        return look_up(self._keys, self._own, keys, 0.0) + spare * lower_order
+    """One order of an interpolated model, from counts that are complete for each of their contexts.
 
+    Unigrams all have one context, so a part of them needs the tallies of the ``whole``.
+    """
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    def __init__(self, grams: Grams, discounts: np.ndarray, whole: Tallies | None = None) -> None:
+        contexts = context_keys(*grams.words())
+        by_context = np.argsort(contexts, kind="stable") if len(grams.spellings.keys) else slice(None)
+        contexts, counts = contexts[by_context], grams.values[by_context]
+        starts, withheld = run_starts(contexts), discounts.astype(np.float32).take(counts, mode="clip")
+        totals, spare = np.add.reduceat(counts, starts).astype(np.float32), np.add.reduceat(withheld, starts)
+        if whole and whole.n_grams > len(counts):
+            totals[:], spare[:] = whole.total, whole.withheld(discounts)
+        self._keys, self._contexts, self._spare = grams.keys, contexts[starts], spare / totals
+        self._own, sizes = np.empty(len(counts), np.float32), np.diff(starts, append=len(counts))
+        self._own[by_context] = (counts.astype(np.float32) - withheld) / np.repeat(totals, sizes)
+
+    def shares(self, words: WordIds) -> tuple[np.ndarray, np.ndarray]:
+        """Return each n-gram's discounted share, and its context's spare mass, which weighs the lower order."""
+        own = look_up(self._keys, self._own, trigram_keys(*words), 0.0)
+        return own, look_up(self._contexts, self._spare, context_keys(*words), 1.0)
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float) -> np.ndarray:
     """Return the values of the wanted ones among sorted keys, and the default for any that is absent."""
     if not len(keys):
         return np.full(len(wanted), default)

@@ -104,7 +104,23 @@ def test_too_large_a_vocabulary_is_met_by_a_sample_of_whole_texts(spark, tmp_pat
     documents = documents_of(spark, [(n, f"a{n} b{n} c{n}") for n in range(200)])
     model = kneser_ney.train_model(documents, str(tmp_path), max_vocabulary=150)
     scores = Counter(row[2] for row in as_tuples(kneser_ney.perplexities(documents, model, n_waves=1)))
-    assert len(scores) == 2 and 135 <= 3 * scores[min(scores)] == len(model.layout.ids) <= 150
+    of_all_texts = PlainKneserNey([f"a{n} b{n} c{n}" for n in range(200)]).perplexity("a0 b0 c0")
+    assert list(scores.items()) == [(pytest.approx(of_all_texts, rel=1e-5), 200)] and len(model.layout.ids) <= 150
+
+
+def test_words_beyond_those_that_tasks_hold_are_counted_exactly(spark, tmp_path):
+    rng = random.Random(19)
+    texts = [f"{prose(rng, 20)} w{rng.randrange(300)} w{rng.randrange(9)} {prose(rng, 9)} v{n}" for n in range(200)]
+    plain, training = PlainKneserNey(texts[:150]), documents_of(spark, enumerate(texts[:150]))
+    model = kneser_ney.train_model(training, str(tmp_path), max_vocabulary=20, shard_trigrams=200)
+    assert 0 < len(model.layout.ids) <= 20 and model.layout.n_rare_shards > 1
+    for order, counted in ((3, model.trigrams), (2, model.bigrams), (1, model.lowest)):
+        assert list(counted.discounts) == pytest.approx(plain.discounts[order])
+
+    scored = [*texts[100:], "v1 v1 v1 v1 w2", "v2"]
+    found = kneser_ney.perplexities(documents_of(spark, enumerate(scored)), model, n_waves=1, longest_run=2)
+    expected = [plain.perplexity(without_stutter(text)) for text in scored]
+    assert [row[2] for row in as_tuples(found)] == pytest.approx(expected, rel=1e-5)
 
 
 def test_fixed_discounts_are_logged_and_recorded(spark, tmp_path, caplog):
