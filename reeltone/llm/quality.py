@@ -56,7 +56,7 @@ def classify_quality(
 
     A :mod:`kneser_ney` model is trained on the documents named in ``trusted_ids`` and scores all others. The
     trusted ones are scored out of fold, by a model that has seen neither them nor most of their near copies.
-    ``max_vocabulary`` bounds the distinct words of the trusted sample. A word that stands more than
+    All of them are counted; ``max_vocabulary`` bounds only the words that a task holds. A word that stands more than
     ``longest_run`` times in a row counts as unknown from there on. Each language has its own limit, from
     :func:`perplexity_limits`, which is raised for a text whose few words are little evidence. Limits come from
     the trusted documents alone, which are kept, so no other document can move them.
