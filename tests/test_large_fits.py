@@ -6,7 +6,8 @@ import pytest
 
 from reeltone import solver
 from reeltone.operators.classifiers import FitOptions
-from reeltone.operators.model import LOGISTIC_REGRESSION
+from reeltone.operators.model import LOGISTIC_REGRESSION, NAIVE_BAYES
+from reeltone.plans import experiments
 from reeltone.solver import by_broadcast
 from reeltone.solver.lbfgs import N_VECTORS
 from reeltone.solver.losses import LOGISTIC
@@ -34,3 +35,20 @@ def test_the_width_of_local_slabs_changes_no_step(spark, monkeypatch):
     in_one = fit_on_counts(*arguments)
     monkeypatch.setattr(by_broadcast, "SLAB_COLUMNS", 7)
     assert fit_on_counts(*arguments) == pytest.approx(in_one)
+
+
+def test_cleaners_with_large_vocabularies_take_turns(tables, monkeypatch, tmp_path):
+    fit_models, running, together = experiments.fit_models, [], []
+
+    def watched(examples, cleaner, *arguments):
+        running.append(cleaner.name)
+        together.append(len(set(running)))
+        models = fit_models(examples, cleaner, *arguments)
+        running.remove(cleaner.name)
+        return models
+
+    monkeypatch.setattr(experiments, "fit_models", watched)
+    monkeypatch.setattr(experiments, "MAX_CONCURRENT_TERMS", 0)
+    inputs = tables.read("train_reviews"), tables.read("test_reviews"), tables.language, str(tmp_path)
+    leaderboard = experiments.compare_models(*inputs, ["basic", "preserve_exclamations"], [NAIVE_BAYES])
+    assert leaderboard.count() == 4 and together == [1] * 4
