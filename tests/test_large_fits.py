@@ -1,17 +1,23 @@
 """What keeps the memory and the time of fits in bounds as vocabularies and corpora grow."""
 
+import threading
+import time
 import tracemalloc
 
 import pytest
 
-from reeltone import solver
+from reeltone import session, solver
+from reeltone.operators import row_lookup
 from reeltone.operators.classifiers import FitOptions
 from reeltone.operators.model import LOGISTIC_REGRESSION, NAIVE_BAYES
+from reeltone.operators.vectorizers import VECTORIZERS
 from reeltone.plans import experiments
+from reeltone.queries.inputs import cleaned_training_rows
 from reeltone.solver import by_broadcast
 from reeltone.solver.lbfgs import N_VECTORS
 from reeltone.solver.losses import LOGISTIC
 from reeltone.solver.problem import Goal, TrainingMatrix
+from reeltone.storage import materialize
 from tests.helpers import as_tuples, table_of
 from tests.test_classifiers import fit_on_counts, spammed_opinions
 
@@ -52,3 +58,24 @@ def test_cleaners_with_large_vocabularies_take_turns(tables, monkeypatch, tmp_pa
     inputs = tables.read("train_reviews"), tables.read("test_reviews"), tables.language, str(tmp_path)
     leaderboard = experiments.compare_models(*inputs, ["basic", "preserve_exclamations"], [NAIVE_BAYES])
     assert leaderboard.count() == 4 and together == [1] * 4
+
+
+@pytest.mark.parametrize("name", ["sublinear_tfidf", "ngram_count", "hashed"])
+def test_vectors_equal_the_joined_cells_without_a_shuffle(tables, monkeypatch, name):
+    monkeypatch.setattr(row_lookup, "SLICE_BYTES", 500)
+    features, analyzed = VECTORIZERS[name].fit_cleaned(cleaned_training_rows(tables))
+    vectors = features.vectors(analyzed := materialize(analyzed))
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+    found = as_tuples(vectors.selectExpr("review_id", "inline(arrays_zip(indices, weights))"))
+    expected = as_tuples(features.cells(analyzed).select("review_id", "term_index", "weight"))
+    assert found == list(map(pytest.approx, expected)) and vectors.count() == analyzed.count()
+
+
+def test_actions_that_cache_many_rows_run_one_after_another(spark):
+    def action():
+        time.sleep(0.1)
+        return threading.get_ident()
+
+    room = session.CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert len(set(session.concurrently(spark, [action] * 4, rows_each=2 * room))) == 1
+    assert len(session.concurrently(spark, [threading.Barrier(4, timeout=30).wait] * 4, rows_each=room // 4)) == 4
