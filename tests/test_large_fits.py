@@ -7,11 +7,11 @@ import tracemalloc
 import pytest
 
 from reeltone import session, solver
-from reeltone.operators import row_lookup
+from reeltone.operators import row_lookup, vectorizers
 from reeltone.operators.classifiers import FitOptions
 from reeltone.operators.model import LOGISTIC_REGRESSION, NAIVE_BAYES
 from reeltone.operators.vectorizers import VECTORIZERS
-from reeltone.plans import experiments
+from reeltone.plans import experiments, tuning
 from reeltone.queries.inputs import cleaned_training_rows
 from reeltone.solver import by_broadcast
 from reeltone.solver.lbfgs import N_VECTORS
@@ -79,3 +79,11 @@ def test_actions_that_cache_many_rows_run_one_after_another(spark):
     room = session.CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     assert len(set(session.concurrently(spark, [action] * 4, rows_each=2 * room))) == 1
     assert len(session.concurrently(spark, [threading.Barrier(4, timeout=30).wait] * 4, rows_each=room // 4)) == 4
+
+
+def test_tuning_counts_the_terms_once_for_all_folds(tables, monkeypatch, tmp_path):
+    count, calls = vectorizers.term_statistics, []
+    for module in (vectorizers, tuning):
+        monkeypatch.setattr(module, "term_statistics", lambda *args, **by: calls.append(by) or count(*args, **by))
+    run = tuning.tune(tables.read("train_reviews"), tables.language, str(tmp_path), loss_weights=[0.1], n_folds=2)
+    assert calls == [{"by": ["fold"]}] and run.report.count() == 2
