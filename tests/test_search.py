@@ -1,6 +1,7 @@
 """The search for a minimum, on objectives whose minimum is known."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,3 +87,23 @@ def test_the_multipliers_of_long_rows_settle(loss, seed):
         rows = block.add_gradient(gradient, loss, slab.propose(search.trial), search.intercept)
         search.advance(rows, slab.absorb(search.trial, gradient, search.intercept_gradient(rows)))
     assert search.n_passes < 300
+
+
+def test_the_passes_do_not_multiply_with_the_rows_when_word_frequencies_are_skewed():
+    rng, n_rows, n_features = np.random.default_rng(0), 6_000, 300
+    cells = rng.poisson(1 / np.arange(1, n_features + 1), (n_rows, n_features)) * np.logspace(0, -1, n_features)
+    signs = np.where(cells @ rng.normal(size=n_features) + rng.logistic(size=n_rows) > 0, 1, -1)
+    block = Block(signs, np.zeros(n_rows, bool), (cells > 0).sum(axis=1), cells.nonzero()[1], cells[cells > 0])
+    moments = np.zeros((2, n_features + 1))
+    block.add_moments(moments)
+
+    def passes(n_copies):
+        loss = replace(LOGISTIC, weight=n_copies)
+        search, slab = Search(Goal(loss, TOLERANCE)), Slab.start(loss, moments, 0, n_rows, n_features)
+        while not search.finished:
+            gradient = np.zeros(n_features + 1)
+            rows = block.add_gradient(gradient, loss, slab.propose(search.trial), search.intercept)
+            search.advance(rows, slab.absorb(search.trial, gradient, search.intercept_gradient(rows)))
+        return search.n_passes
+
+    assert passes(10_000) <= 2 * passes(1)
