@@ -66,7 +66,9 @@ def _is_csv(spark: SparkSession, source: str) -> bool:
         return any(name.lower().endswith(CSV_SUFFIXES) for name in names)
 
     names = storage.list_names(spark, source)
-    return not names or has_csv(names) or has_csv(spark.read.text(source, recursiveFileLookup=True).inputFiles())
+    if not names or has_csv(names):
+        return True
+    return has_csv(storage.input_files(spark.read.text(source, recursiveFileLookup=True)))
 
 
 def _read_csv(

@@ -5,6 +5,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 
 from reeltone import files, storage
 from reeltone.operators.language import Language
@@ -203,3 +204,15 @@ def test_a_stop_during_compaction_loses_and_repeats_nothing(spark, tmp_path, mon
     for number in range(1, 5):
         add(number)
         assert as_tuples(stored.read("log")) == list(zip(range(number + 1)))
+
+
+def test_listing_files_takes_no_call_into_the_jvm_for_each(spark, tmp_path, monkeypatch):
+    assert storage.list_names(spark, str(tmp_path)) == []
+    names = sorted(f"{number} é,%20.csv" for number in range(200))
+    for name in names:
+        (tmp_path / name).write_text("review\n")
+    scan, client, calls = spark.read.text(str(tmp_path)), spark.sparkContext._gateway._gateway_client, []
+    uris, send = scan.inputFiles(), client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(args[0]) or send(*args, **more))
+    assert storage.list_names(spark, str(tmp_path)) == names and sorted(storage.input_files(scan)) == sorted(uris)
+    assert len([call for call in calls if not call.startswith(MEMORY_COMMAND_NAME)]) < 100
