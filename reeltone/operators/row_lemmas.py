@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.context_lemmas import CUE_ODDS, CUES, SIDES, WordContexts
 from reeltone.operators.lookup import Lookup
-from reeltone.operators.row_lookup import positions_in
+from reeltone.operators.row_lookup import in_slices, positions_in
 from reeltone.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,13 +31,12 @@ def lemmatizer(lemmas: Lookup) -> Lemmatizer:
     """Return a function that replaces each token of a cleaned text by its ``lemma``, if it has one."""
     shared = _sent_to_tasks(lemmas)
 
-    @F.arrow_udf("string")
     def lemmatize(texts: pa.Array) -> pa.Array:
         tokens = _Tokens.of(texts)
         forms = pc.coalesce(_rows_of(tokens.distinct, shared)["lemma"], tokens.distinct)
         return _joined(forms.take(tokens.uses), tokens.owners, len(texts))
 
-    return lemmatize
+    return in_slices(lemmatize, "string")
 
 
 def context_lemmatizer(readings: Lookup, stop_words: Collection[str], contexts: WordContexts) -> Lemmatizer:
@@ -46,7 +45,6 @@ def context_lemmatizer(readings: Lookup, stop_words: Collection[str], contexts:
     # Of equally likely classes, the last by name wins.
     priors, dropped = dict(sorted(contexts.priors.items(), reverse=True)), pa.array(stop_words, pa.string())
 
-    @F.arrow_udf("string")
     def lemmatize(texts: pa.Array) -> pa.Array:
         tokens = _Tokens.of(texts)
         lemmas = _rows_of(tokens.distinct, shared).select(list(priors)).columns
@@ -56,7 +54,7 @@ def context_lemmatizer(readings: Lookup, stop_words: Collection[str], contexts:
         stays = ~pc.is_in(tokens.distinct, dropped).to_numpy(zero_copy_only=False)[tokens.uses]
         return _joined(forms.take(chosen[stays]), tokens.owners[stays], len(texts))
 
-    return lemmatize
+    return in_slices(lemmatize, "string")
 
 
 class _Tokens(NamedTuple):

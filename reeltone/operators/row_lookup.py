@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from reeltone.session import ship_with_tasks
 
@@ -25,6 +27,18 @@ def slices(rows: Rows) -> Iterator[Rows]:
     return (rows.slice(start, step) for start in range(0, max(len(rows), 1), step))
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+    """Make a column function of one on arrays, which is given :func:`slices` however large Spark's batches are."""
+
+    @F.arrow_udf(result_type)
+    def by_slice(batch: pa.Array) -> pa.Array:
+        results = pa.concat_arrays([function(pa.concat_arrays([part])) for part in slices(batch)])
+        pa.default_memory_pool().release_unused()
+        return results
+
+    return by_slice
+
+
 def positions_in(words: pa.Array, keys: pa.ChunkedArray) -> pa.Array:
     """Return where each word stands among distinct ``keys``, or null if it is absent or null.
 

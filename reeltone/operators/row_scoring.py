@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.model import Model
-from reeltone.operators.row_lookup import positions_in
+from reeltone.operators.row_lookup import in_slices, positions_in
 from reeltone.operators.rows import with_plain_column
 from reeltone.operators.scoring import Scorer, verdict_columns
 from reeltone.session import ship_with_tasks
@@ -66,11 +66,10 @@ def _evidence(model: Model, terms: Column) -> Column:
     shared, vectorizer = model.terms.sparkSession.sparkContext.broadcast(table), model.vectorizer
     weighting = vectorizer.sublinear, vectorizer.use_idf, vectorizer.unit_length
 
-    @F.arrow_udf("double")
     def evidence(lists: pa.Array) -> pa.Array:
         return pa.array(_weighted_sums(lists, shared.value, *weighting), pa.float64())
 
-    return evidence(terms)
+    return in_slices(evidence, "double")(terms)
 
 
 def _weighted_sums(

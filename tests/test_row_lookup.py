@@ -4,6 +4,7 @@ import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from reeltone.operators import row_lookup
 from reeltone.operators.row_lookup import positions_in
 
 WORDS = st.none() | st.text("abé", max_size=2)
@@ -18,3 +19,11 @@ def test_positions_equal_those_of_a_dictionary(words, keys, cut):
     expected = {key: position for position, key in enumerate(keys) if key is not None}
     found = positions_in(pa.array(words, pa.string()), pa.chunked_array([keys[:cut], keys[cut:]], pa.string()))
     assert found.to_pylist() == list(map(expected.get, words))
+
+
+def test_a_large_batch_is_worked_on_in_bounded_slices(spark, monkeypatch):
+    monkeypatch.setattr(row_lookup, "SLICE_BYTES", 1_000)
+    texts = spark.range(100, numPartitions=1).selectExpr("lpad(string(id), 96, '0') AS text")
+    described = row_lookup.in_slices(lambda part: pa.array([f"{text} {part.nbytes}" for text in part]), "string")
+    found = [row[0].split() for row in texts.select(described(texts.text)).collect()]
+    assert [int(text) for text, _ in found] == list(range(100)) and max(int(size) for _, size in found) <= 1_000
